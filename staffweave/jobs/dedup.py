@@ -8,7 +8,6 @@ from staffweave.model import GOLDEN_COLUMNS, PERSON_FIELDS
 from staffweave.operators.dedup import merge_by_email
 from staffweave.plans import audits, golden, rejects
 from staffweave.plans.integration import stage_sources
-from staffweave.session import concurrently
 from staffweave.sinks.review import GHOSTS, write_rejects
 from staffweave.storage import materialize
 

@@ -6,11 +6,12 @@ attempt. A run that stopped anywhere can therefore simply be started again on th
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staffweave.functions.columns import named
@@ -28,8 +29,9 @@ from staffweave.session import concurrently
 from staffweave.sinks.golden import publish_golden
 from staffweave.sinks.quality import QUALITY_REPORT, write_quality_report
 from staffweave.sinks.review import DEAD_LETTERS, GHOSTS, REVIEW_PAIRS, write_rejects
+from staffweave.sources import bulk
 from staffweave.sources.align import align
-from staffweave.sources.deliveries import Deliveries, warn_of_miscounts
+from staffweave.sources.deliveries import Deliveries, list_files, warn_of_miscounts
 from staffweave.storage import Folder
 
 logger = logging.getLogger(__name__)
@@ -67,12 +69,21 @@ class Inputs:
             logger.info("%s: %d records in %d files", arrival.source_system, arrival.records, arrival.files)
         if absent := sorted(arrival.source_system for arrival in arrivals if not arrival.ready):
             raise MissingInputError(f"No readable file from {', '.join(absent)}")
+        aligned = {source: _in_delivery_order(deliveries.records(source, extras[source])) for source in SOURCES}
+        return cls(aligned, deliveries.dead_letters())
 
-        def numbered(source: str) -> DataFrame:
-            records = deliveries.records(source, extras[source])
-            return records.withColumn("row_no", F.struct("file_id", "record_no")).drop("file_id", "record_no")
-
-        return cls({source: numbered(source) for source in SOURCES}, deliveries.dead_letters())
+    @classmethod
+    def from_bulk_exports(cls, spark: SparkSession, paths: Mapping[str, str]) -> Inputs:
+        """Read exports of any size. The format limits the size of a workbook, so payroll is still decoded per file."""
+        readers = {GT_HRIS: bulk.read_csv, AC_HRIS: bulk.read_json_lines, BENEFITS: bulk.read_xml}
+        exports = {source: read(spark, paths[source], source) for source, read in readers.items()}
+        workbooks = Deliveries.parse(list_files(spark, {PAYROLL: paths[PAYROLL]})).stored()
+        aligned = {source: export.records for source, export in exports.items()}
+        aligned[PAYROLL] = _in_delivery_order(workbooks.records(PAYROLL, workbooks.extra_fields()[PAYROLL]))
+        if absent := [source for source, records in aligned.items() if records.isEmpty()]:
+            raise MissingInputError(f"No readable record from {', '.join(absent)}")
+        letters = (export.dead_letters for export in exports.values())
+        return cls(aligned, functools.reduce(DataFrame.unionByName, letters, workbooks.dead_letters()))
 
 
 @dataclass(frozen=True)
@@ -188,3 +199,7 @@ def stage_golden(by_id: DataFrame, processed: Folder, rules: Rules = DEFAULT_RUL
     pairs = processed.write_table(REVIEW_PAIRS, same_month_matches(survivors, rules))
     extras = [named(name) for name in survivors.columns if name not in GOLDEN_COLUMNS]
     return processed.write_table(EMPLOYEES, tag_look_alikes(survivors, pairs).select(*GOLDEN_COLUMNS, *extras)), pairs
+
+
+def _in_delivery_order(records: DataFrame) -> DataFrame:
+    return records.withColumn("row_no", F.struct("file_id", "record_no")).drop("file_id", "record_no")

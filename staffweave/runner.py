@@ -25,6 +25,9 @@ class ExitCode(IntEnum):
     MISSING_INPUT = 3
 
 
+_EXPECTED_ENDINGS = {QualityGateError: ExitCode.GATE_CLOSED, MissingInputError: ExitCode.MISSING_INPUT}
+
+
 def run(spark: SparkSession, settings: Mapping[str, Any] | str) -> ExitCode:
     """Run the integration that a settings mapping or YAML file describes. Only a successful run publishes."""
     try:
@@ -36,14 +39,13 @@ def run(spark: SparkSession, settings: Mapping[str, Any] | str) -> ExitCode:
     return ExitCode.SUCCESS
 
 
-_EXPECTED_ENDINGS = {QualityGateError: ExitCode.GATE_CLOSED, MissingInputError: ExitCode.MISSING_INPUT}
-
-
 def _run(spark: SparkSession, settings: Settings) -> None:
     if absent := [path for path in settings.inputs.values() if not Folder(spark, path).exists()]:
         raise MissingInputError(f"Nothing was found at {', '.join(absent)}")
     if settings.input_format == "parquet":
         inputs = Inputs.from_tables({source: spark.read.parquet(path) for source, path in settings.inputs.items()})
+    elif settings.input_format == "bulk":
+        inputs = Inputs.from_bulk_exports(spark, settings.inputs)
     else:
         inputs = Inputs.from_files(list_files(spark, settings.inputs))
     if isinstance(settings.departments, str):

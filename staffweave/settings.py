@@ -13,7 +13,7 @@ import yaml
 from staffweave.model import SOURCES
 from staffweave.rules import DEFAULT_RULES, Rules
 
-INPUT_FORMATS = ("files", "parquet")
+INPUT_FORMATS = ("files", "bulk", "parquet")
 
 _REQUIRED_SECTIONS = ("inputs", "paths", "departments", "quality_gate", "dedup", "exchange_rates_to_usd")
 

@@ -74,6 +74,8 @@ class UpsertTable(VersionedTable):
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Merge rows with unique keys. A batch number that was merged before is ignored, so replays do no harm."""
         if batch < self.next_batch():
+            # A stream saves its state only for the rows that are computed, so a replay is computed all the same.
+            rows.write.format("noop").mode("append").save()
             return
         rows = rows.withColumn("_batch", F.lit(batch).cast("long"))
         if len(self._layers()) < self._max_layers:

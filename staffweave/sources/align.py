@@ -43,7 +43,10 @@ def align(frame: DataFrame, source: str) -> DataFrame:
     unless a standard column takes its name. `row_no`, the position in the export, is never flattened.
     """
     standard = delivered_names(source)
-    leaves = dict(_leaves(frame.schema))
+    leaves: dict[str, str] = {}
+    for name, path in _leaves(frame.schema):
+        # A field may be nested in some records and flat in others.
+        leaves[name] = f"coalesce({leaves[name]}, {path})" if name in leaves else path
     columns = {name: path for name, path in leaves.items() if name not in standard.values()}
     for name, delivered in standard.items():
         columns[name] = leaves.get(delivered) or leaves.get(name) or "CAST(NULL AS STRING)"

@@ -1,14 +1,15 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.session import build_session
-from staffweave.sources.tables import Tables
+from staffweave.sources.tables import SCHEMAS, Tables
 from staffweave.storage import Folder
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_rows import ODD_ROWS
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,18 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tiny_dir, tmp_path_factory) -> str:
+    """The tiny tables with the odd rows added at their physical end."""
+    rows = {name: pq.read_table(f"{tiny_dir}/{name}.parquet").to_pylist() + ODD_ROWS.get(name, []) for name in SCHEMAS}
+    return write_tables(tmp_path_factory.mktemp("odd"), **rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def taxonomy(spark, tiny_dir) -> Taxonomy:
     return Taxonomy(Tables(spark, tiny_dir)["department_aliases"])

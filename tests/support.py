@@ -1,7 +1,9 @@
 """Build small tables, and compare results without regard to row order."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -39,6 +41,26 @@ def evaluate(spark: SparkSession, expression: Column, inputs: Iterable, data_typ
     return [value for _, value in sorted(numbered.select("n", expression).collect())]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan after running it, when adaptive execution has made its choices."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
@@ -68,6 +90,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def sql_result(job: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that a job's SQL statement gives."""
     with duckdb.connect() as database:
+        # The chunk cache of DuckDB 2.0 now and then fails an internal assertion on these statements.
+        database.sql("SET enable_caching_operators = false")
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(statement(job))
