@@ -22,7 +22,7 @@ def _written(form: str) -> str:
     return rf"\A{SPACE}*{form}Z?{SPACE}*\z"
 
 
-_BARE_ISO_DATE = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
+_PLAIN_ISO = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}(?:[T ]{_TIME}Z?)?\z"
 _YEAR_MONTH_DAY = _written(f"({_YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}})")
 _MONTH_DAY_YEAR = _written(f"([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})")
 _DAY_MONTH_NAME_YEAR = _written(f"([0-9]{{1,2}})-([A-Za-z]{{3}})-({_YEAR})")
@@ -52,7 +52,7 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     local_time, offset = (F.regexp_extract(text, _DATE_AND_TIME, group) for group in (1, 2))
     ahead_of_utc = F.rpad(offset, 6, "+00:00").cast("interval hour to minute")
     return (
-        F.when(text.rlike(_BARE_ISO_DATE), read(text))
+        F.when(text.rlike(_PLAIN_ISO), read(text))
         .when(text.rlike(_DATE_AND_TIME), read(local_time) - ahead_of_utc)
         .when(text.rlike(_MONTH_DAY_YEAR), read(F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")))
         .when(text.rlike(_DAY_MONTH_NAME_YEAR), read(F.concat_ws("-", year, month, day)))

@@ -1,11 +1,12 @@
 """An exact similarity join on names.
 
-Names are never compared all with all, not even inside a block. The different names of a block are joined on
-their signatures, the few that meet are filtered by length and letter counts inside the join, and only the rest
-is scored. Records come back in at the end, so a name that many records share is still compared once.
+Names are not compared all with all, not even inside a block. The different names of a block are joined on their
+signatures, those that meet are filtered by length and letter counts inside the join, and only the rest is scored.
+Records come back in at the end, so a name that many records share is still compared once.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +16,26 @@ from staffweave.functions.similarity import similarity
 from staffweave.operators.skew import TILE_ROWS, HotKeys, hot_keys, tiled_join
 from staffweave.storage import materialize
 
-# Signatures keep one more class in a block of this many rows, and another each time it grows by _GROWTH_PER_CLASS.
-CROWDED_BLOCK = 5_000
-_GROWTH_PER_CLASS = 20
 _PROBES_PER_TILE = 20
+_SIGNATURES_PER_TASK = 2_000_000
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """How the work is cut up. No value here changes the result.
+
+    Signatures keep one more class in a block of `crowded_block` names, and another each time it grows by the factor
+    `growth_per_class`. At these sizes, shuffling more signatures costs as much as the comparisons it saves.
+    """
+
+    crowded_block: int = 40_000
+    growth_per_class: int = 25
+    records_per_tile: int = TILE_ROWS
+    signatures_per_tile: int = 10_000
 
 
 def similar_names(
-    left: DataFrame,
-    right: DataFrame | None = None,
-    *,
-    threshold: float,
-    crowded_block: int = CROWDED_BLOCK,
-    tile_rows: int = TILE_ROWS,
+    left: DataFrame, right: DataFrame | None = None, *, threshold: float, tuning: Tuning | None = None
 ) -> DataFrame:
     """All pairs of names in the same block whose `similarity` is at least `threshold`.
 
@@ -36,35 +44,28 @@ def similar_names(
     `right`, `name_1` is from `left` and `name_2` from `right`. Without it each unordered pair is listed once,
     and a name that occurs several times in a block pairs with itself.
     """
-    return _NameJoin(left, right, threshold, crowded_block, tile_rows).names()
+    return _NameJoin(left, right, threshold, tuning or Tuning()).names()
 
 
 def similar_records(
-    left: DataFrame,
-    right: DataFrame | None = None,
-    *,
-    threshold: float,
-    crowded_block: int = CROWDED_BLOCK,
-    tile_rows: int = TILE_ROWS,
+    left: DataFrame, right: DataFrame | None = None, *, threshold: float, tuning: Tuning | None = None
 ) -> DataFrame:
     """Like `similar_names`, for inputs with a further column `record` that is unique within a block.
 
     The result has `record_1`, `record_2` and `score`.
     """
-    return _NameJoin(left, right, threshold, crowded_block, tile_rows).records()
+    return _NameJoin(left, right, threshold, tuning or Tuning()).records()
 
 
 class _NameJoin:
-    def __init__(self, left: DataFrame, right: DataFrame | None, threshold: float, crowded_block: int, tile_rows: int):
+    """Holds one side for a self-join and two otherwise, so `[0]` is always the left and `[-1]` the right."""
+
+    def __init__(self, left: DataFrame, right: DataFrame | None, threshold: float, tuning: Tuning):
         self.sides = [side.where("block IS NOT NULL AND name != ''") for side in (left, right) if side is not None]
         self.is_self_join = right is None
         self.threshold = threshold
-        self.tile_rows = tile_rows
-        self.crowded_block = crowded_block
-        blocks = self.sides[0].select("block")
-        if not self.is_self_join:
-            blocks = blocks.union(self.sides[1].select("block"))
-        self.crowds = hot_keys(blocks, "block", crowded_block)
+        self.tuning = tuning
+        self.large_blocks = [hot_keys(side, "block", 2 * tuning.records_per_tile) for side in self.sides]
 
     def names(self) -> DataFrame:
         distinct = [side.groupBy("block", "name").count() for side in self.sides]
@@ -78,13 +79,14 @@ class _NameJoin:
         return pairs.union(distinct[0].where("count > 1").select("block", "name", "name", F.lit(100.0)))
 
     def records(self) -> DataFrame:
+        tile_rows = self.tuning.records_per_tile
         keyed = [side.select(_name_key("name").alias("key"), "record") for side in self.sides]
-        hot = [hot_keys(side, "key", self.tile_rows) if self.crowds else {} for side in keyed]
+        hot = [hot_keys(side, "key", tile_rows) if self._largest_block() else {} for side in keyed]
         pairs = self.names().select(_name_key("name_1").alias("key_1"), _name_key("name_2").alias("key_2"), "score")
         firsts, seconds = keyed[0].toDF("key_1", "record_1"), keyed[-1].toDF("key_2", "record_2")
         if any(hot):
-            halves = materialize(tiled_join(pairs, firsts, "key_1", hot=({}, hot[0]), tile_rows=self.tile_rows))
-            found = tiled_join(halves, seconds, "key_2", tile_rows=self.tile_rows)
+            halves = materialize(tiled_join(pairs, firsts, "key_1", hot=({}, hot[0]), tile_rows=tile_rows))
+            found = tiled_join(halves, seconds, "key_2", tile_rows=tile_rows)
         else:
             found = pairs.join(firsts, "key_1").join(seconds, "key_2")
         if self.is_self_join:
@@ -93,49 +95,64 @@ class _NameJoin:
 
     def _candidates(self, distinct: list[DataFrame]) -> DataFrame:
         signed = [self._signed(names) for names in distinct]
-        hot = [self._hot_signatures(names) if self.crowds else {} for names in distinct]
+        hot = [self._hot_signatures(names) for names in distinct]
         columns = signed[0].columns[1:]
         # Spark's size estimate does not see the explosion into signatures, so it must not choose a broadcast.
         firsts = signed[0].toDF("signature", *(f"{column}_1" for column in columns)).hint("merge")
         seconds = signed[-1].toDF("signature", *(f"{column}_2" for column in columns))
+        met = tiled_join(
+            firsts,
+            seconds,
+            "signature",
+            hot=(hot[0], hot[-1]),
+            tile_rows=self.tuning.signatures_per_tile,
+            min_tasks=self._expected_signatures() // _SIGNATURES_PER_TASK,
+        )
         fewest_edits = F.expr("greatest(bit_count(low_1 ^ low_2) + bit_count(high_1 ^ high_2), abs(size_1 - size_2))")
-        plausible = fewest_edits <= F.expr("size_1 + size_2") * edit_share(self.threshold)
+        plausible = met.where(fewest_edits <= F.expr("size_1 + size_2") * edit_share(self.threshold))
         if self.is_self_join:
-            plausible &= F.expr("name_1 < name_2")
-        return (
-            tiled_join(firsts, seconds, "signature", hot=(hot[0], hot[-1]), tile_rows=self.tile_rows)
-            .where(plausible & F.expr("block_1 = block_2"))
-            .selectExpr("block_1 AS block", "name_1", "name_2")
-            .distinct()
-        )
+            plausible = plausible.where("name_1 < name_2")
+        # An equals sign would make the block a second sort key, which rules out radix sort and doubles the time.
+        same_block = plausible.where("block_1 <= block_2 AND block_1 >= block_2")
+        return same_block.selectExpr("block_1 AS block", "name_1", "name_2").distinct()
 
     def _signed(self, names: DataFrame) -> DataFrame:
-        sketched = names.select(
-            "block",
-            "name",
-            F.length("name").alias("size"),
-            name_sketch("name", self._kept_classes(), self.threshold).alias("sketch"),
-        )
+        kept_by_block = {block: self._kept_classes(block) for block in self.large_blocks[0]}
+        kept = F.lit(1)
+        for classes in sorted(set(kept_by_block.values()) - {1}):
+            blocks = [block for block in kept_by_block if kept_by_block[block] == classes]
+            kept = F.when(F.col("block").isin(blocks), classes).otherwise(kept)
+        sketched = names.withColumns({"size": F.length("name"), "sketch": name_sketch("name", kept, self.threshold)})
         return sketched.selectExpr(
             "block", "name", "size", "sketch.low", "sketch.high", "explode_outer(sketch.signatures) AS signature"
         ).selectExpr("xxhash64(block, signature) AS signature", "block", "name", "size", "low", "high")
 
-    def _kept_classes(self) -> Column:
-        extra = {
-            block: 1 + int(math.log(rows / self.crowded_block, _GROWTH_PER_CLASS)) for block, rows in self.crowds.items()
-        }
-        kept = F.lit(1)
-        for level in sorted(set(extra.values())):
-            blocks = [block for block in extra if extra[block] == level]
-            kept = F.when(F.col("block").isin(blocks), 1 + level).otherwise(kept)
-        return kept
+    def _kept_classes(self, block) -> int:
+        """Comparisons grow with the product of the two sides and signatures with their sum; the ratio decides."""
+        left, right = self.large_blocks[0].get(block, 0), self.large_blocks[-1].get(block, 0)
+        crowding = 2 * left * right / (left + right) / self.tuning.crowded_block
+        return 1 if crowding < 1 else 2 + int(math.log(crowding, self.tuning.growth_per_class))
+
+    def _expected_signatures(self) -> int:
+        """A name of the usual length signs for budgets of three and four edits."""
+        return sum(
+            rows * math.comb(edits + self._kept_classes(block), edits)
+            for side in self.large_blocks
+            for block, rows in side.items()
+            for edits in (3, 4)
+        )
 
     def _hot_signatures(self, names: DataFrame) -> HotKeys:
-        fraction = min(1.0, _PROBES_PER_TILE / self.tile_rows)
-        probes = self._signed(names.sample(fraction, seed=0))
-        found = hot_keys(probes, "signature", math.ceil(self.tile_rows * fraction))
+        tile_rows = self.tuning.signatures_per_tile
+        if self._largest_block() < 2 * tile_rows:
+            return {}
+        fraction = min(1.0, _PROBES_PER_TILE / tile_rows)
+        found = hot_keys(self._signed(names.sample(fraction, seed=0)), "signature", math.ceil(tile_rows * fraction))
         return {signature: math.ceil(rows / fraction) for signature, rows in found.items()}
 
+    def _largest_block(self) -> int:
+        return max((rows for side in self.large_blocks for rows in side.values()), default=0)
+
 
 def _name_key(name: str) -> Column:
     return F.struct("block", F.col(name).alias("name"))

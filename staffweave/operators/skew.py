@@ -53,12 +53,14 @@ def tiled_join(
     *,
     hot: tuple[HotKeys, HotKeys] | None = None,
     tile_rows: int = TILE_ROWS,
+    min_tasks: int = 0,
 ) -> DataFrame:
     """An inner or left equi-join in which both sides may repeat a key.
 
     Such a key is small in bytes but large in pairs, so adaptive execution does not see it. Its pairs are cut
     into a grid instead: each row takes one band of its own side and is copied across the bands of the other,
     so that every pair meets in exactly one tile. `hot` holds the `hot_keys` of both sides if they are known.
+    `min_tasks` raises the number of shuffle partitions for inputs that are much larger than the session's others.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A tiled join is 'inner' or 'left', not {how!r}")
@@ -67,7 +69,10 @@ def tiled_join(
         spark, lambda: hot_keys(left, key, tile_rows), lambda: hot_keys(right, key, tile_rows)
     )
     sizes = {value: (left_hot.get(value, 1), right_hot.get(value, 1)) for value in {*left_hot, *right_hot} - {None}}
+    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not sizes:
+        if min_tasks > usual_tasks:
+            left, right = left.repartition(min_tasks, key), right.repartition(min_tasks, key)
         return left.join(right, key, how)
 
     # At most twice _MAX_HOT_KEYS rows, whatever the size of the inputs.
@@ -76,7 +81,7 @@ def tiled_join(
         StructType([left.schema[key]]).add("_left_bands", "integer").add("_right_bands", "integer"),
     ).coalesce(1)
     full_tiles = sum(math.prod(size) for size in sizes.values()) // tile_rows**2
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(full_tiles, _MAX_TILE_TASKS))
+    tasks = max(usual_tasks, min_tasks, min(full_tiles, _MAX_TILE_TASKS))
     tile = [key, "_left_band", "_right_band"]
 
     def banded(frame: DataFrame, own: str, other: str) -> DataFrame:

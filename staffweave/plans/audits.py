@@ -14,6 +14,7 @@ from staffweave.functions.text import email_key, empty_to_null, squeezed
 from staffweave.model import AC_HRIS, ACQUIRED, BENEFITS, GT_HRIS, PARENT, PAY_FIELDS, PAYROLL, PERSON_FIELDS
 from staffweave.operators.dedup import conflicts, dedup_by_id, id_method
 from staffweave.operators.pick import first_per_key
+from staffweave.operators.rows import where_present
 from staffweave.operators.skew import lookup
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans.golden import first_usable_records, is_usable
@@ -160,7 +161,7 @@ def id_registry(rows_by_source: Mapping[str, DataFrame], rules: Rules = DEFAULT_
     ids = stacked.withColumns(
         {"employee_id": namespaced_id("employee_id", company_of_source()), "source_systems": F.col("source_system")}
     )
-    return dedup_by_id(ids.where("employee_id IS NOT NULL"), priority=rules.source_priority, systems=list(rows_by_source))
+    return dedup_by_id(where_present(ids, "employee_id"), priority=rules.source_priority, systems=list(rows_by_source))
 
 
 def shared_addresses(roster: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staffweave.functions.text import or_unknown
 from staffweave.operators.pick import last_per_key
+from staffweave.operators.rows import where_present
 from staffweave.operators.skew import lookup
 
 
@@ -27,7 +28,7 @@ def eligibility(benefits: DataFrame, roster: DataFrame) -> DataFrame:
 def premium_totals(benefits: DataFrame, roster: DataFrame) -> DataFrame:
     """Members and monthly premiums per department and plan, counting each person's latest enrollment in a plan."""
     key = ["employee_id", "plan_type"]
-    current = last_per_key(benefits.dropna(subset=key), key, ["enrollment_date", "row_no"])
+    current = last_per_key(where_present(benefits, *key), key, ["enrollment_date", "row_no"])
     placed = lookup(current, roster.select("employee_id", "department"), "employee_id")
     return placed.groupBy(or_unknown("department").alias("department"), "plan_type").agg(
         F.count("*").alias("members"),

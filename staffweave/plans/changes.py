@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staffweave.functions.dates import hour_number
 from staffweave.model import GT_HRIS, PERSON_FIELDS
 from staffweave.operators.pick import last_per_key
+from staffweave.operators.rows import where_present
 from staffweave.operators.sequences import LONG_SEQUENCE, along, following, previous, slices_of_long_keys, sum_before
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans.staging import clean_personnel
@@ -53,7 +54,7 @@ class EmployeeStore:
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Merge cleaned changes, and set aside those without an id. The cost depends on the changes alone."""
         batch = self._changes.next_batch() if batch is None else batch
-        usable = changes.where("employee_id IS NOT NULL").select("employee_id", *PERSON_FIELDS, "change_type", *_CHANGE_ORDER)
+        usable = where_present(changes, "employee_id").select("employee_id", *PERSON_FIELDS, "change_type", *_CHANGE_ORDER)
         concurrently(
             changes.sparkSession,
             lambda: (self._folder / "set_aside").write_table(f"batch={batch}", changes.where("employee_id IS NULL")),
@@ -75,7 +76,7 @@ class EmployeeStore:
 
 def newcomers(changes: DataFrame, roster: DataFrame) -> DataFrame:
     """The people whom cleaned changes leave employed and who are not on the roster."""
-    deciding = last_per_key(changes.where("employee_id IS NOT NULL"), "employee_id", _CHANGE_ORDER)
+    deciding = last_per_key(where_present(changes, "employee_id"), "employee_id", _CHANGE_ORDER)
     return _still_employed(deciding).join(roster, "employee_id", "left_anti")
 
 
@@ -86,7 +87,7 @@ def history(roster: DataFrame, changes: DataFrame, long_history: int = LONG_SEQU
     after a leave, and a version starts wherever that differs from the state before.
     """
     state = F.struct(*TRACKED_FIELDS)
-    changes = changes.where("employee_id IS NOT NULL")
+    changes = where_present(changes, "employee_id")
     deciding = last_per_key(changes, ["employee_id", "changed_at"], ["change_id"])
     events = deciding.select(
         "employee_id", F.col("changed_at").alias("valid_from"), F.when(~is_leave(), state).alias("state")

@@ -15,6 +15,7 @@ from staffweave.functions.text import email_key
 from staffweave.model import BENEFITS, FUZZY_NAME, PAYROLL, PERSON_FIELDS, SINGLE_SOURCE, SOURCES
 from staffweave.operators.dedup import dedup_by_email, id_method, source_rank
 from staffweave.operators.pick import first_per_key
+from staffweave.operators.rows import where_present
 from staffweave.operators.skew import TILE_ROWS, hot_keys, lookup, tiled_join
 from staffweave.plans.staging import Staged, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
@@ -27,6 +28,11 @@ def is_usable() -> Column:
     return F.expr("department IS NOT NULL AND country IS NOT NULL")
 
 
+def usable(employees: DataFrame) -> DataFrame:
+    """The records for which `is_usable` holds."""
+    return where_present(employees.where("country IS NOT NULL"), "department")
+
+
 @reusable
 def id_key() -> Column:
     """The id with null as empty text: null ids match each other, and a plain key lets steps share one shuffle."""
@@ -40,7 +46,7 @@ def record_order(rules: Rules = DEFAULT_RULES) -> list[Column]:
 
 def roster(employees: DataFrame, **totals: Column) -> DataFrame:
     """The first cleaned record of everyone with an id, with their `name`. Nobody is rejected or merged."""
-    known = employees.where("employee_id IS NOT NULL").select("employee_id", "company_origin", "row_no", *PERSON_FIELDS)
+    known = where_present(employees, "employee_id").select("employee_id", "company_origin", "row_no", *PERSON_FIELDS)
     return first_per_key(known, "employee_id", ["row_no"], **totals).withColumn("name", display_name())
 
 
@@ -59,8 +65,8 @@ def unified(staged: Staged, rules: Rules = DEFAULT_RULES, records: DataFrame | N
 
 def id_survivors(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What `dedup_by_id` leaves of the usable `unified` rows, computed without building them."""
-    usable = staged.employees.where(is_usable()).withColumn("_id", id_key())
-    records = first_per_key(usable, "_id", record_order(rules), _records=F.count("*"))
+    candidates = usable(staged.employees).withColumn("_id", id_key())
+    records = first_per_key(candidates, "_id", record_order(rules), _records=F.count("*"))
     paid = records.join(_first_pay(staged.payroll, records, rules), "_id", "left")
     enrollment = first_per_key(
         _enrollments(staged.benefits, paid),
@@ -89,7 +95,7 @@ def tag_look_alikes(survivors: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def first_usable_records(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The personnel records of the `id_survivors`, with their `id_key` as `_id`."""
-    return first_per_key(employees.where(is_usable()).withColumn("_id", id_key()), "_id", record_order(rules))
+    return first_per_key(usable(employees).withColumn("_id", id_key()), "_id", record_order(rules))
 
 
 def workforce(employees: DataFrame, payroll: DataFrame | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,6 +7,7 @@ from staffweave.functions.text import email_key, empty_to_null
 from staffweave.model import AC_HRIS, GT_HRIS
 from staffweave.operators.components import connected_components
 from staffweave.operators.pick import first_per_key, last_per_key
+from staffweave.operators.rows import where_present
 from staffweave.operators.skew import lookup
 from staffweave.plans.golden import record_order
 from staffweave.storage import materialize
@@ -61,7 +62,7 @@ def confirmed_persons(reviews: DataFrame, personnel: DataFrame) -> DataFrame:
 
     merged = connected_components(links.select(*pair)).toDF("employee_id", "person_id")
     sized = lookup(merged, merged.groupBy("person_id").count(), "person_id")
-    everyone = personnel.select("employee_id").dropna().distinct()
+    everyone = where_present(personnel.select("employee_id"), "employee_id").distinct()
     return everyone.join(sized, "employee_id", "left").selectExpr(
         "employee_id", "coalesce(person_id, employee_id) AS person_id", "coalesce(count, 1) AS person_ids"
     )

@@ -7,11 +7,12 @@ go by effective date instead, and file each row under the company that pays it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffweave.functions.dates import hour_number, moment
+from staffweave.functions.dates import day_number, moment
 from staffweave.functions.ids import namespaced_id
 from staffweave.functions.text import or_unknown
 from staffweave.model import ACQUIRED, PARENT, PAY_FIELDS
 from staffweave.operators.pick import last_per_key
+from staffweave.operators.rows import where_present
 from staffweave.operators.sequences import LONG_SEQUENCE, along, following, previous, slices_of_long_keys
 from staffweave.plans.staging import with_annual_salary, with_types
 from staffweave.rules import DEFAULT_RULES, Rules
@@ -21,7 +22,7 @@ def dated_pay(aligned_payroll: DataFrame) -> DataFrame:
     """The typed payroll rows that have both an id and an effective date."""
     payer = F.when(F.col("source") == ACQUIRED, ACQUIRED).otherwise(PARENT)
     pay = with_types(aligned_payroll).withColumn("employee_id", namespaced_id("employee_id", payer))
-    return pay.select("employee_id", "row_no", *PAY_FIELDS).dropna(subset=["employee_id", "effective_date"])
+    return where_present(pay.select("employee_id", "row_no", *PAY_FIELDS), "employee_id", "effective_date")
 
 
 def pay_in_force(pay: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -37,7 +38,7 @@ def pay_periods(pay: DataFrame, rules: Rules = DEFAULT_RULES, long_history: int
         changes.selectExpr("employee_id", "effective_date AS valid_from", "row_no", "salary_usd_annual"),
         "employee_id",
         "valid_from",
-        slices_of_long_keys(pay, "employee_id", hour_number("valid_from"), long_history),
+        slices_of_long_keys(pay, "employee_id", day_number("valid_from"), long_history),
         valid_to=following("valid_from"),
         previous_salary_usd=previous("salary_usd_annual"),
         next_salary_usd=following("salary_usd_annual"),

@@ -8,7 +8,7 @@ from staffweave.functions.text import email_key
 from staffweave.operators.dedup import duplicated
 from staffweave.operators.pick import first_per_key
 from staffweave.operators.skew import lookup
-from staffweave.plans.golden import id_key, is_usable, record_order, unified
+from staffweave.plans.golden import id_key, is_usable, record_order, unified, usable
 from staffweave.plans.staging import Staged, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
 
@@ -70,7 +70,7 @@ def ghost_costs(employees: DataFrame, payroll: DataFrame, rules: Rules = DEFAULT
 
 def _flagged_records(staged: Staged) -> DataFrame:
     """The personnel records that are incomplete, or whose id has several usable records or several enrollments."""
-    uses = staged.employees.where(is_usable()).selectExpr("employee_id", "true AS is_record")
+    uses = usable(staged.employees).selectExpr("employee_id", "true AS is_record")
     repeated = (
         uses.union(staged.benefits.selectExpr("employee_id", "false"))
         .groupBy("employee_id")

@@ -16,6 +16,7 @@ from staffweave.functions.columns import mapped
 from staffweave.functions.dates import from_serial_day, parse_timestamp
 from staffweave.functions.money import parse_amount, parse_number
 from staffweave.model import AC_HRIS, BENEFITS, GOLDEN_COLUMNS, GT_HRIS, PAYROLL, SOURCE_COLUMNS, SOURCES
+from staffweave.operators.rows import on_all_cores
 from staffweave.session import ship_with_tasks
 from staffweave.sources.align import STANDARD_NAMES, delivered_names
 from staffweave.sources.decoders import decode_csv, decode_json, decode_workbook, decode_xml
@@ -76,10 +77,7 @@ class Deliveries:
     def parse(cls, files: DataFrame, sources: Sequence[str] = SOURCES) -> Deliveries:
         """Decode the files of `sources` in a table of file_id, source_system, file_path and content."""
         files = files.where(F.col("source_system").isin(*sources)).select(*_FILE_COLUMNS, "content")
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        if files.isStreaming or len(files.inputFiles()) < cores:
-            # Decoding costs far more than reading, so a table of few parts is worth a shuffle to use every core.
-            files = files.repartition(cores, "file_id")
+        files = files if files.isStreaming else on_all_cores(files, "file_id")
         schema = files.select(*_FILE_COLUMNS).schema
         for entry_field in from_arrow_schema(_ENTRY):
             schema = schema.add(entry_field)

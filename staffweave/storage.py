@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,11 @@ class Folder:
         """A new, unused folder under the shared root."""
         return cls(spark, f"{shared_root(spark)}/staffweave/{label}-{uuid.uuid4().hex}")
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Folder:
+        """The place that a percent-encoded entry of `DataFrame.inputFiles` names."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -67,7 +73,7 @@ class Folder:
     def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write `frame` as CSV part files with a header each. Nested values are written as JSON."""
         nested = [f.name for f in frame.schema if isinstance(f.dataType, ArrayType | MapType | StructType)]
-        flat = frame.withColumns({column: F.to_json(named(column)) for column in nested})
+        flat = frame.withColumns({column: F.to_json(named(column)) for column in nested}) if nested else frame
         self._writer(flat, partition_by).options(**_CSV_OPTIONS).csv((self / name).path)
 
     def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -86,6 +92,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes stored at or under the path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder does not exist."""
         file_system, path = self._resolve()
@@ -94,7 +105,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     @staticmethod

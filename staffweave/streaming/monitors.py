@@ -14,7 +14,7 @@ from staffweave.model import PARENT, PAYROLL
 from staffweave.operators.checks import FAIL, PASS
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans.changes import clean_changes, is_leave
-from staffweave.plans.golden import is_usable
+from staffweave.plans.golden import usable
 from staffweave.plans.staging import clean_payroll, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.sinks.versioned import UpsertTable
@@ -29,7 +29,7 @@ class GhostMonitor:
 
     def __init__(self, folder: Folder, employees: DataFrame, rules: Rules = DEFAULT_RULES):
         self.alerts = UpsertTable(folder / "alerts", "payroll_employee_id")
-        known = employees.where(is_usable()).selectExpr("employee_id AS payroll_employee_id").distinct()
+        known = usable(employees).selectExpr("employee_id AS payroll_employee_id").distinct()
         self._known = folder.write_table("known_ids", known)
         self._folder = folder
         self._rules = rules

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from staffweave.operators.name_join import similar_names, similar_records
+from staffweave.operators.name_join import Tuning, similar_names, similar_records
 from tests.support import assert_same_rows, rows_of, similarity_by_table, table
 
 SCHEMA = "block int, name string, record int"
@@ -47,7 +47,8 @@ def test_self_join_equals_brute_force(spark, threshold):
 @pytest.mark.parametrize("crowded_block", [40, 2])
 def test_crowded_blocks_and_hot_names_change_no_pair(spark, crowded_block):
     people = mistyped_people(crowded_block)
-    found = similar_records(table(spark, SCHEMA, people), threshold=88, crowded_block=crowded_block, tile_rows=7)
+    tuning = Tuning(crowded_block, growth_per_class=5, records_per_tile=7, signatures_per_tile=7)
+    found = similar_records(table(spark, SCHEMA, people), threshold=88, tuning=tuning)
     assert_same_rows(unordered(found), matches(itertools.combinations(people, 2), 88))
 
 
