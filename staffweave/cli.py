@@ -4,13 +4,16 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 
 from staffweave import runner
 from staffweave.jobs.catalog import all_jobs
 from staffweave.runner import ExitCode
 from staffweave.session import build_session
-from staffweave.storage import Folder
+from staffweave.storage import Folder, discard_intermediates
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -32,26 +35,41 @@ def _parser() -> argparse.ArgumentParser:
 
     integrate = commands.add_parser("integrate", help="run the integration; exits 2 at a closed gate, 3 without input")
     integrate.add_argument("settings", help="a YAML file like examples/settings.yaml")
-    integrate.set_defaults(command=lambda options: runner.run(build_session(), options.settings))
+    integrate.set_defaults(command=_integrate)
 
     run = commands.add_parser("run", help="run one job on a folder of source tables")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--tables", required=True, help="the folder of source tables")
-    run.add_argument("--out", help="write the result and the job's other outputs here instead of showing the first rows")
+    run.add_argument("--out", help="write the result and other outputs here instead of showing the first rows")
     run.set_defaults(command=_run_job)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
 
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    spark = build_session()
+    try:
+        yield spark
+    finally:
+        discard_intermediates(spark)
+
+
+def _integrate(options: argparse.Namespace) -> int:
+    with _session() as spark:
+        return runner.run(spark, options.settings)
+
+
 def _run_job(options: argparse.Namespace) -> int:
-    spark, job = build_session(), all_jobs()[options.job]
+    job = all_jobs()[options.job]
     writes = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, options.tables, **writes)
-    if options.out:
-        Folder(spark, options.out).write_table("result", result)
-    else:
-        result.show(truncate=False)
+    with _session() as spark:
+        result = job(spark, options.tables, **writes)
+        if options.out:
+            Folder(spark, options.out).write_table("result", result)
+        else:
+            result.show(truncate=False)
     return ExitCode.SUCCESS
 
 

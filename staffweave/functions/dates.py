@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staffweave.functions.columns import ColumnOrName, as_column, reusable
-from staffweave.functions.text import SPACE
+from staffweave.functions.text import SPACE, trimmed
 
 EARLIEST_PLAUSIBLE = datetime(1970, 1, 1)
 DAYS_PER_YEAR = 365.25
@@ -36,11 +36,12 @@ def moment(value: datetime) -> Column:
 
 
 @reusable
-def parse_timestamp(text: ColumnOrName) -> Column:
+def parse_timestamp(text: ColumnOrName, further_formats: tuple[str, ...] = ()) -> Column:
     """Read `2019-3-5`, `03/05/2019`, `5-MAR-2019` or an ISO date with time, fraction and offset.
 
     Each form is recognized by a pattern before it is cast, because the cast alone would also accept a bare
-    year or time of day. Anything else gives null, and so does an impossible date.
+    year or time of day. What is left is tried against `further_formats`, which are Spark datetime patterns
+    without a zone. Anything else gives null, and so does an impossible date.
     """
     text = as_column(text)
 
@@ -51,13 +52,20 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     month = F.find_in_set(F.lower(month_name), F.lit(_MONTHS))
     local_time, offset = (F.regexp_extract(text, _DATE_AND_TIME, group) for group in (1, 2))
     ahead_of_utc = F.rpad(offset, 6, "+00:00").cast("interval hour to minute")
-    return (
+    usual = (
         F.when(text.rlike(_PLAIN_ISO), read(text))
         .when(text.rlike(_DATE_AND_TIME), read(local_time) - ahead_of_utc)
         .when(text.rlike(_MONTH_DAY_YEAR), read(F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")))
         .when(text.rlike(_DAY_MONTH_NAME_YEAR), read(F.concat_ws("-", year, month, day)))
         .when(text.rlike(_YEAR_MONTH_DAY), read(F.regexp_extract(text, _YEAR_MONTH_DAY, 1)))
     )
+    return F.coalesce(usual, *(_read_as(text, pattern) for pattern in further_formats))
+
+
+def _read_as(text: Column, pattern: str) -> Column:
+    instant = F.try_to_timestamp(F.concat(trimmed(text), F.lit(" +00:00")), F.lit(f"{pattern} XXX"))
+    seconds = F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000
+    return moment(datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
 
 
 def from_serial_day(days: ColumnOrName) -> Column:

@@ -18,11 +18,25 @@ from staffweave.jobs import (
     org,
     profiling,
     quality,
+    rehearsals,
     reports,
 )
 
 _MODULES = (
-    integration, ingest, cleaning, dedup, matching, quality, reports, costs, changes, backfills, org, profiling, learning
+    integration,
+    rehearsals,
+    ingest,
+    cleaning,
+    dedup,
+    matching,
+    quality,
+    reports,
+    costs,
+    changes,
+    backfills,
+    org,
+    profiling,
+    learning,
 )
 
 

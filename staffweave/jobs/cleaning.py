@@ -23,7 +23,8 @@ def align_employee_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def namespace_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the staff numbers of employees and managers into ids that cannot collide between the companies."""
-    return staging.with_namespaced_ids(Exports(spark, data_dir).personnel()).select(*_RECORD, "employee_id", "manager_id")
+    personnel = staging.with_namespaced_ids(Exports(spark, data_dir).personnel())
+    return personnel.select(*_RECORD, "employee_id", "manager_id")
 
 
 def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,12 @@ def unmapped_values_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmapped_values(exports.personnel(), exports.taxonomy)
 
 
+def suggest_department_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a department for each unmapped spelling, so that extending the taxonomy saves its records."""
+    exports = Exports(spark, data_dir)
+    return audits.alias_suggestions(exports.personnel(), exports.taxonomy)
+
+
 def conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per source the dates and salaries that are absent, unreadable or implausible."""
     return audits.conversions(Exports(spark, data_dir).all_aligned())

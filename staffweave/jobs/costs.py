@@ -31,6 +31,12 @@ def payroll_migration_reconciliation(spark: SparkSession, data_dir: str) -> Data
     return pay.migration_status(exports.roster(), exports.current_pay())
 
 
+def outdated_golden_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List whose golden salary, taken from their first payroll row, is not what they are paid today."""
+    exports = Exports(spark, data_dir)
+    return pay.outdated_pay(exports.paid_workforce(), exports.current_pay())
+
+
 def benefits_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify each benefits enrollment against the parent company's personnel records and the hire date."""
     exports = Exports(spark, data_dir)

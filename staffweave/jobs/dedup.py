@@ -7,7 +7,6 @@ from staffweave.jobs.exports import Exports, output_folder
 from staffweave.model import GOLDEN_COLUMNS, PERSON_FIELDS
 from staffweave.operators.dedup import merge_by_email
 from staffweave.plans import audits, golden, rejects
-from staffweave.plans.integration import stage_sources
 from staffweave.sinks.review import GHOSTS, write_rejects
 from staffweave.storage import materialize
 
@@ -35,8 +34,9 @@ def unify_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First pass: one usable row per id, with merged provenance. All rows of duplicated ids are written as CSV."""
-    staged = Exports(spark, data_dir).staged()
-    write_rejects(rejects.duplicate_id_rows(staged), output_folder(spark, out_dir, "dedup-by-id"))
+    folder = output_folder(spark, out_dir, "dedup-by-id")
+    staged = Exports(spark, data_dir).stored(folder / "processed")
+    write_rejects(rejects.duplicate_id_rows(staged), folder)
     return golden.id_survivors(staged).select(*_SURVIVOR)
 
 
@@ -49,7 +49,8 @@ def dedup_by_email(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def merge_email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gentler second pass, which keeps people without an address and fills gaps from the merged duplicates."""
-    fields = [*(name for name in PERSON_FIELDS if name not in ("email", "manager_id")), "salary_usd_annual", "plan_type"]
+    fields = [name for name in PERSON_FIELDS if name not in ("email", "manager_id")]
+    fields += ["salary_usd_annual", "plan_type"]
     return merge_by_email(golden.id_survivors(Exports(spark, data_dir).staged()), fields)
 
 
@@ -62,8 +63,8 @@ def dedup_by_source_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every rejected or duplicated row with all its columns, as one CSV output per reason."""
-    exports, folder = Exports(spark, data_dir), output_folder(spark, out_dir, "rejects")
-    staged = stage_sources(exports.all_aligned(), exports.taxonomy, folder / "processed")
+    folder = output_folder(spark, out_dir, "rejects")
+    staged = Exports(spark, data_dir).stored(folder / "processed")
     rows = materialize(rejects.rejected_rows(staged, golden.id_survivors(staged)))
     write_rejects(rows, folder)
     return rows.select("flag_reason", *_UNIFIED_KEY, "employee_id", "email", "department", "country")

@@ -8,12 +8,17 @@ from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans import golden, pay, staging
 from staffweave.plans.changes import clean_changes
-from staffweave.plans.integration import Inputs
+from staffweave.plans.integration import Inputs, stage_sources
 from staffweave.sources.align import align
 from staffweave.sources.tables import Tables
 from staffweave.storage import Folder
 
-TABLE_OF_SOURCE = {GT_HRIS: "hris_rows", AC_HRIS: "acquired_records", PAYROLL: "payroll_rows", BENEFITS: "benefit_enrollments"}
+TABLE_OF_SOURCE = {
+    GT_HRIS: "hris_rows",
+    AC_HRIS: "acquired_records",
+    PAYROLL: "payroll_rows",
+    BENEFITS: "benefit_enrollments",
+}
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> Folder:
@@ -59,6 +64,10 @@ class Exports:
     def staged(self) -> staging.Staged:
         return staging.Staged(self.employees(), self.payroll(), self.benefits())
 
+    def stored(self, folder: Folder) -> staging.Staged:
+        """Like `staged`, but written out, for jobs that read the cleaned sources several times."""
+        return stage_sources(self.all_aligned(), self.taxonomy, folder)
+
     def roster(self, source: str | None = None) -> DataFrame:
         return golden.roster(self.employees(source))
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffweave.jobs.exports import output_folder
 from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL, SOURCES
 from staffweave.sinks.review import DEAD_LETTERS
-from staffweave.sources.deliveries import Deliveries, warn_of_miscounts
+from staffweave.sources.deliveries import Deliveries, repeated_files, warn_of_miscounts
 from staffweave.sources.tables import Tables
 from staffweave.storage import materialize
 
@@ -54,6 +54,11 @@ def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deliveries(spark, data_dir).field_usage()
 
 
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that were sent again, because every other job counts their records a second time."""
+    return repeated_files(Tables(spark, data_dir)["source_files"])
+
+
 def _deliveries(spark: SparkSession, data_dir: str, *sources: str) -> Deliveries:
     return Deliveries.parse(Tables(spark, data_dir)["source_files"], sources or SOURCES)
 

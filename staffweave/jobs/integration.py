@@ -1,31 +1,20 @@
-"""Jobs that run the integration as a whole, and rehearsals of how it ends and restarts."""
+"""Jobs that run the integration as a whole."""
 
-import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from staffweave import runner
-from staffweave.jobs.exports import TABLE_OF_SOURCE, Exports, output_folder
-from staffweave.model import AC_HRIS, BENEFITS, COLUMN_TYPES, GOLDEN_COLUMNS, GT_HRIS, PAYROLL
-from staffweave.operators.checks import FAIL, QualityGateError
-from staffweave.plans import integration
+from staffweave.jobs.exports import Exports, output_folder
+from staffweave.model import COLUMN_TYPES, GOLDEN_COLUMNS
+from staffweave.operators.checks import QualityGateError
 from staffweave.plans.golden import id_survivors
-from staffweave.plans.integration import EMPLOYEES, Inputs, MissingInputError, RunFolders
+from staffweave.plans.integration import Inputs, MissingInputError, RunFolders, integrate, stage_golden
 from staffweave.plans.rejects import incomplete_rows
-from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
-from staffweave.sinks.golden import FLAT, PARTITIONED
-from staffweave.sinks.quality import QUALITY_REPORT
-from staffweave.sinks.review import DEAD_LETTERS, GHOSTS, REJECTS, REVIEW_PAIRS, write_rejects
-from staffweave.sources.tables import Tables
-from staffweave.storage import Folder
+from staffweave.sinks.review import write_rejects
 
 logger = logging.getLogger(__name__)
 
-_EVERY_CHECK = 15
-
 
 def integrate_source_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole integration on the delivered files, and return the published golden table.
@@ -34,100 +23,20 @@ def integrate_source_files(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     exports, folders = Exports(spark, data_dir), RunFolders.under(output_folder(spark, out_dir, "integration"))
     try:
-        published = integration.integrate(Inputs.from_files(exports.tables["source_files"]), exports.taxonomy, folders)
+        published = integrate(Inputs.from_files(exports.tables["source_files"]), exports.taxonomy, folders)
     except (MissingInputError, QualityGateError) as reason:
         logger.error("Nothing was published: %s", reason)
-        return spark.range(0).selectExpr(*(f"CAST(NULL AS {COLUMN_TYPES[name]}) AS {name}" for name in GOLDEN_COLUMNS))
+        return spark.createDataFrame([], ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in GOLDEN_COLUMNS))
     return published.select(*GOLDEN_COLUMNS)
 
 
 def golden_employees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage one cleaned, deduplicated record per employee, with pay, benefits and provenance. No gate applies."""
-    exports, folders = Exports(spark, data_dir), RunFolders.under(output_folder(spark, out_dir, "golden"))
-    staged = integration.stage_sources(exports.all_aligned(), exports.taxonomy, folders.processed)
+    folders = RunFolders.under(output_folder(spark, out_dir, "golden"))
+    staged = Exports(spark, data_dir).stored(folders.processed)
     (employees, _), _ = concurrently(
         spark,
-        lambda: integration.stage_golden(id_survivors(staged), folders.processed),
+        lambda: stage_golden(id_survivors(staged), folders.processed),
         lambda: write_rejects(incomplete_rows(staged.employees), folders.rejected),
     )
     return employees
-
-
-def integration_exit_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a run with the usual gate, one with an open gate and one without payroll, and show how each ends."""
-    tables, root = Tables(spark, data_dir), Folder.scratch(spark, "rehearsal")
-    inputs = {source: tables.path(table) for source, table in TABLE_OF_SOURCE.items()}
-
-    def rehearse(name: str, max_failed_checks: int, **other_inputs: str) -> DataFrame:
-        folders = RunFolders.under(root / name)
-        settings = {
-            "inputs": {"format": "parquet", **inputs, **other_inputs},
-            "paths": {zone: folder.path for zone, folder in vars(folders).items()},
-            "departments": tables.path("department_aliases"),
-            "quality_gate": {"max_failed_checks": max_failed_checks},
-            "dedup": {},
-            "exchange_rates_to_usd": DEFAULT_RULES.rates_to_usd,
-            "as_of": DEFAULT_RULES.as_of,
-        }
-        exit_code = runner.run(spark, settings)
-        left_behind = _labelled_rows(
-            failed=_table(folders.processed, QUALITY_REPORT).where(F.col("status") == FAIL),
-            checked=_table(folders.processed, QUALITY_REPORT),
-            staged=_table(folders.processed, EMPLOYEES),
-            ghost=_csv(folders.output, GHOSTS),
-            published=_table(folders.output, PARTITIONED),
-        )
-        return left_behind.selectExpr(
-            f"'{name}' AS run",
-            f"{exit_code:d} AS exit_code",
-            "if(bool_or(output = 'checked'), int(count_if(output = 'failed')), NULL) AS failed_checks",
-            *(f"count_if(output = '{output}') AS {output}_rows" for output in ("staged", "ghost", "published")),
-        )
-
-    usual = DEFAULT_RULES.max_failed_checks
-    endings = concurrently(
-        spark,
-        lambda: rehearse("strict", usual),
-        lambda: rehearse("lenient", _EVERY_CHECK),
-        lambda: rehearse("no_payroll", usual, payroll=(root / "never_delivered").path),
-    )
-    return functools.reduce(DataFrame.union, endings)
-
-
-def integration_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rehearse a restart: stop before publication, run again on the same folders, and count the rows of each output."""
-    exports, folders = Exports(spark, data_dir), RunFolders.under(output_folder(spark, out_dir, "restart"))
-    run = exports.inputs(), exports.taxonomy, folders, Rules(max_failed_checks=_EVERY_CHECK)
-    integration.prepare(*run)
-    integration.integrate(*run)
-    outputs = {
-        "staged_employees": _table(folders.processed, GT_HRIS).union(_table(folders.processed, AC_HRIS)),
-        "staged_payroll": _table(folders.processed, PAYROLL),
-        "staged_benefits": _table(folders.processed, BENEFITS),
-        "dead_letters": _csv(folders.rejected, DEAD_LETTERS),
-        "rejects": _csv(folders.rejected, REJECTS),
-        "ghosts": _csv(folders.output, GHOSTS),
-        "review": _csv(folders.output, REVIEW_PAIRS),
-        "quality": _csv(folders.output, QUALITY_REPORT),
-        "golden": _table(folders.output, PARTITIONED),
-        "golden_flat": _table(folders.output, FLAT),
-    }
-    counts = (rows.selectExpr(f"'{name}' AS output", "count(*) AS row_count") for name, rows in outputs.items())
-    return functools.reduce(DataFrame.union, counts)
-
-
-def _table(folder: Folder, name: str) -> DataFrame:
-    """The rows of an output for counting, with only the `status` column, which all but the report lack."""
-    return folder.read_table(name, "status string") if (folder / name).exists() else _no_rows(folder)
-
-
-def _csv(folder: Folder, name: str) -> DataFrame:
-    return folder.read_csv(name) if (folder / name).exists() else _no_rows(folder)
-
-
-def _no_rows(folder: Folder) -> DataFrame:
-    return folder.spark.range(0).selectExpr("string(id) AS status")
-
-
-def _labelled_rows(**outputs: DataFrame) -> DataFrame:
-    return functools.reduce(DataFrame.union, (rows.select(F.lit(name).alias("output")) for name, rows in outputs.items()))

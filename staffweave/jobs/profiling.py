@@ -21,7 +21,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pooled accounts, default managers and shared mailboxes: values so frequent that matching on them misleads."""
+    """Find pooled accounts, default managers and shared mailboxes: values too frequent to match on."""
     exports = Exports(spark, data_dir)
     employee_id = namespaced_id("employee_id", PARENT)
     in_personnel = {"manager_id": namespaced_id("manager_id", PARENT), "email": empty_to_null(email_key())}

@@ -24,7 +24,9 @@ def suggest_departments(roster: DataFrame) -> tuple[DataFrame, dict]:
     used only if the manager is a training row and not the employee, so no row is told its own answer.
     """
     people = roster.withColumn("split", holdout_split(F.col("department").isNotNull()))
-    managers = people.where("split = 'train'").selectExpr("employee_id AS manager_id", "department AS manager_department")
+    managers = people.where("split = 'train'").selectExpr(
+        "employee_id AS manager_id", "department AS manager_department"
+    )
     informed = lookup(people, managers, "manager_id").withColumn(
         "manager_department", F.expr("if(manager_id = employee_id, NULL, manager_department)")
     )
@@ -38,14 +40,21 @@ def suggest_departments(roster: DataFrame) -> tuple[DataFrame, dict]:
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if training["rows"]:
         departments = F.lit(sorted(training["departments"]))
-        labelled = examples.where("split = 'train'").withColumn("label", F.array_position(departments, F.col("department")) - 1)
+        label = F.array_position(departments, F.col("department")) - 1
+        labelled = examples.where("split = 'train'").withColumn("label", label)
         model = Pipeline(stages=[fact_vectorizer(training["rows"]), NaiveBayes(smoothing=0.1)]).fit(labelled)
         examples = model.transform(examples)
         predicted = F.get(departments, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
 
     suggestions, quality = materialize_measured(
-        examples.select("employee_id", "split", "department", predicted.alias("predicted_department"), confidence.alias("confidence")),
+        examples.select(
+            "employee_id",
+            "split",
+            "department",
+            predicted.alias("predicted_department"),
+            confidence.alias("confidence"),
+        ),
         test_rows=F.expr("count_if(split = 'test')"),
         test_accuracy=F.expr("avg(if(split = 'test', int(predicted_department = department), NULL))"),
     )

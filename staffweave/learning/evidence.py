@@ -1,4 +1,4 @@
-"""What is known about an employee, as the feature vector of an MLlib model."""
+"""What the models learn from: facts about an employee as a feature vector, and the split into train and test."""
 
 from collections.abc import Sequence
 
@@ -29,6 +29,6 @@ def fact_vectorizer(training_rows: int) -> CountVectorizer:
     )
 
 
-def holdout_split(is_known: Column) -> Column:
-    """`unknown` for rows without the answer. Of the others, every fifth `row_no` is `test` and the rest `train`."""
-    return F.when(is_known, F.when(F.col("row_no") % 5 == 0, "test").otherwise("train")).otherwise("unknown")
+def holdout_split(is_answered: Column, number: str = "row_no", unanswered: str = "unknown") -> Column:
+    """Of the rows whose answer is known, those whose `number` is divisible by five are `test` and the rest `train`."""
+    return F.when(is_answered, F.when(F.col(number) % 5 == 0, "test").otherwise("train")).otherwise(unanswered)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staffweave.functions.dates import days_between
 from staffweave.functions.similarity import similarity
 from staffweave.functions.text import email_key, empty_to_null, squeezed
+from staffweave.learning.evidence import holdout_split
 from staffweave.plans.matching import with_both_records
 from staffweave.storage import materialize
 
@@ -98,7 +99,7 @@ def classify_reviews(reviews: DataFrame, parent: DataFrame, acquired: DataFrame)
 
     A fifth of the acquired records is held out with all its pairs, so no tested record was trained on.
     """
-    split = F.expr("CASE WHEN same_person IS NULL THEN 'pending' WHEN acquired_row_no % 5 = 0 THEN 'test' ELSE 'train' END")
+    split = holdout_split(F.col("same_person").isNotNull(), "acquired_row_no", unanswered="pending")
     patterns = materialize(agreement_patterns(reviews.withColumn("split", split), parent, acquired))
     tally = _pattern_counts(patterns.where("split != 'pending'"), "split", "same_person")
     model = fit_to_decisions([row for row in tally if row["split"] == "train"])
@@ -184,7 +185,8 @@ def _level_shares(counts: np.ndarray) -> np.ndarray:
 
 def _model(bias: float, weights: np.ndarray) -> MatchModel:
     per_field = zip(LEVELS.items(), np.split(weights, _FIRST_COLUMN[1:-1]), strict=True)
-    return MatchModel(float(bias), {field: dict(zip(levels, w.tolist(), strict=True)) for (field, levels), w in per_field})
+    named = {field: dict(zip(levels, values.tolist(), strict=True)) for (field, levels), values in per_field}
+    return MatchModel(float(bias), named)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -24,7 +24,9 @@ _MAD_TO_SIGMA = 1.4826
 _SMALLEST_SPREAD = 0.01
 
 
-def estimate_salaries(roster: DataFrame, current_pay: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, dict]:
+def estimate_salaries(
+    roster: DataFrame, current_pay: DataFrame, rules: Rules = DEFAULT_RULES
+) -> tuple[DataFrame, dict]:
     """Estimate everyone's yearly salary from their personnel record, and return that with the held-out error.
 
     Salaries outside the band count as unknown, and estimates are kept inside it.
@@ -38,7 +40,8 @@ def estimate_salaries(roster: DataFrame, current_pay: DataFrame, rules: Rules =
     )
     modelled = _with_expected_salary(described, F.col("split") == "train")
     expected = F.col("expected_salary_usd")
-    bounded = F.when(expected.isNotNull(), F.greatest(F.least(expected, F.lit(rules.salary_max)), F.lit(rules.salary_min)))
+    low, high = rules.salary_min, rules.salary_max
+    bounded = F.when(expected < low, low).when(expected > high, high).otherwise(expected)
     error = F.expr("if(split = 'test', abs(estimated_salary_usd - salary_usd_annual), NULL)")
     estimates, quality = materialize_measured(
         modelled.select("employee_id", "split", "salary_usd_annual", bounded.alias("estimated_salary_usd")),
@@ -76,7 +79,8 @@ def pay_anomalies(periods: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_
 
     # Scores have two decimals and a limited range, so ranking the different scores is a small job.
     higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", (F.zeroifnull(F.sum("count").over(higher)) + 1).alias("rank"))
+    rank = F.zeroifnull(F.sum("count").over(higher)) + 1
+    ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", rank.alias("rank"))
     return lookup(scored, ranks, "anomaly_score")
 
 

@@ -56,10 +56,11 @@ SOURCE_COLUMNS = {
 GOLDEN_COLUMNS = (*PERSONNEL_COLUMNS, "source_system", *TAG_COLUMNS, *PAY_FIELDS, "salary_usd_annual", *BENEFIT_FIELDS)
 
 # The types of the cleaned columns.
+DATE_COLUMNS = ("hire_date", "effective_date", "enrollment_date")
+NUMBER_COLUMNS = ("base_salary", "bonus_target_pct", "salary_usd_annual", "premium_employee", "premium_employer")
 COLUMN_TYPES = {
     **dict.fromkeys(GOLDEN_COLUMNS, "string"),
-    **dict.fromkeys(("hire_date", "effective_date", "enrollment_date"), "timestamp_ntz"),
-    **dict.fromkeys(("base_salary", "bonus_target_pct", "salary_usd_annual"), "double"),
-    **dict.fromkeys(("premium_employee", "premium_employer"), "double"),
+    **dict.fromkeys(DATE_COLUMNS, "timestamp_ntz"),
+    **dict.fromkeys(NUMBER_COLUMNS, "double"),
     "implausible_hire_date": "boolean",
 }

@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             break
         lowest = roots.groupBy("node").agg(F.min("root").alias("lowest"))
         contractions.append(lowest)
-        links = roots.join(lowest, "node").where("root != lowest").selectExpr("root AS node", "lowest AS root").distinct()
+        torn = roots.join(lowest, "node").where("root != lowest")
+        links = torn.selectExpr("root AS node", "lowest AS root").distinct()
 
     components = roots.toDF("node", "component")
     for lowest in reversed(contractions):

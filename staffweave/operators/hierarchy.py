@@ -119,7 +119,8 @@ def _totals_in_cycles(nodes: DataFrame) -> DataFrame:
     members = nodes.where("cycle IS NOT NULL").select("node", "cycle", "position", "children", "own")
     hanging = (
         nodes.where("cycle IS NULL")
-        .selectExpr("parent AS node", "descendants + 1 AS descendants", "levels + 1 AS levels", "amount + own AS amount")
+        .selectExpr("parent", "descendants + 1", "levels + 1", "amount + own")
+        .toDF("node", "descendants", "levels", "amount")
         .groupBy("node")
         .agg(F.sum("descendants").alias("descendants"), F.sum("amount").alias("amount"), _deepest())
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffweave.storage import Folder
+from staffweave.storage import file_size
 
 # Spark gives a task at least this much of a file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -24,6 +24,6 @@ def on_all_cores(table: DataFrame, key: str) -> DataFrame:
     """Spread a table by a unique `key` if its files are too small to be split among the cores. Others stay as read."""
     spark = table.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
-    if len(files) >= cores or sum(Folder.of_uri(spark, file).size() for file in files) >= cores * _SMALLEST_SPLIT_BYTES:
+    if len(files) >= cores or sum(file_size(spark, file) for file in files) >= cores * _SMALLEST_SPLIT_BYTES:
         return table
     return table.repartition(cores, key)

@@ -4,9 +4,11 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from staffweave.functions.columns import ColumnOrName, as_column, as_list, quoted
 from staffweave.session import concurrently
@@ -75,11 +77,7 @@ def tiled_join(
             left, right = left.repartition(min_tasks, key), right.repartition(min_tasks, key)
         return left.join(right, key, how)
 
-    # At most twice _MAX_HOT_KEYS rows, whatever the size of the inputs.
-    grids = spark.createDataFrame(
-        [(value, *(math.ceil(rows / tile_rows) for rows in size)) for value, size in sizes.items()],
-        StructType([left.schema[key]]).add("_left_bands", "integer").add("_right_bands", "integer"),
-    ).coalesce(1)
+    grids = _grids(spark, left.schema[key], sizes, tile_rows)
     full_tiles = sum(math.prod(size) for size in sizes.values()) // tile_rows**2
     tasks = max(usual_tasks, min_tasks, min(full_tiles, _MAX_TILE_TASKS))
     tile = [key, "_left_band", "_right_band"]
@@ -102,5 +100,12 @@ def tiled_join(
     )
 
 
+def _grids(spark: SparkSession, key: StructField, sizes: Mapping[Any, tuple[int, int]], tile_rows: int) -> DataFrame:
+    """The bands of each side per hot key: at most twice `_MAX_HOT_KEYS` rows, so it is safe to broadcast."""
+    schema = StructType([key]).add("_left_bands", "integer").add("_right_bands", "integer")
+    bands = ([math.ceil(size[side] / tile_rows) for size in sizes.values()] for side in (0, 1))
+    return spark.createDataFrame(pa.table([list(sizes), *bands], schema=to_arrow_schema(schema)), schema)
+
+
 def _bands(side: str) -> Column:
     return F.coalesce(f"{side}_bands", F.lit(1))

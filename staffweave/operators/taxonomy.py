@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from staffweave.functions.columns import mapped
 from staffweave.functions.text import squeezed
+from staffweave.operators.name_join import similar_names
+from staffweave.operators.pick import first_per_key
 from staffweave.operators.skew import lookup
 
 MAX_INLINE_SPELLINGS = 200
+SUGGESTION_THRESHOLD = 75
 
 
 class Taxonomy:
@@ -40,3 +43,13 @@ class Taxonomy:
         found = lookup(found, self._aliases.toDF("_spelling", "_lowered"), "_spelling")
         choices = ("_exact", "_lowered", "_own_name")
         return found.withColumn(column, F.coalesce(*choices)).drop("_spelling", *choices)
+
+    def suggest(self, spellings: DataFrame, column: str, threshold: float = SUGGESTION_THRESHOLD) -> DataFrame:
+        """Add to a stored table the known spelling that is most like `column` in any case, if one is close enough."""
+        known = self._aliases.selectExpr("0 AS block", "lower(spelling) AS name", "spelling", "department")
+        asked = spellings.withColumns({"block": F.lit(0), "name": F.lower(column)})
+        near = similar_names(asked, known, threshold=threshold).join(known, F.expr("name_2 = name"))
+        best = first_per_key(near, "name_1", [-F.col("score"), "spelling"]).selectExpr(
+            "name_1 AS name", "spelling AS closest_spelling", "department", "score AS similarity_score"
+        )
+        return lookup(asked, best, "name").drop("block", "name")

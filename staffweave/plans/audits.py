@@ -47,6 +47,13 @@ def unmapped_values(personnel: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     )
 
 
+def alias_suggestions(personnel: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Each unmapped department spelling, the records that it costs, and the department that was probably meant."""
+    unmapped = unmapped_values(personnel, taxonomy).where("field = 'department'")
+    spellings = unmapped.groupBy(F.col("value").alias("spelling")).agg(F.sum("row_count").alias("row_count"))
+    return taxonomy.suggest(materialize(spellings), "spelling")
+
+
 def conversions(aligned: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per source and field, how many dates and salaries were absent, converted, unreadable or implausible."""
 
@@ -136,7 +143,8 @@ def lineage(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     traced = lookup(employees, lookup(by_id, by_email, "key"), "employee_id")
     fate = missing_field("missing_department", "missing_country")
     fate = fate.when(record != F.col("kept"), "merged_by_id").when(record != F.col("golden"), "merged_by_email")
-    return traced.withColumns({"fate": fate.otherwise("kept"), "golden": F.when(is_usable(), F.col("golden"))}).selectExpr(
+    judged = traced.withColumns({"fate": fate.otherwise("kept"), "golden": F.when(is_usable(), F.col("golden"))})
+    return judged.selectExpr(
         "source_system",
         "row_no",
         "employee_id",
@@ -156,7 +164,10 @@ def id_registry(rows_by_source: Mapping[str, DataFrame], rules: Rules = DEFAULT_
     """Every id in any system, with its most trusted row. The inputs need `row_no` and a raw `employee_id`."""
     stacked = functools.reduce(
         DataFrame.union,
-        (rows.select("employee_id", F.lit(name).alias("source_system"), "row_no") for name, rows in rows_by_source.items()),
+        (
+            rows.select("employee_id", F.lit(source).alias("source_system"), "row_no")
+            for source, rows in rows_by_source.items()
+        ),
     )
     ids = stacked.withColumns(
         {"employee_id": namespaced_id("employee_id", company_of_source()), "source_systems": F.col("source_system")}
@@ -167,7 +178,8 @@ def id_registry(rows_by_source: Mapping[str, DataFrame], rules: Rules = DEFAULT_
 def shared_addresses(roster: DataFrame) -> DataFrame:
     """The e-mail keys that both companies know, with their holders and how many different names those have."""
     holders = roster.withColumn("email_key", email_key()).where("email_key != ''")
-    parent_id, acquired_id = (F.when(F.col("company_origin") == code, F.col("employee_id")) for code in (PARENT, ACQUIRED))
+    parent_id = F.when(F.col("company_origin") == PARENT, F.col("employee_id"))
+    acquired_id = F.when(F.col("company_origin") == ACQUIRED, F.col("employee_id"))
     overlap = holders.groupBy("email_key").agg(
         F.count(parent_id).alias("gt_employees"),
         F.count(acquired_id).alias("ac_employees"),

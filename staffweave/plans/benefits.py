@@ -21,7 +21,13 @@ def eligibility(benefits: DataFrame, roster: DataFrame) -> DataFrame:
         .otherwise("undated")
     )
     return lookup(benefits, people, "employee_id").select(
-        "row_no", "employee_id", "plan_type", "enrollment_date", "hire_date", "employment_type", finding.alias("finding")
+        "row_no",
+        "employee_id",
+        "plan_type",
+        "enrollment_date",
+        "hire_date",
+        "employment_type",
+        finding.alias("finding"),
     )
 
 

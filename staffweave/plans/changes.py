@@ -18,11 +18,12 @@ from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
 from staffweave.sinks.versioned import UpsertTable, VersionedTable
 from staffweave.sources.align import align
-from staffweave.storage import Folder
+from staffweave.storage import Folder, cached
 
 TRACKED_FIELDS = ("department", "role", "country", "manager_id")
 
 _CHANGE_ORDER = ("changed_at", "change_id")
+_CHANGE = (*_CHANGE_ORDER, "change_type")
 _BEFORE_EVERY_HOUR = -(2**62)
 
 
@@ -54,12 +55,15 @@ class EmployeeStore:
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Merge cleaned changes, and set aside those without an id. The cost depends on the changes alone."""
         batch = self._changes.next_batch() if batch is None else batch
-        usable = where_present(changes, "employee_id").select("employee_id", *PERSON_FIELDS, "change_type", *_CHANGE_ORDER)
-        concurrently(
-            changes.sparkSession,
-            lambda: (self._folder / "set_aside").write_table(f"batch={batch}", changes.where("employee_id IS NULL")),
-            lambda: self._changes.merge(last_per_key(usable, "employee_id", _CHANGE_ORDER), batch),
-        )
+        usable = changes.where("employee_id IS NOT NULL")
+        deciding = last_per_key(usable.select("employee_id", *PERSON_FIELDS, *_CHANGE), "employee_id", _CHANGE_ORDER)
+        without_id = changes.where("employee_id IS NULL")
+        with cached(changes):
+            concurrently(
+                changes.sparkSession,
+                lambda: self._changes.merge(deciding, batch),
+                lambda: (self._folder / "set_aside").write_table(f"batch={batch}", without_id),
+            )
 
     def read(self) -> DataFrame:
         """One row per current employee, with the `last_change_id` that decided it, if any."""

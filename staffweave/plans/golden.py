@@ -116,7 +116,8 @@ def _first_pay(payroll: DataFrame, target: DataFrame, rules: Rules) -> DataFrame
 
 
 def _enrollments(benefits: DataFrame, target: DataFrame) -> DataFrame:
-    return _payload(benefits.withColumn("_id", id_key()).withColumnRenamed("row_no", "benefit_row_no"), target, BENEFITS)
+    keyed = benefits.withColumn("_id", id_key()).withColumnRenamed("row_no", "benefit_row_no")
+    return _payload(keyed, target, BENEFITS)
 
 
 def _payload(attachment: DataFrame, target: DataFrame, source: str) -> DataFrame:

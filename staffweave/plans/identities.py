@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffweave.functions.text import email_key, empty_to_null
+from staffweave.functions.text import email_key
 from staffweave.model import AC_HRIS, GT_HRIS
 from staffweave.operators.components import connected_components
 from staffweave.operators.pick import first_per_key, last_per_key
@@ -21,9 +21,9 @@ def record_clusters(personnel: DataFrame) -> DataFrame:
     """
     node = F.coalesce("employee_id", F.concat_ws(":", "source_system", F.col("row_no").cast("string")))
     records = materialize(
-        personnel.select("source_system", "row_no", "employee_id", node.alias("node"), empty_to_null(email_key()).alias("key"))
+        personnel.select("source_system", "row_no", "employee_id", node.alias("node"), email_key().alias("key"))
     )
-    holders = records.where("key IS NOT NULL").select("key", "node")
+    holders = records.where("key != ''").select("key", "node")
     hubs = holders.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     edges = lookup(holders, hubs, "key", "inner").where("node != hub").select("node", "hub").distinct()
 

@@ -143,7 +143,9 @@ def publish(prepared: Prepared, folders: RunFolders, rules: Rules = DEFAULT_RULE
     logger.info("Checking quality")
     report = folders.processed.write_table(QUALITY_REPORT, golden_checks(employees, rules).report())
     concurrently(
-        output.spark, lambda: write_quality_report(report, output), lambda: enforce_gate(report, rules.max_failed_checks)
+        output.spark,
+        lambda: write_quality_report(report, output),
+        lambda: enforce_gate(report, rules.max_failed_checks),
     )
 
     def write_charts() -> None:
@@ -170,8 +172,8 @@ def stage_sources(
         *concurrently(
             processed.spark,
             lambda: stage_personnel(aligned, taxonomy, processed, rules),
-            lambda: processed.write_table(PAYROLL, clean_payroll(aligned[PAYROLL])),
-            lambda: processed.write_table(BENEFITS, clean_benefits(aligned[BENEFITS])),
+            lambda: processed.write_table(PAYROLL, clean_payroll(aligned[PAYROLL], rules)),
+            lambda: processed.write_table(BENEFITS, clean_benefits(aligned[BENEFITS], rules)),
         )
     )
 
@@ -184,7 +186,8 @@ def stage_personnel(
     def stage(source: str) -> DataFrame:
         seen = Observation()
         cleaned = clean_personnel(aligned[source], taxonomy, rules)
-        stored = processed.write_table(source, cleaned.observe(seen, F.count_if("implausible_hire_date").alias("dates")))
+        counted = cleaned.observe(seen, F.count_if("implausible_hire_date").alias("dates"))
+        stored = processed.write_table(source, counted)
         if implausible := seen.get["dates"]:
             logger.warning("%s has %d hire dates before 1970 or in the future", source, implausible)
         return stored

@@ -36,7 +36,8 @@ def day_window_matches(people: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     def block_of(hire_date: str, days_later: int = 0) -> Column:
         return F.floor((day_number(hire_date) + days_later) / (reach * _WINDOWS_PER_BLOCK))
 
-    placed = people.withColumn("_block", F.explode_outer(F.sequence(block_of("hire_date"), block_of("hire_date", reach))))
+    visited = F.sequence(block_of("hire_date"), block_of("hire_date", reach))
+    placed = people.withColumn("_block", F.explode_outer(visited))
     records = materialize(_matchable(placed, F.col("_block"), at_home=F.col("_block") == block_of("hire_date")))
     pairs = similar_records(records, threshold=rules.match_threshold)
     return _for_review(pairs.where("record_1.at_home OR record_2.at_home"), rules)

@@ -19,7 +19,9 @@ def reporting_lines(roster: DataFrame) -> DataFrame:
         .otherwise("broken")
     )
     lines = lookup(Hierarchy(links).tops(), chiefs, "top").withColumn("status", status)
-    return lines.selectExpr("node AS employee_id", "parent AS manager_id", "status", "top AS top_id", "int(depth) AS depth")
+    return lines.selectExpr(
+        "node AS employee_id", "parent AS manager_id", "status", "top AS top_id", "int(depth) AS depth"
+    )
 
 
 def cost_rollup(roster: DataFrame, current_pay: DataFrame) -> DataFrame:

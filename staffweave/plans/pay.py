@@ -58,6 +58,19 @@ def cost_plan(roster: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def outdated_pay(golden: DataFrame, current: DataFrame) -> DataFrame:
+    """The golden employees whose salary is not that of their `pay_in_force`, with both salaries and the `cause`."""
+    both = golden.selectExpr("employee_id", "company_origin", "salary_usd_annual AS golden_salary_usd").join(
+        current.selectExpr("employee_id", "salary_usd_annual AS current_salary_usd"), "employee_id", "left"
+    )
+    cause = (
+        F.when(F.col("golden_salary_usd").isNull(), "not_attached")
+        .when(F.col("current_salary_usd").isNull(), "not_in_force")
+        .otherwise("superseded")
+    )
+    return both.where("NOT golden_salary_usd <=> current_salary_usd").withColumn("cause", cause)
+
+
 def migration_status(roster: DataFrame, current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Everyone on the roster or in `pay_in_force`, with what keeps them from moving to a new payroll system."""
     people = roster.selectExpr("employee_id", "name", "department", "country", "true AS on_roster")

@@ -65,7 +65,11 @@ def frequent_values(frame: DataFrame, fields: Mapping[str, Column], share: float
     candidates = int(1 / cut) + 2
     values = frame.select(*(value.alias(name) for name, value in fields.items()))
     sketches = (
-        F.expr(f"struct('{name}' AS field, count({name}) AS field_rows, approx_top_k({name}, {candidates}, {_COUNTERS}) AS top)")
+        F.struct(
+            F.lit(name).alias("field"),
+            F.count(name).alias("field_rows"),
+            F.call_function("approx_top_k", name, F.lit(candidates), F.lit(_COUNTERS)).alias("top"),
+        )
         for name in fields
     )
     return (

@@ -51,7 +51,7 @@ def ghost_report(employees: DataFrame, payroll: DataFrame, rules: Rules = DEFAUL
     """The ids that are paid but have no usable personnel record, named after a rejected record if there is one."""
     return _ghosts(employees, payroll, display_name(), rules).select(
         F.col("employee_id").alias("payroll_employee_id"),
-        F.coalesce("about", F.lit("")).alias("name"),
+        F.coalesce("_about", F.lit("")).alias("name"),
         "salary_usd_annual",
         F.lit(GHOST).alias("ghost_flag_reason"),
     )
@@ -60,7 +60,7 @@ def ghost_report(employees: DataFrame, payroll: DataFrame, rules: Rules = DEFAUL
 def ghost_costs(employees: DataFrame, payroll: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ghosts and their yearly pay, split into true orphans and people whom cleaning dropped."""
     ghosts = _ghosts(employees, payroll, missing_field("missing_department", "missing_country"), rules)
-    return ghosts.groupBy(F.coalesce("about", F.lit("no_record")).alias("cause")).agg(
+    return ghosts.groupBy(F.coalesce("_about", F.lit("no_record")).alias("cause")).agg(
         F.count("*").alias("ghosts"),
         F.count("salary_usd_annual").alias("with_salary"),
         F.sum("salary_usd_annual").alias("salary_usd_total"),
@@ -83,9 +83,9 @@ def _flagged_records(staged: Staged) -> DataFrame:
 
 
 def _ghosts(employees: DataFrame, payroll: DataFrame, about: Column, rules: Rules) -> DataFrame:
-    """The first payroll row of each id without a usable record, and `about` as of the id's first record."""
+    """The first payroll row of each id without a usable record, and as `_about` a value of the id's first record."""
     people = employees.groupBy(id_key().alias("_id")).agg(
-        F.bool_or(is_usable()).alias("_usable"), F.min_by(about, F.struct(*record_order(rules))).alias("about")
+        F.bool_or(is_usable()).alias("_usable"), F.min_by(about, F.struct(*record_order(rules))).alias("_about")
     )
     first_pay = first_per_key(payroll.withColumn("_id", id_key()), "_id", ["row_no"])
     return with_annual_salary(first_pay.join(people, "_id", "left").where("_usable IS NOT TRUE"), rules)

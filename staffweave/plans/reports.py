@@ -134,7 +134,10 @@ def salary_bands(employees: DataFrame) -> DataFrame:
     per_country = (
         employees.selectExpr("country", "salary_usd_annual AS salary")
         .groupBy("country")
-        .agg(F.count("*").alias("everyone"), *(F.count_if(F.expr(test)).alias(band) for band, test in SALARY_BANDS.items()))
+        .agg(
+            F.count("*").alias("everyone"),
+            *(F.count_if(F.expr(test)).alias(band) for band, test in SALARY_BANDS.items()),
+        )
     )
     bands = per_country.unpivot(["country", "everyone"], list(SALARY_BANDS), "band", "employees")
     return bands.where("employees > 0").selectExpr("country", "band", "employees", "employees / everyone AS share")

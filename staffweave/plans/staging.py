@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.functions.codes import standard_employment_type
@@ -10,22 +10,11 @@ from staffweave.functions.dates import is_implausible, parse_timestamp
 from staffweave.functions.ids import company_of_source, namespaced_id
 from staffweave.functions.money import annual_usd, parse_amount, parse_number
 from staffweave.functions.names import standard_name
-from staffweave.model import COLUMN_TYPES, PARENT, SINGLE_SOURCE
+from staffweave.model import COLUMN_TYPES, DATE_COLUMNS, NUMBER_COLUMNS, PARENT, SINGLE_SOURCE
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.sources.deliveries import MISSING_EMPLOYEE_ID
 
-# How each typed column is read when it arrives as text.
-_READERS = {
-    "hire_date": parse_timestamp,
-    "effective_date": parse_timestamp,
-    "enrollment_date": parse_timestamp,
-    "base_salary": parse_amount,
-    "bonus_target_pct": parse_number,
-    "premium_employee": parse_number,
-    "premium_employer": parse_number,
-}
-
 
 @dataclass(frozen=True)
 class Staged:
@@ -36,14 +25,18 @@ class Staged:
     benefits: DataFrame
 
 
-def with_types(aligned: DataFrame) -> DataFrame:
+def with_types(aligned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Type the dates and amounts among the columns. Text that cannot be read becomes null."""
-    typed = {
-        name: _READERS[name](name) if data_type == "string" else F.col(name).cast(COLUMN_TYPES[name])
-        for name, data_type in aligned.dtypes
-        if name in _READERS
-    }
-    return aligned.withColumns(typed)
+
+    def typed(name: str, given_type: str) -> Column:
+        if given_type != "string":
+            return F.col(name).cast(COLUMN_TYPES[name])
+        if name in DATE_COLUMNS:
+            return parse_timestamp(name, rules.further_date_formats)
+        return parse_amount(name) if name == "base_salary" else parse_number(name)
+
+    convertible = DATE_COLUMNS + NUMBER_COLUMNS
+    return aligned.withColumns({name: typed(name, given) for name, given in aligned.dtypes if name in convertible})
 
 
 def with_namespaced_ids(personnel: DataFrame) -> DataFrame:
@@ -62,7 +55,7 @@ def with_annual_salary(pay: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def clean_personnel(aligned: DataFrame, taxonomy: Taxonomy, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Standardize ids, departments, employment types, hire dates and names, and tag the origin. No row is dropped."""
-    standardized = with_types(with_namespaced_ids(taxonomy.standardize(aligned)))
+    standardized = with_types(with_namespaced_ids(taxonomy.standardize(aligned)), rules)
     tagged = standardized.withColumns(
         {
             "employment_type": standard_employment_type("employment_type"),
@@ -75,9 +68,9 @@ def clean_personnel(aligned: DataFrame, taxonomy: Taxonomy, rules: Rules = DEFAU
     return with_standard_names(tagged)
 
 
-def clean_payroll(aligned: DataFrame) -> DataFrame:
+def clean_payroll(aligned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Type the payroll and file every row under the parent company. See `payroll_dead_letters` for the rest."""
-    return _clean_attachment(aligned.where("employee_id IS NOT NULL"))
+    return _clean_attachment(aligned.where("employee_id IS NOT NULL"), rules)
 
 
 def payroll_dead_letters(aligned: DataFrame) -> DataFrame:
@@ -92,11 +85,11 @@ def payroll_dead_letters(aligned: DataFrame) -> DataFrame:
     )
 
 
-def clean_benefits(aligned: DataFrame) -> DataFrame:
+def clean_benefits(aligned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Type the enrollments, which cover only the parent company. Rows without an id stay."""
-    return _clean_attachment(aligned)
+    return _clean_attachment(aligned, rules)
 
 
-def _clean_attachment(aligned: DataFrame) -> DataFrame:
+def _clean_attachment(aligned: DataFrame, rules: Rules) -> DataFrame:
     identity = {"employee_id": namespaced_id("employee_id", PARENT), "source_systems": F.col("source_system")}
-    return with_types(aligned).withColumns(identity)
+    return with_types(aligned, rules).withColumns(identity)

@@ -19,6 +19,7 @@ class Rules:
     as_of: datetime = INTEGRATION_DATE
     rates_to_usd: Mapping[str, float] = field(default_factory=RATES_TO_USD.copy)
     source_priority: tuple[str, ...] = SOURCES
+    further_date_formats: tuple[str, ...] = ()
     match_threshold: float = 88
     match_window_days: int = 30
     salary_min: float = 15_000

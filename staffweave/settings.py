@@ -63,6 +63,7 @@ def _rules(given: Mapping[str, Any]) -> Rules:
             as_of=_utc(given.get("as_of") or datetime.now(UTC)),
             rates_to_usd={code: float(rate) for code, rate in given["exchange_rates_to_usd"].items()},
             source_priority=tuple(dedup.get("source_priority", DEFAULT_RULES.source_priority)),
+            further_date_formats=tuple(given.get("further_date_formats") or ()),
             match_threshold=dedup.get("fuzzy_threshold", DEFAULT_RULES.match_threshold),
             match_window_days=dedup.get("hire_date_window_days", DEFAULT_RULES.match_window_days),
             salary_min=bounds.get("min", DEFAULT_RULES.salary_min),

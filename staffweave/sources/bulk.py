@@ -42,7 +42,8 @@ def read_csv(spark: SparkSession, path: str, source: str, multi_line: bool = Fal
 def read_json_lines(spark: SparkSession, path: str, source: str, schema: str | None = None) -> Export:
     """Files with one nested JSON object per line. Without a `schema`, an extra scan discovers the fields."""
     declared = schema and f"{schema}, {_CORRUPT} string"
-    return _export(spark.read.json(path, declared, primitivesAsString=True, columnNameOfCorruptRecord=_CORRUPT), source, {})
+    rows = spark.read.json(path, declared, primitivesAsString=True, columnNameOfCorruptRecord=_CORRUPT)
+    return _export(rows, source, {})
 
 
 def read_xml(spark: SparkSession, path: str, source: str, row_tag: str = "enrollment") -> Export:

@@ -153,7 +153,8 @@ def _column_number(address: str) -> int:
 
 def _rich_text(item: ElementTree.Element) -> str:
     """The text of a string item and its formatted runs, without phonetic hints."""
-    pieces = (part.text or "" if part.tag.endswith("}t") else _rich_text(part) for part in item if "}rP" not in part.tag)
+    parts = (part for part in item if part.tag.endswith(("}t", "}r")))
+    pieces = (_rich_text(part) if part.tag.endswith("}r") else part.text or "" for part in parts)
     return "".join(pieces)
 
 

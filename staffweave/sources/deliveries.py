@@ -17,6 +17,7 @@ from staffweave.functions.dates import from_serial_day, parse_timestamp
 from staffweave.functions.money import parse_amount, parse_number
 from staffweave.model import AC_HRIS, BENEFITS, GOLDEN_COLUMNS, GT_HRIS, PAYROLL, SOURCE_COLUMNS, SOURCES
 from staffweave.operators.rows import on_all_cores
+from staffweave.operators.skew import lookup
 from staffweave.session import ship_with_tasks
 from staffweave.sources.align import STANDARD_NAMES, delivered_names
 from staffweave.sources.decoders import decode_csv, decode_json, decode_workbook, decode_xml
@@ -35,7 +36,8 @@ MAX_EXTRA_FIELDS = 500
 
 _DECODERS = {GT_HRIS: decode_csv, AC_HRIS: decode_json, PAYROLL: decode_workbook, BENEFITS: decode_xml}
 _FILE_COLUMNS = ["file_id", "source_system", "file_path"]
-_RESERVED_NAMES = ("", "file_id", "record_no", "row_no", "benefit_row_no", "flag_reason", "rejected_for")
+_RECORD_KEY = ("file_id", "record_no", "source_system")
+_RESERVED_NAMES = ("", *_RECORD_KEY, "row_no", "benefit_row_no", "flag_reason", "rejected_for")
 _ENTRY = pa.schema(
     {
         "record_no": pa.int64(),
@@ -67,6 +69,20 @@ def list_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return functools.reduce(DataFrame.union, (files_of(source, path) for source, path in paths.items()))
 
 
+def repeated_files(files: DataFrame) -> DataFrame:
+    """The files whose source has sent the same non-empty bytes before, each with the `first_file_id` that held them.
+
+    Only digests go through the shuffle, and the contents are read once.
+    """
+    digests = materialize(
+        files.where("length(content) > 0").select(*_FILE_COLUMNS, F.sha2("content", 256).alias("sha256"))
+    )
+    key = ["source_system", "sha256"]
+    firsts = digests.groupBy(*key).agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("copies"))
+    repeats = lookup(digests, firsts.where("copies > 1"), key, "inner")
+    return repeats.where("file_id != first_file_id").drop("sha256")
+
+
 class Deliveries:
     """The entries of a set of files: one with `record_no` 0 for each file itself, and one per record in it."""
 
@@ -99,7 +115,7 @@ class Deliveries:
         extras = {name: F.col("fields")[name] for name in extra_fields if name not in columns}
         values = {**columns, **_typed_columns(source), **extras}
         return self._good.where(F.col("source_system") == source).select(
-            "file_id", "record_no", "source_system", *(value.alias(name) for name, value in values.items())
+            *_RECORD_KEY, *(value.alias(name) for name, value in values.items())
         )
 
     def dead_letters(self) -> DataFrame:
@@ -135,7 +151,7 @@ class Deliveries:
 
     def preflight(self) -> DataFrame:
         """One row per source, whether it sent anything or not. It is `ready` if at least one file can be read."""
-        sources = self.entries.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(SOURCES))).alias("source_system"))
+        sources = self.entries.sparkSession.tvf.explode(F.lit(list(SOURCES))).toDF("source_system")
         return (
             self.entries.unionByName(sources, allowMissingColumns=True)
             .groupBy("source_system")
@@ -156,7 +172,7 @@ class Deliveries:
             of_source = F.col("source_system") == source
             renamed = F.when(of_source, mapped("field", STANDARD_NAMES[source]))
             standard_name = F.coalesce(renamed, standard_name)
-            is_standard |= of_source & F.col("field").isin(*SOURCE_COLUMNS[source])
+            is_standard |= of_source & F.col("field").isin(*_RECORD_KEY, *SOURCE_COLUMNS[source])
         # Records of one file mostly fill the same fields, so they are counted per set of fields first.
         shapes = self._good.groupBy("source_system", "file_id", F.map_keys("fields").alias("shape")).count()
         per_file = (
@@ -173,10 +189,11 @@ class Deliveries:
 
         Spark does not tell column names apart by case, so a field is passed over if its name is taken in any case.
         """
-        names = self._good.select("source_system", F.explode(F.map_keys("fields"))).distinct().take(MAX_EXTRA_FIELDS + 1)
+        filled = self._good.select("source_system", F.explode(F.map_keys("fields")))
+        names = filled.distinct().take(MAX_EXTRA_FIELDS + 1)
         extras = {source: [] for source in SOURCES}
         if len(names) > MAX_EXTRA_FIELDS:
-            logger.warning("The files carry over %d different fields; only standard ones become columns", MAX_EXTRA_FIELDS)
+            logger.warning("The files carry over %d fields; only the standard ones become columns", MAX_EXTRA_FIELDS)
             return extras
         spellings = dict.fromkeys((*_RESERVED_NAMES, *GOLDEN_COLUMNS))
         for source, name in sorted(names):
@@ -237,6 +254,9 @@ def _entries_of(source: str, content: bytes | None) -> list[dict]:
         return [{**file_entry, "failure": MALFORMED_FILE, "detail": f"{type(error).__name__}: {error}"}]
     return [
         {**file_entry, "announced": decoded.announced},
-        *({"record_no": at, "fields": fields, "numbers": decoded.numbers.get(at)} for at, fields in decoded.records.items()),
+        *(
+            {"record_no": at, "fields": fields, "numbers": decoded.numbers.get(at)}
+            for at, fields in decoded.records.items()
+        ),
         *({"record_no": at, "failure": MALFORMED_PAGE, "detail": text} for at, text in decoded.strays.items()),
     ]

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from staffweave.functions.columns import named
 
+_THIS_PROCESS = uuid.uuid4().hex
+
 # RFC 4180 files with a header that keep white space and microseconds.
 _CSV_OPTIONS = {
     "header": "true",
@@ -53,17 +56,12 @@ class Folder:
         """A new, unused folder under the shared root."""
         return cls(spark, f"{shared_root(spark)}/staffweave/{label}-{uuid.uuid4().hex}")
 
-    @classmethod
-    def of_uri(cls, spark: SparkSession, uri: str) -> Folder:
-        """The place that a percent-encoded entry of `DataFrame.inputFiles` names."""
-        return cls(spark, unquote(uri))
-
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `frame` as Parquet and return it as read back, cut off from the work that produced it."""
-        self._writer(frame, partition_by).parquet((self / name).path)
+        _replacing(frame, partition_by).parquet((self / name).path)
         return self.read_table(name, frame.schema)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -74,14 +72,14 @@ class Folder:
         """Write `frame` as CSV part files with a header each. Nested values are written as JSON."""
         nested = [f.name for f in frame.schema if isinstance(f.dataType, ArrayType | MapType | StructType)]
         flat = frame.withColumns({column: F.to_json(named(column)) for column in nested}) if nested else frame
-        self._writer(flat, partition_by).options(**_CSV_OPTIONS).csv((self / name).path)
+        _replacing(flat, partition_by).options(**_CSV_OPTIONS).csv((self / name).path)
 
     def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         return self.spark.read.options(**_CSV_OPTIONS).csv((self / name).path, schema=schema, multiLine=True)
 
     def write_text(self, name: str, text: str) -> None:
         """Write one small file."""
-        file_system, path = (self / name)._resolve()
+        file_system, path = _resolve(self.spark, (self / name).path)
         stream = file_system.create(path, True)
         try:
             stream.write(text.encode())
@@ -89,34 +87,26 @@ class Folder:
             stream.close()
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = _resolve(self.spark, self.path)
         return file_system.exists(path)
 
-    def size(self) -> int:
-        """The bytes stored at or under the path."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
-
     def children(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder does not exist."""
-        file_system, path = self._resolve()
+        file_system, path = _resolve(self.spark, self.path)
         if not file_system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
-    @staticmethod
-    def _writer(frame: DataFrame, partition_by: Sequence[str]):
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        return writer.partitionBy(*partition_by) if partition_by else writer
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of one of a DataFrame's `inputFiles`."""
+    file_system, path = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, into shared storage. Losing an executor afterwards loses none of it."""
-    return Folder.scratch(frame.sparkSession, "step").write_table("rows", frame)
+    return _intermediates(frame.sparkSession).write_table(uuid.uuid4().hex, frame)
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -124,3 +114,35 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
     return stored, observation.get
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for several writes, leaving no files behind. A lost part is computed again."""
+    frame.persist()
+    try:
+        frame.count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def discard_intermediates(spark: SparkSession) -> None:
+    """Delete what `materialize` wrote in this process. Call it once no DataFrame that reads those tables is needed."""
+    file_system, path = _resolve(spark, _intermediates(spark).path)
+    file_system.delete(path, True)
+
+
+def _intermediates(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_root(spark)}/staffweave/intermediates-{_THIS_PROCESS}")
+
+
+def _replacing(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

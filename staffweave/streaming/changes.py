@@ -10,7 +10,7 @@ from staffweave.plans.changes import EmployeeStore, clean_changes, is_leave
 from staffweave.plans.rejects import MISSING_ID, missing_field
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
-from staffweave.storage import Folder
+from staffweave.storage import Folder, cached
 from staffweave.streaming.queries import UNTIL_CAUGHT_UP, Trigger, append_batch, start
 
 ACCEPTED = "accepted"
@@ -42,15 +42,12 @@ class ChangeCleaner:
         return self._folder.read_table(ACCEPTED).unionByName(self._folder.read_table(QUARANTINE)).drop("batch")
 
     def _sort_out(self, changes: DataFrame, batch: int) -> None:
-        changes.persist()
-        try:
+        with cached(changes):
             concurrently(
                 changes.sparkSession,
                 lambda: append_batch(self._folder, ACCEPTED, changes.where("flag_reason IS NULL"), batch),
                 lambda: append_batch(self._folder, QUARANTINE, changes.where("flag_reason IS NOT NULL"), batch),
             )
-        finally:
-            changes.unpersist()
 
 
 class EmployeeUpdater:

@@ -10,7 +10,7 @@ from staffweave.model import SOURCES
 from staffweave.session import concurrently
 from staffweave.sinks.review import DEAD_LETTERS
 from staffweave.sources.deliveries import Deliveries
-from staffweave.storage import Folder
+from staffweave.storage import Folder, cached
 from staffweave.streaming.queries import UNTIL_CAUGHT_UP, Trigger, append_batch, start
 
 ARRIVALS = "arrivals"
@@ -41,11 +41,9 @@ class FileIntake:
         )
 
     def _load(self, entries: DataFrame, batch: int) -> None:
-        deliveries = Deliveries(entries.persist())
-        tables = {source: deliveries.records(source) for source in SOURCES}
-        tables |= {DEAD_LETTERS: deliveries.dead_letters(), ARRIVALS: deliveries.files()}
-        try:
+        with cached(entries):
+            deliveries = Deliveries(entries)
+            tables = {source: deliveries.records(source) for source in SOURCES}
+            tables |= {DEAD_LETTERS: deliveries.dead_letters(), ARRIVALS: deliveries.files()}
             writes = (functools.partial(append_batch, self._folder, name, rows, batch) for name, rows in tables.items())
             concurrently(entries.sparkSession, *writes)
-        finally:
-            entries.unpersist()

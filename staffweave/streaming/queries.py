@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staffweave.session import session_settings
 from staffweave.storage import Folder
 
 Trigger = Mapping[str, Any]
@@ -14,6 +15,8 @@ Trigger = Mapping[str, Any]
 # Process what has arrived, then stop. Pass for instance {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], folder: Folder, trigger: Trigger
@@ -39,8 +42,13 @@ def backfill(
     Each batch is dropped into `inbox`, and the job is started from its checkpoint and stops once it has caught up,
     as it would on a schedule. Files that arrive in the inbox later continue the same stream.
     """
+    spark = rows.sparkSession
+    # Every state partition is saved in every batch, and adaptive execution cannot merge them for a small table.
+    useful = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    state_partitions = {_PARTITIONS: min(int(spark.conf.get(_PARTITIONS)), useful)}
     share = F.pmod(F.xxhash64(key), F.lit(batches))
-    stream = rows.sparkSession.readStream.schema(rows.schema)
     for batch in range(batches):
         rows.where(share == batch).write.mode("append").parquet(inbox.path)
-        start_query(stream.parquet(inbox.path)).awaitTermination()
+        with session_settings(spark, state_partitions):
+            query = start_query(spark.readStream.schema(rows.schema).parquet(inbox.path))
+        query.awaitTermination()

@@ -4,9 +4,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from staffweave.operators.taxonomy import Taxonomy
 from staffweave.session import build_session
-from staffweave.sources.tables import SCHEMAS, Tables
+from staffweave.sources.tables import SCHEMAS
 from staffweave.storage import Folder
 from tests.odd_rows import ODD_ROWS
 from tests.support import write_tables
@@ -19,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # On tables this small the optimizing compiler of the JVM costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -54,11 +55,6 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session")
-def taxonomy(spark, tiny_dir) -> Taxonomy:
-    return Taxonomy(Tables(spark, tiny_dir)["department_aliases"])
-
-
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))

@@ -28,7 +28,8 @@ def json_lines_file(rows: list[dict]) -> bytes:
 
 
 def xml_file(rows: list[dict]) -> bytes:
-    records = ("".join(f"<{tag}>{escape(text)}</{tag}>" for tag, text in row.items() if text is not None) for row in rows)
+    filled = ({tag: text for tag, text in row.items() if text is not None} for row in rows)
+    records = ("".join(f"<{tag}>{escape(text)}</{tag}>" for tag, text in row.items()) for row in filled)
     return f"<feed>{''.join(f'<enrollment>{record}</enrollment>' for record in records)}</feed>".encode()
 
 

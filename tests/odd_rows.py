@@ -26,7 +26,7 @@ def acquired(row_no: int, identifier: str | None, first: str, email: str | None,
     }
 
 
-def pay(row_no: int, employee_id: str | None, amount: str | None, effective: str | None, source: str | None = "GT") -> dict:
+def pay(row_no: int, employee_id: str, amount: str, effective: str | None, source: str | None = "GT") -> dict:
     terms = {"base_salary": amount, "currency": "USD", "pay_frequency": "Annual", "effective_date": effective}
     return {"row_no": row_no, "employee_id": employee_id, "source": source, **terms}
 

@@ -2,8 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -20,7 +20,8 @@ from staffweave.sources.tables import SCHEMAS
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """Rows are tuples, or dicts in which an absent column is null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
@@ -41,18 +42,6 @@ def evaluate(spark: SparkSession, expression: Column, inputs: Iterable, data_typ
     return [value for _, value in sorted(numbered.select("n", expression).collect())]
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan after running it, when adaptive execution has made its choices."""
     frame.collect()
@@ -89,12 +78,16 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def sql_result(job: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that a job's SQL statement gives."""
+    return run_sql(statement(job), data_dir)
+
+
+def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         # The chunk cache of DuckDB 2.0 now and then fails an internal assertion on these statements.
         database.sql("SET enable_caching_operators = false")
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        result = database.sql(statement(job))
+        result = database.sql(sql)
         return result.columns, result.fetchall()
 
 

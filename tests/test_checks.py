@@ -51,7 +51,8 @@ def test_report_lists_the_checks_in_order(checks):
 
 def test_violations_are_the_failures_of_the_report(checks):
     violations = rows_of(checks.violations("n"))
-    assert Counter(check for check, _, _ in violations) == dict(rows_of(checks.report().where("failed > 0"), "check", "failed"))
+    failures = dict(rows_of(checks.report().where("failed > 0"), "check", "failed"))
+    assert Counter(check for check, _, _ in violations) == failures
     assert {("unique:id", 3, None), ("range:pay", 3, "20.5"), ("foreign_key:boss->id", 4, "zz")} <= set(violations)
 
 

@@ -24,7 +24,8 @@ def test_id_pass_prefers_the_trusted_source_and_merges_provenance_in_order(spark
         ("a", 9, "gt_hris,benefits,payroll,fax", 3, "exact_id"),
         ("b", 3, "fax", 1, "single_source"),
     ]
-    assert rows_of(dedup.dedup_by_id(rows, priority=["fax"]), "employee_id", "row_no") == [(None, 4), ("a", 1), ("b", 3)]
+    fax_first = dedup.dedup_by_id(rows, priority=["fax"])
+    assert rows_of(fax_first, "employee_id", "row_no") == [(None, 4), ("a", 1), ("b", 3)]
 
 
 def test_email_pass_keeps_the_smallest_id_and_collapses_null_addresses(spark):
@@ -79,7 +80,7 @@ def test_duplicated_lists_every_member(spark):
 
 @pytest.mark.parametrize("max_inline", [10, 1], ids=["inlined", "joined"])
 def test_department_codes_match_exactly_and_names_in_any_case(spark, max_inline):
-    aliases = [("ENG-01", "Engineering"), ("hr", "Human Resources"), ("HR", "Hardware"), ("legal", "Law"), ("L", "Legal")]
+    aliases = {"ENG-01": "Engineering", "hr": "Human Resources", "HR": "Hardware", "legal": "Law", "L": "Legal"}.items()
     taxonomy = Taxonomy(table(spark, "spelling string, department string", aliases), max_inline)
     cases = {
         "ENG-01": "Engineering",

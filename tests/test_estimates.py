@@ -51,7 +51,8 @@ def test_salary_quantiles_are_within_one_percent_of_their_rank(spark, small_dir)
 
 
 def test_distinct_counts_are_within_five_percent(spark, small_dir, exports):
-    exact = {source: [set(values_of(exports, source, column)) for column in ("employee_id", "email")] for source in SOURCES}
+    keys = ("employee_id", "email")
+    exact = {source: [set(values_of(exports, source, key)) for key in keys] for source in SOURCES}
     exact["all"] = [set().union(*sets) for sets in zip(*exact.values())]
     estimates = {source: counts for source, _, *counts in profiling.approx_distinct_keys(spark, small_dir).collect()}
     assert estimates == {source: pytest.approx(list(map(len, sets)), rel=0.05) for source, sets in exact.items()}
@@ -77,10 +78,12 @@ def test_every_frequent_key_is_found_and_no_rare_one(spark, small_dir, exports):
 def test_closest_names_equal_brute_force(spark, odd_dir):
     names = {row[0]: row[5].lower() for row in sql_result("employee_roster", odd_dir)[1] if row[5]}
     offered = {name for employee_id, name in names.items() if employee_id.startswith("GT")}
-    best = {key: max(similarity_by_table(name, other) for other in offered) for key, name in names.items() if key < "GT"}
+    acquired = {key: name for key, name in names.items() if key.startswith("AC")}
+    best = {key: max(similarity_by_table(name, other) for other in offered) for key, name in acquired.items()}
     found = rows_of(matching.approx_name_matches(spark, odd_dir))
     assert [(key, score) for key, _, score in found] == sorted(item for item in best.items() if item[1] >= 88)
-    assert all(two.startswith("GT") and similarity_by_table(names[one], names[two]) == score for one, two, score in found)
+    for one, two, score in found:
+        assert two.startswith("GT") and similarity_by_table(names[one], names[two]) == score
 
 
 def test_classifier_separates_held_out_pairs_and_reports_how_well(spark, small_dir, exports, tmp_path):
@@ -112,11 +115,12 @@ def test_departments_are_predicted_without_seeing_held_out_answers(exports):
 
     hidden = F.expr("if(row_no % 5 = 0 AND department IS NOT NULL, 'Legal', department)")
     blind, _ = departments.suggest_departments(exports.roster().withColumn("department", hidden))
-    assert rows_of(blind, "employee_id", "predicted_department") == rows_of(suggestions, "employee_id", "predicted_department")
+    answer = ("employee_id", "predicted_department")
+    assert rows_of(blind, *answer) == rows_of(suggestions, *answer)
 
 
 def test_salary_estimates_beat_the_median(spark, small_dir):
-    rows = rows_of(learning.estimate_missing_salary(spark, small_dir), "split", "salary_usd_annual", "estimated_salary_usd")
+    rows = rows_of(learning.estimate_missing_salary(spark, small_dir).drop("employee_id"))
     typical = statistics.median(salary for split, salary, _ in rows if split == "train")
     errors = [(abs(estimate - salary), abs(typical - salary)) for split, salary, estimate in rows if split == "test"]
     of_model, of_median = map(statistics.median, zip(*errors))

@@ -29,7 +29,7 @@ def test_white_space_includes_that_of_unicode(check):
 
 
 def test_an_address_must_fit_as_a_whole_and_in_ascii(check):
-    cases = {"a.b+c@x-y.org": True, "a@x.org\n": False, " a@x.org": False, "josé@x.org": False, "a@x": False, None: False}
+    cases = {"a.b+c@x-y.org": True} | dict.fromkeys(["a@x.org\n", " a@x.org", "josé@x.org", "a@x", None], False)
     check(text.matches_whole("x", text.EMAIL_PATTERN), cases)
 
 
@@ -61,7 +61,8 @@ def test_names_are_composed_and_recased(check):
 
 
 def test_staff_numbers_are_padded_but_never_cut(check):
-    spellings = dict.fromkeys(["1042", "10 42", f"1{NO_BREAK}042", "1042.0", "AC-001042", "GT-001042", "1042\n"], "GT-001042")
+    written = ["1042", "10 42", f"1{NO_BREAK}042", "1042.0", "AC-001042", "GT-001042", "1042\n"]
+    spellings = dict.fromkeys(written, "GT-001042")
     others = {"E-10-42": "GT-000010", "1234567": "GT-1234567", "00000007": "GT-00000007", "0": "GT-000000"}
     check(ids.namespaced_id("x", "GT"), spellings | others | dict.fromkeys(["pending", "", "٤٢", None]))
 
@@ -76,7 +77,8 @@ def test_employment_types(check):
 
 
 def test_dates_in_every_accepted_form(check):
-    days = ["2019-03-05", "2019-3-5", "03/05/2019", "3/5/2019Z", "5-MAR-2019", "05-mar-2019", f"{NO_BREAK}2019-03-05Z\n"]
+    days = ["2019-03-05", "2019-3-5", "03/05/2019", "3/5/2019Z", "5-MAR-2019", "05-mar-2019"]
+    days.append(f"{NO_BREAK}2019-03-05Z\n")
     times = {
         "2019-03-05T10:11:12Z": datetime(2019, 3, 5, 10, 11, 12),
         "2019-03-05 10:11:12.1234569": datetime(2019, 3, 5, 10, 11, 12, 123456),
@@ -95,8 +97,15 @@ def test_anything_else_is_no_date(check):
     check(dates.parse_timestamp("x"), dict.fromkeys(impossible + other_forms + junk))
 
 
+def test_further_date_formats_are_tried_last(check):
+    cases = {" March 5, 2019": MARCH_5, "3/5/2019": MARCH_5, "x": None}
+    cases["10.03.2019 02:30"] = datetime(2019, 3, 10, 2, 30)
+    check(dates.parse_timestamp("x", ("MMMM d, yyyy", "dd.MM.yyyy HH:mm", "d/M/yyyy")), cases)
+
+
 def test_plausible_dates_include_both_bounds(check):
-    cases = {"1969-12-31T23:59:59": True, "1970-01-01": False, "2019-03-05": False, "2019-03-05T00:00:01": True, "x": False}
+    cases = dict.fromkeys(["1970-01-01", "2019-03-05", "x"], False)
+    cases |= dict.fromkeys(["1969-12-31T23:59:59", "2019-03-05T00:00:01"], True)
     check(dates.is_implausible(dates.parse_timestamp("x"), MARCH_5), cases)
 
 
@@ -133,7 +142,8 @@ def test_yearly_dollars_need_exact_codes_and_take_halves_to_even(check):
 
 
 def test_similarity_counts_insertions_and_deletions_in_code_points(check):
-    cases = {("abcd", "acbd"): 75.0, ("𠚰a", "𠚰b"): 50.0, ("é", "e"): 0.0, ("x" * 300, "x" * 100): 50.0, ("a", None): None}
+    cases = {("abcd", "acbd"): 75.0, ("𠚰a", "𠚰b"): 50.0, ("é", "e"): 0.0, ("a", None): None}
+    cases["x" * 300, "x" * 100] = 50.0
     check(similarity(F.col("x.a"), F.col("x.b")), cases, "struct<a: string, b: string>")
 
 

@@ -1,7 +1,7 @@
 """Components and hierarchies against walking the graph node by node."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -83,7 +83,7 @@ def test_totals_below(hierarchy, parents):
         for steps, superior in enumerate(line_from(node, parents)[1:], 1):
             below[superior][node] = steps
     expected = [
-        (node, list(steps.values()).count(1), len(steps), max(steps.values()), sum(pay_of(other) or 0.0 for other in steps))
+        (node, Counter(steps.values())[1], len(steps), max(steps.values()), sum(filter(None, map(pay_of, steps)), 0.0))
         for node, steps in below.items()
     ]
     assert_same_rows(hierarchy.totals_below("pay").collect(), expected)

@@ -10,16 +10,23 @@ import yaml
 from staffweave import cli, runner
 from staffweave.functions.codes import NULL_WORDS
 from staffweave.jobs import integration as jobs
+from staffweave.jobs import rehearsals
 from staffweave.jobs.exports import TABLE_OF_SOURCE
 from staffweave.model import GOLDEN_COLUMNS
 from staffweave.plans import integration
 from staffweave.runner import ExitCode
+from staffweave.session import session_settings
 from staffweave.settings import Settings, SettingsError
 from tests import files
-from tests.support import assert_agrees_with_sql, rows_of, session_settings, sql_result, write_tables
+from tests.support import assert_agrees_with_sql, rows_of, sql_result, write_tables
 
 EXAMPLE_SETTINGS = Path(__file__).parents[1] / "examples" / "settings.yaml"
-WRITERS = {"gt_hris": files.csv_file, "ac_hris": files.json_file, "payroll": files.workbook_file, "benefits": files.xml_file}
+WRITERS = {
+    "gt_hris": files.csv_file,
+    "ac_hris": files.json_file,
+    "payroll": files.workbook_file,
+    "benefits": files.xml_file,
+}
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +68,8 @@ def test_files_give_the_same_golden_table_as_their_rows_do(spark, sound_rows, tm
 
     assert runner.run(spark, settings) is ExitCode.SUCCESS
     published = spark.read.parquet(str(tmp_path / "work" / "output" / "golden_employees"))
-    assert_agrees_with_sql(published.select(*GOLDEN_COLUMNS), "golden_employees", write_tables(tmp_path / "t", **sound_rows))
+    same_rows_as_tables = write_tables(tmp_path / "tables", **sound_rows)
+    assert_agrees_with_sql(published.select(*GOLDEN_COLUMNS), "golden_employees", same_rows_as_tables)
     assert ("gt_hris", "payroll") in rows_of(published, "note", "note_payroll")
     assert len(list((tmp_path / "work" / "output" / "charts").iterdir())) == 6
 
@@ -85,7 +93,7 @@ def test_a_source_without_a_readable_file_stops_the_run_early(spark, empty_dir,
 def test_exit_codes_and_what_each_ending_leaves_behind(spark, odd_dir):
     staged, ghosts = count_by_sql("golden_employees", odd_dir), count_by_sql("ghost_payroll_report", odd_dir)
     failed = sum(row[-1] == "FAIL" for row in sql_result("quality_report", odd_dir)[1])
-    assert rows_of(jobs.integration_exit_status(spark, odd_dir)) == [
+    assert rows_of(rehearsals.integration_exit_status(spark, odd_dir)) == [
         ("lenient", 0, failed, staged, ghosts, staged),
         ("no_payroll", 3, None, 0, 0, 0),
         ("strict", 2, failed, staged, ghosts, 0),
@@ -106,7 +114,7 @@ def test_a_restarted_run_doubles_nothing(spark, odd_dir):
     }
     expected = {output: count_by_sql(job, odd_dir) for output, job in stated_by.items()}
     expected["dead_letters"] = pq.read_table(f"{odd_dir}/payroll_rows.parquet")["employee_id"].null_count
-    assert dict(jobs.integration_restart(spark, odd_dir).collect()) == expected
+    assert dict(rehearsals.integration_restart(spark, odd_dir).collect()) == expected
 
 
 def test_missing_input_and_bad_settings_write_nothing(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns the same rows as it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from staffweave.jobs.catalog import all_jobs
@@ -11,9 +13,22 @@ from staffweave.plans import changes, golden, pay
 from tests.support import assert_agrees_with_sql, sql_result
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """Start all selected comparisons side by side, since a job on tiny tables leaves most cores idle."""
+
+    def compare(job: str) -> None:
+        assert_agrees_with_sql(all_jobs()[job](spark, odd_dir), job, odd_dir)
+
+    selected = [item.callspec.params["job"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", stated_jobs())
-def test_job_equals_its_statement(spark, odd_dir, job):
-    assert_agrees_with_sql(all_jobs()[job](spark, odd_dir), job, odd_dir)
+def test_job_equals_its_statement(comparisons, job):
+    comparisons[job].result()
 
 
 def test_the_general_id_pass_over_the_unified_rows_gives_the_same_survivors(spark, odd_dir):

@@ -11,7 +11,8 @@ from staffweave.operators.pick import first_per_key, last_per_key
 from staffweave.operators.quantiles import exact_quantiles, value_counts
 from staffweave.operators.sequences import along, following, max_before, previous, slices_of_long_keys, sum_before
 from staffweave.operators.skew import hot_keys, lookup, tiled_join
-from tests.support import assert_same_rows, executed_plan, rows_of, session_settings, table
+from staffweave.session import session_settings
+from tests.support import assert_same_rows, executed_plan, rows_of, table
 
 
 def test_hot_keys_are_found_with_their_approximate_size(spark):
@@ -52,14 +53,16 @@ def test_tiled_join_equals_a_plain_join(spark, how):
 
 def test_tiled_join_spreads_the_pairs_of_one_key(spark):
     left, right = (table(spark, f"key string, {side} int", [("hot", n) for n in range(200)]) for side in ("l", "r"))
-    per_task = [n for _, n in tiled_join(left, right, "key", tile_rows=40).groupBy(F.spark_partition_id()).count().collect()]
+    pairs = tiled_join(left, right, "key", tile_rows=40)
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 200 * 200
     assert max(per_task) < sum(per_task) / 4
 
 
 @pytest.mark.parametrize("counted", [False, True])
 def test_picking_takes_whole_rows_and_counts_null_as_earliest(spark, counted):
-    rows = table(spark, "key string, day int, n int, `a.b` string", [("k", 2, 1, None), ("k", None, 2, "x"), (None, 1, 3, "y")])
+    values = [("k", 2, 1, None), ("k", None, 2, "x"), (None, 1, 3, "y")]
+    rows = table(spark, "key string, day int, n int, `a.b` string", values)
     totals = {"size": F.count("*")} if counted else {}
     columns = ("key", "n", "`a.b`")
     assert rows_of(first_per_key(rows, "key", ["day", "n"], **totals), *columns) == [(None, 3, "y"), ("k", 2, "x")]
@@ -72,7 +75,11 @@ def test_sliced_sequences_equal_one_window_per_key(spark):
     rows = table(
         spark,
         "key string, at int, value int",
-        [(key, at, chance.choice([None, *range(9)])) for key, n in lengths.items() for at in chance.sample(range(900), n)],
+        [
+            (key, at, chance.choice([None, *range(9)]))
+            for key, length in lengths.items()
+            for at in chance.sample(range(900), length)
+        ],
     )
     slices = slices_of_long_keys(rows, "key", F.floor(F.col("at") / 7), min_rows=50)
     measures = {"a": previous("value"), "b": following("value"), "c": sum_before("value"), "d": max_before("value")}
@@ -96,5 +103,6 @@ def test_exact_quantiles_equal_numpy(spark):
     rows = [(group, value) for group, values in groups.items() for value in values] + [(None, 1.0), ("one", None)]
     probabilities = {"least": 0.0, "q1": 0.25, "q3": 0.75, "most": 1.0}
     found = exact_quantiles(value_counts(table(spark, "g string, v double", rows), "g", "v"), "g", "v", probabilities)
-    expected = [(g, len(values), *np.quantile(values, list(probabilities.values())).tolist()) for g, values in groups.items()]
+    levels = list(probabilities.values())
+    expected = [(group, len(values), *np.quantile(values, levels).tolist()) for group, values in groups.items()]
     assert_same_rows(found.collect(), expected)

@@ -1,16 +1,22 @@
 """Reading delivered files. All contents here, the damaged ones included, are made up for the tests."""
 
+import contextlib
+import io
+import json
 from datetime import datetime
 
+import pandas as pd
 import pytest
 
 from staffweave.jobs import backfills, ingest
+from staffweave.session import session_settings
 from staffweave.sources import bulk
-from staffweave.sources.align import align
+from staffweave.sources.align import align, delivered_names
 from staffweave.sources.decoders import decode_csv, decode_json, decode_workbook, decode_xml
 from staffweave.sources.deliveries import Deliveries, list_files
+from staffweave.sources.tables import Tables
 from tests.files import workbook
-from tests.support import rows_of, session_settings, table, write_tables
+from tests.support import in_order, rows_of, table, write_tables
 
 CSV = (
     "\N{BYTE ORDER MARK}hire_date,job_title,employee_id,cost_center,country\r\n"
@@ -24,7 +30,8 @@ JSON = b"""{"total_records": 4, "employees": [
     {"employee_identifier": 7.50, "manager": null, "assignment": {"location": "Kenya"}}
 ]}"""
 WORKBOOK = workbook(
-    '<row r="1"><c r="B1" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c><c r="AA1" t="s"><v>3</v></c></row>'
+    '<row r="1"><c r="B1" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c>'
+    '<c r="AA1" t="s"><v>3</v></c></row>'
     '<row r="2"><c r="B2"><v>1042.0</v></c><c><v>1.5E-7</v></c><c><v>43529.5</v></c><c r="AA2"><v>10</v></c></row>'
     '<row r="4"><c r="B4" t="s"><v>4</v></c><c><v>5</v></c></row>'
     '<row><c r="B5" t="inlineStr"><is><t> 9</t></is></c><c t="str"><v>$1,200</v></c><c t="str"><v>3/5/2019</v></c>'
@@ -81,7 +88,8 @@ def test_malformed_files_are_refused(decode, content):
 
 def test_unusual_but_valid_contents_are_read():
     long_note = "x" * 200_000
-    assert decode_csv(f'hire_date,note\n5" disk,{long_note}'.encode()).records == {1: {"hire_date": '5" disk', "note": long_note}}
+    stray_quote = f'hire_date,note\n5" disk,{long_note}'.encode()
+    assert decode_csv(stray_quote).records == {1: {"hire_date": '5" disk', "note": long_note}}
     assert decode_json(rb'{"employees": [{"a": "\ud800", "b": true}]}').records == {1: {"a": "?", "b": "true"}}
 
 
@@ -91,7 +99,8 @@ def test_csv_goes_by_its_header_and_knows_the_null_words(spark, files_dir, folde
         (1, " 7 ", 'a, "b"\nc', "2020-01-01", None, None),
         (2, "8", None, None, None, None),
     ]
-    assert rows_of((folder / "gt_hris").read_csv("dead_letters"), "file_id", "dead_letter_reason") == [("2", "missing_file")]
+    letters = (folder / "gt_hris").read_csv("dead_letters")
+    assert rows_of(letters, "file_id", "dead_letter_reason") == [("2", "missing_file")]
 
 
 def test_json_is_flattened_and_keeps_its_texts(spark, files_dir):
@@ -172,10 +181,29 @@ def test_streamed_intake_loads_every_file_once(spark, files_dir):
     ]
 
 
+def test_delivered_csv_and_json_files_read_as_pandas_reads_them(spark, small_dir):
+    readers = {
+        "gt_hris": lambda content: pd.read_csv(io.BytesIO(content), dtype=str),
+        "ac_hris": lambda content: pd.json_normalize(
+            [item for item in json.loads(content, parse_int=str)["employees"] if isinstance(item, dict)], sep="_"
+        ),
+    }
+    files = Tables(spark, small_dir)["source_files"]
+    for source, read in readers.items():
+        expected = []
+        for file in files.where(f"source_system = '{source}' AND content IS NOT NULL").collect():
+            with contextlib.suppress(ValueError):
+                cells = read(file.content).reindex(columns=delivered_names(source).values()).astype(object)
+                expected += [(file.file_id, *row) for row in cells.where(cells.notna(), None).to_numpy()]
+        records = Deliveries.parse(files).records(source)
+        assert rows_of(records.drop("record_no", "source_system")) == in_order(expected)
+
+
 def test_a_path_that_does_not_exist_is_a_missing_file(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(CSV)
     deliveries = Deliveries.parse(list_files(spark, {"gt_hris": str(tmp_path), "benefits": str(tmp_path / "none.xml")}))
-    assert rows_of(deliveries.files(), "source_system", "failure", "records") == [("benefits", "missing_file", 0), ("gt_hris", None, 2)]
+    outcomes = rows_of(deliveries.files(), "source_system", "failure", "records")
+    assert outcomes == [("benefits", "missing_file", 0), ("gt_hris", None, 2)]
     assert deliveries.extra_fields()["gt_hris"] == ["cost_center"]
 
 
