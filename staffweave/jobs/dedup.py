@@ -65,7 +65,7 @@ def reject_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write every rejected or duplicated row with all its columns, as one CSV output per reason."""
     folder = output_folder(spark, out_dir, "rejects")
     staged = Exports(spark, data_dir).stored(folder / "processed")
-    rows = materialize(rejects.rejected_rows(staged, golden.id_survivors(staged)))
+    rows = materialize(rejects.rejected_rows(staged, materialize(golden.id_survivors(staged))))
     write_rejects(rows, folder)
     return rows.select("flag_reason", *_UNIFIED_KEY, "employee_id", "email", "department", "country")
 

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL
+from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL, REVIEW_POINTERS
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans import golden, pay, staging
 from staffweave.plans.changes import clean_changes
@@ -52,6 +52,11 @@ class Exports:
         """The cleaned records of one personnel system, or of both."""
         return staging.clean_personnel(self.aligned(source) if source else self.personnel(), self.taxonomy)
 
+    def reviewed(self, source: str) -> DataFrame:
+        """The aligned records of a personnel system that are in a reviewed pair, so that only those get cleaned."""
+        pointers = self.tables["match_reviews"].selectExpr(f"{REVIEW_POINTERS[source]} AS row_no")
+        return self.aligned(source).join(pointers.distinct(), "row_no", "left_semi")
+
     def payroll(self) -> DataFrame:
         return staging.clean_payroll(self.aligned(PAYROLL))
 

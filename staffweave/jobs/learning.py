@@ -9,6 +9,7 @@ from staffweave.jobs.exports import Exports, output_folder
 from staffweave.learning import departments, linkage, salaries
 from staffweave.model import AC_HRIS, GT_HRIS
 from staffweave.plans.pay import pay_periods
+from staffweave.plans.staging import clean_personnel
 
 MODEL_REPORT = "model_report.json"
 
@@ -43,7 +44,8 @@ def payroll_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reviews_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     exports = Exports(spark, data_dir)
-    return exports.tables["match_reviews"], exports.employees(GT_HRIS), exports.employees(AC_HRIS)
+    parent, acquired = (clean_personnel(exports.reviewed(source), exports.taxonomy) for source in (GT_HRIS, AC_HRIS))
+    return exports.tables["match_reviews"], parent, acquired
 
 
 def _reported(predictions: DataFrame, report: dict, out_dir: str | None) -> DataFrame:

@@ -63,7 +63,7 @@ def merge_confirmed_matches(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def _scored_reviews(exports: Exports) -> DataFrame:
-    parent, acquired = (with_standard_names(with_types(exports.aligned(source))) for source in (GT_HRIS, AC_HRIS))
+    parent, acquired = (with_standard_names(with_types(exports.reviewed(source))) for source in (GT_HRIS, AC_HRIS))
     return matching.scored_pairs(exports.tables["match_reviews"], parent, acquired)
 
 

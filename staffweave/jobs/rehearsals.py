@@ -56,16 +56,16 @@ def integration_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(*run)
     integrate(*run)
     return _row_counts(
-        staged_employees=_rows(folders.processed / GT_HRIS).union(_rows(folders.processed / AC_HRIS)),
-        staged_payroll=_rows(folders.processed / PAYROLL),
-        staged_benefits=_rows(folders.processed / BENEFITS),
-        dead_letters=_rows(folders.rejected / DEAD_LETTERS, csv=True),
-        rejects=_rows(folders.rejected / REJECTS, csv=True),
-        ghosts=_rows(folders.output / GHOSTS, csv=True),
-        review=_rows(folders.output / REVIEW_PAIRS, csv=True),
-        quality=_rows(folders.output / QUALITY_REPORT, csv=True),
-        golden=_rows(folders.output / PARTITIONED),
-        golden_flat=_rows(folders.output / FLAT),
+        staged_employees=_rows(folders.processed, GT_HRIS).union(_rows(folders.processed, AC_HRIS)),
+        staged_payroll=_rows(folders.processed, PAYROLL),
+        staged_benefits=_rows(folders.processed, BENEFITS),
+        dead_letters=_rows(folders.rejected, DEAD_LETTERS, csv=True),
+        rejects=_rows(folders.rejected, REJECTS, csv=True),
+        ghosts=_rows(folders.output, GHOSTS, csv=True),
+        review=_rows(folders.output, REVIEW_PAIRS, csv=True),
+        quality=_rows(folders.output, QUALITY_REPORT, csv=True),
+        golden=_rows(folders.output, PARTITIONED),
+        golden_flat=_rows(folders.output, FLAT),
     )
 
 
@@ -73,9 +73,9 @@ def _ending(name: str, exit_code: runner.ExitCode, folders: RunFolders) -> DataF
     was_checked = (folders.processed / QUALITY_REPORT).exists()
     failed = len(failed_checks(folders.processed.read_table(QUALITY_REPORT))) if was_checked else None
     outputs = {
-        "staged_rows": _rows(folders.processed / EMPLOYEES),
-        "ghost_rows": _rows(folders.output / GHOSTS, csv=True),
-        "published_rows": _rows(folders.output / PARTITIONED),
+        "staged_rows": _rows(folders.processed, EMPLOYEES),
+        "ghost_rows": _rows(folders.output, GHOSTS, csv=True),
+        "published_rows": _rows(folders.output, PARTITIONED),
     }
     return _row_counts(**outputs).agg(
         F.lit(name).alias("run"),
@@ -85,11 +85,11 @@ def _ending(name: str, exit_code: runner.ExitCode, folders: RunFolders) -> DataF
     )
 
 
-def _rows(output: Folder, csv: bool = False) -> DataFrame:
+def _rows(folder: Folder, name: str, csv: bool = False) -> DataFrame:
     """The rows of an output without their columns; none if it was never written."""
-    if not output.exists():
-        return output.spark.range(0).select()
-    return (output.read_csv if csv else output.read_table)("", "any_column string").select()
+    if not (folder / name).exists():
+        return folder.spark.range(0).select()
+    return (folder.read_csv if csv else folder.read_table)(name, "any_column string").select()
 
 
 def _row_counts(**outputs: DataFrame) -> DataFrame:

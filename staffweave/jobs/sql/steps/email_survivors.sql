@@ -1,12 +1,11 @@
 -- Of the id survivors the first per e-mail key, with all its columns.
 -- uses: id_survivors, email_keys
 WITH ranked AS (
-    SELECT s.*, count(email_key) OVER same_key > 1 AS shared, row_number() OVER same_key AS place,
-        flatten(list(string_split(source_systems, ',')) OVER same_key) AS pieces
-    FROM id_survivors s LEFT JOIN email_keys USING (email)
-    WINDOW same_key AS (
-        PARTITION BY email_key ORDER BY employee_id NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
-    )
+    SELECT *, row_number() OVER (ORDER BY employee_id NULLS LAST) AS place FROM id_survivors
+), addresses AS (
+    SELECT min(place) AS place, count(email_key) > 1 AS shared,
+        flatten(list(string_split(source_systems, ',') ORDER BY place)) AS pieces
+    FROM ranked LEFT JOIN email_keys USING (email) GROUP BY email_key
 )
 SELECT * EXCLUDE (shared, place, pieces) REPLACE (
     CASE
@@ -15,4 +14,4 @@ SELECT * EXCLUDE (shared, place, pieces) REPLACE (
     END AS source_systems,
     if(shared, 'email_match', dedup_method) AS dedup_method
 )
-FROM ranked WHERE place = 1
+FROM ranked JOIN addresses USING (place)

@@ -1,14 +1,12 @@
 -- The first usable unified row of each id, with all its columns.
 -- uses: unify_employees
 WITH ranked AS (
-    SELECT *, count(*) OVER same_id AS members, row_number() OVER same_id AS place,
-        flatten(list(string_split(source_systems, ',')) OVER same_id) AS pieces
-    FROM unify_employees
-    WHERE department IS NOT NULL AND country IS NOT NULL
-    WINDOW same_id AS (
-        PARTITION BY employee_id ORDER BY source_system != 'gt_hris', row_no, benefit_row_no
-        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
-    )
+    SELECT *, row_number() OVER (ORDER BY source_system != 'gt_hris', row_no, benefit_row_no) AS place
+    FROM unify_employees WHERE department IS NOT NULL AND country IS NOT NULL
+), ids AS (
+    SELECT min(place) AS place, count(*) AS members,
+        flatten(list(string_split(source_systems, ',') ORDER BY place)) AS pieces
+    FROM ranked GROUP BY employee_id
 )
 SELECT * EXCLUDE (members, place, pieces) REPLACE (
     CASE
@@ -17,4 +15,4 @@ SELECT * EXCLUDE (members, place, pieces) REPLACE (
     END AS source_systems,
     if(members > 1, 'exact_id', 'single_source') AS dedup_method
 )
-FROM ranked WHERE place = 1
+FROM ranked JOIN ids USING (place)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.learning.evidence import fact_vectorizer, facts, holdout_split
-from staffweave.operators.skew import lookup
-from staffweave.storage import materialize_measured
+from staffweave.operators.skew import salted_lookup
+from staffweave.storage import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
-_EVIDENCE = ("manager_department", "country", "employment_type", "company_origin")
+_EVIDENCE = ("country", "employment_type", "company_origin")
 
 
 def suggest_departments(roster: DataFrame) -> tuple[DataFrame, dict]:
@@ -23,16 +23,18 @@ def suggest_departments(roster: DataFrame) -> tuple[DataFrame, dict]:
     The words of the role and the manager's department carry most of the evidence. A manager's department is
     used only if the manager is a training row and not the employee, so no row is told its own answer.
     """
-    people = roster.withColumn("split", holdout_split(F.col("department").isNotNull()))
+    split = holdout_split(F.col("department").isNotNull()).alias("split")
+    people = materialize(roster.select("employee_id", split, "department", "manager_id", "role", *_EVIDENCE))
     managers = people.where("split = 'train'").selectExpr(
         "employee_id AS manager_id", "department AS manager_department"
     )
-    informed = lookup(people, managers, "manager_id").withColumn(
+    informed = salted_lookup(people, managers, "manager_id").withColumn(
         "manager_department", F.expr("if(manager_id = employee_id, NULL, manager_department)")
     )
+    evidence = facts(["manager_department", *_EVIDENCE]).alias("facts")
     # The taxonomy bounds the number of departments.
     examples, training = materialize_measured(
-        informed.select("employee_id", "split", "department", facts(_EVIDENCE).alias("facts")),
+        informed.select("employee_id", "split", "department", evidence),
         rows=F.expr("count_if(split = 'train')"),
         departments=F.expr("collect_set(if(split = 'train', department, NULL))"),
     )

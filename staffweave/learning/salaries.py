@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffweave.learning.evidence import fact_vectorizer, facts, holdout_split
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import lookup, salted_lookup
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.storage import materialize_measured
 
@@ -60,7 +60,8 @@ def pay_anomalies(periods: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_
     spike does not taint its neighbours. Both are in robust standard deviations. `anomaly_score` is their geometric
     mean, because a wrong entry is far from both; without a history it is the peer deviation alone.
     """
-    placed = lookup(periods.where(_in_band(rules)), roster.select("employee_id", "role", *_EVIDENCE), "employee_id")
+    people = roster.select("employee_id", "role", *_EVIDENCE)
+    placed = salted_lookup(periods.where(_in_band(rules)), people, "employee_id")
     described = placed.withColumn("year", F.year("valid_from")).withColumn("facts", facts([*_EVIDENCE, "year"]))
     kept = ["row_no", "employee_id", "valid_from", "role", "country", "salary_usd_annual"]
     history_gap = F.least(_log_gap("previous_salary_usd"), _log_gap("next_salary_usd")).alias("history")

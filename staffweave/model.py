@@ -9,6 +9,9 @@ SOURCES = (GT_HRIS, AC_HRIS, PAYROLL, BENEFITS)
 PARENT = "GT"
 ACQUIRED = "AC"
 
+# The columns of a reviewed pair that hold the row_no of its record in each personnel system.
+REVIEW_POINTERS = {GT_HRIS: "hris_row_no", AC_HRIS: "acquired_row_no"}
+
 # Values of dedup_method.
 SINGLE_SOURCE = "single_source"
 EXACT_ID = "exact_id"

@@ -13,7 +13,7 @@ from staffweave.functions.ids import id_order
 from staffweave.functions.text import email_key, empty_to_null, trimmed
 from staffweave.model import EMAIL_MATCH, EXACT_ID, SINGLE_SOURCE, SOURCES
 from staffweave.operators.pick import first_per_key
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import lookup, salted_lookup
 
 MAX_SYSTEMS = 100
 
@@ -105,10 +105,10 @@ def merge_by_email(frame: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def duplicated(frame: DataFrame, key: ColumnOrName) -> DataFrame:
-    """Every row whose key occurs more than once, the first one too. Nulls equal each other."""
+    """Every row whose key occurs more than once, the first one too. Nulls equal each other. Pass a stored table."""
     keyed = frame.withColumn("_key", as_column(key))
     repeated = keyed.groupBy("_key").count().where("count > 1").select("_key")
-    return lookup(keyed, repeated, "_key", "left_semi").drop("_key")
+    return salted_lookup(keyed, repeated, "_key", "left_semi").drop("_key")
 
 
 def conflicts(frame: DataFrame, key: str, fields: Sequence[str], order: str = "row_no") -> DataFrame:

@@ -2,11 +2,11 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.operators.sequences import LONG_SEQUENCE, along, max_before
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import lookup, salted_lookup
 from staffweave.storage import materialize, materialize_measured
 
 
@@ -28,8 +28,8 @@ class Hierarchy:
         cycle, `top` is the cycle's smallest node and `depth` is null.
         """
         parents = self._jumps[-1].selectExpr("node AS parent", "ahead", "steps", "cycle")
-        placed = lookup(self._links, parents, "parent").join(self._cycles.select("node", "position"), "node", "left")
-        return placed.selectExpr(
+        placed = salted_lookup(self._links, parents, "parent")
+        return placed.join(self._cycles.select("node", "position"), "node", "left").selectExpr(
             *self._links.columns,
             "coalesce(cycle, ahead, node) AS top",
             "CASE WHEN cycle IS NULL THEN coalesce(steps + 1, 0) END AS depth",
@@ -148,5 +148,5 @@ def _totals_in_cycles(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _deepest():
+def _deepest() -> Column:
     return F.max("levels").alias("levels")

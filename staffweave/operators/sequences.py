@@ -58,6 +58,7 @@ def along(frame: DataFrame, key: str, order: str, slices: Column | None, **measu
 
     `order` must be unique within a key; null comes first. `slices` numbers the slices of a key, never falling
     as `order` rises. It is null for all rows of a key that needs no cutting, and None if no key does.
+    With slices the frame is read twice.
     """
     if slices is None:
         whole = Window.partitionBy(key).orderBy(order)

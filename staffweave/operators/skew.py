@@ -13,24 +13,27 @@ from pyspark.sql.types import StructField, StructType
 from staffweave.functions.columns import ColumnOrName, as_column, as_list, quoted
 from staffweave.session import concurrently
 
+# A lookup salts the keys that have this many rows.
+HOT_ROWS = 20_000
 # A tile pairs at most about this many rows of one side with as many of the other.
 TILE_ROWS = 2_000
 
 _MAX_HOT_KEYS = 5_000
-_MAX_TILE_TASKS = 20_000
+_MAX_TASKS = 50_000
 _PROBES_PER_HOT_KEY = 50
+_SALTS_PER_TASK = 8
 
 HotKeys = Mapping[Any, int]
 
 
-def hot_keys(frame: DataFrame, key: ColumnOrName, min_rows: int) -> dict[Any, int]:
+def hot_keys(frame: DataFrame, key: ColumnOrName, min_rows: int = HOT_ROWS) -> dict[Any, int]:
     """Estimate which keys hold `min_rows` rows or more, and how many each holds.
 
     The answer only steers how work is spread, never which rows take part, so a sample and the few thousand
     largest keys are enough.
     """
     fraction = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
-    counts = frame.select(as_column(key).alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    counts = frame.sample(fraction, seed=0).groupBy(as_column(key).alias("key")).count()
     largest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     return {value: math.ceil(count / fraction) for value, count in largest}
 
@@ -38,22 +41,39 @@ def hot_keys(frame: DataFrame, key: ColumnOrName, min_rows: int) -> dict[Any, in
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` with a table that has one row per key. A null key matches a null key.
 
-    Only `rows` can be skewed, and the work grows with its bytes, which is the case that adaptive execution
-    splits by itself. It does so only if both sides come straight from a shuffle; joining on null-safe equality
-    ensures that even when `table` was just aggregated by the same key.
+    Only `rows` can be skewed, and adaptive execution splits such a partition once it is large. It does so only if
+    both sides come straight from a shuffle; joining on null-safe equality ensures that even when `table` was just
+    aggregated by the same key.
     """
     aliases = {key: f"_{key}_looked_up" for key in as_list(on)}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", *, hot: HotKeys | None = None
+) -> DataFrame:
+    """A `lookup` on a key that is expected to be hot, such as a pooled account, mailbox or default manager.
+
+    The rows of each hot key are dealt out evenly, and its one row of `table` is copied to all of them. Unless the
+    `hot_keys` are given, finding them reads the keys of `rows` a second time.
+    """
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return lookup(rows, table, key, how)
+    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(list(hot.keys() - {None})))
+    salts = F.when(is_hot, _SALTS_PER_TASK * _usual_tasks(rows.sparkSession)).otherwise(1)
+    dealt, copied = rows.withColumn("_salt", _one_of(salts, rows)), table.withColumn("_salt", _each_of(salts))
+    return lookup(dealt, copied, [key, "_salt"], how).drop("_salt")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
     how: str = "inner",
     *,
-    hot: tuple[HotKeys, HotKeys] | None = None,
+    hot: Sequence[HotKeys] | None = None,
     tile_rows: int = TILE_ROWS,
     min_tasks: int = 0,
 ) -> DataFrame:
@@ -71,25 +91,23 @@ def tiled_join(
         spark, lambda: hot_keys(left, key, tile_rows), lambda: hot_keys(right, key, tile_rows)
     )
     sizes = {value: (left_hot.get(value, 1), right_hot.get(value, 1)) for value in {*left_hot, *right_hot} - {None}}
-    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full_tiles = sum(math.prod(size) for size in sizes.values()) // tile_rows**2
+    needed_tasks, usual_tasks = min(max(min_tasks, full_tiles), _MAX_TASKS), _usual_tasks(spark)
     if not sizes:
-        if min_tasks > usual_tasks:
-            left, right = left.repartition(min_tasks, key), right.repartition(min_tasks, key)
+        if needed_tasks > usual_tasks:
+            left, right = left.repartition(needed_tasks, key), right.repartition(needed_tasks, key)
         return left.join(right, key, how)
 
-    grids = _grids(spark, left.schema[key], sizes, tile_rows)
-    full_tiles = sum(math.prod(size) for size in sizes.values()) // tile_rows**2
-    tasks = max(usual_tasks, min_tasks, min(full_tiles, _MAX_TILE_TASKS))
+    grids = F.broadcast(_grids(spark, left.schema[key], sizes, tile_rows))
     tile = [key, "_left_band", "_right_band"]
 
     def banded(frame: DataFrame, own: str, other: str) -> DataFrame:
-        row_hash = F.xxhash64(F.struct(*map(quoted, frame.columns)).cast("string"))
         return (
-            frame.join(F.broadcast(grids), key, "left")
-            .withColumn(f"{own}_band", F.when(_bands(own) > 1, F.pmod(row_hash, _bands(own)).cast("int")).otherwise(0))
-            .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), _bands(other) - 1)))
+            frame.join(grids, key, "left")
+            .withColumn(f"{own}_band", _one_of(_bands(own), frame))
+            .withColumn(f"{other}_band", _each_of(_bands(other)))
             .drop(f"{own}_bands")
-            .repartition(tasks, *tile)
+            .repartition(max(needed_tasks, usual_tasks), *tile)
         )
 
     partners = banded(right, "_right", "_left").withColumn("_matched", F.lit(True))
@@ -109,3 +127,17 @@ def _grids(spark: SparkSession, key: StructField, sizes: Mapping[Any, tuple[int,
 
 def _bands(side: str) -> Column:
     return F.coalesce(f"{side}_bands", F.lit(1))
+
+
+def _one_of(parts: Column, frame: DataFrame) -> Column:
+    """A number below `parts` that follows from the row's content, so a task that is run again picks the same."""
+    content = F.expr(f"xxhash64(string(struct({', '.join(map(quoted, frame.columns))})))")
+    return F.when(parts > 1, F.pmod(content, parts).cast("int")).otherwise(0)
+
+
+def _each_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def _usual_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,7 +15,7 @@ from staffweave.model import AC_HRIS, ACQUIRED, BENEFITS, GT_HRIS, PARENT, PAY_F
 from staffweave.operators.dedup import conflicts, dedup_by_id, id_method
 from staffweave.operators.pick import first_per_key
 from staffweave.operators.rows import where_present
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import salted_lookup
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans.golden import first_usable_records, is_usable
 from staffweave.plans.matching import same_month_matches
@@ -135,22 +135,16 @@ def row_balance(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def lineage(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For every cleaned personnel record its `fate`, and the golden record that now stands for it."""
-    record = F.struct("source_system", "row_no", "employee_id")
-    by_id = materialize(
-        first_usable_records(employees, rules).select("employee_id", email_key().alias("key"), record.alias("kept"))
-    )
+    identity = ("source_system", "row_no", "employee_id")
+    employees = materialize(employees.select(*identity, "department", "country", email_key().alias("key")))
+    record = F.struct(*identity)
+    by_id = materialize(first_usable_records(employees, rules).select("employee_id", "key", record.alias("kept")))
     by_email = first_per_key(by_id, "key", id_order()).selectExpr("key", "kept AS golden")
-    traced = lookup(employees, lookup(by_id, by_email, "key"), "employee_id")
+    traced = salted_lookup(employees, salted_lookup(by_id, by_email, "key"), "employee_id")
     fate = missing_field("missing_department", "missing_country")
     fate = fate.when(record != F.col("kept"), "merged_by_id").when(record != F.col("golden"), "merged_by_email")
     judged = traced.withColumns({"fate": fate.otherwise("kept"), "golden": F.when(is_usable(), F.col("golden"))})
-    return judged.selectExpr(
-        "source_system",
-        "row_no",
-        "employee_id",
-        "fate",
-        *(f"golden.{name} AS golden_{name}" for name in ("source_system", "row_no", "employee_id")),
-    )
+    return judged.selectExpr(*identity, "fate", *(f"golden.{name} AS golden_{name}" for name in identity))
 
 
 def field_conflicts(employees: DataFrame) -> DataFrame:

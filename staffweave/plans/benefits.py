@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staffweave.functions.text import or_unknown
 from staffweave.operators.pick import last_per_key
 from staffweave.operators.rows import where_present
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import lookup, salted_lookup
 
 
 def eligibility(benefits: DataFrame, roster: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def eligibility(benefits: DataFrame, roster: DataFrame) -> DataFrame:
         .when(enrolled_on >= hired_on, "eligible")
         .otherwise("undated")
     )
-    return lookup(benefits, people, "employee_id").select(
+    return salted_lookup(benefits, people, "employee_id").select(
         "row_no",
         "employee_id",
         "plan_type",

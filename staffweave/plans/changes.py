@@ -18,7 +18,7 @@ from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
 from staffweave.sinks.versioned import UpsertTable, VersionedTable
 from staffweave.sources.align import align
-from staffweave.storage import Folder, cached
+from staffweave.storage import Folder, cached, materialize
 
 TRACKED_FIELDS = ("department", "role", "country", "manager_id")
 
@@ -98,7 +98,10 @@ def history(roster: DataFrame, changes: DataFrame, long_history: int = LONG_SEQU
     ).unionByName(roster.select("employee_id", state.alias("state")), allowMissingColumns=True)
 
     hour = F.coalesce(hour_number("valid_from"), F.lit(_BEFORE_EVERY_HOUR))
-    timeline = ("employee_id", "valid_from", slices_of_long_keys(changes, "employee_id", hour, long_history))
+    slices = slices_of_long_keys(changes, "employee_id", hour, long_history)
+    if slices is not None:
+        events = materialize(events)
+    timeline = ("employee_id", "valid_from", slices)
     turns = along(events, *timeline, before=previous("state")).where("NOT state <=> before").drop("before")
     opens_version = F.col("state").isNotNull().cast("long")
     periods = along(turns, *timeline, valid_to=following("valid_from"), earlier=sum_before(opens_version))

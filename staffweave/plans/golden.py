@@ -16,7 +16,7 @@ from staffweave.model import BENEFITS, FUZZY_NAME, PAYROLL, PERSON_FIELDS, SINGL
 from staffweave.operators.dedup import dedup_by_email, id_method, source_rank
 from staffweave.operators.pick import first_per_key
 from staffweave.operators.rows import where_present
-from staffweave.operators.skew import TILE_ROWS, hot_keys, lookup, tiled_join
+from staffweave.operators.skew import TILE_ROWS, hot_keys, lookup, salted_lookup, tiled_join
 from staffweave.plans.staging import Staged, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
@@ -58,8 +58,8 @@ def unified(staged: Staged, rules: Rules = DEFAULT_RULES, records: DataFrame | N
         lambda: hot_keys(staged.employees, id_key(), TILE_ROWS),
         lambda: hot_keys(staged.benefits, id_key(), TILE_ROWS),
     )
-    paid = lookup(records, _first_pay(staged.payroll, records, rules), "_id")
-    joined = tiled_join(paid, _enrollments(staged.benefits, paid), "_id", "left", hot=tuple(hot))
+    paid = salted_lookup(records, _first_pay(staged.payroll, records, rules), "_id", hot=hot[0])
+    joined = tiled_join(paid, _enrollments(staged.benefits, paid), "_id", "left", hot=hot)
     return joined.withColumn("source_systems", _provenance(F.col("plan_type").isNotNull())).drop("_id")
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.functions.text import email_key
-from staffweave.model import AC_HRIS, GT_HRIS
+from staffweave.model import REVIEW_POINTERS
 from staffweave.operators.components import connected_components
 from staffweave.operators.pick import first_per_key, last_per_key
 from staffweave.operators.rows import where_present
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import lookup, salted_lookup
 from staffweave.plans.golden import record_order
 from staffweave.storage import materialize
 
@@ -25,13 +25,15 @@ def record_clusters(personnel: DataFrame) -> DataFrame:
     )
     holders = records.where("key != ''").select("key", "node")
     hubs = holders.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    edges = lookup(holders, hubs, "key", "inner").where("node != hub").select("node", "hub").distinct()
+    edges = salted_lookup(holders, hubs, "key", "inner").where("node != hub").select("node", "hub").distinct()
 
-    linked = lookup(records, connected_components(edges), "node")
-    labelled = linked.selectExpr("source_system", "row_no", "employee_id", "coalesce(component, node) AS cluster")
+    linked = salted_lookup(records, connected_components(edges), "node")
+    labelled = materialize(
+        linked.selectExpr("source_system", "row_no", "employee_id", "coalesce(component, node) AS cluster")
+    )
     clusters = first_per_key(labelled.drop("employee_id"), "cluster", record_order(), cluster_size=F.count("*"))
     named = clusters.withColumnsRenamed({"source_system": "cluster_source_system", "row_no": "cluster_row_no"})
-    return lookup(labelled, named, "cluster").drop("cluster")
+    return salted_lookup(labelled, named, "cluster").drop("cluster")
 
 
 def review_cases(pairs: DataFrame) -> DataFrame:
@@ -53,14 +55,13 @@ def confirmed_persons(reviews: DataFrame, personnel: DataFrame) -> DataFrame:
 
     The latest decision on a pair counts. A rejection undoes only that pair, never a chain of other confirmations.
     """
-    pair = {GT_HRIS: "hris_row_no", AC_HRIS: "acquired_row_no"}
     decided = reviews.where("same_person IS NOT NULL")
-    links = last_per_key(decided, list(pair.values()), ["reviewed_at", "review_id"]).where("same_person")
-    for source, row_no in pair.items():
+    links = last_per_key(decided, list(REVIEW_POINTERS.values()), ["reviewed_at", "review_id"]).where("same_person")
+    for source, row_no in REVIEW_POINTERS.items():
         ids = personnel.where(F.col("source_system") == source).select("row_no", "employee_id").toDF(row_no, source)
         links = lookup(links, ids, row_no, "inner")
 
-    merged = connected_components(links.select(*pair)).toDF("employee_id", "person_id")
+    merged = connected_components(links.select(*REVIEW_POINTERS)).toDF("employee_id", "person_id")
     sized = lookup(merged, merged.groupBy("person_id").count(), "person_id")
     everyone = where_present(personnel.select("employee_id"), "employee_id").distinct()
     return everyone.join(sized, "employee_id", "left").selectExpr(

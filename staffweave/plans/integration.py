@@ -56,7 +56,7 @@ class Inputs:
         return cls(aligned, payroll_dead_letters(aligned[PAYROLL]))
 
     @classmethod
-    def from_files(cls, files: DataFrame) -> Inputs:
+    def from_files(cls, files: DataFrame, rules: Rules = DEFAULT_RULES) -> Inputs:
         """Decode delivered files. Raises `MissingInputError` unless every source has a readable one."""
         deliveries = Deliveries.parse(files).stored()
         arrivals, extras, _ = concurrently(
@@ -69,17 +69,17 @@ class Inputs:
             logger.info("%s: %d records in %d files", arrival.source_system, arrival.records, arrival.files)
         if absent := sorted(arrival.source_system for arrival in arrivals if not arrival.ready):
             raise MissingInputError(f"No readable file from {', '.join(absent)}")
-        aligned = {source: _in_delivery_order(deliveries.records(source, extras[source])) for source in SOURCES}
+        aligned = {source: _in_delivery_order(deliveries.records(source, extras[source], rules)) for source in SOURCES}
         return cls(aligned, deliveries.dead_letters())
 
     @classmethod
-    def from_bulk_exports(cls, spark: SparkSession, paths: Mapping[str, str]) -> Inputs:
+    def from_bulk_exports(cls, spark: SparkSession, paths: Mapping[str, str], rules: Rules = DEFAULT_RULES) -> Inputs:
         """Read exports of any size. The format limits the size of a workbook, so payroll is still decoded per file."""
         readers = {GT_HRIS: bulk.read_csv, AC_HRIS: bulk.read_json_lines, BENEFITS: bulk.read_xml}
         exports = {source: read(spark, paths[source], source) for source, read in readers.items()}
         workbooks = Deliveries.parse(list_files(spark, {PAYROLL: paths[PAYROLL]})).stored()
         aligned = {source: export.records for source, export in exports.items()}
-        aligned[PAYROLL] = _in_delivery_order(workbooks.records(PAYROLL, workbooks.extra_fields()[PAYROLL]))
+        aligned[PAYROLL] = _in_delivery_order(workbooks.records(PAYROLL, workbooks.extra_fields()[PAYROLL], rules))
         if absent := [source for source, records in aligned.items() if records.isEmpty()]:
             raise MissingInputError(f"No readable record from {', '.join(absent)}")
         letters = (export.dead_letters for export in exports.values())

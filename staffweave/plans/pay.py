@@ -16,6 +16,7 @@ from staffweave.operators.rows import where_present
 from staffweave.operators.sequences import LONG_SEQUENCE, along, following, previous, slices_of_long_keys
 from staffweave.plans.staging import with_annual_salary, with_types
 from staffweave.rules import DEFAULT_RULES, Rules
+from staffweave.storage import materialize
 
 
 def dated_pay(aligned_payroll: DataFrame) -> DataFrame:
@@ -34,11 +35,14 @@ def pay_in_force(pay: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def pay_periods(pay: DataFrame, rules: Rules = DEFAULT_RULES, long_history: int = LONG_SEQUENCE) -> DataFrame:
     """`dated_pay` as periods without gaps or overlaps, each with the salaries just before and after it."""
     changes = with_annual_salary(last_per_key(pay, ["employee_id", "effective_date"], ["row_no"]), rules)
+    starts = changes.selectExpr("employee_id", "effective_date AS valid_from", "row_no", "salary_usd_annual")
+    # A pooled account is long only if its rows have many different times, which shows after equal ones are merged.
+    starts = materialize(starts)
     return along(
-        changes.selectExpr("employee_id", "effective_date AS valid_from", "row_no", "salary_usd_annual"),
+        starts,
         "employee_id",
         "valid_from",
-        slices_of_long_keys(pay, "employee_id", day_number("valid_from"), long_history),
+        slices_of_long_keys(starts, "employee_id", day_number("valid_from"), long_history),
         valid_to=following("valid_from"),
         previous_salary_usd=previous("salary_usd_annual"),
         next_salary_usd=following("salary_usd_annual"),

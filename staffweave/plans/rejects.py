@@ -7,7 +7,7 @@ from staffweave.functions.names import display_name
 from staffweave.functions.text import email_key
 from staffweave.operators.dedup import duplicated
 from staffweave.operators.pick import first_per_key
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import salted_lookup
 from staffweave.plans.golden import id_key, is_usable, record_order, unified, usable
 from staffweave.plans.staging import Staged, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
@@ -78,7 +78,7 @@ def _flagged_records(staged: Staged) -> DataFrame:
         .where("_repeated")
     )
     reason = missing_field().when(F.col("_repeated"), DUPLICATE_ID)
-    flagged = lookup(staged.employees, repeated, "employee_id").withColumn("flag_reason", reason)
+    flagged = salted_lookup(staged.employees, repeated, "employee_id").withColumn("flag_reason", reason)
     return flagged.where("flag_reason IS NOT NULL").drop("_repeated")
 
 

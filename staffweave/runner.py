@@ -45,9 +45,9 @@ def _run(spark: SparkSession, settings: Settings) -> None:
     if settings.input_format == "parquet":
         inputs = Inputs.from_tables({source: spark.read.parquet(path) for source, path in settings.inputs.items()})
     elif settings.input_format == "bulk":
-        inputs = Inputs.from_bulk_exports(spark, settings.inputs)
+        inputs = Inputs.from_bulk_exports(spark, settings.inputs, settings.rules)
     else:
-        inputs = Inputs.from_files(list_files(spark, settings.inputs))
+        inputs = Inputs.from_files(list_files(spark, settings.inputs), settings.rules)
     if isinstance(settings.departments, str):
         aliases = spark.read.schema(SCHEMAS["department_aliases"]).parquet(settings.departments)
     else:

@@ -18,6 +18,7 @@ from staffweave.functions.money import parse_amount, parse_number
 from staffweave.model import AC_HRIS, BENEFITS, GOLDEN_COLUMNS, GT_HRIS, PAYROLL, SOURCE_COLUMNS, SOURCES
 from staffweave.operators.rows import on_all_cores
 from staffweave.operators.skew import lookup
+from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import ship_with_tasks
 from staffweave.sources.align import STANDARD_NAMES, delivered_names
 from staffweave.sources.decoders import decode_csv, decode_json, decode_workbook, decode_xml
@@ -101,19 +102,20 @@ class Deliveries:
 
         has_null_words = F.col("source_system").isin(GT_HRIS, PAYROLL)
         filled = F.map_filter("fields", lambda _, text: text.isNotNull() & (~has_null_words | is_filled_cell(text)))
-        lacks_id = F.expr(f"source_system = '{PAYROLL}' AND fields IS NOT NULL AND fields.employee_id IS NULL")
+        has_id = F.coalesce(is_filled_cell("fields.employee_id"), F.lit(False))
+        lacks_id = (F.col("source_system") == PAYROLL) & F.col("fields").isNotNull() & ~has_id
         failure = F.coalesce("failure", F.when(lacks_id, MISSING_EMPLOYEE_ID))
-        return cls(entries.withColumn("fields", filled).withColumn("failure", failure))
+        return cls(entries.withColumns({"fields": filled, "failure": failure}))
 
     def stored(self) -> Deliveries:
         """Decode now, once, for callers that go on to read several outputs."""
-        return Deliveries(materialize(self.entries))
+        return Deliveries(materialize(self.entries, partition_by=["source_system"]))
 
-    def records(self, source: str, extra_fields: Sequence[str] = ()) -> DataFrame:
+    def records(self, source: str, extra_fields: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
         """The good records of a source: file_id, record_no, source_system, its standard columns and any extras."""
         columns = {name: F.col(f"fields.{delivered}") for name, delivered in delivered_names(source).items()}
         extras = {name: F.col("fields")[name] for name in extra_fields if name not in columns}
-        values = {**columns, **_typed_columns(source), **extras}
+        values = {**columns, **_typed_columns(source, rules), **extras}
         return self._good.where(F.col("source_system") == source).select(
             *_RECORD_KEY, *(value.alias(name) for name, value in values.items())
         )
@@ -213,13 +215,14 @@ def warn_of_miscounts(record_counts: DataFrame) -> None:
         logger.warning("%d files hold another number of records than they announce", miscounted)
 
 
-def _typed_columns(source: str) -> dict[str, Column]:
+def _typed_columns(source: str, rules: Rules) -> dict[str, Column]:
     if source == PAYROLL:
         return {
             "base_salary": F.coalesce("numbers.base_salary", parse_amount("fields.base_salary")),
             "bonus_target_pct": F.col("numbers.bonus_target_pct"),
             "effective_date": F.coalesce(
-                from_serial_day("numbers.effective_date"), parse_timestamp("fields.effective_date")
+                from_serial_day("numbers.effective_date"),
+                parse_timestamp("fields.effective_date", rules.further_date_formats),
             ),
         }
     if source == BENEFITS:

@@ -7,15 +7,18 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from staffweave.functions.columns import named
 
+SUPERSEDED = "_superseded"
+
 _THIS_PROCESS = uuid.uuid4().hex
 
 # RFC 4180 files with a header that keep white space and microseconds.
@@ -42,10 +45,10 @@ def shared_root(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder on any file system that Spark can write to.
+    """A folder on any file system that Spark can write to, which holds outputs under their names.
 
-    Outputs are written under their own names inside the folder. Writing one again replaces that output and
-    leaves everything else in the folder alone.
+    Writing an output again replaces it once the new one is complete. Nothing is deleted: what had the name before
+    is kept under `_superseded`, which Spark's readers skip, for as long as the folder's owner likes.
     """
 
     spark: SparkSession
@@ -59,32 +62,34 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Write `frame` as Parquet and return it as read back, cut off from the work that produced it."""
-        _replacing(frame, partition_by).parquet((self / name).path)
+        with self._replacing(name) as path:
+            frame.write.parquet(path, partitionBy=partition_by)
         return self.read_table(name, frame.schema)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet((self / name).path)
+        return self.spark.read.load((self / name).path, "parquet", schema)
 
-    def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] | None = None) -> None:
         """Write `frame` as CSV part files with a header each. Nested values are written as JSON."""
-        nested = [f.name for f in frame.schema if isinstance(f.dataType, ArrayType | MapType | StructType)]
-        flat = frame.withColumns({column: F.to_json(named(column)) for column in nested}) if nested else frame
-        _replacing(flat, partition_by).options(**_CSV_OPTIONS).csv((self / name).path)
+        nested = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+        flat = frame.withColumns({column: F.to_json(named(column)) for column in nested})
+        with self._replacing(name) as path:
+            flat.write.save(path, "csv", partitionBy=partition_by, **_CSV_OPTIONS)
 
     def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        return self.spark.read.options(**_CSV_OPTIONS).csv((self / name).path, schema=schema, multiLine=True)
+        return self.spark.read.load((self / name).path, "csv", schema, multiLine=True, **_CSV_OPTIONS)
 
     def write_text(self, name: str, text: str) -> None:
         """Write one small file."""
-        file_system, path = _resolve(self.spark, (self / name).path)
-        stream = file_system.create(path, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        with self._replacing(name) as location:
+            file_system, path = _resolve(self.spark, location)
+            stream = file_system.create(path, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
 
     def exists(self) -> bool:
         file_system, path = _resolve(self.spark, self.path)
@@ -97,16 +102,27 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes of one of a DataFrame's `inputFiles`."""
-    file_system, path = _resolve(spark, unquote(uri))
-    return file_system.getFileStatus(path).getLen()
-
-
-def materialize(frame: DataFrame) -> DataFrame:
+    @contextmanager
+    def _replacing(self, name: str) -> Iterator[str]:
+        """Give an unused path to write to, which has the name afterwards."""
+        if not (self / name).exists():
+            yield (self / name).path
+            return
+        occasion = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        incoming = self / f"_incoming-{occasion}"
+        yield incoming.path
+        (self / name)._move_to(self / SUPERSEDED / occasion / name)
+        incoming._move_to(self / name)
+
+    def _move_to(self, target: Folder) -> None:
+        (file_system, here), (_, there) = _resolve(self.spark, self.path), _resolve(self.spark, target.path)
+        if not (file_system.mkdirs(there.getParent()) and file_system.rename(here, there)):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
+
+def materialize(frame: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Compute `frame` once, into shared storage. Losing an executor afterwards loses none of it."""
-    return _intermediates(frame.sparkSession).write_table(uuid.uuid4().hex, frame)
+    return _intermediates(frame.sparkSession).write_table(uuid.uuid4().hex, frame, partition_by)
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -133,13 +149,14 @@ def discard_intermediates(spark: SparkSession) -> None:
     file_system.delete(path, True)
 
 
-def _intermediates(spark: SparkSession) -> Folder:
-    return Folder(spark, f"{shared_root(spark)}/staffweave/intermediates-{_THIS_PROCESS}")
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of one of a DataFrame's `inputFiles`."""
+    file_system, path = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
 
 
-def _replacing(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by) if partition_by else writer
+def _intermediates(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_root(spark)}/staffweave/intermediates-{_THIS_PROCESS}")
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:

@@ -5,19 +5,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffweave.operators.checks import Checks
-from staffweave.session import session_settings
 from staffweave.sinks.golden import PARTITIONED, publish_golden
 from staffweave.sinks.quality import write_quality_report
 from staffweave.sinks.review import write_rejects
 from staffweave.sinks.versioned import UpsertTable, VersionedTable
-from staffweave.storage import Folder, discard_intermediates, materialize, shared_root
+from staffweave.storage import SUPERSEDED, Folder, discard_intermediates, materialize, shared_root
 from tests.support import rows_of, table
 
 
+def test_writing_an_output_again_destroys_nothing(spark, folder):
+    Path(folder.path, "rows").mkdir()
+    Path(folder.path, "rows", "not ours.txt").write_text("precious")
+    assert folder.write_table("rows", spark.range(3)).count() == 3
+    assert [file.read_text() for file in Path(folder.path, SUPERSEDED).glob("*/rows/*")] == ["precious"]
+    # The failure is made up for the test.
+    with pytest.raises(Exception, match="boom"):
+        folder.write_table("rows", spark.range(9).select(F.raise_error("boom").cast("long")))
+    assert folder.read_table("rows").count() == 3
+
+
 def test_publication_leaves_no_older_partition(spark, folder):
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        publish_golden(table(spark, "employee_id string, company_origin string", [("x", "OLD")]), folder)
-        layouts = publish_golden(table(spark, "employee_id string", [("GT-1",), ("AC-2",), (None,)]), folder)
+    publish_golden(table(spark, "employee_id string, company_origin string", [("x", "OLD")]), folder)
+    layouts = publish_golden(table(spark, "employee_id string", [("GT-1",), ("AC-2",), (None,)]), folder)
     for layout in layouts:
         assert rows_of(layout) == [(None, None), ("AC-2", "AC"), ("GT-1", "GT")]
     assert {"company_origin=AC", "company_origin=GT"} <= set((folder / PARTITIONED).children())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staffweave.operators.pick import first_per_key, last_per_key
 from staffweave.operators.quantiles import exact_quantiles, value_counts
 from staffweave.operators.sequences import along, following, max_before, previous, slices_of_long_keys, sum_before
-from staffweave.operators.skew import hot_keys, lookup, tiled_join
+from staffweave.operators.skew import hot_keys, lookup, salted_lookup, tiled_join
 from staffweave.session import session_settings
 from tests.support import assert_same_rows, executed_plan, rows_of, table
 
@@ -39,6 +39,23 @@ def test_lookup_in_an_aggregate_lets_adaptive_execution_split_a_hot_key(spark):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), "key"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_changes_no_row_of_a_lookup(spark, how):
+    keys = ("hot", None, "unmatched", "cold")
+    rows = table(spark, "key string, n int", [(key, n) for key in keys for n in range(40)])
+    labels = table(spark, "key string, label int", [("hot", 1), (None, 2), ("cold", 3)])
+    salted = salted_lookup(rows, labels, "key", how, hot={"hot": 40, None: 40, "unmatched": 40})
+    assert rows_of(salted) == rows_of(lookup(rows, labels, "key", how))
+
+
+def test_salting_evens_out_a_hot_null_key(spark):
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, shuffled):
+        rows = spark.range(90_000).selectExpr("id", "if(id % 2 = 0, NULL, id) AS key")
+        found = salted_lookup(rows, rows.groupBy("key").agg(F.count("*").alias("size")), "key", "inner")
+        assert max(n for _, n in found.groupBy(F.spark_partition_id()).count().collect()) < 0.4 * 90_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_tiled_join_equals_a_plain_join(spark, how):
     sizes = {"both": (23, 17), "left": (30, 1), "right": (2, 6), "unmatched": (12, 0), "orphan": (0, 9), None: (7, 7)}
