@@ -58,11 +58,13 @@ def salted_lookup(
     The rows of each hot key are dealt out evenly, and its one row of `table` is copied to all of them. Unless the
     `hot_keys` are given, finding them reads the keys of `rows` a second time.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
-    if not hot:
+    shares = _SALTS_PER_TASK * _usual_tasks(rows.sparkSession)
+    # Copies that outnumber a key's rows would cost more than they spread.
+    worthwhile = {value for value, size in (hot_keys(rows, key) if hot is None else hot).items() if size >= shares}
+    if not worthwhile:
         return lookup(rows, table, key, how)
-    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(list(hot.keys() - {None})))
-    salts = F.when(is_hot, _SALTS_PER_TASK * _usual_tasks(rows.sparkSession)).otherwise(1)
+    is_hot = F.when(F.col(key).isNull(), None in worthwhile).otherwise(F.col(key).isin(list(worthwhile - {None})))
+    salts = F.when(is_hot, shares).otherwise(1)
     dealt, copied = rows.withColumn("_salt", _one_of(salts, rows)), table.withColumn("_salt", _each_of(salts))
     return lookup(dealt, copied, [key, "_salt"], how).drop("_salt")
 

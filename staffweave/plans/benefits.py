@@ -20,15 +20,8 @@ def eligibility(benefits: DataFrame, roster: DataFrame) -> DataFrame:
         .when(enrolled_on >= hired_on, "eligible")
         .otherwise("undated")
     )
-    return salted_lookup(benefits, people, "employee_id").select(
-        "row_no",
-        "employee_id",
-        "plan_type",
-        "enrollment_date",
-        "hire_date",
-        "employment_type",
-        finding.alias("finding"),
-    )
+    enrollments = benefits.select("row_no", "employee_id", "plan_type", "enrollment_date")
+    return salted_lookup(enrollments, people, "employee_id").withColumn("finding", finding).drop("on_roster")
 
 
 def premium_totals(benefits: DataFrame, roster: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def record_clusters(personnel: DataFrame) -> DataFrame:
     records = materialize(
         personnel.select("source_system", "row_no", "employee_id", node.alias("node"), email_key().alias("key"))
     )
-    holders = records.where("key != ''").select("key", "node")
+    holders = records.where("key != ''").select("key", "node", "row_no")
     hubs = holders.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     edges = salted_lookup(holders, hubs, "key", "inner").where("node != hub").select("node", "hub").distinct()
 

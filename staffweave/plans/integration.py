@@ -31,7 +31,8 @@ from staffweave.sinks.quality import QUALITY_REPORT, write_quality_report
 from staffweave.sinks.review import DEAD_LETTERS, GHOSTS, REVIEW_PAIRS, write_rejects
 from staffweave.sources import bulk
 from staffweave.sources.align import align
-from staffweave.sources.deliveries import Deliveries, list_files, warn_of_miscounts
+from staffweave.sources.deliveries import Deliveries, warn_of_miscounts
+from staffweave.sources.folders import list_files
 from staffweave.storage import Folder
 
 logger = logging.getLogger(__name__)
@@ -142,11 +143,13 @@ def publish(prepared: Prepared, folders: RunFolders, rules: Rules = DEFAULT_RULE
     employees, output = prepared.employees, folders.output
     logger.info("Checking quality")
     report = folders.processed.write_table(QUALITY_REPORT, golden_checks(employees, rules).report())
-    concurrently(
+    _, tolerated = concurrently(
         output.spark,
         lambda: write_quality_report(report, output),
         lambda: enforce_gate(report, rules.max_failed_checks),
     )
+    if tolerated:
+        logger.warning("The gate opens although these checks failed: %s", ", ".join(tolerated))
 
     def write_charts() -> None:
         try:

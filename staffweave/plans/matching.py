@@ -10,7 +10,7 @@ from staffweave.functions.text import empty_to_null
 from staffweave.model import ACQUIRED, PARENT
 from staffweave.operators.name_join import similar_names, similar_records
 from staffweave.operators.pick import first_per_key
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import lookup, salted_lookup
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.storage import materialize
 
@@ -77,7 +77,7 @@ def closest_parent_names(roster: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         .selectExpr("name_1 AS name", "gt_employee_id", "score")
         .union(offered.where("wanted").selectExpr("name", "gt_employee_id", "100D"))
     )
-    return lookup(acquired, best, "name", "inner").selectExpr(
+    return salted_lookup(acquired, best, "name", "inner").selectExpr(
         "employee_id AS ac_employee_id", "gt_employee_id", "score AS similarity_score"
     )
 

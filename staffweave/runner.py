@@ -11,7 +11,7 @@ from staffweave.operators.checks import QualityGateError
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans.integration import Inputs, MissingInputError, RunFolders, integrate
 from staffweave.settings import Settings
-from staffweave.sources.deliveries import list_files
+from staffweave.sources.folders import list_files
 from staffweave.sources.tables import SCHEMAS
 from staffweave.storage import Folder
 
@@ -53,4 +53,5 @@ def _run(spark: SparkSession, settings: Settings) -> None:
     else:
         aliases = spark.createDataFrame(list(settings.departments.items()), SCHEMAS["department_aliases"])
     folders = RunFolders(*(Folder(spark, path) for path in (settings.processed, settings.rejected, settings.output)))
-    integrate(inputs, Taxonomy(aliases), folders, settings.rules)
+    published = integrate(inputs, Taxonomy(aliases), folders, settings.rules)
+    logger.info("Published %d employees in %s", published.count(), settings.output)

@@ -10,7 +10,7 @@ import io
 import json
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from xml.etree import ElementTree
 
@@ -45,11 +45,19 @@ def decode_csv(content: bytes) -> Decoded:
     header, *rows = lines
     if any(len(cells) > len(header) for cells in rows):
         raise ValueError("a record has more cells than the header")
-    columns = {name: header.index(name) for name in header}
+    columns = _first_places(enumerate(header))
     records = ({name: cells[at] for name, at in columns.items() if at < len(cells)} for cells in rows)
     return Decoded(dict(enumerate(records, 1)))
 
 
+def _first_places(header: Iterable[tuple[int, str]]) -> dict[str, int]:
+    """Where each column name stands. Of a repeated name the first counts."""
+    places: dict[str, int] = {}
+    for at, name in header:
+        places.setdefault(name, at)
+    return places
+
+
 class _Numeral(str):
     """A JSON number, spelt as in the file."""
 
@@ -102,7 +110,7 @@ def decode_workbook(content: bytes) -> Decoded:
             row_number = int(row.get("r", row_number + 1))
             cells = dict(_cells(row, strings))
             if columns is None:
-                columns = {_cell_text(name): at for at, name in sorted(cells.items(), reverse=True)}
+                columns = _first_places((at, _cell_text(name)) for at, name in cells.items())
                 continue
             values = {name: cells[at] for name, at in columns.items() if at in cells}
             decoded.records[row_number - 1] = {name: _cell_text(value) for name, value in values.items()}

@@ -149,9 +149,14 @@ def discard_intermediates(spark: SparkSession) -> None:
     file_system.delete(path, True)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes of one of a DataFrame's `inputFiles`."""
-    file_system, path = _resolve(spark, unquote(uri))
+def input_files(frame: DataFrame) -> list[str]:
+    """The paths of the files behind a DataFrame. `DataFrame.inputFiles` makes a call into the JVM for each."""
+    uris = frame.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", frame._jdf.inputFiles())
+    return [unquote(uri).replace(":///", ":/", 1) for uri in uris.split()]
+
+
+def file_size(spark: SparkSession, location: str) -> int:
+    file_system, path = _resolve(spark, location)
     return file_system.getFileStatus(path).getLen()
 
 

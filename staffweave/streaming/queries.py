@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffweave.session import session_settings
-from staffweave.storage import Folder
+from staffweave.storage import Folder, input_files
 
 Trigger = Mapping[str, Any]
 
@@ -40,15 +40,16 @@ def backfill(
     """Put a whole table through a streaming job, in several batches spread by a hash of `key`.
 
     Each batch is dropped into `inbox`, and the job is started from its checkpoint and stops once it has caught up,
-    as it would on a schedule. Files that arrive in the inbox later continue the same stream.
+    as it would on a schedule. The inbox must be new, so that no table is fed twice. Files that arrive in it later
+    continue the same stream.
     """
     spark = rows.sparkSession
     # Every state partition is saved in every batch, and adaptive execution cannot merge them for a small table.
-    useful = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    useful = max(spark.sparkContext.defaultParallelism, len(input_files(rows)))
     state_partitions = {_PARTITIONS: min(int(spark.conf.get(_PARTITIONS)), useful)}
     share = F.pmod(F.xxhash64(key), F.lit(batches))
     for batch in range(batches):
-        rows.where(share == batch).write.mode("append").parquet(inbox.path)
+        rows.where(share == batch).write.mode("append" if batch else "error").parquet(inbox.path)
         with session_settings(spark, state_partitions):
             query = start_query(spark.readStream.schema(rows.schema).parquet(inbox.path))
         query.awaitTermination()

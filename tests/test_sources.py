@@ -13,7 +13,8 @@ from staffweave.session import session_settings
 from staffweave.sources import bulk
 from staffweave.sources.align import align, delivered_names
 from staffweave.sources.decoders import decode_csv, decode_json, decode_workbook, decode_xml
-from staffweave.sources.deliveries import Deliveries, list_files
+from staffweave.sources.deliveries import Deliveries
+from staffweave.sources.folders import list_files
 from staffweave.sources.tables import Tables
 from tests.files import workbook
 from tests.support import in_order, rows_of, table, write_tables
@@ -199,11 +200,12 @@ def test_delivered_csv_and_json_files_read_as_pandas_reads_them(spark, small_dir
         assert rows_of(records.drop("record_no", "source_system")) == in_order(expected)
 
 
-def test_a_path_that_does_not_exist_is_a_missing_file(spark, tmp_path):
-    (tmp_path / "export.csv").write_bytes(CSV)
+def test_absent_paths_and_empty_files_in_a_folder_are_not_overlooked(spark, tmp_path):
+    (tmp_path / "an export+é 100%.csv").write_bytes(CSV)
+    (tmp_path / "empty.csv").touch()
     deliveries = Deliveries.parse(list_files(spark, {"gt_hris": str(tmp_path), "benefits": str(tmp_path / "none.xml")}))
     outcomes = rows_of(deliveries.files(), "source_system", "failure", "records")
-    assert outcomes == [("benefits", "missing_file", 0), ("gt_hris", None, 2)]
+    assert outcomes == [("benefits", "missing_file", 0), ("gt_hris", None, 2), ("gt_hris", "malformed_file", 0)]
     assert deliveries.extra_fields()["gt_hris"] == ["cost_center"]
 
 
