@@ -10,7 +10,6 @@ What is left comes from the whole name, so a common first or last name does not
 `kept` gives more signatures per name, but makes it far less likely that strangers share one.
 """
 
-import functools
 import itertools
 import math
 
@@ -27,7 +26,7 @@ from staffweave.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Dealing the characters out in the order of their frequency in names gives classes of similar weight.
-_BY_FREQUENCY = "aeroin stlkhdumcgbpyfjvwzxq"
+_RANK_BY_FREQUENCY = {ord(char): rank for rank, char in enumerate("aeroin stlkhdumcgbpyfjvwzxq")}
 # An alphabet cannot be dealt into more classes than about this. Beyond it only the letter counts filter.
 _MAX_EDITS = 24
 _MAX_CHOICES = 250
@@ -66,7 +65,7 @@ def name_sketch(name: ColumnOrName, kept: ColumnOrName, threshold: float) -> Col
 def _sketch_alike(names: pa.Array, kept: int, share: float) -> pa.StructArray:
     """Sketch names of one length together, as a matrix with one row of code points per name."""
     codes = np.frombuffer("".join(names.to_pylist()).encode("utf-32-le"), np.uint32).reshape(len(names), -1)
-    signatures = np.hstack([_signatures(codes, edits, kept) for edits in _edit_budgets(codes.shape[1], share)])
+    signatures = _signatures(codes, _edit_budgets(codes.shape[1], share), kept)
     offsets = np.arange(len(names) + 1, dtype=np.int32) * signatures.shape[1]
     lists = pa.ListArray.from_arrays(offsets, signatures.ravel().view(np.int64))
     return pa.StructArray.from_arrays([lists, *_letter_counts(codes).T], _SKETCH.names)
@@ -79,29 +78,31 @@ def _edit_budgets(length: int, share: float) -> range:
     return range(fewest, most + 1)
 
 
-def _signatures(codes: np.ndarray, edits: int, kept: int) -> np.ndarray:
-    keeps = _class_choices(edits, kept)
-    classes, choices = keeps.shape
-    rank = np.arange(128)
-    rank[[ord(char) for char in _BY_FREQUENCY]] = range(len(_BY_FREQUENCY))
-    back_and_forth = np.where(codes < 128, rank[codes % 128], codes) % (2 * classes)
-    class_of = np.minimum(back_and_forth, 2 * classes - 1 - back_and_forth)
+def _signatures(codes: np.ndarray, budgets: range, kept: int) -> np.ndarray:
+    """One row per name and one column per budget and choice of classes: the FNV hash of the characters left."""
+    alphabet = np.flatnonzero(np.bincount(codes.ravel()))
+    ranks = np.array([_RANK_BY_FREQUENCY.get(code, code) for code in alphabet.tolist()])
+    choices = {edits: _kept_characters(ranks, edits, kept) for edits in budgets}
+    seeds = np.concatenate([edits * _MAX_CHOICES + 1 + np.arange(keeps.shape[1]) for edits, keeps in choices.items()])
+    is_kept = np.hstack(list(choices.values()))
 
-    def absorb(hashes: np.ndarray, position: int) -> np.ndarray:
-        return np.where(keeps[class_of[:, position]], (hashes ^ codes[:, [position]]) * _FNV_PRIME, hashes)
+    hashes = seeds.astype(np.uint64) * _GOLDEN_RATIO
+    for characters, letters in zip(codes.T, np.searchsorted(alphabet, codes.T), strict=True):
+        hashes = np.where(is_kept[letters], (hashes ^ characters[:, None]) * _FNV_PRIME, hashes)
+    return hashes
 
-    seeds = (np.arange(choices, dtype=np.uint64) + np.uint64(edits * _MAX_CHOICES + 1)) * _GOLDEN_RATIO
-    return functools.reduce(absorb, range(codes.shape[1]), seeds)
 
-
-def _class_choices(edits: int, kept: int) -> np.ndarray:
-    """One row per class and one column per signature, true where the signature keeps the class."""
+def _kept_characters(ranks: np.ndarray, edits: int, kept: int) -> np.ndarray:
+    """One row per character and one column per choice of classes, true where the choice keeps the character."""
     if edits == _MAX_EDITS:
-        return np.zeros((1, 1), bool)
+        return np.zeros((len(ranks), 1), bool)
     while math.comb(edits + kept, kept) > _MAX_CHOICES:
         kept -= 1
-    choices = list(itertools.combinations(range(edits + kept), kept))
-    return np.array([[number in choice for choice in choices] for number in range(edits + kept)])
+    classes = edits + kept
+    choices = np.array(list(itertools.combinations(range(classes), kept)))
+    turn = ranks % (2 * classes)
+    dealt_back_and_forth = np.minimum(turn, 2 * classes - 1 - turn)
+    return (dealt_back_and_forth[:, None, None] == choices).any(axis=2)
 
 
 def _letter_counts(codes: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ ship_with_tasks(__name__)
 
 _END_MARK = "end of file"
 _LARGEST_COUNT = 2**62
+_LARGE_PART_BYTES = 8 << 20
 
 
 @dataclass
@@ -132,22 +133,30 @@ def _workbook_parts(package: zipfile.ZipFile) -> tuple[str, str | None]:
 
 
 def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements with a local name, since a sheet unpacks to many times the size of its file."""
-    suffix = "}" + tag
+    """The elements with a local name. A large part is streamed, which is slower but needs no memory for its tree."""
     with package.open(part) as stream:
+        if package.getinfo(part).file_size < _LARGE_PART_BYTES:
+            root = ElementTree.parse(stream).getroot()
+            yield from root.iter(_namespace(root) + tag)
+            return
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
+            if element.tag == _namespace(element) + tag:
                 yield element
                 element.clear()
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _cells(row: ElementTree.Element, strings: list[str]) -> Iterator[tuple[int, str | float]]:
-    namespace, column = row.tag.removesuffix("row"), 0
-    for cell in row.findall(namespace + "c"):
+    cell_tag, value_tag, inline_tag = (_namespace(row) + name for name in ("c", "v", "is"))
+    column = 0
+    for cell in row.findall(cell_tag):
         column = _column_number(cell.get("r", "")) or column + 1
-        kind, value = cell.get("t", "n"), cell.findtext(namespace + "v")
+        kind, value = cell.get("t", "n"), cell.findtext(value_tag)
         if kind == "inlineStr":
-            yield column, "".join(map(_rich_text, cell.findall(namespace + "is")))
+            yield column, "".join(map(_rich_text, cell.findall(inline_tag)))
         elif value:
             yield column, float(value) if kind == "n" else strings[int(value)] if kind == "s" else value
 
@@ -161,9 +170,13 @@ def _column_number(address: str) -> int:
 
 def _rich_text(item: ElementTree.Element) -> str:
     """The text of a string item and its formatted runs, without phonetic hints."""
-    parts = (part for part in item if part.tag.endswith(("}t", "}r")))
-    pieces = (_rich_text(part) if part.tag.endswith("}r") else part.text or "" for part in parts)
-    return "".join(pieces)
+    text = ""
+    for part in item:
+        if part.tag.endswith("}t"):
+            text += part.text or ""
+        elif part.tag.endswith("}r"):
+            text += _rich_text(part)
+    return text
 
 
 def _cell_text(value: str | float) -> str:

@@ -59,6 +59,20 @@ def test_join_of_two_tables_equals_brute_force(spark):
     assert_same_rows(found.collect(), matches(itertools.product(left, right), 88))
 
 
+def test_names_that_use_up_their_whole_budget_of_edits_are_found(spark):
+    chance = random.Random(6)
+    names = []
+    for block in range(3_000):
+        shared = chance.choices("abcdefghijklmnopqrstuvwxyz é", k=chance.randrange(4, 110))
+        pair = shared, list(shared)
+        for _ in range(len(shared) * 3 // 11):
+            longer = pair[chance.random() < block % 3 / 2]
+            longer.insert(chance.randrange(len(longer) + 1), chance.choice("abcdefghijklmnopqrstuvwxyz é"))
+        names += [(block, "".join(name)) for name in pair]
+    found = similar_names(table(spark, "block int, name string", names), threshold=88)
+    assert rows_of(found, "block") == [(block,) for block in range(3_000)]
+
+
 def test_a_score_of_exactly_the_threshold_counts(spark):
     names = table(spark, "block int, name string", [(0, "abcdefghijk"), (0, "abcxdefyghizjk")])
     assert rows_of(similar_names(names, threshold=88)) == [(0, "abcdefghijk", "abcxdefyghizjk", 88.0)]

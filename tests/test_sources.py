@@ -94,6 +94,11 @@ def test_unusual_but_valid_contents_are_read():
     assert decode_json(rb'{"employees": [{"a": "\ud800", "b": true}]}').records == {1: {"a": "?", "b": "true"}}
 
 
+def test_a_large_sheet_is_streamed_to_the_same_records():
+    rows = "".join(f'<row><c t="inlineStr"><is><t>text {number}</t></is></c></row>' for number in range(3))
+    assert decode_workbook(workbook(rows + " " * 9_000_000)) == decode_workbook(workbook(rows))
+
+
 def test_csv_goes_by_its_header_and_knows_the_null_words(spark, files_dir, folder):
     records = ingest.ingest_hris_csv(spark, files_dir, folder.path)
     assert rows_of(records, "record_no", "employee_id", "role", "hire_date", "country", "email") == [
