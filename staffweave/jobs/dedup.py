@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staffweave.jobs.exports import Exports, output_folder
 from staffweave.model import GOLDEN_COLUMNS, PERSON_FIELDS
 from staffweave.operators.dedup import merge_by_email
-from staffweave.plans import audits, golden, rejects
+from staffweave.plans import accounting, golden, rejects
 from staffweave.sinks.review import GHOSTS, write_rejects
 from staffweave.storage import materialize
 
@@ -23,7 +23,7 @@ def employee_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first payroll row of each id, which is the one that the golden table uses, and how many rows the id has."""
-    return audits.first_payroll_rows(Exports(spark, data_dir).payroll())
+    return accounting.first_payroll_rows(Exports(spark, data_dir).payroll())
 
 
 def unify_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def dedup_by_source_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """One registry of the ids in all systems and the change feed, each with its most trusted row."""
     exports = Exports(spark, data_dir)
     changes = exports.tables["hris_changes"].withColumnRenamed("change_id", "row_no")
-    return audits.id_registry({**exports.all_aligned(), "changes": changes})
+    return accounting.id_registry({**exports.all_aligned(), "changes": changes})
 
 
 def reject_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,19 +86,19 @@ def ghost_cost_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten counts that account for every row that the integration rejects, merges or flags."""
-    return audits.row_balance(Exports(spark, data_dir).staged())
+    return accounting.row_balance(Exports(spark, data_dir).staged())
 
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every personnel record what became of it and which golden record stands for it."""
-    return audits.lineage(Exports(spark, data_dir).employees())
+    return accounting.lineage(Exports(spark, data_dir).employees())
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fields on which records with the same id disagree."""
-    return audits.field_conflicts(Exports(spark, data_dir).employees())
+    return accounting.field_conflicts(Exports(spark, data_dir).employees())
 
 
 def cross_company_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the e-mail addresses that both companies know, and whether their holders agree in name."""
-    return audits.shared_addresses(Exports(spark, data_dir).roster())
+    return accounting.shared_addresses(Exports(spark, data_dir).roster())

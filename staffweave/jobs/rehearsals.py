@@ -1,7 +1,5 @@
 """Rehearsals in scratch folders, which show how a run on the real tables would end and that it can be restarted."""
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from staffweave import runner
 from staffweave.jobs.exports import TABLE_OF_SOURCE, Exports
 from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL
 from staffweave.operators.checks import failed_checks
+from staffweave.operators.rows import stacked
 from staffweave.plans.integration import EMPLOYEES, RunFolders, integrate, prepare
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
@@ -46,7 +45,7 @@ def integration_exit_status(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: rehearse("lenient", _OPEN_GATE),
         lambda: rehearse("no_payroll", usual_gate, payroll=(root / "never_delivered").path),
     )
-    return functools.reduce(DataFrame.union, endings)
+    return stacked(endings)
 
 
 def integration_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +93,4 @@ def _rows(folder: Folder, name: str, csv: bool = False) -> DataFrame:
 
 def _row_counts(**outputs: DataFrame) -> DataFrame:
     counts = (rows.selectExpr(f"'{name}' AS output", "count(*) AS row_count") for name, rows in outputs.items())
-    return functools.reduce(DataFrame.union, counts)
+    return stacked(counts)

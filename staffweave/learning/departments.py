@@ -35,16 +35,15 @@ def suggest_departments(roster: DataFrame) -> tuple[DataFrame, dict]:
     # The taxonomy bounds the number of departments.
     examples, training = materialize_measured(
         informed.select("employee_id", "split", "department", evidence),
-        rows=F.expr("count_if(split = 'train')"),
         departments=F.expr("collect_set(if(split = 'train', department, NULL))"),
     )
 
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if training["rows"]:
+    if training["departments"]:
         departments = F.lit(sorted(training["departments"]))
         label = F.array_position(departments, F.col("department")) - 1
         labelled = examples.where("split = 'train'").withColumn("label", label)
-        model = Pipeline(stages=[fact_vectorizer(training["rows"]), NaiveBayes(smoothing=0.1)]).fit(labelled)
+        model = Pipeline(stages=[fact_vectorizer(labelled), NaiveBayes(smoothing=0.1)]).fit(labelled)
         examples = model.transform(examples)
         predicted = F.get(departments, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))

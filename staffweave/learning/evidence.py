@@ -2,31 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bounds the size of every model, whatever the number of employees.
-MAX_FACTS = 2_000
-_MIN_ROWS_PER_FACT = 2
+MAX_FACTS = 1_000
+_SMALLEST_SHARE = 0.0002
 
 
 def facts(fields: Sequence[str]) -> Column:
     """A list with each word of the role, `field=value` for each non-null field, and one fact true of everyone."""
     words = F.regexp_extract_all(F.lower(F.coalesce("role", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     values = (F.concat(F.lit(f"{name}="), F.lower(F.col(name).cast("string"))) for name in fields)
-    return F.concat(words, F.array_compact(F.array(F.lit("=anyone"), *values)))
-
-
-def fact_vectorizer(training_rows: int) -> CountVectorizer:
-    """Turns the column `facts` into `features`, with one indicator for each of the commonest facts."""
-    return CountVectorizer(
-        inputCol="facts",
-        outputCol="features",
-        binary=True,
-        vocabSize=MAX_FACTS,
-        minDF=min(_MIN_ROWS_PER_FACT, training_rows),
-    )
+    return F.concat(F.array_distinct(words), F.array_compact(F.array(F.lit("=anyone"), *values)))
+
+
+def fact_vectorizer(training: DataFrame) -> CountVectorizerModel:
+    """Turns the column `facts` into `features`, with one indicator per fact that is common in the training rows."""
+    counts = training.select(F.explode("facts").alias("fact")).groupBy("fact").count()
+    commonest = counts.orderBy(F.desc("count"), "fact").take(MAX_FACTS)
+    everyone = commonest[0]["count"]
+    enough = min(everyone, max(2, everyone * _SMALLEST_SHARE))
+    vocabulary = [fact for fact, rows in commonest if rows >= enough]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "facts", "features")
 
 
 def holdout_split(is_answered: Column, number: str = "row_no", unanswered: str = "unknown") -> Column:

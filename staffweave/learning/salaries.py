@@ -92,7 +92,7 @@ def _with_expected_salary(described: DataFrame, is_training: Column) -> DataFram
         return examples.withColumn("expected_salary_usd", F.lit(None).cast("double"))
     regression = LinearRegression(solver="normal", regParam=0.1 / training["rows"], standardization=False)
     labelled = examples.where(is_training).withColumn("label", F.log("salary_usd_annual"))
-    model = Pipeline(stages=[fact_vectorizer(training["rows"]), regression]).fit(labelled)
+    model = Pipeline(stages=[fact_vectorizer(labelled), regression]).fit(labelled)
     return model.transform(examples).withColumn("expected_salary_usd", F.exp("prediction"))
 
 

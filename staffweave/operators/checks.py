@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,6 +13,7 @@ from pyspark.sql.types import StringType
 from staffweave.functions.columns import named
 from staffweave.functions.dates import moment, parse_timestamp
 from staffweave.functions.text import matches_whole
+from staffweave.operators.rows import stacked
 from staffweave.operators.skew import lookup
 
 PASS = "PASS"
@@ -106,7 +106,7 @@ class Checks:
             for position, check in enumerate(checks)
             if check.bad_values is not None
         ]
-        totals = _stack(counts).groupBy("position").agg(F.sum("failed").alias("failed"), F.sum("total").alias("total"))
+        totals = stacked(counts).groupBy("position").agg(F.sum("failed").alias("failed"), F.sum("total").alias("total"))
         labelled = totals.withColumns(
             {
                 "check": F.get(F.lit([check.name for check in checks]), "position"),
@@ -148,7 +148,7 @@ class Checks:
         if per_row:
             findings = F.explode(F.array_compact(F.array(*per_row)))
             parts.append(self._frame.select(findings.alias("_finding"), *identifiers))
-        return _stack(parts).select("_finding.check", *identifiers, F.col("_finding.value").alias("offending_value"))
+        return stacked(parts).select("_finding.check", *identifiers, F.col("_finding.value").alias("offending_value"))
 
     def _and(self, kind: str, column: str, promise: str, suffix: str = "", **test) -> Checks:
         check = _Check(f"{kind}:{column}{suffix}", f"{column} {promise}", column, **test)
@@ -171,7 +171,3 @@ def enforce_gate(report: DataFrame, max_failed_checks: int) -> list[str]:
     if len(failed) > max_failed_checks:
         raise QualityGateError(failed, max_failed_checks)
     return failed
-
-
-def _stack(frames: list[DataFrame]) -> DataFrame:
-    return functools.reduce(DataFrame.union, frames)

@@ -1,4 +1,7 @@
-"""Helpers for plans whose cost lies in cleaning each row."""
+"""Stack, filter and spread rows."""
+
+import functools
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +12,11 @@ from staffweave.storage import file_size, input_files
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, with columns matched by position."""
+    return functools.reduce(DataFrame.union, frames)
+
+
 def where_present(frame: DataFrame, *columns: str) -> DataFrame:
     """Drop the rows in which one of the computed columns is null.
 

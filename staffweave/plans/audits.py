@@ -1,6 +1,5 @@
-"""Tables that account for what cleaning and deduplication did to the records."""
+"""Tables that show which values the cleaning could not use."""
 
-import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -8,19 +7,11 @@ from pyspark.sql import functions as F
 
 from staffweave.functions.codes import employment_type_spelling, standard_employment_type
 from staffweave.functions.dates import is_implausible, parse_timestamp
-from staffweave.functions.ids import company_of_source, id_order, namespaced_id
 from staffweave.functions.money import annual_usd, parse_amount
-from staffweave.functions.text import email_key, empty_to_null, squeezed
-from staffweave.model import AC_HRIS, ACQUIRED, BENEFITS, GT_HRIS, PARENT, PAY_FIELDS, PAYROLL, PERSON_FIELDS
-from staffweave.operators.dedup import conflicts, dedup_by_id, id_method
-from staffweave.operators.pick import first_per_key
-from staffweave.operators.rows import where_present
-from staffweave.operators.skew import salted_lookup
+from staffweave.functions.text import squeezed
+from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL
+from staffweave.operators.rows import stacked
 from staffweave.operators.taxonomy import Taxonomy
-from staffweave.plans.golden import first_usable_records, is_usable
-from staffweave.plans.matching import same_month_matches
-from staffweave.plans.rejects import missing_field
-from staffweave.plans.staging import Staged
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.storage import materialize
 
@@ -69,7 +60,7 @@ def conversions(aligned: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES)
         )
 
     def audit(source: str, date_field: str) -> DataFrame:
-        rows = aligned[source].withColumn("_date", parse_timestamp(date_field))
+        rows = aligned[source].withColumn("_date", parse_timestamp(date_field, rules.further_date_formats))
         tallies = [tally(source, date_field, "_date", is_implausible("_date", rules.as_of))]
         if source == PAYROLL:
             rows = rows.withColumn("_salary", annual_usd(rules.rates_to_usd, parse_amount("base_salary")))
@@ -77,7 +68,7 @@ def conversions(aligned: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES)
             tallies.append(tally(source, "base_salary", "_salary", out_of_band))
         return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
-    return functools.reduce(DataFrame.union, (audit(source, field) for source, field in _DATE_FIELDS.items()))
+    return stacked(audit(source, field) for source, field in _DATE_FIELDS.items())
 
 
 def parsed_dates(aligned: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -86,99 +77,5 @@ def parsed_dates(aligned: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES)
         aligned[source].select("source_system", "row_no", F.col(field).alias("parsed_at"))
         for source, field in _DATE_FIELDS.items()
     )
-    dates = functools.reduce(DataFrame.union, texts).withColumn("parsed_at", parse_timestamp("parsed_at"))
+    dates = stacked(texts).withColumn("parsed_at", parse_timestamp("parsed_at", rules.further_date_formats))
     return dates.withColumn("implausible", is_implausible("parsed_at", rules.as_of))
-
-
-def first_payroll_rows(payroll: DataFrame) -> DataFrame:
-    """The first cleaned payroll row of each id, whatever its date, and the number of rows that it stands for."""
-    rows = payroll.select("employee_id", "row_no", *PAY_FIELDS)
-    first = first_per_key(rows, "employee_id", ["row_no"], row_count=F.count("*"))
-    return first.withColumn("dedup_method", id_method(F.col("row_count")))
-
-
-def row_balance(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Ten counts, as `metric` and `value`, that explain every row between the sources and the golden table.
-
-    Unified rows are counted as records times enrollments per id, without joining them.
-    """
-    kind = missing_field("no_department", "no_country").otherwise("usable")
-    rows = (
-        staged.employees.select("employee_id", kind.alias("kind"))
-        .union(staged.payroll.select("employee_id", F.lit("pay")))
-        .union(staged.benefits.select("employee_id", F.lit("enrollments")))
-    )
-    kinds = ("no_department", "no_country", "usable", "pay", "enrollments")
-    per_id = rows.groupBy("employee_id").agg(*(F.expr(f"count_if(kind = '{name}') AS {name}") for name in kinds))
-    by_id = per_id.selectExpr(
-        "sum((no_department + no_country + usable) * greatest(enrollments, 1)) AS unified_rows",
-        "sum(no_department * greatest(enrollments, 1)) AS missing_department",
-        "sum(no_country * greatest(enrollments, 1)) AS missing_country",
-        "sum(usable * greatest(enrollments, 1)) - count_if(usable > 0) AS removed_by_id",
-        "sum(pay) - count_if(pay > 0) AS payroll_removed",
-        "count_if(pay > 0 AND usable = 0) AS ghosts",
-    )
-
-    holders = first_usable_records(staged.employees, rules).select(
-        email_key().alias("key"), "employee_id", "first_name", "last_name", "hire_date"
-    )
-    golden = materialize(first_per_key(holders, "key", id_order(), holders=F.count("*")))
-    by_email = golden.selectExpr(
-        "sum(holders - 1) AS removed_by_email",
-        "count(*) AS golden_rows",
-        "count_if(holders > 1 AND key IS NOT NULL) AS duplicate_email_keys",
-    )
-    by_name = same_month_matches(golden, rules).selectExpr("count(*) AS review_pairs")
-    metrics = (part.unpivot([], part.columns, "metric", "value") for part in (by_id, by_email, by_name))
-    return functools.reduce(DataFrame.union, metrics).fillna(0)
-
-
-def lineage(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For every cleaned personnel record its `fate`, and the golden record that now stands for it."""
-    identity = ("source_system", "row_no", "employee_id")
-    employees = materialize(employees.select(*identity, "department", "country", email_key().alias("key")))
-    record = F.struct(*identity)
-    by_id = materialize(first_usable_records(employees, rules).select("employee_id", "key", record.alias("kept")))
-    by_email = first_per_key(by_id, "key", id_order()).selectExpr("key", "kept AS golden")
-    traced = salted_lookup(employees, salted_lookup(by_id, by_email, "key"), "employee_id")
-    fate = missing_field("missing_department", "missing_country")
-    fate = fate.when(record != F.col("kept"), "merged_by_id").when(record != F.col("golden"), "merged_by_email")
-    judged = traced.withColumns({"fate": fate.otherwise("kept"), "golden": F.when(is_usable(), F.col("golden"))})
-    return judged.selectExpr(*identity, "fate", *(f"golden.{name} AS golden_{name}" for name in identity))
-
-
-def field_conflicts(employees: DataFrame) -> DataFrame:
-    """Where the cleaned records of one id disagree, and so what keeping the first of them discards."""
-    fields = [name for name in PERSON_FIELDS if name != "hire_date"]
-    compared = materialize(employees.withColumn("email", email_key()).select("employee_id", "row_no", *fields))
-    return conflicts(compared, "employee_id", fields)
-
-
-def id_registry(rows_by_source: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every id in any system, with its most trusted row. The inputs need `row_no` and a raw `employee_id`."""
-    stacked = functools.reduce(
-        DataFrame.union,
-        (
-            rows.select("employee_id", F.lit(source).alias("source_system"), "row_no")
-            for source, rows in rows_by_source.items()
-        ),
-    )
-    ids = stacked.withColumns(
-        {"employee_id": namespaced_id("employee_id", company_of_source()), "source_systems": F.col("source_system")}
-    )
-    return dedup_by_id(where_present(ids, "employee_id"), priority=rules.source_priority, systems=list(rows_by_source))
-
-
-def shared_addresses(roster: DataFrame) -> DataFrame:
-    """The e-mail keys that both companies know, with their holders and how many different names those have."""
-    holders = roster.withColumn("email_key", email_key()).where("email_key != ''")
-    parent_id = F.when(F.col("company_origin") == PARENT, F.col("employee_id"))
-    acquired_id = F.when(F.col("company_origin") == ACQUIRED, F.col("employee_id"))
-    overlap = holders.groupBy("email_key").agg(
-        F.count(parent_id).alias("gt_employees"),
-        F.count(acquired_id).alias("ac_employees"),
-        F.min(parent_id).alias("first_gt_id"),
-        F.min(acquired_id).alias("first_ac_id"),
-        F.count_distinct(empty_to_null(F.lower("name"))).alias("distinct_names"),
-    )
-    return overlap.where("gt_employees > 0 AND ac_employees > 0")

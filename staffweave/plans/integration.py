@@ -6,7 +6,6 @@ attempt. A run that stopped anywhere can therefore simply be started again on th
 
 from __future__ import annotations
 
-import functools
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from staffweave.functions.columns import named
 from staffweave.model import AC_HRIS, BENEFITS, GOLDEN_COLUMNS, GT_HRIS, PAYROLL, SOURCES
 from staffweave.operators.checks import enforce_gate
+from staffweave.operators.rows import stacked
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans.golden import email_survivors, id_survivors, tag_look_alikes
 from staffweave.plans.matching import same_month_matches
@@ -84,7 +84,7 @@ class Inputs:
         if absent := [source for source, records in aligned.items() if records.isEmpty()]:
             raise MissingInputError(f"No readable record from {', '.join(absent)}")
         letters = (export.dead_letters for export in exports.values())
-        return cls(aligned, functools.reduce(DataFrame.unionByName, letters, workbooks.dead_letters()))
+        return cls(aligned, stacked([workbooks.dead_letters(), *letters]))
 
 
 @dataclass(frozen=True)

@@ -19,10 +19,10 @@ from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.storage import materialize
 
 
-def dated_pay(aligned_payroll: DataFrame) -> DataFrame:
+def dated_pay(aligned_payroll: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The typed payroll rows that have both an id and an effective date."""
     payer = F.when(F.col("source") == ACQUIRED, ACQUIRED).otherwise(PARENT)
-    pay = with_types(aligned_payroll).withColumn("employee_id", namespaced_id("employee_id", payer))
+    pay = with_types(aligned_payroll, rules).withColumn("employee_id", namespaced_id("employee_id", payer))
     return where_present(pay.select("employee_id", "row_no", *PAY_FIELDS), "employee_id", "effective_date")
 
 

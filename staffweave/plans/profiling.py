@@ -1,6 +1,5 @@
 """Quick looks at whole sources. Each takes one scan, and only sketches of a fixed size leave a task."""
 
-import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staffweave.functions.ids import company_of_source, namespaced_id
 from staffweave.functions.text import email_key, empty_to_null
+from staffweave.operators.rows import stacked
 
 PERCENTS = (1, 25, 50, 75, 99)
 FREQUENT_SHARE = 0.01
@@ -44,7 +44,7 @@ def distinct_keys(aligned: Mapping[str, DataFrame]) -> DataFrame:
             F.hll_sketch_agg(address, _LOG_REGISTERS).alias("emails"),
         )
 
-    sketches = functools.reduce(DataFrame.union, (sketch(source, rows) for source, rows in aligned.items()))
+    sketches = stacked(sketch(source, rows) for source, rows in aligned.items())
     return (
         sketches.withColumn("source_system", F.explode("counts_for"))
         .groupBy("source_system")

@@ -11,6 +11,7 @@ from staffweave.functions.dates import DAYS_PER_YEAR, days_between, moment
 from staffweave.functions.ids import first_digits
 from staffweave.functions.text import or_unknown
 from staffweave.operators.quantiles import exact_quantiles, value_counts
+from staffweave.operators.rows import stacked
 from staffweave.operators.skew import lookup
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
@@ -169,7 +170,7 @@ def chart_series(charts: Mapping[str, DataFrame]) -> DataFrame:
         charts[chart].selectExpr(f"'{name}' AS dataset", f"string(`{label}`) AS label", f"double({value}) AS value")
         for name, (chart, label, value) in _SERIES.items()
     )
-    return functools.reduce(DataFrame.union, series)
+    return stacked(series)
 
 
 def _headcounts(employees: DataFrame, label: str) -> DataFrame:

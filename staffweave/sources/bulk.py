@@ -31,7 +31,8 @@ class Export:
 def read_csv(spark: SparkSession, path: str, source: str, multi_line: bool = False) -> Export:
     """CSV files that all have the same header, as text with the null words made null.
 
-    A file is split among tasks unless `multi_line` allows line breaks inside quoted cells.
+    A file is split among tasks unless `multi_line` allows line breaks inside quoted cells. A line with
+    more or fewer cells than the header is a dead letter.
     """
     options = {"header": True, "escape": '"', "multiLine": multi_line, "columnNameOfCorruptRecord": _CORRUPT}
     header = spark.read.csv(path, **options).columns

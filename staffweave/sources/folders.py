@@ -1,12 +1,12 @@
 """Turn folders of delivered files into the table that `Deliveries` decodes."""
 
-import functools
 from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffweave.operators.rows import stacked
 from staffweave.storage import Folder, input_files
 
 
@@ -19,7 +19,7 @@ def list_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     tables = (
         _contents(spark, path).select("path", F.lit(source), "path", "content") for source, path in paths.items()
     )
-    return functools.reduce(DataFrame.union, tables).toDF("file_id", "source_system", "file_path", "content")
+    return stacked(tables).toDF("file_id", "source_system", "file_path", "content")
 
 
 def _contents(spark: SparkSession, path: str) -> DataFrame:

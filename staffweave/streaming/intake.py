@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffweave.model import SOURCES
+from staffweave.operators.rows import stacked
 from staffweave.session import concurrently
 from staffweave.sinks.review import DEAD_LETTERS
 from staffweave.sources.deliveries import Deliveries
@@ -33,7 +34,7 @@ class FileIntake:
             schema = "file_id bigint, source_system string, record_no bigint, dead_letter_reason string"
             return self._folder.read_table(table, schema).withColumn("written_to", F.lit(table))
 
-        rows = functools.reduce(DataFrame.unionByName, map(rows_of, (ARRIVALS, DEAD_LETTERS, *SOURCES)))
+        rows = stacked(map(rows_of, (ARRIVALS, DEAD_LETTERS, *SOURCES)))
         return rows.groupBy("file_id", "source_system").agg(
             F.expr("coalesce(max(if(record_no = 0, dead_letter_reason, NULL)), 'loaded') AS status"),
             F.count_if(F.col("written_to").isin(*SOURCES)).alias("records"),
