@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.functions.ids import company_of_source, id_order, namespaced_id
 from staffweave.functions.text import email_key, empty_to_null
-from staffweave.model import ACQUIRED, PARENT, PAY_FIELDS, PERSON_FIELDS
+from staffweave.model import ACQUIRED, PARENT, PAY_FIELDS, PAYROLL, PERSON_FIELDS
 from staffweave.operators.dedup import conflicts, dedup_by_id, id_method
 from staffweave.operators.pick import first_per_key
 from staffweave.operators.rows import stacked, where_present
@@ -22,9 +22,9 @@ from staffweave.storage import materialize
 
 def first_payroll_rows(payroll: DataFrame) -> DataFrame:
     """The first cleaned payroll row of each id, whatever its date, and the number of rows that it stands for."""
-    rows = payroll.select("employee_id", "row_no", *PAY_FIELDS)
-    first = first_per_key(rows, "employee_id", ["row_no"], row_count=F.count("*"))
-    return first.withColumn("dedup_method", id_method(F.col("row_count")))
+    columns = ("employee_id", "row_no", *PAY_FIELDS)
+    rows = payroll.select(*columns, "source_system", "source_systems")
+    return dedup_by_id(rows, systems=[PAYROLL]).select(*columns, "row_count", "dedup_method")
 
 
 def row_balance(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -85,15 +85,31 @@ def field_conflicts(employees: DataFrame) -> DataFrame:
 
 
 def id_registry(rows_by_source: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every id in any system, with its most trusted row. The inputs need `row_no` and a raw `employee_id`."""
+    """Every id in any system, with its most trusted row. The inputs need `row_no` and a raw `employee_id`.
+
+    Unlike `dedup_by_id` this keeps only one number per id and source, so Spark aggregates without sorting.
+    """
+    priority = (*rules.source_priority, *rows_by_source)
+    sources = sorted(rows_by_source, key=priority.index)
     mentions = stacked(
         rows.select("employee_id", F.lit(source).alias("source_system"), "row_no")
         for source, rows in rows_by_source.items()
+    ).withColumn("employee_id", namespaced_id("employee_id", company_of_source()))
+
+    def first_row_in(source: str) -> Column:
+        row_no = F.min(F.when(F.col("source_system") == source, F.col("row_no")))
+        return F.struct(F.lit(source).alias("source_system"), row_no.alias("row_no"))
+
+    found = F.filter(F.array(*map(first_row_in, sources)), lambda first: first["row_no"].isNotNull())
+    per_id = where_present(mentions, "employee_id").groupBy("employee_id")
+    registry = per_id.agg(found.alias("found"), F.count("*").alias("row_count")).selectExpr(
+        "employee_id",
+        "found[0].source_system AS source_system",
+        "found[0].row_no AS row_no",
+        "array_join(found.source_system, ',') AS source_systems",
+        "row_count",
     )
-    ids = mentions.withColumns(
-        {"employee_id": namespaced_id("employee_id", company_of_source()), "source_systems": F.col("source_system")}
-    )
-    return dedup_by_id(where_present(ids, "employee_id"), priority=rules.source_priority, systems=list(rows_by_source))
+    return registry.withColumn("dedup_method", id_method(F.col("row_count")))
 
 
 def shared_addresses(roster: DataFrame) -> DataFrame:
