@@ -1,5 +1,6 @@
 """Ready-made jobs over a folder of source tables.
 
 Each job takes `(spark, data_dir)` and returns a DataFrame. One that also writes takes an `out_dir`; without it,
-the job writes to a new folder under `spark.checkpoint.dir`. `sql/` states most results a second time, in plain SQL.
+the job writes to a new folder under `spark.checkpoint.dir`. The numbers in the jobs' descriptions are defaults, which
+a `rules.yaml` beside the tables can change. `sql/` states most results a second time, in plain SQL.
 """

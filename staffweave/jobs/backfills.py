@@ -23,7 +23,7 @@ def stream_file_intake(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_clean_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the change feed, drop redeliveries and quarantine incomplete changes."""
     exports, folder = Exports(spark, data_dir), output_folder(spark, out_dir, "clean-changes")
-    cleaner = ChangeCleaner(folder, exports.taxonomy)
+    cleaner = ChangeCleaner(folder, exports.taxonomy, exports.rules)
     backfill(exports.tables["hris_changes"], "change_id", folder / _INBOX, cleaner.start)
     return cleaner.read()
 
@@ -31,7 +31,7 @@ def stream_clean_changes(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_upsert_employees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored employee table current from a change stream with late and repeated deliveries."""
     exports, folder = Exports(spark, data_dir), output_folder(spark, out_dir, "upsert-stream")
-    updater = EmployeeUpdater(folder, exports.taxonomy)
+    updater = EmployeeUpdater(folder, exports.taxonomy, exports.rules)
     updater.store.initialize(exports.roster(GT_HRIS))
     backfill(exports.tables["hris_changes"], "change_id", folder / _INBOX, updater.start)
     return updater.store.read()
@@ -40,7 +40,7 @@ def stream_upsert_employees(spark: SparkSession, data_dir: str, out_dir: str | N
 def stream_ghost_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the payroll for ids without a usable personnel record, with one running alert per id."""
     exports, folder = Exports(spark, data_dir), output_folder(spark, out_dir, "ghost-alerts")
-    monitor = GhostMonitor(folder, exports.employees(GT_HRIS))
+    monitor = GhostMonitor(folder, exports.employees(GT_HRIS), exports.rules)
     backfill(exports.tables["payroll_rows"], "row_no", folder / _INBOX, monitor.start)
     return monitor.alerts.read()
 
@@ -48,7 +48,7 @@ def stream_ghost_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_daily_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monitor the quality of the change feed per day, and show on which days the gate would close."""
     exports, folder = Exports(spark, data_dir), output_folder(spark, out_dir, "daily-quality")
-    monitor = DailyQualityMonitor(folder, exports.taxonomy)
+    monitor = DailyQualityMonitor(folder, exports.taxonomy, exports.rules)
     backfill(exports.tables["hris_changes"], "change_id", folder / _INBOX, monitor.start)
     return monitor.days.read()
 

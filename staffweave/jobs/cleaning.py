@@ -9,7 +9,6 @@ from staffweave.jobs.exports import Exports, output_folder
 from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL, PERSONNEL_COLUMNS, TAG_COLUMNS
 from staffweave.plans import audits, staging
 from staffweave.plans.integration import stage_personnel
-from staffweave.rules import DEFAULT_RULES
 from staffweave.session import concurrently
 from staffweave.sinks.review import DEAD_LETTERS
 
@@ -47,30 +46,33 @@ def standardize_employment_types(spark: SparkSession, data_dir: str) -> DataFram
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the dates of all four sources as UTC timestamps and flag the implausible ones."""
-    return audits.parsed_dates(Exports(spark, data_dir).all_aligned())
+    exports = Exports(spark, data_dir)
+    return audits.parsed_dates(exports.all_aligned(), exports.rules)
 
 
 def annual_salary_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each payroll row's salary as typed, as an amount, and in yearly US dollars."""
-    as_typed = Exports(spark, data_dir).aligned(PAYROLL).select("row_no", "base_salary", "currency", "pay_frequency")
+    exports = Exports(spark, data_dir)
+    as_typed = exports.aligned(PAYROLL).select("row_no", "base_salary", "currency", "pay_frequency")
     amounts = as_typed.withColumn("amount", parse_amount("base_salary"))
-    return amounts.withColumn("salary_usd_annual", annual_usd(DEFAULT_RULES.rates_to_usd, "amount"))
+    return amounts.withColumn("salary_usd_annual", annual_usd(exports.rules.rates_to_usd, "amount"))
 
 
 def stage_employees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the personnel records and write one Parquet table per company."""
     exports = Exports(spark, data_dir)
     aligned = {source: exports.aligned(source) for source in (GT_HRIS, AC_HRIS)}
-    staged = stage_personnel(aligned, exports.taxonomy, output_folder(spark, out_dir, "stage-employees"))
+    staged = stage_personnel(aligned, exports.taxonomy, output_folder(spark, out_dir, "stage-employees"), exports.rules)
     return staged.select(*_RECORD, *PERSONNEL_COLUMNS, *TAG_COLUMNS)
 
 
 def stage_payroll(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the payroll and write it as Parquet; rows without an id become dead letters."""
-    aligned, folder = Exports(spark, data_dir).aligned(PAYROLL), output_folder(spark, out_dir, "stage-payroll")
+    exports = Exports(spark, data_dir)
+    aligned, folder = exports.aligned(PAYROLL), output_folder(spark, out_dir, "stage-payroll")
     staged, _ = concurrently(
         spark,
-        lambda: folder.write_table(PAYROLL, staging.clean_payroll(aligned)),
+        lambda: folder.write_table(PAYROLL, staging.clean_payroll(aligned, exports.rules)),
         lambda: folder.write_csv(DEAD_LETTERS, staging.payroll_dead_letters(aligned)),
     )
     return staged
@@ -95,4 +97,5 @@ def suggest_department_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per source the dates and salaries that are absent, unreadable or implausible."""
-    return audits.conversions(Exports(spark, data_dir).all_aligned())
+    exports = Exports(spark, data_dir)
+    return audits.conversions(exports.all_aligned(), exports.rules)

@@ -14,7 +14,8 @@ def current_pay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the payroll into one gap-free pay history per employee, for the payroll migration."""
-    return pay.pay_periods(Exports(spark, data_dir).dated_pay()).select(
+    exports = Exports(spark, data_dir)
+    return pay.pay_periods(exports.dated_pay(), exports.rules).select(
         "employee_id", "valid_from", "valid_to", "row_no", "salary_usd_annual", "previous_salary_usd"
     )
 
@@ -28,7 +29,7 @@ def day_one_cost_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def payroll_migration_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile personnel and payroll in both directions, and tell who is ready to move to the new payroll system."""
     exports = Exports(spark, data_dir)
-    return pay.migration_status(exports.roster(), exports.current_pay())
+    return pay.migration_status(exports.roster(), exports.current_pay(), exports.rules)
 
 
 def outdated_golden_pay(spark: SparkSession, data_dir: str) -> DataFrame:

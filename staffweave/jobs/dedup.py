@@ -28,44 +28,50 @@ def dedup_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every personnel record with its pay, once per benefits enrollment, and the systems that contributed."""
+    exports = Exports(spark, data_dir)
     others = (name for name in GOLDEN_COLUMNS if name not in _UNIFIED_KEY)
-    return golden.unified(Exports(spark, data_dir).staged()).select(*_UNIFIED_KEY, *others)
+    return golden.unified(exports.staged(), exports.rules).select(*_UNIFIED_KEY, *others)
 
 
 def dedup_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First pass: one usable row per id, with merged provenance. All rows of duplicated ids are written as CSV."""
+    exports = Exports(spark, data_dir)
     folder = output_folder(spark, out_dir, "dedup-by-id")
-    staged = Exports(spark, data_dir).stored(folder / "processed")
-    write_rejects(rejects.duplicate_id_rows(staged), folder)
-    return golden.id_survivors(staged).select(*_SURVIVOR)
+    staged = exports.stored(folder / "processed")
+    write_rejects(rejects.duplicate_id_rows(staged, exports.rules), folder)
+    return golden.id_survivors(staged, exports.rules).select(*_SURVIVOR)
 
 
 def dedup_by_email(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Second pass: one row per e-mail address, across companies. All rows of shared addresses are written as CSV."""
-    by_id = materialize(golden.id_survivors(Exports(spark, data_dir).staged()))
+    exports = Exports(spark, data_dir)
+    by_id = materialize(golden.id_survivors(exports.staged(), exports.rules))
     write_rejects(rejects.duplicate_email_rows(by_id), output_folder(spark, out_dir, "dedup-by-email"))
     return golden.email_survivors(by_id.select(*_SURVIVOR))
 
 
 def merge_email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gentler second pass, which keeps people without an address and fills gaps from the merged duplicates."""
+    exports = Exports(spark, data_dir)
     fields = [name for name in PERSON_FIELDS if name not in ("email", "manager_id")]
     fields += ["salary_usd_annual", "plan_type"]
-    return merge_by_email(golden.id_survivors(Exports(spark, data_dir).staged()), fields)
+    return merge_by_email(golden.id_survivors(exports.staged(), exports.rules), fields)
 
 
 def dedup_by_source_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """One registry of the ids in all systems and the change feed, each with its most trusted row."""
     exports = Exports(spark, data_dir)
     changes = exports.tables["hris_changes"].withColumnRenamed("change_id", "row_no")
-    return accounting.id_registry({**exports.all_aligned(), "changes": changes})
+    return accounting.id_registry({**exports.all_aligned(), "changes": changes}, exports.rules)
 
 
 def reject_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every rejected or duplicated row with all its columns, as one CSV output per reason."""
+    exports = Exports(spark, data_dir)
     folder = output_folder(spark, out_dir, "rejects")
-    staged = Exports(spark, data_dir).stored(folder / "processed")
-    rows = materialize(rejects.rejected_rows(staged, materialize(golden.id_survivors(staged))))
+    staged = exports.stored(folder / "processed")
+    by_id = materialize(golden.id_survivors(staged, exports.rules))
+    rows = materialize(rejects.rejected_rows(staged, by_id, exports.rules))
     write_rejects(rows, folder)
     return rows.select("flag_reason", *_UNIFIED_KEY, "employee_id", "email", "department", "country")
 
@@ -73,7 +79,7 @@ def reject_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def ghost_payroll_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the compliance file of people who are paid but have no usable personnel record."""
     exports = Exports(spark, data_dir)
-    ghosts = materialize(rejects.ghost_report(exports.employees(), exports.payroll()))
+    ghosts = materialize(rejects.ghost_report(exports.employees(), exports.payroll(), exports.rules))
     output_folder(spark, out_dir, "ghosts").write_csv(GHOSTS, ghosts)
     return ghosts
 
@@ -81,17 +87,19 @@ def ghost_payroll_report(spark: SparkSession, data_dir: str, out_dir: str | None
 def ghost_cost_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split ghost payroll and its yearly cost into true orphans and people whom cleaning dropped."""
     exports = Exports(spark, data_dir)
-    return rejects.ghost_costs(exports.employees(), exports.payroll())
+    return rejects.ghost_costs(exports.employees(), exports.payroll(), exports.rules)
 
 
 def dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten counts that account for every row that the integration rejects, merges or flags."""
-    return accounting.row_balance(Exports(spark, data_dir).staged())
+    exports = Exports(spark, data_dir)
+    return accounting.row_balance(exports.staged(), exports.rules)
 
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every personnel record what became of it and which golden record stands for it."""
-    return accounting.lineage(Exports(spark, data_dir).employees())
+    exports = Exports(spark, data_dir)
+    return accounting.lineage(exports.employees(), exports.rules)
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from functools import cached_property
 
+import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL, REVIEW_POINTERS
@@ -9,10 +10,13 @@ from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans import golden, pay, staging
 from staffweave.plans.changes import clean_changes
 from staffweave.plans.integration import Inputs, stage_sources
+from staffweave.rules import Rules
+from staffweave.settings import rules_from
 from staffweave.sources.align import align
 from staffweave.sources.tables import Tables
 from staffweave.storage import Folder
 
+RULES_FILE = "rules.yaml"
 TABLE_OF_SOURCE = {
     GT_HRIS: "hris_rows",
     AC_HRIS: "acquired_records",
@@ -31,6 +35,17 @@ class Exports:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.tables = Tables(spark, data_dir)
 
+    @cached_property
+    def rule_settings(self) -> dict:
+        """What the folder's `rules.yaml` says, if it has one."""
+        folder = Folder(self.tables.spark, self.tables.data_dir)
+        text = folder.read_text(RULES_FILE) if (folder / RULES_FILE).exists() else ""
+        return yaml.safe_load(text) or {}
+
+    @cached_property
+    def rules(self) -> Rules:
+        return rules_from(self.rule_settings)
+
     @cached_property
     def taxonomy(self) -> Taxonomy:
         return Taxonomy(self.tables["department_aliases"])
@@ -48,9 +63,12 @@ class Exports:
         """The aligned but uncleaned records of both companies."""
         return self.aligned(GT_HRIS).unionByName(self.aligned(AC_HRIS), allowMissingColumns=True)
 
+    def cleaned(self, personnel: DataFrame) -> DataFrame:
+        return staging.clean_personnel(personnel, self.taxonomy, self.rules)
+
     def employees(self, source: str | None = None) -> DataFrame:
         """The cleaned records of one personnel system, or of both."""
-        return staging.clean_personnel(self.aligned(source) if source else self.personnel(), self.taxonomy)
+        return self.cleaned(self.aligned(source) if source else self.personnel())
 
     def reviewed(self, source: str) -> DataFrame:
         """The aligned records of a personnel system that are in a reviewed pair, so that only those get cleaned."""
@@ -58,32 +76,32 @@ class Exports:
         return self.aligned(source).join(pointers.distinct(), "row_no", "left_semi")
 
     def payroll(self) -> DataFrame:
-        return staging.clean_payroll(self.aligned(PAYROLL))
+        return staging.clean_payroll(self.aligned(PAYROLL), self.rules)
 
     def benefits(self) -> DataFrame:
-        return staging.clean_benefits(self.aligned(BENEFITS))
+        return staging.clean_benefits(self.aligned(BENEFITS), self.rules)
 
     def changes(self) -> DataFrame:
-        return clean_changes(self.tables["hris_changes"], self.taxonomy)
+        return clean_changes(self.tables["hris_changes"], self.taxonomy, self.rules)
 
     def staged(self) -> staging.Staged:
         return staging.Staged(self.employees(), self.payroll(), self.benefits())
 
     def stored(self, folder: Folder) -> staging.Staged:
         """Like `staged`, but written out, for jobs that read the cleaned sources several times."""
-        return stage_sources(self.all_aligned(), self.taxonomy, folder)
+        return stage_sources(self.all_aligned(), self.taxonomy, folder, self.rules)
 
     def roster(self, source: str | None = None) -> DataFrame:
         return golden.roster(self.employees(source))
 
     def workforce(self) -> DataFrame:
-        return golden.workforce(self.employees())
+        return golden.workforce(self.employees(), rules=self.rules)
 
     def paid_workforce(self) -> DataFrame:
-        return golden.workforce(self.employees(), self.payroll())
+        return golden.workforce(self.employees(), self.payroll(), self.rules)
 
     def dated_pay(self) -> DataFrame:
-        return pay.dated_pay(self.aligned(PAYROLL))
+        return pay.dated_pay(self.aligned(PAYROLL), self.rules)
 
     def current_pay(self) -> DataFrame:
-        return pay.pay_in_force(self.dated_pay())
+        return pay.pay_in_force(self.dated_pay(), self.rules)

@@ -23,7 +23,8 @@ def integrate_source_files(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     exports, folders = Exports(spark, data_dir), RunFolders.under(output_folder(spark, out_dir, "integration"))
     try:
-        published = integrate(Inputs.from_files(exports.tables["source_files"]), exports.taxonomy, folders)
+        inputs = Inputs.from_files(exports.tables["source_files"], exports.rules)
+        published = integrate(inputs, exports.taxonomy, folders, exports.rules)
     except (MissingInputError, QualityGateError) as reason:
         logger.error("Nothing was published: %s", reason)
         return spark.createDataFrame([], ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in GOLDEN_COLUMNS))
@@ -32,11 +33,12 @@ def integrate_source_files(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def golden_employees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage one cleaned, deduplicated record per employee, with pay, benefits and provenance. No gate applies."""
+    exports = Exports(spark, data_dir)
     folders = RunFolders.under(output_folder(spark, out_dir, "golden"))
-    staged = Exports(spark, data_dir).stored(folders.processed)
+    staged = exports.stored(folders.processed)
     (employees, _), _ = concurrently(
         spark,
-        lambda: stage_golden(id_survivors(staged), folders.processed),
+        lambda: stage_golden(id_survivors(staged, exports.rules), folders.processed, exports.rules),
         lambda: write_rejects(incomplete_rows(staged.employees), folders.rejected),
     )
     return employees

@@ -9,7 +9,6 @@ from staffweave.jobs.exports import Exports, output_folder
 from staffweave.learning import departments, linkage, salaries
 from staffweave.model import AC_HRIS, GT_HRIS
 from staffweave.plans.pay import pay_periods
-from staffweave.plans.staging import clean_personnel
 
 MODEL_REPORT = "model_report.json"
 
@@ -33,18 +32,18 @@ def predict_department(spark: SparkSession, data_dir: str, out_dir: str | None =
 def estimate_missing_salary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate yearly pay for employees without a usable salary, so that the cost plan covers everyone."""
     exports = Exports(spark, data_dir)
-    return _reported(*salaries.estimate_salaries(exports.roster(), exports.current_pay()), out_dir)
+    return _reported(*salaries.estimate_salaries(exports.roster(), exports.current_pay(), exports.rules), out_dir)
 
 
 def payroll_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the pay records that pass the salary band but look wrong for the role, country and own pay history."""
     exports = Exports(spark, data_dir)
-    return salaries.pay_anomalies(pay_periods(exports.dated_pay()), exports.roster())
+    return salaries.pay_anomalies(pay_periods(exports.dated_pay(), exports.rules), exports.roster(), exports.rules)
 
 
 def _reviews_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     exports = Exports(spark, data_dir)
-    parent, acquired = (clean_personnel(exports.reviewed(source), exports.taxonomy) for source in (GT_HRIS, AC_HRIS))
+    parent, acquired = (exports.cleaned(exports.reviewed(source)) for source in (GT_HRIS, AC_HRIS))
     return exports.tables["match_reviews"], parent, acquired
 
 

@@ -13,24 +13,28 @@ from staffweave.storage import materialize
 
 def probable_match_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the review file of golden employees with nearly the same name who were hired in the same month."""
-    return _written_for_review(matching.same_month_matches(Exports(spark, data_dir).workforce()), out_dir)
+    exports = Exports(spark, data_dir)
+    return _written_for_review(matching.same_month_matches(exports.workforce(), exports.rules), out_dir)
 
 
 def day_window_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find people on the roster with nearly the same name who were hired within 30 days, also across months."""
-    return matching.day_window_matches(Exports(spark, data_dir).roster())
+    exports = Exports(spark, data_dir)
+    return matching.day_window_matches(exports.roster(), exports.rules)
 
 
 def incremental_match_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the review file for people whom the change feed added, against the roster and each other."""
     exports = Exports(spark, data_dir)
     roster = exports.roster()
-    return _written_for_review(matching.newcomer_matches(newcomers(exports.changes(), roster), roster), out_dir)
+    pairs = matching.newcomer_matches(newcomers(exports.changes(), roster), roster, exports.rules)
+    return _written_for_review(pairs, out_dir)
 
 
 def approx_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each acquired employee the most similar name in the parent company, whatever the hire dates."""
-    return matching.closest_parent_names(Exports(spark, data_dir).roster())
+    exports = Exports(spark, data_dir)
+    return matching.closest_parent_names(exports.roster(), exports.rules)
 
 
 def name_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,8 @@ def match_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle the pairs of `probable_match_review` into cases, so that each group of look-alikes is judged once."""
-    return identities.review_cases(matching.same_month_matches(Exports(spark, data_dir).workforce()))
+    exports = Exports(spark, data_dir)
+    return identities.review_cases(matching.same_month_matches(exports.workforce(), exports.rules))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,8 @@ def merge_confirmed_matches(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def _scored_reviews(exports: Exports) -> DataFrame:
-    parent, acquired = (with_standard_names(with_types(exports.reviewed(source))) for source in (GT_HRIS, AC_HRIS))
+    typed = (with_types(exports.reviewed(source), exports.rules) for source in (GT_HRIS, AC_HRIS))
+    parent, acquired = map(with_standard_names, typed)
     return matching.scored_pairs(exports.tables["match_reviews"], parent, acquired)
 
 

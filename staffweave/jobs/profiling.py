@@ -12,7 +12,9 @@ from staffweave.plans.staging import with_annual_salary, with_types
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate salary quantiles over the whole payroll per currency and pay frequency, to spot unit errors."""
-    return profiling.salary_quantiles(with_annual_salary(with_types(Exports(spark, data_dir).aligned(PAYROLL))))
+    exports = Exports(spark, data_dir)
+    typed = with_types(exports.aligned(PAYROLL), exports.rules)
+    return profiling.salary_quantiles(with_annual_salary(typed, exports.rules))
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,24 +12,28 @@ from staffweave.storage import materialize
 
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the 15 checks on the golden employees, and write the report as CSV and HTML."""
-    employees = materialize(Exports(spark, data_dir).paid_workforce().select(*quality.CHECKED_FIELDS))
-    report = materialize(quality.golden_checks(employees).report())
+    exports = Exports(spark, data_dir)
+    employees = materialize(exports.paid_workforce().select(*quality.CHECKED_FIELDS))
+    report = materialize(quality.golden_checks(employees, exports.rules).report())
     write_quality_report(report, output_folder(spark, out_dir, "quality"))
     return report
 
 
 def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which golden employee fails which check, so that the records can be corrected."""
-    employees = materialize(Exports(spark, data_dir).paid_workforce().select(*quality.CHECKED_FIELDS, "company_origin"))
-    return quality.golden_checks(employees).violations("employee_id", "company_origin", "department")
+    exports = Exports(spark, data_dir)
+    employees = materialize(exports.paid_workforce().select(*quality.CHECKED_FIELDS, "company_origin"))
+    return quality.golden_checks(employees, exports.rules).violations("employee_id", "company_origin", "department")
 
 
 def validate_hris_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the parent company's personnel export as delivered, before any cleaning."""
-    return quality.personnel_feed_checks(Exports(spark, data_dir).tables["hris_rows"]).report()
+    exports = Exports(spark, data_dir)
+    return quality.personnel_feed_checks(exports.tables["hris_rows"], exports.rules).report()
 
 
 def validate_payroll_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the cleaned payroll against its codes, the salary band and the personnel ids."""
     exports = Exports(spark, data_dir)
-    return quality.payroll_feed_checks(exports.payroll(), with_namespaced_ids(exports.aligned(GT_HRIS))).report()
+    known = with_namespaced_ids(exports.aligned(GT_HRIS))
+    return quality.payroll_feed_checks(exports.payroll(), known, exports.rules).report()

@@ -1,5 +1,7 @@
 """Rehearsals in scratch folders, which show how a run on the real tables would end and that it can be restarted."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,10 @@ from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL
 from staffweave.operators.checks import failed_checks
 from staffweave.operators.rows import stacked
 from staffweave.plans.integration import EMPLOYEES, RunFolders, integrate, prepare
-from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
 from staffweave.sinks.golden import FLAT, PARTITIONED
 from staffweave.sinks.quality import QUALITY_REPORT
 from staffweave.sinks.review import DEAD_LETTERS, GHOSTS, REJECTS, REVIEW_PAIRS
-from staffweave.sources.tables import Tables
 from staffweave.storage import Folder
 
 _OPEN_GATE = 15
@@ -22,23 +22,24 @@ _OPEN_GATE = 15
 
 def integration_exit_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a run with the usual gate, one with an open gate and one without payroll, and show how each ends."""
-    tables, root = Tables(spark, data_dir), Folder.scratch(spark, "rehearsal")
-    inputs = {source: tables.path(table) for source, table in TABLE_OF_SOURCE.items()}
+    exports, root = Exports(spark, data_dir), Folder.scratch(spark, "rehearsal")
+    inputs = {source: exports.tables.path(table) for source, table in TABLE_OF_SOURCE.items()}
 
     def rehearse(name: str, max_failed_checks: int, **other_inputs: str) -> DataFrame:
         folders = RunFolders.under(root / name)
         settings = {
+            "as_of": exports.rules.as_of,
+            "exchange_rates_to_usd": exports.rules.rates_to_usd,
+            "dedup": {},
+            **exports.rule_settings,
+            "quality_gate": {"max_failed_checks": max_failed_checks},
             "inputs": {"format": "parquet", **inputs, **other_inputs},
+            "departments": exports.tables.path("department_aliases"),
             "paths": {zone: folder.path for zone, folder in vars(folders).items()},
-            "departments": tables.path("department_aliases"),
-            "quality_gate": {"max_failed_checks": max_failed_checks},
-            "dedup": {},
-            "exchange_rates_to_usd": DEFAULT_RULES.rates_to_usd,
-            "as_of": DEFAULT_RULES.as_of,
         }
         return _ending(name, runner.run(spark, settings), folders)
 
-    usual_gate = DEFAULT_RULES.max_failed_checks
+    usual_gate = exports.rules.max_failed_checks
     endings = concurrently(
         spark,
         lambda: rehearse("strict", usual_gate),
@@ -51,7 +52,7 @@ def integration_exit_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def integration_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a restart: stop before publication, run again on the same folders, and count each output's rows."""
     exports, folders = Exports(spark, data_dir), RunFolders.under(Folder.scratch(spark, "rehearsal"))
-    run = exports.inputs(), exports.taxonomy, folders, Rules(max_failed_checks=_OPEN_GATE)
+    run = exports.inputs(), exports.taxonomy, folders, replace(exports.rules, max_failed_checks=_OPEN_GATE)
     prepare(*run)
     integrate(*run)
     return _row_counts(

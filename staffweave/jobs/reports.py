@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffweave.jobs.exports import Exports, output_folder
 from staffweave.plans import quality, reports
-from staffweave.rules import DEFAULT_RULES
 from staffweave.storage import materialize
 
 
@@ -35,7 +34,8 @@ def salary_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenure_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years since hire in 30 bins of equal width."""
-    return reports.tenure_bins(Exports(spark, data_dir).workforce(), DEFAULT_RULES.as_of)
+    exports = Exports(spark, data_dir)
+    return reports.tenure_bins(exports.workforce(), exports.rules.as_of)
 
 
 def enrollment_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,6 @@ def report_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the data of all six workforce charts from one golden table, and return their plotted values."""
     exports = Exports(spark, data_dir)
     employees = materialize(exports.paid_workforce().select(*quality.CHECKED_FIELDS))
-    report = quality.golden_checks(employees).report()
+    report = quality.golden_checks(employees, exports.rules).report()
     folder = output_folder(spark, out_dir, "report") / "charts"
-    return reports.chart_series(reports.write_chart_data(employees, exports.benefits(), report, folder))
+    return reports.chart_series(reports.write_chart_data(employees, exports.benefits(), report, folder, exports.rules))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import salted_lookup
 from staffweave.session import ship_with_tasks
 from staffweave.storage import materialize, materialize_measured
 
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     components = roots.toDF("node", "component")
     for lowest in reversed(contractions):
-        resolved = lookup(lowest, components.toDF("lowest", "component"), "lowest")
+        resolved = salted_lookup(lowest, components.toDF("lowest", "component"), "lowest")
         components = materialize(resolved.selectExpr("node", "coalesce(component, lowest) AS component"))
     return components
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.operators.sequences import LONG_SEQUENCE, along, max_before
-from staffweave.operators.skew import lookup, salted_lookup
+from staffweave.operators.skew import HOT_ROWS, lookup, salted_lookup
 from staffweave.storage import materialize, materialize_measured
 
 
@@ -88,11 +88,16 @@ class Hierarchy:
         )
         passes = []
         while True:
-            state, measured = materialize_measured(state, open=F.expr("count_if(NOT ended AND cycle IS NULL)"))
+            state, measured = materialize_measured(
+                state, moving=F.expr("count_if(NOT ended)"), open=F.expr("count_if(NOT ended AND cycle IS NULL)")
+            )
             passes.append(state)
             if not measured["open"]:
                 return passes
-            onward = lookup(state.where("NOT ended"), state.selectExpr("node AS ahead", "struct(*) AS next"), "ahead")
+            # Lines converge, so ever more of them have the same node ahead, unless there are too few to matter.
+            hot = None if measured["moving"] >= HOT_ROWS else {}
+            targets = state.selectExpr("node AS ahead", "struct(*) AS next")
+            onward = salted_lookup(state.where("NOT ended"), targets, "ahead", hot=hot)
             state = onward.selectExpr(
                 "node",
                 "next.ahead",

@@ -191,8 +191,9 @@ def stage_personnel(
         cleaned = clean_personnel(aligned[source], taxonomy, rules)
         counted = cleaned.observe(seen, F.count_if("implausible_hire_date").alias("dates"))
         stored = processed.write_table(source, counted)
-        if implausible := seen.get["dates"]:
-            logger.warning("%s has %d hire dates before 1970 or in the future", source, implausible)
+        implausible = seen.get["dates"]
+        level = logging.WARNING if implausible else logging.INFO
+        logger.log(level, "%s has %d hire dates before 1970 or in the future", source, implausible)
         return stored
 
     parent, acquired = concurrently(processed.spark, lambda: stage(GT_HRIS), lambda: stage(AC_HRIS))

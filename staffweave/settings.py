@@ -46,34 +46,37 @@ class Settings:
         if input_format not in INPUT_FORMATS:
             raise SettingsError(f"The input format must be one of {', '.join(INPUT_FORMATS)}, not {input_format!r}")
         paths = _required(sections["paths"], ("processed", "rejected", "output"), "The paths")
-        return cls(inputs, input_format, sections["departments"], **paths, rules=_rules(given))
+        rules = rules_from(given, Rules(as_of=_utc(datetime.now(UTC))))
+        return cls(inputs, input_format, sections["departments"], **paths, rules=rules)
 
 
-def _required(section: Any, names: tuple[str, ...], title: str) -> dict[str, Any]:
-    lacking = [name for name in names if not isinstance(section, Mapping) or section.get(name) is None]
-    if lacking:
-        raise SettingsError(f"{title} lack {', '.join(lacking)}")
-    return {name: section[name] for name in names}
-
-
-def _rules(given: Mapping[str, Any]) -> Rules:
-    dedup, bounds = given["dedup"], given.get("salary_bounds") or {}
+def rules_from(given: Mapping[str, Any], usual: Rules = DEFAULT_RULES) -> Rules:
+    """The rules among the settings, with the `usual` value for each that is not given."""
     try:
+        dedup, bounds, gate = (given.get(section) or {} for section in ("dedup", "salary_bounds", "quality_gate"))
+        rates = given.get("exchange_rates_to_usd") or usual.rates_to_usd
         return Rules(
-            as_of=_utc(given.get("as_of") or datetime.now(UTC)),
-            rates_to_usd={code: float(rate) for code, rate in given["exchange_rates_to_usd"].items()},
-            source_priority=tuple(dedup.get("source_priority", DEFAULT_RULES.source_priority)),
-            further_date_formats=tuple(given.get("further_date_formats") or ()),
-            match_threshold=dedup.get("fuzzy_threshold", DEFAULT_RULES.match_threshold),
-            match_window_days=dedup.get("hire_date_window_days", DEFAULT_RULES.match_window_days),
-            salary_min=bounds.get("min", DEFAULT_RULES.salary_min),
-            salary_max=bounds.get("max", DEFAULT_RULES.salary_max),
-            max_failed_checks=given["quality_gate"].get("max_failed_checks", DEFAULT_RULES.max_failed_checks),
+            as_of=_utc(given.get("as_of") or usual.as_of),
+            rates_to_usd={code: float(rate) for code, rate in rates.items()},
+            source_priority=tuple(dedup.get("source_priority", usual.source_priority)),
+            further_date_formats=tuple(given.get("further_date_formats") or usual.further_date_formats),
+            match_threshold=dedup.get("fuzzy_threshold", usual.match_threshold),
+            match_window_days=dedup.get("hire_date_window_days", usual.match_window_days),
+            salary_min=bounds.get("min", usual.salary_min),
+            salary_max=bounds.get("max", usual.salary_max),
+            max_failed_checks=gate.get("max_failed_checks", usual.max_failed_checks),
         )
     except (AttributeError, TypeError, ValueError) as error:
         raise SettingsError(f"The settings hold an unusable value: {error}") from error
 
 
+def _required(section: Any, names: tuple[str, ...], title: str) -> dict[str, Any]:
+    lacking = [name for name in names if not isinstance(section, Mapping) or section.get(name) is None]
+    if lacking:
+        raise SettingsError(f"{title} lack {', '.join(lacking)}")
+    return {name: section[name] for name in names}
+
+
 def _utc(value: Any) -> datetime:
     when = datetime.fromisoformat(str(value))
     return when.astimezone(UTC).replace(tzinfo=None) if when.tzinfo else when

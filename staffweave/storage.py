@@ -91,6 +91,10 @@ class Folder:
             finally:
                 stream.close()
 
+    def read_text(self, name: str) -> str:
+        """Read one small file."""
+        return "".join(text for (text,) in self.spark.read.text((self / name).path, wholetext=True).collect())
+
     def exists(self) -> bool:
         file_system, path = _resolve(self.spark, self.path)
         return file_system.exists(path)
