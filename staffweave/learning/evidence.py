@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 # Bounds the size of every model, whatever the number of employees.
 MAX_FACTS = 1_000
 _SMALLEST_SHARE = 0.0002
+_ANYONE = "=anyone"
 
 
 def facts(fields: Sequence[str]) -> Column:
     """A list with each word of the role, `field=value` for each non-null field, and one fact true of everyone."""
     words = F.regexp_extract_all(F.lower(F.coalesce("role", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     values = (F.concat(F.lit(f"{name}="), F.lower(F.col(name).cast("string"))) for name in fields)
-    return F.concat(F.array_distinct(words), F.array_compact(F.array(F.lit("=anyone"), *values)))
+    return F.concat(F.array_distinct(words), F.array_compact(F.array(F.lit(_ANYONE), *values)))
 
 
 def fact_vectorizer(training: DataFrame) -> CountVectorizerModel:
@@ -23,8 +24,9 @@ def fact_vectorizer(training: DataFrame) -> CountVectorizerModel:
     counts = training.select(F.explode("facts").alias("fact")).groupBy("fact").count()
     commonest = counts.orderBy(F.desc("count"), "fact").take(MAX_FACTS)
     everyone = commonest[0]["count"]
-    enough = min(everyone, max(2, everyone * _SMALLEST_SHARE))
-    vocabulary = [fact for fact, rows in commonest if rows >= enough]
+    enough = max(2, everyone * _SMALLEST_SHARE)
+    # A fact that is true of all rows tells nothing and makes a regression singular, but a vocabulary cannot be empty.
+    vocabulary = [fact for fact, rows in commonest if enough <= rows < everyone] or [_ANYONE]
     return CountVectorizerModel.from_vocabulary(vocabulary, "facts", "features")
 
 

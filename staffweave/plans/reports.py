@@ -4,7 +4,7 @@ import functools
 from collections.abc import Callable, Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.functions.dates import DAYS_PER_YEAR, days_between, moment
@@ -46,12 +46,12 @@ _SERIES = {
 
 def department_headcounts(employees: DataFrame) -> DataFrame:
     """Employees per department, numbered from the smallest."""
-    return _numbered(_headcounts(employees, "department"), F.asc("headcount"), F.asc("department"))
+    return _numbered(_headcounts(employees, "department"), F.col("headcount"), F.col("department"))
 
 
 def largest_countries(employees: DataFrame, top: int = TOP) -> DataFrame:
     """The countries with the most employees, spelt as stored and numbered from the largest."""
-    order = F.desc("headcount"), F.asc("country")
+    order = -F.col("headcount"), F.col("country")
     return _numbered(_headcounts(employees, "country").orderBy(*order).limit(top), *order)
 
 
@@ -179,4 +179,5 @@ def _headcounts(employees: DataFrame, label: str) -> DataFrame:
 
 def _numbered(chart: DataFrame, *order: Column) -> DataFrame:
     """Number the rows of a chart, of which there are no more than the taxonomy or a limit allows."""
-    return chart.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    ordered = F.sort_array(F.collect_list(F.struct(*order, F.struct("*").alias("bar"))))
+    return chart.select(F.posexplode(ordered["bar"])).selectExpr("col.*", "pos + 1 AS position")
