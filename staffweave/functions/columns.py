@@ -1,7 +1,7 @@
 """Small building blocks for column expressions."""
 
 import functools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -34,8 +34,8 @@ def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
 
     @functools.wraps(build)
     def expression(*args, **kwargs) -> Column:
-        takes_column = any(isinstance(arg, Column) for arg in (*args, *kwargs.values()))
-        return (build if takes_column else cached)(*args, **kwargs)
+        can_be_key = all(isinstance(arg, Hashable) and not isinstance(arg, Column) for arg in (*args, *kwargs.values()))
+        return (cached if can_be_key else build)(*args, **kwargs)
 
     return expression
 

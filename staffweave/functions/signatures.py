@@ -72,10 +72,13 @@ def _sketch_alike(names: pa.Array, kept: int, share: float) -> pa.StructArray:
 
 
 def _edit_budgets(length: int, share: float) -> range:
-    """The budgets that a name has with partners from the shortest possible to the longest."""
-    shortest, longest = math.ceil(length * (1 - share) / (1 + share)), math.floor(length * (1 + share) / (1 - share))
-    fewest, most = (min(math.floor(share * (length + other)), _MAX_EDITS) for other in (shortest, longest))
-    return range(fewest, most + 1)
+    """The budgets that a name signs for. A pair meets under the largest budget of its shorter name."""
+    length_ratio = (1 + share) / (1 - share)
+
+    def largest_budget(shorter: int) -> int:
+        return min(math.floor(share * (shorter + math.floor(shorter * length_ratio))), _MAX_EDITS)
+
+    return range(largest_budget(math.ceil(length / length_ratio)), largest_budget(length) + 1)
 
 
 def _signatures(codes: np.ndarray, budgets: range, kept: int) -> np.ndarray:

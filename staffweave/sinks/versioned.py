@@ -18,17 +18,13 @@ _FULL = "full"
 _DELTA = "delta"
 
 
-class VersionedTable:
-    """A table with one writer at a time, which `publish` replaces as a whole."""
+class _CommittedLayers:
+    """Numbered folders of Parquet files and their markers, for one writer at a time."""
 
     def __init__(self, folder: Folder):
         self._data = folder / "data"
         self._markers = folder / "commits"
 
-    def publish(self, frame: DataFrame) -> None:
-        """Replace the table. If the write fails, readers go on seeing the previous version."""
-        self._commit(frame, self._last_number() + 1, _FULL)
-
     def read(self) -> DataFrame:
         layers = self._layers()
         if not layers:
@@ -55,7 +51,15 @@ class VersionedTable:
         return max(map(_number, self._markers.children()), default=-1)
 
 
-class UpsertTable(VersionedTable):
+class VersionedTable(_CommittedLayers):
+    """A table that is replaced as a whole."""
+
+    def publish(self, frame: DataFrame) -> None:
+        """Replace the table. If the write fails, readers go on seeing the previous version."""
+        self._commit(frame, self._last_number() + 1, _FULL)
+
+
+class UpsertTable(_CommittedLayers):
     """A table with one row per key, into which numbered batches are merged.
 
     A merge writes only the batch. Readers take each key's row with the highest `precedence`, then the latest
@@ -83,9 +87,6 @@ class UpsertTable(VersionedTable):
         else:
             self._commit(last_per_key(super().read().unionByName(rows), self._key, self._order), batch, _FULL)
 
-    def publish(self, frame: DataFrame) -> None:
-        super().publish(frame.withColumn("_batch", F.lit(-1).cast("long")))
-
     def read(self) -> DataFrame:
         return last_per_key(super().read(), self._key, self._order).drop("_batch")
 
