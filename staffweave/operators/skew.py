@@ -15,13 +15,15 @@ from staffweave.session import concurrently
 
 # A lookup salts the keys that have this many rows.
 HOT_ROWS = 20_000
-# A tile pairs at most about this many rows of one side with as many of the other.
+# A key with this many rows is cut into tiles, and a task pairs about as many rows of each side.
 TILE_ROWS = 2_000
 
 _MAX_HOT_KEYS = 5_000
 _MAX_TASKS = 50_000
 _PROBES_PER_HOT_KEY = 50
+# Salts and tiles reach their tasks by a hash, which evens out only if there are several for each task.
 _SALTS_PER_TASK = 8
+_BANDS_PER_TASK = 4
 
 HotKeys = Mapping[Any, int]
 
@@ -100,7 +102,7 @@ def tiled_join(
             left, right = left.repartition(needed_tasks, key), right.repartition(needed_tasks, key)
         return left.join(right, key, how)
 
-    grids = F.broadcast(_grids(spark, left.schema[key], sizes, tile_rows))
+    grids = F.broadcast(_grids(spark, left.schema[key], sizes, math.ceil(tile_rows / _BANDS_PER_TASK)))
     tile = [key, "_left_band", "_right_band"]
 
     def banded(frame: DataFrame, own: str, other: str) -> DataFrame:
@@ -120,10 +122,10 @@ def tiled_join(
     )
 
 
-def _grids(spark: SparkSession, key: StructField, sizes: Mapping[Any, tuple[int, int]], tile_rows: int) -> DataFrame:
+def _grids(spark: SparkSession, key: StructField, sizes: Mapping[Any, tuple[int, int]], band_rows: int) -> DataFrame:
     """The bands of each side per hot key: at most twice `_MAX_HOT_KEYS` rows, so it is safe to broadcast."""
     schema = StructType([key]).add("_left_bands", "integer").add("_right_bands", "integer")
-    bands = ([math.ceil(size[side] / tile_rows) for size in sizes.values()] for side in (0, 1))
+    bands = ([math.ceil(size[side] / band_rows) for size in sizes.values()] for side in (0, 1))
     return spark.createDataFrame(pa.table([list(sizes), *bands], schema=to_arrow_schema(schema)), schema)
 
 
