@@ -1,0 +1,125 @@
+"""Join keys for names so long that they may differ in more edits than an alphabet has classes to absorb.
+
+One name of a pair is cut into so many segments that one of them suffers at most `slack` edits. That segment, less
+the characters that were deleted from it, equals a stretch of the other name less those that were inserted. So the
+first name `offers` its segments with up to `slack` characters left out, and the second `probes` with its stretches.
+
+This is Pass-Join (Li, Deng, Wang and Feng, 2011) with edits allowed inside a segment, and with its bound on how far
+a segment can have moved. More slack gives longer segments, which strangers rarely share, and more keys per name.
+"""
+
+import itertools
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staffweave.functions.signatures import (
+    SKETCH,
+    as_sketches,
+    code_points,
+    edit_share,
+    largest_budget,
+    partner_lengths,
+    shortest_long_name,
+)
+from staffweave.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# With this slack segments span two words, and namesakes are all that further keys could tell apart.
+MAX_SLACK = 3
+
+_LONGEST_SEGMENT = 16
+_KEYS_AT_ONCE = 1 << 21
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# The positions of the characters that make up each key, one row per key, and a number that tells its kind and place.
+_Layout = tuple[np.ndarray, np.ndarray]
+
+
+def with_segment_sketches(names: DataFrame, threshold: float, *, probing: bool) -> DataFrame:
+    """Add to rows with a long `name` and a `slack` a `sketch` as `name_sketch` makes it, with offers or probes."""
+    share, layouts_of = edit_share(threshold), _probes if probing else _offers
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shapes = np.column_stack([pc.utf8_length(batch["name"]), batch["slack"]])
+            for shape in np.unique(shapes, axis=0):
+                alike, layouts = batch.filter((shapes == shape).all(axis=1)), list(layouts_of(*shape.tolist(), share))
+                step = 1 + _KEYS_AT_ONCE // sum(len(tags) for _, tags in layouts)
+                for start in range(0, len(alike), step):
+                    rows = alike.slice(start, step)
+                    codes = code_points(rows["name"]).reshape(len(rows), -1)
+                    keys = np.hstack([_keys(codes, *layout) for layout in layouts])
+                    yield rows.append_column("sketch", as_sketches(codes, keys))
+
+    return names.mapInArrow(sketch, names.withColumn("sketch", F.lit(None).cast(SKETCH)).schema)
+
+
+def _offers(length: int, slack: int, share: float) -> Iterator[_Layout]:
+    """Take the first segment by whose end fewer than `slack` + 1 edits per segment have occurred.
+
+    It has at most `slack` itself. The edits before it limit its move from the start, and the rest that from the end.
+    """
+    edits, (count, size) = largest_budget(length, share), _segments(length, slack, share)
+    if size <= slack:
+        yield _meeting_everyone()
+        return
+    for deleted in range(slack + 1):
+        left_over = np.array(list(itertools.combinations(range(size), size - deleted)))
+        for number in range(count):
+            start, spent = number * length // count, number * (slack + 1)
+            from_end = edits - spent < spent + slack
+            distance, move = (length - start, edits - spent) if from_end else (start, spent + slack)
+            for zone in np.unique(_zone(np.arange(max(distance - move, 0), distance + move + 1))):
+                yield start + left_over, np.full(len(left_over), _tag(size, zone, from_end))
+
+
+def _probes(length: int, slack: int, share: float) -> Iterator[_Layout]:
+    """A segment with fewer edits is met as well, by its offer with further characters deleted from its end."""
+    partners = (other for other in partner_lengths(length, share) if other >= shortest_long_name(share))
+    for size in {_segments(other, slack, share)[1] for other in partners}:
+        if size <= slack:
+            yield _meeting_everyone()
+            continue
+        for inserted in range(slack + 1):
+            span = size - (slack - inserted) + inserted
+            skips = itertools.combinations(range(1, span - 1), inserted)
+            stretches = np.array([[at for at in range(span) if at not in skipped] for skipped in skips], int)
+            starts = np.arange(length - span + 1)
+            positions = (starts[:, None, None] + stretches).reshape(-1, span - inserted)
+            for from_end, distances in ((False, starts), (True, length - starts)):
+                yield positions, np.repeat(_tag(size, _zone(distances), from_end), len(stretches))
+
+
+def _segments(length: int, slack: int, share: float) -> tuple[int, int]:
+    """How many segments a name has, and their size."""
+    count = math.ceil((largest_budget(length, share) + 1) / (slack + 1))
+    return count, min(length // count, _LONGEST_SEGMENT)
+
+
+def _zone(distances: np.ndarray) -> np.ndarray:
+    """Zones widen with the distance, as the possible moves do, so a segment is offered in only a few."""
+    mantissas, exponents = np.frexp(distances + 1)
+    return (16 * exponents + 32 * mantissas).astype(np.int64)
+
+
+def _tag(size: int, zone: np.ndarray, from_end: bool) -> np.ndarray:
+    return ((2 * zone + from_end) * (_LONGEST_SEGMENT + 1) + size) << 32
+
+
+def _meeting_everyone() -> _Layout:
+    """At a threshold so low that all of a segment may be deleted, no key can tell names apart."""
+    return np.zeros((1, 0), int), np.zeros(1, int)
+
+
+def _keys(codes: np.ndarray, positions: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    keys = np.broadcast_to(tags.astype(np.uint64), (len(codes), len(tags)))
+    for column in positions.T:
+        keys = (keys + codes[:, column]) * _MULTIPLIER
+    return keys

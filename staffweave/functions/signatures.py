@@ -8,6 +8,8 @@ pigeonhole argument of PartEnum (Arasu, Ganti and Kaushik, 2006), applied to cha
 
 What is left comes from the whole name, so a common first or last name does not make a common signature. A larger
 `kept` gives more signatures per name, but makes it far less likely that strangers share one.
+
+An alphabet cannot be dealt into many classes of useful weight, so two long names meet in `segments` instead.
 """
 
 import itertools
@@ -27,9 +29,8 @@ ship_with_tasks(__name__)
 
 # Dealing the characters out in the order of their frequency in names gives classes of similar weight.
 _RANK_BY_FREQUENCY = {ord(char): rank for rank, char in enumerate("aeroin stlkhdumcgbpyfjvwzxq")}
-# An alphabet cannot be dealt into more classes than about this. Beyond it only the letter counts filter.
-_MAX_EDITS = 24
-_MAX_CHOICES = 250
+# A name is long if it may need this many edits.
+_EDITS_OF_LONG_NAMES = 9
 _FNV_PRIME = np.uint64(0x100000001B3)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # Four bits that count from 0 to 7 and back to 0, changing one bit per step.
@@ -37,7 +38,7 @@ _JOHNSON_CODE = np.array([0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100
 # Keeps a product that is whole in exact arithmetic from being floored to the number below.
 _SLACK = 1e-9
 
-_SKETCH = StructType().add("signatures", ArrayType(LongType())).add("low", LongType()).add("high", LongType())
+SKETCH = StructType().add("signatures", ArrayType(LongType())).add("low", LongType()).add("high", LongType())
 
 
 def edit_share(threshold: float) -> float:
@@ -45,8 +46,36 @@ def edit_share(threshold: float) -> float:
     return (100 - threshold) / 100 + _SLACK
 
 
+def partner_lengths(length: int, share: float) -> range:
+    """The lengths of the names that one of this length can match."""
+    ratio = (1 + share) / (1 - share)
+    return range(math.ceil(length / ratio), math.floor(length * ratio) + 1)
+
+
+def largest_budget(length: int, share: float) -> int:
+    """The most edits that a name can need to match another."""
+    return math.floor(share * (length + partner_lengths(length, share)[-1]))
+
+
+def shortest_long_name(share: float) -> int:
+    return math.ceil(_EDITS_OF_LONG_NAMES * (1 - share) / (2 * share))
+
+
+def code_points(names: pa.Array) -> np.ndarray:
+    """The code points of all names, one name after the other."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(names)], names.cast(pa.string())), "")
+    return np.frombuffer(joined[0].as_py().encode("utf-32-le"), np.uint32)
+
+
+def as_sketches(codes: np.ndarray, signatures: np.ndarray) -> pa.StructArray:
+    """The sketches of names of one length, from one row of code points and one of signatures per name."""
+    offsets = np.arange(len(codes) + 1, dtype=np.int32) * signatures.shape[1]
+    lists = pa.ListArray.from_arrays(offsets, signatures.ravel().view(np.int64))
+    return pa.StructArray.from_arrays([lists, *_letter_counts(codes).T], SKETCH.names)
+
+
 def name_sketch(name: ColumnOrName, kept: ColumnOrName, threshold: float) -> Column:
-    """The `signatures` of a non-empty name, and its letter counts packed into the bits of `low` and `high`.
+    """The `signatures` of a name that a short one can match, and its letter counts in the bits of `low` and `high`.
 
     One edit changes one of these bits, so names that differ in more bits than they may have edits cannot match.
     """
@@ -59,26 +88,19 @@ def name_sketch(name: ColumnOrName, kept: ColumnOrName, threshold: float) -> Col
         parts = [_sketch_alike(names.take(rows), int(shapes[rows[0], 1]), share) for rows in groups]
         return pa.concat_arrays(parts).take(np.argsort(order))
 
-    return F.arrow_udf(sketches, _SKETCH)(name, kept)
+    return F.arrow_udf(sketches, SKETCH)(name, kept)
 
 
 def _sketch_alike(names: pa.Array, kept: int, share: float) -> pa.StructArray:
     """Sketch names of one length together, as a matrix with one row of code points per name."""
-    codes = np.frombuffer("".join(names.to_pylist()).encode("utf-32-le"), np.uint32).reshape(len(names), -1)
-    signatures = _signatures(codes, _edit_budgets(codes.shape[1], share), kept)
-    offsets = np.arange(len(names) + 1, dtype=np.int32) * signatures.shape[1]
-    lists = pa.ListArray.from_arrays(offsets, signatures.ravel().view(np.int64))
-    return pa.StructArray.from_arrays([lists, *_letter_counts(codes).T], _SKETCH.names)
+    codes = code_points(names).reshape(len(names), -1)
+    return as_sketches(codes, _signatures(codes, _edit_budgets(codes.shape[1], share), kept))
 
 
 def _edit_budgets(length: int, share: float) -> range:
     """The budgets that a name signs for. A pair meets under the largest budget of its shorter name."""
-    length_ratio = (1 + share) / (1 - share)
-
-    def largest_budget(shorter: int) -> int:
-        return min(math.floor(share * (shorter + math.floor(shorter * length_ratio))), _MAX_EDITS)
-
-    return range(largest_budget(math.ceil(length / length_ratio)), largest_budget(length) + 1)
+    shortest, longest = partner_lengths(length, share)[0], min(length, shortest_long_name(share) - 1)
+    return range(largest_budget(shortest, share), largest_budget(longest, share) + 1)
 
 
 def _signatures(codes: np.ndarray, budgets: range, kept: int) -> np.ndarray:
@@ -86,7 +108,7 @@ def _signatures(codes: np.ndarray, budgets: range, kept: int) -> np.ndarray:
     alphabet = np.flatnonzero(np.bincount(codes.ravel()))
     ranks = np.array([_RANK_BY_FREQUENCY.get(code, code) for code in alphabet.tolist()])
     choices = {edits: _kept_characters(ranks, edits, kept) for edits in budgets}
-    seeds = np.concatenate([edits * _MAX_CHOICES + 1 + np.arange(keeps.shape[1]) for edits, keeps in choices.items()])
+    seeds = np.concatenate([(edits << 32) + 1 + np.arange(keeps.shape[1]) for edits, keeps in choices.items()])
     is_kept = np.hstack(list(choices.values()))
 
     hashes = seeds.astype(np.uint64) * _GOLDEN_RATIO
@@ -97,10 +119,6 @@ def _signatures(codes: np.ndarray, budgets: range, kept: int) -> np.ndarray:
 
 def _kept_characters(ranks: np.ndarray, edits: int, kept: int) -> np.ndarray:
     """One row per character and one column per choice of classes, true where the choice keeps the character."""
-    if edits == _MAX_EDITS:
-        return np.zeros((len(ranks), 1), bool)
-    while math.comb(edits + kept, kept) > _MAX_CHOICES:
-        kept -= 1
     classes = edits + kept
     choices = np.array(list(itertools.combinations(range(classes), kept)))
     turn = ranks % (2 * classes)

@@ -5,13 +5,16 @@ signatures, those that meet are filtered by length and letter counts inside the
 Records come back in at the end, so a name that many records share is still compared once.
 """
 
+import functools
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffweave.functions.signatures import edit_share, name_sketch
+from staffweave.functions.segments import MAX_SLACK, with_segment_sketches
+from staffweave.functions.signatures import edit_share, name_sketch, partner_lengths, shortest_long_name
 from staffweave.functions.similarity import similarity
 from staffweave.operators.skew import TILE_ROWS, HotKeys, hot_keys, tiled_join
 from staffweave.storage import materialize
@@ -19,6 +22,8 @@ from staffweave.storage import materialize
 _PROBES_PER_TILE = 20
 _SIGNATURES_PER_TASK = 2_000_000
 
+_Sign = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -94,38 +99,48 @@ class _NameJoin:
         return found.select("record_1", "record_2", "score")
 
     def _candidates(self, distinct: list[DataFrame]) -> DataFrame:
-        signed = [self._signed(names) for names in distinct]
-        hot = [self._hot_signatures(names) for names in distinct]
-        columns = signed[0].columns[1:]
-        # Spark's size estimate does not see the explosion into signatures, so it must not choose a broadcast.
-        firsts = signed[0].toDF("signature", *(f"{column}_1" for column in columns)).hint("merge")
-        seconds = signed[-1].toDF("signature", *(f"{column}_2" for column in columns))
-        met = tiled_join(
-            firsts,
-            seconds,
-            "signature",
-            hot=(hot[0], hot[-1]),
-            tile_rows=self.tuning.signatures_per_tile,
-            min_tasks=self._expected_signatures() // _SIGNATURES_PER_TASK,
-        )
+        """Pairs with a short name meet by classes of characters, and pairs of long names by segments."""
+        share = edit_share(self.threshold)
+        long_from = shortest_long_name(share)
+        near_short = [names.where(F.length("name") < partner_lengths(long_from - 1, share).stop) for names in distinct]
+        long = [names.where(F.length("name") >= long_from) for names in distinct]
+        offer, probe = (functools.partial(self._signed_by_segments, probing=probing) for probing in (False, True))
+        tasks = self._expected_signatures() // _SIGNATURES_PER_TASK
+        by_classes = self._meetings([(names, self._signed_by_classes) for names in near_short], tasks)
+        met = by_classes.union(self._meetings([(long[0], offer), (long[-1], probe)], tasks))
+
         fewest_edits = F.expr("greatest(bit_count(low_1 ^ low_2) + bit_count(high_1 ^ high_2), abs(size_1 - size_2))")
-        plausible = met.where(fewest_edits <= F.expr("size_1 + size_2") * edit_share(self.threshold))
+        plausible = met.where(fewest_edits <= F.expr("size_1 + size_2") * share)
         if self.is_self_join:
             plausible = plausible.where("name_1 < name_2")
         # An equals sign would make the block a second sort key, which rules out radix sort and doubles the time.
         same_block = plausible.where("block_1 <= block_2 AND block_1 >= block_2")
         return same_block.selectExpr("block_1 AS block", "name_1", "name_2").distinct()
 
-    def _signed(self, names: DataFrame) -> DataFrame:
+    def _meetings(self, sides: list[tuple[DataFrame, _Sign]], min_tasks: int) -> DataFrame:
+        signed = [sign(names) for names, sign in sides]
+        hot = [self._hot_signatures(names, sign) for names, sign in sides]
+        columns = signed[0].columns[1:]
+        # Spark's size estimate does not see the explosion into signatures, so it must not choose a broadcast.
+        firsts = signed[0].toDF("signature", *(f"{column}_1" for column in columns)).hint("merge")
+        seconds = signed[-1].toDF("signature", *(f"{column}_2" for column in columns))
+        tile_rows = self.tuning.signatures_per_tile
+        return tiled_join(firsts, seconds, "signature", hot=(hot[0], hot[-1]), tile_rows=tile_rows, min_tasks=min_tasks)
+
+    def _signed_by_classes(self, names: DataFrame) -> DataFrame:
+        return _one_row_per_signature(names.withColumn("sketch", name_sketch("name", self._kept(), self.threshold)))
+
+    def _signed_by_segments(self, names: DataFrame, probing: bool) -> DataFrame:
+        with_slack = names.withColumn("slack", F.least(self._kept(), F.lit(MAX_SLACK)))
+        return _one_row_per_signature(with_segment_sketches(with_slack, self.threshold, probing=probing))
+
+    def _kept(self) -> Column:
         kept_by_block = {block: self._kept_classes(block) for block in self.large_blocks[0]}
         kept = F.lit(1)
         for classes in sorted(set(kept_by_block.values()) - {1}):
             blocks = [block for block in kept_by_block if kept_by_block[block] == classes]
             kept = F.when(F.col("block").isin(blocks), classes).otherwise(kept)
-        sketched = names.withColumns({"size": F.length("name"), "sketch": name_sketch("name", kept, self.threshold)})
-        return sketched.selectExpr(
-            "block", "name", "size", "sketch.low", "sketch.high", "explode_outer(sketch.signatures) AS signature"
-        ).selectExpr("xxhash64(block, signature) AS signature", "block", "name", "size", "low", "high")
+        return kept
 
     def _kept_classes(self, block) -> int:
         """Comparisons grow with the product of the two sides and signatures with their sum; the ratio decides."""
@@ -142,17 +157,24 @@ class _NameJoin:
             for edits in (3, 4)
         )
 
-    def _hot_signatures(self, names: DataFrame) -> HotKeys:
+    def _hot_signatures(self, names: DataFrame, sign: _Sign) -> HotKeys:
         tile_rows = self.tuning.signatures_per_tile
         if self._largest_block() < 2 * tile_rows:
             return {}
         fraction = min(1.0, _PROBES_PER_TILE / tile_rows)
-        found = hot_keys(self._signed(names.sample(fraction, seed=0)), "signature", math.ceil(tile_rows * fraction))
+        found = hot_keys(sign(names.sample(fraction, seed=0)), "signature", math.ceil(tile_rows * fraction))
         return {signature: math.ceil(rows / fraction) for signature, rows in found.items()}
 
     def _largest_block(self) -> int:
         return max((rows for side in self.large_blocks for rows in side.values()), default=0)
 
 
+def _one_row_per_signature(sketched: DataFrame) -> DataFrame:
+    exploded = sketched.withColumn("size", F.length("name")).selectExpr(
+        "block", "name", "size", "sketch.low", "sketch.high", "explode_outer(sketch.signatures) AS signature"
+    )
+    return exploded.selectExpr("xxhash64(block, signature) AS signature", "block", "name", "size", "low", "high")
+
+
 def _name_key(name: str) -> Column:
     return F.struct("block", F.col(name).alias("name"))

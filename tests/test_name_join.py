@@ -3,8 +3,11 @@
 import itertools
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from staffweave.functions.segments import with_segment_sketches
 from staffweave.operators.name_join import Tuning, similar_names, similar_records
 from tests.support import assert_same_rows, rows_of, similarity_by_table, table
 
@@ -73,6 +76,44 @@ def test_names_that_use_up_their_whole_budget_of_edits_are_found(spark):
     assert rows_of(found, "block") == [(block,) for block in range(3_000)]
 
 
+def segment_meetings(spark, offering, probing, slack: int):
+    """The numbers of two names, once for every key that they share."""
+
+    def keys(names, number: str, is_probing: bool):
+        rows = table(spark, f"{number} int, name string", enumerate(names)).withColumn("slack", F.lit(slack))
+        sketched = with_segment_sketches(rows, 88, probing=is_probing)
+        return sketched.select(number, F.explode("sketch.signatures").alias("key"))
+
+    return keys(offering, "one", False).hint("merge").join(keys(probing, "other", True), "key")
+
+
+@pytest.mark.parametrize(("slack", "pairs"), [(1, 2000), (2, 500), (3, 60)])
+def test_long_names_meet_however_their_edits_are_spread(spark, slack, pairs):
+    chance, offering, probing = random.Random(slack), [], []
+    for number in range(pairs):
+        shared = chance.choices("abcdefghijklmnopqrstuvwxyz é", k=chance.randrange(33, 90))
+        edits = len(shared) * 3 // 11
+        evenly = [edit * len(shared) // edits + chance.randrange(3) for edit in range(edits)]
+        bunched = [min(edit * chance.choice([1, 2, 3]), len(shared)) for edit in range(edits)]
+        pair = list(shared), list(shared)
+        for at in sorted(chance.choice([evenly, bunched, [len(shared) - at for at in bunched]]), reverse=True):
+            pair[chance.random() < number % 3 / 2].insert(at, chance.choice("0123456789"))
+        offering.append("".join(pair[0]))
+        probing.append("".join(pair[1]))
+    assert segment_meetings(
+        spark, offering, probing, slack
+    ).where("one = other").select("one").distinct().count() == pairs
+
+
+@pytest.mark.parametrize("length", [40, 60, 100])
+def test_long_strangers_rarely_meet_in_a_crowded_block(spark, small_dir, length):
+    people = pq.read_table(f"{small_dir}/hris_rows.parquet", columns=["first_name", "last_name"])
+    words = " ".join(name for column in people for name in column.drop_null().to_pylist()).lower().split()
+    chance = random.Random(length)
+    offering, probing = ([" ".join(chance.choices(words, k=40))[:length] for _ in range(200)] for _ in range(2))
+    assert segment_meetings(spark, offering, probing, slack=2).count() < 0.01 * 200 * 200
+
+
 def test_a_score_of_exactly_the_threshold_counts(spark):
     names = table(spark, "block int, name string", [(0, "abcdefghijk"), (0, "abcxdefyghizjk")])
     assert rows_of(similar_names(names, threshold=88)) == [(0, "abcdefghijk", "abcxdefyghizjk", 88.0)]
