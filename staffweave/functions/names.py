@@ -1,12 +1,18 @@
 """Spelling of person names."""
 
+import unicodedata
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from staffweave.functions.columns import ColumnOrName, as_column, reusable
 from staffweave.functions.text import SPACE, squeezed
+from staffweave.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Particles of family names, which are written in lower case.
 PARTICLES = ("van", "der", "de", "da", "di", "la", "le", "du", "von", "den")
@@ -16,14 +22,10 @@ _PLAIN_WORD = rf"(?i)\A(?!mc|(?:{'|'.join(PARTICLES)})\z)[a-z]+\z"
 
 
 def composed(text: ColumnOrName) -> Column:
-    """The text in Unicode NFC.
-
-    Spark has no function for this, but it ships with ICU, whose normalizer `reflect` can call without leaving
-    the JVM. Spark accepts `reflect` in projections and filters, not in join conditions or inside aggregates.
-    """
+    """The text in Unicode NFC. Spark has no function for this, so texts beyond ASCII go to Python."""
     text = as_column(text)
-    normalized = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    return F.when(F.octet_length(text) > F.length(text), normalized).otherwise(text)
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
+    return F.coalesce(F.arrow_udf(_in_nfc, StringType())(beyond_ascii), text)
 
 
 @reusable
@@ -40,6 +42,12 @@ def display_name(first: ColumnOrName = "first_name", last: ColumnOrName = "last_
     return F.concat_ws(" ", first, last)
 
 
+def _in_nfc(texts: pa.Array) -> pa.Array:
+    spellings = texts.dictionary_encode()
+    normalized = [unicodedata.normalize("NFC", spelling) for spelling in spellings.dictionary.to_pylist()]
+    return pa.array(normalized, texts.type).take(spellings.indices)
+
+
 def _each_piece(text: Column, separator: str, recase: Callable[[Column], Column]) -> Column:
     return F.array_join(F.transform(F.split(text, separator), recase), separator)
 

@@ -1,41 +1,67 @@
 """Similarity of two texts by insertions and deletions, which Spark's `levenshtein` does not give."""
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from staffweave.functions.columns import ColumnOrName
+from staffweave.functions.columns import ColumnOrName, as_column
+from staffweave.functions.signatures import code_points
 from staffweave.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-
-def common_subsequence_length(left: str, right: str) -> int:
-    """Length of the longest common subsequence, with one bit per position of `left` (Hyyrö, 2004)."""
-    if left == right:
-        return len(left)
-    positions: dict[str, int] = {}
-    for index, char in enumerate(left):
-        positions[char] = positions.get(char, 0) | 1 << index
-    everything = unmatched = (1 << len(left)) - 1
-    for char in right:
-        hits = unmatched & positions.get(char, 0)
-        unmatched = (unmatched + hits | unmatched - hits) & everything
-    return len(left) - unmatched.bit_count()
-
-
-def _common_subsequence_lengths(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-    pairs = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
-    return pa.array([None if None in pair else common_subsequence_length(*pair) for pair in pairs], pa.int32())
+_CODE_POINTS_AT_ONCE = 1 << 20
+_BEYOND_UNICODE = 0x110000
 
 
 def similarity(left: ColumnOrName, right: ColumnOrName, *, evaluate_once: bool = False) -> Column:
     """From 0 to 100: the share of both texts' code points that belongs to their longest common subsequence.
 
-    Case matters. Null if either text is null or both are empty. `evaluate_once` stops the optimizer from copying
-    the computation into a later filter on the score.
+    Case matters. Null if either text is null or both are empty. Only texts that differ leave the JVM.
+    `evaluate_once` stops the optimizer from copying the computation into a later filter on the score.
     """
-    lengths = F.arrow_udf(_common_subsequence_lengths, IntegerType())
-    common = (lengths.asNondeterministic() if evaluate_once else lengths)(left, right)
+    left, right = as_column(left), as_column(right)
+    lengths = F.arrow_udf(common_subsequence_lengths, IntegerType())
+    differing = (F.when(left != right, text).otherwise("") for text in (left, right))
+    computed = (lengths.asNondeterministic() if evaluate_once else lengths)(*differing)
+    common = F.when(left == right, F.length(left)).otherwise(computed)
     return F.try_divide(common * 200.0, F.length(left) + F.length(right))
+
+
+def common_subsequence_lengths(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    """The length of each pair's longest common subsequence. Pairs of about one size are computed together."""
+    sizes = np.maximum(pc.utf8_length(lefts), pc.utf8_length(rights))
+    widths, common = 2 ** np.frexp(sizes - 1)[1], np.zeros(len(sizes), np.int32)
+    for width in np.unique(widths[sizes > 0]).tolist():
+        alike = np.flatnonzero((widths == width) & (sizes > 0))
+        for rows in np.array_split(alike, min(len(alike), 1 + len(alike) * width // _CODE_POINTS_AT_ONCE)):
+            common[rows] = _bit_parallel(_padded(lefts.take(rows), 0), _padded(rights.take(rows), 1))
+    return pa.array(common)
+
+
+def _padded(texts: pa.Array, filler: int) -> np.ndarray:
+    """One row of code points per text, filled up to a multiple of eight with a value that no text holds."""
+    sizes = pc.utf8_length(texts).to_numpy()
+    codes = np.full((len(texts), -(-sizes.max() // 8) * 8), _BEYOND_UNICODE + filler, np.uint32)
+    codes[np.arange(codes.shape[1]) < sizes[:, None]] = code_points(texts)
+    return codes
+
+
+def _bit_parallel(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """One bit per position on the left, in as many words as it takes, and one step per position (Hyyrö, 2004)."""
+    pairs, width = lefts.shape
+    equal = np.zeros((pairs, -(-width // 64)), np.uint64)
+    unmatched = ~equal.T.copy()
+    for characters in rights.T:
+        packed = np.packbits(lefts == characters[:, None], bitorder="little")
+        equal.view(np.uint8)[:, : width // 8] = packed.reshape(pairs, width // 8)
+        carry = np.zeros(pairs, bool)
+        for word, is_equal in zip(unmatched, equal.T, strict=True):
+            hits = word & is_equal
+            total = word + hits + carry
+            carry = (total < word) | (carry & (total == word))
+            word[:] = total | (word ^ hits)
+    return np.bitwise_count(~unmatched).sum(axis=0)

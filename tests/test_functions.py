@@ -1,12 +1,13 @@
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staffweave.functions import codes, dates, ids, money, names, text
-from staffweave.functions.similarity import common_subsequence_length, similarity
+from staffweave.functions.similarity import common_subsequence_lengths, similarity
 from staffweave.rules import RATES_TO_USD
 from tests.support import evaluate, similarity_by_table
 
@@ -147,6 +148,10 @@ def test_similarity_counts_insertions_and_deletions_in_code_points(check):
     check(similarity(F.col("x.a"), F.col("x.b")), cases, "struct<a: string, b: string>")
 
 
-@given(st.text("abcé ", min_size=1, max_size=90), st.text("abcé ", max_size=90))
-def test_bit_parallel_subsequence_equals_the_textbook_table(left, right):
-    assert 200 * common_subsequence_length(left, right) / (len(left) + len(right)) == similarity_by_table(left, right)
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.tuples(st.text("abé𠚰 ", min_size=1), st.text("abé𠚰 "), st.sampled_from([1, 1, 9, 33])), max_size=6))
+def test_bit_parallel_subsequence_equals_the_textbook_table(cases):
+    pairs = [((left * times)[:200], (right * times)[:200]) for left, right, times in cases] + [("a" * 129, "a" * 140)]
+    lengths = common_subsequence_lengths(*map(pa.array, zip(*pairs, strict=True))).to_pylist()
+    for (left, right), common in zip(pairs, lengths, strict=True):
+        assert 200 * common / (len(left) + len(right)) == similarity_by_table(left, right)

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from staffweave.jobs.catalog import all_jobs
+from staffweave.jobs.exports import Exports
 from staffweave.plans import reports
 from tests.support import executed_plan, rows_of, table
 
@@ -13,10 +14,19 @@ JOBS = all_jobs()
 
 
 def test_cleaning_stays_in_the_jvm_and_does_not_shuffle(spark, tiny_dir):
-    for job in ("standardize_names", "map_departments", "parse_dates", "namespace_ids", "annual_salary_usd"):
+    for job in ("map_departments", "parse_dates", "namespace_ids", "annual_salary_usd"):
         assert not re.search("Python|Exchange|Join", executed_plan(JOBS[job](spark, tiny_dir))), job
 
 
+def test_names_leave_the_jvm_only_in_arrow_batches_and_do_not_shuffle(spark, tiny_dir):
+    steps = re.findall(r"\w*Python|Exchange|Join", executed_plan(JOBS["standardize_names"](spark, tiny_dir)))
+    assert set(steps) == {"ArrowEvalPython"}
+
+
+def test_filters_reach_the_scan_when_names_are_selected(spark, tiny_dir):
+    assert "IsNotNull(country)" in executed_plan(Exports(spark, tiny_dir).workforce().select("first_name", "last_name"))
+
+
 def test_a_headcount_reads_only_what_decides_it_and_reduces_before_each_shuffle(spark, tiny_dir):
     plan = executed_plan(JOBS["headcount_by_department"](spark, tiny_dir))
     assert not re.search("first_name|hire_date|manager_id|base_salary|plan_type", plan)
