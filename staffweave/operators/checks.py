@@ -14,7 +14,7 @@ from staffweave.functions.columns import named
 from staffweave.functions.dates import moment, parse_timestamp
 from staffweave.functions.text import matches_whole
 from staffweave.operators.rows import stacked
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import salted_lookup
 
 PASS = "PASS"
 FAIL = "FAIL"
@@ -135,7 +135,7 @@ class Checks:
             return F.struct(F.lit(check.name).alias("check"), named(check.column).cast("string").alias("value"))
 
         parts = [
-            lookup(
+            salted_lookup(
                 self._frame.withColumn("_value", named(check.column)),
                 check.bad_values.selectExpr("value AS _value"),
                 "_value",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.operators.sequences import LONG_SEQUENCE, along, max_before
-from staffweave.operators.skew import HOT_ROWS, lookup, salted_lookup
+from staffweave.operators.skew import HOT_ROWS, HotKeys, hot_keys, salted_lookup
 from staffweave.storage import materialize, materialize_measured
 
 
@@ -15,23 +15,25 @@ class Hierarchy:
 
     Lines are followed by pointer jumping: in pass k every node learns who is 2^k steps ahead of it, so depth d
     takes log d joins and no pair of node and ancestor is ever listed. Only nodes with children take part. The
-    table is read several times, so pass a stored one.
+    table is read several times, so pass a stored one. The column `label` of a line's top travels along with it.
     """
 
-    def __init__(self, links: DataFrame):
+    def __init__(self, links: DataFrame, label: str = "parent"):
         self._links = links
+        self._label = label
 
     def tops(self) -> DataFrame:
-        """The links with `top`, `depth` and `in_cycle`.
+        """The links with `top`, `top_label`, `depth` and `in_cycle`.
 
         `top` is the last node of the line and `depth` the number of steps to it. For a line that runs into a
-        cycle, `top` is the cycle's smallest node and `depth` is null.
+        cycle, `top` is the cycle's smallest node, and `depth` and `top_label` are null.
         """
-        parents = self._jumps[-1].selectExpr("node AS parent", "ahead", "steps", "cycle")
-        placed = salted_lookup(self._links, parents, "parent")
+        parents = self._jumps[-1].selectExpr("node AS parent", "ahead", "ahead_label", "steps", "cycle")
+        placed = salted_lookup(self._links, parents, "parent", hot=self._hot_parents)
         return placed.join(self._cycles.select("node", "position"), "node", "left").selectExpr(
             *self._links.columns,
             "coalesce(cycle, ahead, node) AS top",
+            f"CASE WHEN cycle IS NULL THEN if(ahead IS NULL, {self._label}, ahead_label) END AS top_label",
             "CASE WHEN cycle IS NULL THEN coalesce(steps + 1, 0) END AS depth",
             "position IS NOT NULL AS in_cycle",
         )
@@ -68,6 +70,10 @@ class Hierarchy:
         in_trees = nodes.where("cycle IS NULL").select(columns)
         return in_trees.union(_totals_in_cycles(nodes).select(columns)).where("descendants > 0")
 
+    @cached_property
+    def _hot_parents(self) -> HotKeys:
+        return hot_keys(self._links, "parent")
+
     @cached_property
     def _jumps(self) -> list[DataFrame]:
         """Per pass and node: who is `ahead` after how many `steps`, and the `lowest` node passed on the way.
@@ -75,11 +81,13 @@ class Hierarchy:
         A line has `ended`, or knows its `cycle`, or needs another pass. When two consecutive stretches have the
         same lowest node, that node lies on a cycle which they cover between them, so it is the cycle's smallest.
         """
-        links = self._links.select("node", "parent")
+        links = self._links.selectExpr("node", "parent", f"{self._label} AS label")
         inner = links.join(links.selectExpr("parent AS node").distinct(), "node", "left_semi")
-        state = lookup(inner, links.selectExpr("node AS parent", "node AS known"), "parent").selectExpr(
+        parents = links.selectExpr("node AS parent", "node AS known", "label AS known_label")
+        state = salted_lookup(inner, parents, "parent", hot=self._hot_parents).selectExpr(
             "node",
             "coalesce(known, node) AS ahead",
+            "if(known IS NULL, label, known_label) AS ahead_label",
             "if(known IS NULL, 0L, 1L) AS steps",
             "known AS lowest",
             "1L AS steps_to_lowest",
@@ -101,6 +109,7 @@ class Hierarchy:
             state = onward.selectExpr(
                 "node",
                 "next.ahead",
+                "next.ahead_label",
                 "steps + next.steps AS steps",
                 "least(lowest, next.lowest) AS lowest",
                 "if(next.lowest < lowest, steps + next.steps_to_lowest, steps_to_lowest) AS steps_to_lowest",
@@ -144,7 +153,7 @@ def _totals_in_cycles(nodes: DataFrame) -> DataFrame:
     slices = F.floor(F.col("position") / LONG_SEQUENCE)
     ordered = along(members, "cycle", "position", slices, reach_from_ahead=max_before("reach"))
     # Whoever joins the cycle ahead of a member has to go past the smallest node and on to come back to it.
-    return lookup(ordered, cycles, "cycle").selectExpr(
+    return salted_lookup(ordered, cycles, "cycle", hot=hot_keys(members, "cycle")).selectExpr(
         "node",
         "children",
         "everyone - 1 AS descendants",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.operators.sequences import along, sum_before
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import hot_keys, salted_lookup
 
 # Slices are a thousandth of their values wide, so all doubles fit in 1.5 million of them.
 _SLICES_PER_LOG_UNIT = 1_000
@@ -25,7 +25,8 @@ def exact_quantiles(counts: DataFrame, group: str, value: str, probabilities: Ma
     number = F.col(value)
     slices = F.floor(F.signum(number) * F.least(F.log1p(F.abs(number)), F.lit(1e3)) * _SLICES_PER_LOG_UNIT)
     ranked = along(counts, group, value, slices, below=sum_before("rows"))
-    sized = lookup(ranked, counts.groupBy(group).agg(F.sum("rows").alias("size")), group)
+    sizes = counts.groupBy(group).agg(F.sum("rows").alias("size"))
+    sized = salted_lookup(ranked, sizes, group, hot=hot_keys(counts, group))
 
     def at(rank: Column) -> Column:
         return F.max(F.when((F.col("below") <= rank) & (rank < F.col("below") + F.col("rows")), number))

@@ -40,14 +40,16 @@ def review_cases(pairs: DataFrame) -> DataFrame:
     """Bundle pairs for review into cases, with one row per employee. Pairs with a null id are left out."""
     ids = ["record_1_id", "record_2_id"]
     pairs = materialize(pairs.select(*ids, "similarity_score")).dropna(subset=ids)
+    members = connected_components(pairs.select(*ids)).toDF("employee_id", "case_id")
     people = (
         pairs.select(F.explode(F.array(*ids)).alias("employee_id"), "similarity_score")
         .groupBy("employee_id")
         .agg(F.count("*").alias("own_pairs"), F.max("similarity_score").alias("best_score"))
-        .join(connected_components(pairs.select(*ids)).toDF("employee_id", "case_id"), "employee_id")
+        .join(members, "employee_id")
     )
     cases = people.groupBy("case_id").agg(F.count("*").alias("case_size"), F.expr("sum(own_pairs) DIV 2 AS case_pairs"))
-    return lookup(people, cases, "case_id").select("employee_id", "case_id", "case_size", "case_pairs", "best_score")
+    sized = salted_lookup(people, cases, "case_id", hot=hot_keys(members, "case_id"))
+    return sized.select("employee_id", "case_id", "case_size", "case_pairs", "best_score")
 
 
 def confirmed_persons(reviews: DataFrame, personnel: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def confirmed_persons(reviews: DataFrame, personnel: DataFrame) -> DataFrame:
         links = lookup(links, ids, row_no, "inner")
 
     merged = connected_components(links.select(*REVIEW_POINTERS)).toDF("employee_id", "person_id")
-    sized = lookup(merged, merged.groupBy("person_id").count(), "person_id")
+    sized = salted_lookup(merged, merged.groupBy("person_id").count(), "person_id")
     everyone = where_present(personnel.select("employee_id"), "employee_id").distinct()
     return everyone.join(sized, "employee_id", "left").selectExpr(
         "employee_id", "coalesce(person_id, employee_id) AS person_id", "coalesce(count, 1) AS person_ids"

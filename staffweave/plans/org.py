@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.operators.hierarchy import Hierarchy
-from staffweave.operators.skew import lookup
+from staffweave.operators.skew import hot_keys, salted_lookup
 from staffweave.storage import materialize
 
 
 def reporting_lines(roster: DataFrame) -> DataFrame:
     """Where each employee's line ends: `complete`, `broken` at an unknown manager, `in_cycle` or `under_cycle`."""
     links = materialize(roster.selectExpr("employee_id AS node", "manager_id AS parent"))
-    chiefs = links.where("parent IS NULL").selectExpr("node AS top", "true AS is_chief")
     status = (
         F.when(F.col("in_cycle"), "in_cycle")
         .when(F.col("depth").isNull(), "under_cycle")
-        .when(F.col("is_chief"), "complete")
+        .when(F.col("top_label").isNull(), "complete")
         .otherwise("broken")
     )
-    lines = lookup(Hierarchy(links).tops(), chiefs, "top").withColumn("status", status)
+    lines = Hierarchy(links, label="parent").tops().withColumn("status", status)
     return lines.selectExpr(
         "node AS employee_id", "parent AS manager_id", "status", "top AS top_id", "int(depth) AS depth"
     )
@@ -43,17 +42,16 @@ def proposed_managers(golden: DataFrame, roster: DataFrame) -> DataFrame:
 
     Only the people who dropped out are searched: a line among them ends where it reaches a golden employee.
     """
-    golden = materialize(golden.select("employee_id", "manager_id"))
+    golden, roster = (materialize(people.select("employee_id", "manager_id")) for people in (golden, roster))
     survivors = golden.selectExpr("employee_id AS manager_id", "employee_id AS survivor").dropna()
-    dropped = roster.select("employee_id", "manager_id").join(golden, "employee_id", "left_anti")
-    links = materialize(lookup(dropped, survivors, "manager_id").toDF("node", "parent", "survivor"))
-
-    lines = Hierarchy(links.drop("survivor")).tops()
-    exits = lookup(lines, links.selectExpr("node AS top", "survivor"), "top").selectExpr(
-        "node AS manager_id", "survivor", "int(depth + 1) AS steps"
-    )
-    stranded = lookup(golden.where("manager_id IS NOT NULL"), survivors, "manager_id", "left_anti")
-    return stranded.join(exits, "manager_id", "left").selectExpr(
+    dropped = roster.join(golden, "employee_id", "left_anti")
+    links = salted_lookup(dropped, survivors, "manager_id", hot=hot_keys(roster, "manager_id"))
+
+    lines = Hierarchy(materialize(links.toDF("node", "parent", "survivor")), label="survivor").tops()
+    exits = lines.selectExpr("node AS manager_id", "top_label AS survivor", "int(depth + 1) AS steps")
+    superiors = exits.union(survivors.withColumn("steps", F.lit(0)))
+    managed = salted_lookup(golden.where("manager_id IS NOT NULL"), superiors, "manager_id")
+    return managed.where("NOT steps <=> 0").selectExpr(
         "employee_id",
         "manager_id",
         "nullif(survivor, employee_id) AS proposed_manager_id",

@@ -12,7 +12,6 @@ from staffweave.functions.ids import first_digits
 from staffweave.functions.text import or_unknown
 from staffweave.operators.quantiles import exact_quantiles, value_counts
 from staffweave.operators.rows import stacked
-from staffweave.operators.skew import lookup
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
 from staffweave.storage import Folder, materialize, materialize_measured
@@ -62,8 +61,9 @@ def salary_boxes(employees: DataFrame) -> DataFrame:
     quartiles = exact_quantiles(counts, "employment_type", "salary", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     salary, reach = F.col("salary"), F.expr("q3 - q1") * WHISKER_REACH
     too_low, too_high = salary < F.col("q1") - reach, salary > F.col("q3") + reach
+    # Cleaning leaves three employment types, so there are at most three rows of quartiles.
     return (
-        lookup(counts, quartiles, "employment_type")
+        counts.join(F.broadcast(quartiles), "employment_type")
         .groupBy("employment_type", F.col("size").alias("employees"), "q1", "median", "q3")
         .agg(
             F.least(F.min(F.when(~too_low, salary)), "q1").alias("whisker_low"),

@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from staffweave.operators import skew
+from staffweave.operators.checks import Checks
 from staffweave.operators.pick import first_per_key, last_per_key
 from staffweave.operators.quantiles import exact_quantiles, value_counts
 from staffweave.operators.sequences import along, following, max_before, previous, slices_of_long_keys, sum_before
 from staffweave.operators.skew import hot_keys, lookup, salted_lookup, tiled_join
+from staffweave.plans import org
 from staffweave.session import session_settings
 from tests.support import assert_same_rows, executed_plan, rows_of, table
 
@@ -123,3 +126,23 @@ def test_exact_quantiles_equal_numpy(spark):
     levels = list(probabilities.values())
     expected = [(group, len(values), *np.quantile(values, levels).tolist()) for group, values in groups.items()]
     assert_same_rows(found.collect(), expected)
+
+
+def test_a_dominant_manager_is_spread_without_broadcasts_or_adaptive_execution(spark, monkeypatch):
+    def measured_lookup(*arguments):
+        joined = lookup(*arguments)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        if sum(sizes) > 30_000:
+            largest_shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    largest_shares = []
+    monkeypatch.setattr(skew, "lookup", measured_lookup)
+    manager = "CASE WHEN id = 1 THEN 0 WHEN id BETWEEN 2 AND 60000 THEN 1 WHEN id > 60000 THEN id - 50000 END"
+    roster = spark.range(100_000).selectExpr("string(id) AS employee_id", f"string({manager}) AS manager_id")
+    golden = roster.where("employee_id != '1'")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(org.reporting_lines(roster).groupBy("status", "top_id").count()) == [("complete", "0", 100_000)]
+        assert org.proposed_managers(golden, roster).where("proposed_manager_id = '0'").count() == 59_999
+        assert Checks(golden).foreign_key("manager_id", "employee_id").violations("employee_id").count() == 59_999
+    assert len(largest_shares) >= 4 and max(largest_shares) < 0.42
