@@ -15,14 +15,12 @@ from staffweave.model import EMAIL_MATCH, EXACT_ID, SINGLE_SOURCE, SOURCES
 from staffweave.operators.pick import first_per_key
 from staffweave.operators.skew import lookup, salted_lookup
 
-MAX_SYSTEMS = 100
-
 
 @reusable
-def source_rank(priority: tuple[str, ...] = SOURCES) -> Column:
-    """The position of a row's `source_system` in `priority`. Unlisted systems come last."""
+def source_rank(priority: tuple[str, ...] = SOURCES, source_col: str = "source_system") -> Column:
+    """The position of a row's source in `priority`. Unlisted systems come last."""
     ranks = {system: priority.index(system) for system in priority}
-    return F.coalesce(mapped("source_system", ranks, "int"), F.lit(len(priority)))
+    return F.coalesce(mapped(source_col, ranks, "int"), F.lit(len(priority)))
 
 
 def id_method(rows: Column) -> Column:
@@ -30,12 +28,12 @@ def id_method(rows: Column) -> Column:
     return F.when(rows > 1, EXACT_ID).otherwise(SINGLE_SOURCE)
 
 
-def with_provenance(frame: DataFrame) -> DataFrame:
-    """Give any table tidy `source_systems`, `source_system` and `dedup_method` columns, deriving those it lacks."""
+def with_provenance(frame: DataFrame, source_col: str = "source_system") -> DataFrame:
+    """Give any table tidy `source_systems`, source and `dedup_method` columns, deriving those it lacks."""
     columns = frame.columns
-    given = next((F.col(name) for name in ("source_systems", "source_system") if name in columns), F.lit("unknown"))
+    given = next((F.col(name) for name in ("source_systems", source_col) if name in columns), F.lit("unknown"))
     pieces = F.array_remove(F.transform(F.split(given, ","), lambda piece: trimmed(piece)), "")
-    defaults = {"source_system": F.get(pieces, 0), "dedup_method": F.lit(SINGLE_SOURCE)}
+    defaults = {source_col: F.get(pieces, 0), "dedup_method": F.lit(SINGLE_SOURCE)}
     absent = {name: value for name, value in defaults.items() if name not in columns}
     return frame.withColumns({"source_systems": F.array_join(pieces, ","), **absent})
 
@@ -45,16 +43,17 @@ def dedup_by_id(
     order: Sequence[ColumnOrName] = ("row_no",),
     priority: Sequence[str] = SOURCES,
     systems: Sequence[str] | None = None,
+    source_col: str = "source_system",
 ) -> DataFrame:
-    """One row per `employee_id`: that of the most trusted source, then the first in `order`.
+    """One row per `employee_id`: that of the most trusted source in `source_col`, then the first in `order`.
 
     Adds `row_count`, sets `dedup_method` and merges the provenance of the id's rows. Null ids form one group,
     but they are not one person, so its survivor keeps its own provenance. Passing `systems` promises that the
-    provenance columns are tidy and name no other system, which saves a scan.
+    provenance columns are tidy and name no other system, which saves a second pass over the table.
     """
-    frame, systems = _prepared(frame, systems)
-    order = [source_rank(tuple(priority)), *order]
-    kept = first_per_key(frame, "employee_id", order, row_count=F.count("*"), _merged=_merged_sources(order, systems))
+    frame = frame if systems else with_provenance(frame, source_col)
+    order = [source_rank(tuple(priority), source_col), *order]
+    kept = _first_with_sources(frame, "employee_id", order, systems, row_count=F.count("*"))
     provenance = F.when(F.col("employee_id").isNotNull(), F.col("_merged")).otherwise(F.col("source_systems"))
     method = id_method(F.col("row_count"))
     return kept.withColumns({"source_systems": provenance, "dedup_method": method}).drop("_merged")
@@ -69,15 +68,8 @@ def dedup_by_email(frame: DataFrame, systems: Sequence[str] | None = None) -> Da
     """
     if "email" not in frame.columns:
         return frame
-    frame, systems = _prepared(frame, systems)
-    order = id_order()
-    kept = first_per_key(
-        frame.withColumn("_key", email_key()),
-        "_key",
-        order,
-        _shared=F.count("email") > 1,
-        _merged=_merged_sources(order, systems),
-    )
+    keyed = (frame if systems else with_provenance(frame)).withColumn("_key", email_key())
+    kept = _first_with_sources(keyed, "_key", id_order(), systems, _shared=F.count("email") > 1)
     shared = F.col("_shared")
     return kept.withColumns(
         {
@@ -132,15 +124,18 @@ def conflicts(frame: DataFrame, key: str, fields: Sequence[str], order: str = "r
     return others.groupBy(*tally.columns).agg(first_text.alias("other_value"))
 
 
-def _prepared(frame: DataFrame, systems: Sequence[str] | None) -> tuple[DataFrame, Sequence[str]]:
-    if systems is not None:
-        return frame, systems
-    frame = with_provenance(frame)
-    names = frame.select(F.explode(F.split("source_systems", ",")).alias("system")).where("system != ''")
-    found = [row.system for row in names.distinct().take(MAX_SYSTEMS + 1)]
-    if len(found) > MAX_SYSTEMS:
-        raise ValueError(f"source_systems names more than {MAX_SYSTEMS} different systems")
-    return frame, sorted(found) or SOURCES
+def _first_with_sources(
+    frame: DataFrame, key: str, order: Sequence[ColumnOrName], systems: Sequence[str] | None, **totals: Column
+) -> DataFrame:
+    """`first_per_key`, with the provenance of all the key's rows as `_merged`. It may name any number of systems."""
+    if systems:
+        return first_per_key(frame, key, order, **totals, _merged=_merged_sources(order, systems))
+    pieces = F.posexplode(F.split("source_systems", ",")).alias("position", "system")
+    mentions = frame.select(key, F.struct(*order).alias("row"), pieces).where("system != ''")
+    firsts = mentions.groupBy(key, "system").agg(F.min(F.struct("row", "position", "system")).alias("first"))
+    in_order = F.array_join(F.sort_array(F.collect_list("first"))["system"], ",")
+    merged = firsts.groupBy(key).agg(in_order.alias("_merged"))
+    return lookup(first_per_key(frame, key, order, **totals), merged, key).fillna("", ["_merged"])
 
 
 def _merged_sources(order: Sequence[ColumnOrName], systems: Sequence[str]) -> Column:

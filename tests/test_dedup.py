@@ -61,12 +61,6 @@ def test_absent_provenance_columns_are_derived(spark):
     assert rows_of(dedup.with_provenance(spark.range(1)), *columns) == [("unknown", "unknown", "single_source")]
 
 
-def test_provenance_that_is_not_a_list_of_systems_is_refused(spark):
-    rows = spark.range(200).selectExpr("'a' AS employee_id", "id AS row_no", "string(id) AS source_system")
-    with pytest.raises(ValueError, match="different systems"):
-        dedup.dedup_by_id(rows)
-
-
 def test_merging_fills_gaps_and_keeps_people_without_an_address(spark):
     people = [("AC-1", "A@x", None), ("GT-2", "a@x ", 5), (None, "a@x", 7), ("GT-3", None, 1), ("GT-4", " ", None)]
     merged = dedup.merge_by_email(table(spark, "employee_id string, email string, pay int", people), ["pay"])
@@ -92,3 +86,10 @@ def test_department_codes_match_exactly_and_names_in_any_case(spark, max_inline)
     }
     mapped = taxonomy.standardize(table(spark, "raw string, department string", zip(cases, cases)))
     assert dict(mapped.collect()) == cases
+
+
+def test_provenance_takes_any_number_of_systems_from_a_column_of_any_name(spark):
+    systems = [f"office{number}" for number in range(150)]
+    rows = table(spark, "row_no int, origin string, employee_id string", [(*row, "a") for row in enumerate(systems)])
+    merged = dedup.dedup_by_id(rows, priority=["office149"], source_col="origin")
+    assert rows_of(merged, "origin", "source_systems") == [("office149", ",".join(systems[-1:] + systems[:-1]))]
