@@ -1,4 +1,4 @@
-"""The command line: `staffweave integrate`, `staffweave run` and `staffweave jobs`."""
+"""The command line: `staffweave integrate`, `staffweave superseded`, `staffweave run` and `staffweave jobs`."""
 
 import argparse
 import inspect
@@ -13,6 +13,7 @@ from staffweave import runner
 from staffweave.jobs.catalog import all_jobs
 from staffweave.runner import ExitCode
 from staffweave.session import build_session
+from staffweave.settings import Settings
 from staffweave.storage import Folder, discard_intermediates
 
 
@@ -37,6 +38,10 @@ def _parser() -> argparse.ArgumentParser:
     integrate.add_argument("settings", help="a YAML file like examples/settings.yaml")
     integrate.set_defaults(command=_integrate)
 
+    superseded = commands.add_parser("superseded", help="list the outputs that later runs have replaced")
+    superseded.add_argument("settings", help="the settings of those runs")
+    superseded.set_defaults(command=_list_superseded)
+
     run = commands.add_parser("run", help="run one job on a folder of source tables")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--tables", required=True, help="the folder of source tables")
@@ -61,6 +66,12 @@ def _integrate(options: argparse.Namespace) -> int:
         return runner.run(spark, options.settings)
 
 
+def _list_superseded(options: argparse.Namespace) -> int:
+    for path in runner.run_folders(build_session(), Settings.load(options.settings)).superseded():
+        print(path)
+    return ExitCode.SUCCESS
+
+
 def _run_job(options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
     writes = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}

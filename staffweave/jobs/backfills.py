@@ -1,4 +1,7 @@
-"""Jobs that put a whole table through a streaming job, stopping and resuming it between batches."""
+"""Jobs that put a whole table through a streaming job, stopping and resuming it between batches.
+
+A job that was interrupted goes on where it stopped when it is called again with the same `out_dir`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +17,9 @@ _INBOX = "inbox"
 
 def stream_file_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each delivered file exactly once, and return what became of it."""
-    folder = output_folder(spark, out_dir, "file-intake")
-    intake = FileIntake(folder)
-    backfill(Exports(spark, data_dir).tables["source_files"], "file_id", folder / _INBOX, intake.start)
+    exports, folder = Exports(spark, data_dir), output_folder(spark, out_dir, "file-intake")
+    intake = FileIntake(folder, exports.rules)
+    backfill(exports.tables["source_files"], "file_id", folder / _INBOX, intake.start)
     return intake.status()
 
 

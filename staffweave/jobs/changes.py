@@ -5,14 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from staffweave.jobs.exports import Exports, output_folder
 from staffweave.model import GT_HRIS
 from staffweave.plans.changes import EmployeeStore, history
+from staffweave.plans.comparisons import feed_drift
+from staffweave.sources.tables import LATER
 
 
 def upsert_hris_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the parent company's roster, then merge later hires, updates and departures without reloading it."""
-    exports, store = Exports(spark, data_dir), EmployeeStore(output_folder(spark, out_dir, "upsert"))
-    store.initialize(exports.roster(GT_HRIS))
-    store.merge(exports.changes())
-    return store.read()
+    return _merged_store(spark, data_dir, out_dir).read()
+
+
+def reconcile_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List where the employee table kept up from the change feed has drifted from the next full export."""
+    store = _merged_store(spark, data_dir, out_dir)
+    return feed_drift(store.read(), Exports(spark, data_dir, LATER).roster(GT_HRIS), store.deciding_changes())
 
 
 def employee_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,3 +25,10 @@ def employee_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     exports = Exports(spark, data_dir)
     versions = history(exports.roster(GT_HRIS), exports.changes())
     return output_folder(spark, out_dir, "history").write_table("employee_history", versions)
+
+
+def _merged_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> EmployeeStore:
+    exports, store = Exports(spark, data_dir), EmployeeStore(output_folder(spark, out_dir, "upsert"))
+    store.initialize(exports.roster(GT_HRIS))
+    store.merge(exports.changes())
+    return store

@@ -30,10 +30,11 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> Folder:
 
 
 class Exports:
-    """The source tables in one folder, as lazy DataFrames at each stage of cleaning."""
+    """The source tables in one folder, as lazy DataFrames at each stage of cleaning. `prefix` picks another export."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, prefix: str = ""):
         self.tables = Tables(spark, data_dir)
+        self._table_of = {source: prefix + table for source, table in TABLE_OF_SOURCE.items()}
 
     @cached_property
     def rule_settings(self) -> dict:
@@ -51,13 +52,13 @@ class Exports:
         return Taxonomy(self.tables["department_aliases"])
 
     def aligned(self, source: str) -> DataFrame:
-        return align(self.tables[TABLE_OF_SOURCE[source]], source)
+        return align(self.tables[self._table_of[source]], source)
 
     def all_aligned(self) -> dict[str, DataFrame]:
         return {source: self.aligned(source) for source in TABLE_OF_SOURCE}
 
     def inputs(self) -> Inputs:
-        return Inputs.from_tables({source: self.tables[table] for source, table in TABLE_OF_SOURCE.items()})
+        return Inputs.from_tables({source: self.tables[table] for source, table in self._table_of.items()})
 
     def personnel(self) -> DataFrame:
         """The aligned but uncleaned records of both companies."""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffweave.jobs.exports import output_folder
-from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL, SOURCES
+from staffweave.jobs.exports import Exports, output_folder
+from staffweave.model import AC_HRIS, BENEFITS, EXTRA_FIELDS, GT_HRIS, PAYROLL, SOURCES
 from staffweave.sinks.review import DEAD_LETTERS
 from staffweave.sources.deliveries import Deliveries, repeated_files, warn_of_miscounts
 from staffweave.sources.tables import Tables
@@ -66,4 +66,4 @@ def _deliveries(spark: SparkSession, data_dir: str, *sources: str) -> Deliveries
 def _ingest(spark: SparkSession, data_dir: str, source: str, out_dir: str | None) -> DataFrame:
     deliveries = _deliveries(spark, data_dir, source).stored()
     (output_folder(spark, out_dir, "ingest") / source).write_csv(DEAD_LETTERS, deliveries.dead_letters())
-    return deliveries.records(source)
+    return deliveries.records(source, Exports(spark, data_dir).rules).drop(EXTRA_FIELDS)

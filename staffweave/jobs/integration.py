@@ -1,17 +1,33 @@
 """Jobs that run the integration as a whole."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staffweave.jobs.exports import Exports, output_folder
 from staffweave.model import COLUMN_TYPES, GOLDEN_COLUMNS
 from staffweave.operators.checks import QualityGateError
-from staffweave.plans.golden import id_survivors
-from staffweave.plans.integration import Inputs, MissingInputError, RunFolders, integrate, stage_golden
+from staffweave.plans.comparisons import golden_changes, restated
+from staffweave.plans.golden import extra_fields, id_survivors
+from staffweave.plans.integration import (
+    Inputs,
+    MissingInputError,
+    RunFolders,
+    integrate,
+    read_audits,
+    stage_golden,
+    stage_review_pairs,
+)
 from staffweave.plans.rejects import incomplete_rows
+from staffweave.plans.staging import Staged
+from staffweave.rules import OPEN_GATE, Rules
 from staffweave.session import concurrently
+from staffweave.sinks.golden import publish_golden
 from staffweave.sinks.review import write_rejects
+from staffweave.sources.tables import LATER
+from staffweave.streaming.intake import FileIntake
+from staffweave.streaming.queries import backfill
 
 logger = logging.getLogger(__name__)
 
@@ -35,10 +51,62 @@ def golden_employees(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Stage one cleaned, deduplicated record per employee, with pay, benefits and provenance. No gate applies."""
     exports = Exports(spark, data_dir)
     folders = RunFolders.under(output_folder(spark, out_dir, "golden"))
-    staged = exports.stored(folders.processed)
-    (employees, _), _ = concurrently(
-        spark,
-        lambda: stage_golden(id_survivors(staged, exports.rules), folders.processed, exports.rules),
+    return _golden(exports.stored(folders.processed), folders, exports.rules)
+
+
+def integration_run_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the integration on the delivered files, and return what its cleaning and deduplication lost.
+
+    The audits are written whatever the gate decides. If a source has no readable file, there are no rows.
+    """
+    exports, folders = Exports(spark, data_dir), RunFolders.under(output_folder(spark, out_dir, "integration"))
+    try:
+        inputs = Inputs.from_files(exports.tables["source_files"], exports.rules)
+        integrate(inputs, exports.taxonomy, folders, exports.rules)
+    except MissingInputError as reason:
+        logger.error("The run did not start: %s", reason)
+        return spark.createDataFrame(
+            [], "audit string, source_system string, field string, item string, row_count long"
+        )
+    except QualityGateError as reason:
+        logger.error("Nothing was published: %s", reason)
+    return read_audits(folders)
+
+
+def golden_extra_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the files as a stream, publish with an open gate, and list the published fields beyond the standard ones."""
+    exports, root = Exports(spark, data_dir), output_folder(spark, out_dir, "extra-fields")
+    intake = FileIntake(root / "intake", exports.rules)
+    backfill(exports.tables["source_files"], "file_id", root / "inbox", intake.start)
+    rules = replace(exports.rules, max_failed_checks=OPEN_GATE)
+    try:
+        return extra_fields(integrate(intake.inputs(), exports.taxonomy, RunFolders.under(root), rules))
+    except MissingInputError as reason:
+        logger.error("Nothing was published: %s", reason)
+        return spark.createDataFrame([], "employee_id string, source_system string, field string, value string")
+
+
+def golden_changes_between_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the golden table of both quarterly exports, and list who was added, removed or changed in which field."""
+    first, later = Exports(spark, data_dir), Exports(spark, data_dir, LATER)
+    root = output_folder(spark, out_dir, "two-runs")
+    folders = RunFolders.under(root / "first"), RunFolders.under(root / "later")
+    before, after = concurrently(
+        spark, lambda: first.stored(folders[0].processed), lambda: later.stored(folders[1].processed)
+    )
+
+    def published(staged: Staged, run: RunFolders) -> DataFrame:
+        return publish_golden(_golden(staged, run, first.rules), run.output)[0]
+
+    runs = lambda: published(before, folders[0]), lambda: published(restated(before, after), folders[1])
+    return golden_changes(*concurrently(spark, *runs))
+
+
+def _golden(staged: Staged, folders: RunFolders, rules: Rules) -> DataFrame:
+    by_id, pairs, _ = concurrently(
+        folders.processed.spark,
+        lambda: id_survivors(staged, rules),
+        lambda: stage_review_pairs(staged, folders.processed, rules),
         lambda: write_rejects(incomplete_rows(staged.employees), folders.rejected),
     )
-    return employees
+    return stage_golden(by_id, pairs, folders.processed)

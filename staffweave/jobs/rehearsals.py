@@ -11,14 +11,13 @@ from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL
 from staffweave.operators.checks import failed_checks
 from staffweave.operators.rows import stacked
 from staffweave.plans.integration import EMPLOYEES, RunFolders, integrate, prepare
+from staffweave.rules import OPEN_GATE
 from staffweave.session import concurrently
-from staffweave.sinks.golden import FLAT, PARTITIONED
+from staffweave.sinks.golden import FLAT, PARTITIONED, read_golden
 from staffweave.sinks.quality import QUALITY_REPORT
 from staffweave.sinks.review import DEAD_LETTERS, GHOSTS, REJECTS, REVIEW_PAIRS
 from staffweave.storage import Folder
 
-_OPEN_GATE = 15
-
 
 def integration_exit_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a run with the usual gate, one with an open gate and one without payroll, and show how each ends."""
@@ -43,7 +42,7 @@ def integration_exit_status(spark: SparkSession, data_dir: str) -> DataFrame:
     endings = concurrently(
         spark,
         lambda: rehearse("strict", usual_gate),
-        lambda: rehearse("lenient", _OPEN_GATE),
+        lambda: rehearse("lenient", OPEN_GATE),
         lambda: rehearse("no_payroll", usual_gate, payroll=(root / "never_delivered").path),
     )
     return stacked(endings)
@@ -52,7 +51,7 @@ def integration_exit_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def integration_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a restart: stop before publication, run again on the same folders, and count each output's rows."""
     exports, folders = Exports(spark, data_dir), RunFolders.under(Folder.scratch(spark, "rehearsal"))
-    run = exports.inputs(), exports.taxonomy, folders, replace(exports.rules, max_failed_checks=_OPEN_GATE)
+    run = exports.inputs(), exports.taxonomy, folders, replace(exports.rules, max_failed_checks=OPEN_GATE)
     prepare(*run)
     integrate(*run)
     return _row_counts(
@@ -64,8 +63,8 @@ def integration_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         ghosts=_rows(folders.output, GHOSTS, csv=True),
         review=_rows(folders.output, REVIEW_PAIRS, csv=True),
         quality=_rows(folders.output, QUALITY_REPORT, csv=True),
-        golden=_rows(folders.output, PARTITIONED),
-        golden_flat=_rows(folders.output, FLAT),
+        golden=_published_rows(folders.output, PARTITIONED),
+        golden_flat=_published_rows(folders.output, FLAT),
     )
 
 
@@ -75,7 +74,7 @@ def _ending(name: str, exit_code: runner.ExitCode, folders: RunFolders) -> DataF
     outputs = {
         "staged_rows": _rows(folders.processed, EMPLOYEES),
         "ghost_rows": _rows(folders.output, GHOSTS, csv=True),
-        "published_rows": _rows(folders.output, PARTITIONED),
+        "published_rows": _published_rows(folders.output, PARTITIONED),
     }
     return _row_counts(**outputs).agg(
         F.lit(name).alias("run"),
@@ -92,6 +91,10 @@ def _rows(folder: Folder, name: str, csv: bool = False) -> DataFrame:
     return (folder.read_csv if csv else folder.read_table)(name, "any_column string").select()
 
 
+def _published_rows(output: Folder, layout: str) -> DataFrame:
+    return (read_golden(output, layout) if (output / layout).exists() else output.spark.range(0)).select()
+
+
 def _row_counts(**outputs: DataFrame) -> DataFrame:
     counts = (rows.selectExpr(f"'{name}' AS output", "count(*) AS row_count") for name, rows in outputs.items())
     return stacked(counts)

@@ -48,6 +48,9 @@ TAG_COLUMNS = ("company_origin", "source_systems", "dedup_method", "implausible_
 PAY_FIELDS = ("base_salary", "currency", "pay_frequency", "bonus_target_pct", "effective_date")
 BENEFIT_FIELDS = ("plan_type", "coverage_level", "enrollment_date", "premium_employee", "premium_employer")
 
+# The map that carries a delivered record's fields beyond the standard ones.
+EXTRA_FIELDS = "extra_fields"
+
 # The standard columns of each source, after alignment.
 SOURCE_COLUMNS = {
     GT_HRIS: ("employee_id", *PERSON_FIELDS),

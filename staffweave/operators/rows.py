@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffweave.storage import file_size, input_files
+from staffweave.storage import reads_less_than
 
 # Spark gives a task at least this much of a file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -30,8 +30,5 @@ def where_present(frame: DataFrame, *columns: str) -> DataFrame:
 
 def on_all_cores(table: DataFrame, key: str) -> DataFrame:
     """Spread a table by a unique `key` if its files are too small to be split among the cores. Others stay as read."""
-    spark = table.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, input_files(table)
-    if len(files) >= cores or sum(file_size(spark, file) for file in files) >= cores * _SMALLEST_SPLIT_BYTES:
-        return table
-    return table.repartition(cores, key)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if reads_less_than(table, cores, cores * _SMALLEST_SPLIT_BYTES) else table

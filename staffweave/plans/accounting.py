@@ -27,10 +27,11 @@ def first_payroll_rows(payroll: DataFrame) -> DataFrame:
     return dedup_by_id(rows, systems=[PAYROLL]).select(*columns, "row_count", "dedup_method")
 
 
-def row_balance(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def row_balance(staged: Staged, rules: Rules = DEFAULT_RULES, pairs: DataFrame | None = None) -> DataFrame:
     """Ten counts, as `metric` and `value`, that explain every row between the sources and the golden table.
 
-    Unified rows are counted as records times enrollments per id, without joining them.
+    Unified rows are counted as records times enrollments per id, without joining them. The `pairs` for review are
+    sought unless they are given.
     """
     kind = missing_field("no_department", "no_country").otherwise("usable")
     rows = (
@@ -52,13 +53,17 @@ def row_balance(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     holders = first_usable_records(staged.employees, rules).select(
         email_key().alias("key"), "employee_id", "first_name", "last_name", "hire_date"
     )
-    golden = materialize(first_per_key(holders, "key", id_order(), holders=F.count("*")))
+    if pairs is None:
+        golden = materialize(first_per_key(holders, "key", id_order(), holders=F.count("*")))
+        pairs = same_month_matches(golden, rules)
+    else:
+        golden = holders.groupBy("key").agg(F.count("*").alias("holders"))
     by_email = golden.selectExpr(
         "sum(holders - 1) AS removed_by_email",
         "count(*) AS golden_rows",
         "count_if(holders > 1 AND key IS NOT NULL) AS duplicate_email_keys",
     )
-    by_name = same_month_matches(golden, rules).selectExpr("count(*) AS review_pairs")
+    by_name = pairs.selectExpr("count(*) AS review_pairs")
     metrics = (part.unpivot([], part.columns, "metric", "value") for part in (by_id, by_email, by_name))
     return stacked(metrics).fillna(0)
 

@@ -46,7 +46,13 @@ def alias_suggestions(personnel: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 
 def conversions(aligned: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per source and field, how many dates and salaries were absent, converted, unreadable or implausible."""
+    """Per source and field, how many dates and salaries were absent, converted, unreadable or implausible.
+
+    Fields are text. Where a file format has typed one already, the result is taken from the column `typed_<field>`.
+    """
+
+    def typed(source: str, field: str, parsed: Column) -> Column:
+        return F.col(f"typed_{field}") if f"typed_{field}" in aligned[source].columns else parsed
 
     def tally(source: str, field: str, result: str, implausible: Column) -> Column:
         return F.struct(
@@ -60,10 +66,12 @@ def conversions(aligned: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES)
         )
 
     def audit(source: str, date_field: str) -> DataFrame:
-        rows = aligned[source].withColumn("_date", parse_timestamp(date_field, rules.further_date_formats))
+        date = typed(source, date_field, parse_timestamp(date_field, rules.further_date_formats))
+        rows = aligned[source].withColumn("_date", date)
         tallies = [tally(source, date_field, "_date", is_implausible("_date", rules.as_of))]
         if source == PAYROLL:
-            rows = rows.withColumn("_salary", annual_usd(rules.rates_to_usd, parse_amount("base_salary")))
+            amount = typed(source, "base_salary", parse_amount("base_salary"))
+            rows = rows.withColumn("_salary", annual_usd(rules.rates_to_usd, amount))
             out_of_band = ~F.col("_salary").between(rules.salary_min, rules.salary_max)
             tallies.append(tally(source, "base_salary", "_salary", out_of_band))
         return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
@@ -71,6 +79,17 @@ def conversions(aligned: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES)
     return stacked(audit(source, field) for source, field in _DATE_FIELDS.items())
 
 
+def in_one_list(unmapped: DataFrame, conversion: DataFrame, dedup: DataFrame) -> DataFrame:
+    """The three audits of a run as rows of `audit`, `source_system`, `field`, `item` and `row_count`."""
+    subject = ["source_system", "field"]
+    parts = (
+        unmapped.select(F.lit("unmapped"), *subject, "value", "row_count"),
+        conversion.unpivot(subject, None, "item", "row_count").select(F.lit("conversion"), "*"),
+        dedup.selectExpr("'dedup'", "'all' AS source_system", "'all' AS field", "metric", "value"),
+    )
+    return stacked(parts).toDF("audit", *subject, "item", "row_count")
+
+
 def parsed_dates(aligned: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The date of every row of the four sources, and whether it is implausible."""
     texts = (

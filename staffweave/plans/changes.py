@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.functions.dates import hour_number
-from staffweave.model import GT_HRIS, PERSON_FIELDS
+from staffweave.model import GT_HRIS, PARENT, PERSON_FIELDS
 from staffweave.operators.pick import last_per_key
 from staffweave.operators.rows import where_present
 from staffweave.operators.sequences import LONG_SEQUENCE, along, following, previous, slices_of_long_keys, sum_before
@@ -46,23 +46,24 @@ class EmployeeStore:
     def __init__(self, folder: Folder):
         self._start = VersionedTable(folder / "start")
         self._changes = UpsertTable(folder / "changes", "employee_id", precedence=_CHANGE_ORDER)
-        self._folder = folder
+        self._set_aside = UpsertTable(folder / "set_aside", "change_id")
 
     def initialize(self, roster: DataFrame) -> None:
-        """Write the starting table."""
-        self._start.publish(roster.select("employee_id", *PERSON_FIELDS))
+        """Write the starting table, unless the store has one."""
+        if self._start.is_empty():
+            self._start.publish(roster.select("employee_id", *PERSON_FIELDS))
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Merge cleaned changes, and set aside those without an id. The cost depends on the changes alone."""
-        batch = self._changes.next_batch() if batch is None else batch
+        batch = max(self._changes.next_batch(), self._set_aside.next_batch()) if batch is None else batch
         usable = changes.where("employee_id IS NOT NULL")
         deciding = last_per_key(usable.select("employee_id", *PERSON_FIELDS, *_CHANGE), "employee_id", _CHANGE_ORDER)
-        without_id = changes.where("employee_id IS NULL")
+        without_id = changes.where("employee_id IS NULL").dropDuplicates(["change_id"])
         with cached(changes):
             concurrently(
                 changes.sparkSession,
                 lambda: self._changes.merge(deciding, batch),
-                lambda: (self._folder / "set_aside").write_table(f"batch={batch}", without_id),
+                lambda: self._set_aside.merge(without_id, batch),
             )
 
     def read(self) -> DataFrame:
@@ -73,9 +74,13 @@ class EmployeeStore:
         deciding = self._changes.read()
         return untouched.join(deciding, "employee_id", "left_anti").unionByName(_still_employed(deciding))
 
+    def deciding_changes(self) -> DataFrame:
+        """The latest merged change of each employee, also if it is a leave."""
+        return self._changes.read()
+
     def set_aside(self) -> DataFrame:
-        """The changes that could not be merged, with the `batch` that brought them."""
-        return self._folder.read_table("set_aside")
+        """The changes that could not be merged, each once."""
+        return self._set_aside.read()
 
 
 def newcomers(changes: DataFrame, roster: DataFrame) -> DataFrame:
@@ -110,5 +115,18 @@ def history(roster: DataFrame, changes: DataFrame, long_history: int = LONG_SEQU
     )
 
 
+def spells(roster: DataFrame, changes: DataFrame) -> DataFrame:
+    """When each employee was in which department, from the hire date on. Pass a stored roster of both companies.
+
+    The acquired company has no change feed, so each of its people has one spell. Those without a start are left out.
+    """
+    parent = roster.where(F.col("company_origin") == PARENT)
+    versions = history(parent, changes).join(parent.select("employee_id", "hire_date"), "employee_id", "left")
+    acquired = roster.where(F.col("company_origin") != PARENT)
+    both = versions.withColumn("company_origin", F.lit(PARENT)).unionByName(acquired, allowMissingColumns=True)
+    dated = both.withColumn("valid_from", F.coalesce("valid_from", "hire_date")).where("valid_from IS NOT NULL")
+    return dated.select("employee_id", "company_origin", "department", "valid_from", "valid_to")
+
+
 def _still_employed(deciding: DataFrame) -> DataFrame:
     return deciding.where(~is_leave()).selectExpr("employee_id", *PERSON_FIELDS, "change_id AS last_change_id")

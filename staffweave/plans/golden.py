@@ -12,7 +12,7 @@ from staffweave.functions.columns import reusable
 from staffweave.functions.ids import id_order
 from staffweave.functions.names import display_name
 from staffweave.functions.text import email_key
-from staffweave.model import BENEFITS, FUZZY_NAME, PAYROLL, PERSON_FIELDS, SINGLE_SOURCE, SOURCES
+from staffweave.model import BENEFITS, EXTRA_FIELDS, FUZZY_NAME, PAYROLL, PERSON_FIELDS, SINGLE_SOURCE, SOURCES
 from staffweave.operators.dedup import dedup_by_email, id_method, source_rank
 from staffweave.operators.pick import first_per_key
 from staffweave.operators.rows import where_present
@@ -93,6 +93,13 @@ def tag_look_alikes(survivors: DataFrame, pairs: DataFrame) -> DataFrame:
     return marked.withColumn("dedup_method", F.coalesce(method, "dedup_method")).drop("_paired")
 
 
+def extra_fields(golden: DataFrame) -> DataFrame:
+    """One row per golden employee and field beyond the standard ones, with the `source_system` that delivered it."""
+    attached = "".join(f", '{source}', {EXTRA_FIELDS}_{source}" for source in (PAYROLL, BENEFITS))
+    maps = golden.selectExpr("employee_id", f"stack(3, source_system, {EXTRA_FIELDS}{attached}) AS (source, fields)")
+    return maps.selectExpr("employee_id", "source AS source_system", "explode(fields) AS (field, value)")
+
+
 def first_usable_records(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The personnel records of the `id_survivors`, with their `id_key` as `_id`."""
     return first_per_key(usable(employees).withColumn("_id", id_key()), "_id", record_order(rules))

@@ -7,18 +7,19 @@ attempt. A run that stopped anywhere can therefore simply be started again on th
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staffweave.functions.columns import named
 from staffweave.model import AC_HRIS, BENEFITS, GOLDEN_COLUMNS, GT_HRIS, PAYROLL, SOURCES
 from staffweave.operators.checks import enforce_gate
-from staffweave.operators.rows import stacked
 from staffweave.operators.taxonomy import Taxonomy
-from staffweave.plans.golden import email_survivors, id_survivors, tag_look_alikes
+from staffweave.plans.accounting import row_balance
+from staffweave.plans.audits import conversions, in_one_list, unmapped_values
+from staffweave.plans.golden import email_survivors, id_survivors, tag_look_alikes, workforce
 from staffweave.plans.matching import same_month_matches
 from staffweave.plans.quality import golden_checks
 from staffweave.plans.rejects import ghost_report, rejected_rows
@@ -26,18 +27,19 @@ from staffweave.plans.reports import write_chart_data
 from staffweave.plans.staging import Staged, clean_benefits, clean_payroll, clean_personnel, payroll_dead_letters
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
-from staffweave.sinks.golden import publish_golden
+from staffweave.sinks.golden import FLAT, PARTITIONED, publish_golden
 from staffweave.sinks.quality import QUALITY_REPORT, write_quality_report
 from staffweave.sinks.review import DEAD_LETTERS, GHOSTS, REVIEW_PAIRS, write_rejects
-from staffweave.sources import bulk
+from staffweave.sinks.versioned import VersionedTable
 from staffweave.sources.align import align
 from staffweave.sources.deliveries import Deliveries, warn_of_miscounts
-from staffweave.sources.folders import list_files
-from staffweave.storage import Folder
+from staffweave.storage import SUPERSEDED, Folder
 
 logger = logging.getLogger(__name__)
 
 EMPLOYEES = "employees"
+AUDITS = "audits"
+CHARTS = "charts"
 
 
 class MissingInputError(FileNotFoundError):
@@ -46,45 +48,52 @@ class MissingInputError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Inputs:
-    """The four aligned sources, each with a `row_no` that orders its rows, and what could not be ingested."""
+    """The four aligned sources, each with a `row_no` that orders its rows, and what could not be ingested.
+
+    `readings` holds the same records with their dates and amounts as they were typed, for the audit of conversions.
+    """
 
     aligned: Mapping[str, DataFrame]
+    readings: Mapping[str, DataFrame]
     dead_letters: DataFrame
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> Inputs:
         aligned = {source: align(tables[source], source) for source in SOURCES}
-        return cls(aligned, payroll_dead_letters(aligned[PAYROLL]))
+        return cls(aligned, aligned, payroll_dead_letters(aligned[PAYROLL]))
 
     @classmethod
     def from_files(cls, files: DataFrame, rules: Rules = DEFAULT_RULES) -> Inputs:
-        """Decode delivered files. Raises `MissingInputError` unless every source has a readable one."""
-        deliveries = Deliveries.parse(files).stored()
-        arrivals, extras, _ = concurrently(
-            files.sparkSession,
+        return cls.from_deliveries(Deliveries.parse(files).stored(), rules)
+
+    @classmethod
+    def from_deliveries(cls, deliveries: Deliveries, rules: Rules = DEFAULT_RULES) -> Inputs:
+        """Take stored deliveries. Raises `MissingInputError` unless every source has a readable file."""
+        arrivals, records, readings, _ = concurrently(
+            deliveries.entries.sparkSession,
             deliveries.preflight().collect,
-            deliveries.extra_fields,
+            lambda: {source: deliveries.records(source, rules) for source in SOURCES},
+            lambda: {source: deliveries.readings(source, rules) for source in SOURCES},
             lambda: warn_of_miscounts(deliveries.record_counts()),
         )
         for arrival in arrivals:
             logger.info("%s: %d records in %d files", arrival.source_system, arrival.records, arrival.files)
-        if absent := sorted(arrival.source_system for arrival in arrivals if not arrival.ready):
-            raise MissingInputError(f"No readable file from {', '.join(absent)}")
-        aligned = {source: _in_delivery_order(deliveries.records(source, extras[source], rules)) for source in SOURCES}
-        return cls(aligned, deliveries.dead_letters())
+        require_all_sources(arrival.source_system for arrival in arrivals if arrival.ready)
+        return cls.from_records(records, readings, deliveries.dead_letters())
 
     @classmethod
-    def from_bulk_exports(cls, spark: SparkSession, paths: Mapping[str, str], rules: Rules = DEFAULT_RULES) -> Inputs:
-        """Read exports of any size. The format limits the size of a workbook, so payroll is still decoded per file."""
-        readers = {GT_HRIS: bulk.read_csv, AC_HRIS: bulk.read_json_lines, BENEFITS: bulk.read_xml}
-        exports = {source: read(spark, paths[source], source) for source, read in readers.items()}
-        workbooks = Deliveries.parse(list_files(spark, {PAYROLL: paths[PAYROLL]})).stored()
-        aligned = {source: export.records for source, export in exports.items()}
-        aligned[PAYROLL] = _in_delivery_order(workbooks.records(PAYROLL, workbooks.extra_fields()[PAYROLL], rules))
-        if absent := [source for source, records in aligned.items() if records.isEmpty()]:
-            raise MissingInputError(f"No readable record from {', '.join(absent)}")
-        letters = (export.dead_letters for export in exports.values())
-        return cls(aligned, stacked([workbooks.dead_letters(), *letters]))
+    def from_records(
+        cls, records: Mapping[str, DataFrame], readings: Mapping[str, DataFrame], dead_letters: DataFrame
+    ) -> Inputs:
+        """Take ingested records, which are ordered by their file and their place in it."""
+        place = ("file_id", "record_no")
+        aligned = {source: rows.withColumn("row_no", F.struct(*place)).drop(*place) for source, rows in records.items()}
+        return cls(aligned, readings, dead_letters)
+
+
+def require_all_sources(readable: Iterable[str]) -> None:
+    if absent := sorted(set(SOURCES) - set(readable)):
+        raise MissingInputError(f"No readable file from {', '.join(absent)}")
 
 
 @dataclass(frozen=True)
@@ -99,6 +108,16 @@ class RunFolders:
     def under(cls, root: Folder) -> RunFolders:
         return cls(root / "processed", root / "rejected", root / "output")
 
+    def superseded(self) -> list[str]:
+        """The paths of all that later runs have replaced, for the job that enforces the retention period."""
+        holders = (self.processed, self.rejected, self.output, self.output / AUDITS, self.output / CHARTS)
+        replaced = [
+            (holder / SUPERSEDED / name).path for holder in holders for name in (holder / SUPERSEDED).children()
+        ]
+        return replaced + [
+            path for name in (PARTITIONED, FLAT) for path in VersionedTable(self.output / name).superseded()
+        ]
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -115,23 +134,40 @@ def integrate(inputs: Inputs, taxonomy: Taxonomy, folders: RunFolders, rules: Ru
 
 
 def prepare(inputs: Inputs, taxonomy: Taxonomy, folders: RunFolders, rules: Rules = DEFAULT_RULES) -> Prepared:
-    """Write everything that does not wait for the gate: dead letters, staged tables, rejects and ghosts."""
-    spark = folders.processed.spark
-    logger.info("Staging the sources")
-    staged, _ = concurrently(
-        spark,
-        lambda: stage_sources(inputs.aligned, taxonomy, folders.processed, rules),
-        lambda: folders.rejected.write_csv(DEAD_LETTERS, inputs.dead_letters),
-    )
-    logger.info("Deduplicating")
-    by_id = folders.processed.write_table("one_per_id", id_survivors(staged, rules))
-    (employees, pairs), *_ = concurrently(
-        spark,
-        lambda: stage_golden(by_id, folders.processed, rules),
-        lambda: write_rejects(rejected_rows(staged, by_id, rules), folders.rejected),
-        lambda: folders.output.write_csv(GHOSTS, ghost_report(staged.employees, staged.payroll, rules)),
-    )
-    return Prepared(staged, employees, pairs)
+    """Write everything that does not wait for the gate: dead letters, staged tables, rejects, ghosts and audits."""
+    spark, audits = folders.processed.spark, folders.output / AUDITS
+
+    def deduplicate() -> Prepared:
+        logger.info("Staging the sources")
+        staged = stage_sources(inputs.aligned, taxonomy, folders.processed, rules)
+        logger.info("Deduplicating")
+        by_id, pairs, _ = concurrently(
+            spark,
+            lambda: folders.processed.write_table("one_per_id", id_survivors(staged, rules)),
+            lambda: stage_review_pairs(staged, folders.processed, rules),
+            lambda: folders.output.write_csv(GHOSTS, ghost_report(staged.employees, staged.payroll, rules)),
+        )
+        employees, *_ = concurrently(
+            spark,
+            lambda: stage_golden(by_id, pairs, folders.processed),
+            lambda: write_rejects(rejected_rows(staged, by_id, rules), folders.rejected),
+            lambda: audits.write_table("dedup", row_balance(staged, rules, pairs)),
+        )
+        return Prepared(staged, employees, pairs)
+
+    def audit_cleaning() -> None:
+        folders.rejected.write_csv(DEAD_LETTERS, inputs.dead_letters)
+        personnel = inputs.aligned[GT_HRIS].unionByName(inputs.aligned[AC_HRIS], allowMissingColumns=True)
+        audits.write_table("unmapped", unmapped_values(personnel, taxonomy))
+        audits.write_table("conversion", conversions(inputs.readings, rules))
+
+    prepared, _ = concurrently(spark, deduplicate, audit_cleaning)
+    return prepared
+
+
+def read_audits(folders: RunFolders) -> DataFrame:
+    """What the last run's cleaning and deduplication lost, in one list."""
+    return in_one_list(*map((folders.output / AUDITS).read_table, ("unmapped", "conversion", "dedup")))
 
 
 def publish(prepared: Prepared, folders: RunFolders, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -153,7 +189,7 @@ def publish(prepared: Prepared, folders: RunFolders, rules: Rules = DEFAULT_RULE
 
     def write_charts() -> None:
         try:
-            write_chart_data(employees, prepared.staged.benefits, report, output / "charts", rules)
+            write_chart_data(employees, prepared.staged.benefits, report, output / CHARTS, rules)
         except Exception:
             logger.warning("The chart data could not be written; the publication stands", exc_info=True)
 
@@ -200,13 +236,13 @@ def stage_personnel(
     return parent.unionByName(acquired, allowMissingColumns=True)
 
 
-def stage_golden(by_id: DataFrame, processed: Folder, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """From the `id_survivors`, write and return the golden employees and the pairs for review."""
-    survivors = processed.write_table("one_per_email", email_survivors(by_id.drop("row_no", "benefit_row_no")))
-    pairs = processed.write_table(REVIEW_PAIRS, same_month_matches(survivors, rules))
-    extras = [named(name) for name in survivors.columns if name not in GOLDEN_COLUMNS]
-    return processed.write_table(EMPLOYEES, tag_look_alikes(survivors, pairs).select(*GOLDEN_COLUMNS, *extras)), pairs
+def stage_review_pairs(staged: Staged, processed: Folder, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Write the look-alikes among the golden employees. Only a few personnel columns are read for this."""
+    return processed.write_table(REVIEW_PAIRS, same_month_matches(workforce(staged.employees, rules=rules), rules))
 
 
-def _in_delivery_order(records: DataFrame) -> DataFrame:
-    return records.withColumn("row_no", F.struct("file_id", "record_no")).drop("file_id", "record_no")
+def stage_golden(by_id: DataFrame, pairs: DataFrame, processed: Folder) -> DataFrame:
+    """From the `id_survivors` and the pairs for review, write the golden employees."""
+    survivors = email_survivors(by_id.drop("row_no", "benefit_row_no"))
+    extras = [named(name) for name in survivors.columns if name not in GOLDEN_COLUMNS]
+    return processed.write_table(EMPLOYEES, tag_look_alikes(survivors, pairs).select(*GOLDEN_COLUMNS, *extras))

@@ -10,6 +10,8 @@ INTEGRATION_DATE = datetime(2026, 1, 1)
 
 # US dollars per unit of each payroll currency.
 RATES_TO_USD = {"USD": 1.0, "EUR": 1.08, "GBP": 1.27}
+# As `max_failed_checks`, this lets every check of the golden table fail.
+OPEN_GATE = 15
 
 
 @dataclass(frozen=True)

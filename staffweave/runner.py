@@ -11,6 +11,7 @@ from staffweave.operators.checks import QualityGateError
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans.integration import Inputs, MissingInputError, RunFolders, integrate
 from staffweave.settings import Settings
+from staffweave.sources.bulk import read_exports
 from staffweave.sources.folders import list_files
 from staffweave.sources.tables import SCHEMAS
 from staffweave.storage import Folder
@@ -39,19 +40,22 @@ def run(spark: SparkSession, settings: Mapping[str, Any] | str) -> ExitCode:
     return ExitCode.SUCCESS
 
 
+def run_folders(spark: SparkSession, settings: Settings) -> RunFolders:
+    return RunFolders(*(Folder(spark, path) for path in (settings.processed, settings.rejected, settings.output)))
+
+
 def _run(spark: SparkSession, settings: Settings) -> None:
     if absent := [path for path in settings.inputs.values() if not Folder(spark, path).exists()]:
         raise MissingInputError(f"Nothing was found at {', '.join(absent)}")
     if settings.input_format == "parquet":
         inputs = Inputs.from_tables({source: spark.read.parquet(path) for source, path in settings.inputs.items()})
     elif settings.input_format == "bulk":
-        inputs = Inputs.from_bulk_exports(spark, settings.inputs, settings.rules)
+        inputs = Inputs.from_deliveries(read_exports(spark, settings.inputs), settings.rules)
     else:
         inputs = Inputs.from_files(list_files(spark, settings.inputs), settings.rules)
     if isinstance(settings.departments, str):
         aliases = spark.read.schema(SCHEMAS["department_aliases"]).parquet(settings.departments)
     else:
         aliases = spark.createDataFrame(list(settings.departments.items()), SCHEMAS["department_aliases"])
-    folders = RunFolders(*(Folder(spark, path) for path in (settings.processed, settings.rejected, settings.output)))
-    published = integrate(inputs, Taxonomy(aliases), folders, settings.rules)
+    published = integrate(inputs, Taxonomy(aliases), run_folders(spark, settings), settings.rules)
     logger.info("Published %d employees in %s", published.count(), settings.output)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from staffweave.functions.ids import company_of_id
 from staffweave.session import concurrently
+from staffweave.sinks.versioned import VersionedTable
 from staffweave.storage import Folder
 
 PARTITIONED = "golden_employees"
@@ -13,13 +14,23 @@ FLAT = "golden_employees_flat"
 def publish_golden(employees: DataFrame, output: Folder) -> tuple[DataFrame, DataFrame]:
     """Replace the table with one folder per company and its flat copy, and return both as read back.
 
-    `company_origin` is derived from the ids if the table lacks it. The table is read twice, so pass a stored one.
+    Each is a `VersionedTable`, so `read_golden` finds a whole publication at every moment. `company_origin` is
+    derived from the ids if the table lacks it. The table is read twice, so pass a stored one.
     """
     if "company_origin" not in employees.columns:
         employees = employees.withColumn("company_origin", company_of_id())
+
+    def published(layout: str, *partition_by: str) -> DataFrame:
+        versions = VersionedTable(output / layout)
+        versions.publish(employees, partition_by or None)
+        return versions.read(employees.schema)
+
     partitioned, flat = concurrently(
-        output.spark,
-        lambda: output.write_table(PARTITIONED, employees, partition_by=["company_origin"]),
-        lambda: output.write_table(FLAT, employees),
+        output.spark, lambda: published(PARTITIONED, "company_origin"), lambda: published(FLAT)
     )
     return partitioned, flat
+
+
+def read_golden(output: Folder, layout: str = PARTITIONED) -> DataFrame:
+    """The current publication. Raises `FileNotFoundError` if there has been none."""
+    return VersionedTable(output / layout).read()

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staffweave.operators.pick import last_per_key
 from staffweave.storage import Folder
@@ -25,11 +26,15 @@ class _CommittedLayers:
         self._data = folder / "data"
         self._markers = folder / "commits"
 
-    def read(self) -> DataFrame:
+    def is_empty(self) -> bool:
+        """True until the first commit."""
+        return not self._layers()
+
+    def _read(self, schema: StructType | None = None) -> DataFrame:
         layers = self._layers()
         if not layers:
             raise FileNotFoundError(f"Nothing has been committed to {self._markers.path}")
-        return self._data.spark.read.parquet(*((self._data / name).path for name in layers))
+        return self._data.spark.read.load([(self._data / name).path for name in layers], "parquet", schema)
 
     def superseded(self) -> list[str]:
         """Paths that new readers do not open: replaced versions and the remains of failed writes before them."""
@@ -37,9 +42,9 @@ class _CommittedLayers:
         unused = (name for name in self._data.children() if name not in current and _number(name) <= last)
         return [(self._data / name).path for name in unused]
 
-    def _commit(self, frame: DataFrame, number: int, kind: str) -> None:
+    def _commit(self, frame: DataFrame, number: int, kind: str, partition_by: Sequence[str] | None = None) -> None:
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
-        frame.write.parquet((self._data / name).path)
+        frame.write.parquet((self._data / name).path, partitionBy=partition_by)
         self._markers.write_text(name, "")
 
     def _layers(self) -> list[str]:
@@ -54,9 +59,13 @@ class _CommittedLayers:
 class VersionedTable(_CommittedLayers):
     """A table that is replaced as a whole."""
 
-    def publish(self, frame: DataFrame) -> None:
+    def publish(self, frame: DataFrame, partition_by: Sequence[str] | None = None) -> None:
         """Replace the table. If the write fails, readers go on seeing the previous version."""
-        self._commit(frame, self._last_number() + 1, _FULL)
+        self._commit(frame, self._last_number() + 1, _FULL, partition_by)
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The latest complete version."""
+        return self._read(schema)
 
 
 class UpsertTable(_CommittedLayers):
@@ -85,14 +94,10 @@ class UpsertTable(_CommittedLayers):
         if len(self._layers()) < self._max_layers:
             self._commit(rows, batch, _DELTA)
         else:
-            self._commit(last_per_key(super().read().unionByName(rows), self._key, self._order), batch, _FULL)
+            self._commit(last_per_key(self._read().unionByName(rows), self._key, self._order), batch, _FULL)
 
     def read(self) -> DataFrame:
-        return last_per_key(super().read(), self._key, self._order).drop("_batch")
-
-    def is_empty(self) -> bool:
-        """True until the first batch is merged."""
-        return not self._layers()
+        return last_per_key(self._read(), self._key, self._order).drop("_batch")
 
 
 def _number(name: str) -> int:

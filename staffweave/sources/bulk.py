@@ -1,77 +1,193 @@
-"""Read exports that are too large for one task to hold, with Spark's own CSV, JSON and XML readers.
+"""Read CSV, JSON Lines and XML files that are too large for one task, with the same result as any other file.
 
-`Deliveries` judges each file as a whole. Here a bad record becomes a dead letter and the rest of its file goes on.
+Spark splits a file at a separator, and tasks gather the pieces into chunks. A separator may lie inside a quoted
+cell, a comment or another element, which a task cannot know. So each chunk is scanned once for everything that
+could be open at its start, and a walk over these few numbers finds the chunks that start between two records.
+There the file is cut into parts, each with the file's header, and `Deliveries` decodes them like whole files.
 """
 
+import itertools
+import re
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from staffweave.functions.codes import is_filled_cell
-from staffweave.functions.columns import named
-from staffweave.functions.text import empty_to_null
-from staffweave.sources.align import align, delivered_names
+from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS
+from staffweave.operators.rows import stacked
+from staffweave.session import ship_with_tasks
+from staffweave.sources.deliveries import JSON_LINES, Deliveries
+from staffweave.sources.folders import list_files, plain_path
 from staffweave.storage import materialize
 
-MALFORMED_RECORD = "malformed_record"
+ship_with_tasks(__name__)
 
-_CORRUPT = "_corrupt_record"
+CHUNK_BYTES = 2 << 20
 
+_PLACE = {"file_path": pa.string(), "split": pa.int64(), "number": pa.int64()}
+_CHUNK = pa.schema(
+    {
+        **_PLACE,
+        **dict.fromkeys(("content", "head", "tail"), pa.binary()),
+        **dict.fromkeys(("left_open", "depth_change"), pa.list_(pa.int64())),
+    }
+)
+_CUT = pa.schema({**_PLACE, "part": pa.int64(), "head": pa.binary(), "tail": pa.binary()})
 
-@dataclass(frozen=True)
-class Export:
-    """The aligned `records` of an export, with a `row_no` that sorts them in file order, and its `dead_letters`."""
-
-    records: DataFrame
-    dead_letters: DataFrame
+_QUOTED = rb'(?<![^,\r\n])"(?:[^"]++|"")*+'
+_CSV_CELL = re.compile(_QUOTED + rb'("|\Z)')
+_CSV_HEADER = re.compile(rb"[\r\n]*+(?:" + _QUOTED + rb'(?:"|\Z)|[^\r\n])++')
+_XML_CLOSERS = {b"<!--": b"-->", b"<![CDATA[": b"]]>", b"<?": b"?>"}
+_XML_MARKUP = re.compile(
+    rb"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:]]>|\Z)|<\?.*?(?:\?>|\Z)|"
+    rb"""<(?P<ends>/?)(?P<name>[^!\s/>]++)(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""",
+    re.DOTALL,
+)
 
 
-def read_csv(spark: SparkSession, path: str, source: str, multi_line: bool = False) -> Export:
-    """CSV files that all have the same header, as text with the null words made null.
+def read_exports(spark: SparkSession, paths: Mapping[str, str], chunk_bytes: int = CHUNK_BYTES) -> Deliveries:
+    """Decode and store the files under each source's path, those over `chunk_bytes` in parts of about that size.
 
-    A file is split among tasks unless `multi_line` allows line breaks inside quoted cells. A line with
-    more or fewer cells than the header is a dead letter.
+    As ever, a file with a fault anywhere is set aside as a whole. A workbook or a single JSON object is one part.
     """
-    options = {"header": True, "escape": '"', "multiLine": multi_line, "columnNameOfCorruptRecord": _CORRUPT}
-    header = spark.read.csv(path, **options).columns
-    rows = spark.read.csv(path, _text_schema(header), enforceSchema=False, **options)
-    return _export(rows, source, {name: F.when(is_filled_cell(named(name)), named(name)) for name in header})
+    tables = []
+    for source, path in paths.items():
+        is_split = F.lit(False)
+        if syntax := _SYNTAXES.get(source):
+            is_large = F.col("_metadata.file_size") > chunk_bytes
+            is_split = is_large & F.col("_metadata.file_path").rlike(syntax.paths)
+            pieces = spark.read.text(path, lineSep=syntax.separator.decode(), recursiveFileLookup=True).where(is_split)
+            tables.append(_parts(pieces, syntax, chunk_bytes).select("file_path", "part", F.lit(source), "content"))
+        whole = list_files(spark, {source: path}, skip=is_split)
+        tables.append(whole.select("file_path", F.lit(0), "source_system", "content"))
+    parts = stacked(tables).toDF("file_path", "part", "source_system", "content")
+    return _rejoined(Deliveries.parse(parts.withColumn("file_id", F.struct("file_path", "part"))).stored()).stored()
 
 
-def read_json_lines(spark: SparkSession, path: str, source: str, schema: str | None = None) -> Export:
-    """Files with one nested JSON object per line. Without a `schema`, an extra scan discovers the fields."""
-    declared = schema and f"{schema}, {_CORRUPT} string"
-    rows = spark.read.json(path, declared, primitivesAsString=True, columnNameOfCorruptRecord=_CORRUPT)
-    return _export(rows, source, {})
+@dataclass(frozen=True)
+class _Syntax:
+    """Where a format can be cut.
 
+    `scan` tells which of the `openers` a text leaves open, and by how much it changes the depth. `frame` finds in a
+    file's first chunk what has to stand before and after any run of its records. It applies to matching `paths`.
+    """
 
-def read_xml(spark: SparkSession, path: str, source: str, row_tag: str = "enrollment") -> Export:
-    """The `row_tag` elements of XML files, at any depth. Each file is streamed through one task."""
-    fields = list(delivered_names(source).values())
-    options = {"excludeAttribute": True, "ignoreSurroundingSpaces": False, "columnNameOfCorruptRecord": _CORRUPT}
-    rows = spark.read.xml(path, row_tag, _text_schema(fields), **options)
-    return _export(rows, source, {name: empty_to_null(name) for name in fields})
+    separator: bytes
+    openers: tuple[bytes, ...]
+    scan: Callable[[bytes], tuple[bytes, int]]
+    frame: Callable[[bytes], tuple[bytes, bytes] | None]
+    record_depth: int = 0
+    paths: str = ""
 
 
-def _text_schema(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*names, _CORRUPT)])
+def _parts(pieces: DataFrame, syntax: _Syntax, chunk_bytes: int) -> DataFrame:
+    placed = pieces.select(
+        plain_path(F.col("_metadata.file_path")).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").cast("binary"),
+    )
+    chunks = materialize(placed.mapInArrow(lambda rows: _chunks(rows, syntax, chunk_bytes), from_arrow_schema(_CHUNK)))
+    per_file = chunks.drop("content").groupBy("file_path")
+    cuts = per_file.applyInArrow(lambda summaries: _cuts(summaries, syntax), from_arrow_schema(_CUT))
+    framed = F.struct("split", "number", F.concat("head", "content", "tail").cast("string").alias("text"))
+    content = F.array_join(F.sort_array(F.collect_list(framed))["text"], "").cast("binary")
+    return chunks.select(*_PLACE, "content").join(cuts, list(_PLACE)).groupBy("file_path", "part").agg(
+        content.alias("content")
+    )
 
 
-def _export(rows: DataFrame, source: str, tidied: dict[str, Column]) -> Export:
-    position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("in_block")
+def _chunks(batches: Iterator[pa.RecordBatch], syntax: _Syntax, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    numbers, previous = itertools.count(), None
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch["value"]), dtype=np.int64)
+        keys = np.stack([batch["file_path"].dictionary_encode().indices, batch["split"], sizes // chunk_bytes])
+        starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0)).tolist()
+        for start, end in itertools.pairwise([*starts, len(batch)]):
+            place = batch["file_path"][start].as_py(), batch["split"][start].as_py()
+            is_first, previous = place[1] == 0 and place != previous, place
+            content = syntax.separator.join([b""] * (not is_first) + batch["value"][start:end].to_pylist())
+            head, tail = (is_first and syntax.frame(content)) or (None, None)
+            left_open, depth_change = zip(*(syntax.scan(opener + content) for opener in syntax.openers), strict=True)
+            row = (*place, next(numbers), content, head, tail, list(map(syntax.openers.index, left_open)), depth_change)
+            yield pa.record_batch([[value] for value in row], _CHUNK)
+
+
+def _cuts(summaries: pa.Table, syntax: _Syntax) -> pa.Table:
+    """Give each chunk of a file its part, and what to put around it. A file without a frame stays in one part."""
+    chunks = summaries.sort_by([("split", "ascending"), ("number", "ascending")]).to_pylist()
+    head, tail = chunks[0]["head"], chunks[0]["tail"]
+    cuts, part, opener, depth = [], 0, 0, 0
+    for chunk in chunks:
+        is_cut = bool(cuts) and head is not None and opener == 0 and depth == syntax.record_depth
+        if is_cut:
+            cuts[-1]["tail"], part = tail, part + 1
+        cuts.append(chunk | {"part": part, "head": head if is_cut else b"", "tail": b""})
+        opener, depth = chunk["left_open"][opener], depth + chunk["depth_change"][opener]
+    return pa.Table.from_pylist(cuts, _CUT)
+
+
+def _rejoined(parts: Deliveries) -> Deliveries:
+    """Number the records through their file, and let one entry speak for all of its parts."""
+    of_file = Window.partitionBy("source_system", "file_path")
+    own_fault = F.expr("if(record_no = 0 AND failure IS NOT NULL, struct(file_id.part, failure, detail), NULL)")
+    summaries = (
+        parts.entries.groupBy("source_system", "file_path", "file_id")
+        .agg(F.max("record_no").alias("records"), F.min(own_fault).alias("fault"), F.max("content_bytes").alias("size"))
+        .withColumns(
+            {
+                "before": F.sum("records").over(of_file.orderBy("file_id")) - F.col("records"),
+                "fault": F.min("fault").over(of_file),
+                "size": F.sum("size").over(of_file),
+            }
+        )
     )
-    added = {"row_no": position} | ({} if _CORRUPT in rows.columns else {_CORRUPT: F.lit(None).cast("string")})
-    # Spark notices a bad record only in the fields that a query reads, so all of them are read once.
-    stored = materialize(rows.withColumns(added | tidied))
-    dead_letters = stored.where(F.col(_CORRUPT).isNotNull()).selectExpr(
-        "row_no.file_path AS file_id",
-        "CAST(NULL AS BIGINT) AS record_no",
-        f"'{source}' AS source_system",
-        "row_no.file_path",
-        f"'{MALFORMED_RECORD}' AS dead_letter_reason",
-        f"{_CORRUPT} AS detail",
+    entries = parts.entries.join(summaries, ["source_system", "file_path", "file_id"])
+    rejoined = entries.where("if(record_no = 0, file_id.part = 0, fault IS NULL)").withColumns(
+        {
+            "file_id": F.col("file_path"),
+            "record_no": F.expr("if(record_no = 0, 0, before + record_no)"),
+            "failure": F.coalesce("fault.failure", "failure"),
+            "detail": F.coalesce("fault.detail", "detail"),
+            "content_bytes": F.expr("if(record_no = 0, size, NULL)"),
+        }
     )
-    return Export(align(stored.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT), source), dead_letters)
+    return Deliveries(rejoined.select(*parts.entries.columns))
+
+
+def _scan_csv(text: bytes) -> tuple[bytes, int]:
+    return b"" if all(_CSV_CELL.findall(text)) else b'"', 0
+
+
+def _frame_csv(start: bytes) -> tuple[bytes, bytes] | None:
+    header = _CSV_HEADER.match(start)
+    return (header[0], b"") if header and not _scan_csv(header[0])[0] else None
+
+
+def _scan_xml(text: bytes) -> tuple[bytes, int]:
+    depth, last = 0, b""
+    for markup in _XML_MARKUP.finditer(text):
+        last = markup[0]
+        if markup["name"] and not last.endswith(b"/>"):
+            depth += -1 if markup["ends"] else 1
+    for opener, closer in _XML_CLOSERS.items():
+        if last.startswith(opener) and not last.endswith(closer, len(opener)):
+            return opener, depth
+    return b"", depth
+
+
+def _frame_xml(start: bytes) -> tuple[bytes, bytes] | None:
+    root = next((markup for markup in _XML_MARKUP.finditer(start) if markup["name"]), None)
+    # A document type can hold markup of its own, which the scan would miscount.
+    return (start[: root.end()], b"</%b>" % root["name"]) if root and b"<!DOCTYPE" not in start else None
+
+
+_SYNTAXES = {
+    GT_HRIS: _Syntax(b"\n", (b"", b'"'), _scan_csv, _frame_csv),
+    AC_HRIS: _Syntax(b"\n", (b"",), lambda _text: (b"", 0), lambda _start: (b"", b""), paths=JSON_LINES),
+    BENEFITS: _Syntax(b"<enrollment", (b"", *_XML_CLOSERS), _scan_xml, _frame_xml, record_depth=1),
+}

@@ -12,6 +12,8 @@ import posixpath
 import zipfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from decimal import Decimal
+from typing import Any
 from xml.etree import ElementTree
 
 from staffweave.session import ship_with_tasks
@@ -19,7 +21,6 @@ from staffweave.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _END_MARK = "end of file"
-_LARGEST_COUNT = 2**62
 _LARGE_PART_BYTES = 8 << 20
 
 
@@ -65,19 +66,55 @@ class _Numeral(str):
 
 def decode_json(content: bytes) -> Decoded:
     """One JSON object with a list of `employees`, whose nested keys are joined with underscores."""
-    dump = json.loads(content.decode(), parse_int=_Numeral, parse_float=_Numeral, parse_constant=_refuse_constant)
+    dump = _parse_json(content.decode())
     if not isinstance(dump, dict) or not isinstance(dump.get("employees"), list | None):
         raise ValueError("the file is not an object with a list of employees")
-    elements = list(enumerate(dump.get("employees") or [], 1))
-    total = dump.get("total_records")
-    is_count = isinstance(total, _Numeral) and float(total).is_integer() and abs(float(total)) < _LARGEST_COUNT
+    elements, total = dump.get("employees") or [], _whole_number(dump.get("total_records"))
+    return _employees(elements, len(elements) if total is None else total)
+
+
+def decode_json_lines(content: bytes) -> Decoded:
+    """One element of such a list on each line that is not blank. A line that is no JSON is a stray like any other."""
+
+    def element(line: str) -> Any:
+        try:
+            return _parse_json(line)
+        except ValueError:
+            return line
+
+    return _employees([element(line) for line in content.decode("utf-8-sig").split("\n") if line.strip()], None)
+
+
+def _employees(elements: list, announced: int | None) -> Decoded:
+    numbered = list(enumerate(elements, 1))
     return Decoded(
-        records={at: dict(_flat_fields(element)) for at, element in elements if isinstance(element, dict)},
-        strays={at: json.dumps(element) for at, element in elements if not isinstance(element, dict)},
-        announced=int(float(total)) if is_count else len(elements),
+        records={at: dict(_flat_fields(element)) for at, element in numbered if isinstance(element, dict)},
+        strays={at: _encodable(_compact(element)) for at, element in numbered if not isinstance(element, dict)},
+        announced=announced,
     )
 
 
+def _parse_json(text: str) -> Any:
+    return json.loads(text, parse_int=_Numeral, parse_float=_Numeral, parse_constant=_refuse_constant)
+
+
+def _whole_number(value: Any) -> int | None:
+    """The exact value of a JSON number that is whole and fits a bigint."""
+    if not isinstance(value, _Numeral) or abs(float(value)) > 2**63:
+        return None
+    exact = Decimal(value) if float(value) else Decimal(0)
+    return int(exact) if exact == int(exact) and -(2**63) <= exact < 2**63 else None
+
+
+def _compact(value: Any) -> str:
+    """JSON without spaces, in which numbers are spelt as they were."""
+    if isinstance(value, list):
+        return f"[{','.join(map(_compact, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
+    return value if isinstance(value, _Numeral) else json.dumps(value, ensure_ascii=False)
+
+
 def _refuse_constant(word: str) -> None:
     raise ValueError(f"{word} is not JSON")
 
@@ -87,7 +124,7 @@ def _flat_fields(node: dict, prefix: str = "") -> Iterator[tuple[str, str]]:
         if isinstance(value, dict):
             yield from _flat_fields(value, f"{prefix}{key}_")
         elif value is not None:
-            yield _encodable(prefix + key), _encodable(value) if isinstance(value, str) else json.dumps(value)
+            yield _encodable(prefix + key), _encodable(value if isinstance(value, str) else _compact(value))
 
 
 def _encodable(text: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -11,16 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from staffweave.functions.codes import is_filled_cell
-from staffweave.functions.columns import mapped
+from staffweave.functions.columns import reusable
 from staffweave.functions.dates import from_serial_day, parse_timestamp
 from staffweave.functions.money import parse_amount, parse_number
-from staffweave.model import AC_HRIS, BENEFITS, GOLDEN_COLUMNS, GT_HRIS, PAYROLL, SOURCE_COLUMNS, SOURCES
+from staffweave.model import AC_HRIS, BENEFITS, EXTRA_FIELDS, GT_HRIS, PAYROLL, SOURCE_COLUMNS, SOURCES
 from staffweave.operators.rows import on_all_cores
 from staffweave.operators.skew import lookup
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import ship_with_tasks
-from staffweave.sources.align import STANDARD_NAMES, delivered_names
-from staffweave.sources.decoders import decode_csv, decode_json, decode_workbook, decode_xml
+from staffweave.sources.align import delivered_names
+from staffweave.sources.decoders import decode_csv, decode_json, decode_json_lines, decode_workbook, decode_xml
 from staffweave.storage import materialize
 
 ship_with_tasks(__name__)
@@ -32,17 +33,21 @@ MALFORMED_FILE = "malformed_file"
 MALFORMED_PAGE = "malformed_page"
 MISSING_EMPLOYEE_ID = "missing_employee_id"
 
-MAX_EXTRA_FIELDS = 500
+# The paths of the acquired company's files that hold one employee per line: `x.jsonl`, or a part in such a folder.
+JSON_LINES = r"\.jsonl(/[^/]+)?$"
 
 _DECODERS = {GT_HRIS: decode_csv, AC_HRIS: decode_json, PAYROLL: decode_workbook, BENEFITS: decode_xml}
+_WITH_NULL_WORDS = (GT_HRIS, PAYROLL)
 _FILE_COLUMNS = ["file_id", "source_system", "file_path"]
 _RECORD_KEY = ("file_id", "record_no", "source_system")
-_RESERVED_NAMES = ("", *_RECORD_KEY, "row_no", "benefit_row_no", "flag_reason", "rejected_for")
+# A standard column is accepted under its own name as well as under the one that its source usually gives it.
+_DECLARED = {source: {*delivered_names(source), *delivered_names(source).values()} for source in SOURCES}
 _ENTRY = pa.schema(
     {
         "record_no": pa.int64(),
-        "fields": pa.map_(pa.string(), pa.string()),
-        "numbers": pa.map_(pa.string(), pa.float64()),
+        "fields": pa.struct(dict.fromkeys(sorted(set().union(*_DECLARED.values())), pa.string())),
+        "extras": pa.map_(pa.string(), pa.string()),
+        "numbers": pa.struct(dict.fromkeys(("base_salary", "bonus_target_pct", "effective_date"), pa.float64())),
         "failure": pa.string(),
         "detail": pa.string(),
         "content_bytes": pa.int64(),
@@ -82,25 +87,30 @@ class Deliveries:
             schema = schema.add(entry_field)
         entries = files.mapInArrow(_decode_batches, schema)
 
-        has_null_words = F.col("source_system").isin(GT_HRIS, PAYROLL)
-        filled = F.map_filter("fields", lambda _, text: text.isNotNull() & (~has_null_words | is_filled_cell(text)))
-        has_id = F.coalesce(is_filled_cell("fields.employee_id"), F.lit(False))
-        lacks_id = (F.col("source_system") == PAYROLL) & F.col("fields").isNotNull() & ~has_id
-        failure = F.coalesce("failure", F.when(lacks_id, MISSING_EMPLOYEE_ID))
-        return cls(entries.withColumns({"fields": filled, "failure": failure}))
+        has_null_words = F.col("source_system").isin(*_WITH_NULL_WORDS)
+        filled = F.map_filter("extras", lambda _, text: text.isNotNull() & (~has_null_words | is_filled_cell(text)))
+        is_pay = (F.col("source_system") == PAYROLL) & (F.col("record_no") > 0)
+        failure = F.coalesce("failure", F.when(is_pay & _cell(PAYROLL, "employee_id").isNull(), MISSING_EMPLOYEE_ID))
+        return cls(entries.withColumns({"extras": filled, "failure": failure}))
 
     def stored(self) -> Deliveries:
         """Decode now, once, for callers that go on to read several outputs."""
         return Deliveries(materialize(self.entries, partition_by=["source_system"]))
 
-    def records(self, source: str, extra_fields: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
-        """The good records of a source: file_id, record_no, source_system, its standard columns and any extras."""
-        columns = {name: F.col(f"fields.{delivered}") for name, delivered in delivered_names(source).items()}
-        extras = {name: F.col("fields")[name] for name in extra_fields if name not in columns}
-        values = {**columns, **_typed_columns(source, rules), **extras}
-        return self._good.where(F.col("source_system") == source).select(
-            *_RECORD_KEY, *(value.alias(name) for name, value in values.items())
-        )
+    def cells(self, source: str, **further: Column) -> DataFrame:
+        """The good records of a source: file_id, record_no, source_system, and its standard columns as text."""
+        values = {name: _cell(source, name) for name in SOURCE_COLUMNS[source]} | further
+        of_source = self._good.where(F.col("source_system") == source)
+        return of_source.select(*_RECORD_KEY, *(value.alias(name) for name, value in values.items()))
+
+    def records(self, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """The `cells` with the numbers and dates that the format types, and all other fields in `extra_fields`."""
+        extras = F.map_filter("extras", lambda name, _: ~name.isin(*_RECORD_KEY))
+        return self.cells(source, **_typed_columns(source, rules), **{EXTRA_FIELDS: extras})
+
+    def readings(self, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """The `cells`, with what `records` makes of a typed one beside it as `typed_<name>`."""
+        return self.cells(source, **{f"typed_{name}": value for name, value in _typed_columns(source, rules).items()})
 
     def dead_letters(self) -> DataFrame:
         """One row per file or record that was set aside, with the error or the record as `detail`."""
@@ -110,7 +120,7 @@ class Deliveries:
             "source_system",
             "file_path",
             "failure AS dead_letter_reason",
-            "coalesce(detail, to_json(fields)) AS detail",
+            "coalesce(detail, to_json(struct(fields, extras))) AS detail",
         )
 
     def files(self) -> DataFrame:
@@ -129,7 +139,7 @@ class Deliveries:
             "file_path",
             "announced AS expected",
             "records AS received",
-            "records - announced AS difference",
+            "try_subtract(records, announced) AS difference",
             "if(records = announced, 'ok', 'mismatch') AS status",
         )
 
@@ -151,41 +161,19 @@ class Deliveries:
 
     def field_usage(self) -> DataFrame:
         """Which fields the good records fill, in how many records and files, and whether they are standard."""
-        standard_name, is_standard = F.col("field"), F.lit(False)
-        for source in SOURCES:
+        filled, is_standard = F.array(), F.col("field").isin(*_RECORD_KEY)
+        for source, names in SOURCE_COLUMNS.items():
             of_source = F.col("source_system") == source
-            renamed = F.when(of_source, mapped("field", STANDARD_NAMES[source]))
-            standard_name = F.coalesce(renamed, standard_name)
-            is_standard |= of_source & F.col("field").isin(*_RECORD_KEY, *SOURCE_COLUMNS[source])
+            present = F.array(*(F.when(_cell(source, name).isNotNull(), name) for name in names))
+            filled = F.when(of_source, F.array_compact(present)).otherwise(filled)
+            is_standard |= of_source & F.col("field").isin(*names)
         # Records of one file mostly fill the same fields, so they are counted per set of fields first.
-        shapes = self._good.groupBy("source_system", "file_id", F.map_keys("fields").alias("shape")).count()
-        per_file = (
-            shapes.withColumn("field", F.explode("shape"))
-            .withColumn("field", standard_name)
-            .distinct()
-            .groupBy("source_system", "field")
-        )
-        usage = per_file.agg(F.sum("count").alias("records"), F.count_distinct("file_id").alias("files"))
+        shape = F.concat(filled, F.coalesce(F.map_keys("extras"), F.array()))
+        shapes = self._good.groupBy("source_system", "file_id", shape.alias("shape")).count()
+        per_field = shapes.withColumn("field", F.explode("shape")).groupBy("source_system", "field")
+        usage = per_field.agg(F.sum("count").alias("records"), F.count_distinct("file_id").alias("files"))
         return usage.withColumn("standard", is_standard)
 
-    def extra_fields(self) -> dict[str, list[str]]:
-        """Per source, the delivered fields beyond the standard ones that can become columns of their own.
-
-        Spark does not tell column names apart by case, so a field is passed over if its name is taken in any case.
-        """
-        filled = self._good.select("source_system", F.explode(F.map_keys("fields")))
-        names = filled.distinct().take(MAX_EXTRA_FIELDS + 1)
-        extras = {source: [] for source in SOURCES}
-        if len(names) > MAX_EXTRA_FIELDS:
-            logger.warning("The files carry over %d fields; only the standard ones become columns", MAX_EXTRA_FIELDS)
-            return extras
-        spellings = dict.fromkeys((*_RESERVED_NAMES, *GOLDEN_COLUMNS))
-        for source, name in sorted(names):
-            is_standard = name.lower() in delivered_names(source).values()
-            if not is_standard and not name.startswith("_") and spellings.setdefault(name.lower(), name) == name:
-                extras[source].append(name)
-        return extras
-
     @property
     def _good(self) -> DataFrame:
         return self.entries.where("record_no > 0 AND failure IS NULL")
@@ -197,10 +185,17 @@ def warn_of_miscounts(record_counts: DataFrame) -> None:
         logger.warning("%d files hold another number of records than they announce", miscounted)
 
 
+@reusable
+def _cell(source: str, column: str) -> Column:
+    """The text of a standard column. In a CSV file or workbook the null words are null."""
+    texts = (F.col("fields")[name] for name in dict.fromkeys((delivered_names(source)[column], column)))
+    return F.coalesce(*(F.when(is_filled_cell(text), text) if source in _WITH_NULL_WORDS else text for text in texts))
+
+
 def _typed_columns(source: str, rules: Rules) -> dict[str, Column]:
     if source == PAYROLL:
         return {
-            "base_salary": F.coalesce("numbers.base_salary", parse_amount("fields.base_salary")),
+            "base_salary": F.coalesce("numbers.base_salary", parse_amount(_cell(source, "base_salary"))),
             "bonus_target_pct": F.col("numbers.bonus_target_pct"),
             "effective_date": F.coalesce(
                 from_serial_day("numbers.effective_date"),
@@ -216,7 +211,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         owners, entries = [], []
         for index in range(batch.num_rows):
-            found = _entries_of(batch["source_system"][index].as_py(), batch["content"][index].as_py())
+            found = _entries_of(*(batch[name][index].as_py() for name in ("source_system", "file_path", "content")))
             entries += found
             owners += [index] * len(found)
             if len(entries) >= _ENTRIES_PER_BATCH or index == batch.num_rows - 1:
@@ -226,12 +221,13 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 owners, entries = [], []
 
 
-def _entries_of(source: str, content: bytes | None) -> list[dict]:
+def _entries_of(source: str, path: str, content: bytes | None) -> list[dict]:
     if content is None:
         return [{"record_no": 0, "failure": MISSING_FILE, "detail": "the file was announced but never came"}]
     file_entry = {"record_no": 0, "content_bytes": len(content)}
+    decode = decode_json_lines if source == AC_HRIS and re.search(JSON_LINES, path) else _DECODERS[source]
     try:
-        decoded = _DECODERS[source](content)
+        decoded = decode(content)
     except MemoryError:
         raise
     except Exception as error:
@@ -240,8 +236,13 @@ def _entries_of(source: str, content: bytes | None) -> list[dict]:
     return [
         {**file_entry, "announced": decoded.announced},
         *(
-            {"record_no": at, "fields": fields, "numbers": decoded.numbers.get(at)}
+            {"record_no": at, "fields": fields, "extras": _extras(fields, source), "numbers": decoded.numbers.get(at)}
             for at, fields in decoded.records.items()
         ),
         *({"record_no": at, "failure": MALFORMED_PAGE, "detail": text} for at, text in decoded.strays.items()),
     ]
+
+
+def _extras(fields: dict[str, str], source: str) -> dict[str, str] | None:
+    declared = _DECLARED[source]
+    return None if fields.keys() <= declared else {name: text for name, text in fields.items() if name not in declared}

@@ -2,34 +2,35 @@
 
 from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffweave.operators.rows import stacked
 from staffweave.storage import Folder, input_files
 
 
-def list_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def list_files(spark: SparkSession, paths: Mapping[str, str], skip: Column | None = None) -> DataFrame:
     """The file_id, source_system, file_path and content of every file at or under each source's path.
 
     A file's path serves as its `file_id`, so files count as delivered in the order of their paths. A path that
-    does not exist is listed as a file without content.
+    does not exist is listed as a file without content. `skip` leaves out files by their `_metadata`, unread.
     """
     tables = (
-        _contents(spark, path).select("path", F.lit(source), "path", "content") for source, path in paths.items()
+        _contents(spark, path, F.lit(False) if skip is None else skip).select("path", F.lit(source), "path", "content")
+        for source, path in paths.items()
     )
     return stacked(tables).toDF("file_id", "source_system", "file_path", "content")
 
 
-def _contents(spark: SparkSession, path: str) -> DataFrame:
-    if not Folder(spark, path).exists():
-        return _paths(spark, [path]).withColumn("content", F.lit(None).cast("binary"))
-    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path", "content")
-    # Spark lists empty files but gives no row for them, and they have to become dead letters.
-    empty = _paths(spark, input_files(found)).join(found, "path", "left_anti")
-    return found.union(empty.withColumn("content", F.lit(b"")))
+def plain_path(uri: Column) -> Column:
+    """A file's URI spelt as `list_files` spells its path."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
 
 
-def _paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+def _contents(spark: SparkSession, path: str, skip: Column) -> DataFrame:
+    if not Folder(spark, path).exists():
+        return spark.range(0, 1, 1, 1).select(F.lit(path).alias("path"), F.lit(None).cast("binary").alias("content"))
+    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    # Spark lists empty files but gives no row for them, and they have to become dead letters.
+    empty = input_files(found).select(plain_path(F.col("uri")).alias("path")).join(found, "path", "left_anti")
+    return found.where(~skip).select("path", "content").union(empty.withColumn("content", F.lit(b"")))

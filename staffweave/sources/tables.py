@@ -35,6 +35,12 @@ SCHEMAS = {
     "department_aliases": "spelling string, department string",
 }
 
+# The four source systems export again a quarter later, into tables with this prefix.
+LATER = "later_"
+SCHEMAS |= {
+    LATER + name: SCHEMAS[name] for name in ("hris_rows", "acquired_records", "payroll_rows", "benefit_enrollments")
+}
+
 
 @dataclass(frozen=True)
 class Tables:

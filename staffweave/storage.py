@@ -6,10 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,20 +46,22 @@ def shared_root(spark: SparkSession) -> str:
 class Folder:
     """A folder on any file system that Spark can write to, which holds outputs under their names.
 
-    Writing an output again replaces it once the new one is complete. Nothing is deleted: what had the name before
-    is kept under `_superseded`, which Spark's readers skip, for as long as the folder's owner likes.
+    Writing an output again replaces it once the new one is complete. In a scratch folder, which holds only what
+    this process wrote, the old one is then deleted. In any other it is kept under `_superseded`, which Spark's
+    readers skip, for as long as the folder's owner likes.
     """
 
     spark: SparkSession
     path: str
+    _is_scratch: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Folder:
         """A new, unused folder under the shared root."""
-        return cls(spark, f"{shared_root(spark)}/staffweave/{label}-{uuid.uuid4().hex}")
+        return cls(spark, f"{shared_root(spark)}/staffweave/{label}-{uuid.uuid4().hex}", _is_scratch=True)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Write `frame` as Parquet and return it as read back, cut off from the work that produced it."""
@@ -115,9 +116,16 @@ class Folder:
         occasion = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         incoming = self / f"_incoming-{occasion}"
         yield incoming.path
-        (self / name)._move_to(self / SUPERSEDED / occasion / name)
+        if self._is_scratch:
+            (self / name)._delete()
+        else:
+            (self / name)._move_to(self / SUPERSEDED / occasion / name)
         incoming._move_to(self / name)
 
+    def _delete(self) -> None:
+        file_system, path = _resolve(self.spark, self.path)
+        file_system.delete(path, True)
+
     def _move_to(self, target: Folder) -> None:
         (file_system, here), (_, there) = _resolve(self.spark, self.path), _resolve(self.spark, target.path)
         if not (file_system.mkdirs(there.getParent()) and file_system.rename(here, there)):
@@ -149,26 +157,31 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def discard_intermediates(spark: SparkSession) -> None:
     """Delete what `materialize` wrote in this process. Call it once no DataFrame that reads those tables is needed."""
-    file_system, path = _resolve(spark, _intermediates(spark).path)
-    file_system.delete(path, True)
+    _intermediates(spark)._delete()
 
 
-def input_files(frame: DataFrame) -> list[str]:
-    """The paths of the files behind a DataFrame. `DataFrame.inputFiles` makes a call into the JVM for each."""
-    uris = frame.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", frame._jdf.inputFiles())
-    return [unquote(uri).replace(":///", ":/", 1) for uri in uris.split()]
+def input_files(frame: DataFrame) -> DataFrame:
+    """The `uri` of every file behind a DataFrame. The list, which Spark holds anyway, does not leave the JVM."""
+    spark, jvm = frame.sparkSession, frame.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(frame._jdf.inputFiles())
+    dataset = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark).toDF("uri")
 
 
-def file_size(spark: SparkSession, location: str) -> int:
-    file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).getLen()
+def reads_less_than(frame: DataFrame, files: int, total_bytes: int) -> bool:
+    """Whether a DataFrame's files are both fewer and smaller than this."""
+    spark, uris = frame.sparkSession, frame._jdf.inputFiles()
+    if len(uris) >= files:
+        return False
+    found = (_resolve(spark, spark._jvm.java.net.URI(uri)) for uri in uris)
+    return sum(file_system.getFileStatus(path).getLen() for file_system, path in found) < total_bytes
 
 
 def _intermediates(spark: SparkSession) -> Folder:
     return Folder(spark, f"{shared_root(spark)}/staffweave/intermediates-{_THIS_PROCESS}")
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    """The Hadoop file system and path of a location."""
+def _resolve(spark: SparkSession, location: Any) -> tuple[Any, Any]:
+    """The Hadoop file system and path of a location, given as text or as a Java URI."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

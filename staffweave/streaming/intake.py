@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staffweave.model import SOURCES
+from staffweave.model import PAYROLL, SOURCES
 from staffweave.operators.rows import stacked
+from staffweave.plans.integration import Inputs, require_all_sources
+from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
 from staffweave.sinks.review import DEAD_LETTERS
 from staffweave.sources.deliveries import Deliveries
@@ -15,13 +17,16 @@ from staffweave.storage import Folder, cached
 from staffweave.streaming.queries import UNTIL_CAUGHT_UP, Trigger, append_batch, start
 
 ARRIVALS = "arrivals"
+# Payroll is typed as it is loaded, so its cells are kept apart for the audit of conversions.
+PAYROLL_READINGS = "payroll_readings"
 
 
 class FileIntake:
     """Appends each file's records to its source's table and its failures to the dead letters, exactly once."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, rules: Rules = DEFAULT_RULES):
         self._folder = folder
+        self._rules = rules
 
     def start(self, files: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start or resume on a stream of file_id, source_system, file_path and content."""
@@ -41,10 +46,22 @@ class FileIntake:
             F.count("dead_letter_reason").alias("dead_letters"),
         )
 
+    def inputs(self) -> Inputs:
+        """All that is loaded, for a run. Raises `MissingInputError` unless every source has a readable file."""
+
+        def loaded(table: str) -> DataFrame:
+            return self._folder.read_table(table).drop("batch")
+
+        readable = loaded(ARRIVALS).where("failure IS NULL").select("source_system").distinct()
+        require_all_sources(source for (source,) in readable.collect())
+        records = {source: loaded(source) for source in SOURCES}
+        return Inputs.from_records(records, records | {PAYROLL: loaded(PAYROLL_READINGS)}, loaded(DEAD_LETTERS))
+
     def _load(self, entries: DataFrame, batch: int) -> None:
         with cached(entries):
             deliveries = Deliveries(entries)
-            tables = {source: deliveries.records(source) for source in SOURCES}
+            tables = {source: deliveries.records(source, self._rules) for source in SOURCES}
+            tables[PAYROLL_READINGS] = deliveries.readings(PAYROLL, self._rules)
             tables |= {DEAD_LETTERS: deliveries.dead_letters(), ARRIVALS: deliveries.files()}
             writes = (functools.partial(append_batch, self._folder, name, rows, batch) for name, rows in tables.items())
             concurrently(entries.sparkSession, *writes)

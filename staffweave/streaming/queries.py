@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffweave.session import session_settings
-from staffweave.storage import Folder, input_files
+from staffweave.storage import Folder
 
 Trigger = Mapping[str, Any]
 
@@ -35,21 +35,36 @@ def append_batch(folder: Folder, table: str, rows: DataFrame, batch: int) -> Non
 
 
 def backfill(
-    rows: DataFrame, key: str, inbox: Folder, start_query: Callable[[DataFrame], StreamingQuery], batches: int = 3
+    rows: DataFrame,
+    key: str,
+    inbox: Folder,
+    start_query: Callable[[DataFrame], StreamingQuery],
+    batches: int = 3,
+    state_partitions: int | None = None,
 ) -> None:
     """Put a whole table through a streaming job, in several batches spread by a hash of `key`.
 
     Each batch is dropped into `inbox`, and the job is started from its checkpoint and stops once it has caught up,
-    as it would on a schedule. The inbox must be new, so that no table is fed twice. Files that arrive in it later
-    continue the same stream.
+    as it would on a schedule. A batch gets a receipt once it is complete and is never dropped in again, so a backfill
+    that stopped anywhere can be called again. Files that arrive in the inbox later continue the same stream.
+
+    The first start fixes `state_partitions` for good. It defaults to the session's shuffle partitions.
     """
     spark = rows.sparkSession
-    # Every state partition is saved in every batch, and adaptive execution cannot merge them for a small table.
-    useful = max(spark.sparkContext.defaultParallelism, len(input_files(rows)))
-    state_partitions = {_PARTITIONS: min(int(spark.conf.get(_PARTITIONS)), useful)}
-    share = F.pmod(F.xxhash64(key), F.lit(batches))
-    for batch in range(batches):
-        rows.where(share == batch).write.mode("append" if batch else "error").parquet(inbox.path)
-        with session_settings(spark, state_partitions):
-            query = start_query(spark.readStream.schema(rows.schema).parquet(inbox.path))
+
+    def catch_up() -> None:
+        with session_settings(spark, {_PARTITIONS: state_partitions} if state_partitions else {}):
+            query = start_query(spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True))
         query.awaitTermination()
+
+    receipts = {batch: f"_received-{batch}-of-{batches}" for batch in range(batches)}
+    received = {name for name in inbox.children() if name.startswith("_received-")}
+    if not received <= set(receipts.values()):
+        raise ValueError(f"{inbox.path} was filled in another number of batches than {batches}")
+    outstanding = [batch for batch, receipt in receipts.items() if receipt not in received]
+    for batch in outstanding:
+        inbox.write_table(f"batch-{batch}", rows.where(F.pmod(F.xxhash64(key), F.lit(batches)) == batch))
+        inbox.write_text(receipts[batch], "")
+        catch_up()
+    if not outstanding:
+        catch_up()

@@ -1,5 +1,6 @@
 """Whole runs, from files or tables to the published outputs."""
 
+import functools
 import logging
 from pathlib import Path
 
@@ -17,6 +18,8 @@ from staffweave.plans import integration
 from staffweave.runner import ExitCode
 from staffweave.session import session_settings
 from staffweave.settings import Settings, SettingsError
+from staffweave.sinks.golden import publish_golden, read_golden
+from staffweave.storage import SUPERSEDED, Folder
 from tests import files
 from tests.support import assert_agrees_with_sql, rows_of, sql_result, write_tables
 
@@ -34,7 +37,7 @@ def sound_rows(tiny_dir) -> dict[str, list[dict]]:
     """The tiny tables, limited to values that all file formats carry unchanged."""
 
     def sound(value):
-        return None if value in NULL_WORDS else " ".join(value.splitlines()) if isinstance(value, str) else value
+        return None if value in NULL_WORDS else value.replace("\r", "") if isinstance(value, str) else value
 
     names = (*TABLE_OF_SOURCE.values(), "department_aliases")
     tables = {name: pq.read_table(f"{tiny_dir}/{name}.parquet").to_pylist() for name in names}
@@ -55,25 +58,86 @@ def count_by_sql(job: str, data_dir: str) -> int:
 
 
 @pytest.mark.parametrize("input_format", ["files", "bulk"])
-def test_files_give_the_same_golden_table_as_their_rows_do(spark, sound_rows, tmp_path, input_format):
+def test_files_give_the_same_golden_table_as_their_rows_do(spark, sound_rows, tmp_path, monkeypatch, input_format):
+    monkeypatch.setattr(runner, "read_exports", functools.partial(runner.read_exports, chunk_bytes=2000))
+    suffix = ".jsonl" if input_format == "bulk" else ""
     writers = WRITERS | ({"ac_hris": files.json_lines_file} if input_format == "bulk" else {})
     for source, write in writers.items():
         ordered = sorted(sound_rows[TABLE_OF_SOURCE[source]], key=lambda row: row["row_no"])
         rows = [{**{key: row[key] for key in row if key != "row_no"}, "note": source} for row in ordered]
         (tmp_path / source).mkdir()
-        (tmp_path / source / "1").write_bytes(write(rows[:50]))
-        (tmp_path / source / "2").write_bytes(write(rows[50:]))
+        (tmp_path / source / f"1{suffix}").write_bytes(write(rows[:50]))
+        (tmp_path / source / f"2{suffix}").write_bytes(write([dict(reversed(row.items())) for row in rows[50:]]))
     settings = settings_in(tmp_path, quality_gate={"max_failed_checks": 15})
     settings["inputs"]["format"] = input_format
 
     assert runner.run(spark, settings) is ExitCode.SUCCESS
-    published = spark.read.parquet(str(tmp_path / "work" / "output" / "golden_employees"))
+    published = read_golden(Folder(spark, settings["paths"]["output"]))
     same_rows_as_tables = write_tables(tmp_path / "tables", **sound_rows)
     assert_agrees_with_sql(published.select(*GOLDEN_COLUMNS), "golden_employees", same_rows_as_tables)
-    assert ("gt_hris", "payroll") in rows_of(published, "note", "note_payroll")
+    assert ("gt_hris", "payroll") in rows_of(published, "extra_fields.note", "extra_fields_payroll.note")
     assert len(list((tmp_path / "work" / "output" / "charts").iterdir())) == 6
 
 
+@pytest.fixture(scope="module")
+def wide_dir(spark, tmp_path_factory) -> str:
+    """A few made-up files, one of which carries 600 fields of its own."""
+    person = {"employee_id": "1", "department": "ENG", "country": "US", "hire_date": "1960-01-01", "note": " first "}
+    people = [person, person | {"note": "dropped"}, person | {"department": " no  such", "hire_date": "soon"}]
+    pay = {"employee_id": "1", "base_salary": 9.0, "currency": "USD", "pay_frequency": "Annual", "note": 7.0}
+    sheet = [pay | {"effective_date": 43529.0}, pay | {"base_salary": "TBD", "effective_date": "N/A"}]
+    contents = {
+        "gt_hris": files.csv_file(people),
+        "ac_hris": files.json_file([]),
+        "payroll": files.workbook_file([*sheet, sheet[0] | {"employee_id": "NULL"}]),
+        "benefits": files.xml_file(
+            [{"employee_id": "1", **{f"f{n}": str(n) for n in range(600)}}, {"employee_id": "1"}]
+        ),
+    }
+    source_files = [
+        (number, source, source, None, content) for number, (source, content) in enumerate(contents.items())
+    ]
+    aliases = [("ENG", "Engineering")]
+    return write_tables(tmp_path_factory.mktemp("wide"), source_files=source_files, department_aliases=aliases)
+
+
+def test_no_extra_field_is_lost_however_many_there_are(spark, wide_dir):
+    published = rows_of(jobs.golden_extra_fields(spark, wide_dir), "source_system", "field", "value")
+    enrolled = sorted(("benefits", f"f{number}", str(number)) for number in range(600))
+    assert published == [*enrolled, ("gt_hris", "note", " first "), ("payroll", "note", "7")]
+
+
+def test_a_run_reports_what_it_lost_also_when_the_gate_closes(spark, wide_dir, folder):
+    audits = rows_of(jobs.integration_run_audit(spark, wide_dir, folder.path))
+    assert len(audits) == 36 and not (folder / "output" / "golden_employees").exists()
+    assert {" ".join(row[1:4]): row[4] for row in audits if row[4]} == {
+        "gt_hris department no such": 1,
+        "gt_hris hire_date total": 3,
+        "gt_hris hire_date converted": 2,
+        "gt_hris hire_date implausible": 2,
+        "gt_hris hire_date failed": 1,
+        "payroll base_salary total": 2,
+        "payroll base_salary converted": 1,
+        "payroll base_salary implausible": 1,
+        "payroll base_salary failed": 1,
+        "payroll effective_date total": 2,
+        "payroll effective_date converted": 1,
+        "payroll effective_date absent": 1,
+        "benefits enrollment_date total": 2,
+        "benefits enrollment_date absent": 2,
+        "all all unified_rows": 6,
+        "all all missing_department": 2,
+        "all all removed_by_id": 3,
+        "all all golden_rows": 1,
+        "all all payroll_removed": 1,
+    }
+
+
+@pytest.mark.parametrize("job", [jobs.integration_run_audit, jobs.golden_extra_fields])
+def test_without_files_there_is_nothing_to_report(spark, empty_dir, job):
+    assert job(spark, empty_dir).collect() == []
+
+
 def test_failing_charts_only_warn(spark, small_dir, folder, monkeypatch, caplog):
     def fail(*_):
         raise OSError("a failure made up for the test")
@@ -115,6 +179,7 @@ def test_a_restarted_run_doubles_nothing(spark, odd_dir):
     expected = {output: count_by_sql(job, odd_dir) for output, job in stated_by.items()}
     expected["dead_letters"] = pq.read_table(f"{odd_dir}/payroll_rows.parquet")["employee_id"].null_count
     assert dict(rehearsals.integration_restart(spark, odd_dir).collect()) == expected
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob(f"*/rehearsal-*/*/{SUPERSEDED}"))
 
 
 def test_missing_input_and_bad_settings_write_nothing(spark, tmp_path):
@@ -148,3 +213,16 @@ def test_command_line(spark, tiny_dir, tmp_path, capsys, caplog):
     assert cli.main(["run", "no_such_job"]) == 1
     assert cli.main(["jobs"]) == 0
     assert "golden_employees" in capsys.readouterr().out
+
+
+def test_command_line_lists_what_reruns_have_replaced(spark, tmp_path, capsys):
+    settings = settings_in(tmp_path)
+    (tmp_path / "settings.yaml").write_text(yaml.safe_dump(settings))
+    output = Folder(spark, settings["paths"]["output"])
+    for _ in range(2):
+        publish_golden(spark.range(1).selectExpr("'GT-1' AS employee_id"), output)
+        output.write_text("report", "text")
+    with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        assert cli.main(["superseded", str(tmp_path / "settings.yaml")]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == 3 and not any(path in file for path in listed for file in read_golden(output).inputFiles())

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffweave.operators.checks import Checks
-from staffweave.sinks.golden import PARTITIONED, publish_golden
+from staffweave.sinks.golden import publish_golden, read_golden
 from staffweave.sinks.quality import write_quality_report
 from staffweave.sinks.review import write_rejects
 from staffweave.sinks.versioned import UpsertTable, VersionedTable
@@ -29,7 +30,27 @@ def test_publication_leaves_no_older_partition(spark, folder):
     layouts = publish_golden(table(spark, "employee_id string", [("GT-1",), ("AC-2",), (None,)]), folder)
     for layout in layouts:
         assert rows_of(layout) == [(None, None), ("AC-2", "AC"), ("GT-1", "GT")]
-    assert {"company_origin=AC", "company_origin=GT"} <= set((folder / PARTITIONED).children())
+    assert {"company_origin=AC", "company_origin=GT"} < {Path(file).parent.name for file in layouts[0].inputFiles()}
+
+
+def test_the_golden_table_is_readable_throughout_a_republication(spark, folder):
+    def employees(count: int):
+        return spark.range(count).selectExpr("concat('GT-', id) AS employee_id")
+
+    publish_golden(employees(3), folder)
+    begun_before, seen = read_golden(folder), set()
+    with ThreadPoolExecutor(1) as pool:
+        republishing = pool.submit(publish_golden, employees(50_000), folder)
+        while not republishing.done():
+            seen.add(read_golden(folder).count())
+    assert seen <= {3, 50_000} and (begun_before.count(), read_golden(folder).count()) == (3, 50_000)
+
+
+def test_a_scratch_folder_keeps_nothing_of_what_it_replaces(spark):
+    scratch = Folder.scratch(spark, "output") / "inner"
+    for count in (2, 3):
+        assert scratch.write_table("rows", spark.range(count)).count() == count
+    assert scratch.children() == ["rows"]
 
 
 def test_a_failed_write_leaves_the_previous_version_readable(spark, folder):

@@ -9,14 +9,12 @@ import pandas as pd
 import pytest
 
 from staffweave.jobs import backfills, ingest
-from staffweave.session import session_settings
-from staffweave.sources import bulk
 from staffweave.sources.align import align, delivered_names
 from staffweave.sources.decoders import decode_csv, decode_json, decode_workbook, decode_xml
 from staffweave.sources.deliveries import Deliveries
 from staffweave.sources.folders import list_files
 from staffweave.sources.tables import Tables
-from tests.files import workbook
+from tests.files import workbook, workbook_file
 from tests.support import in_order, rows_of, table, write_tables
 
 CSV = (
@@ -201,7 +199,7 @@ def test_delivered_csv_and_json_files_read_as_pandas_reads_them(spark, small_dir
             with contextlib.suppress(ValueError):
                 cells = read(file.content).reindex(columns=delivered_names(source).values()).astype(object)
                 expected += [(file.file_id, *row) for row in cells.where(cells.notna(), None).to_numpy()]
-        records = Deliveries.parse(files).records(source)
+        records = Deliveries.parse(files).cells(source)
         assert rows_of(records.drop("record_no", "source_system")) == in_order(expected)
 
 
@@ -211,7 +209,7 @@ def test_absent_paths_and_empty_files_in_a_folder_are_not_overlooked(spark, tmp_
     deliveries = Deliveries.parse(list_files(spark, {"gt_hris": str(tmp_path), "benefits": str(tmp_path / "none.xml")}))
     outcomes = rows_of(deliveries.files(), "source_system", "failure", "records")
     assert outcomes == [("benefits", "missing_file", 0), ("gt_hris", None, 2), ("gt_hris", "malformed_file", 0)]
-    assert deliveries.extra_fields()["gt_hris"] == ["cost_center"]
+    assert deliveries.records("gt_hris").orderBy("record_no").first().extra_fields == {"cost_center": "X1"}
 
 
 def test_alignment_passes_extra_fields_through_and_refuses_unknown_sources(spark):
@@ -225,19 +223,28 @@ def test_alignment_passes_extra_fields_through_and_refuses_unknown_sources(spark
         align(nested, "canteen")
 
 
-def test_a_bulk_csv_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):
-    lines = ["employee_id,job_title", *(f"{number},N/A" for number in range(2_000)), "1,2,3"]
-    (tmp_path / "big.csv").write_text("\n".join(lines))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        export = bulk.read_csv(spark, str(tmp_path), "gt_hris")
-    records = export.records.orderBy("row_no").collect()
-    assert [(row.employee_id, row.role) for row in records] == [(str(number), None) for number in range(2_000)]
-    assert len({row.row_no.file_block_start for row in records}) > 1
-    assert rows_of(export.dead_letters, "dead_letter_reason", "detail") == [("malformed_record", "1,2,3")]
+@pytest.mark.parametrize(
+    ("spelling", "announced"),
+    [(2**63 - 1, 2**63 - 1), (2**53 + 1, 2**53 + 1), ("1.20e2", 120), ("0.0", 0), (2**63, 1), ("2.5", 1), ("1e999", 1)],
+)
+def test_an_announced_count_is_read_exactly(spelling, announced):
+    assert decode_json(f'{{"total_records": {spelling}, "employees": [{{}}]}}'.encode()).announced == announced
+
+
+def test_json_lists_and_booleans_become_compact_json():
+    dump = '{"employees": [{"tags": ["é", 1.50, {"a": null}], "remote": true}]}'
+    assert decode_json(dump.encode()).records == {1: {"tags": '["é",1.50,{"a":null}]', "remote": "true"}}
+
+
+def test_a_standard_name_is_accepted_in_place_of_the_usual_one(spark, tmp_path):
+    data_dir = write_tables(tmp_path, source_files=[(1, "gt_hris", "a.csv", None, b"hire_date,role\n,Cook")])
+    assert rows_of(ingest.ingest_hris_csv(spark, data_dir), "role") == [("Cook",)]
 
 
-def test_bulk_json_sets_a_broken_line_aside(spark, tmp_path):
-    (tmp_path / "dump.jsonl").write_text('{"employee": {"identifier": 5}}\n{"employee": \n')
-    export = bulk.read_json_lines(spark, str(tmp_path), "ac_hris")
-    assert rows_of(export.records, "employee_id") == [("5",)]
-    assert rows_of(export.dead_letters, "detail") == [('{"employee": ',)]
+def test_further_date_formats_apply_to_ingest_and_intake(spark, tmp_path):
+    sheet = workbook_file([{"employee_id": "1", "effective_date": "05.03.2019"}])
+    data_dir = write_tables(tmp_path / "tables", source_files=[(1, "payroll", "a.xlsx", None, sheet)])
+    (tmp_path / "tables" / "rules.yaml").write_text("further_date_formats: [dd.MM.yyyy]")
+    backfills.stream_file_intake(spark, data_dir, str(tmp_path / "out"))
+    for loaded in (ingest.ingest_payroll_workbooks(spark, data_dir), spark.read.parquet(f"{tmp_path}/out/payroll")):
+        assert rows_of(loaded, "effective_date") == [(datetime(2019, 3, 5),)]

@@ -5,8 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staffweave.jobs.catalog import all_jobs
 from staffweave.jobs.exports import Exports
+from staffweave.jobs.sql import stated_jobs
 from staffweave.model import GT_HRIS
+from staffweave.plans.changes import EmployeeStore
+from staffweave.storage import Folder
 from staffweave.streaming import changes, intake, monitors, queries
 from tests.support import assert_agrees_with_sql, rows_of
 
@@ -94,4 +98,31 @@ def test_intake_writes_the_records_of_the_batch_readers(exports, folder, deliver
     deliver(intake.FileIntake(folder), files.where("file_id > 6"), files.where("file_id <= 6"))
     deliveries = intake.Deliveries.parse(files).stored()
     for source in intake.SOURCES:
-        assert rows_of(folder.read_table(source).drop("batch")) == rows_of(deliveries.records(source))
+        loaded, expected = folder.read_table(source).drop("batch"), deliveries.records(source)
+        assert sorted(loaded.collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize("job", [name for name in all_jobs() if name.startswith("stream_")])
+def test_a_job_that_stopped_goes_on_when_it_is_called_again(spark, odd_dir, folder, monkeypatch, job):
+    def write_or_stop(self, name, text, write=Folder.write_text):
+        if name.startswith("_received-1"):
+            raise RuntimeError("a stop made up for the test")
+        write(self, name, text)
+
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="made up"):
+        stopping.setattr(Folder, "write_text", write_or_stop)
+        all_jobs()[job](spark, odd_dir, folder.path)
+    resumed = all_jobs()[job](spark, odd_dir, folder.path)
+    if job in stated_jobs():
+        assert_agrees_with_sql(resumed, job, odd_dir)
+    else:
+        assert rows_of(resumed) == rows_of(all_jobs()[job](spark, odd_dir))
+
+
+def test_merging_everything_again_changes_neither_the_table_nor_what_is_set_aside(spark, odd_dir, folder):
+    def merged():
+        return rows_of(all_jobs()["upsert_hris_changes"](spark, odd_dir, folder.path)), rows_of(store.set_aside())
+
+    store = EmployeeStore(folder)
+    first = merged()
+    assert all(first) and merged() == first
