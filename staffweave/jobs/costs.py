@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from staffweave.jobs.exports import Exports
 from staffweave.model import GT_HRIS
 from staffweave.plans import benefits, pay
+from staffweave.plans.changes import TRACKED_FIELDS, spells
+from staffweave.storage import materialize
 
 
 def current_pay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,14 @@ def day_one_cost_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.cost_plan(exports.roster(), exports.current_pay())
 
 
+def workforce_cost_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show month by month how many people each company and department employed, and at what yearly cost."""
+    exports = Exports(spark, data_dir)
+    roster = materialize(exports.roster().select("employee_id", "company_origin", "hire_date", *TRACKED_FIELDS))
+    periods = pay.pay_periods(exports.dated_pay(), exports.rules)
+    return pay.monthly_costs(spells(roster, exports.changes()), periods, exports.rules)
+
+
 def payroll_migration_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile personnel and payroll in both directions, and tell who is ready to move to the new payroll system."""
     exports = Exports(spark, data_dir)
@@ -35,7 +45,7 @@ def payroll_migration_reconciliation(spark: SparkSession, data_dir: str) -> Data
 def outdated_golden_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """List whose golden salary, taken from their first payroll row, is not what they are paid today."""
     exports = Exports(spark, data_dir)
-    return pay.outdated_pay(exports.paid_workforce(), exports.current_pay())
+    return pay.outdated_pay(exports.workforce(), exports.payroll(), exports.current_pay(), exports.rules)
 
 
 def benefits_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffweave.jobs.exports import Exports, output_folder
 from staffweave.learning import departments, linkage, salaries
-from staffweave.model import AC_HRIS, GT_HRIS
-from staffweave.plans.pay import pay_periods
+from staffweave.model import AC_HRIS, GT_HRIS, PAYROLL
+from staffweave.plans.pay import typed_pay
 
 MODEL_REPORT = "model_report.json"
 
@@ -38,7 +38,7 @@ def estimate_missing_salary(spark: SparkSession, data_dir: str, out_dir: str | N
 def payroll_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the pay records that pass the salary band but look wrong for the role, country and own pay history."""
     exports = Exports(spark, data_dir)
-    return salaries.pay_anomalies(pay_periods(exports.dated_pay(), exports.rules), exports.roster(), exports.rules)
+    return salaries.pay_anomalies(typed_pay(exports.aligned(PAYROLL), exports.rules), exports.roster(), exports.rules)
 
 
 def _reviews_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

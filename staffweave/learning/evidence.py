@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml import Transformer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the size of every model, whatever the number of employees.
-MAX_FACTS = 1_000
-_SMALLEST_SHARE = 0.0002
+# Bounds the size of every model, whatever the number of employees. More facts than this share features.
+FEATURES = 1 << 17
 _ANYONE = "=anyone"
 
 
@@ -19,15 +19,15 @@ def facts(fields: Sequence[str]) -> Column:
     return F.concat(F.array_distinct(words), F.array_compact(F.array(F.lit(_ANYONE), *values)))
 
 
-def fact_vectorizer(training: DataFrame) -> CountVectorizerModel:
-    """Turns the column `facts` into `features`, with one indicator per fact that is common in the training rows."""
-    counts = training.select(F.explode("facts").alias("fact")).groupBy("fact").count()
-    commonest = counts.orderBy(F.desc("count"), "fact").take(MAX_FACTS)
-    everyone = commonest[0]["count"]
-    enough = max(2, everyone * _SMALLEST_SHARE)
-    # A fact that is true of all rows tells nothing and makes a regression singular, but a vocabulary cannot be empty.
-    vocabulary = [fact for fact, rows in commonest if enough <= rows < everyone] or [_ANYONE]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "facts", "features")
+def fact_vectorizer(training: DataFrame, features: int = FEATURES) -> Transformer:
+    """Turns the column `facts` into `features`. Every fact of the training rows counts, however rare it is.
+
+    Each has a feature of its own if there are enough. Otherwise a hash spreads the facts over the features.
+    """
+    known = training.select(F.explode("facts")).distinct().limit(features + 1).toArrow().column(0)
+    if len(known) > features:
+        return HashingTF(numFeatures=features, binary=True, inputCol="facts", outputCol="features")
+    return CountVectorizerModel.from_vocabulary(sorted(known.to_pylist()), "facts", "features")
 
 
 def holdout_split(is_answered: Column, number: str = "row_no", unanswered: str = "unknown") -> Column:

@@ -5,15 +5,16 @@ Role, country and employment type each scale pay by a factor, so the model is a
 
 import logging
 
-from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffweave.learning.evidence import fact_vectorizer, facts, holdout_split
-from staffweave.operators.skew import lookup, salted_lookup
+from staffweave.operators.skew import salted_lookup
+from staffweave.plans.pay import pay_periods
+from staffweave.plans.staging import with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
-from staffweave.storage import materialize_measured
+from staffweave.storage import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +23,8 @@ _EVIDENCE = ("department", "country", "employment_type", "company_origin")
 _MAD_TO_SIGMA = 1.4826
 # Gaps of one percent are never remarkable, even where nearly all are zero.
 _SMALLEST_SPREAD = 0.01
+# Up to this many features the regression is solved in one pass, whose cost grows with their cube.
+_DIRECTLY_SOLVED = 1024
 
 
 def estimate_salaries(
@@ -52,16 +55,21 @@ def estimate_salaries(
     return estimates, quality
 
 
-def pay_anomalies(periods: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rank the `pay_periods` inside the salary band by how wrong they look.
+def pay_anomalies(pay: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rank every row of `typed_pay` inside the salary band by how wrong it looks.
 
     `peer_deviation` compares a salary with what the same kind of employee earned that year. `history_deviation`
     compares it with the closer of the employee's own neighbouring salaries, so a lasting raise is no anomaly and a
     spike does not taint its neighbours. Both are in robust standard deviations. `anomaly_score` is their geometric
-    mean, because a wrong entry is far from both; without a history it is the peer deviation alone.
+    mean, because a wrong entry is far from both; without a history it is the peer deviation alone. A row has none if
+    it lacks an id or a date, or if a later row with the same date replaces it.
     """
     people = roster.select("employee_id", "role", *_EVIDENCE)
-    placed = salted_lookup(periods.where(_in_band(rules)), people, "employee_id")
+    pay = materialize(pay)
+    periods = pay_periods(pay.dropna(subset=["employee_id", "effective_date"]), rules)
+    records = with_annual_salary(pay, rules).where(_in_band(rules)).withColumnRenamed("effective_date", "valid_from")
+    neighbours = periods.select("row_no", "previous_salary_usd", "next_salary_usd")
+    placed = salted_lookup(records, people, "employee_id").join(neighbours, "row_no", "left")
     described = placed.withColumn("year", F.year("valid_from")).withColumn("facts", facts([*_EVIDENCE, "year"]))
     kept = ["row_no", "employee_id", "valid_from", "role", "country", "salary_usd_annual"]
     history_gap = F.least(_log_gap("previous_salary_usd"), _log_gap("next_salary_usd")).alias("history")
@@ -78,11 +86,11 @@ def pay_anomalies(periods: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_
     score = F.expr("round(sqrt(peer_deviation * coalesce(history_deviation, peer_deviation)), 2)")
     scored = gaps.withColumns(deviations).drop("peer", "history").withColumn("anomaly_score", score)
 
-    # Scores have two decimals and a limited range, so ranking the different scores is a small job.
+    # Scores have two decimals and a limited range, so the different ones are few enough to rank and broadcast.
     higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.zeroifnull(F.sum("count").over(higher)) + 1
     ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", rank.alias("rank"))
-    return lookup(scored, ranks, "anomaly_score")
+    return scored.join(F.broadcast(ranks), "anomaly_score", "left").select(*scored.columns, "rank")
 
 
 def _with_expected_salary(described: DataFrame, is_training: Column) -> DataFrame:
@@ -90,10 +98,12 @@ def _with_expected_salary(described: DataFrame, is_training: Column) -> DataFram
     examples, training = materialize_measured(described, rows=F.count_if(is_training))
     if not training["rows"]:
         return examples.withColumn("expected_salary_usd", F.lit(None).cast("double"))
-    regression = LinearRegression(solver="normal", regParam=0.1 / training["rows"], standardization=False)
-    labelled = examples.where(is_training).withColumn("label", F.log("salary_usd_annual"))
-    model = Pipeline(stages=[fact_vectorizer(labelled), regression]).fit(labelled)
-    return model.transform(examples).withColumn("expected_salary_usd", F.exp("prediction"))
+    featured = fact_vectorizer(examples.where(is_training)).transform(examples)
+    n_features = featured.schema["features"].metadata["ml_attr"]["num_attrs"]
+    solver = "normal" if n_features <= _DIRECTLY_SOLVED else "l-bfgs"
+    regression = LinearRegression(solver=solver, regParam=0.1 / training["rows"], standardization=False)
+    model = regression.fit(featured.where(is_training).withColumn("label", F.log("salary_usd_annual")))
+    return model.transform(featured).withColumn("expected_salary_usd", F.exp("prediction"))
 
 
 def _in_band(rules: Rules) -> Column:

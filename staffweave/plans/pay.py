@@ -4,26 +4,32 @@ The golden table takes each id's first payroll row and files all pay under the p
 go by effective date instead, and file each row under the company that pays it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffweave.functions.dates import day_number, moment
+from staffweave.functions.dates import EARLIEST_PLAUSIBLE, day_number, moment, month_number
 from staffweave.functions.ids import namespaced_id
 from staffweave.functions.text import or_unknown
 from staffweave.model import ACQUIRED, PARENT, PAY_FIELDS
-from staffweave.operators.pick import last_per_key
+from staffweave.operators.pick import first_per_key, last_per_key
 from staffweave.operators.rows import where_present
 from staffweave.operators.sequences import LONG_SEQUENCE, along, following, previous, slices_of_long_keys
+from staffweave.operators.skew import lookup
 from staffweave.plans.staging import with_annual_salary, with_types
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.storage import materialize
 
 
-def dated_pay(aligned_payroll: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The typed payroll rows that have both an id and an effective date."""
+def typed_pay(aligned_payroll: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every payroll row, typed, with its id in the namespace of the company that pays it."""
     payer = F.when(F.col("source") == ACQUIRED, ACQUIRED).otherwise(PARENT)
     pay = with_types(aligned_payroll, rules).withColumn("employee_id", namespaced_id("employee_id", payer))
-    return where_present(pay.select("employee_id", "row_no", *PAY_FIELDS), "employee_id", "effective_date")
+    return pay.select("employee_id", "row_no", *PAY_FIELDS)
+
+
+def dated_pay(aligned_payroll: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `typed_pay` that has both an id and an effective date."""
+    return where_present(typed_pay(aligned_payroll, rules), "employee_id", "effective_date")
 
 
 def pay_in_force(pay: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -62,17 +68,57 @@ def cost_plan(roster: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def outdated_pay(golden: DataFrame, current: DataFrame) -> DataFrame:
-    """The golden employees whose salary is not that of their `pay_in_force`, with both salaries and the `cause`."""
-    both = golden.selectExpr("employee_id", "company_origin", "salary_usd_annual AS golden_salary_usd").join(
-        current.selectExpr("employee_id", "salary_usd_annual AS current_salary_usd"), "employee_id", "left"
+def monthly_costs(spells: DataFrame, periods: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Headcount and yearly salary per company and department on the first of each month, from 1970 to `rules.as_of`.
+
+    Spells and `pay_periods` become ranges of months. An employee has at most one of each per month, and equal ranges
+    are added up before any month is listed, so the rows per month do not grow with the employees.
+    """
+    group = ["company_origin", "department"]
+    employed = _in_months(spells, rules).withColumn("department", or_unknown("department"))
+    paid = _in_months(periods.where("salary_usd_annual IS NOT NULL"), rules).selectExpr(
+        "employee_id", "start AS paid_from", "end AS paid_until", "salary_usd_annual"
+    )
+    both = employed.join(paid, "employee_id").selectExpr(
+        *group, "greatest(start, paid_from)", "least(end, paid_until)", "0L", "1L", "salary_usd_annual"
+    )
+    measures = ("headcount", "paid_headcount", "salary_usd_total")
+    ranges = employed.selectExpr(*group, "start", "end", "1L", "0L", "0D").union(both).toDF(
+        *group, "start", "end", *measures
+    )
+    totals = [F.sum(name).alias(name) for name in measures]
+
+    same_end = Window.partitionBy(*group, "end").orderBy("start")
+    until = F.coalesce(F.lead("start").over(same_end), "end")
+    started = ranges.where("start < end").groupBy(*group, "end", "start").agg(*totals)
+    running = started.withColumns({"until": until, **{name: F.sum(name).over(same_end) for name in measures}})
+    months = running.withColumn("number", F.explode(F.sequence("start", F.col("until") - 1)))
+    month = F.add_months(F.lit(EARLIEST_PLAUSIBLE.date()), F.col("number"))
+    return months.groupBy(month.alias("month"), *group).agg(*totals)
+
+
+def outdated_pay(golden: DataFrame, payroll: DataFrame, current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The golden employees whose salary, from their first cleaned `payroll` row, is not that of their `pay_in_force`.
+
+    The `cause` is the first that applies: there is no such row (`not_attached`), the `other_company` pays it, no
+    pay is in force (`not_in_force`), one of the two rows is `unconvertible`, or the first row is `superseded`.
+    """
+    attached = with_annual_salary(first_per_key(payroll, "employee_id", ["row_no"]), rules).selectExpr(
+        "employee_id", "row_no AS golden_row_no", "source", "salary_usd_annual AS golden_salary_usd"
     )
+    in_force = current.selectExpr("employee_id", "row_no AS current_row_no", "salary_usd_annual AS current_salary_usd")
+    people = golden.select("employee_id", "company_origin")
+    both = lookup(people, attached, "employee_id").join(in_force, "employee_id", "left")
     cause = (
-        F.when(F.col("golden_salary_usd").isNull(), "not_attached")
-        .when(F.col("current_salary_usd").isNull(), "not_in_force")
+        F.when(F.col("golden_row_no").isNull(), "not_attached")
+        .when(F.col("source") == ACQUIRED, "other_company")
+        .when(F.col("current_row_no").isNull(), "not_in_force")
+        .when(F.expr("golden_salary_usd IS NULL OR current_salary_usd IS NULL"), "unconvertible")
         .otherwise("superseded")
     )
-    return both.where("NOT golden_salary_usd <=> current_salary_usd").withColumn("cause", cause)
+    compared = ("golden_salary_usd", "current_salary_usd", "golden_row_no", "current_row_no")
+    differing = both.where("NOT golden_salary_usd <=> current_salary_usd")
+    return differing.select(*people.columns, *compared, cause.alias("cause"))
 
 
 def migration_status(roster: DataFrame, current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -90,3 +136,15 @@ def migration_status(roster: DataFrame, current: DataFrame, rules: Rules = DEFAU
     return people.join(pay, "employee_id", "full").select(
         "employee_id", status.alias("status"), "name", "department", "country", "payroll_row_no", salary
     )
+
+
+def _in_months(periods: DataFrame, rules: Rules) -> DataFrame:
+    """Add the half-open range from `start` to `end` of the months, counted from 1970, whose first moment is covered."""
+    first_month = month_number(moment(EARLIEST_PLAUSIBLE))
+
+    def first_at_or_after(name: str) -> Column:
+        return month_number(F.col(name) - F.expr("INTERVAL 1 MICROSECOND")) + 1 - first_month
+
+    start = F.greatest(first_at_or_after("valid_from"), F.lit(0))
+    end = F.least(first_at_or_after("valid_to"), month_number(moment(rules.as_of)) + 1 - first_month)
+    return periods.withColumns({"start": start, "end": end}).where("start < end")

@@ -1,5 +1,6 @@
 """Sketches stay within their error bounds, and models are good on rows that they have not seen."""
 
+import functools
 import itertools
 import json
 import statistics
@@ -13,9 +14,8 @@ from staffweave.functions.ids import company_of_source, namespaced_id
 from staffweave.functions.text import email_key
 from staffweave.jobs import learning, matching, profiling
 from staffweave.jobs.exports import Exports
-from staffweave.learning import departments, linkage, salaries
+from staffweave.learning import departments, evidence, linkage, salaries
 from staffweave.model import AC_HRIS, GT_HRIS, SOURCES
-from staffweave.plans.pay import pay_periods
 from tests.support import rows_of, similarity_by_table, sql_result
 
 
@@ -131,7 +131,25 @@ def test_salary_estimates_beat_the_median(spark, small_dir):
 def test_mistyped_salaries_rank_among_the_first_anomalies(exports):
     # Every 200th amount is tripled, which is made up for the test.
     mistyped = exports.dated_pay().withColumn("base_salary", F.expr("base_salary * if(row_no % 200 = 0, 3, 1)"))
-    ranked = rows_of(salaries.pay_anomalies(pay_periods(mistyped), exports.roster()), "rank", "anomaly_score", "row_no")
+    ranked = rows_of(salaries.pay_anomalies(mistyped, exports.roster()), "rank", "anomaly_score", "row_no")
     assert statistics.fmean(rank <= 0.03 * len(ranked) for rank, _, row_no in ranked if row_no % 200 == 0) > 0.8
     scores = [score for _, score, _ in ranked]
     assert ranked[0][0] == 1 and scores == sorted(scores, reverse=True)
+
+
+@pytest.mark.parametrize("features", [evidence.FEATURES, 4096])
+def test_a_rare_word_moves_predictions_among_thousands_of_commoner_ones(spark, monkeypatch, features):
+    for model in (departments, salaries):
+        monkeypatch.setattr(model, "fact_vectorizer", functools.partial(evidence.fact_vectorizer, features=features))
+    # Three made-up beekeepers, of whom the first is held out, among clerks with 5,000 other words in their roles.
+    roster = spark.range(0, 30_000, 1, 2).selectExpr(
+        *("id AS row_no", "string(id) AS employee_id", "timestamp_ntz'2020-01-01' AS hire_date"),
+        *(f"string(NULL) AS {name}" for name in ("manager_id", "country", "employment_type", "company_origin")),
+        "if(id < 3, 'beekeeper', concat('clerk', id div 6)) AS role",
+        "if(id < 3 OR id >= 18000, 'Hives', 'Office') AS department",
+        "if(id < 3, 400000D, 50000D) AS salary_usd_annual",
+    )
+    suggested, _ = departments.suggest_departments(roster)
+    estimated, _ = salaries.estimate_salaries(roster.drop("salary_usd_annual"), roster)
+    assert suggested.where("employee_id = '0'").first().predicted_department == "Hives"
+    assert estimated.where("employee_id = '0'").first().estimated_salary_usd > 60_000
