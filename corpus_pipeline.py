@@ -18,12 +18,11 @@ from staffweave.storage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or resemble none of the corpus's languages more than the others.
+    """Drop the texts that are null, have no letter, or resemble no language of the corpus more than the others.
 
-    A null `lang` is filled with the prediction.
+    A row without a label is not learned from, and is judged like any other.
     """
-    identified = keep_identified(docs.select(*DOCUMENT_COLUMNS), learn_languages(docs))
-    return identified.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
+    return keep_identified(docs.select(*DOCUMENT_COLUMNS), learn_languages(docs)).select(*DOCUMENT_COLUMNS)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
