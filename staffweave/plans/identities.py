@@ -8,7 +8,7 @@ from staffweave.model import REVIEW_POINTERS
 from staffweave.operators.components import connected_components
 from staffweave.operators.pick import first_per_key, last_per_key
 from staffweave.operators.rows import where_present
-from staffweave.operators.skew import lookup, salted_lookup
+from staffweave.operators.skew import hot_keys, lookup, salted_lookup
 from staffweave.plans.golden import record_order
 from staffweave.storage import materialize
 
