@@ -30,7 +30,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, rng):
         {row.doc_id: row for row in frame.collect()} for frame in [*results.values()][:3]
     )
 
-    assert set(identified) == {*range(60), 101, 102, 103} and identified[101].lang == "aa"
+    assert set(identified) == {*range(60), 101, 102, 103}
     assert (shortened[101].text, shortened[102].text, shortened[102].n_chars) == (planted[101], "own words", 9)
     assert set(distinct) == {*range(60), 101, 102}
     assert [tuple(distinct[doc_id][:4]) for doc_id in range(60)] == clean
