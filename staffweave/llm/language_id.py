@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffweave.functions.columns import mapped
 from staffweave.llm.arrays import flat_bytes, framed, offsets_of, portions, ranges, sums
 from staffweave.llm.corpus import boxed, unboxed, whole_text
 from staffweave.llm.suffix_automaton import PADDING, SuffixAutomaton
@@ -55,18 +56,20 @@ def learn_languages(
     The sample is `excerpt_bytes` from the middle of each of up to `excerpts_per_language` distinct texts, chosen by
     a hash of the text. All languages together get `max_excerpts` at most, which bounds the model that is broadcast.
     """
-    text = F.make_valid_utf8(whole_text())
-    usable = labelled.select(F.col("lang").cast("string"), text.alias("text"), F.xxhash64("text").alias("draw"))
-    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    (n_languages,) = labelled.agg(F.count_distinct("lang")).first()
-    if n_languages > max_excerpts:
-        raise ValueError(f"{n_languages} languages need max_excerpts to be at least as large")
-
-    share = min(excerpts_per_language, max_excerpts // max(n_languages, 1))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = usable.select("lang", "draw").distinct().withColumn("turn", turn).where(F.col("turn") <= share)
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
+    usable = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8(whole_text()).alias("text"))
+    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).withColumn("draw", draw)
+    texts = dict(usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_excerpts + 1))
+    if len(texts) > max_excerpts:
+        raise ValueError("max_excerpts must be at least the number of languages")
+
+    # The lowest draws of a language lie far below this limit, so that few texts are left to be ranked in one task.
+    share = min(excerpts_per_language, max_excerpts // max(len(texts), 1))
+    limit = mapped("lang", {lang: (1.5 * share + 32) / count for lang, count in texts.items()}, "double")
     middle = F.expr(f"substr(text, greatest((length(text) - {excerpt_bytes}) div 2, 0) + 1, {excerpt_bytes})")
-    sample = usable.join(F.broadcast(drawn), ["lang", "draw"]).select("lang", "turn", middle.alias("text")).distinct()
+    low_draws = usable.where(F.col("draw") < limit).withColumn("text", middle).distinct()
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    sample = low_draws.withColumn("turn", turn).where(F.col("turn") <= share)
 
     def build(excerpts: pa.Table) -> pa.Table:
         data, offsets = _letters(excerpts.sort_by("turn")["text"].combine_chunks())
