@@ -11,6 +11,7 @@ DOC_KEY = ["doc_order", "text_hash"]
 
 _AFTER_ALL_IDS = 2**63 - 1
 _BOX = "_input_"
+_SMALLEST_SHARE = 256
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def task_share(spark: SparkSession, rows: int, at_most: int) -> int:
+    """How many of these rows may stay together: one task's even share, unless that is tiny or over `at_most`."""
+    return min(at_most, max(rows // int(spark.conf.get("spark.sql.shuffle.partitions")), _SMALLEST_SHARE))
+
+
 def boxed(frame: DataFrame, *working: Column | str) -> DataFrame:
     """The input's columns under names that cannot clash with the `working` columns beside them."""
     return frame.select(*(named(name).alias(_BOX + name) for name in frame.columns), *working)

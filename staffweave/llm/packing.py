@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffweave.llm.corpus import box_hash, boxed, unboxed
+from staffweave.llm.corpus import box_hash, boxed, task_share, unboxed
 from staffweave.llm.tokenizing import ID_BYTES, SEQUENCE_TOKENS
 from staffweave.operators.sequences import along, sum_before
 from staffweave.storage import materialize
 
 # About the most pieces of one length that are numbered in one piece.
-SLICE_ROWS = 10_000
+SLICE_ROWS = 1_000_000
 
 _PLACES = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -70,6 +70,7 @@ def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, slice_rows: int =
     drawn = boxed(pieces, F.when(fits, F.col("length")).otherwise(0).cast("long").alias("length"))
     stored = materialize(drawn.withColumn("draw", box_hash(drawn)))
     histogram = dict(stored.groupBy("length").count().collect())
+    slice_rows = task_share(pieces.sparkSession, sum(histogram.values()), slice_rows)
     slice_bits = (max(histogram.values(), default=0) // slice_rows).bit_length()
     ranked = along(stored, "length", "draw", F.shiftright("draw", 63 - slice_bits), rank=sum_before(F.lit(1)))
 
