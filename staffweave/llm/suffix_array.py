@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffweave.llm.corpus import task_share
 from staffweave.operators.rows import stacked
 from staffweave.session import ship_with_tasks
 from staffweave.storage import materialize, materialize_measured
@@ -40,10 +41,10 @@ class SuffixArray:
     def build(cls, suffixes: DataFrame, slice_rows: int = SLICE_ROWS) -> Self:
         """Sort all suffixes, given their `rank` and `ties` by the first symbol. Every round is written to storage."""
         level, whole = materialize_measured(suffixes, size=F.count("*"), longest=F.max("length"), ties=F.max("ties"))
-        levels, measured = [level], whole
+        levels, measured, group_rows = [level], whole, task_share(suffixes.sparkSession, whole["size"], slice_rows)
         while (span := 2 ** (len(levels) - 1)) < (whole["longest"] or 0):
             paired = _with_rank_further_on(level.where(F.col("length") >= span), span)
-            refined = _refined_in_slices(paired, slice_rows) if measured["ties"] > slice_rows else _refined(paired)
+            refined = _refined_in_slices(paired, group_rows) if measured["ties"] > group_rows else _refined(paired)
             level, measured = materialize_measured(refined, ties=F.max("ties"))
             levels.append(level)
         return cls(levels, whole["size"], slice_rows)
