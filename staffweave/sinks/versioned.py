@@ -5,6 +5,7 @@ HDFS and on object stores alike, and readers open only folders that have one. No
 that started on an older version can finish; `superseded` tells a retention job what it may remove.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -24,6 +25,7 @@ class _CommittedLayers:
 
     def __init__(self, folder: Folder):
         self._data = folder / "data"
+        self._schemas = folder / "schemas"
         self._markers = folder / "commits"
 
     def is_empty(self) -> bool:
@@ -34,6 +36,8 @@ class _CommittedLayers:
         layers = self._layers()
         if not layers:
             raise FileNotFoundError(f"Nothing has been committed to {self._markers.path}")
+        if schema is None and (self._schemas / layers[-1]).exists():
+            schema = StructType.fromJson(json.loads(self._schemas.read_text(layers[-1])))
         return self._data.spark.read.load([(self._data / name).path for name in layers], "parquet", schema)
 
     def superseded(self) -> list[str]:
@@ -45,6 +49,9 @@ class _CommittedLayers:
     def _commit(self, frame: DataFrame, number: int, kind: str, partition_by: Sequence[str] | None = None) -> None:
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
         frame.write.parquet((self._data / name).path, partitionBy=partition_by)
+        if partition_by:
+            # Folder names do not tell a column's type, and an empty partitioned table has no file at all.
+            self._schemas.write_text(name, frame.schema.json())
         self._markers.write_text(name, "")
 
     def _layers(self) -> list[str]:
