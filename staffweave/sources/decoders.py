@@ -100,10 +100,10 @@ def _parse_json(text: str) -> Any:
 
 def _whole_number(value: Any) -> int | None:
     """The exact value of a JSON number that is whole and fits a bigint."""
-    if not isinstance(value, _Numeral) or abs(float(value)) > 2**63:
+    if not isinstance(value, _Numeral):
         return None
-    exact = Decimal(value) if float(value) else Decimal(0)
-    return int(exact) if exact == int(exact) and -(2**63) <= exact < 2**63 else None
+    exact = Decimal(value)
+    return int(exact) if -(2**63) <= exact < 2**63 and exact == exact.to_integral_value() else None
 
 
 def _compact(value: Any) -> str:
