@@ -21,7 +21,7 @@ from staffweave.functions.columns import mapped
 from staffweave.llm.arrays import flat_bytes, framed, offsets_of, portions, ranges, sums
 from staffweave.llm.corpus import boxed, unboxed, whole_text
 from staffweave.llm.suffix_automaton import PADDING, SuffixAutomaton
-from staffweave.session import ship_with_tasks
+from staffweave.session import broadcast_with_code, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -91,7 +91,7 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     against spelling the text byte by byte. Ties go to the first name. A text that is null or has no letter, and every
     text if no language was learned, is `und` with the score 0 and no entropy.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(languages)
+    shared = broadcast_with_code(docs.sparkSession, languages)
 
     def identify(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy() + LANE_BYTES

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from staffweave.llm.arrays import as_lists, flat_bytes, list_offsets, offsets_of, owners, portions, ranges
 from staffweave.llm.corpus import whole_text
-from staffweave.session import ship_with_tasks
+from staffweave.session import broadcast_with_code, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -42,7 +42,7 @@ def token_pieces(
     Returns per piece `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens`, and the `ids` as
     little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone. Each repeated row has its own pieces.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
+    shared = broadcast_with_code(docs.sparkSession, Encoder(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
