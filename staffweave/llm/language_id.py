@@ -35,7 +35,7 @@ MIN_SCORE = 0.1
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _ASCII_LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 3 << 20
 
 
 @dataclass(frozen=True)

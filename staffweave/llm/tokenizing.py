@@ -21,8 +21,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 ID_BYTES = 4
 
-_TEXT_BYTES_AT_ONCE = 12 << 20
-_REMEMBERED_BYTES = 48 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 256
 # Bytes that no white space starts with in UTF-8.
 _STARTS_A_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
@@ -83,17 +83,24 @@ class Encoder:
         places = self._places(pa.Array.from_buffers(pa.binary(), len(word_offsets) - 1, buffers))
         ids = self._ids.take(places)
         self._forget_rare_words()
+        # Every call outgrows the arrays of the one before, whose memory the pool would otherwise keep.
+        pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), list_offsets(ids)[np.searchsorted(word_offsets, offsets)]
 
     def _places(self, words: pa.Array) -> np.ndarray:
-        """Where each word is remembered, after encoding the new ones."""
-        if len(words) == 0:
-            return np.zeros(0, np.int32)
-        numbered = pa.chunked_array([self._words, words]).dictionary_encode().chunks[-1]
-        new_words, places = numbered.dictionary[len(self._words) :], numbered.indices.to_numpy()
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, self._encode_words(new_words)])
-        self._uses = np.pad(self._uses, (0, len(new_words))) + np.bincount(places, minlength=len(self._words))
-        return places
+        """Where each word is remembered, after encoding the new ones. Only these words are put in a hash table."""
+        numbered = words.dictionary_encode()
+        found = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1, np.int32)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+
+        new_words = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        self._uses = np.pad(self._uses, (0, len(new_words)))
+        self._uses[places] += np.bincount(numbered.indices)
+        return places[numbered.indices]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode words in runs, which is faster, and tell their ids apart by the bytes that each id stands for."""
@@ -112,7 +119,7 @@ class Encoder:
 
     def _forget_rare_words(self) -> None:
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._remembered_bytes:
-            most_used = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 2 // 3]
+            most_used = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 4 // 5]
             self._words, self._ids, self._uses = (part.take(most_used) for part in (self._words, self._ids, self._uses))
 
 
