@@ -48,6 +48,12 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each list's values."""
+    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values.tobytes())])
+
+
 def portions(sizes: np.ndarray | pa.Array, limit: int) -> Iterator[slice]:
     """Cut a batch into runs of rows that hold less than `limit` apart from their last row."""
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))

@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 
 from staffweave.llm.arrays import (
     SPANS,
+    as_binaries,
     covered,
     flat_bytes,
     framed,
     kept,
     list_offsets,
     marked_spans,
+    offsets_of,
     ranges,
     split_words,
     sums,
@@ -201,9 +203,8 @@ def _group_minima(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.n
 def _parcels(to: str, receivers: np.ndarray, **contents: np.ndarray) -> pa.Table:
     """One row per receiver, with its part of each array as bytes."""
     order = np.argsort(receivers, kind="stable")
-    names, starts = np.unique(receivers[order], return_index=True)
-    parts = {name: np.split(values[order], starts)[1:] for name, values in contents.items()}
-    packed = {name: pa.array([part.tobytes() for part in split], pa.binary()) for name, split in parts.items()}
+    names, sizes = np.unique(receivers, return_counts=True)
+    packed = {name: as_binaries(values[order], offsets_of(sizes)) for name, values in contents.items()}
     return pa.table({to: names.astype(np.int32), **packed})
 
 
@@ -213,7 +214,8 @@ def _signed(sender: str, group: pa.Table, parcels: pa.Table) -> pa.Table:
 
 
 def _opened(parcels: pa.Table, name: str, dtype: np.typing.DTypeLike) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels[name].to_pylist()), dtype)
+    data, _offsets = flat_bytes(parcels[name].combine_chunks())
+    return data.view(dtype)
 
 
 def _repeated(parcels: pa.Table, label: str, name: str, dtype: np.typing.DTypeLike) -> np.ndarray:
