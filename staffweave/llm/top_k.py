@@ -8,6 +8,7 @@ range, 256 times narrower, until it is a single value. A last pass keeps what li
 import functools
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -31,6 +32,7 @@ _BINS = 1 << _BIN_BITS
 _SCORES_AT_ONCE = 1 << 20
 _LONG = np.iinfo(np.int64)
 _FINALISTS = "query bigint, query_id bigint, vec_id bigint, score bigint"
+_RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
 def quantized(vector: Column, scale: int = SCALE) -> Column:
@@ -52,7 +54,8 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = _usable(queries), _usable(candidates)
+    # Every pass reads all candidates, so whatever derives their vectors runs only once.
+    queries, candidates = _usable(queries), materialize(_usable(candidates))
     norm = F.max(F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"))
     (n_queries, query_norm), (candidate_norm,) = queries.agg(F.count("*"), norm).first(), candidates.agg(norm).first()
     # No inner product exceeds the product of the norms. The margin covers their rounding.
@@ -62,12 +65,9 @@ def top_k(
     blocks = materialize(queries.repartition(n_blocks).withColumn("block", F.spark_partition_id()), ["block"])
     found = Folder.scratch(queries.sparkSession, "top-k")
     for number in range(n_blocks):
-        block = blocks.where(F.col("block") == number).toArrow()
-        finalists = _finalists(candidates, block, k, reach)
-        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-        best = finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-        found.write_table(str(number), best)
-    return found.read_table("*", best.schema)
+        with _broadcast(blocks.where(F.col("block") == number)) as block:
+            found.write_table(str(number), _best(candidates, block, k, reach))
+    return found.read_table("*", _RESULT)
 
 
 @dataclass(frozen=True)
@@ -140,13 +140,25 @@ class _Search:
         return scores.view(np.uint64) + np.uint64(self.reach)
 
 
-def _finalists(candidates: DataFrame, block: pa.Table, k: int, reach: int) -> DataFrame:
-    contents = (block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks()))
-    passes = math.ceil((2 * reach - 1).bit_length() / _BIN_BITS)
-    shared = candidates.sparkSession.sparkContext.broadcast(contents)
-    unknown = _Search(shared, reach, passes * _BIN_BITS, np.zeros(len(block), np.uint64), np.full(len(block), k))
+@contextmanager
+def _broadcast(block: DataFrame) -> Iterator[Broadcast]:
+    """Share the ids and vectors of a block of queries, and free them afterwards so that blocks do not pile up."""
+    rows = block.toArrow()
+    contents = (rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks()))
+    shared = block.sparkSession.sparkContext.broadcast(contents)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def _best(candidates: DataFrame, block: Broadcast, k: int, reach: int) -> DataFrame:
+    n_queries, passes = len(block.value[0]), math.ceil((2 * reach - 1).bit_length() / _BIN_BITS)
+    unknown = _Search(block, reach, passes * _BIN_BITS, np.zeros(n_queries, np.uint64), np.full(n_queries, k))
     settled = functools.reduce(_Search.narrowed, [candidates] * passes, unknown)
-    return candidates.mapInArrow(settled.finalists, _FINALISTS)
+    finalists = candidates.mapInArrow(settled.finalists, _FINALISTS)
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

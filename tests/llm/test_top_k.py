@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from staffweave.llm.top_k import quantized, top_k
@@ -41,6 +42,14 @@ def test_odd_rows_and_fewer_candidates_than_k(spark):
     assert_exact(spark, rows, rows, 10)
 
 
+def test_each_block_of_queries_is_freed_and_the_result_outlives_it(spark, monkeypatch):
+    freed, destroy = [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda block: freed.append(destroy(block)))
+    rows = [(vec_id, [vec_id % 3, 1]) for vec_id in range(4)]
+    assert_exact(spark, rows, rows, 2, queries_per_block=2)
+    assert len(freed) == 2
+
+
 def test_scores_beyond_doubles_stay_exact(spark):
     rows = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3]), (4, [-(2**62), 0]), (5, [2**62, 0])]
     assert_exact(spark, rows, rows, 2)
