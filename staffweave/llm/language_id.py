@@ -31,6 +31,8 @@ EXCERPTS_PER_LANGUAGE = 256
 MAX_EXCERPTS = 4096
 EXCERPT_BYTES = 512
 MIN_SCORE = 0.1
+# A shorter text has so few phrases that one borrowed line can wipe out its score.
+SHORT_TEXT_BYTES = 256
 
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
@@ -105,12 +107,14 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
 def keep_identified(docs: DataFrame, languages: list[Language], min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of `identify_languages` that have a letter and are clearly closer to one language than to the others.
 
-    Without any learned language nothing can be compared, and only the texts without a letter go.
+    Gibberish goes, and so does a text that two languages share evenly. A short text also stays if its language
+    merely compresses it. Without any learned language nothing can be compared, and only texts without a letter go.
     """
     identified = identify_languages(docs, languages)
     if not languages:
         return identified.where(whole_text().rlike(_LETTER))
-    return identified.where(F.col("bits_per_byte").isNotNull() & (F.col("score") >= min_score))
+    short_but_familiar = (F.octet_length(whole_text()) < SHORT_TEXT_BYTES) & (F.col("bits_per_byte") < 8)
+    return identified.where(F.col("bits_per_byte").isNotNull() & ((F.col("score") >= min_score) | short_but_familiar))
 
 
 def _verdicts(texts: pa.Array, languages: list[Language]) -> pa.StructArray:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from staffweave.llm.language_id import LANE_BYTES, identify_languages, keep_identified, learn_languages
+from staffweave.llm.language_id import LANE_BYTES, MIN_SCORE, identify_languages, keep_identified, learn_languages
 from staffweave.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import SYLLABLES, bag, documents, odd_rows, prose, with_clashing_columns
 
@@ -97,6 +97,16 @@ def test_filter_rejects_unknown_scripts_and_texts_without_letters(spark, rng, la
     assert bag(keep_identified(docs, []), "doc_id", "lang_pred") == {(1, "und"): 1, (2, "und"): 1}
 
 
+def test_filter_keeps_a_short_text_that_a_borrowed_line_makes_ambiguous(spark, rng):
+    notice = "All rights reserved by the authors of this work."
+    samples = [(1, f"{prose(rng, 30, lang)}\n{notice}", lang) for lang in ("aa", "bb")]
+    languages = learn_languages(documents(spark, samples))
+    # The gibberish is made up for this test.
+    docs = documents(spark, [(1, notice), (2, f"{notice}\n" * 20), (3, "qxj wvzq jjxq zqxw")])
+    assert all(row.score < MIN_SCORE for row in identify_languages(docs.where("doc_id < 3"), languages).collect())
+    assert bag(keep_identified(docs, languages), "doc_id") == {(1,): 1}
+
+
 def test_empty_table(spark, languages):
     assert learn_languages(documents(spark, [])) == []
     assert identify_languages(documents(spark, []), languages).collect() == []
