@@ -93,9 +93,8 @@ def assemble(packed: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pad_id: int =
     A sequence is padded to `max_tokens`, unless its length is a power of two.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), in_order
-    )
+    placed = packed.dropna(subset="sequence_id")
+    sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order)
     padded_tokens = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(max_tokens)
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     ids = F.rpad(joined, (ID_BYTES * padded_tokens).cast("int"), F.lit(pad_id.to_bytes(ID_BYTES, "little")))

@@ -78,9 +78,8 @@ def drop_near_duplicates(
 
     Among rows that share that id, or have none, a hash of their content decides.
     """
-    leaders = _with_leaders(
-        docs, shingle_words, max_distance
-    ).where("member = leader").select("leader.*").drop("doc_id")
+    grouped = _with_leaders(docs, shingle_words, max_distance)
+    leaders = grouped.where("member = leader").select("leader.*").drop("doc_id")
     leading = boxed(docs, *doc_key()).join(leaders, DOC_KEY, "semi")
     by_content = Window.partitionBy(*DOC_KEY).orderBy(box_hash(leading))
     return unboxed(leading.withColumn("copy", F.row_number().over(by_content)).where("copy = 1"))
