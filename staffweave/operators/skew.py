@@ -18,8 +18,10 @@ HOT_ROWS = 20_000
 # A key with this many rows is cut into tiles, and a task pairs about as many rows of each side.
 TILE_ROWS = 2_000
 
-_MAX_HOT_KEYS = 5_000
-_MAX_TASKS = 50_000
+_USUAL_HOT_KEYS = 5_000
+_HOT_KEYS_PER_TASK = 4
+# A tiled join gets up to this many times the session's shuffle partitions.
+_TASK_GROWTH = 256
 _PROBES_PER_HOT_KEY = 50
 # Salts and tiles reach their tasks by a hash, which evens out only if there are several for each task.
 _SALTS_PER_TASK = 8
@@ -31,12 +33,13 @@ HotKeys = Mapping[Any, int]
 def hot_keys(frame: DataFrame, key: ColumnOrName, min_rows: int = HOT_ROWS) -> dict[Any, int]:
     """Estimate which keys hold `min_rows` rows or more, and how many each holds.
 
-    The answer only steers how work is spread, never which rows take part, so a sample and the few thousand
-    largest keys are enough.
+    The answer only steers how work is spread, never which rows take part, so a sample and the largest keys are
+    enough. These are at least four per shuffle partition: a key left out holds under a quarter of a task's share.
     """
     fraction = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
     counts = frame.sample(fraction, seed=0).groupBy(as_column(key).alias("key")).count()
-    largest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    wanted = max(_USUAL_HOT_KEYS, _HOT_KEYS_PER_TASK * _usual_tasks(frame.sparkSession))
+    largest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(wanted)
     return {value: math.ceil(count / fraction) for value, count in largest}
 
 
@@ -96,7 +99,8 @@ def tiled_join(
     )
     sizes = {value: (left_hot.get(value, 1), right_hot.get(value, 1)) for value in {*left_hot, *right_hot} - {None}}
     full_tiles = sum(math.prod(size) for size in sizes.values()) // tile_rows**2
-    needed_tasks, usual_tasks = min(max(min_tasks, full_tiles), _MAX_TASKS), _usual_tasks(spark)
+    usual_tasks = _usual_tasks(spark)
+    needed_tasks = min(max(min_tasks, full_tiles), _TASK_GROWTH * usual_tasks)
     if not sizes:
         if needed_tasks > usual_tasks:
             left, right = left.repartition(needed_tasks, key), right.repartition(needed_tasks, key)
@@ -123,7 +127,7 @@ def tiled_join(
 
 
 def _grids(spark: SparkSession, key: StructField, sizes: Mapping[Any, tuple[int, int]], band_rows: int) -> DataFrame:
-    """The bands of each side per hot key: at most twice `_MAX_HOT_KEYS` rows, so it is safe to broadcast."""
+    """The bands of each side per hot key. `hot_keys` bounds their number, so it is safe to broadcast."""
     schema = StructType([key]).add("_left_bands", "integer").add("_right_bands", "integer")
     bands = ([math.ceil(size[side] / band_rows) for size in sizes.values()] for side in (0, 1))
     return spark.createDataFrame(pa.table([list(sizes), *bands], schema=to_arrow_schema(schema)), schema)

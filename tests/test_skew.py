@@ -23,6 +23,13 @@ def test_hot_keys_are_found_with_their_approximate_size(spark):
     assert hot_keys(rows, "key", 5_000) == {-1: pytest.approx(30_000, rel=0.2)}
 
 
+def test_more_partitions_bring_more_hot_keys(spark):
+    rows = spark.range(0, 12_000, 1, 1).selectExpr("id % 6000 AS key")
+    assert len(hot_keys(rows, "key", 2)) == 5_000
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1500"}):
+        assert len(hot_keys(rows, "key", 2)) == 6_000
+
+
 def test_lookup_matches_null_with_null(spark):
     rows = table(spark, "key string, n int", [("a", 1), (None, 2), ("b", 3), ("", 4)])
     found = lookup(rows, table(spark, "key string, label string", [("a", "A"), (None, "none")]), "key")
