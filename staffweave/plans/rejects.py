@@ -84,8 +84,8 @@ def _flagged_records(staged: Staged) -> DataFrame:
 
 def _ghosts(employees: DataFrame, payroll: DataFrame, about: Column, rules: Rules) -> DataFrame:
     """The first payroll row of each id without a usable record, and as `_about` a value of the id's first record."""
-    people = employees.groupBy(id_key().alias("_id")).agg(
-        F.bool_or(is_usable()).alias("_usable"), F.min_by(about, F.struct(*record_order(rules))).alias("_about")
-    )
+    # All records of a ghost are unusable, so the value of any other record need not be shuffled.
+    first_about = F.min_by(F.when(~is_usable(), about), F.struct(*record_order(rules))).alias("_about")
+    people = employees.groupBy(id_key().alias("_id")).agg(F.bool_or(is_usable()).alias("_usable"), first_about)
     first_pay = first_per_key(payroll.withColumn("_id", id_key()), "_id", ["row_no"])
     return with_annual_salary(first_pay.join(people, "_id", "left").where("_usable IS NOT TRUE"), rules)
