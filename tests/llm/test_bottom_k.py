@@ -17,8 +17,15 @@ from staffweave.llm.bottom_k import (
 from tests.llm.corpora import documents, odd_rows, prose, shingles, with_clashing_columns
 
 
+def chained_digest(shingle):
+    seed = 42
+    for word in shingle.split(b" "):
+        seed = xxhash.xxh64_intdigest(word, seed)
+    return seed.to_bytes(8)
+
+
 def plain_sketch(*texts, k=64):
-    digests = {xxhash.xxh64_digest(each, 42) for text in texts for each in shingles(text, 5)}
+    digests = {chained_digest(each) for text in texts for each in shingles(text, 5)}
     return sorted(int.from_bytes(digest, signed=True) for digest in digests)[:k]
 
 
