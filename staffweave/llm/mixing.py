@@ -27,6 +27,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 # Blocks shrink until the smallest target has this many, so that rounding to blocks costs it little.
 _BLOCKS_PER_TARGET = 1000
+_AMOUNT = ("copies", "part_start", "part_size")
 _BEFORE_EACH_WORD = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
 
@@ -76,11 +77,13 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     key, source = [*DOC_KEY, "source_hash"], F.xxhash64(F.col("source").cast("string")).alias("source_hash")
     rows = boxed(docs, *doc_key(), source)
     rows = rows.withColumn("repeat", F.row_number().over(Window.partitionBy(*key).orderBy(box_hash(rows))))
-    amounts = F.sort_array(F.collect_list(F.struct("copies", "part_start", "part_size"))).alias("amounts")
+    # Equal rows lie side by side in one shard, so however many they are, they have at most four different amounts.
+    amounts = plan.groupBy(*DOC_KEY, source, *_AMOUNT).agg(F.count("*").alias("repeats"))
+    last_repeat = F.sum("repeats").over(Window.partitionBy(*key).orderBy(*_AMOUNT))
     each_use = "concat(array_repeat(true, int(copies)), if(part_size > 0, array(false), array()))"
     uses = (
-        rows.join(plan.groupBy(*DOC_KEY, source).agg(amounts), key)
-        .selectExpr("*", "inline(slice(amounts, repeat, 1))")
+        rows.join(amounts.withColumn("last_repeat", last_repeat), key)
+        .where("repeat > last_repeat - repeats AND repeat <= last_repeat")
         .withColumn("is_whole", F.explode(F.expr(each_use)))
     )
     spaced_words = F.split(F.concat(F.lit(" "), in_box("text")), _BEFORE_EACH_WORD)

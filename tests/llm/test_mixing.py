@@ -92,6 +92,17 @@ def test_the_mix_holds_exactly_the_planned_words(spark, rows):
     assert {(row.source, row.copies) for row in mixed} == {("a", "other"), ("b", "other"), (None, "other")}
 
 
+def test_each_of_very_many_equal_rows_gives_its_planned_amount(spark):
+    rows = [(None, "one two three four five six seven", None, "a")] * 40_000
+    rows += [(number, "eight nine ten", None, "b") for number in range(30_001)]
+    docs = documents(spark, rows)
+    plan = plan_mix(docs, {"a": 1, "b": 1})
+    amounts = plan.where("source = 'a'").select("copies", "part_start", "part_size").distinct()
+    mixed = apply_mix(docs, plan).groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))))
+    assert 2 <= amounts.count() <= 4
+    assert dict(mixed.collect()) == dict(plan.groupBy("source").sum("taken").collect())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_corpus_without_words(spark, rows):
     plan = plan_mix(documents(spark, rows), (5, 2, 1))
