@@ -18,7 +18,7 @@ from staffweave.storage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or resemble no language of the corpus more than the others.
+    """Drop the texts that are null, have no letter, or are in none of the corpus's languages. One in several stays.
 
     A row without a label is not learned from, and is judged like any other.
     """

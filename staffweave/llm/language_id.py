@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffweave.functions.columns import mapped
-from staffweave.llm.arrays import flat_bytes, framed, offsets_of, portions, ranges, sums
+from staffweave.llm.arrays import flat_bytes, framed, offsets_of, portions, ranges
 from staffweave.llm.corpus import boxed, unboxed, whole_text
 from staffweave.llm.suffix_automaton import PADDING, SuffixAutomaton
 from staffweave.session import broadcast_with_code, ship_with_tasks
@@ -27,6 +27,7 @@ ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
 LANE_BYTES = 512
+STRETCH_BYTES = 128
 EXCERPTS_PER_LANGUAGE = 256
 MAX_EXCERPTS = 4096
 EXCERPT_BYTES = 512
@@ -38,6 +39,8 @@ _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _ASCII_LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 _TEXT_BYTES_AT_ONCE = 3 << 20
+_STRETCHES_PER_LANE = LANE_BYTES // STRETCH_BYTES
+_VERDICT = {"lang_pred": "string", "score": "double", "local_score": "double", "bits_per_byte": "double"}
 
 
 @dataclass(frozen=True)
@@ -87,11 +90,12 @@ def learn_languages(
 
 
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
-    """Add `lang_pred`, its `score` and its estimated `bits_per_byte` to every row, from the text alone.
+    """Add `lang_pred`, its `score`, a `local_score` and the estimated `bits_per_byte` to every row, from its text.
 
     The score, from 0 to 1, is the share of the runner-up's entropy that the winner saves; a lone language is held
-    against spelling the text byte by byte. Ties go to the first name. A text that is null or has no letter, and every
-    text if no language was learned, is `und` with the score 0 and no entropy.
+    against spelling the text byte by byte. The local score lets every `STRETCH_BYTES` have their own winner and
+    runner-up, so it stays high where a text changes between known languages. Ties go to the first name. A text that is
+    null or has no letter, and every text if no language was learned, is `und` with both scores 0 and no entropy.
     """
     shared = broadcast_with_code(docs.sparkSession, languages)
 
@@ -99,39 +103,53 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
         sizes = pc.binary_length(texts).to_numpy() + LANE_BYTES
         return pa.concat_arrays([_verdicts(texts[rows], shared.value) for rows in portions(sizes, _TEXT_BYTES_AT_ONCE)])
 
-    verdict = F.arrow_udf(identify, "lang_pred string, score double, bits_per_byte double").asNondeterministic()
+    verdict = F.arrow_udf(identify, ", ".join(f"{name} {kind}" for name, kind in _VERDICT.items())).asNondeterministic()
     judged = boxed(docs, verdict(F.make_valid_utf8(whole_text())).alias("verdict"))
-    return unboxed(judged, **{name: F.col("verdict")[name] for name in ("lang_pred", "score", "bits_per_byte")})
+    return unboxed(judged, **{name: F.col("verdict")[name] for name in _VERDICT})
 
 
 def keep_identified(docs: DataFrame, languages: list[Language], min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of `identify_languages` that have a letter and are clearly closer to one language than to the others.
+    """The rows of `identify_languages` that are clearly in a known language, as a whole or stretch by stretch.
 
-    Gibberish goes, and so does a text that two languages share evenly. A short text also stays if its language
-    merely compresses it. Without any learned language nothing can be compared, and only texts without a letter go.
+    Texts without a letter, gibberish and unknown scripts go; a text that quotes another known language stays. A short
+    text also stays if its language merely compresses it. Without any learned language nothing can be compared, and
+    only texts without a letter go.
     """
     identified = identify_languages(docs, languages)
     if not languages:
         return identified.where(whole_text().rlike(_LETTER))
     short_but_familiar = (F.octet_length(whole_text()) < SHORT_TEXT_BYTES) & (F.col("bits_per_byte") < 8)
-    return identified.where(F.col("bits_per_byte").isNotNull() & ((F.col("score") >= min_score) | short_but_familiar))
+    is_clear = F.greatest("score", "local_score") >= min_score
+    return identified.where(F.col("bits_per_byte").isNotNull() & (is_clear | short_but_familiar))
 
 
 def _verdicts(texts: pa.Array, languages: list[Language]) -> pa.StructArray:
     names = np.array([*(language.name for language in languages), UNDETERMINED], object)
-    winners, scores, entropies = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
+    winners, (scores, local_scores, entropies) = np.full(len(texts), -1), np.zeros((3, len(texts)))
     legible = np.asarray(pc.match_substring_regex(texts, _LETTER)) & bool(languages)
     if legible.any():
         data, offsets = _letters(texts.filter(legible))
         lanes, lane_offsets = _in_lanes(data, offsets)
-        phrases = np.stack([sums(each.automaton.count_phrases(lanes), lane_offsets) for each in languages])
-        phrase_bits = np.array([math.log2(each.sample_bytes * LANE_BYTES) for each in languages])
-        estimates = phrases * phrase_bits[:, None] / np.diff(offsets)
-        runner_up = np.partition(estimates, 1, axis=0)[1] if len(languages) > 1 else phrase_bits
+        first_stretches = _STRETCHES_PER_LANE * lane_offsets[:-1]
+        phrases = np.stack([each.automaton.count_phrases(lanes, _STRETCHES_PER_LANE) for each in languages])
+        phrase_bits = np.array([[math.log2(each.sample_bytes * LANE_BYTES)] for each in languages])
+        estimates = np.add.reduceat(phrases, first_stretches, axis=1) * phrase_bits / np.diff(offsets)
         winners[legible], entropies[legible] = estimates.argmin(axis=0), estimates.min(axis=0)
-        scores[legible] = np.clip(1 - entropies[legible] / runner_up, 0, 1)
-    columns = [pa.array(names[winners], pa.string()), pa.array(scores), pa.array(entropies, mask=~legible)]
-    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
+        if len(languages) == 1:
+            scores[legible] = local_scores[legible] = _saving(estimates[0], phrase_bits[0])
+        else:
+            local_bits = np.add.reduceat(_two_lowest(phrases * phrase_bits), first_stretches, axis=1)
+            scores[legible], local_scores[legible] = _saving(*_two_lowest(estimates)), _saving(*local_bits)
+    columns = [pa.array(names[winners], pa.string()), scores, local_scores, pa.array(entropies, mask=~legible)]
+    return pa.StructArray.from_arrays(columns, list(_VERDICT))
+
+
+def _two_lowest(bits: np.ndarray) -> np.ndarray:
+    return np.partition(bits, 1, axis=0)[:2]
+
+
+def _saving(winner: np.ndarray, runner_up: np.ndarray) -> np.ndarray:
+    return np.clip(1 - winner / runner_up, 0, 1)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -51,15 +51,19 @@ class SuffixAutomaton:
         edges = ((state, *move) for state, own in enumerate(moves) for move in own.items())
         return cls(np.fromiter(edges, np.dtype((np.int32, 3))))
 
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of longest matches that each column of bytes is parsed into. An unknown byte is one phrase."""
+    def count_phrases(self, lanes: np.ndarray, stretches: int = 1) -> np.ndarray:
+        """The number of longest matches that start in each of the equal `stretches` of each column of bytes.
+
+        An unknown byte is one phrase. The counts of one column stand together.
+        """
         column_of, table = self._parsing_table()
-        states, phrases = np.zeros((2, lanes.shape[1]), np.int32)
-        for step in lanes:
-            entries = table.take(states + column_of.take(step))
-            phrases += entries & 1
-            states = entries >> 1
-        return phrases
+        states, phrases = np.zeros(lanes.shape[1], np.int32), np.zeros((stretches, lanes.shape[1]), np.int32)
+        for started, steps in zip(phrases, np.split(lanes, stretches), strict=True):
+            for step in steps:
+                entries = table.take(states + column_of.take(step))
+                started += entries & 1
+                states = entries >> 1
+        return phrases.T.ravel()
 
     def _parsing_table(self) -> tuple[np.ndarray, np.ndarray]:
         """A column per byte, and a flat table of the next state's row, doubled, plus 1 if the byte starts a phrase.

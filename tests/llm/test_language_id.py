@@ -107,6 +107,17 @@ def test_filter_keeps_a_short_text_that_a_borrowed_line_makes_ambiguous(spark, r
     assert bag(keep_identified(docs, languages), "doc_id") == {(1,): 1}
 
 
+def test_filter_keeps_a_text_in_two_known_languages_but_no_long_gibberish(spark, rng):
+    languages = learn_languages(documents(spark, [(1, prose(rng, 80, lang), lang) for lang in [*SYLLABLES] * 20]))
+    own, quoted = prose(rng, 400, "aa")[:1000], prose(rng, 900, "bb")
+    rows = [(size, f"{own[:300]} {quoted[:size]} {own[300:]}") for size in range(200, 2500, 100)]
+    # The gibberish is made up for this test.
+    gibberish = [(-size, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz   ", k=size))) for size in (1000, 9000)]
+    kept = keep_identified(documents(spark, rows + gibberish), languages).collect()
+    assert sorted(row.doc_id for row in kept) == [doc_id for doc_id, _text in rows]
+    assert min(row.score for row in kept) < MIN_SCORE < min(row.local_score for row in kept)
+
+
 def test_empty_table(spark, languages):
     assert learn_languages(documents(spark, [])) == []
     assert identify_languages(documents(spark, []), languages).collect() == []
