@@ -21,7 +21,7 @@ from staffweave.storage import materialize, materialize_measured
 ship_with_tasks(__name__)
 
 MIN_LINES = 1
-MIN_CHARS = 50
+MIN_CHARS = 0
 
 _RESULT = {"text": "string", "n_lines": "bigint", "n_removed": "bigint", "removed": SPANS}
 
@@ -32,7 +32,7 @@ def remove_repeated_lines(
     """Delete each run of at least `min_lines` lines and `min_chars` characters that also starts at an earlier place.
 
     Earlier is in a document with a smaller id, or higher up in the same one, so every line survives somewhere. By
-    default a long repeated line goes, and a short one only as part of a longer run. Lines end at a line feed and
+    default every later copy goes, however short or rare it is, even a lone bracket. Lines end at a line feed and
     are compared without the white space around them. Blank lines count for nothing, and go only inside a run.
 
     Returns every row with its columns, `text` replaced, and `n_lines`, `n_removed` and the `removed` half-open

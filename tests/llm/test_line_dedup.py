@@ -56,7 +56,7 @@ def test_suffix_array_equals_sorting_the_suffixes(spark, rng, slice_rows):
     ]
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars", "slice_rows"), [(1, 50, 100_000), (3, 0, 5)])
+@pytest.mark.parametrize(("min_lines", "min_chars", "slice_rows"), [(1, 50, 100_000), (3, 0, 5), (1, 0, 100_000)])
 def test_equals_brute_force(spark, rng, min_lines, min_chars, slice_rows):
     pool = [prose(rng, size) for size in (1, 1, 2, 3, 4, 12)] + ["", "  "]
     texts = [[rng.choice([*pool, prose(rng, 5)]) for _ in range(rng.randint(2, 14))] for _ in range(25)]
@@ -66,6 +66,18 @@ def test_equals_brute_force(spark, rng, min_lines, min_chars, slice_rows):
     assert bag(result, "doc_id", "text", "n_removed") == Counter(brute_force(rows, min_lines, min_chars))
 
 
+def test_later_copies_go_however_short_or_rare(spark):
+    # The pages are made up for the test.
+    copies = {"Share this page with a friend.": 40, "Back to top": 2, "*": 2}
+    rows, expected = [], []
+    for line, count in copies.items():
+        for copy in range(count):
+            doc_id = len(rows)
+            rows.append((doc_id, f"above {doc_id}\n{line}\nbelow {doc_id}"))
+            expected.append((doc_id, f"above {doc_id}\nbelow {doc_id}", 1) if copy else (*rows[-1], 0))
+    assert bag(remove_repeated_lines(documents(spark, rows)), "doc_id", "text", "n_removed") == Counter(expected)
+
+
 def test_odd_rows(spark, rng):
     footer, long_text = prose(rng, 15), "\n".join(f"line {number}" for number in range(50_000))
     rows = [
@@ -80,7 +92,7 @@ def test_odd_rows(spark, rng):
     assert Counter((row.doc_id, row.text, row.n_lines, *row.removed) for row in result.collect()) == {
         (None, "no id", 2, (1, 2)): 1,
         (1, f"{footer}\nok\nmiddle", 4, (3, 4)): 2,
-        (2, "ok\nown\n", 6, (2, 5)): 1,
+        (2, "own\n", 6, (0, 1), (2, 5)): 1,
         (3, None, 0): 1,
         (4, "", 0): 1,
         (5, long_text, 50_000): 1,
