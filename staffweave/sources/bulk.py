@@ -45,7 +45,9 @@ _CSV_HEADER = re.compile(rb"[\r\n]*+(?:" + _QUOTED + rb'(?:"|\Z)|[^\r\n])++')
 _XML_CLOSERS = {b"<!--": b"-->", b"<![CDATA[": b"]]>", b"<?": b"?>"}
 _XML_MARKUP = re.compile(
     rb"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:]]>|\Z)|<\?.*?(?:\?>|\Z)|"
-    rb"""<(?P<ends>/?)(?P<name>[^!\s/>]++)(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""",
+    rb"""<(?P<ends>/?)(?P<name>[^!\s/>]++)(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|"""
+    # A document type up to its subset, or a declaration in that. Markup between its quotes opens and closes nothing.
+    rb"""<![A-Z](?:[^>\["']++|"[^"]*+"?|'[^']*+'?)*+""",
     re.DOTALL,
 )
 
@@ -102,19 +104,35 @@ def _parts(pieces: DataFrame, syntax: _Syntax, chunk_bytes: int) -> DataFrame:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], syntax: _Syntax, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    numbers, previous = itertools.count(), None
+    for place, runs in itertools.groupby(_runs(batches, chunk_bytes), lambda run: run[0]):
+        texts = (syntax.separator.join(pieces) for _place, pieces in runs)
+        first = [_first_chunk(texts, syntax)] if place[1] == 0 else []
+        later = ((syntax.separator + text, None, None) for text in texts)
+        for number, (content, head, tail) in enumerate(itertools.chain(first, later)):
+            left_open, depth_change = zip(*(syntax.scan(opener + content) for opener in syntax.openers), strict=True)
+            row = (*place, number, content, head, tail, list(map(syntax.openers.index, left_open)), depth_change)
+            yield pa.record_batch([[value] for value in row], _CHUNK)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[tuple[tuple[str, int], list[bytes]]]:
+    """About `chunk_bytes` of neighbouring pieces at a time, with their file and split."""
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch["value"]), dtype=np.int64)
         keys = np.stack([batch["file_path"].dictionary_encode().indices, batch["split"], sizes // chunk_bytes])
         starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0)).tolist()
         for start, end in itertools.pairwise([*starts, len(batch)]):
             place = batch["file_path"][start].as_py(), batch["split"][start].as_py()
-            is_first, previous = place[1] == 0 and place != previous, place
-            content = syntax.separator.join([b""] * (not is_first) + batch["value"][start:end].to_pylist())
-            head, tail = (is_first and syntax.frame(content)) or (None, None)
-            left_open, depth_change = zip(*(syntax.scan(opener + content) for opener in syntax.openers), strict=True)
-            row = (*place, next(numbers), content, head, tail, list(map(syntax.openers.index, left_open)), depth_change)
-            yield pa.record_batch([[value] for value in row], _CHUNK)
+            yield place, batch["value"][start:end].to_pylist()
+
+
+def _first_chunk(texts: Iterator[bytes], syntax: _Syntax) -> tuple[bytes, bytes | None, bytes | None]:
+    """Join texts until they hold the file's head, in which a separator may stand too. Return them with the frame."""
+    taken, content, frame = [], b"", None
+    while not frame and (more := list(itertools.islice(texts, len(taken) or 1))):
+        taken += more
+        content = syntax.separator.join(taken)
+        frame = syntax.frame(content)
+    return content, *(frame or (None, None))
 
 
 def _cuts(summaries: pa.Table, syntax: _Syntax) -> pa.Table:
@@ -182,8 +200,7 @@ def _scan_xml(text: bytes) -> tuple[bytes, int]:
 
 def _frame_xml(start: bytes) -> tuple[bytes, bytes] | None:
     root = next((markup for markup in _XML_MARKUP.finditer(start) if markup["name"]), None)
-    # A document type can hold markup of its own, which the scan would miscount.
-    return (start[: root.end()], b"</%b>" % root["name"]) if root and b"<!DOCTYPE" not in start else None
+    return (start[: root.end()], b"</%b>" % root["name"]) if root else None
 
 
 _SYNTAXES = {

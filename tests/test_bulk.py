@@ -77,3 +77,39 @@ def test_parts_give_the_entries_of_whole_files(spark, paths, monkeypatch):
     assert min(n_parts[name] for name in ("first+é 1%.csv", "reordered.csv", "lines.jsonl", "feed.xml")) > 30
     failed = {entry.file_path.rpartition("/")[2] for entry in in_parts if entry.failure == "malformed_file"}
     assert failed == {"too_many_cells.csv", "unclosed.csv", "empty.csv", "cut_off.xml"}
+
+
+def test_xml_with_a_document_type_is_read_in_parts(spark, tmp_path, monkeypatch):
+    def rejoin(parts: Deliveries, unobserved=bulk._rejoined) -> Deliveries:
+        per_file = parts.entries.where("record_no = 0").groupBy("file_path").count()
+        n_parts.update({path.rpartition("/")[2]: count for path, count in per_file.collect()})
+        return unobserved(parts)
+
+    def entries(deliveries: Deliveries) -> list:
+        return deliveries.entries.drop("content_bytes", "detail").orderBy("file_id", "record_no").collect()
+
+    subset = """[
+        <!-- it's <open> ]> --><?note "<open> ?><!ELEMENT feed ANY><!ATTLIST enrollment by CDATA "a>b">
+        <!ENTITY plan "<plan_type>dental</plan_type>"><!ENTITY unused ']> "<open> <!-- <?'>
+        <!ENTITY whole "<enrollment>&plan;</enrollment><enrollment><employee_id>0</employee_id></enrollment>">
+    ]"""
+    feeds = {
+        "bare.xml": ("<!DOCTYPE feed>", "feed", ""),
+        "external.xml": ('<?xml version="1.0"?><!DOCTYPE feed SYSTEM "a[<b>.dtd">', "feed", ""),
+        "entities.xml": (f"<!DOCTYPE feed {subset}>", "feed", "&whole;"),
+        "long.xml": (f"<!DOCTYPE enrollments [{'<!ELEMENT note ANY>' * 30}]>", "enrollments", ""),
+        "quoted.xml": ("<!-- <!DOCTYPE html> -->", "feed", "<![CDATA[<!DOCTYPE html ']]>"),
+        "undeclared.xml": (f"<!DOCTYPE feed {subset}>", "feed", "&missing;"),
+    }
+    for name, (prolog, root, between) in feeds.items():
+        records = between.join(f"<enrollment><employee_id>{number}</employee_id></enrollment>" for number in range(100))
+        (tmp_path / name).write_text(f"{prolog}<{root}>{records}</{root}>")
+
+    n_parts, paths = {}, {"benefits": str(tmp_path)}
+    monkeypatch.setattr(bulk, "_rejoined", rejoin)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        in_parts = entries(bulk.read_exports(spark, paths, chunk_bytes=60))
+
+    assert in_parts == entries(Deliveries.parse(list_files(spark, paths)).stored())
+    assert {entry.file_path.rpartition("/")[2] for entry in in_parts if entry.failure} == {"undeclared.xml"}
+    assert min(n_parts[name] for name in feeds) > 30, n_parts
