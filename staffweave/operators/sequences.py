@@ -4,6 +4,7 @@ A window partitioned by key hands all rows of a key to one task. Here a long seq
 are windowed apart. One summary row per slice then carries across the cuts what the windows could not see.
 """
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 
 from staffweave.functions.columns import ColumnOrName, as_column
 from staffweave.operators.skew import hot_keys
+from staffweave.storage import materialize
 
 # Keys with fewer rows than this are sorted in one piece.
 LONG_SEQUENCE = 50_000
 
+# The low bits of `monotonically_increasing_id`, which count the rows of a task. The bits above number the task.
+ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -81,6 +86,22 @@ def along(frame: DataFrame, key: str, order: str, slices: Column | None, **measu
     )
 
 
+def numbered(frame: DataFrame, name: str, *order: ColumnOrName) -> DataFrame:
+    """Store the rows of a whole table with their place in `order`, from 0. Rows that tie are numbered in any order.
+
+    Each task sorts one range, and only the sizes of the ranges come to the driver. The frame is read twice, the
+    first time to choose the ranges.
+    """
+    # With their origin as the last key, rows that all tie are spread over several ranges too.
+    in_order = frame.withColumn(name, F.spark_partition_id()).orderBy(*order, name)
+    stored = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    task = F.shiftright(name, ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(task).count().collect())
+    starts = itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    shifts = ", ".join(f"{start - (number << ROW_BITS)}L" for number, start in enumerate(starts))
+    return stored.withColumn(name, F.col(name) + F.expr(f"array({shifts})")[task])
+
+
 def _running(aggregate: Callable, value: ColumnOrName, combine: Callable[[Column, Column], Column]) -> Measure:
     return Measure(
         as_column(value),

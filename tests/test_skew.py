@@ -11,7 +11,15 @@ from staffweave.operators import skew
 from staffweave.operators.checks import Checks
 from staffweave.operators.pick import first_per_key, last_per_key
 from staffweave.operators.quantiles import exact_quantiles, value_counts
-from staffweave.operators.sequences import along, following, max_before, previous, slices_of_long_keys, sum_before
+from staffweave.operators.sequences import (
+    along,
+    following,
+    max_before,
+    numbered,
+    previous,
+    slices_of_long_keys,
+    sum_before,
+)
 from staffweave.operators.skew import hot_keys, lookup, salted_lookup, tiled_join
 from staffweave.plans import org
 from staffweave.session import session_settings
@@ -153,3 +161,12 @@ def test_a_dominant_manager_is_spread_without_broadcasts_or_adaptive_execution(s
         assert org.proposed_managers(golden, roster).where("proposed_manager_id = '0'").count() == 59_999
         assert Checks(golden).foreign_key("manager_id", "employee_id").violations("employee_id").count() == 59_999
     assert len(largest_shares) >= 4 and max(largest_shares) < 0.42
+
+
+def test_a_whole_table_is_numbered_in_ranges_even_if_most_rows_tie(spark):
+    values = [None, *random.Random(1).sample(range(1000), 500), *[7] * 1500]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = numbered(table(spark, "value int", zip(values)).repartition(8), "place", F.desc("value"))
+    assert rows_of(placed, "place", "value") == list(enumerate([*sorted(values[1:], reverse=True), None]))
+    assert max(count for _, count in placed.groupBy(F.input_file_name()).count().collect()) < 1000
+    assert numbered(table(spark, "value int", []), "place", "value").collect() == []
