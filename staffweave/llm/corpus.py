@@ -22,6 +22,18 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
