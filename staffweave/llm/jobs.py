@@ -1,16 +1,26 @@
-"""Each operator applied to the tables `documents` and `embeddings` of a folder, with a compact row per result."""
+"""Each operator applied to the corpus tables of a folder, with a compact row per result."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffweave.llm import bottom_k
-from staffweave.llm.corpus import in_fold, read_documents, read_embeddings
+from staffweave.llm.conversation_repair import repair_conversations, repair_report
+from staffweave.llm.corpus import (
+    in_fold,
+    read_benchmark,
+    read_conversations,
+    read_documents,
+    read_embeddings,
+    read_labels,
+)
+from staffweave.llm.importance import learn_importance, with_draw, with_weights
 from staffweave.llm.language_id import identify_languages, learn_languages
 from staffweave.llm.licenses import scan_licenses
 from staffweave.llm.line_dedup import remove_repeated_lines
 from staffweave.llm.mixing import plan_mix
 from staffweave.llm.packing import pack
 from staffweave.llm.ppm import bits_per_symbol, ppm_table
+from staffweave.llm.quality import judge_quality, learn_quality
 from staffweave.llm.simhash import near_duplicate_groups
 from staffweave.llm.substring_dedup import remove_repeated_passages
 from staffweave.llm.token_sums import sum_over_tokens
@@ -97,3 +107,24 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(array_sort(array_union(base.label, labels)), ',') AS labels",
         "score",
     )
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that put its turns in order."""
+    return repair_report(repair_conversations(read_conversations(spark, data_dir)))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and its rank if it is in the quarter drawn by that."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    weighted = with_weights(docs, learn_importance(docs, read_benchmark(spark, data_dir)))
+    return with_draw(weighted.drop("text")).select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it is good enough to keep. The labels of a fifth are not learned from."""
+    docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), in_fold(0, 5)
+    return judge_quality(docs, learn_quality(docs, read_labels(spark, data_dir).where(~held_out))).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
+        *("quality", held_out.alias("held_out")),
+    )

@@ -15,6 +15,7 @@ from staffweave.llm import jobs
 from staffweave.llm.sql import statement
 from staffweave.llm.tokenizing import load_tokenizer
 from staffweave.storage import Folder
+from tests.llm.repairs import plain_report
 from tests.support import assert_same_rows, executed_plan
 
 ODD_TEXTS = [None, "", "\n \n", "42", "CC-BY cc by; ALL RIGHTS\nRESERVED é <|endoftext|>"]
@@ -30,7 +31,12 @@ def tables(small_dir) -> dict[str, pa.Table]:
     documents = extended("documents", [{"doc_id": 10**6 + n, "text": text} for n, text in enumerate(ODD_TEXTS)])
     vectors = [{"vec_id": 10**6 + 100 * n, "embedding": vector} for n, vector in enumerate(ODD_VECTORS)]
     held_out = [zlib.crc32(b"%d" % doc_id) % 10 == 0 for doc_id in documents["doc_id"].to_pylist()]
-    return {"documents": documents.append_column("held_out", [held_out]), "embeddings": extended("embeddings", vectors)}
+    return {
+        "documents": documents.append_column("held_out", [held_out]),
+        "embeddings": extended("embeddings", vectors),
+        "labels": extended("labels", [{"doc_id": 10**6}]),
+        "conversations": extended("conversations", [{"conv_id": 10**6}]),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +54,7 @@ def data_dir(tables, tmp_path_factory) -> str:
         (jobs.language_model_scores, "word_baseline"),
         (jobs.nearest_vectors, "nearest_vectors"),
         (jobs.license_findings, "license_phrases"),
+        (jobs.quality_verdicts, "quality_base_rules"),
     ],
 )
 def test_job_equals_its_statement(spark, tables, data_dir, job, stated_in):
@@ -90,6 +97,14 @@ def test_line_dedup_empties_copies_and_keeps_every_line_somewhere(spark, tables,
     assert before == after
 
 
+def test_conversations_get_their_plain_reports(spark, tables, data_dir):
+    turns = {}
+    for row in tables["conversations"].to_pylist():
+        turns.setdefault(row["conv_id"], []).append((row["turn"], row["role"], row["text"]))
+    expected = [plain_report(conv_id, own) for conv_id, own in turns.items()]
+    assert_same_rows(jobs.conversation_repairs(spark, data_dir).collect(), expected)
+
+
 @pytest.mark.parametrize("job", [jobs.document_fingerprints, jobs.source_mix, jobs.license_findings])
 def test_native_jobs_run_no_python_in_tasks(spark, tables, data_dir, monkeypatch, job):
     def write_table(self, name, frame, *layout, write=Folder.write_table):
