@@ -38,7 +38,7 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """How a forest is grown. Splits are sought between `bins` quantiles of each feature, and `l2` shrinks the leaves."""
+    """How a forest is grown. Splits lie between `bins` quantiles of each feature, and `l2` shrinks the leaves."""
 
     trees: int = 60
     depth: int = 4

@@ -87,7 +87,7 @@ def learn_importance(docs: DataFrame, target: DataFrame, features: HashedNgrams
 
 
 def with_weights(docs: DataFrame, importance: Importance) -> DataFrame:
-    """Add `n_words`, `n_features` and `weight`: the mean gain of the text's features, rounded down, or 0 without any."""
+    """Add `n_words`, `n_features` and `weight`: the mean gain of the text's features, rounded down; 0 without any."""
 
     def weigh(text: bytes) -> tuple[int, int, int]:
         sizes, total = Counter(), 0

@@ -66,8 +66,8 @@ def learn_quality(
     verdicts = labels.selectExpr("bigint(doc_id) AS doc_id", "double(quality) > 0 AS is_good").dropna()
     chosen = verdicts.groupBy("doc_id").agg(F.min("is_good").alias("is_good")).orderBy(*by_hash).limit(max_examples)
     labelled = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
-    counted = labelled.select("doc_id", "is_good", _statistics().alias("counts")).select("doc_id", "is_good", "counts.*")
-    examples = counted.orderBy(*by_hash, *STATISTICS).limit(max_examples).toArrow()
+    counted = labelled.select("doc_id", "is_good", _statistics().alias("counts"))
+    examples = counted.orderBy(*by_hash, "counts").limit(max_examples).select("is_good", "counts.*").toArrow()
     rows = feature_rows({name: examples[name].to_numpy() for name in STATISTICS})
     return (boosting or Boosting()).fit(rows, examples["is_good"].to_numpy(), [feature.trend for feature in FEATURES])
 
