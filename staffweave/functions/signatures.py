@@ -9,7 +9,7 @@ pigeonhole argument of PartEnum (Arasu, Ganti and Kaushik, 2006), applied to cha
 What is left comes from the whole name, so a common first or last name does not make a common signature. A larger
 `kept` gives more signatures per name, but makes it far less likely that strangers share one.
 
-An alphabet cannot be dealt into many classes of useful weight, so two long names meet in `segments` instead.
+An alphabet cannot be dealt into many classes of useful weight, so two long names meet on q-grams instead.
 """
 
 import itertools
@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
 from staffweave.functions.columns import ColumnOrName
 from staffweave.session import ship_with_tasks
@@ -31,6 +30,8 @@ ship_with_tasks(__name__)
 _RANK_BY_FREQUENCY = {ord(char): rank for rank, char in enumerate("aeroin stlkhdumcgbpyfjvwzxq")}
 # A name is long if it may need this many edits.
 _EDITS_OF_LONG_NAMES = 9
+# With this many, what is left of a name is about eight characters, whatever its length.
+_SIGNATURES_PER_EDIT = 26
 _FNV_PRIME = np.uint64(0x100000001B3)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # Four bits that count from 0 to 7 and back to 0, changing one bit per step.
@@ -38,8 +39,6 @@ _JOHNSON_CODE = np.array([0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100
 # Keeps a product that is whole in exact arithmetic from being floored to the number below.
 _SLACK = 1e-9
 
-SKETCH = StructType().add("signatures", ArrayType(LongType())).add("low", LongType()).add("high", LongType())
-
 
 def edit_share(threshold: float) -> float:
     """Edits that a pair may need per code point of both names together and still reach `threshold`."""
@@ -67,34 +66,52 @@ def code_points(names: pa.Array) -> np.ndarray:
     return np.frombuffer(joined[0].as_py().encode("utf-32-le"), np.uint32)
 
 
-def as_sketches(codes: np.ndarray, signatures: np.ndarray) -> pa.StructArray:
-    """The sketches of names of one length, from one row of code points and one of signatures per name."""
-    offsets = np.arange(len(codes) + 1, dtype=np.int32) * signatures.shape[1]
-    lists = pa.ListArray.from_arrays(offsets, signatures.ravel().view(np.int64))
-    return pa.StructArray.from_arrays([lists, *_letter_counts(codes).T], SKETCH.names)
-
+def signature_count(length: int, kept: int, share: float) -> int:
+    """How many signatures `name_signatures` gives a name of this length."""
+    return sum(math.comb(edits + _affordable(kept, edits), edits) for edits in _edit_budgets(length, share))
 
-def name_sketch(name: ColumnOrName, kept: ColumnOrName, threshold: float) -> Column:
-    """The `signatures` of a name that a short one can match, and its letter counts in the bits of `low` and `high`.
 
-    One edit changes one of these bits, so names that differ in more bits than they may have edits cannot match.
-    """
+def name_signatures(name: ColumnOrName, kept: ColumnOrName, threshold: float) -> Column:
+    """The signatures of a name that a short one can match."""
     share = edit_share(threshold)
 
-    def sketches(names: pa.Array, kept_classes: pa.Array) -> pa.Array:
+    def signatures(names: pa.Array, kept_classes: pa.Array) -> pa.Array:
         shapes = np.column_stack([pc.utf8_length(names), kept_classes])
         order = np.lexsort(shapes.T)
         groups = np.split(order, np.flatnonzero(np.diff(shapes[order], axis=0).any(axis=1)) + 1)
-        parts = [_sketch_alike(names.take(rows), int(shapes[rows[0], 1]), share) for rows in groups]
+        parts = [_sign_alike(names.take(rows), int(shapes[rows[0], 1]), share) for rows in groups]
         return pa.concat_arrays(parts).take(np.argsort(order))
 
-    return F.arrow_udf(sketches, SKETCH)(name, kept)
+    return F.arrow_udf(signatures, "array<bigint>")(name, kept)
 
 
-def _sketch_alike(names: pa.Array, kept: int, share: float) -> pa.StructArray:
-    """Sketch names of one length together, as a matrix with one row of code points per name."""
+def letter_counts(name: ColumnOrName) -> Column:
+    """How often a name holds each letter, in the bits of `low` and `high`.
+
+    One edit changes one of these bits, so names that differ in more bits than they may have edits cannot match.
+    """
+
+    def count(names: pa.Array) -> pa.Array:
+        slots = code_points(names) % 32 + 32 * np.repeat(np.arange(len(names)), pc.utf8_length(names))
+        nibbles = _JOHNSON_CODE[np.bincount(slots, minlength=32 * len(names)) % 8]
+        halves = (nibbles[0::2] << 4 | nibbles[1::2]).view(np.int64).reshape(-1, 2)
+        return pa.StructArray.from_arrays(list(halves.T), ["low", "high"])
+
+    return F.arrow_udf(count, "low bigint, high bigint")(name)
+
+
+def _sign_alike(names: pa.Array, kept: int, share: float) -> pa.ListArray:
+    """Sign names of one length together, as a matrix with one row of code points per name."""
     codes = code_points(names).reshape(len(names), -1)
-    return as_sketches(codes, _signatures(codes, _edit_budgets(codes.shape[1], share), kept))
+    signatures = _signatures(codes, _edit_budgets(codes.shape[1], share), kept)
+    offsets = np.arange(len(names) + 1, dtype=np.int32) * signatures.shape[1]
+    return pa.ListArray.from_arrays(offsets, signatures.ravel().view(np.int64))
+
+
+def _affordable(kept: int, edits: int) -> int:
+    """At most `kept` classes, and no more than keep the signatures in proportion to the edits."""
+    limit = _SIGNATURES_PER_EDIT * (edits + 1)
+    return max(classes for classes in range(1, kept + 1) if math.comb(edits + classes, classes) <= limit)
 
 
 def _edit_budgets(length: int, share: float) -> range:
@@ -107,7 +124,7 @@ def _signatures(codes: np.ndarray, budgets: range, kept: int) -> np.ndarray:
     """One row per name and one column per budget and choice of classes: the FNV hash of the characters left."""
     alphabet = np.flatnonzero(np.bincount(codes.ravel()))
     ranks = np.array([_RANK_BY_FREQUENCY.get(code, code) for code in alphabet.tolist()])
-    choices = {edits: _kept_characters(ranks, edits, kept) for edits in budgets}
+    choices = {edits: _kept_characters(ranks, edits, _affordable(kept, edits)) for edits in budgets}
     seeds = np.concatenate([(edits << 32) + 1 + np.arange(keeps.shape[1]) for edits, keeps in choices.items()])
     is_kept = np.hstack(list(choices.values()))
 
@@ -124,9 +141,3 @@ def _kept_characters(ranks: np.ndarray, edits: int, kept: int) -> np.ndarray:
     turn = ranks % (2 * classes)
     dealt_back_and_forth = np.minimum(turn, 2 * classes - 1 - turn)
     return (dealt_back_and_forth[:, None, None] == choices).any(axis=2)
-
-
-def _letter_counts(codes: np.ndarray) -> np.ndarray:
-    slots = codes % 32 + 32 * np.arange(len(codes))[:, None]
-    nibbles = _JOHNSON_CODE[np.bincount(slots.ravel(), minlength=32 * len(codes)) % 8]
-    return (nibbles[0::2] << 4 | nibbles[1::2]).view(np.int64).reshape(-1, 2)

@@ -1,11 +1,12 @@
 """An exact similarity join on names.
 
-Names are not compared all with all, not even inside a block. The different names of a block are joined on their
-signatures, those that meet are filtered by length and letter counts inside the join, and only the rest is scored.
-Records come back in at the end, so a name that many records share is still compared once.
+Names are not compared all with all, not even inside a block. Each different name of a block is stored once under an
+integer id, and the ids are joined on keys that similar names must share: signatures of character classes for short
+names, and their rarest q-grams for long ones. Only numbers go through that join. Ids that meet are filtered by length
+and letter counts inside it, and only the rest get their text back to be scored. Records come in at the very end, so a
+name that many records share is still compared once.
 """
 
-import functools
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,16 +14,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffweave.functions.segments import MAX_SLACK, with_segment_sketches
-from staffweave.functions.signatures import edit_share, name_sketch, partner_lengths, shortest_long_name
+from staffweave.functions.signatures import (
+    edit_share,
+    letter_counts,
+    name_signatures,
+    partner_lengths,
+    shortest_long_name,
+    signature_count,
+)
 from staffweave.functions.similarity import similarity
-from staffweave.operators.skew import TILE_ROWS, HotKeys, hot_keys, tiled_join
-from staffweave.storage import materialize
+from staffweave.operators.gram_prefixes import GramPrefixes
+from staffweave.operators.rows import stacked
+from staffweave.operators.skew import HOT_ROWS, TILE_ROWS, HotKeys, hot_keys, largest_keys, tiled_join
+from staffweave.storage import materialize, materialize_measured
 
 _PROBES_PER_TILE = 20
 _SIGNATURES_PER_TASK = 2_000_000
-
-_Sign = Callable[[DataFrame], DataFrame]
+_USUAL_NAME_LENGTH = 15
 
 
 @dataclass(frozen=True)
@@ -44,12 +52,11 @@ def similar_names(
 ) -> DataFrame:
     """All pairs of names in the same block whose `similarity` is at least `threshold`.
 
-    The inputs have the columns `block` and `name`; null blocks and null or empty names match nothing. They are
-    read more than once, so pass stored tables. The result has `block`, `name_1`, `name_2` and `score`. With
-    `right`, `name_1` is from `left` and `name_2` from `right`. Without it each unordered pair is listed once,
-    and a name that occurs several times in a block pairs with itself.
+    The inputs have the columns `block` and `name`; null blocks and null or empty names match nothing. The result has
+    `block`, `name_1`, `name_2` and `score`. With `right`, `name_1` is from `left` and `name_2` from `right`. Without
+    it each unordered pair is listed once, and a name that occurs several times in a block pairs with itself.
     """
-    return _NameJoin(left, right, threshold, tuning or Tuning()).names()
+    return NameJoin(left, right, threshold, tuning or Tuning()).name_pairs()
 
 
 def similar_records(
@@ -57,40 +64,58 @@ def similar_records(
 ) -> DataFrame:
     """Like `similar_names`, for inputs with a further column `record` that is unique within a block.
 
-    The result has `record_1`, `record_2` and `score`.
+    The inputs are read more than once, so pass stored tables. The result has `record_1`, `record_2` and `score`.
     """
-    return _NameJoin(left, right, threshold, tuning or Tuning()).records()
+    return NameJoin(left, right, threshold, tuning or Tuning()).record_pairs()
+
 
+class NameJoin:
+    """The different `names` of both inputs, each with its `id` and its number of records on either side.
 
-class _NameJoin:
-    """Holds one side for a self-join and two otherwise, so `[0]` is always the left and `[-1]` the right."""
+    There is one side for a self-join and two otherwise, so `[0]` is always the left and `[-1]` the right.
+    """
 
     def __init__(self, left: DataFrame, right: DataFrame | None, threshold: float, tuning: Tuning):
         self.sides = [side.where("block IS NOT NULL AND name != ''") for side in (left, right) if side is not None]
+        self.counts = [f"records_{number}" for number in range(len(self.sides))]
         self.is_self_join = right is None
         self.threshold = threshold
         self.tuning = tuning
-        self.large_blocks = [hot_keys(side, "block", 2 * tuning.records_per_tile) for side in self.sides]
-
-    def names(self) -> DataFrame:
-        distinct = [side.groupBy("block", "name").count() for side in self.sides]
-        pairs = (
-            self._candidates(distinct)
-            .withColumn("score", similarity("name_1", "name_2", evaluate_once=True))
-            .where(F.col("score") >= self.threshold)
+        self.share = edit_share(threshold)
+        self.is_long = F.length("name") >= shortest_long_name(self.share)
+
+        tagged = stacked(side.select("block", "name", F.lit(at).alias("side")) for at, side in enumerate(self.sides))
+        records = (F.count_if(F.col("side") == at).alias(count) for at, count in enumerate(self.counts))
+        self.names, self.totals = materialize_measured(
+            tagged.groupBy("block", "name").agg(*records).withColumn("id", F.monotonically_increasing_id()),
+            names=F.count("*"),
+            long_names=F.count_if(self.is_long),
+            most_records=F.zeroifnull(F.max(F.greatest(self.counts[0], self.counts[-1]))),
         )
-        if not self.is_self_join:
-            return pairs
-        return pairs.union(distinct[0].where("count > 1").select("block", "name", "name", F.lit(100.0)))
+        large = min(tuning.crowded_block // 2, tuning.signatures_per_tile)
+        may_be_large = self.totals["names"] >= large
+        self.large_blocks = [hot_keys(names, "block", large) if may_be_large else {} for names in self._of_sides()]
+
+    def name_pairs(self) -> DataFrame:
+        firsts, seconds = (_suffixed(self.names.select("id", "block", "name"), side) for side in "12")
+        # Keys are hashes, so it is only here that two blocks are told apart for certain.
+        named = self.candidates().join(firsts, "id_1").join(seconds, "id_2").where("block_1 = block_2")
+        score = similarity("name_1", "name_2", evaluate_once=True).alias("score")
+        pairs = named.select(F.col("block_1").alias("block"), "name_1", "name_2", score)
+        pairs = pairs.where(F.col("score") >= self.threshold)
+        if self.is_self_join:
+            pairs = pairs.withColumns({"name_1": F.least("name_1", "name_2"), "name_2": F.greatest("name_1", "name_2")})
+        has_namesake = F.least(self.counts[0], self.counts[-1]) > int(self.is_self_join)
+        return pairs.union(self.names.where(has_namesake).select("block", "name", "name", F.lit(100.0)))
 
-    def records(self) -> DataFrame:
+    def record_pairs(self) -> DataFrame:
         tile_rows = self.tuning.records_per_tile
         keyed = [side.select(_name_key("name").alias("key"), "record") for side in self.sides]
-        hot = [hot_keys(side, "key", tile_rows) if self._largest_block() else {} for side in keyed]
-        pairs = self.names().select(_name_key("name_1").alias("key_1"), _name_key("name_2").alias("key_2"), "score")
         firsts, seconds = keyed[0].toDF("key_1", "record_1"), keyed[-1].toDF("key_2", "record_2")
-        if any(hot):
-            halves = materialize(tiled_join(pairs, firsts, "key_1", hot=({}, hot[0]), tile_rows=tile_rows))
+        pairs = self.name_pairs().select(*(_name_key(f"name_{side}").alias(f"key_{side}") for side in "12"), "score")
+        if self.totals["most_records"] >= tile_rows:
+            hot = largest_keys(self.names.select(_name_key("name"), self.counts[0]), tile_rows)
+            halves = materialize(tiled_join(pairs, firsts, "key_1", hot=({}, hot), tile_rows=tile_rows))
             found = tiled_join(halves, seconds, "key_2", tile_rows=tile_rows)
         else:
             found = pairs.join(firsts, "key_1").join(seconds, "key_2")
@@ -98,41 +123,69 @@ class _NameJoin:
             found = found.where("key_1 != key_2 OR record_1 < record_2")
         return found.select("record_1", "record_2", "score")
 
-    def _candidates(self, distinct: list[DataFrame]) -> DataFrame:
-        """Pairs with a short name meet by classes of characters, and pairs of long names by segments."""
-        share = edit_share(self.threshold)
-        long_from = shortest_long_name(share)
-        near_short = [names.where(F.length("name") < partner_lengths(long_from - 1, share).stop) for names in distinct]
-        long = [names.where(F.length("name") >= long_from) for names in distinct]
-        offer, probe = (functools.partial(self._signed_by_segments, probing=probing) for probing in (False, True))
-        tasks = self._expected_signatures() // _SIGNATURES_PER_TASK
-        by_classes = self._meetings([(names, self._signed_by_classes) for names in near_short], tasks)
-        met = by_classes.union(self._meetings([(long[0], offer), (long[-1], probe)], tasks))
-
+    def candidates(self) -> DataFrame:
+        """The pairs of different names that have to be scored, as `id_1` and `id_2`."""
+        met = [self._met_by_classes(), *([self._met_by_grams()] if self.totals["long_names"] > 1 else [])]
         fewest_edits = F.expr("greatest(bit_count(low_1 ^ low_2) + bit_count(high_1 ^ high_2), abs(size_1 - size_2))")
-        plausible = met.where(fewest_edits <= F.expr("size_1 + size_2") * share)
-        if self.is_self_join:
-            plausible = plausible.where("name_1 < name_2")
-        # An equals sign would make the block a second sort key, which rules out radix sort and doubles the time.
-        same_block = plausible.where("block_1 <= block_2 AND block_1 >= block_2")
-        return same_block.selectExpr("block_1 AS block", "name_1", "name_2").distinct()
-
-    def _meetings(self, sides: list[tuple[DataFrame, _Sign]], min_tasks: int) -> DataFrame:
-        signed = [sign(names) for names, sign in sides]
-        hot = [self._hot_signatures(names, sign) for names, sign in sides]
-        columns = signed[0].columns[1:]
-        # Spark's size estimate does not see the explosion into signatures, so it must not choose a broadcast.
-        firsts = signed[0].toDF("signature", *(f"{column}_1" for column in columns)).hint("merge")
-        seconds = signed[-1].toDF("signature", *(f"{column}_2" for column in columns))
-        tile_rows = self.tuning.signatures_per_tile
-        return tiled_join(firsts, seconds, "signature", hot=(hot[0], hot[-1]), tile_rows=tile_rows, min_tasks=min_tasks)
+        is_plausible = fewest_edits <= F.expr("size_1 + size_2") * self.share
+        is_new = F.expr("id_1 < id_2" if self.is_self_join else "id_1 != id_2")
+        return stacked(pairs.where(is_new & is_plausible).select("id_1", "id_2") for pairs in met).distinct()
+
+    def class_keys(self, names: DataFrame) -> DataFrame:
+        """One row per `signature` of the names that are short or can match a short one."""
+        out_of_reach = partner_lengths(shortest_long_name(self.share) - 1, self.share).stop
+        near_short = names.where(F.length("name") < out_of_reach)
+        signed = self._outlines(near_short, name_signatures("name", self._kept(), self.threshold).alias("keys"))
+        return _within_block(signed.withColumn("key", F.explode_outer("keys")).drop("keys"), "key")
+
+    def gram_keys(self) -> DataFrame:
+        """One row per q-gram in the prefixes of the long names, with the q-gram as `signature`."""
+        long = self.names.where(self.is_long)
+        prefixes = GramPrefixes(self.threshold).of(long, None if self.totals["long_names"] >= HOT_ROWS else {})
+        return _within_block(prefixes.join(self._outlines(long), "id"), "gram")
+
+    def _met_by_classes(self) -> DataFrame:
+        sides = self._of_sides()
+        largest_block = max((rows for side in self.large_blocks for rows in side.values()), default=0)
+        is_crowded = largest_block >= 2 * self.tuning.signatures_per_tile
+        hot = [self._hot_signatures(names, self.class_keys) if is_crowded else {} for names in sides]
+        signatures = sum(
+            rows * signature_count(_USUAL_NAME_LENGTH, self._kept_classes(block), self.share)
+            for side in self.large_blocks
+            for block, rows in side.items()
+        )
+        return self._meetings(list(map(self.class_keys, sides)), hot, signatures // _SIGNATURES_PER_TASK)
+
+    def _met_by_grams(self) -> DataFrame:
+        is_crowded = self.totals["long_names"] >= 2 * self.tuning.signatures_per_tile
+        sides = self._of_sides(materialize(self.gram_keys()) if is_crowded else self.gram_keys())
+        hot = [self._hot_signatures(side, lambda rows: rows) if is_crowded else {} for side in sides]
+        return self._meetings(sides, hot).where(GramPrefixes(self.threshold).can_be_first_kept())
+
+    def _meetings(self, keys: list[DataFrame], hot: list[HotKeys], min_tasks: int = 0) -> DataFrame:
+        firsts, seconds = (
+            _suffixed(rows.drop(*self.counts), side).withColumnRenamed(f"signature_{side}", "signature")
+            for rows, side in ((keys[0], "1"), (keys[-1], "2"))
+        )
+        # Spark's size estimate does not see the explosion into keys, so it must not choose a broadcast.
+        return tiled_join(
+            firsts.hint("merge"),
+            seconds,
+            "signature",
+            hot=(hot[0], hot[-1]),
+            tile_rows=self.tuning.signatures_per_tile,
+            min_tasks=min_tasks,
+        )
 
-    def _signed_by_classes(self, names: DataFrame) -> DataFrame:
-        return _one_row_per_signature(names.withColumn("sketch", name_sketch("name", self._kept(), self.threshold)))
+    def _of_sides(self, rows: DataFrame | None = None) -> list[DataFrame]:
+        """The `names`, or rows derived from them, that occur on each side."""
+        return [(self.names if rows is None else rows).where(F.col(count) > 0) for count in self.counts]
 
-    def _signed_by_segments(self, names: DataFrame, probing: bool) -> DataFrame:
-        with_slack = names.withColumn("slack", F.least(self._kept(), F.lit(MAX_SLACK)))
-        return _one_row_per_signature(with_segment_sketches(with_slack, self.threshold, probing=probing))
+    def _outlines(self, names: DataFrame, *further: Column) -> DataFrame:
+        """The numbers that stand for a name inside the join."""
+        size, letters = F.length("name").alias("size"), letter_counts("name").alias("letters")
+        outlined = names.select("id", "block", *self.counts, size, letters, *further)
+        return outlined.select("*", "letters.*").drop("letters")
 
     def _kept(self) -> Column:
         kept_by_block = {block: self._kept_classes(block) for block in self.large_blocks[0]}
@@ -148,32 +201,19 @@ class _NameJoin:
         crowding = 2 * left * right / (left + right) / self.tuning.crowded_block
         return 1 if crowding < 1 else 2 + int(math.log(crowding, self.tuning.growth_per_class))
 
-    def _expected_signatures(self) -> int:
-        """A name of the usual length signs for budgets of three and four edits."""
-        return sum(
-            rows * math.comb(edits + self._kept_classes(block), edits)
-            for side in self.large_blocks
-            for block, rows in side.items()
-            for edits in (3, 4)
-        )
-
-    def _hot_signatures(self, names: DataFrame, sign: _Sign) -> HotKeys:
+    def _hot_signatures(self, rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame]) -> HotKeys:
         tile_rows = self.tuning.signatures_per_tile
-        if self._largest_block() < 2 * tile_rows:
-            return {}
         fraction = min(1.0, _PROBES_PER_TILE / tile_rows)
-        found = hot_keys(sign(names.sample(fraction, seed=0)), "signature", math.ceil(tile_rows * fraction))
-        return {signature: math.ceil(rows / fraction) for signature, rows in found.items()}
+        found = hot_keys(keys_of(rows.sample(fraction, seed=0)), "signature", math.ceil(tile_rows * fraction))
+        return {signature: math.ceil(count / fraction) for signature, count in found.items()}
+
 
-    def _largest_block(self) -> int:
-        return max((rows for side in self.large_blocks for rows in side.values()), default=0)
+def _within_block(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn("signature", F.xxhash64("block", key)).drop("block", key)
 
 
-def _one_row_per_signature(sketched: DataFrame) -> DataFrame:
-    exploded = sketched.withColumn("size", F.length("name")).selectExpr(
-        "block", "name", "size", "sketch.low", "sketch.high", "explode_outer(sketch.signatures) AS signature"
-    )
-    return exploded.selectExpr("xxhash64(block, signature) AS signature", "block", "name", "size", "low", "high")
+def _suffixed(rows: DataFrame, side: str) -> DataFrame:
+    return rows.toDF(*(f"{column}_{side}" for column in rows.columns))
 
 
 def _name_key(name: str) -> Column:

@@ -38,9 +38,13 @@ def hot_keys(frame: DataFrame, key: ColumnOrName, min_rows: int = HOT_ROWS) -> d
     """
     fraction = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
     counts = frame.sample(fraction, seed=0).groupBy(as_column(key).alias("key")).count()
-    wanted = max(_USUAL_HOT_KEYS, _HOT_KEYS_PER_TASK * _usual_tasks(frame.sparkSession))
-    largest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(wanted)
-    return {value: math.ceil(count / fraction) for value, count in largest}
+    return {value: math.ceil(count / fraction) for value, count in largest_keys(counts, min_rows * fraction).items()}
+
+
+def largest_keys(counts: DataFrame, min_rows: float) -> dict[Any, int]:
+    """`hot_keys` from a table of two columns: each key and its number of rows."""
+    wanted = max(_USUAL_HOT_KEYS, _HOT_KEYS_PER_TASK * _usual_tasks(counts.sparkSession))
+    return dict(counts.toDF("key", "count").where(F.col("count") >= min_rows).orderBy(F.desc("count")).take(wanted))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

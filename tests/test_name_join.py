@@ -1,14 +1,16 @@
 """The similarity join finds exactly the pairs that comparing everyone with everyone finds."""
 
+import io
 import itertools
 import random
+import re
+from contextlib import redirect_stdout
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from staffweave.functions.segments import with_segment_sketches
-from staffweave.operators.name_join import Tuning, similar_names, similar_records
+from staffweave.operators.gram_prefixes import GramPrefixes
+from staffweave.operators.name_join import NameJoin, Tuning, similar_names, similar_records
 from tests.support import assert_same_rows, rows_of, similarity_by_table, table
 
 SCHEMA = "block int, name string, record int"
@@ -76,42 +78,61 @@ def test_names_that_use_up_their_whole_budget_of_edits_are_found(spark):
     assert rows_of(found, "block") == [(block,) for block in range(3_000)]
 
 
-def segment_meetings(spark, offering, probing, slack: int):
-    """The numbers of two names, once for every key that they share."""
+def names_of_real_words(small_dir: str, length: int, count: int) -> list[str]:
+    people = pq.read_table(f"{small_dir}/hris_rows.parquet", columns=["first_name", "last_name"])
+    words = " ".join(name for column in people for name in column.drop_null().to_pylist()).lower().split()
+    chance = random.Random(length)
+    return [" ".join(chance.choices(words, k=40))[:length] for _ in range(count)]
 
-    def keys(names, number: str, is_probing: bool):
-        rows = table(spark, f"{number} int, name string", enumerate(names)).withColumn("slack", F.lit(slack))
-        sketched = with_segment_sketches(rows, 88, probing=is_probing)
-        return sketched.select(number, F.explode("sketch.signatures").alias("key"))
 
-    return keys(offering, "one", False).hint("merge").join(keys(probing, "other", True), "key")
+def join_of(spark, names: list[str], tuning: Tuning | None = None) -> NameJoin:
+    return NameJoin(table(spark, "block int, name string", ((0, name) for name in names)), None, 88, tuning or Tuning())
 
 
-@pytest.mark.parametrize(("slack", "pairs"), [(1, 2000), (2, 500), (3, 60)])
-def test_long_names_meet_however_their_edits_are_spread(spark, slack, pairs):
-    chance, offering, probing = random.Random(slack), [], []
-    for number in range(pairs):
-        shared = chance.choices("abcdefghijklmnopqrstuvwxyz é", k=chance.randrange(33, 90))
-        edits = len(shared) * 3 // 11
+@pytest.mark.parametrize("threshold", [88, 95, 75, 40])
+def test_long_names_meet_however_their_edits_are_spread(spark, threshold):
+    chance, names = random.Random(threshold), []
+    for block in range(2000):
+        alphabet = chance.choice(["abcdefghijklmnopqrstuvwxyz é", "ab ", "𠚰é"])
+        shared = chance.choices(alphabet, k=chance.randrange(33, 120))
+        edits = len(shared) * 2 * (100 - threshold) // threshold
         evenly = [edit * len(shared) // edits + chance.randrange(3) for edit in range(edits)]
         bunched = [min(edit * chance.choice([1, 2, 3]), len(shared)) for edit in range(edits)]
         pair = list(shared), list(shared)
         for at in sorted(chance.choice([evenly, bunched, [len(shared) - at for at in bunched]]), reverse=True):
-            pair[chance.random() < number % 3 / 2].insert(at, chance.choice("0123456789"))
-        offering.append("".join(pair[0]))
-        probing.append("".join(pair[1]))
-    assert segment_meetings(
-        spark, offering, probing, slack
-    ).where("one = other").select("one").distinct().count() == pairs
+            pair[chance.random() < block % 3 / 2].insert(at, chance.choice("0123456789"))
+        names += [(block, "".join(name)) for name in pair]
+    found = similar_names(table(spark, "block int, name string", names), threshold=threshold)
+    assert rows_of(found, "block") == [(block,) for block in range(2000)]
 
 
 @pytest.mark.parametrize("length", [40, 60, 100])
-def test_long_strangers_rarely_meet_in_a_crowded_block(spark, small_dir, length):
-    people = pq.read_table(f"{small_dir}/hris_rows.parquet", columns=["first_name", "last_name"])
-    words = " ".join(name for column in people for name in column.drop_null().to_pylist()).lower().split()
-    chance = random.Random(length)
-    offering, probing = ([" ".join(chance.choices(words, k=40))[:length] for _ in range(200)] for _ in range(2))
-    assert segment_meetings(spark, offering, probing, slack=2).count() < 0.01 * 200 * 200
+def test_long_strangers_are_rarely_scored(spark, small_dir, length):
+    assert join_of(spark, names_of_real_words(small_dir, length, 400)).candidates().count() < 0.001 * 400 * 399 / 2
+
+
+@pytest.mark.parametrize(("length", "keys_per_character"), [(15, 15), (30, 15), (40, 6), (60, 1), (100, 1), (1000, 1)])
+def test_keys_grow_with_the_length_of_a_name_and_not_with_its_block(spark, small_dir, length, keys_per_character):
+    # With this tuning, 200 names are signed as a block of a hundred million million would be.
+    join = join_of(spark, names_of_real_words(small_dir, length, 200), Tuning(crowded_block=2, growth_per_class=2))
+    keys = join.class_keys(join.names).select("id").union(join.gram_keys().select("id")).groupBy("id").count()
+    counts = [count for _, count in keys.collect()]
+    assert len(counts) == join.names.count() and max(counts) <= keys_per_character * length
+
+
+def test_the_prefix_leaves_out_the_grams_that_most_names_have(spark):
+    chance = random.Random(1)
+    names = [(number, "".join(chance.choices("abcdefghijklmnop", k=92)) + " von der") for number in range(50)]
+    prefixes = GramPrefixes(88).of(table(spark, "id int, name string", names))
+    assert prefixes.where("first >= 95").isEmpty() and prefixes.select("id").distinct().count() == 50
+
+
+def test_only_numbers_are_shuffled_until_the_candidates_are_known(spark):
+    join = join_of(spark, [name for _, name, _ in mistyped_people(1)])
+    with redirect_stdout(io.StringIO()) as plan:
+        join.candidates().explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert len(shuffled) >= 4 and not any(re.search(r"name|letters", columns) for columns in shuffled)
 
 
 def test_a_score_of_exactly_the_threshold_counts(spark):
