@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 
 from staffweave.operators.skew import salted_lookup
 from staffweave.session import ship_with_tasks
-from staffweave.storage import materialize, materialize_measured
+from staffweave.storage import keep_only, materialize, materialize_measured, releases_intermediates
 
 ship_with_tasks(__name__)
 
 EDGES_PER_TASK = 250_000
 
 
+@releases_intermediates
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For a table with two node columns, give every `node` in it the smallest node of its `component`.
 
     In each pass every task contracts a bounded share of the edges to one root per piece. A node that has
     different roots in different tasks links those roots, and these links are the much smaller graph of the next
     pass. Shares are ranges of both ends of an edge: a node's edges stay together unless they alone fill a task.
-    Chains shorten geometrically, and every pass is written to shared storage.
+    Chains shorten geometrically. Every pass is written to shared storage, and stays only as long as it is read.
     """
     contractions = []
     links = edges.toDF("node", "root").dropna()
@@ -37,6 +38,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             break
         lowest = roots.groupBy("node").agg(F.min("root").alias("lowest"))
         contractions.append(lowest)
+        keep_only(*contractions)
         torn = roots.join(lowest, "node").where("root != lowest")
         links = torn.selectExpr("root AS node", "lowest AS root").distinct()
 

@@ -1,5 +1,6 @@
 """Spark session set-up and helpers for running work in a session."""
 
+import contextvars
 import pickle
 import sys
 import threading
@@ -51,7 +52,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Every step has ended by the time this returns or raises, so a failure leaves no write going on behind it.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_session = inheritable_thread_target(spark)
+        futures = [pool.submit(contextvars.copy_context().run, in_session(step)) for step in steps]
     return [future.result() for future in futures]
 
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from typing import Any
+from pathlib import Path
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from staffweave.functions.columns import named
+from staffweave.functions.columns import named, quoted
 
 SUPERSEDED = "_superseded"
 
@@ -42,6 +45,18 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class Buckets(NamedTuple):
+    """A table's rows dealt into `count` files by the hash of `key`, as a shuffle on that key would deal them."""
+
+    key: str
+    count: int
+
+    @classmethod
+    def per_task(cls, spark: SparkSession, key: str) -> Buckets:
+        limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+        return cls(key, min(int(spark.conf.get(limit)) for limit in limits))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on any file system that Spark can write to, which holds outputs under their names.
@@ -72,6 +87,20 @@ class Folder:
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         return self.spark.read.load((self / name).path, "parquet", schema)
 
+    def write_buckets(self, name: str, frame: DataFrame, buckets: Buckets) -> None:
+        """Write `frame` as Parquet files that `read_buckets` can join on the buckets' key without a shuffle."""
+        with self._replacing(name) as path, _passing_table(self.spark) as table:
+            writer = frame.write.bucketBy(buckets.count, buckets.key)
+            writer.saveAsTable(table, "parquet", path=replace(self, path=path).uri())
+
+    def read_buckets(self, name: str, schema: StructType, buckets: Buckets) -> DataFrame:
+        columns = schema.toNullable().toDDL()
+        layout = f"CLUSTERED BY ({quoted(buckets.key)}) INTO {buckets.count} BUCKETS"
+        location = (self / name).uri().replace("\\", "\\\\").replace("'", "\\'")
+        with _passing_table(self.spark) as table:
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION '{location}'")
+            return self.spark.table(table)
+
     def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] | None = None) -> None:
         """Write `frame` as CSV part files with a header each. Nested values are written as JSON."""
         nested = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
@@ -94,7 +123,22 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """Read one small file."""
-        return "".join(text for (text,) in self.spark.read.text((self / name).path, wholetext=True).collect())
+        file_system, path = _resolve(self.spark, (self / name).path)
+        stream = file_system.open(path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        file_system, path = _resolve(self.spark, self.path)
+        return file_system.makeQualified(path).toString()
+
+    def mounted_path(self) -> Path | None:
+        """Where the operating system has this folder; None if only Spark can reach it."""
+        scheme, _, path = self.uri().partition(":")
+        return Path(path) if scheme == "file" else None
 
     def exists(self) -> bool:
         file_system, path = _resolve(self.spark, self.path)
@@ -132,9 +176,80 @@ class Folder:
             raise OSError(f"{self.path} could not be moved to {target.path}")
 
 
+class OwnFolders:
+    """Folders that did not exist before this process claimed them. The library deletes no others."""
+
+    def __init__(self) -> None:
+        self._claimed: dict[str, Folder] = {}
+
+    def claim(self, parent: Folder, prefix: str = "") -> str:
+        """An unused name in `parent`."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._claimed[name] = parent / name
+        return name
+
+    def delete_all_but(self, *names: str) -> None:
+        for name in self._claimed.keys() - names:
+            self._claimed.pop(name)._delete()
+
+    def hand_over_to(self, heir: OwnFolders) -> None:
+        heir._claimed |= self._claimed
+        self._claimed = {}
+
+
+class Scope(OwnFolders):
+    """The intermediate tables that were written in one block of `scoped_intermediates`."""
+
+    def keep_only(self, *frames: DataFrame) -> None:
+        """Delete the tables that none of the frames reads."""
+        if self._claimed:
+            name = F.regexp_extract("uri", f"-{_THIS_PROCESS}/([^/]+)/", 1)
+            files = functools.reduce(DataFrame.union, map(input_files, frames))
+            self.delete_all_but(*files.coalesce(1).agg(F.collect_set(name)).first()[0])
+
+
+_OPEN_SCOPE: ContextVar[Scope] = ContextVar("open_scope")
+
+
+@contextmanager
+def scoped_intermediates() -> Iterator[Scope]:
+    """Delete the tables that `materialize` writes inside a block when the block ends, in whatever way it does."""
+    scope = Scope()
+    token = _OPEN_SCOPE.set(scope)
+    try:
+        yield scope
+    finally:
+        _OPEN_SCOPE.reset(token)
+        scope.delete_all_but()
+
+
+def releases_intermediates(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function leave behind only the tables that its result reads. Those then belong to the caller's scope."""
+
+    @functools.wraps(step)
+    def scoped(*args: Any, **kwargs: Any) -> DataFrame:
+        outer = _OPEN_SCOPE.get(Scope())
+        with scoped_intermediates() as scope:
+            result = step(*args, **kwargs)
+            scope.keep_only(result)
+            scope.hand_over_to(outer)
+        return result
+
+    return scoped
+
+
+def keep_only(*frames: DataFrame) -> None:
+    """Between the passes of a function that `releases_intermediates`, delete what none of the frames reads."""
+    _OPEN_SCOPE.get().keep_only(*frames)
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Compute `frame` once, into shared storage. Losing an executor afterwards loses none of it."""
-    return _intermediates(frame.sparkSession).write_table(uuid.uuid4().hex, frame, partition_by)
+    """Compute `frame` once, into shared storage. Losing an executor afterwards loses none of it.
+
+    The table lasts as long as the open scope does, and outside any until `discard_intermediates`.
+    """
+    folder = _intermediates(frame.sparkSession)
+    return folder.write_table(_OPEN_SCOPE.get(Scope()).claim(folder), frame, partition_by)
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -177,6 +292,16 @@ def reads_less_than(frame: DataFrame, files: int, total_bytes: int) -> bool:
     return sum(file_system.getFileStatus(path).getLen() for file_system, path in found) < total_bytes
 
 
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """Spark learns of buckets only through its catalog. The table is external, so dropping it leaves the files."""
+    name = f"staffweave_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _intermediates(spark: SparkSession) -> Folder:
     return Folder(spark, f"{shared_root(spark)}/staffweave/intermediates-{_THIS_PROCESS}")
 

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -106,3 +107,13 @@ def similarity_by_table(left: str, right: str) -> float:
             line.append(above[index] + 1 if char == other else max(above[index + 1], line[-1]))
         above = line
     return 200 * above[-1] / (len(left) + len(right))
+
+
+def intermediate_tables(spark: SparkSession) -> set[str]:
+    return set(map(str, Path(spark.conf.get("spark.checkpoint.dir")).glob("*/intermediates-*/*")))
+
+
+def tables_read_by(frame: DataFrame) -> set[str]:
+    """Those of the `intermediate_tables` that hold a file of the frame."""
+    found = (re.search(r"(/[^/]+)+/intermediates-\w+/\w+", file) for file in frame.inputFiles())
+    return {match[0] for match in found if match}

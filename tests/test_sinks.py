@@ -10,7 +10,7 @@ from staffweave.sinks.golden import publish_golden, read_golden
 from staffweave.sinks.quality import write_quality_report
 from staffweave.sinks.review import write_rejects
 from staffweave.sinks.versioned import UpsertTable, VersionedTable
-from staffweave.storage import SUPERSEDED, Folder, discard_intermediates, materialize, shared_root
+from staffweave.storage import SUPERSEDED, Folder, shared_root
 from tests.support import rows_of, table
 
 
@@ -92,15 +92,6 @@ def test_quality_report_is_written_as_csv_and_escaped_html(spark, folder):
     assert "<td>id fits &lt;b&gt;</td>" in Path(folder.path, "quality_report.html").read_text()
 
 
-def test_intermediate_tables_live_in_the_checkpoint_folder_until_they_are_discarded(spark):
-    kept = Folder.scratch(spark, "output").write_table("rows", spark.range(3))
-    files = materialize(spark.range(3)).inputFiles()
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
-    discard_intermediates(spark)
-    assert not any(Folder(spark, file).exists() for file in files)
-    assert kept.count() == 3
-
-
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
