@@ -10,6 +10,7 @@ from staffweave.functions.text import SPACE, trimmed
 
 EARLIEST_PLAUSIBLE = datetime(1970, 1, 1)
 DAYS_PER_YEAR = 365.25
+MICROSECONDS_PER_DAY = 86_400_000_000
 
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _SERIAL_DAY_ZERO = datetime(1899, 12, 30)
@@ -91,12 +92,24 @@ def days_between(end: ColumnOrName, start: ColumnOrName) -> Column:
     return calendar_days - (end < start + F.make_dt_interval(calendar_days)).cast("int")
 
 
+def elapsed_days(end: ColumnOrName, start: ColumnOrName) -> Column:
+    """`end` minus `start` in days, with their fraction."""
+    return day_number(end) - day_number(start) + (time_of_day(end) - time_of_day(start)) / MICROSECONDS_PER_DAY
+
+
 @reusable
 def day_number(timestamp: ColumnOrName) -> Column:
     """Calendar days since 1970-01-01."""
     return F.unix_date(as_column(timestamp).cast("date"))
 
 
+@reusable
+def time_of_day(timestamp: ColumnOrName) -> Column:
+    """Microseconds since midnight."""
+    seconds = (F.hour(timestamp) * 60 + F.minute(timestamp)) * 60 + F.extract(F.lit("SECOND"), timestamp)
+    return (seconds * 1_000_000).cast("long")
+
+
 @reusable
 def hour_number(timestamp: ColumnOrName) -> Column:
     """Clock hours since 1970-01-01."""
