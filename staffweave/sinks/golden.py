@@ -1,36 +1,57 @@
-"""Publication of the golden employee table."""
+"""Publication of the golden employee table: one folder per company, and a flat copy of the same rows."""
 
 from pyspark.sql import DataFrame
 
 from staffweave.functions.ids import company_of_id
-from staffweave.session import concurrently
-from staffweave.sinks.versioned import VersionedTable
+from staffweave.sinks.serving import point_links, point_views
+from staffweave.sinks.versioned import VersionedLayouts
 from staffweave.storage import Folder
 
 PARTITIONED = "golden_employees"
 FLAT = "golden_employees_flat"
+VERSIONS = "golden_versions"
 
 
-def publish_golden(employees: DataFrame, output: Folder) -> tuple[DataFrame, DataFrame]:
-    """Replace the table with one folder per company and its flat copy, and return both as read back.
+class GoldenTable(VersionedLayouts):
+    """The publications in an output folder. Other tools find the current one under names that never change.
 
-    Each is a `VersionedTable`, so `read_golden` finds a whole publication at every moment. `company_origin` is
-    derived from the ids if the table lacks it. The table is read twice, so pass a stored one.
+    With a `view` such as `hr.golden`, the session's catalog shows the layouts as `hr.golden` and `hr.golden_flat`. On
+    a mounted file system they are also at the paths `golden_employees` and `golden_employees_flat` in `output`.
     """
-    if "company_origin" not in employees.columns:
-        employees = employees.withColumn("company_origin", company_of_id())
 
-    def published(layout: str, *partition_by: str) -> DataFrame:
-        versions = VersionedTable(output / layout)
-        versions.publish(employees, partition_by or None)
-        return versions.read(employees.schema)
+    def __init__(self, output: Folder, view: str | None = None):
+        super().__init__(output / VERSIONS, {PARTITIONED: ["company_origin"], FLAT: None})
+        self._output = output
+        self.views = {PARTITIONED: view, FLAT: f"{view}_flat"} if view else {}
+        self.pointer_view = f"{view}_publication" if view else None
 
-    partitioned, flat = concurrently(
-        output.spark, lambda: published(PARTITIONED, "company_origin"), lambda: published(FLAT)
-    )
-    return partitioned, flat
+    def publish(self, employees: DataFrame) -> None:
+        """Replace both layouts, or neither if anything fails. The table is read twice, so pass a stored one.
+
+        `company_origin` is derived from the ids if the table lacks it. What this object published before is deleted
+        afterwards. Publications of earlier runs stay, so that their readers can finish, and `superseded` lists them.
+        """
+        if "company_origin" not in employees.columns:
+            employees = employees.withColumn("company_origin", company_of_id())
+        super().publish(employees)
+        self.serve()
+        self.retire_own_versions()
+
+    def serve(self) -> None:
+        """Point the stable names at the current publication. This also enters an existing one into a new catalog."""
+        version = self.current()
+        if self.views:
+            point_views(self.pointer_view, {view: version / name for name, view in self.views.items()}, self.schema())
+        point_links(self._output / VERSIONS / "current", version, (self._output / name for name in self.layouts))
+
+
+def publish_golden(employees: DataFrame, output: Folder, view: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Publish a `GoldenTable`, and return the partitioned and the flat layout as read back."""
+    table = GoldenTable(output, view)
+    table.publish(employees)
+    return table.read(PARTITIONED), table.read(FLAT)
 
 
 def read_golden(output: Folder, layout: str = PARTITIONED) -> DataFrame:
     """The current publication. Raises `FileNotFoundError` if there has been none."""
-    return VersionedTable(output / layout).read()
+    return GoldenTable(output).read(layout)

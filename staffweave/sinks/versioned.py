@@ -1,20 +1,23 @@
 """Parquet tables whose readers see each write completely or not at all.
 
 Data goes into a new folder first. Only then is an empty marker of the same name created, which is atomic on
-HDFS and on object stores alike, and readers open only folders that have one. Nothing is ever deleted, so a query
-that started on an older version can finish; `superseded` tells a retention job what it may remove.
+HDFS and on object stores alike, and readers open only folders that have one. Nothing that an earlier run wrote is
+deleted, so a query that started on it can finish; `superseded` tells a retention job what it may remove.
 """
 
+import functools
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staffweave.functions.columns import named
 from staffweave.operators.pick import last_per_key
-from staffweave.storage import Folder
+from staffweave.session import concurrently
+from staffweave.storage import Folder, OwnFolders
 
 _FULL = "full"
 _DELTA = "delta"
@@ -33,12 +36,19 @@ class _CommittedLayers:
         return not self._layers()
 
     def _read(self, schema: StructType | None = None) -> DataFrame:
+        layers = self._readable_layers()
+        paths = [(self._data / name).path for name in layers]
+        return self._data.spark.read.load(paths, "parquet", schema or self._stated_schema(layers[-1]))
+
+    def _readable_layers(self) -> list[str]:
         layers = self._layers()
         if not layers:
             raise FileNotFoundError(f"Nothing has been committed to {self._markers.path}")
-        if schema is None and (self._schemas / layers[-1]).exists():
-            schema = StructType.fromJson(json.loads(self._schemas.read_text(layers[-1])))
-        return self._data.spark.read.load([(self._data / name).path for name in layers], "parquet", schema)
+        return layers
+
+    def _stated_schema(self, layer: str) -> StructType | None:
+        is_stated = (self._schemas / layer).exists()
+        return StructType.fromJson(json.loads(self._schemas.read_text(layer))) if is_stated else None
 
     def superseded(self) -> list[str]:
         """Paths that new readers do not open: replaced versions and the remains of failed writes before them."""
@@ -74,6 +84,55 @@ class VersionedTable(_CommittedLayers):
         """The latest complete version."""
         return self._read(schema)
 
+    def versions(self) -> int:
+        """How many have been published."""
+        return self._last_number() + 1
+
+
+class VersionedLayouts(_CommittedLayers):
+    """A table that is kept in several `layouts`, each with its partition columns. One marker commits them all."""
+
+    def __init__(self, folder: Folder, layouts: Mapping[str, Sequence[str] | None]):
+        super().__init__(folder)
+        self.layouts = layouts
+        self._own = OwnFolders()
+
+    def publish(self, frame: DataFrame) -> None:
+        """Replace all layouts. If a write fails, what was written is deleted and the previous version stays."""
+        attempt = OwnFolders()
+        name = attempt.claim(self._data, f"{self._last_number() + 1:012d}-{_FULL}-")
+        writes = (functools.partial(self.write_layout, frame, self._data / name, layout) for layout in self.layouts)
+        try:
+            concurrently(frame.sparkSession, *writes)
+            attempt.hand_over_to(self._own)
+        finally:
+            attempt.delete_all_but()
+        self._schemas.write_text(name, frame.schema.json())
+        self._markers.write_text(name, "")
+
+    def write_layout(self, frame: DataFrame, version: Folder, layout: str) -> None:
+        frame.write.parquet((version / layout).path, partitionBy=self.layouts[layout])
+        if all(name.startswith(("_", ".")) for name in (version / layout).children()):
+            # Without rows there are no partitions, and a reader needs one file to learn the columns.
+            frame.limit(0).write.parquet((version / layout).path, mode="append")
+
+    def current(self) -> Folder:
+        """The folder of the latest complete version, with one folder per layout."""
+        return self._data / self._readable_layers()[-1]
+
+    def schema(self) -> StructType:
+        return self._stated_schema(self._readable_layers()[-1])
+
+    def read(self, layout: str) -> DataFrame:
+        """A layout of the latest complete version, with the columns in the order in which they were published."""
+        version = self._readable_layers()[-1]
+        schema = self._stated_schema(version)
+        return (self._data / version).read_table(layout, schema).select(*map(named, schema.names))
+
+    def retire_own_versions(self) -> None:
+        """Delete the rows of the replaced versions that this object wrote."""
+        self._own.delete_all_but(*self._layers())
+
 
 class UpsertTable(_CommittedLayers):
     """A table with one row per key, into which numbered batches are merged.
