@@ -43,22 +43,22 @@ def align(frame: DataFrame, source: str) -> DataFrame:
     unless a standard column takes its name. `row_no`, the position in the export, is never flattened.
     """
     standard = delivered_names(source)
-    leaves: dict[str, str] = {}
-    for name, path in _leaves(frame.schema):
+    found: dict[str, str] = {}
+    for name, path in leaves(frame.schema):
         # A field may be nested in some records and flat in others.
-        leaves[name] = f"coalesce({leaves[name]}, {path})" if name in leaves else path
-    columns = {name: path for name, path in leaves.items() if name not in standard.values()}
+        found[name] = f"coalesce({found[name]}, {path})" if name in found else path
+    columns = {name: path for name, path in found.items() if name not in standard.values()}
     for name, delivered in standard.items():
-        columns[name] = leaves.get(delivered) or leaves.get(name) or "CAST(NULL AS STRING)"
+        columns[name] = found.get(delivered) or found.get(name) or "CAST(NULL AS STRING)"
     columns["source_system"] = f"'{source}'"
     return frame.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
 
 
-def _leaves(schema: StructType, parents: Sequence[str] = ()) -> Iterator[tuple[str, str]]:
+def leaves(schema: StructType, parents: Sequence[str] = ()) -> Iterator[tuple[str, str]]:
     """The flat name and the path of every field that is no struct. Lists stay whole."""
     for field in schema:
         path = (*parents, field.name)
         if isinstance(field.dataType, StructType) and path != ("row_no",):
-            yield from _leaves(field.dataType, path)
+            yield from leaves(field.dataType, path)
         else:
             yield "_".join(path).replace(".", "_"), ".".join(map(quoted, path))

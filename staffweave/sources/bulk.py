@@ -1,210 +1,176 @@
-"""Read CSV, JSON Lines and XML files that are too large for one task, with the same result as any other file.
-
-Spark splits a file at a separator, and tasks gather the pieces into chunks. A separator may lie inside a quoted
-cell, a comment or another element, which a task cannot know. So each chunk is scanned once for everything that
-could be open at its start, and a walk over these few numbers finds the chunks that start between two records.
-There the file is cut into parts, each with the file's header, and `Deliveries` decodes them like whole files.
+"""Read exports that are too large for a task's memory with Spark's own CSV, JSON and XML parsers.
+
+One pass learns which fields the files hold. A second reads them as text, by a declared schema with a column for corrupt
+records, and turns them into the entries of `Deliveries` without a shuffle and without Python. Spark splits JSON Lines
+among tasks, and also CSV without quoted line breaks. Any other file streams through one task, so have it delivered in
+parts. Workbooks, single JSON objects and empty files go to the usual decoders.
+
+Sound files give the same records as they do when decoded whole. The differences are:
+
+- A fault costs a record, which becomes a `malformed_page` dead letter, and not its whole file. So does the replacement
+  character, since it is what the parsers make of wrongly encoded bytes.
+- A CSV record with too few cells is such a fault. All lines of a file must end alike, and that kind of line end
+  becomes a line feed inside a quoted cell.
+- After broken XML markup the rest of that file is not read, which its dead letter says. A file that is cut off exactly
+  between two records looks complete. Entities of a DOCTYPE are faults, and `enrollment` elements count at any depth.
+- A plain value in place of a standard JSON object is a fault. A further field that is an object in some lines and a
+  plain value in others is kept as JSON text, and fractions inside lists are spelt in their shortest form.
+- `record_no` rises with a record's place in its file, but has gaps.
 """
 
-import itertools
+import csv
+import functools
 import re
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
+from staffweave.functions.columns import named
 from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS
-from staffweave.operators.rows import stacked
-from staffweave.session import ship_with_tasks
-from staffweave.sources.deliveries import JSON_LINES, Deliveries
+from staffweave.operators.sequences import ROW_BITS
+from staffweave.sources.align import leaves
+from staffweave.sources.deliveries import JSON_LINES, Deliveries, file_entries, record_entries
 from staffweave.sources.folders import list_files, plain_path
-from staffweave.storage import materialize
-
-ship_with_tasks(__name__)
-
-CHUNK_BYTES = 2 << 20
-
-_PLACE = {"file_path": pa.string(), "split": pa.int64(), "number": pa.int64()}
-_CHUNK = pa.schema(
-    {
-        **_PLACE,
-        **dict.fromkeys(("content", "head", "tail"), pa.binary()),
-        **dict.fromkeys(("left_open", "depth_change"), pa.list_(pa.int64())),
-    }
-)
-_CUT = pa.schema({**_PLACE, "part": pa.int64(), "head": pa.binary(), "tail": pa.binary()})
-
-_QUOTED = rb'(?<![^,\r\n])"(?:[^"]++|"")*+'
-_CSV_CELL = re.compile(_QUOTED + rb'("|\Z)')
-_CSV_HEADER = re.compile(rb"[\r\n]*+(?:" + _QUOTED + rb'(?:"|\Z)|[^\r\n])++')
-_XML_CLOSERS = {b"<!--": b"-->", b"<![CDATA[": b"]]>", b"<?": b"?>"}
-_XML_MARKUP = re.compile(
-    rb"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:]]>|\Z)|<\?.*?(?:\?>|\Z)|"
-    rb"""<(?P<ends>/?)(?P<name>[^!\s/>]++)(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|"""
-    # A document type up to its subset, or a declaration in that. Markup between its quotes opens and closes nothing.
-    rb"""<![A-Z](?:[^>\["']++|"[^"]*+"?|'[^']*+'?)*+""",
-    re.DOTALL,
-)
-
-
-def read_exports(spark: SparkSession, paths: Mapping[str, str], chunk_bytes: int = CHUNK_BYTES) -> Deliveries:
-    """Decode and store the files under each source's path, those over `chunk_bytes` in parts of about that size.
-
-    As ever, a file with a fault anywhere is set aside as a whole. A workbook or a single JSON object is one part.
-    """
-    tables = []
-    for source, path in paths.items():
-        is_split = F.lit(False)
-        if syntax := _SYNTAXES.get(source):
-            is_large = F.col("_metadata.file_size") > chunk_bytes
-            is_split = is_large & F.col("_metadata.file_path").rlike(syntax.paths)
-            pieces = spark.read.text(path, lineSep=syntax.separator.decode(), recursiveFileLookup=True).where(is_split)
-            tables.append(_parts(pieces, syntax, chunk_bytes).select("file_path", "part", F.lit(source), "content"))
-        whole = list_files(spark, {source: path}, skip=is_split)
-        tables.append(whole.select("file_path", F.lit(0), "source_system", "content"))
-    parts = stacked(tables).toDF("file_path", "part", "source_system", "content")
-    return _rejoined(Deliveries.parse(parts.withColumn("file_id", F.struct("file_path", "part"))).stored()).stored()
-
-
-@dataclass(frozen=True)
-class _Syntax:
-    """Where a format can be cut.
-
-    `scan` tells which of the `openers` a text leaves open, and by how much it changes the depth. `frame` finds in a
-    file's first chunk what has to stand before and after any run of its records. It applies to matching `paths`.
-    """
+from staffweave.sources.tables import SCHEMAS
 
-    separator: bytes
-    openers: tuple[bytes, ...]
-    scan: Callable[[bytes], tuple[bytes, int]]
-    frame: Callable[[bytes], tuple[bytes, bytes] | None]
-    record_depth: int = 0
-    paths: str = ""
+_CORRUPT = "_corrupt_record"
+_OPTIONS = {"recursiveFileLookup": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# With column pruning, the parser would not count a record's cells.
+_CSV = {**_OPTIONS, "header": "true", "escape": '"', "columnPruning": "false"}
+_JSON = {**_OPTIONS, "primitivesAsString": "true", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_XML = {**_OPTIONS, "rowTag": "enrollment", "excludeAttribute": "true", "ignoreSurroundingSpaces": "false"}
+# All up to the next JSON value that is a fraction, and that value. Unquoted, the id 12345678.0 would be read as 1.2E7.
+_NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*-?\d+[.eE]))*+:\s*)([-+.eE\d]++)'
 
 
-def _parts(pieces: DataFrame, syntax: _Syntax, chunk_bytes: int) -> DataFrame:
-    placed = pieces.select(
+def read_exports(spark: SparkSession, paths: Mapping[str, str], quoted_line_breaks: bool = True) -> Deliveries:
+    """The files at or under each source's path. Store the result before reading it several times.
+
+    Without `quoted_line_breaks`, a CSV record that has one all the same falls into pieces that become dead letters.
+    """
+    parts = []
+    for source, path in paths.items():
+        is_parsed = F.lit(source in (GT_HRIS, BENEFITS))
+        if source == GT_HRIS:
+            parts += csv_entries(spark, path, quoted_line_breaks)
+        elif source == BENEFITS:
+            parts += xml_entries(spark, path)
+        elif source == AC_HRIS:
+            parts += json_lines_entries(spark, path)
+            is_parsed = F.col("_metadata.file_name").endswith(_json_lines_suffix(path))
+        parts.append(Deliveries.parse(list_files(spark, {source: path}, skip=is_parsed)).entries)
+    return Deliveries(functools.reduce(DataFrame.unionByName, parts))
+
+
+def csv_entries(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> Iterator[DataFrame]:
+    """The entries of the personnel exports under `path`, read with one schema for each header that they have."""
+    for header, has_it in _headers(spark, path):
+        files = _listing(spark, path).where(has_it)
+        if "hire_date" not in header:
+            yield file_entries(files, GT_HRIS, fault="there is no header with a hire_date column")
+            continue
+        cells = [f"cell_{number}" for number in range(len(header))]
+        rows = spark.read.load(path, "csv", _texts(cells), multiLine=quoted_line_breaks, **_CSV).where(has_it)
+        # A quote that the last cell never closes leaves the number of cells right, but swallows the records after it.
+        swallowed = F.when(F.col(cells[-1]).rlike(rf"\n([^,\n]*+,){{{len(cells) - 1}}}"), F.col(cells[-1]))
+        fields = {name: F.coalesce(cells[header.index(name)], F.lit("")) for name in header}
+        yield file_entries(files, GT_HRIS)
+        yield record_entries(_placed(rows), GT_HRIS, fields, fault=F.coalesce(_CORRUPT, swallowed))
+
+
+def json_lines_entries(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """The entries of the `.jsonl` files under `path`, or of all files if `path` itself has that ending."""
+    chosen = {"pathGlobFilter": f"*{_json_lines_suffix(path)}"}
+    files = _listing(spark, path, **chosen)
+    yield file_entries(files, AC_HRIS)
+    if files.isEmpty():
+        return
+    schema = _declared(spark.read.load(path, "json", **_JSON, **chosen).schema)
+    # Read as a file, a line that holds a list would give any number of rows, and one with two objects only the first.
+    lines = _placed(spark.read.load(path, "text", **_OPTIONS, **chosen).where(F.col("value").rlike(r"\S")))
+    text = F.regexp_replace("value", _NEXT_FRACTION, '$1"$2"')
+    record = F.from_json(text, StructType([*schema, *_texts([])]), _JSON)
+    rows = lines.withColumn("record", F.explode(F.array(record)))
+    spellings: dict[str, list[str]] = {}
+    for name, place in leaves(schema):
+        spellings.setdefault(name, []).append(f"record.{place}")
+    is_one_object = F.col("value").rlike(r"^\s*\{") & F.expr("json_array_length('[' || value || ']') <=> 1")
+    is_sound = is_one_object & F.col("record")[_CORRUPT].isNull()
+    fields = {name: F.coalesce(*places) for name, places in spellings.items()}
+    yield record_entries(rows, AC_HRIS, fields, fault=F.when(~is_sound, F.col("value")))
+
+
+def xml_entries(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """The entries of the enrollment feeds under `path`."""
+    files = _listing(spark, path)
+    yield file_entries(files, BENEFITS)
+    if files.isEmpty():
+        return
+    tags = [field.name for field in spark.read.load(path, "xml", inferSchema=False, **_XML).schema if _is_data(field)]
+    rows = _placed(spark.read.load(path, "xml", _texts(tags), **_XML), cells=F.struct(*map(named, (*tags, _CORRUPT))))
+    fields = {tag: F.nullif(F.col("cells")[tag], F.lit("")) for tag in tags}
+    fault = F.when(F.col("cells")[_CORRUPT].isNotNull(), "the XML is broken here, and later records may not be read")
+    yield record_entries(rows, BENEFITS, fields, fault)
+
+
+def _headers(spark: SparkSession, path: str) -> Iterator[tuple[list[str], Column]]:
+    """Each different first line, and a filter for its files. Only files that depart from the usual one are named."""
+    uri = F.col("_metadata.file_path")
+    lines = spark.read.load(path, "text", **_OPTIONS).where("_metadata.file_block_start = 0 AND value != ''")
+    placed = lines.select(uri.alias("uri"), F.monotonically_increasing_id().alias("place"), "value")
+    firsts = placed.groupBy("uri").agg(F.make_valid_utf8(F.min_by("value", "place")).alias("line"))
+    groups = firsts.groupBy("line").agg(F.collect_list("uri").alias("uris"))
+    is_usual = F.expr("row_number() OVER (PARTITION BY line IS NULL ORDER BY size(uris) DESC, line) = 1")
+    found = groups.select("line", F.when(~is_usual, F.col("uris"))).collect()
+    unusual = [each for _, uris in found for each in uris or ()]
+    for line, uris in found:
+        yield next(csv.reader([line])), uri.isin(uris) if uris else ~uri.isin(unusual)
+
+
+def _placed(rows: DataFrame, **contents: Column) -> DataFrame:
+    """The rows' columns, or the given `contents`, with each row's `file_path` and `record_no`.
+
+    A record takes at least one byte, so the offset of its split plus its number in the task stays below the offset of
+    the next split. Only the last split of a file can share a task with others.
+    """
+    in_task = F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1)
+    return rows.select(
+        *([value.alias(name) for name, value in contents.items()] or ["*"]),
         plain_path(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").cast("binary"),
-    )
-    chunks = materialize(placed.mapInArrow(lambda rows: _chunks(rows, syntax, chunk_bytes), from_arrow_schema(_CHUNK)))
-    per_file = chunks.drop("content").groupBy("file_path")
-    cuts = per_file.applyInArrow(lambda summaries: _cuts(summaries, syntax), from_arrow_schema(_CUT))
-    framed = F.struct("split", "number", F.concat("head", "content", "tail").cast("string").alias("text"))
-    content = F.array_join(F.sort_array(F.collect_list(framed))["text"], "").cast("binary")
-    return chunks.select(*_PLACE, "content").join(cuts, list(_PLACE)).groupBy("file_path", "part").agg(
-        content.alias("content")
+        (F.col("_metadata.file_block_start") + in_task + 1).alias("record_no"),
     )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], syntax: _Syntax, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    for place, runs in itertools.groupby(_runs(batches, chunk_bytes), lambda run: run[0]):
-        texts = (syntax.separator.join(pieces) for _place, pieces in runs)
-        first = [_first_chunk(texts, syntax)] if place[1] == 0 else []
-        later = ((syntax.separator + text, None, None) for text in texts)
-        for number, (content, head, tail) in enumerate(itertools.chain(first, later)):
-            left_open, depth_change = zip(*(syntax.scan(opener + content) for opener in syntax.openers), strict=True)
-            row = (*place, number, content, head, tail, list(map(syntax.openers.index, left_open)), depth_change)
-            yield pa.record_batch([[value] for value in row], _CHUNK)
-
-
-def _runs(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[tuple[tuple[str, int], list[bytes]]]:
-    """About `chunk_bytes` of neighbouring pieces at a time, with their file and split."""
-    for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch["value"]), dtype=np.int64)
-        keys = np.stack([batch["file_path"].dictionary_encode().indices, batch["split"], sizes // chunk_bytes])
-        starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0)).tolist()
-        for start, end in itertools.pairwise([*starts, len(batch)]):
-            place = batch["file_path"][start].as_py(), batch["split"][start].as_py()
-            yield place, batch["value"][start:end].to_pylist()
-
-
-def _first_chunk(texts: Iterator[bytes], syntax: _Syntax) -> tuple[bytes, bytes | None, bytes | None]:
-    """Join texts until they hold the file's head, in which a separator may stand too. Return them with the frame."""
-    taken, content, frame = [], b"", None
-    while not frame and (more := list(itertools.islice(texts, len(taken) or 1))):
-        taken += more
-        content = syntax.separator.join(taken)
-        frame = syntax.frame(content)
-    return content, *(frame or (None, None))
-
-
-def _cuts(summaries: pa.Table, syntax: _Syntax) -> pa.Table:
-    """Give each chunk of a file its part, and what to put around it. A file without a frame stays in one part."""
-    chunks = summaries.sort_by([("split", "ascending"), ("number", "ascending")]).to_pylist()
-    head, tail = chunks[0]["head"], chunks[0]["tail"]
-    cuts, part, opener, depth = [], 0, 0, 0
-    for chunk in chunks:
-        is_cut = bool(cuts) and head is not None and opener == 0 and depth == syntax.record_depth
-        if is_cut:
-            cuts[-1]["tail"], part = tail, part + 1
-        cuts.append(chunk | {"part": part, "head": head if is_cut else b"", "tail": b""})
-        opener, depth = chunk["left_open"][opener], depth + chunk["depth_change"][opener]
-    return pa.Table.from_pylist(cuts, _CUT)
-
-
-def _rejoined(parts: Deliveries) -> Deliveries:
-    """Number the records through their file, and let one entry speak for all of its parts."""
-    of_file = Window.partitionBy("source_system", "file_path")
-    own_fault = F.expr("if(record_no = 0 AND failure IS NOT NULL, struct(file_id.part, failure, detail), NULL)")
-    summaries = (
-        parts.entries.groupBy("source_system", "file_path", "file_id")
-        .agg(F.max("record_no").alias("records"), F.min(own_fault).alias("fault"), F.max("content_bytes").alias("size"))
-        .withColumns(
-            {
-                "before": F.sum("records").over(of_file.orderBy("file_id")) - F.col("records"),
-                "fault": F.min("fault").over(of_file),
-                "size": F.sum("size").over(of_file),
-            }
-        )
-    )
-    entries = parts.entries.join(summaries, ["source_system", "file_path", "file_id"])
-    rejoined = entries.where("if(record_no = 0, file_id.part = 0, fault IS NULL)").withColumns(
-        {
-            "file_id": F.col("file_path"),
-            "record_no": F.expr("if(record_no = 0, 0, before + record_no)"),
-            "failure": F.coalesce("fault.failure", "failure"),
-            "detail": F.coalesce("fault.detail", "detail"),
-            "content_bytes": F.expr("if(record_no = 0, size, NULL)"),
-        }
-    )
-    return Deliveries(rejoined.select(*parts.entries.columns))
+def _listing(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The files that are not empty. Their contents are not read."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, **options)
+
+
+def _json_lines_suffix(path: str) -> str:
+    return "" if re.search(JSON_LINES, path.rstrip("/")) else ".jsonl"
 
 
-def _scan_csv(text: bytes) -> tuple[bytes, int]:
-    return b"" if all(_CSV_CELL.findall(text)) else b'"', 0
+def _is_data(field: StructField) -> bool:
+    return field.name != _CORRUPT
 
 
-def _frame_csv(start: bytes) -> tuple[bytes, bytes] | None:
-    header = _CSV_HEADER.match(start)
-    return (header[0], b"") if header and not _scan_csv(header[0])[0] else None
+def _texts(names: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*names, _CORRUPT)])
 
 
-def _scan_xml(text: bytes) -> tuple[bytes, int]:
-    depth, last = 0, b""
-    for markup in _XML_MARKUP.finditer(text):
-        last = markup[0]
-        if markup["name"] and not last.endswith(b"/>"):
-            depth += -1 if markup["ends"] else 1
-    for opener, closer in _XML_CLOSERS.items():
-        if last.startswith(opener) and not last.endswith(closer, len(opener)):
-            return opener, depth
-    return b"", depth
+def _declared(inferred: StructType) -> StructType:
+    """The fields that JSON lines hold, with all but objects as text. A stray value cannot flatten a standard object."""
+    standard = {field.name: field for field in StructType.fromDDL(SCHEMAS["acquired_records"]) if _is_object(field)}
 
+    def as_text(field: StructField) -> StructField:
+        nested = StructType(list(map(as_text, field.dataType))) if _is_object(field) else StringType()
+        return StructField(field.name, nested)
 
-def _frame_xml(start: bytes) -> tuple[bytes, bytes] | None:
-    root = next((markup for markup in _XML_MARKUP.finditer(start) if markup["name"]), None)
-    return (start[: root.end()], b"</%b>" % root["name"]) if root else None
+    found = (field if _is_object(field) else standard.get(field.name, field) for field in inferred if _is_data(field))
+    return StructType(list(map(as_text, found)))
 
 
-_SYNTAXES = {
-    GT_HRIS: _Syntax(b"\n", (b"", b'"'), _scan_csv, _frame_csv),
-    AC_HRIS: _Syntax(b"\n", (b"",), lambda _text: (b"", 0), lambda _start: (b"", b""), paths=JSON_LINES),
-    BENEFITS: _Syntax(b"<enrollment", (b"", *_XML_CLOSERS), _scan_xml, _frame_xml, record_depth=1),
-}
+def _is_object(field: StructField) -> bool:
+    return isinstance(field.dataType, StructType)

@@ -5,6 +5,7 @@ file's own header or number its records. Only that much is done here; null words
 afterwards as column expressions.
 """
 
+import array
 import csv
 import io
 import json
@@ -29,7 +30,6 @@ class Decoded:
     """What a readable file holds. Records are keyed by their position, from 1."""
 
     records: dict[int, dict[str, str]]
-    numbers: dict[int, dict[str, float]] = field(default_factory=dict)
     strays: dict[int, str] = field(default_factory=dict)
     announced: int | None = None
 
@@ -138,12 +138,15 @@ def decode_xml(content: bytes) -> Decoded:
     return Decoded({at: {part.tag: part.text or None for part in element} for at, element in enumerate(enrollments, 1)})
 
 
-def decode_workbook(content: bytes) -> Decoded:
-    """The first tab of an xlsx workbook, whose first row names the columns."""
+def workbook_rows(content: bytes) -> Iterator[tuple[int, dict[str, str], dict[str, float]]]:
+    """The position, texts and numbers of each record in the first tab of an xlsx workbook, one at a time.
+
+    The tab's first row names the columns. A fault may surface only after rows have been given out.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         sheet_part, strings_part = _workbook_parts(package)
-        strings = [_rich_text(item) for item in _elements(package, strings_part, "si")] if strings_part else []
-        decoded, columns, row_number = Decoded({}), None, 0
+        strings = _SharedStrings(map(_rich_text, _elements(package, strings_part, "si")) if strings_part else ())
+        columns, row_number = None, 0
         for row in _elements(package, sheet_part, "row"):
             row_number = int(row.get("r", row_number + 1))
             cells = dict(_cells(row, strings))
@@ -151,9 +154,21 @@ def decode_workbook(content: bytes) -> Decoded:
                 columns = _first_places((at, _cell_text(name)) for at, name in cells.items())
                 continue
             values = {name: cells[at] for name, at in columns.items() if at in cells}
-            decoded.records[row_number - 1] = {name: _cell_text(value) for name, value in values.items()}
-            decoded.numbers[row_number - 1] = {name: value for name, value in values.items() if type(value) is float}
-    return decoded
+            numbers = {name: value for name, value in values.items() if type(value) is float}
+            yield row_number - 1, {name: _cell_text(value) for name, value in values.items()}, numbers
+
+
+class _SharedStrings:
+    """A workbook's table of texts in one buffer, which takes a quarter of the memory that a list of them would."""
+
+    def __init__(self, texts: Iterable[str]):
+        self._bytes, self._ends = bytearray(), array.array("Q", [0])
+        for text in texts:
+            self._bytes += text.encode()
+            self._ends.append(len(self._bytes))
+
+    def __getitem__(self, number: int) -> str:
+        return self._bytes[self._ends[number] : self._ends[number + 1]].decode()
 
 
 def _workbook_parts(package: zipfile.ZipFile) -> tuple[str, str | None]:
@@ -176,17 +191,22 @@ def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
             root = ElementTree.parse(stream).getroot()
             yield from root.iter(_namespace(root) + tag)
             return
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == _namespace(element) + tag:
+        ancestors = []
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                ancestors.append(element)
+                continue
+            ancestors.pop()
+            if element.tag.rpartition("}")[2] == tag:
                 yield element
-                element.clear()
+                ancestors[-1].clear()
 
 
 def _namespace(element: ElementTree.Element) -> str:
     return element.tag[: element.tag.find("}") + 1]
 
 
-def _cells(row: ElementTree.Element, strings: list[str]) -> Iterator[tuple[int, str | float]]:
+def _cells(row: ElementTree.Element, strings: _SharedStrings) -> Iterator[tuple[int, str | float]]:
     cell_tag, value_tag, inline_tag = (_namespace(row) + name for name in ("c", "v", "is"))
     column = 0
     for cell in row.findall(cell_tag):

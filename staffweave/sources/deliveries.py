@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from staffweave.operators.skew import lookup
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import ship_with_tasks
 from staffweave.sources.align import delivered_names
-from staffweave.sources.decoders import decode_csv, decode_json, decode_json_lines, decode_workbook, decode_xml
+from staffweave.sources.decoders import decode_csv, decode_json, decode_json_lines, decode_xml, workbook_rows
 from staffweave.storage import materialize
 
 ship_with_tasks(__name__)
@@ -36,7 +37,7 @@ MISSING_EMPLOYEE_ID = "missing_employee_id"
 # The paths of the acquired company's files that hold one employee per line: `x.jsonl`, or a part in such a folder.
 JSON_LINES = r"\.jsonl(/[^/]+)?$"
 
-_DECODERS = {GT_HRIS: decode_csv, AC_HRIS: decode_json, PAYROLL: decode_workbook, BENEFITS: decode_xml}
+_DECODERS = {GT_HRIS: decode_csv, AC_HRIS: decode_json, BENEFITS: decode_xml}
 _WITH_NULL_WORDS = (GT_HRIS, PAYROLL)
 _FILE_COLUMNS = ["file_id", "source_system", "file_path"]
 _RECORD_KEY = ("file_id", "record_no", "source_system")
@@ -85,13 +86,11 @@ class Deliveries:
         schema = files.select(*_FILE_COLUMNS).schema
         for entry_field in from_arrow_schema(_ENTRY):
             schema = schema.add(entry_field)
-        entries = files.mapInArrow(_decode_batches, schema)
+        entries = files.mapInArrow(decode_batches, schema)
 
-        has_null_words = F.col("source_system").isin(*_WITH_NULL_WORDS)
-        filled = F.map_filter("extras", lambda _, text: text.isNotNull() & (~has_null_words | is_filled_cell(text)))
         is_pay = (F.col("source_system") == PAYROLL) & (F.col("record_no") > 0)
         failure = F.coalesce("failure", F.when(is_pay & _cell(PAYROLL, "employee_id").isNull(), MISSING_EMPLOYEE_ID))
-        return cls(entries.withColumns({"extras": filled, "failure": failure}))
+        return cls(entries.withColumns({"extras": _filled_extras(), "failure": failure}))
 
     def stored(self) -> Deliveries:
         """Decode now, once, for callers that go on to read several outputs."""
@@ -179,12 +178,52 @@ class Deliveries:
         return self.entries.where("record_no > 0 AND failure IS NULL")
 
 
+def file_entries(listing: DataFrame, source: str, fault: str | None = None) -> DataFrame:
+    """The entries for the files themselves, from their `path` and `length`. With a `fault` they are all set aside."""
+    failure = {"failure": F.lit(MALFORMED_FILE), "detail": F.lit(fault)} if fault else {}
+    return _as_entries(listing, source, F.col("path"), record_no=F.lit(0), content_bytes=F.col("length"), **failure)
+
+
+def record_entries(rows: DataFrame, source: str, fields: Mapping[str, Column], fault: Column) -> DataFrame:
+    """The entries for records that Spark has parsed, which have a `file_path` and a `record_no`.
+
+    A record is set aside if it has a `fault`, or a character that stands for bytes which could not be decoded.
+    """
+    texts = F.concat_ws(",", *fields.values())
+    fault = F.make_valid_utf8(F.coalesce(fault, F.when(texts.contains("\N{REPLACEMENT CHARACTER}"), texts)))
+    standard = {name: value for name, value in fields.items() if name in _DECLARED[source]}
+    declared = F.struct(*(standard.get(name, F.lit(None)).alias(name) for name in _ENTRY.field("fields").type.names))
+    further = [part for name, value in fields.items() if name not in standard for part in (F.lit(name), value)]
+    entries = _as_entries(
+        rows,
+        source,
+        F.col("file_path"),
+        record_no=F.col("record_no"),
+        fields=F.when(fault.isNull(), declared),
+        extras=F.when(fault.isNull(), F.create_map(*further) if further else None),
+        failure=F.when(fault.isNotNull(), MALFORMED_PAGE),
+        detail=fault,
+    )
+    return entries.withColumn("extras", _filled_extras()) if further else entries
+
+
 def warn_of_miscounts(record_counts: DataFrame) -> None:
     """Log a warning if files hold more or fewer records than they announce. Their records are kept."""
     if miscounted := record_counts.where("difference != 0").count():
         logger.warning("%d files hold another number of records than they announce", miscounted)
 
 
+def _as_entries(rows: DataFrame, source: str, path: Column, **values: Column) -> DataFrame:
+    typed = (values.get(field.name, F.lit(None)).cast(field.dataType) for field in from_arrow_schema(_ENTRY))
+    return rows.select(path, F.lit(source), path, *typed).toDF(*_FILE_COLUMNS, *_ENTRY.names)
+
+
+@reusable
+def _filled_extras() -> Column:
+    has_null_words = F.col("source_system").isin(*_WITH_NULL_WORDS)
+    return F.map_filter("extras", lambda _, text: text.isNotNull() & (~has_null_words | is_filled_cell(text)))
+
+
 @reusable
 def _cell(source: str, column: str) -> Column:
     """The text of a standard column. In a CSV file or workbook the null words are null."""
@@ -207,40 +246,75 @@ def _typed_columns(source: str, rules: Rules) -> dict[str, Column]:
     return {}
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of files into batches of entries. Small files share a batch, and a large one fills many."""
+    for files in batches:
         owners, entries = [], []
-        for index in range(batch.num_rows):
-            found = _entries_of(*(batch[name][index].as_py() for name in ("source_system", "file_path", "content")))
-            entries += found
-            owners += [index] * len(found)
-            if len(entries) >= _ENTRIES_PER_BATCH or index == batch.num_rows - 1:
-                columns = batch.select(_FILE_COLUMNS).take(owners).columns
-                columns += pa.array(entries, pa.struct(_ENTRY)).flatten()
-                yield pa.record_batch(columns, names=_FILE_COLUMNS + _ENTRY.names)
+        for index in range(files.num_rows):
+            packed, rest = _read(*(files[name][index].as_py() for name in ("source_system", "file_path", "content")))
+            for batch in map(_unpacked, packed):
+                yield _beside_files(files, [index] * len(batch), batch)
+            entries += rest
+            owners += [index] * len(rest)
+            if entries and (len(entries) >= _ENTRIES_PER_BATCH or index == files.num_rows - 1):
+                yield _beside_files(files, owners, _as_batch(entries))
                 owners, entries = [], []
 
 
-def _entries_of(source: str, path: str, content: bytes | None) -> list[dict]:
+def _read(source: str, path: str, content: bytes | None) -> tuple[list[pa.Buffer], list[dict]]:
+    """A file's entries as compressed batches, and those that do not fill one.
+
+    A fault anywhere sets the whole file aside, so nothing may leave before its end. Waiting in compressed form, the
+    records of a workbook take about as much memory as the workbook itself.
+    """
     if content is None:
-        return [{"record_no": 0, "failure": MISSING_FILE, "detail": "the file was announced but never came"}]
-    file_entry = {"record_no": 0, "content_bytes": len(content)}
-    decode = decode_json_lines if source == AC_HRIS and re.search(JSON_LINES, path) else _DECODERS[source]
+        return [], [{"record_no": 0, "failure": MISSING_FILE, "detail": "the file was announced but never came"}]
+    file_entry, packed = {"record_no": 0, "content_bytes": len(content)}, []
     try:
-        decoded = decode(content)
+        entries = _entries_of(source, path, content, file_entry)
+        while len(batch := list(itertools.islice(entries, _ENTRIES_PER_BATCH))) == _ENTRIES_PER_BATCH:
+            packed.append(_packed(_as_batch(batch)))
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes surface as many kinds of error, and none of them may stop the other files.
-        return [{**file_entry, "failure": MALFORMED_FILE, "detail": f"{type(error).__name__}: {error}"}]
-    return [
-        {**file_entry, "announced": decoded.announced},
-        *(
-            {"record_no": at, "fields": fields, "extras": _extras(fields, source), "numbers": decoded.numbers.get(at)}
-            for at, fields in decoded.records.items()
-        ),
-        *({"record_no": at, "failure": MALFORMED_PAGE, "detail": text} for at, text in decoded.strays.items()),
-    ]
+        return [], [{**file_entry, "failure": MALFORMED_FILE, "detail": f"{type(error).__name__}: {error}"}]
+    return packed, batch
+
+
+def _entries_of(source: str, path: str, content: bytes, file_entry: dict) -> Iterator[dict]:
+    if source == PAYROLL:
+        yield file_entry
+        for at, fields, numbers in workbook_rows(content):
+            yield {"record_no": at, "fields": fields, "extras": _extras(fields, source), "numbers": numbers}
+        return
+    decoded = (decode_json_lines if source == AC_HRIS and re.search(JSON_LINES, path) else _DECODERS[source])(content)
+    yield {**file_entry, "announced": decoded.announced}
+    for at, fields in decoded.records.items():
+        yield {"record_no": at, "fields": fields, "extras": _extras(fields, source)}
+    for at, text in decoded.strays.items():
+        yield {"record_no": at, "failure": MALFORMED_PAGE, "detail": text}
+
+
+def _as_batch(entries: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
+
+
+def _beside_files(files: pa.RecordBatch, owners: list[int], entries: pa.RecordBatch) -> pa.RecordBatch:
+    columns = files.select(_FILE_COLUMNS).take(owners).columns + entries.columns
+    return pa.record_batch(columns, names=_FILE_COLUMNS + _ENTRY.names)
+
+
+def _packed(batch: pa.RecordBatch) -> pa.Buffer:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue()
+
+
+def _unpacked(buffer: pa.Buffer) -> pa.RecordBatch:
+    return pa.ipc.open_stream(buffer, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
 def _extras(fields: dict[str, str], source: str) -> dict[str, str] | None:

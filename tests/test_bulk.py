@@ -1,115 +1,174 @@
-"""A file that is read in parts gives the same entries as one that is read whole. All contents are made up."""
+"""Large exports: what Spark's own readers make of them, and how a large workbook is decoded. All are made up."""
 
 import json
 import random
+import re
+import subprocess
+import sys
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from staffweave.session import session_settings
 from staffweave.sources import bulk
-from staffweave.sources.deliveries import Deliveries
+from staffweave.sources.deliveries import Deliveries, decode_batches
 from staffweave.sources.folders import list_files
-from tests.files import workbook_file
+from tests.files import workbook, workbook_file
+from tests.support import executed_plan
 
-CELLS = ["plain", "", "N/A", '"a,b"', '"two\nlines"', '"\r\n"', '"say ""hi""\n"', '5" disk', '"open"shut"', '""', "é"]
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+CELLS = ["plain", "", "N/A", '"a,b"', '"say ""hi"""', '5" disk', '""', "é", " padded ", "\\", "#"]
 ELEMENTS = [
-    "<enrollment><employee_id>1</employee_id><remark>extra</remark></enrollment>",
+    "<enrollment><employee_id> 1 </employee_id><remark>a &amp; b</remark></enrollment>",
     "<enrollment by='a>b'><plan_type><![CDATA[<enrollment>]]></plan_type></enrollment>\n",
-    "<enrollment><employee_id>2</employee_id><enrollment>nested</enrollment></enrollment>",
-    "<archive><enrollment><employee_id>3</employee_id></enrollment><enrollment/></archive>",
+    "<enrollment><employee_id>2</employee_id><employee_id kind='later'>3</employee_id><plan_type/></enrollment>",
     "<!-- <enrollment> </feed> <enrollment> -->",
     "<?note <enrollment> ?>",
-    "<enrollment><enrollment_date>2020-01-01</enrollment_date></enrollment>",
+    "<enrollment><enrollment_date>2020-01-01</enrollment_date><record_no>x</record_no></enrollment>",
     "<enrollment/>",
 ]
 
 
-@pytest.fixture(scope="module")
-def paths(tmp_path_factory) -> dict[str, str]:
-    chance = random.Random(3)
+def written(root: Path, contents: dict[str, str | bytes]) -> dict[str, str]:
+    for name, content in contents.items():
+        (root / name).parent.mkdir(exist_ok=True)
+        (root / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return {folder.name: str(folder) for folder in root.iterdir()}
+
 
-    def csv(header: str, ending: str = "") -> str:
-        records = (",".join(chance.choices(CELLS, k=chance.randint(1, 3))) for _ in range(300))
-        return header + "".join(chance.choice(["\n", "\r\n", "\n\n"]) + record for record in records) + ending
+def in_file_order(deliveries: Deliveries) -> list[tuple]:
+    entries = deliveries.stored().entries.selectExpr(
+        "file_id", "record_no", "source_system", "failure", "content_bytes", "announced", "fields", "extras"
+    )
+    return [(row[0], *row[2:-1], row.extras or {}) for row in sorted(entries.collect(), key=lambda row: row[:2])]
 
-    def xml() -> str:
-        return f'<?xml version="1.0"?><!-- <old> --><feed a="/">{"".join(chance.choices(ELEMENTS, k=200))}</feed>'
 
-    lines = [json.dumps({"employee": {"identifier": number}, "tags": [1.5, "é"]}) for number in range(99)]
+def outcomes(spark, paths: dict[str, str], **options) -> dict[str, list]:
+    """Per file, the id of each record or the reason why it was set aside."""
+    found = {}
+    for path, _, failure, size, _, fields, _ in in_file_order(bulk.read_exports(spark, paths, **options)):
+        if failure or size is None:
+            found.setdefault(path.rpartition("/")[2], []).append(failure or fields.employee_id)
+    return found
+
+
+@pytest.mark.parametrize("quoted_line_breaks", [True, False])
+def test_sound_files_give_the_entries_that_decoding_them_whole_gives(spark, tmp_path, quoted_line_breaks):
+    chance = random.Random(3)
+    cells = CELLS + ['"two\nlines"'] * quoted_line_breaks
+
+    def csv(header: str, line_end: str) -> str:
+        records = (",".join([*chance.choices(cells, k=2), str(number)]) for number in range(300))
+        return header + "".join(line_end * chance.choice([1, 1, 2]) + record for record in records)
+
+    nested = [{"employee": {"identifier": number}, "tags": [1.5, "é"], "a": {"b": {"c": True}}} for number in range(99)]
+    lines = [json.dumps(each, separators=(",", ":"), ensure_ascii=False) for each in nested]
+    flat = r'{"note": "\":1.0,", "employee_identifier": 12345678.0, "value": null, "rate":-1.50e0}'
     contents = {
-        "gt_hris/first+é 1%.csv": csv('\N{BYTE ORDER MARK}hire_date,"cost\ncenter",job_title'),
-        "gt_hris/reordered.csv": csv("\nrole,employee_id,hire_date", "\n"),
-        "gt_hris/too_many_cells.csv": csv("hire_date,email,country", "\n1,2,3,4"),
-        "gt_hris/unclosed.csv": csv("hire_date,email,country", '\n"never closed'),
-        "gt_hris/small.csv": "hire_date\n1",
+        "gt_hris/first+é 1%.csv": csv('\N{BYTE ORDER MARK}hire_date,"cost, center",job_title', "\n"),
+        "gt_hris/second.csv": csv('hire_date,"cost, center",job_title', "\r\n"),
+        "gt_hris/reordered.csv": csv("\nrole,role,hire_date", "\n"),
+        "gt_hris/no_dates.csv": csv("role,email,country", "\n"),
         "gt_hris/empty.csv": "",
-        "ac_hris/lines.jsonl": "\n".join([*lines, '{"broken": ', "", "7", *lines]),
+        "ac_hris/lines.jsonl": "\n".join([*lines, "", flat, "{}", *lines]),
         "ac_hris/whole.json": json.dumps({"total_records": 3, "employees": [{"note": "x" * 900}]}, indent=1),
-        "benefits/feed.xml": xml(),
-        "benefits/cut_off.xml": xml()[:-3],
+        "benefits/feed.xml": f'<?xml version="1.0"?><feed a="/">{"".join(chance.choices(ELEMENTS, k=200))}</feed>',
+        "payroll/sheet.xlsx": workbook_file([{"employee_id": "1"}, {"employee_id": "NULL"}]),
     }
-    root = tmp_path_factory.mktemp("exports")
-    workbook = {"payroll/sheet.xlsx": workbook_file([{"employee_id": "1"}, {"employee_id": "NULL"}])}
-    for name, content in ({name: text.encode() for name, text in contents.items()} | workbook).items():
-        (root / name).parent.mkdir(exist_ok=True)
-        (root / name).write_bytes(content)
-    return {folder.name: str(folder) for folder in root.iterdir()}
+    paths = written(tmp_path, contents)
+    with session_settings(spark, SMALL_SPLITS):
+        by_spark = in_file_order(bulk.read_exports(spark, paths, quoted_line_breaks))
+    assert by_spark == in_file_order(Deliveries.parse(list_files(spark, paths)))
+
 
+def test_a_fault_costs_a_record_and_leaves_a_dead_letter(spark, tmp_path):
+    def enrolled(*ids) -> str:
+        return "".join(f"<enrollment><employee_id>{each}</employee_id></enrollment>" for each in ids)
 
-def test_parts_give_the_entries_of_whole_files(spark, paths, monkeypatch):
-    def entries(deliveries: Deliveries) -> list:
-        # A part repeats the header, and a parser's message counts lines from the start of the part.
-        comparable = deliveries.entries.withColumn("detail", F.substring_index("detail", ": line", 1))
-        return comparable.drop("content_bytes").orderBy("file_id", "record_no").collect()
-
-    def rejoin(parts: Deliveries, unobserved=bulk._rejoined) -> Deliveries:
-        per_file = parts.entries.where("record_no = 0").groupBy("file_path").count()
-        n_parts.update({path.rpartition("/")[2]: count for path, count in per_file.collect()})
-        return unobserved(parts)
-
-    n_parts = {}
-    monkeypatch.setattr(bulk, "_rejoined", rejoin)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        in_parts = entries(bulk.read_exports(spark, paths, chunk_bytes=60))
-
-    assert in_parts == entries(Deliveries.parse(list_files(spark, paths)).stored())
-    assert min(n_parts[name] for name in ("first+é 1%.csv", "reordered.csv", "lines.jsonl", "feed.xml")) > 30
-    failed = {entry.file_path.rpartition("/")[2] for entry in in_parts if entry.failure == "malformed_file"}
-    assert failed == {"too_many_cells.csv", "unclosed.csv", "empty.csv", "cut_off.xml"}
-
-
-def test_xml_with_a_document_type_is_read_in_parts(spark, tmp_path, monkeypatch):
-    def rejoin(parts: Deliveries, unobserved=bulk._rejoined) -> Deliveries:
-        per_file = parts.entries.where("record_no = 0").groupBy("file_path").count()
-        n_parts.update({path.rpartition("/")[2]: count for path, count in per_file.collect()})
-        return unobserved(parts)
-
-    def entries(deliveries: Deliveries) -> list:
-        return deliveries.entries.drop("content_bytes", "detail").orderBy("file_id", "record_no").collect()
-
-    subset = """[
-        <!-- it's <open> ]> --><?note "<open> ?><!ELEMENT feed ANY><!ATTLIST enrollment by CDATA "a>b">
-        <!ENTITY plan "<plan_type>dental</plan_type>"><!ENTITY unused ']> "<open> <!-- <?'>
-        <!ENTITY whole "<enrollment>&plan;</enrollment><enrollment><employee_id>0</employee_id></enrollment>">
-    ]"""
-    feeds = {
-        "bare.xml": ("<!DOCTYPE feed>", "feed", ""),
-        "external.xml": ('<?xml version="1.0"?><!DOCTYPE feed SYSTEM "a[<b>.dtd">', "feed", ""),
-        "entities.xml": (f"<!DOCTYPE feed {subset}>", "feed", "&whole;"),
-        "long.xml": (f"<!DOCTYPE enrollments [{'<!ELEMENT note ANY>' * 30}]>", "enrollments", ""),
-        "quoted.xml": ("<!-- <!DOCTYPE html> -->", "feed", "<![CDATA[<!DOCTYPE html ']]>"),
-        "undeclared.xml": (f"<!DOCTYPE feed {subset}>", "feed", "&missing;"),
+    strays = ['{"broken": ', "7", "[]", '[{"employee_id": "8"}]', "null", '{"employee_id": NaN}']
+    strays += ['{"employee_id": "8"}{"employee_id": "9"}']
+    contents = {
+        "gt_hris/cells.csv": "employee_id,hire_date\n1,a\n2\n3,a,b\n4,a",
+        "gt_hris/unclosed.csv": 'employee_id,hire_date\n1,a\n2,"open\n3,a\n',
+        "gt_hris/latin.csv": b"employee_id,hire_date\n1,Ren\xe9\n2,a",
+        "ac_hris/strays.jsonl": "\n".join(['{"employee_id": 1}', *strays, '{"employee_id": 2}']),
+        "ac_hris/latin.jsonl": b'{"employee_id": "Ren\xe9"}',
+        "benefits/broken.xml": f"<feed>{enrolled(1)}<enrollment></plan></enrollment>{enrolled(3)}</feed>",
+        "benefits/cut_inside.xml": f"<feed>{enrolled(1, 2)}"[:-5],
+        "benefits/cut_between.xml": f"<feed>{enrolled(1, 2)}",
+        "benefits/entity.xml": f"<!DOCTYPE feed [<!ENTITY two '2'>]><feed>{enrolled(1, '&two;', 3)}</feed>",
+        "benefits/deep.xml": f"<feed><archive>{enrolled(1)}</archive></feed>",
+    }
+    fault = "malformed_page"
+    assert outcomes(spark, written(tmp_path, contents)) == {
+        "cells.csv": ["1", fault, fault, "4"],
+        "unclosed.csv": ["1", fault],
+        "latin.csv": [fault, "2"],
+        "strays.jsonl": ["1", *[fault] * len(strays), "2"],
+        "latin.jsonl": [fault],
+        "broken.xml": ["1", fault],
+        "cut_inside.xml": ["1", fault],
+        "cut_between.xml": ["1", "2"],
+        "entity.xml": ["1", fault, "3"],
+        "deep.xml": ["1"],
     }
-    for name, (prolog, root, between) in feeds.items():
-        records = between.join(f"<enrollment><employee_id>{number}</employee_id></enrollment>" for number in range(100))
-        (tmp_path / name).write_text(f"{prolog}<{root}>{records}</{root}>")
-
-    n_parts, paths = {}, {"benefits": str(tmp_path)}
-    monkeypatch.setattr(bulk, "_rejoined", rejoin)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        in_parts = entries(bulk.read_exports(spark, paths, chunk_bytes=60))
-
-    assert in_parts == entries(Deliveries.parse(list_files(spark, paths)).stored())
-    assert {entry.file_path.rpartition("/")[2] for entry in in_parts if entry.failure} == {"undeclared.xml"}
-    assert min(n_parts[name] for name in feeds) > 30, n_parts
+
+
+def test_a_line_break_that_was_ruled_out_is_noticed(spark, tmp_path):
+    paths = written(tmp_path, {"gt_hris/a.csv": 'employee_id,role,hire_date\n1,"two\nlines",a\n2,b,c'})
+    assert outcomes(spark, paths, quoted_line_breaks=False) == {"a.csv": ["malformed_page", "malformed_page", "2"]}
+
+
+def test_a_plain_value_in_place_of_an_object_costs_no_other_line_its_standard_fields(spark, tmp_path):
+    lines = ['{"name": {"first": "Ann"}, "desk": {"floor": 2}}', '{"name": "Bo"}', '{"desk": "none"}']
+    deliveries = bulk.read_exports(spark, written(tmp_path, {"ac_hris/a.jsonl": "\n".join(lines)}))
+    records = deliveries.records("ac_hris").orderBy("record_no").select("first_name", "extra_fields")
+    assert list(map(tuple, records.collect())) == [("Ann", {"desk": '{"floor":2}'}), (None, {"desk": "none"})]
+    assert [letter.detail for letter in deliveries.dead_letters().collect()] == [lines[1]]
+
+
+def test_lines_are_read_by_many_tasks_without_a_shuffle_or_python(spark, tmp_path):
+    paths = written(tmp_path, {"ac_hris/a.jsonl": '{"employee_id": 1}\n' * 999, "gt_hris/a": "hire_date\n" * 999})
+    with session_settings(spark, SMALL_SPLITS):
+        *_, from_json = bulk.json_lines_entries(spark, paths["ac_hris"])
+        *_, from_csv = bulk.csv_entries(spark, paths["gt_hris"], quoted_line_breaks=False)
+        for records in (from_json, from_csv):
+            assert not re.search("Exchange|Python|Arrow", executed_plan(records))
+            assert records.selectExpr("spark_partition_id()").distinct().count() > 10
+
+
+def large_sheet(rows: int, ending: str = "") -> bytes:
+    """Each row has an id of its own among the shared strings."""
+    header = '<row><c t="s"><v>0</v></c><c t="inlineStr"><is><t>base_salary</t></is></c></row>'
+    lines = (f'<row><c t="s"><v>{number}</v></c><c><v>{number * 7}</v></c></row>' for number in range(1, rows + 1))
+    ids = (f"<si><t>{number or 'employee_id'}</t></si>" for number in range(rows + 1))
+    return workbook(header + "".join(lines) + ending, "".join(ids))
+
+
+def as_delivered(content: bytes) -> list[pa.RecordBatch]:
+    return [pa.record_batch({"file_id": [1], "source_system": ["payroll"], "file_path": ["a"], "content": [content]})]
+
+
+def test_a_fault_at_the_end_of_a_large_sheet_still_sets_all_of_it_aside():
+    sound, faulty = (list(decode_batches(as_delivered(large_sheet(29_999, end)))) for end in ("", "<row>"))
+    assert pa.Table.from_batches(sound)["record_no"].to_pylist() == list(range(30_000))
+    assert pa.Table.from_batches(faulty)["failure"].to_pylist() == ["malformed_file"]
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads a process's peak memory from /proc")
+def test_a_sheet_of_a_million_rows_is_decoded_in_under_a_hundred_megabytes(tmp_path):
+    (tmp_path / "sheet").write_bytes(large_sheet(1_000_000))
+    worker = f"""
+import re
+from pathlib import Path
+from tests.test_bulk import as_delivered, decode_batches
+
+def peak(): return int(re.search(r"VmHWM:\\s*(\\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+files = as_delivered(Path({str(tmp_path / "sheet")!r}).read_bytes())
+before = peak()
+print(sum(map(len, decode_batches(files))), peak() - before)
+"""
+    printed = subprocess.check_output([sys.executable, "-c", worker], cwd=Path(__file__).parents[1], text=True)
+    entries, megabytes = map(int, printed.split())
+    assert entries == 1_000_001 and megabytes < 100, printed

@@ -10,7 +10,7 @@ import pytest
 
 from staffweave.jobs import backfills, ingest
 from staffweave.sources.align import align, delivered_names
-from staffweave.sources.decoders import decode_csv, decode_json, decode_workbook, decode_xml
+from staffweave.sources.decoders import decode_csv, decode_json, decode_xml, workbook_rows
 from staffweave.sources.deliveries import Deliveries
 from staffweave.sources.folders import list_files
 from staffweave.sources.tables import Tables
@@ -63,6 +63,10 @@ def files_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("files"), source_files=rows)
 
 
+def decode_workbook(content: bytes) -> list[tuple]:
+    return list(workbook_rows(content))
+
+
 @pytest.mark.parametrize(
     ("decode", "content"),
     [
