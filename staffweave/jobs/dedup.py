@@ -37,7 +37,7 @@ def dedup_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """First pass: one usable row per id, with merged provenance. All rows of duplicated ids are written as CSV."""
     exports = Exports(spark, data_dir)
     folder = output_folder(spark, out_dir, "dedup-by-id")
-    staged = exports.stored(folder / "processed")
+    staged = exports.stored(folder, bucket_pay=True)
     write_rejects(rejects.duplicate_id_rows(staged, exports.rules), folder)
     return golden.id_survivors(staged, exports.rules).select(*_SURVIVOR)
 
@@ -69,7 +69,7 @@ def reject_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write every rejected or duplicated row with all its columns, as one CSV output per reason."""
     exports = Exports(spark, data_dir)
     folder = output_folder(spark, out_dir, "rejects")
-    staged = exports.stored(folder / "processed")
+    staged = exports.stored(folder, bucket_pay=True)
     by_id = materialize(golden.id_survivors(staged, exports.rules))
     rows = materialize(rejects.rejected_rows(staged, by_id, exports.rules))
     write_rejects(rows, folder)
@@ -79,7 +79,7 @@ def reject_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def ghost_payroll_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the compliance file of people who are paid but have no usable personnel record."""
     exports = Exports(spark, data_dir)
-    ghosts = materialize(rejects.ghost_report(exports.employees(), exports.payroll(), exports.rules))
+    ghosts = materialize(rejects.ghost_report(exports.staged(), exports.rules))
     output_folder(spark, out_dir, "ghosts").write_csv(GHOSTS, ghosts)
     return ghosts
 
@@ -87,7 +87,7 @@ def ghost_payroll_report(spark: SparkSession, data_dir: str, out_dir: str | None
 def ghost_cost_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split ghost payroll and its yearly cost into true orphans and people whom cleaning dropped."""
     exports = Exports(spark, data_dir)
-    return rejects.ghost_costs(exports.employees(), exports.payroll(), exports.rules)
+    return rejects.ghost_costs(exports.staged(), exports.rules)
 
 
 def dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

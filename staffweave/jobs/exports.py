@@ -1,19 +1,24 @@
 """The steps that most jobs start with."""
 
+from collections.abc import Callable, Iterable
 from functools import cached_property
+from typing import Any
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 
+from staffweave.manifest import run_key
 from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL, REVIEW_POINTERS
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans import golden, pay, staging
 from staffweave.plans.changes import clean_changes
-from staffweave.plans.integration import Inputs, stage_sources
+from staffweave.plans.comparisons import restated
+from staffweave.plans.integration import Inputs, RunFolders, stage_sources
 from staffweave.rules import Rules
+from staffweave.session import concurrently
 from staffweave.settings import rules_from
 from staffweave.sources.align import align
-from staffweave.sources.tables import Tables
+from staffweave.sources.tables import LATER, Tables
 from staffweave.storage import Folder
 
 RULES_FILE = "rules.yaml"
@@ -88,9 +93,13 @@ class Exports:
     def staged(self) -> staging.Staged:
         return staging.Staged(self.employees(), self.payroll(), self.benefits())
 
-    def stored(self, folder: Folder) -> staging.Staged:
-        """Like `staged`, but written out, for jobs that read the cleaned sources several times."""
-        return stage_sources(self.all_aligned(), self.taxonomy, folder, self.rules)
+    def stored(self, root: Folder, bucket_pay: bool = False) -> staging.Staged:
+        """Like `staged`, but written out under `root`, for jobs that read the cleaned sources several times."""
+        return stage_sources(self.all_aligned(), self.taxonomy, RunFolders.under(root), self.rules, bucket_pay)
+
+    def run_key(self, tables: Iterable[str]) -> str:
+        """The key of a run that reads these tables."""
+        return run_key(self.tables.spark, map(self.tables.path, (*tables, "department_aliases")), self.rules)
 
     def roster(self, source: str | None = None) -> DataFrame:
         return golden.roster(self.employees(source))
@@ -106,3 +115,14 @@ class Exports:
 
     def current_pay(self) -> DataFrame:
         return pay.pay_in_force(self.dated_pay(), self.rules)
+
+
+def in_both_runs(data_dir: str, root: Folder, run: Callable[[staging.Staged, RunFolders, Rules], Any]) -> list[Any]:
+    """Stage the sources as of the first export and as restated by the later one, and `run` on both side by side."""
+    first, later = Exports(root.spark, data_dir), Exports(root.spark, data_dir, LATER)
+    before, after = concurrently(root.spark, lambda: first.stored(root / "first"), lambda: later.stored(root / "later"))
+    return concurrently(
+        root.spark,
+        lambda: run(before, RunFolders.under(root / "first"), first.rules),
+        lambda: run(restated(before, after), RunFolders.under(root / "later"), first.rules),
+    )

@@ -5,10 +5,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffweave.jobs.exports import Exports, output_folder
+from staffweave.jobs.exports import Exports, in_both_runs, output_folder
 from staffweave.model import COLUMN_TYPES, GOLDEN_COLUMNS
 from staffweave.operators.checks import QualityGateError
-from staffweave.plans.comparisons import golden_changes, restated
+from staffweave.plans.comparisons import golden_changes
 from staffweave.plans.golden import extra_fields, id_survivors
 from staffweave.plans.integration import (
     Inputs,
@@ -25,7 +25,6 @@ from staffweave.rules import OPEN_GATE, Rules
 from staffweave.session import concurrently
 from staffweave.sinks.golden import publish_golden
 from staffweave.sinks.review import write_rejects
-from staffweave.sources.tables import LATER
 from staffweave.streaming.intake import FileIntake
 from staffweave.streaming.queries import backfill
 
@@ -49,9 +48,8 @@ def integrate_source_files(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def golden_employees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage one cleaned, deduplicated record per employee, with pay, benefits and provenance. No gate applies."""
-    exports = Exports(spark, data_dir)
-    folders = RunFolders.under(output_folder(spark, out_dir, "golden"))
-    return _golden(exports.stored(folders.processed), folders, exports.rules)
+    exports, root = Exports(spark, data_dir), output_folder(spark, out_dir, "golden")
+    return _golden(exports.stored(root), RunFolders.under(root), exports.rules)
 
 
 def integration_run_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,25 +86,18 @@ def golden_extra_fields(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def golden_changes_between_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the golden table of both quarterly exports, and list who was added, removed or changed in which field."""
-    first, later = Exports(spark, data_dir), Exports(spark, data_dir, LATER)
-    root = output_folder(spark, out_dir, "two-runs")
-    folders = RunFolders.under(root / "first"), RunFolders.under(root / "later")
-    before, after = concurrently(
-        spark, lambda: first.stored(folders[0].processed), lambda: later.stored(folders[1].processed)
-    )
 
-    def published(staged: Staged, run: RunFolders) -> DataFrame:
-        return publish_golden(_golden(staged, run, first.rules), run.output)[0]
+    def published(staged: Staged, folders: RunFolders, rules: Rules) -> DataFrame:
+        return publish_golden(_golden(staged, folders, rules), folders.output)[0]
 
-    runs = lambda: published(before, folders[0]), lambda: published(restated(before, after), folders[1])
-    return golden_changes(*concurrently(spark, *runs))
+    return golden_changes(*in_both_runs(data_dir, output_folder(spark, out_dir, "two-runs"), published))
 
 
 def _golden(staged: Staged, folders: RunFolders, rules: Rules) -> DataFrame:
     by_id, pairs, _ = concurrently(
         folders.processed.spark,
         lambda: id_survivors(staged, rules),
-        lambda: stage_review_pairs(staged, folders.processed, rules),
+        lambda: stage_review_pairs(staged, folders, rules),
         lambda: write_rejects(incomplete_rows(staged.employees), folders.rejected),
     )
-    return stage_golden(by_id, pairs, folders.processed)
+    return stage_golden(by_id, pairs, folders)

@@ -1,22 +1,27 @@
-"""Rehearsals in scratch folders, which show how a run on the real tables would end and that it can be restarted."""
+"""Rehearsals in scratch folders, which show how a run on the real tables ends, restarts and is published."""
 
+import uuid
+from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffweave import runner
-from staffweave.jobs.exports import TABLE_OF_SOURCE, Exports
+from staffweave.jobs.exports import TABLE_OF_SOURCE, Exports, in_both_runs
 from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL
 from staffweave.operators.checks import failed_checks
 from staffweave.operators.rows import stacked
-from staffweave.plans.integration import EMPLOYEES, RunFolders, integrate, prepare
-from staffweave.rules import OPEN_GATE
+from staffweave.plans.golden import id_survivors
+from staffweave.plans.integration import EMPLOYEES, RunFolders, integrate, prepare, stage_golden, stage_review_pairs
+from staffweave.plans.staging import Staged
+from staffweave.rules import OPEN_GATE, Rules
 from staffweave.session import concurrently
-from staffweave.sinks.golden import FLAT, PARTITIONED, read_golden
+from staffweave.settings import ZONES
+from staffweave.sinks.golden import FLAT, PARTITIONED, GoldenTable, read_golden
 from staffweave.sinks.quality import QUALITY_REPORT
 from staffweave.sinks.review import DEAD_LETTERS, GHOSTS, REJECTS, REVIEW_PAIRS
-from staffweave.storage import Folder
+from staffweave.storage import Folder, materialize
 
 
 def integration_exit_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +39,7 @@ def integration_exit_status(spark: SparkSession, data_dir: str) -> DataFrame:
             "quality_gate": {"max_failed_checks": max_failed_checks},
             "inputs": {"format": "parquet", **inputs, **other_inputs},
             "departments": exports.tables.path("department_aliases"),
-            "paths": {zone: folder.path for zone, folder in vars(folders).items()},
+            "paths": {zone: getattr(folders, zone).path for zone in ZONES},
         }
         return _ending(name, runner.run(spark, settings), folders)
 
@@ -49,11 +54,11 @@ def integration_exit_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integration_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a restart: stop before publication, run again on the same folders, and count each output's rows."""
+    """Rehearse a restart: stop before publication, resume on the same folders, and count each output's rows."""
     exports, folders = Exports(spark, data_dir), RunFolders.under(Folder.scratch(spark, "rehearsal"))
-    run = exports.inputs(), exports.taxonomy, folders, replace(exports.rules, max_failed_checks=OPEN_GATE)
-    prepare(*run)
-    integrate(*run)
+    rules, key = replace(exports.rules, max_failed_checks=OPEN_GATE), exports.run_key(TABLE_OF_SOURCE.values())
+    for attempt in (prepare, integrate):
+        attempt(exports.inputs(), exports.taxonomy, folders.resuming(key), rules)
     return _row_counts(
         staged_employees=_rows(folders.processed, GT_HRIS).union(_rows(folders.processed, AC_HRIS)),
         staged_payroll=_rows(folders.processed, PAYROLL),
@@ -68,6 +73,54 @@ def integration_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serve_golden_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse publishing two runs, the second failing once, and sum up what readers of the views see each time."""
+
+    def golden(staged: Staged, folders: RunFolders, rules: Rules) -> DataFrame:
+        return stage_golden(id_survivors(staged, rules), stage_review_pairs(staged, folders, rules), folders)
+
+    root, view = Folder.scratch(spark, "rehearsal"), f"rehearsal_{uuid.uuid4().hex}"
+    first, later = in_both_runs(data_dir, root, golden)
+    table = GoldenTable(root / "output", view)
+    attempts = (table, first), (_FailingHalfway(root / "output", view), later), (table, later)
+    seen = []
+    try:
+        for attempt, (publisher, employees) in enumerate(attempts, 1):
+            with suppress(_RehearsedFailure):
+                publisher.publish(employees)
+            seen.append(materialize(_as_seen(spark, attempt, partitioned=view, flat=table.views[FLAT])))
+    finally:
+        for name in (*table.views.values(), table.pointer_view):
+            spark.sql(f"DROP VIEW IF EXISTS {name}")
+    return stacked(seen)
+
+
+class _RehearsedFailure(OSError):
+    """A failure that a rehearsal causes on purpose."""
+
+
+class _FailingHalfway(GoldenTable):
+    """A publisher that writes the partitioned layout in full, but not the flat one."""
+
+    def write_layout(self, frame: DataFrame, version: Folder, layout: str) -> None:
+        if layout == FLAT:
+            raise _RehearsedFailure
+        super().write_layout(frame, version, layout)
+
+
+def _as_seen(spark: SparkSession, attempt: int, **views: str) -> DataFrame:
+    """What a reader finds who knows only the name of each layout."""
+    rows = stacked(
+        spark.table(view).withColumns({"attempt": F.lit(attempt), "layout": F.lit(layout)})
+        for layout, view in views.items()
+    )
+    return rows.groupBy("attempt", "layout", "company_origin", "department").agg(
+        F.count("*").alias("employees"),
+        F.count("salary_usd_annual").alias("with_salary"),
+        F.sum("salary_usd_annual").alias("salary_usd_total"),
+    )
+
+
 def _ending(name: str, exit_code: runner.ExitCode, folders: RunFolders) -> DataFrame:
     was_checked = (folders.processed / QUALITY_REPORT).exists()
     failed = len(failed_checks(folders.processed.read_table(QUALITY_REPORT))) if was_checked else None
@@ -92,7 +145,7 @@ def _rows(folder: Folder, name: str, csv: bool = False) -> DataFrame:
 
 
 def _published_rows(output: Folder, layout: str) -> DataFrame:
-    return (read_golden(output, layout) if (output / layout).exists() else output.spark.range(0)).select()
+    return (output.spark.range(0) if GoldenTable(output).is_empty() else read_golden(output, layout)).select()
 
 
 def _row_counts(**outputs: DataFrame) -> DataFrame:

@@ -78,6 +78,19 @@ def salted_lookup(
     return lookup(dealt, copied, [key, "_salt"], how).drop("_salt")
 
 
+def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, *, hot: HotKeys) -> DataFrame:
+    """A left `lookup` that does not move `table`, which is bucketed by a `key` that is never null.
+
+    Only the rows of cold keys go to their bucket. Those of `hot` keys stay where they are, and the one row of `table`
+    for each of these keys is broadcast to them. With hot keys `rows` is read twice, so pass stored ones.
+    """
+    if not hot:
+        return rows.join(table, key, "left")
+    is_hot = F.col(key).isin(list(hot))
+    spread = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, "left")
+    return rows.where(~is_hot).join(table, key, "left").union(spread)
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

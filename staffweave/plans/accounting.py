@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffweave.functions.ids import company_of_source, id_order, namespaced_id
+from staffweave.functions.ids import company_of_source, id_key, id_order, namespaced_id
 from staffweave.functions.text import email_key, empty_to_null
 from staffweave.model import ACQUIRED, PARENT, PAY_FIELDS, PAYROLL, PERSON_FIELDS
 from staffweave.operators.dedup import conflicts, dedup_by_id, id_method
@@ -13,7 +13,7 @@ from staffweave.operators.pick import first_per_key
 from staffweave.operators.rows import stacked, where_present
 from staffweave.operators.skew import salted_lookup
 from staffweave.plans.golden import first_usable_records, is_usable
-from staffweave.plans.matching import same_month_matches
+from staffweave.plans.match_counts import count_same_month_matches
 from staffweave.plans.rejects import missing_field
 from staffweave.plans.staging import Staged
 from staffweave.rules import DEFAULT_RULES, Rules
@@ -31,23 +31,24 @@ def row_balance(staged: Staged, rules: Rules = DEFAULT_RULES, pairs: DataFrame |
     """Ten counts, as `metric` and `value`, that explain every row between the sources and the golden table.
 
     Unified rows are counted as records times enrollments per id, without joining them. The `pairs` for review are
-    sought unless they are given.
+    counted without listing them, unless they are given.
     """
     kind = missing_field("no_department", "no_country").otherwise("usable")
-    rows = (
-        staged.employees.select("employee_id", kind.alias("kind"))
-        .union(staged.payroll.select("employee_id", F.lit("pay")))
-        .union(staged.benefits.select("employee_id", F.lit("enrollments")))
+    rows = staged.employees.select(id_key().alias("_id"), kind.alias("kind"))
+    kinds = ("no_department", "no_country", "usable", "enrollments")
+    per_id = (
+        rows.union(staged.benefits.select(id_key(), F.lit("enrollments")))
+        .groupBy("_id")
+        .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}") for name in kinds))
     )
-    kinds = ("no_department", "no_country", "usable", "pay", "enrollments")
-    per_id = rows.groupBy("employee_id").agg(*(F.expr(f"count_if(kind = '{name}') AS {name}") for name in kinds))
-    by_id = per_id.selectExpr(
+    per_id = per_id.join(staged.first_pay().selectExpr("_id", "true AS is_paid"), "_id", "full")
+    by_id = per_id.unionByName(staged.payroll.selectExpr("count(*) AS pay_rows"), allowMissingColumns=True).selectExpr(
         "sum((no_department + no_country + usable) * greatest(enrollments, 1)) AS unified_rows",
         "sum(no_department * greatest(enrollments, 1)) AS missing_department",
         "sum(no_country * greatest(enrollments, 1)) AS missing_country",
         "sum(usable * greatest(enrollments, 1)) - count_if(usable > 0) AS removed_by_id",
-        "sum(pay) - count_if(pay > 0) AS payroll_removed",
-        "count_if(pay > 0 AND usable = 0) AS ghosts",
+        "sum(pay_rows) - count(is_paid) AS payroll_removed",
+        "count_if(is_paid AND coalesce(usable, 0) = 0) AS ghosts",
     )
 
     holders = first_usable_records(staged.employees, rules).select(
@@ -55,17 +56,16 @@ def row_balance(staged: Staged, rules: Rules = DEFAULT_RULES, pairs: DataFrame |
     )
     if pairs is None:
         golden = materialize(first_per_key(holders, "key", id_order(), holders=F.count("*")))
-        pairs = same_month_matches(golden, rules)
+        review_pairs = count_same_month_matches(golden, rules)
     else:
-        golden = holders.groupBy("key").agg(F.count("*").alias("holders"))
+        golden, review_pairs = holders.groupBy("key").agg(F.count("*").alias("holders")), pairs.count()
     by_email = golden.selectExpr(
         "sum(holders - 1) AS removed_by_email",
         "count(*) AS golden_rows",
         "count_if(holders > 1 AND key IS NOT NULL) AS duplicate_email_keys",
+        f"{review_pairs}L AS review_pairs",
     )
-    by_name = pairs.selectExpr("count(*) AS review_pairs")
-    metrics = (part.unpivot([], part.columns, "metric", "value") for part in (by_id, by_email, by_name))
-    return stacked(metrics).fillna(0)
+    return stacked(part.unpivot([], part.columns, "metric", "value") for part in (by_id, by_email)).fillna(0)
 
 
 def lineage(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

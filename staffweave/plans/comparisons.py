@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffweave.functions.ids import id_key
 from staffweave.model import COLUMN_TYPES, PERSON_FIELDS
 from staffweave.operators.skew import salted_lookup
-from staffweave.plans.golden import id_key
 from staffweave.plans.staging import Staged
 
 

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffweave.functions.columns import reusable
-from staffweave.functions.ids import id_order
+from staffweave.functions.ids import id_key, id_order
 from staffweave.functions.names import display_name
 from staffweave.functions.text import email_key
 from staffweave.model import BENEFITS, EXTRA_FIELDS, FUZZY_NAME, PAYROLL, PERSON_FIELDS, SINGLE_SOURCE, SOURCES
 from staffweave.operators.dedup import dedup_by_email, id_method, source_rank
 from staffweave.operators.pick import first_per_key
 from staffweave.operators.rows import where_present
-from staffweave.operators.skew import TILE_ROWS, hot_keys, lookup, salted_lookup, tiled_join
-from staffweave.plans.staging import Staged, with_annual_salary
+from staffweave.operators.skew import TILE_ROWS, hot_keys, lookup, lookup_in_place, salted_lookup, tiled_join
+from staffweave.plans.staging import Staged, first_pay_rows, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
 
@@ -33,12 +33,6 @@ def usable(employees: DataFrame) -> DataFrame:
     return where_present(employees.where("country IS NOT NULL"), "department")
 
 
-@reusable
-def id_key() -> Column:
-    """The id with null as empty text: null ids match each other, and a plain key lets steps share one shuffle."""
-    return F.expr("coalesce(employee_id, '')")
-
-
 def record_order(rules: Rules = DEFAULT_RULES) -> list[Column]:
     """Which of an id's records is trusted most: the best source, then the first in its export."""
     return [source_rank(rules.source_priority), F.col("row_no")]
@@ -58,7 +52,8 @@ def unified(staged: Staged, rules: Rules = DEFAULT_RULES, records: DataFrame | N
         lambda: hot_keys(staged.employees, id_key(), TILE_ROWS),
         lambda: hot_keys(staged.benefits, id_key(), TILE_ROWS),
     )
-    paid = salted_lookup(records, _first_pay(staged.payroll, records, rules), "_id", hot=hot[0])
+    attach = salted_lookup if staged.bucketed_pay is None else lookup_in_place
+    paid = attach(records, _pay(staged.first_pay(), records, rules), "_id", hot=hot[0])
     joined = tiled_join(paid, _enrollments(staged.benefits, paid), "_id", "left", hot=hot)
     return joined.withColumn("source_systems", _provenance(F.col("plan_type").isNotNull())).drop("_id")
 
@@ -67,7 +62,7 @@ def id_survivors(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What `dedup_by_id` leaves of the usable `unified` rows, computed without building them."""
     candidates = usable(staged.employees).withColumn("_id", id_key())
     records = first_per_key(candidates, "_id", record_order(rules), _records=F.count("*"))
-    paid = records.join(_first_pay(staged.payroll, records, rules), "_id", "left")
+    paid = records.join(_pay(staged.first_pay(), records, rules), "_id", "left")
     enrollment = first_per_key(
         _enrollments(staged.benefits, paid),
         "_id",
@@ -113,13 +108,12 @@ def workforce(employees: DataFrame, payroll: DataFrame | None = None, rules: Rul
     """
     by_id = first_usable_records(employees, rules).drop("source_systems", "dedup_method")
     if payroll is not None:
-        by_id = by_id.join(_first_pay(payroll, by_id, rules), "_id", "left")
+        by_id = by_id.join(_pay(first_pay_rows(payroll), by_id, rules), "_id", "left")
     return first_per_key(by_id.withColumn("_key", email_key()), "_key", id_order()).drop("_id", "_key")
 
 
-def _first_pay(payroll: DataFrame, target: DataFrame, rules: Rules) -> DataFrame:
-    first = first_per_key(payroll.withColumn("_id", id_key()), "_id", ["row_no"])
-    return _payload(with_annual_salary(first, rules).drop("row_no", "source"), target, PAYROLL)
+def _pay(first_pay: DataFrame, target: DataFrame, rules: Rules) -> DataFrame:
+    return _payload(with_annual_salary(first_pay, rules).drop("row_no", "source"), target, PAYROLL)
 
 
 def _enrollments(benefits: DataFrame, target: DataFrame) -> DataFrame:

@@ -1,19 +1,25 @@
 """A whole integration run: stage, deduplicate, check, and publish if the quality gate allows.
 
 Every step writes its result, later steps read what was written, and each output replaces that of an earlier
-attempt. A run that stopped anywhere can therefore simply be started again on the same folders.
+attempt. A run that stopped anywhere can therefore simply be started again on the same folders. If they are `resuming`,
+it skips the steps that an attempt with the same inputs and rules has finished.
+
+Payroll, the largest source, is shuffled once: to its first row per id, which is stored in buckets by id. The survivors,
+rejects, ghosts and audits all join those buckets where they lie.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staffweave.functions.columns import named
+from staffweave.manifest import NO_MANIFEST, Manifest
 from staffweave.model import AC_HRIS, BENEFITS, GOLDEN_COLUMNS, GT_HRIS, PAYROLL, SOURCES
 from staffweave.operators.checks import enforce_gate
 from staffweave.operators.taxonomy import Taxonomy
@@ -24,19 +30,27 @@ from staffweave.plans.matching import same_month_matches
 from staffweave.plans.quality import golden_checks
 from staffweave.plans.rejects import ghost_report, rejected_rows
 from staffweave.plans.reports import write_chart_data
-from staffweave.plans.staging import Staged, clean_benefits, clean_payroll, clean_personnel, payroll_dead_letters
+from staffweave.plans.staging import (
+    Staged,
+    clean_benefits,
+    clean_payroll,
+    clean_personnel,
+    first_pay_rows,
+    payroll_dead_letters,
+)
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
-from staffweave.sinks.golden import FLAT, PARTITIONED, publish_golden
+from staffweave.sinks.golden import GoldenTable, publish_golden
 from staffweave.sinks.quality import QUALITY_REPORT, write_quality_report
-from staffweave.sinks.review import DEAD_LETTERS, GHOSTS, REVIEW_PAIRS, write_rejects
-from staffweave.sinks.versioned import VersionedTable
+from staffweave.sinks.review import DEAD_LETTERS, GHOSTS, REJECTS, REVIEW_PAIRS, write_rejects
 from staffweave.sources.align import align
 from staffweave.sources.deliveries import Deliveries, warn_of_miscounts
-from staffweave.storage import SUPERSEDED, Folder
+from staffweave.storage import SUPERSEDED, Folder, scoped_intermediates
 
 logger = logging.getLogger(__name__)
 
+FIRST_PAY = "first_pay"
+ONE_PER_ID = "one_per_id"
 EMPLOYEES = "employees"
 AUDITS = "audits"
 CHARTS = "charts"
@@ -98,25 +112,33 @@ def require_all_sources(readable: Iterable[str]) -> None:
 
 @dataclass(frozen=True)
 class RunFolders:
-    """Where a run puts its staged tables, what it set aside, and what it publishes."""
+    """Where a run puts its staged tables, what it set aside, and what it publishes, also as a `golden_view`."""
 
     processed: Folder
     rejected: Folder
     output: Folder
+    golden_view: str | None = None
+    manifest: Manifest = NO_MANIFEST
 
     @classmethod
     def under(cls, root: Folder) -> RunFolders:
         return cls(root / "processed", root / "rejected", root / "output")
 
+    def resuming(self, key: str) -> RunFolders:
+        """The same folders, in which the steps that a run with this `run_key` has finished are not done again."""
+        return replace(self, manifest=Manifest.open(self.processed, key))
+
+    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A step that writes a table among the `processed` ones."""
+        return self.manifest.table(self.processed, name, build)
+
     def superseded(self) -> list[str]:
         """The paths of all that later runs have replaced, for the job that enforces the retention period."""
         holders = (self.processed, self.rejected, self.output, self.output / AUDITS, self.output / CHARTS)
         replaced = [
             (holder / SUPERSEDED / name).path for holder in holders for name in (holder / SUPERSEDED).children()
         ]
-        return replaced + [
-            path for name in (PARTITIONED, FLAT) for path in VersionedTable(self.output / name).superseded()
-        ]
+        return replaced + GoldenTable(self.output).superseded()
 
 
 @dataclass(frozen=True)
@@ -135,31 +157,38 @@ def integrate(inputs: Inputs, taxonomy: Taxonomy, folders: RunFolders, rules: Ru
 
 def prepare(inputs: Inputs, taxonomy: Taxonomy, folders: RunFolders, rules: Rules = DEFAULT_RULES) -> Prepared:
     """Write everything that does not wait for the gate: dead letters, staged tables, rejects, ghosts and audits."""
-    spark, audits = folders.processed.spark, folders.output / AUDITS
+    spark, manifest, audits = folders.processed.spark, folders.manifest, folders.output / AUDITS
 
     def deduplicate() -> Prepared:
         logger.info("Staging the sources")
-        staged = stage_sources(inputs.aligned, taxonomy, folders.processed, rules)
+        staged = stage_sources(inputs.aligned, taxonomy, folders, rules, bucket_pay=True)
+
+        def write_ghosts() -> None:
+            folders.output.write_csv(GHOSTS, ghost_report(staged, rules))
+
+        def write_rejected_rows() -> None:
+            write_rejects(rejected_rows(staged, by_id, rules), folders.rejected)
+
         logger.info("Deduplicating")
         by_id, pairs, _ = concurrently(
             spark,
-            lambda: folders.processed.write_table("one_per_id", id_survivors(staged, rules)),
-            lambda: stage_review_pairs(staged, folders.processed, rules),
-            lambda: folders.output.write_csv(GHOSTS, ghost_report(staged.employees, staged.payroll, rules)),
+            lambda: folders.stage(ONE_PER_ID, lambda: id_survivors(staged, rules)),
+            lambda: stage_review_pairs(staged, folders, rules),
+            lambda: manifest.once(folders.output / GHOSTS, write_ghosts),
         )
         employees, *_ = concurrently(
             spark,
-            lambda: stage_golden(by_id, pairs, folders.processed),
-            lambda: write_rejects(rejected_rows(staged, by_id, rules), folders.rejected),
-            lambda: audits.write_table("dedup", row_balance(staged, rules, pairs)),
+            lambda: stage_golden(by_id, pairs, folders),
+            lambda: manifest.once(folders.rejected / REJECTS, write_rejected_rows),
+            lambda: manifest.table(audits, "dedup", lambda: row_balance(staged, rules, pairs)),
         )
         return Prepared(staged, employees, pairs)
 
     def audit_cleaning() -> None:
         folders.rejected.write_csv(DEAD_LETTERS, inputs.dead_letters)
         personnel = inputs.aligned[GT_HRIS].unionByName(inputs.aligned[AC_HRIS], allowMissingColumns=True)
-        audits.write_table("unmapped", unmapped_values(personnel, taxonomy))
-        audits.write_table("conversion", conversions(inputs.readings, rules))
+        manifest.table(audits, "unmapped", lambda: unmapped_values(personnel, taxonomy))
+        manifest.table(audits, "conversion", lambda: conversions(inputs.readings, rules))
 
     prepared, _ = concurrently(spark, deduplicate, audit_cleaning)
     return prepared
@@ -170,15 +199,16 @@ def read_audits(folders: RunFolders) -> DataFrame:
     return in_one_list(*map((folders.output / AUDITS).read_table, ("unmapped", "conversion", "dedup")))
 
 
+@scoped_intermediates()
 def publish(prepared: Prepared, folders: RunFolders, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Check the prepared employees, publish them and return the published table.
 
     If too many checks fail, `QualityGateError` is raised and an earlier publication stays as it is. The quality
-    report is written either way, because it is what explains a closed gate.
+    report is written either way, because it is what explains a closed gate. A restart never skips the gate.
     """
     employees, output = prepared.employees, folders.output
     logger.info("Checking quality")
-    report = folders.processed.write_table(QUALITY_REPORT, golden_checks(employees, rules).report())
+    report = folders.stage(QUALITY_REPORT, golden_checks(employees, rules).report)
     _, tolerated = concurrently(
         output.spark,
         lambda: write_quality_report(report, output),
@@ -196,7 +226,7 @@ def publish(prepared: Prepared, folders: RunFolders, rules: Rules = DEFAULT_RULE
     logger.info("Publishing")
     (published, _), *_ = concurrently(
         output.spark,
-        lambda: publish_golden(employees, output),
+        lambda: publish_golden(employees, output, folders.golden_view),
         lambda: output.write_csv(REVIEW_PAIRS, prepared.review_pairs),
         write_charts,
     )
@@ -204,45 +234,64 @@ def publish(prepared: Prepared, folders: RunFolders, rules: Rules = DEFAULT_RULE
 
 
 def stage_sources(
-    aligned: Mapping[str, DataFrame], taxonomy: Taxonomy, processed: Folder, rules: Rules = DEFAULT_RULES
+    aligned: Mapping[str, DataFrame],
+    taxonomy: Taxonomy,
+    folders: RunFolders,
+    rules: Rules = DEFAULT_RULES,
+    bucket_pay: bool = False,
 ) -> Staged:
-    """Clean the four sources and write each as a Parquet table named after it."""
-    return Staged(
-        *concurrently(
-            processed.spark,
-            lambda: stage_personnel(aligned, taxonomy, processed, rules),
-            lambda: processed.write_table(PAYROLL, clean_payroll(aligned[PAYROLL], rules)),
-            lambda: processed.write_table(BENEFITS, clean_benefits(aligned[BENEFITS], rules)),
-        )
+    """Clean the four sources and write each as a Parquet table named after it.
+
+    `bucket_pay` also stores each id's first payroll row, which pays off once two outputs read it.
+    """
+
+    def stage_payroll() -> tuple[DataFrame, DataFrame | None]:
+        rows = folders.stage(PAYROLL, lambda: clean_payroll(aligned[PAYROLL], rules))
+        if not bucket_pay:
+            return rows, None
+        return rows, folders.manifest.bucketed_table(folders.processed, FIRST_PAY, lambda: first_pay_rows(rows), "_id")
+
+    employees, (payroll, first_pay), benefits = concurrently(
+        folders.processed.spark,
+        lambda: stage_personnel(aligned, taxonomy, folders.processed, rules, folders.manifest),
+        stage_payroll,
+        lambda: folders.stage(BENEFITS, lambda: clean_benefits(aligned[BENEFITS], rules)),
     )
+    return Staged(employees, payroll, benefits, first_pay)
 
 
 def stage_personnel(
-    aligned: Mapping[str, DataFrame], taxonomy: Taxonomy, processed: Folder, rules: Rules = DEFAULT_RULES
+    aligned: Mapping[str, DataFrame],
+    taxonomy: Taxonomy,
+    processed: Folder,
+    rules: Rules = DEFAULT_RULES,
+    manifest: Manifest = NO_MANIFEST,
 ) -> DataFrame:
     """Write each company's cleaned records, report implausible hire dates, and return both companies stacked."""
 
-    def stage(source: str) -> DataFrame:
+    def write(source: str) -> dict:
         seen = Observation()
         cleaned = clean_personnel(aligned[source], taxonomy, rules)
-        counted = cleaned.observe(seen, F.count_if("implausible_hire_date").alias("dates"))
-        stored = processed.write_table(source, counted)
-        implausible = seen.get["dates"]
-        level = logging.WARNING if implausible else logging.INFO
-        logger.log(level, "%s has %d hire dates before 1970 or in the future", source, implausible)
-        return stored
+        processed.write_table(source, cleaned.observe(seen, F.count_if("implausible_hire_date").alias("dates")))
+        return {"schema": cleaned.schema.jsonValue(), "implausible": seen.get["dates"]}
+
+    def stage(source: str) -> DataFrame:
+        notes = manifest.once(processed / source, lambda: write(source))
+        level = logging.WARNING if notes["implausible"] else logging.INFO
+        logger.log(level, "%s has %d hire dates before 1970 or in the future", source, notes["implausible"])
+        return processed.read_table(source, StructType.fromJson(notes["schema"]))
 
     parent, acquired = concurrently(processed.spark, lambda: stage(GT_HRIS), lambda: stage(AC_HRIS))
     return parent.unionByName(acquired, allowMissingColumns=True)
 
 
-def stage_review_pairs(staged: Staged, processed: Folder, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stage_review_pairs(staged: Staged, folders: RunFolders, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write the look-alikes among the golden employees. Only a few personnel columns are read for this."""
-    return processed.write_table(REVIEW_PAIRS, same_month_matches(workforce(staged.employees, rules=rules), rules))
+    return folders.stage(REVIEW_PAIRS, lambda: same_month_matches(workforce(staged.employees, rules=rules), rules))
 
 
-def stage_golden(by_id: DataFrame, pairs: DataFrame, processed: Folder) -> DataFrame:
+def stage_golden(by_id: DataFrame, pairs: DataFrame, folders: RunFolders) -> DataFrame:
     """From the `id_survivors` and the pairs for review, write the golden employees."""
     survivors = email_survivors(by_id.drop("row_no", "benefit_row_no"))
     extras = [named(name) for name in survivors.columns if name not in GOLDEN_COLUMNS]
-    return processed.write_table(EMPLOYEES, tag_look_alikes(survivors, pairs).select(*GOLDEN_COLUMNS, *extras))
+    return folders.stage(EMPLOYEES, lambda: tag_look_alikes(survivors, pairs).select(*GOLDEN_COLUMNS, *extras))

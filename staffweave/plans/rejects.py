@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffweave.functions.ids import id_key
 from staffweave.functions.names import display_name
 from staffweave.functions.text import email_key
 from staffweave.operators.dedup import duplicated
-from staffweave.operators.pick import first_per_key
-from staffweave.operators.skew import salted_lookup
-from staffweave.plans.golden import id_key, is_usable, record_order, unified, usable
+from staffweave.operators.skew import lookup, salted_lookup
+from staffweave.plans.golden import first_usable_records, is_usable, record_order, unified, usable
 from staffweave.plans.staging import Staged, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
+from staffweave.storage import materialize
 
 # Values of flag_reason and ghost_flag_reason.
 MISSING_ID = "Missing employee_id"
@@ -47,9 +48,20 @@ def rejected_rows(staged: Staged, by_id: DataFrame, rules: Rules = DEFAULT_RULES
     return unified(staged, rules, _flagged_records(staged)).unionByName(duplicate_email_rows(by_id))
 
 
-def ghost_report(employees: DataFrame, payroll: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def reject_counts(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `row_count` of `rejected_rows` per `flag_reason` and `employee_id`, without building those rows."""
+    records = _flagged_records(staged).groupBy("flag_reason", "employee_id").agg(F.count("*").alias("records"))
+    enrollments = staged.benefits.groupBy("employee_id").agg(F.count("*").alias("enrollments"))
+    flagged = lookup(records, enrollments, "employee_id")
+    addresses = materialize(first_usable_records(staged.employees, rules).select("employee_id", "email"))
+    return flagged.selectExpr("flag_reason", "employee_id", "records * coalesce(enrollments, 1) AS row_count").union(
+        duplicate_email_rows(addresses).selectExpr("flag_reason", "employee_id", "1L")
+    )
+
+
+def ghost_report(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ids that are paid but have no usable personnel record, named after a rejected record if there is one."""
-    return _ghosts(employees, payroll, display_name(), rules).select(
+    return _ghosts(staged, display_name(), rules).select(
         F.col("employee_id").alias("payroll_employee_id"),
         F.coalesce("_about", F.lit("")).alias("name"),
         "salary_usd_annual",
@@ -57,9 +69,9 @@ def ghost_report(employees: DataFrame, payroll: DataFrame, rules: Rules = DEFAUL
     )
 
 
-def ghost_costs(employees: DataFrame, payroll: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def ghost_costs(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ghosts and their yearly pay, split into true orphans and people whom cleaning dropped."""
-    ghosts = _ghosts(employees, payroll, missing_field("missing_department", "missing_country"), rules)
+    ghosts = _ghosts(staged, missing_field("missing_department", "missing_country"), rules)
     return ghosts.groupBy(F.coalesce("_about", F.lit("no_record")).alias("cause")).agg(
         F.count("*").alias("ghosts"),
         F.count("salary_usd_annual").alias("with_salary"),
@@ -82,10 +94,9 @@ def _flagged_records(staged: Staged) -> DataFrame:
     return flagged.where("flag_reason IS NOT NULL").drop("_repeated")
 
 
-def _ghosts(employees: DataFrame, payroll: DataFrame, about: Column, rules: Rules) -> DataFrame:
+def _ghosts(staged: Staged, about: Column, rules: Rules) -> DataFrame:
     """The first payroll row of each id without a usable record, and as `_about` a value of the id's first record."""
     # All records of a ghost are unusable, so the value of any other record need not be shuffled.
     first_about = F.min_by(F.when(~is_usable(), about), F.struct(*record_order(rules))).alias("_about")
-    people = employees.groupBy(id_key().alias("_id")).agg(F.bool_or(is_usable()).alias("_usable"), first_about)
-    first_pay = first_per_key(payroll.withColumn("_id", id_key()), "_id", ["row_no"])
-    return with_annual_salary(first_pay.join(people, "_id", "left").where("_usable IS NOT TRUE"), rules)
+    people = staged.employees.groupBy(id_key().alias("_id")).agg(F.bool_or(is_usable()).alias("_usable"), first_about)
+    return with_annual_salary(staged.first_pay().join(people, "_id", "left").where("_usable IS NOT TRUE"), rules)

@@ -1,4 +1,4 @@
-"""Clean each aligned source on its own. No step here looks at more than one row, so all of it works on streams."""
+"""Clean each aligned source on its own. Cleaning looks at one row at a time, so all of it works on streams."""
 
 from dataclasses import dataclass
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from staffweave.functions.codes import standard_employment_type
 from staffweave.functions.dates import is_implausible, parse_timestamp
-from staffweave.functions.ids import company_of_source, namespaced_id
+from staffweave.functions.ids import company_of_source, id_key, namespaced_id
 from staffweave.functions.money import annual_usd, parse_amount, parse_number
 from staffweave.functions.names import standard_name
 from staffweave.model import COLUMN_TYPES, DATE_COLUMNS, NUMBER_COLUMNS, PARENT, SINGLE_SOURCE
+from staffweave.operators.pick import first_per_key
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.sources.deliveries import MISSING_EMPLOYEE_ID
@@ -18,11 +19,23 @@ from staffweave.sources.deliveries import MISSING_EMPLOYEE_ID
 
 @dataclass(frozen=True)
 class Staged:
-    """The cleaned sources: the personnel records of both companies, payroll and benefits."""
+    """The cleaned sources: the personnel records of both companies, payroll and benefits.
+
+    `bucketed_pay` holds the `first_pay_rows` in buckets by id, if they were stored for several outputs to share.
+    """
 
     employees: DataFrame
     payroll: DataFrame
     benefits: DataFrame
+    bucketed_pay: DataFrame | None = None
+
+    def first_pay(self) -> DataFrame:
+        return first_pay_rows(self.payroll) if self.bucketed_pay is None else self.bucketed_pay
+
+
+def first_pay_rows(payroll: DataFrame) -> DataFrame:
+    """The first cleaned payroll row of each id, with its `id_key` as `_id`. No other row reaches any output."""
+    return first_per_key(payroll.withColumn("_id", id_key()), "_id", ["row_no"])
 
 
 def with_types(aligned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,19 +5,23 @@ from collections.abc import Mapping
 from enum import IntEnum
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from staffweave.manifest import run_key
 from staffweave.operators.checks import QualityGateError
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans.integration import Inputs, MissingInputError, RunFolders, integrate
-from staffweave.settings import Settings
+from staffweave.settings import ZONES, Settings
 from staffweave.sources.bulk import read_exports
+from staffweave.sources.deliveries import Deliveries
 from staffweave.sources.folders import list_files
 from staffweave.sources.tables import SCHEMAS
-from staffweave.storage import Folder
+from staffweave.storage import Folder, scoped_intermediates
 
 logger = logging.getLogger(__name__)
 
+DELIVERIES = "deliveries"
+
 
 class ExitCode(IntEnum):
     SUCCESS = 0
@@ -41,21 +45,32 @@ def run(spark: SparkSession, settings: Mapping[str, Any] | str) -> ExitCode:
 
 
 def run_folders(spark: SparkSession, settings: Settings) -> RunFolders:
-    return RunFolders(*(Folder(spark, path) for path in (settings.processed, settings.rejected, settings.output)))
+    return RunFolders(*(Folder(spark, getattr(settings, zone)) for zone in ZONES), settings.golden_view)
 
 
+@scoped_intermediates()
 def _run(spark: SparkSession, settings: Settings) -> None:
-    if absent := [path for path in settings.inputs.values() if not Folder(spark, path).exists()]:
+    paths = list(settings.inputs.values())
+    if absent := [path for path in paths if not Folder(spark, path).exists()]:
         raise MissingInputError(f"Nothing was found at {', '.join(absent)}")
-    if settings.input_format == "parquet":
-        inputs = Inputs.from_tables({source: spark.read.parquet(path) for source, path in settings.inputs.items()})
-    elif settings.input_format == "bulk":
-        inputs = Inputs.from_deliveries(read_exports(spark, settings.inputs), settings.rules)
-    else:
-        inputs = Inputs.from_files(list_files(spark, settings.inputs), settings.rules)
     if isinstance(settings.departments, str):
+        paths.append(settings.departments)
         aliases = spark.read.schema(SCHEMAS["department_aliases"]).parquet(settings.departments)
     else:
         aliases = spark.createDataFrame(list(settings.departments.items()), SCHEMAS["department_aliases"])
-    published = integrate(inputs, Taxonomy(aliases), run_folders(spark, settings), settings.rules)
+    reading = settings.input_format, settings.quoted_line_breaks, settings.departments
+    folders = run_folders(spark, settings).resuming(run_key(spark, paths, settings.rules, *reading))
+    published = integrate(_inputs(spark, settings, folders), Taxonomy(aliases), folders, settings.rules)
     logger.info("Published %d employees in %s", published.count(), settings.output)
+
+
+def _inputs(spark: SparkSession, settings: Settings, folders: RunFolders) -> Inputs:
+    def decode() -> DataFrame:
+        if settings.input_format == "bulk":
+            return read_exports(spark, settings.inputs, settings.quoted_line_breaks).entries
+        return Deliveries.parse(list_files(spark, settings.inputs)).entries
+
+    if settings.input_format == "parquet":
+        return Inputs.from_tables({source: spark.read.parquet(path) for source, path in settings.inputs.items()})
+    entries = folders.manifest.table(folders.processed, DELIVERIES, decode, partition_by=["source_system"])
+    return Inputs.from_deliveries(Deliveries(entries), settings.rules)

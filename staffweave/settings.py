@@ -14,6 +14,7 @@ from staffweave.model import SOURCES
 from staffweave.rules import DEFAULT_RULES, Rules
 
 INPUT_FORMATS = ("files", "bulk", "parquet")
+ZONES = ("processed", "rejected", "output")
 
 _REQUIRED_SECTIONS = ("inputs", "paths", "departments", "quality_gate", "dedup", "exchange_rates_to_usd")
 
@@ -33,6 +34,8 @@ class Settings:
     rejected: str
     output: str
     rules: Rules
+    golden_view: str | None = None
+    quoted_line_breaks: bool = True
 
     @classmethod
     def load(cls, path: str | Path) -> Settings:
@@ -45,9 +48,17 @@ class Settings:
         input_format = sections["inputs"].get("format", "files")
         if input_format not in INPUT_FORMATS:
             raise SettingsError(f"The input format must be one of {', '.join(INPUT_FORMATS)}, not {input_format!r}")
-        paths = _required(sections["paths"], ("processed", "rejected", "output"), "The paths")
+        paths = _required(sections["paths"], ZONES, "The paths")
         rules = rules_from(given, Rules(as_of=_utc(datetime.now(UTC))))
-        return cls(inputs, input_format, sections["departments"], **paths, rules=rules)
+        return cls(
+            inputs,
+            input_format,
+            sections["departments"],
+            **paths,
+            rules=rules,
+            golden_view=given.get("golden_view"),
+            quoted_line_breaks=sections["inputs"].get("quoted_line_breaks", True),
+        )
 
 
 def rules_from(given: Mapping[str, Any], usual: Rules = DEFAULT_RULES) -> Rules:

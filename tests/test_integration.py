@@ -1,6 +1,5 @@
 """Whole runs, from files or tables to the published outputs."""
 
-import functools
 import logging
 from pathlib import Path
 
@@ -58,8 +57,7 @@ def count_by_sql(job: str, data_dir: str) -> int:
 
 
 @pytest.mark.parametrize("input_format", ["files", "bulk"])
-def test_files_give_the_same_golden_table_as_their_rows_do(spark, sound_rows, tmp_path, monkeypatch, input_format):
-    monkeypatch.setattr(runner, "read_exports", functools.partial(runner.read_exports, chunk_bytes=2000))
+def test_files_give_the_same_golden_table_as_their_rows_do(spark, sound_rows, tmp_path, input_format):
     suffix = ".jsonl" if input_format == "bulk" else ""
     writers = WRITERS | ({"ac_hris": files.json_lines_file} if input_format == "bulk" else {})
     for source, write in writers.items():
@@ -225,4 +223,5 @@ def test_command_line_lists_what_reruns_have_replaced(spark, tmp_path, capsys):
     with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
         assert cli.main(["superseded", str(tmp_path / "settings.yaml")]) == 0
     listed = capsys.readouterr().out.splitlines()
-    assert len(listed) == 3 and not any(path in file for path in listed for file in read_golden(output).inputFiles())
+    # One replaced report, and one version that holds both layouts.
+    assert len(listed) == 2 and not any(path in file for path in listed for file in read_golden(output).inputFiles())

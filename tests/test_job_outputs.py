@@ -37,7 +37,8 @@ def test_each_pass_writes_all_rows_of_its_duplicates(spark, odd_dir, folder, job
 
 def test_survivors_depend_neither_on_physical_order_nor_on_a_second_pass(spark, odd_dir, folder):
     staged = Exports(spark, odd_dir).stored(folder)
-    shuffled = Staged(*(rows.orderBy("row_no", ascending=False).repartition(7) for rows in vars(staged).values()))
+    sources = staged.employees, staged.payroll, staged.benefits
+    shuffled = Staged(*(rows.orderBy("row_no", ascending=False).repartition(7) for rows in sources))
     survivors = folder.write_table("survivors", email_survivors(id_survivors(staged)))
     assert rows_of(email_survivors(id_survivors(shuffled))) == rows_of(survivors)
     assert rows_of(dedup_by_email(survivors), *survivors.columns) == rows_of(survivors)
