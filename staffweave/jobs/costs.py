@@ -6,6 +6,7 @@ from staffweave.jobs.exports import Exports
 from staffweave.model import GT_HRIS
 from staffweave.plans import benefits, pay
 from staffweave.plans.changes import TRACKED_FIELDS, spells
+from staffweave.sources.tables import LATER
 from staffweave.storage import materialize
 
 
@@ -22,6 +23,12 @@ def pay_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def back_pay_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out what is owed or overpaid, span by span, for the accounts that the later payroll export restates."""
+    first, later = Exports(spark, data_dir), Exports(spark, data_dir, LATER)
+    return pay.back_pay(first.dated_pay(), later.dated_pay(), first.rules)
+
+
 def day_one_cost_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the first day after the merger: who joins, in which role, at what yearly cost."""
     exports = Exports(spark, data_dir)

@@ -6,9 +6,12 @@ from staffweave.jobs.exports import Exports, output_folder
 from staffweave.model import AC_HRIS, GT_HRIS
 from staffweave.plans import identities, matching
 from staffweave.plans.changes import newcomers
+from staffweave.plans.person_keys import PersonKeys
 from staffweave.plans.staging import with_namespaced_ids, with_standard_names, with_types
+from staffweave.session import concurrently
 from staffweave.sinks.review import REVIEW_PAIRS
-from staffweave.storage import materialize
+from staffweave.sources.tables import LATER
+from staffweave.storage import materialize, scoped_intermediates
 
 
 def probable_match_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,6 +63,19 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.record_clusters(with_namespaced_ids(Exports(spark, data_dir).personnel()))
 
 
+def stable_person_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a key per person for the first export, carry the keys over to the later one, and tell what each id has."""
+    keys = PersonKeys(output_folder(spark, out_dir, "person-keys") / "person_keys")
+
+    def clusters(prefix: str) -> DataFrame:
+        return identities.id_clusters(with_namespaced_ids(Exports(spark, data_dir, prefix).personnel()))
+
+    with scoped_intermediates():
+        for export in concurrently(spark, lambda: clusters(""), lambda: clusters(LATER)):
+            keys.update(export)
+    return keys.read()
+
+
 def merge_confirmed_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table from each id to the one that survives for its person, by HR's decisions."""
     exports = Exports(spark, data_dir)

@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffweave.jobs.exports import Exports, output_folder
+from staffweave.jobs.exports import Exports, in_both_runs, output_folder
 from staffweave.model import GT_HRIS
 from staffweave.plans import quality
-from staffweave.plans.staging import with_namespaced_ids
+from staffweave.plans.golden import workforce
+from staffweave.plans.integration import RunFolders
+from staffweave.plans.matching import same_month_matches
+from staffweave.plans.staging import Staged, with_namespaced_ids
+from staffweave.plans.worklist import Worklist, run_findings
+from staffweave.rules import Rules
 from staffweave.sinks.quality import write_quality_report
-from staffweave.storage import materialize
+from staffweave.storage import materialize, scoped_intermediates
 
 
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,6 +31,21 @@ def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.golden_checks(employees, exports.rules).violations("employee_id", "company_origin", "department")
 
 
+def review_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store what the first export's run asks HR to look at, update it with the later run's, and return the list."""
+    root = output_folder(spark, out_dir, "worklist")
+
+    def findings(staged: Staged, _folders: RunFolders, rules: Rules) -> tuple[DataFrame, DataFrame]:
+        golden = materialize(workforce(staged.employees, staged.payroll, rules).select(*quality.CHECKED_FIELDS))
+        return materialize(run_findings(staged, golden, same_month_matches(golden, rules), rules)), golden
+
+    worklist = Worklist(root / "worklist")
+    with scoped_intermediates():
+        for run in in_both_runs(data_dir, root, findings):
+            worklist.update(*run)
+    return worklist.read()
+
+
 def validate_hris_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the parent company's personnel export as delivered, before any cleaning."""
     exports = Exports(spark, data_dir)

@@ -10,11 +10,25 @@ from staffweave.operators.pick import first_per_key, last_per_key
 from staffweave.operators.rows import where_present
 from staffweave.operators.skew import hot_keys, lookup, salted_lookup
 from staffweave.plans.golden import record_order
-from staffweave.storage import materialize
+from staffweave.storage import materialize, releases_intermediates
 
 
+@releases_intermediates
 def record_clusters(personnel: DataFrame) -> DataFrame:
-    """Give every record with a namespaced id the first record of its cluster, linked by shared ids and e-mails.
+    """Give every record with a namespaced id the first record of its cluster, linked by shared ids and e-mails."""
+    labelled = materialize(_labelled(personnel))
+    clusters = first_per_key(labelled.drop("employee_id"), "cluster", record_order(), cluster_size=F.count("*"))
+    named = clusters.withColumnsRenamed({"source_system": "cluster_source_system", "row_no": "cluster_row_no"})
+    return salted_lookup(labelled, named, "cluster").drop("cluster")
+
+
+def id_clusters(personnel: DataFrame) -> DataFrame:
+    """Every namespaced `employee_id` with the smallest id of its `cluster`. Records without an id only link others."""
+    return _labelled(personnel).select("employee_id", "cluster").dropna().distinct()
+
+
+def _labelled(personnel: DataFrame) -> DataFrame:
+    """Each record with the smallest node of its `cluster`. Ids are upper case, so they sort before all other nodes.
 
     The records of one id are one node from the start, and the holders of an address are linked to just one of
     them. The graph thus has one edge per holder of a shared address, however many share it.
@@ -28,12 +42,7 @@ def record_clusters(personnel: DataFrame) -> DataFrame:
     edges = salted_lookup(holders, hubs, "key", "inner").where("node != hub").select("node", "hub").distinct()
 
     linked = salted_lookup(records, connected_components(edges), "node")
-    labelled = materialize(
-        linked.selectExpr("source_system", "row_no", "employee_id", "coalesce(component, node) AS cluster")
-    )
-    clusters = first_per_key(labelled.drop("employee_id"), "cluster", record_order(), cluster_size=F.count("*"))
-    named = clusters.withColumnsRenamed({"source_system": "cluster_source_system", "row_no": "cluster_row_no"})
-    return salted_lookup(labelled, named, "cluster").drop("cluster")
+    return linked.selectExpr("source_system", "row_no", "employee_id", "coalesce(component, node) AS cluster")
 
 
 def review_cases(pairs: DataFrame) -> DataFrame:

@@ -7,14 +7,22 @@ go by effective date instead, and file each row under the company that pays it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffweave.functions.dates import EARLIEST_PLAUSIBLE, day_number, moment, month_number
+from staffweave.functions.dates import DAYS_PER_YEAR, EARLIEST_PLAUSIBLE, day_number, elapsed_days, moment, month_number
 from staffweave.functions.ids import namespaced_id
 from staffweave.functions.text import or_unknown
 from staffweave.model import ACQUIRED, PARENT, PAY_FIELDS
 from staffweave.operators.pick import first_per_key, last_per_key
 from staffweave.operators.rows import where_present
-from staffweave.operators.sequences import LONG_SEQUENCE, along, following, previous, slices_of_long_keys
-from staffweave.operators.skew import lookup
+from staffweave.operators.sequences import (
+    LONG_SEQUENCE,
+    Measure,
+    along,
+    following,
+    max_before,
+    previous,
+    slices_of_long_keys,
+)
+from staffweave.operators.skew import lookup, salted_lookup
 from staffweave.plans.staging import with_annual_salary, with_types
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.storage import materialize
@@ -40,10 +48,8 @@ def pay_in_force(pay: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def pay_periods(pay: DataFrame, rules: Rules = DEFAULT_RULES, long_history: int = LONG_SEQUENCE) -> DataFrame:
     """`dated_pay` as periods without gaps or overlaps, each with the salaries just before and after it."""
-    changes = with_annual_salary(last_per_key(pay, ["employee_id", "effective_date"], ["row_no"]), rules)
-    starts = changes.selectExpr("employee_id", "effective_date AS valid_from", "row_no", "salary_usd_annual")
     # A pooled account is long only if its rows have many different times, which shows after equal ones are merged.
-    starts = materialize(starts)
+    starts = materialize(_period_starts(pay, rules))
     return along(
         starts,
         "employee_id",
@@ -55,6 +61,41 @@ def pay_periods(pay: DataFrame, rules: Rules = DEFAULT_RULES, long_history: int
     )
 
 
+def back_pay(
+    paid: DataFrame, restated: DataFrame, rules: Rules = DEFAULT_RULES, long_history: int = LONG_SEQUENCE
+) -> DataFrame:
+    """The spans before `rules.as_of` in which a `restated` account's salary differs from what was `paid`.
+
+    Both are `dated_pay`. Before its first period an account has the salary 0. The two histories are not joined period
+    by period. Their starts are merged into one sequence, along which each salary is carried forward.
+    """
+    restated = materialize(restated)
+    touched = salted_lookup(paid, restated.select("employee_id").distinct(), "employee_id", "left_semi")
+    sides, start = ("old", "new"), "struct(valid_from, salary_usd_annual AS salary)"
+    starts = _period_starts(touched, rules).selectExpr("employee_id", "valid_from", f"{start} AS old", "NULL AS new")
+    starts = starts.union(_period_starts(restated, rules).selectExpr("employee_id", "valid_from", "NULL", start))
+    moments = starts.where(F.col("valid_from") < moment(rules.as_of)).groupBy("employee_id", "valid_from")
+
+    def in_sequence(rows: DataFrame, **measures: Measure) -> DataFrame:
+        rows = materialize(rows)
+        slices = slices_of_long_keys(rows, "employee_id", day_number("valid_from"), long_history)
+        return along(rows, "employee_id", "valid_from", slices, **measures)
+
+    def salary(latest_start: Column) -> Column:
+        return F.when(latest_start.isNull(), 0.0).otherwise(latest_start["salary"])
+
+    latest_starts = {f"{side}_before": max_before(side) for side in sides}
+    carried = in_sequence(moments.agg(*(F.max(side).alias(side) for side in sides)), **latest_starts)
+    before = [salary(F.col(f"{side}_before")).alias(f"{side}_salary_usd") for side in sides]
+    after = [salary(F.coalesce(side, f"{side}_before")).alias(f"{side}_salary_usd") for side in sides]
+    turns = carried.where(~F.struct(*before).eqNullSafe(F.struct(*after))).select("employee_id", "valid_from", *after)
+    spans = in_sequence(turns, next_turn=following("valid_from")).where("NOT old_salary_usd <=> new_salary_usd")
+    valid_to = F.coalesce("next_turn", moment(rules.as_of))
+    owed = F.expr("new_salary_usd - old_salary_usd") * elapsed_days(valid_to, "valid_from") / DAYS_PER_YEAR
+    amounts = "old_salary_usd", "new_salary_usd", owed.alias("adjustment_usd")
+    return spans.select("employee_id", "valid_from", valid_to.alias("valid_to"), *amounts)
+
+
 def cost_plan(roster: DataFrame, current: DataFrame) -> DataFrame:
     """Headcount, yearly salary and target bonus per company, department and role, from `pay_in_force`."""
     roles = roster.join(current.drop("row_no"), "employee_id", "left").groupBy(
@@ -148,3 +189,9 @@ def _in_months(periods: DataFrame, rules: Rules) -> DataFrame:
     start = F.greatest(first_at_or_after("valid_from"), F.lit(0))
     end = F.least(first_at_or_after("valid_to"), month_number(moment(rules.as_of)) + 1 - first_month)
     return periods.withColumns({"start": start, "end": end}).where("start < end")
+
+
+def _period_starts(pay: DataFrame, rules: Rules) -> DataFrame:
+    """Of the `dated_pay` with one id and time, the last entered counts."""
+    changes = with_annual_salary(last_per_key(pay, ["employee_id", "effective_date"], ["row_no"]), rules)
+    return changes.selectExpr("employee_id", "effective_date AS valid_from", "row_no", "salary_usd_annual")
