@@ -93,9 +93,9 @@ class Exports:
     def staged(self) -> staging.Staged:
         return staging.Staged(self.employees(), self.payroll(), self.benefits())
 
-    def stored(self, root: Folder, bucket_pay: bool = False) -> staging.Staged:
+    def stored(self, root: Folder) -> staging.Staged:
         """Like `staged`, but written out under `root`, for jobs that read the cleaned sources several times."""
-        return stage_sources(self.all_aligned(), self.taxonomy, RunFolders.under(root), self.rules, bucket_pay)
+        return stage_sources(self.all_aligned(), self.taxonomy, RunFolders.under(root), self.rules)
 
     def run_key(self, tables: Iterable[str]) -> str:
         """The key of a run that reads these tables."""

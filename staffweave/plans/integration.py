@@ -30,14 +30,7 @@ from staffweave.plans.matching import same_month_matches
 from staffweave.plans.quality import golden_checks
 from staffweave.plans.rejects import ghost_report, rejected_rows
 from staffweave.plans.reports import write_chart_data
-from staffweave.plans.staging import (
-    Staged,
-    clean_benefits,
-    clean_payroll,
-    clean_personnel,
-    first_pay_rows,
-    payroll_dead_letters,
-)
+from staffweave.plans.staging import Staged, clean_benefits, clean_payroll, clean_personnel, payroll_dead_letters
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
 from staffweave.sinks.golden import GoldenTable, publish_golden
@@ -161,21 +154,15 @@ def prepare(inputs: Inputs, taxonomy: Taxonomy, folders: RunFolders, rules: Rule
 
     def deduplicate() -> Prepared:
         logger.info("Staging the sources")
-        staged = stage_sources(inputs.aligned, taxonomy, folders, rules, bucket_pay=True)
-
-        def write_ghosts() -> None:
-            folders.output.write_csv(GHOSTS, ghost_report(staged, rules))
+        sources = stage_sources(inputs.aligned, taxonomy, folders, rules)
+        logger.info("Deduplicating")
+        (staged, by_id), pairs = concurrently(
+            spark, lambda: attach_pay(sources), lambda: stage_review_pairs(sources, folders, rules)
+        )
 
         def write_rejected_rows() -> None:
             write_rejects(rejected_rows(staged, by_id, rules), folders.rejected)
 
-        logger.info("Deduplicating")
-        by_id, pairs, _ = concurrently(
-            spark,
-            lambda: folders.stage(ONE_PER_ID, lambda: id_survivors(staged, rules)),
-            lambda: stage_review_pairs(staged, folders, rules),
-            lambda: manifest.once(folders.output / GHOSTS, write_ghosts),
-        )
         employees, *_ = concurrently(
             spark,
             lambda: stage_golden(by_id, pairs, folders),
@@ -184,6 +171,15 @@ def prepare(inputs: Inputs, taxonomy: Taxonomy, folders: RunFolders, rules: Rule
         )
         return Prepared(staged, employees, pairs)
 
+    def attach_pay(sources: Staged) -> tuple[Staged, DataFrame]:
+        staged, output = with_bucketed_pay(sources, folders), folders.output
+        by_id, _ = concurrently(
+            spark,
+            lambda: folders.stage(ONE_PER_ID, lambda: id_survivors(staged, rules)),
+            lambda: manifest.once(output / GHOSTS, lambda: output.write_csv(GHOSTS, ghost_report(staged, rules))),
+        )
+        return staged, by_id
+
     def audit_cleaning() -> None:
         folders.rejected.write_csv(DEAD_LETTERS, inputs.dead_letters)
         personnel = inputs.aligned[GT_HRIS].unionByName(inputs.aligned[AC_HRIS], allowMissingColumns=True)
@@ -234,30 +230,23 @@ def publish(prepared: Prepared, folders: RunFolders, rules: Rules = DEFAULT_RULE
 
 
 def stage_sources(
-    aligned: Mapping[str, DataFrame],
-    taxonomy: Taxonomy,
-    folders: RunFolders,
-    rules: Rules = DEFAULT_RULES,
-    bucket_pay: bool = False,
+    aligned: Mapping[str, DataFrame], taxonomy: Taxonomy, folders: RunFolders, rules: Rules = DEFAULT_RULES
 ) -> Staged:
-    """Clean the four sources and write each as a Parquet table named after it.
+    """Clean the four sources and write each as a Parquet table named after it."""
+    return Staged(
+        *concurrently(
+            folders.processed.spark,
+            lambda: stage_personnel(aligned, taxonomy, folders.processed, rules, folders.manifest),
+            lambda: folders.stage(PAYROLL, lambda: clean_payroll(aligned[PAYROLL], rules)),
+            lambda: folders.stage(BENEFITS, lambda: clean_benefits(aligned[BENEFITS], rules)),
+        )
+    )
 
-    `bucket_pay` also stores each id's first payroll row, which pays off once two outputs read it.
-    """
 
-    def stage_payroll() -> tuple[DataFrame, DataFrame | None]:
-        rows = folders.stage(PAYROLL, lambda: clean_payroll(aligned[PAYROLL], rules))
-        if not bucket_pay:
-            return rows, None
-        return rows, folders.manifest.bucketed_table(folders.processed, FIRST_PAY, lambda: first_pay_rows(rows), "_id")
-
-    employees, (payroll, first_pay), benefits = concurrently(
-        folders.processed.spark,
-        lambda: stage_personnel(aligned, taxonomy, folders.processed, rules, folders.manifest),
-        stage_payroll,
-        lambda: folders.stage(BENEFITS, lambda: clean_benefits(aligned[BENEFITS], rules)),
-    )
-    return Staged(employees, payroll, benefits, first_pay)
+def with_bucketed_pay(staged: Staged, folders: RunFolders) -> Staged:
+    """Store each id's first payroll row, which pays off once two outputs read it."""
+    stored = folders.manifest.bucketed_table(folders.processed, FIRST_PAY, staged.first_pay, "_id")
+    return replace(staged, bucketed_pay=stored)
 
 
 def stage_personnel(

@@ -12,6 +12,7 @@ from staffweave.operators.skew import lookup_in_place
 from staffweave.plans import integration
 from staffweave.plans.accounting import row_balance
 from staffweave.plans.golden import id_survivors
+from staffweave.plans.integration import RunFolders, with_bucketed_pay
 from staffweave.plans.rejects import ghost_report, rejected_rows
 from staffweave.rules import Rules
 from staffweave.runner import ExitCode
@@ -77,7 +78,7 @@ def test_a_run_that_crashed_and_then_met_a_closed_gate_does_no_step_twice(spark,
 
 
 def test_no_output_shuffles_payroll_again(spark, tiny_dir, folder):
-    staged = Exports(spark, tiny_dir).stored(folder, bucket_pay=True)
+    staged = with_bucketed_pay(Exports(spark, tiny_dir).stored(folder), RunFolders.under(folder))
     by_id = materialize(id_survivors(staged))
     with session_settings(spark, {**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "1000"}):
         outputs = id_survivors(staged), ghost_report(staged), rejected_rows(staged, by_id)
