@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the size of every model, whatever the number of employees. More facts than this share features.
+# Bounds the size of every model, whatever the number of employees.
 FEATURES = 1 << 17
 _ANYONE = "=anyone"
 
@@ -22,14 +22,26 @@ def facts(fields: Sequence[str]) -> Column:
 def fact_vectorizer(training: DataFrame, features: int = FEATURES) -> Transformer:
     """Turns the column `facts` into `features`. Every fact of the training rows counts, however rare it is.
 
-    Each has a feature of its own if there are enough. Otherwise a hash spreads the facts over the features.
+    A hash deals the facts into buckets, and each bucket that the training rows fill is a feature.
     """
-    known = training.select(F.explode("facts")).distinct().limit(features + 1).toArrow().column(0)
-    if len(known) > features:
-        return HashingTF(numFeatures=features, binary=True, inputCol="facts", outputCol="features")
-    return CountVectorizerModel.from_vocabulary(sorted(known.to_pylist()), "facts", "features")
+    hashing = _Buckets(features)
+    filled = hashing.transform(training).select(F.explode("buckets")).distinct().toArrow().column(0)
+    counting = CountVectorizerModel.from_vocabulary(sorted(filled.to_pylist()), "buckets", "features")
+    return PipelineModel([hashing, counting])
 
 
 def holdout_split(is_answered: Column, number: str = "row_no", unanswered: str = "unknown") -> Column:
     """Of the rows whose answer is known, those whose `number` is divisible by five are `test` and the rest `train`."""
     return F.when(is_answered, F.when(F.col(number) % 5 == 0, "test").otherwise("train")).otherwise(unanswered)
+
+
+class _Buckets(Transformer):
+    """Adds the numbers of the `buckets` that a row's facts fall into, as text."""
+
+    def __init__(self, count: int):
+        super().__init__()
+        self._hashing = HashingTF(numFeatures=count, inputCol="facts", outputCol="buckets")
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        numbers = F.unwrap_udt("buckets")["indices"].cast("array<string>")
+        return self._hashing.transform(rows).withColumn("buckets", numbers)

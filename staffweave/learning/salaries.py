@@ -23,8 +23,6 @@ _EVIDENCE = ("department", "country", "employment_type", "company_origin")
 _MAD_TO_SIGMA = 1.4826
 # Gaps of one percent are never remarkable, even where nearly all are zero.
 _SMALLEST_SPREAD = 0.01
-# Up to this many features the regression is solved in one pass, whose cost grows with their cube.
-_DIRECTLY_SOLVED = 1024
 
 
 def estimate_salaries(
@@ -99,9 +97,7 @@ def _with_expected_salary(described: DataFrame, is_training: Column) -> DataFram
     if not training["rows"]:
         return examples.withColumn("expected_salary_usd", F.lit(None).cast("double"))
     featured = fact_vectorizer(examples.where(is_training)).transform(examples)
-    n_features = featured.schema["features"].metadata["ml_attr"]["num_attrs"]
-    solver = "normal" if n_features <= _DIRECTLY_SOLVED else "l-bfgs"
-    regression = LinearRegression(solver=solver, regParam=0.1 / training["rows"], standardization=False)
+    regression = LinearRegression(solver="l-bfgs", regParam=0.1 / training["rows"], standardization=False)
     model = regression.fit(featured.where(is_training).withColumn("label", F.log("salary_usd_annual")))
     return model.transform(featured).withColumn("expected_salary_usd", F.exp("prediction"))
 
