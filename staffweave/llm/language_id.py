@@ -4,51 +4,74 @@ A text is cut, from left to right, into the longest phrases that occur in a samp
 takes its place in the sample and its length, so phrases × log2(places × lengths) / bytes estimates the text's
 entropy under that language, comparably for samples of different sizes. The lowest estimate wins.
 
-Only letters count, in lower case. Texts are parsed whole, in lanes of `LANE_BYTES` that a phrase does not leave,
-so that thousands of lanes advance through the suffix automaton in each step.
+Whether a text is in any known language is another question than which: two labels may fit it equally well. So each
+language is calibrated on how often its phrases break off in held-out text of its own, and in the same letters shuffled.
+
+Only letters count, in lower case, and texts are parsed whole.
 """
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from staffweave.functions.columns import mapped
-from staffweave.llm.arrays import flat_bytes, framed, offsets_of, portions, ranges
+from staffweave.llm.arrays import flat_bytes, framed, portions, ranges
 from staffweave.llm.corpus import boxed, unboxed, whole_text
-from staffweave.llm.suffix_automaton import PADDING, SuffixAutomaton
+from staffweave.llm.suffix_automaton import LANE_BYTES, Lanes, SuffixAutomaton
 from staffweave.session import broadcast_with_code, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-LANE_BYTES = 512
-STRETCH_BYTES = 128
 EXCERPTS_PER_LANGUAGE = 256
 MAX_EXCERPTS = 4096
 EXCERPT_BYTES = 512
-MIN_SCORE = 0.1
-# A shorter text has so few phrases that one borrowed line can wipe out its score.
-SHORT_TEXT_BYTES = 256
+# A related language that was not learned reaches up to about 0.65.
+MIN_FAMILIARITY = 0.7
 
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _ASCII_LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
-_TEXT_BYTES_AT_ONCE = 3 << 20
-_STRETCHES_PER_LANE = LANE_BYTES // STRETCH_BYTES
-_VERDICT = {"lang_pred": "string", "score": "double", "local_score": "double", "bits_per_byte": "double"}
+_TEXT_BYTES_AT_ONCE = 2 << 20
+# What naming a phrase's length costs: enough for a whole excerpt.
+_LENGTH_BITS = 9
+_HELD_OUT_SHARE = 0.2
+# A sample too small to tell its own text from shuffled letters must not make a chance match look familiar.
+_LEAST_CONTRAST = 0.1
+_VERDICT = {"lang_pred": "string", "score": "double", "familiarity": "double", "bits_per_byte": "double"}
+_RATES = dict.fromkeys(("own_breaks", "chance_breaks"), pa.float64())
+_MODEL = pa.schema({"name": pa.string(), "sample_bytes": pa.int64(), **_RATES, "edges": pa.binary()})
 
 
 @dataclass(frozen=True)
 class Language:
+    """`own_breaks` and `chance_breaks` are the phrases that end per byte of its own text and of shuffled letters."""
+
     name: str
     sample_bytes: int
+    own_breaks: float
+    chance_breaks: float
     automaton: SuffixAutomaton
 
+    @classmethod
+    def of(cls, name: str, sample: np.ndarray) -> Self:
+        """The end of the sample is held out for calibration, and then learned like the rest."""
+        learned, held_out = np.split(sample, [int(len(sample) * (1 - _HELD_OUT_SHARE))])
+        automaton, shuffled = SuffixAutomaton.of(sample.tobytes()), np.random.default_rng(0).permutation(sample)
+        own_breaks = _break_rate(SuffixAutomaton.of(learned.tobytes()), held_out)
+        return cls(name, len(sample), own_breaks, _break_rate(automaton, shuffled), automaton)
+
+    def familiar_bytes(self, breaks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How many of the bytes would have to be its own text, and the rest shuffled, to give so many breaks."""
+        return (self.chance_breaks * sizes - breaks) / max(self.chance_breaks - self.own_breaks, _LEAST_CONTRAST)
+
 
 def learn_languages(
     labelled: DataFrame,
@@ -78,24 +101,25 @@ def learn_languages(
 
     def build(excerpts: pa.Table) -> pa.Table:
         data, offsets = _letters(excerpts.sort_by("turn")["text"].combine_chunks())
-        joined = data[ranges(offsets[:-1], np.minimum(np.diff(offsets), excerpt_bytes))].tobytes()
-        edges = SuffixAutomaton.of(joined).edges.tobytes()
-        return pa.table({"lang": excerpts["lang"][:1], "sample_bytes": [len(joined)], "edges": [edges]})
+        joined = data[ranges(offsets[:-1], np.minimum(np.diff(offsets), excerpt_bytes))]
+        *numbers, automaton = vars(Language.of(excerpts["lang"][0].as_py(), joined)).values()
+        return pa.table([[value] for value in (*numbers, automaton.edges.tobytes())], _MODEL.names)
 
-    built = sample.groupBy("lang").applyInArrow(build, "lang string, sample_bytes bigint, edges binary").collect()
+    built = sample.groupBy("lang").applyInArrow(build, from_arrow_schema(_MODEL)).collect()
     return [
-        Language(name, sample_bytes, SuffixAutomaton(np.frombuffer(edges, np.int32).reshape(-1, 3)))
-        for name, sample_bytes, edges in sorted(built)
+        Language(*numbers, SuffixAutomaton(np.frombuffer(edges, np.int32).reshape(-1, 3)))
+        for *numbers, edges in sorted(built)
     ]
 
 
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
-    """Add `lang_pred`, its `score`, a `local_score` and the estimated `bits_per_byte` to every row, from its text.
+    """Add `lang_pred`, its `score`, the `familiarity` and the estimated `bits_per_byte` to every row, from its text.
 
     The score, from 0 to 1, is the share of the runner-up's entropy that the winner saves; a lone language is held
-    against spelling the text byte by byte. The local score lets every `STRETCH_BYTES` have their own winner and
-    runner-up, so it stays high where a text changes between known languages. Ties go to the first name. A text that is
-    null or has no letter, and every text if no language was learned, is `und` with both scores 0 and no entropy.
+    against spelling the text byte by byte. Familiarity ignores the runner-up. It is about 1 for text that parses like a
+    language's own and 0 or less for shuffled letters, and each stretch of the text may be in another known language.
+    Ties go to the first name. A text that is null or has no letter, and every text if no language was learned, is
+    `und` with score and familiarity 0 and no entropy.
     """
     shared = broadcast_with_code(docs.sparkSession, languages)
 
@@ -108,48 +132,48 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     return unboxed(judged, **{name: F.col("verdict")[name] for name in _VERDICT})
 
 
-def keep_identified(docs: DataFrame, languages: list[Language], min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of `identify_languages` that are clearly in a known language, as a whole or stretch by stretch.
+def keep_identified(docs: DataFrame, languages: list[Language], min_familiarity: float = MIN_FAMILIARITY) -> DataFrame:
+    """The rows of `identify_languages` that are in known languages, by one rule for texts of every length.
 
-    Texts without a letter, gibberish and unknown scripts go; a text that quotes another known language stays. A short
-    text also stays if its language merely compresses it. Without any learned language nothing can be compared, and
-    only texts without a letter go.
+    Texts without a letter, gibberish and unknown languages go. A text that fits several labels, or quotes another
+    known language, stays. Without any learned language nothing can be compared, and only texts without a letter go.
     """
     identified = identify_languages(docs, languages)
     if not languages:
         return identified.where(whole_text().rlike(_LETTER))
-    short_but_familiar = (F.octet_length(whole_text()) < SHORT_TEXT_BYTES) & (F.col("bits_per_byte") < 8)
-    is_clear = F.greatest("score", "local_score") >= min_score
-    return identified.where(F.col("bits_per_byte").isNotNull() & (is_clear | short_but_familiar))
+    return identified.where(F.col("bits_per_byte").isNotNull() & (F.col("familiarity") >= min_familiarity))
 
 
 def _verdicts(texts: pa.Array, languages: list[Language]) -> pa.StructArray:
     names = np.array([*(language.name for language in languages), UNDETERMINED], object)
-    winners, (scores, local_scores, entropies) = np.full(len(texts), -1), np.zeros((3, len(texts)))
+    winners, (scores, familiarities, entropies) = np.full(len(texts), -1), np.zeros((3, len(texts)))
     legible = np.asarray(pc.match_substring_regex(texts, _LETTER)) & bool(languages)
     if legible.any():
         data, offsets = _letters(texts.filter(legible))
-        lanes, lane_offsets = _in_lanes(data, offsets)
-        first_stretches = _STRETCHES_PER_LANE * lane_offsets[:-1]
-        phrases = np.stack([each.automaton.count_phrases(lanes, _STRETCHES_PER_LANE) for each in languages])
-        phrase_bits = np.array([[math.log2(each.sample_bytes * LANE_BYTES)] for each in languages])
-        estimates = np.add.reduceat(phrases, first_stretches, axis=1) * phrase_bits / np.diff(offsets)
+        lanes = Lanes.of(data, offsets)
+        phrases = np.stack([each.automaton.count_phrases(lanes) for each in languages])
+        phrase_bits = np.array([[math.log2(each.sample_bytes) + _LENGTH_BITS] for each in languages])
+        estimates = np.add.reduceat(phrases, lanes.first_stretches(), axis=1) * phrase_bits / np.diff(offsets)
         winners[legible], entropies[legible] = estimates.argmin(axis=0), estimates.min(axis=0)
-        if len(languages) == 1:
-            scores[legible] = local_scores[legible] = _saving(estimates[0], phrase_bits[0])
-        else:
-            local_bits = np.add.reduceat(_two_lowest(phrases * phrase_bits), first_stretches, axis=1)
-            scores[legible], local_scores[legible] = _saving(*_two_lowest(estimates)), _saving(*local_bits)
-    columns = [pa.array(names[winners], pa.string()), scores, local_scores, pa.array(entropies, mask=~legible)]
+        runner_up = np.partition(estimates, 1, axis=0)[1] if len(languages) > 1 else phrase_bits[0]
+        scores[legible] = np.clip(1 - entropies[legible] / runner_up, 0, 1)
+        familiarities[legible] = _familiarities(lanes, phrases, languages)
+    columns = [pa.array(names[winners], pa.string()), scores, familiarities, pa.array(entropies, mask=~legible)]
     return pa.StructArray.from_arrays(columns, list(_VERDICT))
 
 
-def _two_lowest(bits: np.ndarray) -> np.ndarray:
-    return np.partition(bits, 1, axis=0)[:2]
+def _familiarities(lanes: Lanes, phrases: np.ndarray, languages: list[Language]) -> np.ndarray:
+    """A text's first byte starts a phrase in any language, so it is left out."""
+    starts, sizes = lanes.first_stretches(), lanes.stretch_sizes()
+    is_first = np.bincount(starts, minlength=len(sizes))
+    sizes, breaks = sizes - is_first, phrases - is_first
+    familiar = np.max([each.familiar_bytes(own, sizes) for each, own in zip(languages, breaks, strict=True)], axis=0)
+    return np.add.reduceat(familiar, starts) / np.add.reduceat(sizes, starts)
 
 
-def _saving(winner: np.ndarray, runner_up: np.ndarray) -> np.ndarray:
-    return np.clip(1 - winner / runner_up, 0, 1)
+def _break_rate(automaton: SuffixAutomaton, text: np.ndarray) -> float:
+    phrases = automaton.count_phrases(Lanes.of(text, np.array([0, len(text)]))).sum()
+    return float(phrases - 1) / max(len(text) - 1, 1)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -160,14 +184,3 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keep[1:] |= data[:-1] != _SPACE
     keep[offsets[:-1]] = True
     return data[keep], offsets - np.searchsorted(np.flatnonzero(~keep), offsets)
-
-
-def _in_lanes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix with one lane in each column, and the offsets of each text's lanes."""
-    sizes = np.diff(offsets)
-    lane_offsets = offsets_of(-(-sizes // LANE_BYTES))
-    filled = np.full(lane_offsets[-1], LANE_BYTES)
-    filled[lane_offsets[1:] - 1] = (sizes - 1) % LANE_BYTES + 1
-    lanes = np.full((len(filled), LANE_BYTES), PADDING, np.uint8)
-    lanes[np.arange(LANE_BYTES) < filled[:, None]] = data
-    return np.ascontiguousarray(lanes.T), lane_offsets

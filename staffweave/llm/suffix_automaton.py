@@ -1,16 +1,56 @@
 """Parse many texts at once into the longest phrases that occur in a reference text."""
 
+import itertools
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
+from staffweave.llm.arrays import offsets_of
 from staffweave.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Fills a lane after the end of its text. It must not occur in a text.
 PADDING = 0
+LANE_BYTES = 512
+STRETCH_BYTES = 128
+
+_RUN_UP_BYTES = 48
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """Texts laid into the columns of a `matrix`, so that thousands of columns advance through an automaton per step.
+
+    Text `i` fills the columns from `offsets[i]` to `offsets[i + 1]`. Each column is a whole number of stretches.
+    """
+
+    matrix: np.ndarray
+    offsets: np.ndarray
+    stretch_bytes: int
+
+    @classmethod
+    def of(
+        cls, data: np.ndarray, offsets: np.ndarray, lane_bytes: int = LANE_BYTES, stretch_bytes: int = STRETCH_BYTES
+    ) -> Self:
+        """From the bytes and offsets of texts that are not empty."""
+        sizes = np.diff(offsets)
+        lane_offsets = offsets_of(-(-sizes // lane_bytes))
+        filled = np.full(lane_offsets[-1], lane_bytes)
+        filled[lane_offsets[1:] - 1] = (sizes - 1) % lane_bytes + 1
+        lanes = np.full((len(filled), lane_bytes), PADDING, np.uint8)
+        lanes[np.arange(lane_bytes) < filled[:, None]] = data
+        return cls(np.ascontiguousarray(lanes.T), lane_offsets, stretch_bytes)
+
+    def first_stretches(self) -> np.ndarray:
+        return self.offsets[:-1] * (len(self.matrix) // self.stretch_bytes)
+
+    def stretch_sizes(self) -> np.ndarray:
+        return np.count_nonzero(self.by_stretch(), axis=1).T.ravel()
+
+    def by_stretch(self) -> np.ndarray:
+        return self.matrix.reshape(-1, self.stretch_bytes, self.matrix.shape[1])
 
 
 @dataclass(frozen=True)
@@ -51,18 +91,33 @@ class SuffixAutomaton:
         edges = ((state, *move) for state, own in enumerate(moves) for move in own.items())
         return cls(np.fromiter(edges, np.dtype((np.int32, 3))))
 
-    def count_phrases(self, lanes: np.ndarray, stretches: int = 1) -> np.ndarray:
-        """The number of longest matches that start in each of the equal `stretches` of each column of bytes.
+    def count_phrases(self, lanes: Lanes) -> np.ndarray:
+        """The number of longest matches that start in each stretch of each text. An unknown byte is one phrase.
 
-        An unknown byte is one phrase. The counts of one column stand together.
+        A match runs on from one lane into the next. Parses that start at different places soon fall into step, so the
+        state in which a lane starts is guessed from the end of the lane before. The few lanes for which that proves
+        wrong are parsed again, one after the other.
         """
         column_of, table = self._parsing_table()
-        states, phrases = np.zeros(lanes.shape[1], np.int32), np.zeros((stretches, lanes.shape[1]), np.int32)
-        for started, steps in zip(phrases, np.split(lanes, stretches), strict=True):
+        is_continued = np.ones(lanes.offsets[-1], bool)
+        is_continued[lanes.offsets[1:] - 1] = False
+
+        states = np.zeros(len(is_continued), np.int32)
+        for step in lanes.matrix[-_RUN_UP_BYTES:]:
+            states = table.take(states + column_of.take(step)) >> 1
+        guesses = states * is_continued
+        states, phrases = np.roll(guesses, 1), np.zeros((len(lanes.by_stretch()), len(guesses)), np.int32)
+        for started, steps in zip(phrases, lanes.by_stretch(), strict=True):
             for step in steps:
                 entries = table.take(states + column_of.take(step))
                 started += entries & 1
                 states = entries >> 1
+
+        for lane in np.flatnonzero(is_continued & (states != guesses)).tolist():
+            while is_continued[lane] and states[lane] != guesses[lane]:
+                guesses[lane], lane = states[lane], lane + 1
+                entries = _walk(table.data, int(states[lane - 1]), column_of[lanes.matrix[:, lane]].tolist())
+                states[lane], phrases[:, lane] = entries[-1] >> 1, (entries & 1).reshape(len(phrases), -1).sum(axis=1)
         return phrases.T.ravel()
 
     def _parsing_table(self) -> tuple[np.ndarray, np.ndarray]:
@@ -81,3 +136,9 @@ class SuffixAutomaton:
         table = np.tile(restart, targets.max(initial=0) + 1)
         table[states * width + column_of[symbols]] = 2 * width * targets + initial
         return column_of, table
+
+
+def _walk(table: memoryview, state: int, columns: list[int]) -> np.ndarray:
+    """The entries of the parsing table that one lane passes."""
+    entries = itertools.accumulate(columns, lambda entry, column: table[(entry >> 1) + column], initial=2 * state)
+    return np.fromiter(entries, np.int32)[1:]

@@ -5,9 +5,12 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from staffweave.llm.language_id import LANE_BYTES, MIN_SCORE, identify_languages, keep_identified, learn_languages
-from staffweave.llm.suffix_automaton import SuffixAutomaton
+from staffweave.llm.arrays import offsets_of
+from staffweave.llm.corpus import read_documents
+from staffweave.llm.language_id import identify_languages, keep_identified, learn_languages
+from staffweave.llm.suffix_automaton import Lanes, SuffixAutomaton
 from tests.llm.corpora import SYLLABLES, bag, documents, odd_rows, prose, with_clashing_columns
 
 
@@ -21,12 +24,12 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
     return phrases
 
 
-@given(st.text("abc", max_size=40), st.text("abcd", max_size=30))
-def test_automaton_parses_like_substring_search(reference, text):
-    lane = np.frombuffer(text.encode() + b"\0\0", np.uint8)[:, None]
-    assert SuffixAutomaton.of(reference.encode()).count_phrases(lane) == [
-        greedy_phrases(text.encode(), reference.encode())
-    ]
+@given(st.text("abc", max_size=40), st.lists(st.text("abcd", min_size=1, max_size=30), min_size=1))
+def test_automaton_parses_like_substring_search_across_lanes(reference, texts):
+    texts = [*texts, reference * 3 + "a", "a" * 50]
+    lanes = Lanes.of(np.frombuffer("".join(texts).encode(), np.uint8), offsets_of(list(map(len, texts))), 4, 2)
+    phrases = np.add.reduceat(SuffixAutomaton.of(reference.encode()).count_phrases(lanes), lanes.first_stretches())
+    assert phrases.tolist() == [greedy_phrases(text.encode(), reference.encode()) for text in texts]
 
 
 @pytest.fixture
@@ -52,11 +55,10 @@ def test_the_whole_text_decides(spark, rng, languages):
 
 def test_entropy_and_score_by_their_definition(spark, rng):
     samples = {"aa": prose(rng, 40, "aa"), "bb": prose(rng, 20, "bb")}
-    text = prose(rng, 300).replace(" st", ", 42 ST")
+    text = prose(rng, 300).replace(" st", ", 42 ST") + f" {samples['aa']}" * 9
     letters = re.sub("[^a-z]+", " ", f" {text.lower()} ").encode()
-    lanes = [letters[start : start + LANE_BYTES] for start in range(0, len(letters), LANE_BYTES)]
     best, second = (
-        sum(greedy_phrases(lane, sample) for lane in lanes) * math.log2(len(sample) * LANE_BYTES) / len(letters)
+        greedy_phrases(letters, sample) * math.log2(len(sample) * 512) / len(letters)
         for sample in (f" {each} ".encode() for each in samples.values())
     )
     languages = learn_languages(documents(spark, [(1, sample, lang) for lang, sample in samples.items()] * 5))
@@ -97,14 +99,36 @@ def test_filter_rejects_unknown_scripts_and_texts_without_letters(spark, rng, la
     assert bag(keep_identified(docs, []), "doc_id", "lang_pred") == {(1, "und"): 1, (2, "und"): 1}
 
 
-def test_filter_keeps_a_short_text_that_a_borrowed_line_makes_ambiguous(spark, rng):
+def test_filter_keeps_a_line_that_two_languages_share_however_often_it_is_repeated(spark, rng):
     notice = "All rights reserved by the authors of this work."
     samples = [(1, f"{prose(rng, 30, lang)}\n{notice}", lang) for lang in ("aa", "bb")]
     languages = learn_languages(documents(spark, samples))
     # The gibberish is made up for this test.
     docs = documents(spark, [(1, notice), (2, f"{notice}\n" * 20), (3, "qxj wvzq jjxq zqxw")])
-    assert all(row.score < MIN_SCORE for row in identify_languages(docs.where("doc_id < 3"), languages).collect())
-    assert bag(keep_identified(docs, languages), "doc_id") == {(1,): 1}
+    assert all(row.score < 0.1 for row in identify_languages(docs.where("doc_id < 3"), languages).collect())
+    assert bag(keep_identified(docs, languages), "doc_id") == {(1,): 1, (2,): 1}
+
+
+@pytest.mark.parametrize("relabelled_one_in", [2, 50])
+def test_filter_keeps_a_language_that_has_two_labels(spark, rng, small_dir, relabelled_one_in):
+    docs = read_documents(spark, small_dir)
+    second_label = F.expr(f"if(lang = 'en' AND doc_id % {relabelled_one_in} = 0, 'en-GB', lang)")
+    languages, english = learn_languages(docs.withColumn("lang", second_label)), docs.where("lang = 'en'")
+    assert keep_identified(english, languages).count() >= 0.99 * english.count()
+    # The gibberish is made up for this test.
+    alphabets = "abcdefghijklmnopqrstuvwxyz    ", "eeettaaoinshrdlu   ", "αβγδεζηθικλμ  "
+    gibberish = [(1, "".join(rng.choices(letters, k=size))) for letters in alphabets for size in (200, 300, 5000)]
+    assert keep_identified(documents(spark, gibberish), languages).isEmpty()
+
+
+def test_filter_rejects_a_language_that_was_not_learned(spark, small_dir):
+    docs = read_documents(spark, small_dir)
+    assert keep_identified(docs.where("lang = 'de'"), learn_languages(docs.where("lang != 'de'"))).count() <= 1
+
+
+def test_more_labels_than_excerpts_are_refused(spark):
+    with pytest.raises(ValueError, match="max_excerpts"):
+        learn_languages(documents(spark, [(1, "text", lang) for lang in "abc"]), max_excerpts=2)
 
 
 def test_filter_keeps_a_text_in_two_known_languages_but_no_long_gibberish(spark, rng):
@@ -115,7 +139,7 @@ def test_filter_keeps_a_text_in_two_known_languages_but_no_long_gibberish(spark,
     gibberish = [(-size, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz   ", k=size))) for size in (1000, 9000)]
     kept = keep_identified(documents(spark, rows + gibberish), languages).collect()
     assert sorted(row.doc_id for row in kept) == [doc_id for doc_id, _text in rows]
-    assert min(row.score for row in kept) < MIN_SCORE < min(row.local_score for row in kept)
+    assert min(row.score for row in kept) < 0.1 and min(row.familiarity for row in kept) > 0.8
 
 
 def test_empty_table(spark, languages):
