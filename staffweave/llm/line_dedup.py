@@ -16,7 +16,7 @@ from staffweave.llm.suffix_array import SLICE_ROWS, SuffixArray
 from staffweave.operators.sequences import along, sum_before
 from staffweave.operators.skew import salted_lookup
 from staffweave.session import ship_with_tasks
-from staffweave.storage import materialize, materialize_measured
+from staffweave.storage import keep_only, materialize, materialize_measured, releases_intermediates
 
 ship_with_tasks(__name__)
 
@@ -26,6 +26,7 @@ MIN_CHARS = 0
 _RESULT = {"text": "string", "n_lines": "bigint", "n_removed": "bigint", "removed": SPANS}
 
 
+@releases_intermediates
 def remove_repeated_lines(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
@@ -40,6 +41,7 @@ def remove_repeated_lines(
     one document and get the same result. Different texts with one id, or none, are ordered by a hash.
     """
     suffixes = SuffixArray.build(_stretches(_repeated_lines(docs, slice_rows)), slice_rows)
+    keep_only(*suffixes.levels)
     matches = (
         suffixes.longest_earlier_matches()
         .groupBy(*(f"sequence.{name}" for name in DOC_KEY))

@@ -132,15 +132,23 @@ def _refined_in_slices(paired: DataFrame, slice_rows: int) -> DataFrame:
 
 
 def _extended(pairs: DataFrame, level: DataFrame, stride: int) -> DataFrame:
-    """Raise each `lcp` by the whole strides for which the ranks of both suffixes go on being equal."""
+    """Raise each `lcp` by the whole strides for which the ranks of both suffixes go on being equal.
+
+    The ranks that lie a stride apart are cut into short ladders. These overlap by half, so that a probe from any
+    offset needs just one of them, however long the sequence is.
+    """
+    probe = 2**_LEVELS_PER_PROBE
+    own_ladder = f"offset div {stride * probe}"
+    rungs = level.where(f"offset <= length - {stride}").selectExpr(
+        "*", f"offset % {stride} AS foot", f"explode(sequence(greatest({own_ladder} - 1, 0), {own_ladder})) AS height"
+    )
     in_order = F.sort_array(F.collect_list(F.struct("offset", "rank")))["rank"]
-    ladders = level.where(F.col("length") >= stride).groupBy("sequence").agg(in_order.alias("ladder"))
+    ladders = rungs.groupBy("sequence", "foot", "height").agg(in_order.alias("ladder"))
     for side in ("place", "before"):
         start = f"({side}.offset + lcp)"
-        last = f"least({side}.length - {stride}, {start} + {stride * (2**_LEVELS_PER_PROBE - 1)})"
-        rungs = F.expr(f"if({start} <= {last}, transform(sequence({start}, {last}, {stride}), at -> ladder[at]), NULL)")
-        with_ladder = pairs.join(ladders, F.col(f"{side}.sequence") == F.col("sequence"), "left")
-        pairs = with_ladder.withColumn(f"{side}_rungs", rungs).drop("sequence", "ladder")
+        is_there = f"{side}.sequence = sequence AND {start} % {stride} = foot AND {start} div {stride * probe} = height"
+        probed = F.expr(f"slice(ladder, int({start} div {stride} % {probe}) + 1, {probe})")
+        pairs = pairs.join(ladders, F.expr(is_there), "left").withColumn(f"{side}_rungs", probed).drop(*ladders.columns)
     agreements = "zip_with(place_rungs, before_rungs, (one, other) -> one <=> other)"
     strides = f"coalesce(array_position(array_append({agreements}, false), false) - 1, 0)"
     return pairs.selectExpr("rank", "place", "before", f"int(lcp + {stride} * {strides}) AS lcp")

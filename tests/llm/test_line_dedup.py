@@ -5,6 +5,7 @@ import pytest
 
 from staffweave.llm.line_dedup import remove_repeated_lines
 from staffweave.llm.suffix_array import SuffixArray
+from staffweave.session import session_settings
 from tests.llm.corpora import bag, documents, prose, with_clashing_columns
 
 
@@ -100,6 +101,14 @@ def test_odd_rows(spark, rng):
     assert bag(result, "matches", "Rank") == {("other", "other"): len(rows)}
 
 
+def test_a_very_long_repeated_run_goes_without_any_broadcast(spark):
+    log = [f"entry {number % 30_011}" for number in range(40_000)]
+    rows = [(1, "\n".join(log)), (2, "\n".join([*log[:25_000], "own line", *log[5:]]))]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = bag(remove_repeated_lines(documents(spark, rows), min_lines=9000), "doc_id", "text")
+    assert result == {(1, "\n".join(log[:30_011])): 1, (2, "own line"): 1}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing\nrepeats")]])
 def test_corpus_without_repeats(spark, rows):
     assert bag(remove_repeated_lines(documents(spark, rows)), "doc_id", "text") == Counter(rows)
