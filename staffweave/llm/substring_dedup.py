@@ -9,12 +9,13 @@ dealt into blocks of bounded size, and the work takes three passes over the bloc
 3. Every block cuts the windows that turned out to have an earlier document.
 
 A sketch of fixed size would fill up as the corpus grows, and one that grows cannot be broadcast. This one is a
-row of shards, as many as there are blocks, and each task merges one. A window's address names its shard and its
-counter in each of the shard's rows. A block touches few of all counters, so its sketch travels in sparse form, as
-addresses. However often a window occurs, a block reports it at most twice, so no shard is hot.
+row of shards, about as many as there are blocks. A window's address names its shard and its counter in each of the
+shard's rows. A block touches few of all counters, so its sketch travels in sparse form, as addresses. Sketches and
+exact groups are both merged along a `MergeTree`. Counts stop at two on every level, so no shard is hot.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,120 +27,112 @@ from pyspark.sql import functions as F
 
 from staffweave.llm.arrays import (
     SPANS,
-    as_binaries,
     covered,
     flat_bytes,
     framed,
     kept,
     list_offsets,
     marked_spans,
-    offsets_of,
     ranges,
     split_words,
     sums,
 )
 from staffweave.llm.corpus import DOC_KEY, doc_key, whole_text
+from staffweave.llm.merge_tree import MergeTree, node_of, opened, parcels, senders
 from staffweave.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 WINDOW_WORDS = 50
 BLOCK_BYTES = 4 << 20
+# One level of merging serves 32 GB, and two serve 256 TB.
+MAX_FAN_OUT = 8192
 
 # Odd multipliers: one per row of the sketch, and the base of the rolling hash.
 _ROW_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 _BASE = 0x9E3779B97F4A7C15
 _ROW_OVERHEAD_BYTES = 32
 
-_SKETCH = "shard int, block int, keys binary"
-_CLAIMS = "shard int, block int, digests binary, windows binary, first_docs binary, last_docs binary"
-_VERDICTS = "block int, windows binary, first_docs binary"
+_SKETCH = "receiver int, sender int, keys binary"
+_CLAIMS = "receiver int, sender int, digests binary, tickets binary, first_docs binary, last_docs binary"
+_VERDICTS = "receiver int, sender int, tickets binary, first_docs binary"
 _RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, removed {SPANS}, text string"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """Remove each word covered by `window` consecutive words that also stand in a document with a smaller id.
 
     Returns per row `doc_id`, `n_words`, `n_removed`, the `removed` half-open spans of word numbers, and `text`:
     the kept words joined by one space. Words are compared as they are, and windows are judged on the input.
     A text shorter than a window, or null, loses nothing. Repeats within a document, or between rows that share
-    an id or have none, remove nothing. `block_bytes` is the text that a task holds at once; it changes no result.
+    an id or have none, remove nothing. `block_bytes` is the text that a task holds at once, and `max_fan_out` the
+    most rows that it writes for that text. Neither changes a result.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
     (corpus_bytes,) = docs.agg(F.sum(F.octet_length(whole_text()) + _ROW_OVERHEAD_BYTES)).first()
     n_blocks = math.ceil((corpus_bytes or 1) / block_bytes)
-    steps = _Steps(window, n_shards=n_blocks, width_bits=min(32, (block_bytes - 1).bit_length()))
+    steps = _Steps(window, MergeTree.over(n_blocks, max_fan_out), width_bits=min(32, (block_bytes - 1).bit_length()))
 
     def blocks() -> GroupedData:
         keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *doc_key())
         return keyed.withColumn("block", F.pmod(F.xxhash64(*DOC_KEY), F.lit(n_blocks)).cast("int")).groupBy("block")
 
+    def with_blocks(sent: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return blocks().cogroup(sent.groupBy("receiver")).applyInArrow(lambda own, theirs: step(own, theirs), schema)
+
     sketches = blocks().applyInArrow(lambda rows: steps.sketch(rows), _SKETCH)
-    suspects = sketches.groupBy("shard").applyInArrow(lambda rows: steps.estimate(rows), _SKETCH)
-    claims = blocks().cogroup(suspects.groupBy("block")).applyInArrow(lambda own, sent: steps.claim(own, sent), _CLAIMS)
-    verdicts = claims.groupBy("shard").applyInArrow(lambda rows: steps.judge(rows), _VERDICTS)
-    return blocks().cogroup(verdicts.groupBy("block")).applyInArrow(lambda own, sent: steps.cut(own, sent), _RESULT)
+    suspects = steps.tree.answers(sketches, steps.merge_sketches, steps.estimate, _SKETCH)
+    verdicts = steps.tree.answers(with_blocks(suspects, steps.claim, _CLAIMS), steps.merge_claims, _judge, _VERDICTS)
+    return with_blocks(verdicts, steps.cut, _RESULT)
 
 
 @dataclass(frozen=True)
 class _Steps:
-    """What a task does with one block or one shard. A row between two steps holds arrays for one receiver."""
+    """What a task does with one block, or with the parcels of one node of the tree."""
 
     window: int
-    n_shards: int
+    tree: MergeTree
     width_bits: int
 
     def sketch(self, docs: pa.Table) -> pa.Table:
-        """A block's sparse sketch, with counts that stop at two."""
-        addresses = np.sort(_Block(docs, self.window, self.n_shards).addresses)
-        addresses = np.concatenate([addresses[:2], addresses[2:][addresses[2:] != addresses[:-2]]])
-        return _signed("block", docs, _parcels("shard", addresses >> 32, keys=addresses.astype(np.uint32)))
-
-    def estimate(self, sketches: pa.Table) -> pa.Table:
-        """Add up one shard of all sketches, and tell each block which of its keys are counted twice or more."""
-        keys, senders = _opened(sketches, "keys", np.uint32), _repeated(sketches, "block", "keys", np.uint32)
-        repeated = np.ones(len(keys), bool)
-        for multiplier in _ROW_MULTIPLIERS:
-            cells = (keys * np.uint32(multiplier)) >> (32 - self.width_bits)
-            repeated &= np.bincount(cells)[cells] >= 2
-        return _signed("shard", sketches, _parcels("block", senders[repeated], keys=keys[repeated]))
+        block = self._block(docs)
+        return self._sparse_sketch(block.addresses, block.number, level=0)
+
+    def merge_sketches(self, sketches: pa.Table, level: int) -> pa.Table:
+        return self._sparse_sketch(opened(sketches, "keys", np.uint64), node_of(sketches), level + 1)
+
+    def estimate(self, sketches: pa.Table, suspects: pa.Table | None, level: int) -> pa.Table:
+        """Tell each sender which of its keys are counted twice or more. A shard adds up its counters to know."""
+        keys = opened(sketches, "keys", self._key_type(level))
+        if suspects is None:
+            rows = ((keys * np.uint32(multiplier)) >> (32 - self.width_bits) for multiplier in _ROW_MULTIPLIERS)
+            repeated = np.all([np.bincount(cells)[cells] >= 2 for cells in rows], axis=0)
+        else:
+            repeated = _is_in(keys, self._addresses(suspects, level + 1))
+        return parcels(node_of(sketches), senders(sketches, "keys", keys.dtype)[repeated], keys=keys[repeated])
 
     def claim(self, docs: pa.Table, suspects: pa.Table) -> pa.Table:
-        """For each distinct suspect window of a block: its digest, one place, and its first and last document."""
-        block = _Block(docs, self.window, self.n_shards)
-        shards = _repeated(suspects, "shard", "keys", np.uint32).astype(np.uint64)
-        windows = block.windows_at(shards << 32 | _opened(suspects, "keys", np.uint32))
-        digests = block.digests(windows)
-        groups = _group_numbers(digests)
-        first = np.unique(groups, return_index=True)[1]
-        last = len(groups) - 1 - np.unique(groups[::-1], return_index=True)[1]
-        claims = _parcels(
-            "shard",
-            block.addresses[windows[first]] >> 32,
-            digests=digests[first],
-            windows=windows[first].astype(np.uint32),
-            first_docs=block.doc_order[windows[first]],
-            last_docs=block.doc_order[windows[last]],
-        )
-        return _signed("block", docs, claims)
+        """Name the first and last document of each distinct suspect window. The ticket is one of its places."""
+        block = self._block(docs)
+        windows = block.windows_at(self._addresses(suspects, level=0))
+        holders = block.doc_order[windows]
+        return self._claims(block.digests(windows), windows, holders, holders, block.number, level=0)
 
-    def judge(self, claims: pa.Table) -> pa.Table:
-        """Group a shard's claims by digest, and name the first document to the blocks that hold a later one."""
-        groups = _group_numbers(_opened(claims, "digests", "V16"))
-        first_docs = _group_minima(groups, _opened(claims, "first_docs", np.int64), len(groups))[groups]
-        beaten = first_docs < _opened(claims, "last_docs", np.int64)
-        windows, senders = _opened(claims, "windows", np.uint32), _repeated(claims, "block", "windows", np.uint32)
-        return _parcels("block", senders[beaten], windows=windows[beaten], first_docs=first_docs[beaten])
+    def merge_claims(self, claims: pa.Table, level: int) -> pa.Table:
+        digests, first_docs, last_docs = _claimed(claims.sort_by("sender"))
+        return self._claims(digests, np.arange(len(digests)), first_docs, last_docs, node_of(claims), level + 1)
 
     def cut(self, docs: pa.Table, verdicts: pa.Table) -> pa.Table:
         """Apply each verdict to all equal windows of the block."""
-        block = _Block(docs, self.window, self.n_shards)
-        judged = _opened(verdicts, "windows", np.uint32)
+        block = self._block(docs)
+        judged = opened(verdicts, "tickets", np.uint32)
         windows = block.windows_at(block.addresses[judged])
         groups = _group_numbers(block.digests(windows))
         judged_groups = groups[np.searchsorted(windows, judged)]
-        first_docs = _group_minima(judged_groups, _opened(verdicts, "first_docs", np.int64), len(groups))
+        first_docs = _group_minima(judged_groups, opened(verdicts, "first_docs", np.int64), len(groups))
         starts = block.first_words[windows[first_docs[groups] < block.doc_order[windows]]]
         removed = covered(starts, starts + self.window, block.offsets[-1])
         return pa.table(
@@ -152,13 +145,63 @@ class _Steps:
             }
         )
 
+    def _block(self, docs: pa.Table) -> "_Block":
+        return _Block(docs, self.window, self.tree.n_shards)
+
+    def _sparse_sketch(self, addresses: np.ndarray, sender: int, level: int) -> pa.Table:
+        addresses = np.sort(addresses)
+        addresses = np.concatenate([addresses[:2], addresses[2:][addresses[2:] != addresses[:-2]]])
+        keys = addresses.astype(self._key_type(level))
+        return parcels(sender, self.tree.towards(addresses >> 32, sender, level), keys=keys)
+
+    def _key_type(self, level: int) -> type:
+        """Between a shard and its senders, an address goes without the shard's number."""
+        return np.uint32 if self.tree.is_last(level) else np.uint64
+
+    def _addresses(self, suspects: pa.Table, level: int) -> np.ndarray:
+        keys = opened(suspects, "keys", self._key_type(level))
+        return senders(suspects, "keys", np.uint32).astype(np.uint64) << 32 | keys if self.tree.is_last(level) else keys
+
+    def _claims(
+        self, digests: np.ndarray, tickets: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, sender: int, level: int
+    ) -> pa.Table:
+        """One claim per distinct digest, with the ticket of its first mention."""
+        groups = _group_numbers(digests)
+        mentions = np.unique(groups, return_index=True)[1]
+        shards = digests[mentions].view(np.uint64)[::2] % np.uint64(self.tree.n_shards)
+        return parcels(
+            sender,
+            self.tree.towards(shards, sender, level),
+            digests=digests[mentions],
+            tickets=tickets[mentions].astype(np.uint32),
+            first_docs=_group_minima(groups, firsts, len(mentions)),
+            last_docs=~_group_minima(groups, ~lasts, len(mentions)),
+        )
+
+
+def _judge(claims: pa.Table, verdicts: pa.Table | None, _level: int) -> pa.Table:
+    """Name the first document of a window to the senders that hold a later one."""
+    claims = claims.sort_by("sender")
+    digests, first_docs, last_docs = _claimed(claims)
+    groups = judged = _group_numbers(digests)
+    if verdicts is not None:
+        judged, first_docs = groups[opened(verdicts, "tickets", np.uint32)], opened(verdicts, "first_docs", np.int64)
+    first_docs = _group_minima(judged, first_docs, len(groups))[groups]
+    beaten, tickets = first_docs < last_docs, opened(claims, "tickets", np.uint32)
+    losers = senders(claims, "tickets", np.uint32)[beaten]
+    return parcels(node_of(claims), losers, tickets=tickets[beaten], first_docs=first_docs[beaten])
+
+
+def _claimed(claims: pa.Table) -> tuple[np.ndarray, ...]:
+    return opened(claims, "digests", "V16"), *(opened(claims, name, np.int64) for name in ("first_docs", "last_docs"))
+
 
 class _Block:
     """The windows of a block's documents, numbered alike in every pass, in whatever order the rows arrive."""
 
     def __init__(self, docs: pa.Table, window: int, n_shards: int):
         docs = docs.sort_by([(name, "ascending") for name in DOC_KEY])
-        self.window, self.doc_ids = window, docs["doc_id"]
+        self.window, self.number, self.doc_ids = window, docs["block"][0].as_py(), docs["doc_id"]
         self.words = split_words(docs["text"].combine_chunks().cast(pa.string()))
         self.offsets = list_offsets(self.words)
         self.spaced, self.word_starts = flat_bytes(framed(self.words.flatten(), b"", b" "))
@@ -171,7 +214,7 @@ class _Block:
         self.addresses = hashes % np.uint64(n_shards << 32)
 
     def windows_at(self, addresses: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(np.asarray(pc.is_in(self.addresses, pa.array(addresses))))
+        return np.flatnonzero(_is_in(self.addresses, addresses))
 
     def digests(self, windows: np.ndarray) -> np.ndarray:
         text, first = self.spaced.tobytes(), self.first_words[windows]
@@ -200,25 +243,5 @@ def _group_minima(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.n
     return minima
 
 
-def _parcels(to: str, receivers: np.ndarray, **contents: np.ndarray) -> pa.Table:
-    """One row per receiver, with its part of each array as bytes."""
-    order = np.argsort(receivers, kind="stable")
-    names, sizes = np.unique(receivers, return_counts=True)
-    packed = {name: as_binaries(values[order], offsets_of(sizes)) for name, values in contents.items()}
-    return pa.table({to: names.astype(np.int32), **packed})
-
-
-def _signed(sender: str, group: pa.Table, parcels: pa.Table) -> pa.Table:
-    """Add the number of the block or shard that sends the parcels."""
-    return parcels.append_column(sender, pa.repeat(group[sender][0], len(parcels)))
-
-
-def _opened(parcels: pa.Table, name: str, dtype: np.typing.DTypeLike) -> np.ndarray:
-    data, _offsets = flat_bytes(parcels[name].combine_chunks())
-    return data.view(dtype)
-
-
-def _repeated(parcels: pa.Table, label: str, name: str, dtype: np.typing.DTypeLike) -> np.ndarray:
-    """Each parcel's `label`, once for every element of its array `name`."""
-    sizes = pc.binary_length(parcels[name]).to_numpy() // np.dtype(dtype).itemsize
-    return np.repeat(parcels[label].to_numpy(), sizes)
+def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.asarray(pc.is_in(values, pa.array(wanted)))
