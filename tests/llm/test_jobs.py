@@ -16,6 +16,7 @@ from staffweave.llm.sql import statement
 from staffweave.llm.tokenizing import load_tokenizer
 from staffweave.storage import Folder
 from tests.llm.repairs import plain_report
+from tests.llm.test_simhash import brute_force_groups
 from tests.support import assert_same_rows, executed_plan
 
 ODD_TEXTS = [None, "", "\n \n", "42", "CC-BY cc by; ALL RIGHTS\nRESERVED é <|endoftext|>"]
@@ -65,6 +66,12 @@ def test_job_equals_its_statement(spark, tables, data_dir, job, stated_in):
         assert_same_rows(job(spark, data_dir).select(*expected.columns).collect(), expected.fetchall())
 
 
+def test_fingerprints_in_hexadecimal_and_their_groups_equal_brute_force(spark, tables, data_dir):
+    rows = [(row["doc_id"], row["text"]) for row in tables["documents"].to_pylist()]
+    expected = [(doc_id, f"{value % 2**64:016x}", first) for doc_id, value, first in brute_force_groups(rows)]
+    assert_same_rows(jobs.simhash_groups(spark, data_dir).collect(), expected)
+
+
 def test_held_out_languages_are_predicted(spark, tables, data_dir):
     labels = {row["doc_id"]: row["lang"] for row in tables["documents"].to_pylist()}
     rows = jobs.language_predictions(spark, data_dir).collect()

@@ -1,3 +1,4 @@
+import itertools
 from collections import Counter
 from fractions import Fraction
 
@@ -70,6 +71,19 @@ def test_sources_come_near_their_capped_targets(spark, rows):
     assert max(Counter((row.source, row.shard) for row in plan if row.part_size).values()) <= 2
 
 
+def test_the_selection_equals_walking_through_each_shard_word_by_word(spark, rows):
+    seeded = {"draw": F.expr("xxhash64(3, doc_order, text_hash)"), "luck": F.expr("xxhash64(3, source, shard)")}
+    plan = plan_mix(documents(spark, rows), (5, 2, 1), seed=3).withColumns(seeded).orderBy("source", "shard", "draw")
+    for _, shard in itertools.groupby(plan.collect(), lambda row: (row.source, row.shard)):
+        first, *_ = shard = list(shard)
+        holders = [number for number, row in enumerate(shard) for _ in range(row.size)]
+        passes, rest = divmod(min(first.quota * first.block_size, 3 * len(holders)), max(len(holders), 1))
+        starts = range(0, len(holders) - rest + 1, first.block_size)
+        taken = Counter(holders * passes + holders[starts[first.luck % len(starts)] :][:rest])
+        expected = Counter((row.doc_id, taken[number]) for number, row in enumerate(shard))
+        assert Counter((row.doc_id, row.taken) for row in shard) == expected
+
+
 def test_only_the_seed_changes_the_selection(spark, rows):
     def selection(partitions, seed):
         return bag(plan_mix(documents(spark, rows, partitions), (5, 2, 1), seed=seed), "doc_id", "taken", "part_start")

@@ -73,6 +73,29 @@ def test_shortest_pack_is_filled_first():
     ]
 
 
+def packed_piece_by_piece(lengths: list[int], max_tokens: int) -> list[int]:
+    """The tokens of each sequence, if every piece goes to the shortest one and opens a new one where it must."""
+    sequences = []
+    for length in sorted(lengths, reverse=True):
+        if not sequences or min(sequences) + length > max_tokens:
+            sequences.append(0)
+        sequences[sequences.index(min(sequences))] += length
+    return sequences
+
+
+@given(st.lists(st.integers(1, 40), max_size=200))
+def test_patterns_fill_sequences_as_placing_piece_by_piece_does(lengths):
+    filled = [pattern.tokens for pattern in shortest_pack_first(Counter(lengths), 40) for _ in range(pattern.sequences)]
+    assert sorted(filled) == sorted(packed_piece_by_piece(lengths, 40))
+
+
+def test_pack_fills_sequences_as_placing_piece_by_piece_does(spark, rng):
+    lengths = [rng.choice([rng.randint(1, 64), 7]) for _ in range(2000)]
+    packed = pack(spark.createDataFrame(list(enumerate(lengths)), "piece int, length int"), 64, slice_rows=50)
+    filled = [tokens for _, tokens in packed.groupBy("sequence_id").sum("length").collect()]
+    assert sorted(filled) == sorted(packed_piece_by_piece(lengths, 64))
+
+
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**12)))
 def test_patterns_hold_the_histogram_and_stay_few(histogram):
     patterns, placed = shortest_pack_first(histogram, 40), Counter()
