@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffweave.llm.corpus import boxed, unboxed, whole_text
-from staffweave.llm.words import bind, chained_hash, lower_ascii, shingle_hashes, words
+from staffweave.llm.words import bind, lower_ascii, shingle_hashes, words
 
 K = 64
 SHINGLE_WORDS = 5
@@ -30,7 +30,7 @@ def sketch(text: Column, k: int = K, shingle_words: int = SHINGLE_WORDS) -> Colu
     """The sketch of a whole text, with A to Z lower-cased. It is empty if the text is null or has no word."""
     if k < 2:
         raise ValueError("A sketch holds at least two hashes")
-    hashes = bind(words(lower_ascii(text)), lambda bound: shingle_hashes(bound, shingle_words, chained_hash))
+    hashes = bind(words(lower_ascii(text)), lambda bound: shingle_hashes(bound, shingle_words))
     return _smallest(hashes, k)
 
 

@@ -10,19 +10,21 @@ probability of 2e-11. Copies share a fingerprint and enter the grid once.
 """
 
 import functools
+import itertools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffweave.llm.arrays import list_offsets, offsets_of, owners, portions
+from staffweave.llm.arrays import flat_bytes, framed, list_offsets, offsets_of, owners, portions, ranges, split_words
 from staffweave.llm.corpus import DOC_KEY, box_hash, boxed, doc_key, unboxed, whole_text
-from staffweave.llm.words import lower_ascii, shingle_hashes, words
 from staffweave.operators.components import connected_components
-from staffweave.operators.skew import TILE_ROWS, hot_keys, salted_lookup, tiled_join
+from staffweave.operators.skew import TILE_ROWS, hot_keys, lookup, salted_lookup, tiled_join
 from staffweave.session import ship_with_tasks
-from staffweave.storage import materialize
+from staffweave.storage import materialize, releases_intermediates
 
 ship_with_tasks(__name__)
 
@@ -30,15 +32,21 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SEGMENT_BITS = 2
 
-_HASHES_AT_ONCE = 1 << 18
+_HASH_SEED = 42
+_TEXT_BYTES_AT_ONCE = 1 << 18
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add `fingerprint`: the bits that are set in over half of the text's shingle hashes. A to Z are lower-cased."""
-    split = boxed(docs, words(lower_ascii(whole_text())).alias("words"))
-    return unboxed(
-        split, fingerprint=F.arrow_udf(_majority_bits, "long")(shingle_hashes(F.col("words"), shingle_words))
-    )
+    if shingle_words < 1:
+        raise ValueError("A shingle has at least one word")
+
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        parts = (texts[rows] for rows in portions(pc.binary_length(texts).to_numpy() + 256, _TEXT_BYTES_AT_ONCE))
+        return pa.array(np.concatenate([_majority_bits(*_shingle_hashes(part, shingle_words)) for part in parts]))
+
+    fingerprint = F.arrow_udf(fingerprints, "long").asNondeterministic()(F.make_valid_utf8(whole_text()))
+    return unboxed(boxed(docs, fingerprint.alias("fingerprint")), fingerprint=F.col("fingerprint"))
 
 
 def close_pairs(
@@ -67,29 +75,59 @@ def near_duplicate_groups(
     Null and blank texts have the fingerprint 0 and link like any other. Every row is grouped by its own text,
     also if it shares its id or has none. A group without any id has a null `component_id`.
     """
-    grouped = _with_leaders(docs, shingle_words, max_distance)
+    grouped = _with_leaders(materialize(_fingerprinted(docs, shingle_words)), max_distance)
     return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
+@releases_intermediates
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
     """Keep one row, with all its columns, of each of the `near_duplicate_groups`: the one with the smallest id.
 
     Among rows that share that id, or have none, a hash of their content decides.
+
+    Deleting repeated lines takes from a near copy just what made it one. So if `uncut` holds the documents as they were
+    before, the rows are first grouped by those texts, and the rows that stay then by their own. An uncut text stands
+    for a row only if it has the row's id and all of its lines.
     """
-    grouped = _with_leaders(docs, shingle_words, max_distance)
-    leaders = grouped.where("member = leader").select("leader.*").drop("doc_id")
+    if uncut is None:
+        rows = materialize(_fingerprinted(docs, shingle_words))
+    else:
+        firsts = _with_leaders(_as_before_cuts(docs, uncut, shingle_words), max_distance).where("member = leader")
+        rows = materialize(firsts.selectExpr("member", "own_fingerprint AS fingerprint"))
+    leaders = _with_leaders(rows, max_distance).where("member = leader").select("leader.*").drop("doc_id")
     leading = boxed(docs, *doc_key()).join(leaders, DOC_KEY, "semi")
     by_content = Window.partitionBy(*DOC_KEY).orderBy(box_hash(leading))
     return unboxed(leading.withColumn("copy", F.row_number().over(by_content)).where("copy = 1"))
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Per row: its id, its fingerprint, its key as `member`, and the key of its group's first row as `leader`."""
+def _fingerprinted(docs: DataFrame, shingle_words: int, *further: Column) -> DataFrame:
+    """Per row: its id, its key as `member`, and its fingerprint."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    members = docs.select(doc_id, F.struct(*doc_key(), doc_id).alias("member"), "text")
-    rows = materialize(with_fingerprints(members, shingle_words).drop("text"))
+    members = docs.select(doc_id, F.struct(*doc_key(), doc_id).alias("member"), "text", *further)
+    return with_fingerprints(members, shingle_words).drop("text")
+
+
+def _as_before_cuts(docs: DataFrame, uncut: DataFrame, shingle_words: int) -> DataFrame:
+    """Per row: its `member` key, its `own_fingerprint` and that of its uncut text. Only hashes are shuffled."""
+    lines = F.transform(F.array_remove(F.split(whole_text(), "\n"), ""), lambda line: F.hash(line)).alias("lines")
+    before = _fingerprinted(uncut.where("doc_id IS NOT NULL"), shingle_words, lines)
+    before = before.groupBy("doc_id").agg(F.min(F.struct("fingerprint", "lines")).alias("uncut"))
+    return materialize(
+        lookup(_fingerprinted(docs, shingle_words, lines), before, "doc_id").selectExpr(
+            "member",
+            "fingerprint AS own_fingerprint",
+            "if(array_size(array_except(lines, uncut.lines)) = 0, uncut.fingerprint, fingerprint) AS fingerprint",
+        )
+    )
+
+
+def _with_leaders(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Add to stored rows with a `member` key and a `fingerprint` the key of their group's first row, as `leader`."""
     classes = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("first")))
 
     linked = connected_components(close_pairs(classes, max_distance)).toDF("fingerprint", "component")
@@ -119,16 +157,28 @@ def _in_cells_around(points: DataFrame, radius: int, segment_bits: int) -> DataF
     return points
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
+def _shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The XXH64 of every `length` words joined by a space, and each text's offsets. Fewer words are one shingle.
+
+    All words are joined once, and a shingle is a slice of that.
+    """
+    words = split_words(pc.ascii_lower(texts))
+    offsets = list_offsets(words)
+    spaced, word_starts = flat_bytes(framed(words.flatten(), b"", b" "))
+    n_shingles = np.maximum(np.diff(offsets) - length + 1, np.diff(offsets) > 0)
+    firsts = ranges(offsets[:-1], n_shingles)
+    ends = np.minimum(firsts + length, np.repeat(offsets[1:], n_shingles))
+    spans = map(slice, word_starts[firsts].tolist(), (word_starts[ends] - 1).tolist())
+    hashes = map(xxhash.xxh64_intdigest, map(spaced.tobytes().__getitem__, spans), itertools.repeat(_HASH_SEED))
+    return np.fromiter(hashes, np.uint64, len(firsts)), offsets_of(n_shingles)
+
+
+def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Count each list's bits from a histogram of each of the eight bytes."""
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-    sizes = np.diff(list_offsets(hashes))
-    majority = np.zeros((len(hashes), 8), np.uint8)
-    for rows in portions(sizes + 256, _HASHES_AT_ONCE):
-        octets = hashes[rows].flatten().to_numpy().view(np.uint8).reshape(-1, 8)
-        histogram_starts = 256 * owners(offsets_of(sizes[rows]))
-        for place in range(8):
-            histograms = np.bincount(histogram_starts + octets[:, place], minlength=256 * len(sizes[rows]))
-            votes = histograms.reshape(-1, 256) @ bits_of_byte
-            majority[rows, place] = np.packbits(2 * votes > sizes[rows, None], axis=1)[:, 0]
-    return pa.array(majority.view(np.int64)[:, 0])
+    sizes, histogram_starts = np.diff(offsets), 256 * owners(offsets)
+    majority = np.zeros((len(sizes), 8), np.uint8)
+    for place, octets in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+        votes = np.bincount(histogram_starts + octets, minlength=256 * len(sizes)).reshape(-1, 256) @ bits_of_byte
+        majority[:, place] = np.packbits(2 * votes > sizes[:, None], axis=1)[:, 0]
+    return majority.view(np.int64)[:, 0]

@@ -26,23 +26,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, _SPACES), "")
 
 
-def spaced_hash(shingle: Column) -> Column:
-    """The XXH64 (seed 42) of words joined by a space."""
-    return F.xxhash64(F.array_join(shingle, " "))
-
-
-def chained_hash(shingle: Column) -> Column:
-    """The XXH64 of words, each seeded with the hash so far and the first with 42. It builds no string."""
-    return F.xxhash64(shingle)
-
-
-def shingle_hashes(all_words: Column, length: int, hash_of: Callable[[Column], Column] = spaced_hash) -> Column:
+def shingle_hashes(all_words: Column, length: int) -> Column:
     """The hash of every `length` consecutive words, in order and with repeats.
 
+    It is the XXH64 of the words, each seeded with the hash so far and the first with 42, so no string is built.
     Fewer words are one shingle, and no words are none. `all_words` must be a stored column or come from `bind`.
     """
     if length < 1:
         raise ValueError("A shingle has at least one word")
     starts = F.sequence(F.lit(1), F.greatest(F.size(all_words) - length + 1, F.lit(1)))
-    each = F.transform(starts, lambda start: hash_of(F.slice(all_words, start, length)))
+    each = F.transform(starts, lambda start: F.xxhash64(F.slice(all_words, start, length)))
     return F.when(F.size(all_words) > 0, each).otherwise(F.array())
