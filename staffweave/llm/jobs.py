@@ -76,13 +76,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing_manifest(read_documents(spark, data_dir))
+    return pack(checksummed_pieces(read_documents(spark, data_dir)).drop("ids"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack the documents, with a checksum standing for each piece's ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The `token_pieces` under the usual tokenizer, with a checksum of each piece's ids."""
     pieces = token_pieces(docs, load_tokenizer())
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

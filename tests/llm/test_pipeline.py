@@ -1,20 +1,23 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from staffweave.llm.corpus import read_documents
+from staffweave.llm.packing import assemble
 from staffweave.llm.tokenizing import load_tokenizer
 from staffweave.storage import materialize
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns, words
+from tests.support import intermediate_tables, tables_read_by
 
 
-def stage_results(spark, docs):
+def stage_results(spark, docs, data_dir="unused"):
     results, columns = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        docs = results[name] = materialize(stage(spark, with_clashing_columns(docs), "unused"))
+        docs = results[name] = materialize(stage(spark, with_clashing_columns(docs), data_dir))
     return results
 
 
@@ -63,6 +66,33 @@ def test_empty_table(spark):
     assert all(frame.isEmpty() for frame in stage_results(spark, documents(spark, [])).values())
 
 
-def test_run_equals_the_stages_in_turn(spark, tiny_dir):
-    packed = stage_results(spark, read_documents(spark, tiny_dir))["packing"]
-    assert bag(corpus_pipeline.run(spark, tiny_dir), "*") == bag(packed, "*")
+def test_a_near_copy_goes_although_line_dedup_has_made_it_unlike_its_original(spark, rng, tmp_path):
+    lines = [prose(rng, 60) for _ in range(100)]
+    edited = [*lines[:50], f"{lines[50]} the", *lines[51:]]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(edited)), (3, prose(rng, 50)), (4, f"{prose(rng, 50)}\n{lines[0]}")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    shortened = materialize(corpus_pipeline.delete_repeated_lines(spark, documents(spark, rows), str(tmp_path)))
+    assert dict(shortened.select("doc_id", "text").collect())[2] == edited[50]
+
+    def kept(docs) -> set[int]:
+        return {row.doc_id for row in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()}
+
+    assert kept(shortened) == {1, 3, 4}
+    assert kept(shortened.where("doc_id > 1")) == {2, 3, 4}
+    assert kept(documents(spark, [(1, prose(rng, 50)), (2, prose(rng, 50)), (None, None)] * 2)) == {1, 2, None}
+
+
+def test_run_equals_the_stages_in_turn_and_its_result_alone_gives_the_sequences(spark, tiny_dir):
+    stages, before = stage_results(spark, read_documents(spark, tiny_dir), tiny_dir), intermediate_tables(spark)
+    packed = corpus_pipeline.run(spark, tiny_dir)
+    assert bag(packed, "*") == bag(stages["packing"], "*")
+    assert intermediate_tables(spark) - before == tables_read_by(packed)
+
+    tokenizer, expected, found = load_tokenizer(), Counter(), Counter()
+    for row in stages["mix_sources"].collect():
+        ids = (*tokenizer.encode(row.text, add_special_tokens=False).ids, 1)
+        expected.update((row.doc_id, ids[start : start + 2048]) for start in range(0, len(ids), 2048))
+    for sequence in assemble(packed).collect():
+        pieces = np.split(np.frombuffer(sequence.ids, "<u4")[: sequence.n_tokens], sequence.offsets[1:])
+        found.update(zip(sequence.doc_ids, map(tuple, pieces), strict=True))
+    assert found == expected
