@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffweave.llm.corpus import DOCUMENT_COLUMNS, read_documents
-from staffweave.llm.jobs import SOURCE_WEIGHTS, packing_manifest
+from staffweave.llm.jobs import SOURCE_WEIGHTS, checksummed_pieces
 from staffweave.llm.language_id import keep_identified, learn_languages
 from staffweave.llm.line_dedup import remove_repeated_lines
 from staffweave.llm.mixing import apply_mix, plan_mix
+from staffweave.llm.packing import pack
 from staffweave.llm.simhash import drop_near_duplicates
-from staffweave.storage import materialize
+from staffweave.storage import Folder, keep_only, materialize, releases_intermediates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +32,12 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group. Repeated rows are one group, and so are all texts without a word."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    """Keep the first document of each group. Repeated rows are one group, and so are all texts without a word.
+
+    The stage before has cut from near copies the lines that they share, so their texts in `documents` count as well.
+    """
+    uncut = read_documents(spark, sf_dir) if Folder(spark, f"{sf_dir}/documents.parquet").exists() else None
+    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), uncut=uncut)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +46,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, copies included, its place in a sequence. A null text is the end token alone."""
-    return packing_manifest(docs)
+    """Give every piece of every row, copies included, its place in a sequence. A null text is the end token alone.
+
+    A piece carries its `ids`, so `packing.assemble` needs nothing else to make the sequences.
+    """
+    return pack(checksummed_pieces(docs))
 
 
 STAGES = [
@@ -54,11 +62,13 @@ STAGES = [
 ]
 
 
+@releases_intermediates
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to shared storage, and the next stage reads it there."""
+    """Apply the stages to `documents`. Each result lies in shared storage until the next stage has stored its own."""
     docs = read_documents(spark, sf_dir)
     for _name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
+        keep_only(docs)
     return docs
 
 
