@@ -25,12 +25,14 @@ from staffweave.rules import OPEN_GATE, Rules
 from staffweave.session import concurrently
 from staffweave.sinks.golden import publish_golden
 from staffweave.sinks.review import write_rejects
+from staffweave.storage import scoped_intermediates
 from staffweave.streaming.intake import FileIntake
 from staffweave.streaming.queries import backfill
 
 logger = logging.getLogger(__name__)
 
 
+@scoped_intermediates()
 def integrate_source_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole integration on the delivered files, and return the published golden table.
 
@@ -52,6 +54,7 @@ def golden_employees(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _golden(exports.stored(root), RunFolders.under(root), exports.rules)
 
 
+@scoped_intermediates()
 def integration_run_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the integration on the delivered files, and return what its cleaning and deduplication lost.
 

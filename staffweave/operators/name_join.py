@@ -26,6 +26,7 @@ from staffweave.functions.similarity import similarity
 from staffweave.operators.gram_prefixes import GramPrefixes
 from staffweave.operators.rows import stacked
 from staffweave.operators.skew import HOT_ROWS, TILE_ROWS, HotKeys, hot_keys, largest_keys, tiled_join
+from staffweave.session import concurrently
 from staffweave.storage import materialize, materialize_measured
 
 _PROBES_PER_TILE = 20
@@ -125,7 +126,8 @@ class NameJoin:
 
     def candidates(self) -> DataFrame:
         """The pairs of different names that have to be scored, as `id_1` and `id_2`."""
-        met = [self._met_by_classes(), *([self._met_by_grams()] if self.totals["long_names"] > 1 else [])]
+        filters = [self._met_by_classes, *([self._met_by_grams] if self.totals["long_names"] > 1 else [])]
+        met = concurrently(self.names.sparkSession, *filters)
         fewest_edits = F.expr("greatest(bit_count(low_1 ^ low_2) + bit_count(high_1 ^ high_2), abs(size_1 - size_2))")
         is_plausible = fewest_edits <= F.expr("size_1 + size_2") * self.share
         is_new = F.expr("id_1 < id_2" if self.is_self_join else "id_1 != id_2")

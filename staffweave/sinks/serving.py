@@ -52,11 +52,15 @@ def point_links(pointer: Folder, version: Folder, links: Iterable[Folder]) -> No
     """
     if (current := pointer.mounted_path()) is None:
         return
-    incoming = current.with_name(f"_{current.name}-{uuid.uuid4().hex}")
+    # The link keeps a name of its own, so that moving the pointer on removes nothing that an earlier run made.
+    own_name, incoming = (current.with_name(f"_{kind}-{uuid.uuid4().hex}") for kind in ("link", "incoming"))
     try:
-        incoming.symlink_to(os.path.relpath(version.mounted_path(), current.parent))
-    except OSError as error:
-        logger.warning("%s gets no stable paths, since it cannot hold links: %s", current.parent, error)
+        if current.exists() and not current.is_symlink():
+            raise FileExistsError(f"{current} is no link")
+        own_name.symlink_to(os.path.relpath(version.mounted_path(), current.parent))
+        os.link(own_name, incoming, follow_symlinks=False)
+    except (OSError, NotImplementedError) as error:
+        logger.warning("%s gets no stable paths: %s", current.parent, error)
         return
     incoming.replace(current)
     for link in map(Folder.mounted_path, links):
