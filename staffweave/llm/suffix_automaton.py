@@ -95,23 +95,27 @@ class SuffixAutomaton:
         """The number of longest matches that start in each stretch of each text. An unknown byte is one phrase.
 
         A match runs on from one lane into the next. Parses that start at different places soon fall into step, so the
-        state in which a lane starts is guessed from the end of the lane before. The few lanes for which that proves
-        wrong are parsed again, one after the other.
+        state in which a lane starts is guessed from the end of the lane before. The lanes for which that proves wrong
+        are parsed again side by side, and the few that are wrong even then, one after the other.
         """
         column_of, table = self._parsing_table()
         is_continued = np.ones(lanes.offsets[-1], bool)
         is_continued[lanes.offsets[1:] - 1] = False
 
-        states = np.zeros(len(is_continued), np.int32)
-        for step in lanes.matrix[-_RUN_UP_BYTES:]:
-            states = table.take(states + column_of.take(step)) >> 1
-        guesses = states * is_continued
-        states, phrases = np.roll(guesses, 1), np.zeros((len(lanes.by_stretch()), len(guesses)), np.int32)
-        for started, steps in zip(phrases, lanes.by_stretch(), strict=True):
-            for step in steps:
-                entries = table.take(states + column_of.take(step))
-                started += entries & 1
-                states = entries >> 1
+        def parse(stretches: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            phrases = np.zeros((len(stretches), len(states)), np.int32)
+            for started, steps in zip(phrases, stretches, strict=True):
+                for step in steps:
+                    entries = table.take(states + column_of.take(step))
+                    started += entries & 1
+                    states = entries >> 1
+            return states, phrases
+
+        guesses = parse(lanes.matrix[None, -_RUN_UP_BYTES:], np.zeros(len(is_continued), np.int32))[0] * is_continued
+        states, phrases = parse(lanes.by_stretch(), np.roll(guesses, 1))
+        again = np.flatnonzero(is_continued & (states != guesses)) + 1
+        guesses[again - 1] = states[again - 1]
+        states[again], phrases[:, again] = parse(lanes.by_stretch().take(again, axis=2), guesses[again - 1])
 
         for lane in np.flatnonzero(is_continued & (states != guesses)).tolist():
             while is_continued[lane] and states[lane] != guesses[lane]:
