@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffweave.functions.columns import mapped
 from staffweave.llm.corpus import box_hash, boxed, task_share, unboxed
 from staffweave.llm.tokenizing import ID_BYTES, SEQUENCE_TOKENS
 from staffweave.operators.sequences import along, sum_before
@@ -22,6 +23,8 @@ from staffweave.storage import materialize
 # About the most pieces of one length that are numbered in one piece.
 SLICE_ROWS = 1_000_000
 
+# Full pieces are both the most frequent and the largest, and their slices even out only if each task gets several.
+_SLICES_PER_TASK = 32
 _PLACES = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -70,9 +73,10 @@ def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, slice_rows: int =
     drawn = boxed(pieces, F.when(fits, F.col("length")).otherwise(0).cast("long").alias("length"))
     stored = materialize(drawn.withColumn("draw", box_hash(drawn)))
     histogram = dict(stored.groupBy("length").count().collect())
-    slice_rows = task_share(pieces.sparkSession, sum(histogram.values()), slice_rows)
-    slice_bits = (max(histogram.values(), default=0) // slice_rows).bit_length()
-    ranked = along(stored, "length", "draw", F.shiftright("draw", 63 - slice_bits), rank=sum_before(F.lit(1)))
+    slice_rows = task_share(pieces.sparkSession, sum(histogram.values()) // _SLICES_PER_TASK, slice_rows)
+    slices = {length: -(-count // slice_rows) for length, count in histogram.items() if count > slice_rows}
+    slice_no = F.floor(F.col("draw") / 2.0**64 * mapped("length", slices, "double")) if slices else None
+    ranked = along(stored, "length", "draw", slice_no, rank=sum_before(F.lit(1)))
 
     histogram.pop(0, None)
     rows = [dict(zip(_PLACES, run, strict=True)) for run in _places(shortest_pack_first(histogram, max_tokens))]
