@@ -19,7 +19,7 @@ from staffweave.llm.turn_edits import DELETE, END, INSERT, OTHER_ROLE, START, UN
 from staffweave.operators.sequences import numbered
 from staffweave.operators.skew import hot_keys, lookup, salted_lookup
 from staffweave.session import ship_with_tasks
-from staffweave.storage import materialize, materialize_measured
+from staffweave.storage import materialize, materialize_measured, releases_intermediates
 
 ship_with_tasks(__name__)
 
@@ -32,6 +32,7 @@ _EDITS = pa.list_(pa.struct({"letter": pa.string(), "role": pa.string(), "cost":
 _MOVES = pa.list_(pa.struct(dict.fromkeys(Move._fields, pa.int64())))
 
 
+@releases_intermediates
 def repair_conversations(
     turns: DataFrame, costs: EditCosts | None = None, segment_rows: int = SEGMENT_ROWS
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from staffweave.llm.corpus import box_hash, boxed, unboxed, whole_text
 from staffweave.operators.sequences import numbered
 from staffweave.session import concurrently, ship_with_tasks
-from staffweave.storage import materialize_measured
+from staffweave.storage import materialize_measured, releases_intermediates
 
 ship_with_tasks(__name__)
 
@@ -104,6 +104,7 @@ def with_weights(docs: DataFrame, importance: Importance) -> DataFrame:
     return unboxed(judged, **{name: F.col("weighed")[name] for name in _WEIGHED.names})
 
 
+@releases_intermediates
 def with_draw(weighted: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS, seed: int = SEED) -> DataFrame:
     """Add to the rows of `with_weights` a noisy `score`, and the `rank`, from 1, of those that are drawn.
 
