@@ -60,19 +60,21 @@ class Manifest:
 
     @scoped_intermediates()
     def once(self, output: Folder, write: Callable[[], dict | None]) -> dict:
-        """Call `write` unless this series has finished `output` and it is still there. Returns what `write` noted.
+        """Call `write` unless this series has finished `output` and it is as it was left. Returns what `write` noted.
 
         The intermediate tables of the step are deleted as soon as its output is stored.
         """
         if self._records is None:
             return write() or {}
         name = f"{output.path.rpartition('/')[2]}-{_digest(output.uri())}"
-        # An attempt may have stopped while writing the record, so it counts only up to its closing line feed.
-        if (self._records / name).exists() and output.exists() and (text := self._records.read_text(name))[-1:] == "\n":
-            logger.info("Keeping %s from an earlier attempt", output.path)
-            return json.loads(text)
+        if (self._records / name).exists() and output.exists():
+            # The output's extent comes last, so a record that was cut short does not match either.
+            notes, _, extent = self._records.read_text(name).partition("\n")
+            if extent == str(output.extent()):
+                logger.info("Keeping %s from an earlier attempt", output.path)
+                return json.loads(notes)
         notes = write() or {}
-        self._records.write_text(name, json.dumps(notes) + "\n")
+        self._records.write_text(name, f"{json.dumps(notes)}\n{output.extent()}")
         return notes
 
     def table(

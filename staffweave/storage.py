@@ -144,6 +144,12 @@ class Folder:
         file_system, path = _resolve(self.spark, self.path)
         return file_system.exists(path)
 
+    def extent(self) -> tuple[int, int]:
+        """The number of files at or under this path, and their bytes."""
+        file_system, path = _resolve(self.spark, self.path)
+        summary = file_system.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
     def children(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder does not exist."""
         file_system, path = _resolve(self.spark, self.path)
@@ -177,7 +183,7 @@ class Folder:
 
 
 class OwnFolders:
-    """Folders that did not exist before this process claimed them. The library deletes no others."""
+    """Folders that did not exist before this process claimed them. Only these can be deleted through it."""
 
     def __init__(self) -> None:
         self._claimed: dict[str, Folder] = {}

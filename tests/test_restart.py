@@ -32,6 +32,8 @@ def test_a_step_runs_again_only_if_its_key_changed_or_its_output_or_record_is_in
     assert attempt("a", 6) == 6
     shutil.rmtree(Path(folder.path, "rows"))
     assert [attempt("a", 7), attempt("a", 8)] == [7, 7]
+    folder.write_table("rows", spark.range(1000))
+    assert attempt("a", 9) == 9
 
 
 def test_the_key_follows_the_files_and_the_rules_but_not_the_gate(spark, tmp_path):
