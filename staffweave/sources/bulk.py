@@ -11,8 +11,11 @@ Sound files give the same records as they do when decoded whole. The differences
   character, since it is what the parsers make of wrongly encoded bytes.
 - A CSV record with too few cells is such a fault. All lines of a file must end alike, and that kind of line end
   becomes a line feed inside a quoted cell.
-- After broken XML markup the rest of that file is not read, which its dead letter says. A file that is cut off exactly
-  between two records looks complete. Entities of a DOCTYPE are faults, and `enrollment` elements count at any depth.
+- After broken XML markup the rest of that file is not read, which its dead letter says. Entities of a DOCTYPE are
+  faults, and `enrollment` elements count at any depth.
+- An XML file that is cut off keeps its whole records and gets a dead letter after them. The parser takes a cut between
+  two records for the end, so a third pass tests whether each file's last tag closes its first. A tag that a comment
+  quotes outside the root element fails that test too, which costs no record.
 - A plain value in place of a standard JSON object is a fault. A further field that is an object in some lines and a
   plain value in others is kept as JSON text, and fractions inside lists are spelt in their shortest form.
 - `record_no` rises with a record's place in its file, but has gaps.
@@ -43,6 +46,9 @@ _JSON = {**_OPTIONS, "primitivesAsString": "true", "allowSingleQuotes": "false",
 _XML = {**_OPTIONS, "rowTag": "enrollment", "excludeAttribute": "true", "ignoreSurroundingSpaces": "false"}
 # All up to the next JSON value that is a fraction, and that value. Unquoted, the id 12345678.0 would be read as 1.2E7.
 _NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*-?\d+[.eE]))*+:\s*)([-+.eE\d]++)'
+# What follows the `<` of a tag: its name, after a slash if it is an end tag, and a closing slash if it is empty.
+_TAG = r"^(/?[\p{L}_][\p{L}\p{N}_.:-]*+)(?:\s[^>]*?)?(/?)>"
+_AFTER_ALL_RECORDS = 2**63 - 1
 
 
 def read_exports(spark: SparkSession, paths: Mapping[str, str], quoted_line_breaks: bool = True) -> Deliveries:
@@ -113,6 +119,22 @@ def xml_entries(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     fields = {tag: F.nullif(F.col("cells")[tag], F.lit("")) for tag in tags}
     fault = F.when(F.col("cells")[_CORRUPT].isNotNull(), "the XML is broken here, and later records may not be read")
     yield record_entries(rows, BENEFITS, fields, fault)
+    cut_off = F.lit("the root element is never closed, so the file's end may be missing")
+    yield record_entries(_unclosed_files(spark, path), BENEFITS, {}, cut_off)
+
+
+def _unclosed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The XML files whose last tag does not close their first. A task sends one row per file and different tag."""
+    pieces = spark.read.load(path, "text", lineSep="<", **_OPTIONS)
+    tag = F.regexp_replace("value", f"(?s){_TAG}.*|.+", "$1$2")
+    placed = pieces.select("_metadata.file_path", tag.alias("tag"), _place_in_file().alias("place"))
+    spans = placed.groupBy("file_path", "tag").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    outer = spans.groupBy("file_path").agg(
+        F.expr("min_by(tag, if(tag = '', NULL, first)) AS opening"),
+        F.expr("max_by(tag, if(tag = '', NULL, last)) AS closing"),
+    )
+    unclosed = outer.where("(closing = if(endswith(opening, '/'), opening, '/' || opening)) IS NOT TRUE")
+    return unclosed.select(plain_path(F.col("file_path")), F.lit(_AFTER_ALL_RECORDS)).toDF("file_path", "record_no")
 
 
 def _headers(spark: SparkSession, path: str) -> Iterator[tuple[list[str], Column]]:
@@ -130,19 +152,23 @@ def _headers(spark: SparkSession, path: str) -> Iterator[tuple[list[str], Column
 
 
 def _placed(rows: DataFrame, **contents: Column) -> DataFrame:
-    """The rows' columns, or the given `contents`, with each row's `file_path` and `record_no`.
-
-    A record takes at least one byte, so the offset of its split plus its number in the task stays below the offset of
-    the next split. Only the last split of a file can share a task with others.
-    """
-    in_task = F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1)
+    """The rows' columns, or the given `contents`, with each row's `file_path` and `record_no`."""
     return rows.select(
         *([value.alias(name) for name, value in contents.items()] or ["*"]),
         plain_path(F.col("_metadata.file_path")).alias("file_path"),
-        (F.col("_metadata.file_block_start") + in_task + 1).alias("record_no"),
+        _place_in_file().alias("record_no"),
     )
 
 
+def _place_in_file() -> Column:
+    """A number above 0 that rises with a row's place in the file that is being scanned.
+
+    A row takes at least one byte, so the offset of its split plus its number in the task stays below the offset of
+    the next split. Only the last split of a file can share a task with others.
+    """
+    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1) + 1
+
+
 def _listing(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The files that are not empty. Their contents are not read."""
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True, **options)

@@ -108,13 +108,30 @@ def test_a_fault_costs_a_record_and_leaves_a_dead_letter(spark, tmp_path):
         "strays.jsonl": ["1", *[fault] * len(strays), "2"],
         "latin.jsonl": [fault],
         "broken.xml": ["1", fault],
-        "cut_inside.xml": ["1", fault],
-        "cut_between.xml": ["1", "2"],
+        "cut_inside.xml": ["1", fault, fault],
+        "cut_between.xml": ["1", "2", fault],
         "entity.xml": ["1", fault, "3"],
         "deep.xml": ["1"],
     }
 
 
+def test_a_feed_that_is_cut_off_at_any_byte_is_noticed_and_a_whole_one_never(spark, tmp_path):
+    record = "<enrollment><employee_id>1</employee_id><plan_type/></enrollment>"
+    feed = f'<?xml version="1.0"?>\n<feed at="a>b">{record}<!-- </x> --><enrollment/>\n<batch>{record}</batch></feed>'
+    whole = {
+        "plain": feed,
+        "signed": f"\N{BYTE ORDER MARK}<!-- by <hr@example.org> --><h:feed xmlns:h='h'\n>{record}</h:feed >\n<?done?>\n",
+        "without_records": "<feed />",
+        "split": f"<feed>{record * 99}</feed>",
+    }
+    cut = {f"cut_{size}": feed[:size] for size in range(1, len(feed))} | {"cut_split": f"<feed>{record * 99}"}
+    paths = written(tmp_path, {f"benefits/{name}": text for name, text in (whole | cut).items()})
+    with session_settings(spark, SMALL_SPLITS):
+        letters = bulk.read_exports(spark, paths).dead_letters().collect()
+    assert sorted(Path(letter.file_path).name for letter in letters if "never closed" in letter.detail) == sorted(cut)
+    assert not whole.keys() & {Path(letter.file_path).name for letter in letters}
+
+
 def test_a_line_break_that_was_ruled_out_is_noticed(spark, tmp_path):
     paths = written(tmp_path, {"gt_hris/a.csv": 'employee_id,role,hire_date\n1,"two\nlines",a\n2,b,c'})
     assert outcomes(spark, paths, quoted_line_breaks=False) == {"a.csv": ["malformed_page", "malformed_page", "2"]}
