@@ -8,7 +8,7 @@ from staffweave.model import REVIEW_POINTERS
 from staffweave.operators.components import connected_components
 from staffweave.operators.pick import first_per_key, last_per_key
 from staffweave.operators.rows import where_present
-from staffweave.operators.skew import hot_keys, lookup, salted_lookup
+from staffweave.operators.skew import hot_keys, salted_lookup
 from staffweave.plans.golden import record_order
 from staffweave.storage import materialize, releases_intermediates
 
@@ -70,7 +70,7 @@ def confirmed_persons(reviews: DataFrame, personnel: DataFrame) -> DataFrame:
     links = last_per_key(decided, list(REVIEW_POINTERS.values()), ["reviewed_at", "review_id"]).where("same_person")
     for source, row_no in REVIEW_POINTERS.items():
         ids = personnel.where(F.col("source_system") == source).select("row_no", "employee_id").toDF(row_no, source)
-        links = lookup(links, ids, row_no, "inner")
+        links = salted_lookup(links, ids, row_no, "inner", hot=hot_keys(decided, row_no))
 
     merged = connected_components(links.select(*REVIEW_POINTERS)).toDF("employee_id", "person_id")
     sized = salted_lookup(merged, merged.groupBy("person_id").count(), "person_id")

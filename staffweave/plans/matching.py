@@ -10,7 +10,7 @@ from staffweave.functions.text import empty_to_null
 from staffweave.model import ACQUIRED, PARENT
 from staffweave.operators.name_join import similar_names, similar_records
 from staffweave.operators.pick import first_per_key
-from staffweave.operators.skew import lookup, salted_lookup
+from staffweave.operators.skew import hot_keys, lookup, salted_lookup
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.storage import materialize
 
@@ -83,14 +83,17 @@ def closest_parent_names(roster: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 
 
 def with_both_records(pairs: DataFrame, parent: DataFrame, acquired: DataFrame) -> DataFrame:
-    """Add the rows that `hris_row_no` and `acquired_row_no` point at as structs `one` and `two`, with a `name`."""
+    """Add the rows that `hris_row_no` and `acquired_row_no` point at as structs `one` and `two`, with a `name`.
 
-    def side(employees: DataFrame, key: str, alias: str) -> DataFrame:
+    One record may be in a large share of the pairs, so their pointers are sampled first.
+    """
+
+    def attach(rows: DataFrame, employees: DataFrame, key: str, alias: str) -> DataFrame:
         named = employees.withColumn("name", empty_to_null(display_name()))
-        return named.selectExpr(f"row_no AS {key}", f"struct(*) AS {alias}")
+        records = named.selectExpr(f"row_no AS {key}", f"struct(*) AS {alias}")
+        return salted_lookup(rows, records, key, hot=hot_keys(pairs, key))
 
-    with_first = lookup(pairs, side(parent, "hris_row_no", "one"), "hris_row_no")
-    return lookup(with_first, side(acquired, "acquired_row_no", "two"), "acquired_row_no")
+    return attach(attach(pairs, parent, "hris_row_no", "one"), acquired, "acquired_row_no", "two")
 
 
 def scored_pairs(pairs: DataFrame, parent: DataFrame, acquired: DataFrame) -> DataFrame:

@@ -21,10 +21,12 @@ from staffweave.operators.sequences import (
     sum_before,
 )
 from staffweave.operators.skew import hot_keys, lookup, salted_lookup, tiled_join
-from staffweave.plans import org
+from staffweave.plans import identities, matching, org
 from staffweave.session import session_settings
 from tests.support import assert_same_rows, executed_plan, rows_of, table
 
+PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def test_hot_keys_are_found_with_their_approximate_size(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
@@ -143,20 +145,47 @@ def test_exact_quantiles_equal_numpy(spark):
     assert_same_rows(found.collect(), expected)
 
 
-def test_a_dominant_manager_is_spread_without_broadcasts_or_adaptive_execution(spark, monkeypatch):
+@pytest.fixture
+def largest_shares(monkeypatch) -> list[float]:
+    """For each large salted lookup that the test makes, the share of the rows that its busiest task gets."""
+
     def measured_lookup(*arguments):
         joined = lookup(*arguments)
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
         if sum(sizes) > 30_000:
-            largest_shares.append(max(sizes) / sum(sizes))
+            shares.append(max(sizes) / sum(sizes))
         return joined
 
-    largest_shares = []
+    shares = []
     monkeypatch.setattr(skew, "lookup", measured_lookup)
+    return shares
+
+
+def test_a_record_in_half_of_all_reviews_is_spread_on_either_side(spark, largest_shares):
+    reviews = spark.range(1, 60_001).selectExpr(
+        *("id AS review_id", "if(id % 2 = 0, 0, id) AS hris_row_no", "if(id % 2 = 1, 0, id) AS acquired_row_no"),
+        *("true AS same_person", "timestamp_ntz'2025-10-01' AS reviewed_at"),
+    )
+    parent, acquired = (
+        spark.range(60_001).selectExpr(
+            *("id AS row_no", f"'{source}' AS source_system", f"'{source}' || id AS employee_id"),
+            *("string(id) AS first_name", "string(NULL) AS last_name"),
+        )
+        for source in ("gt_hris", "ac_hris")
+    )
+    with session_settings(spark, PLAIN_SHUFFLES):
+        both = matching.with_both_records(reviews, parent, acquired)
+        assert both.where("one.name = hris_row_no AND two.name = acquired_row_no").count() == 60_000
+        persons = identities.confirmed_persons(reviews, parent.union(acquired))
+        assert rows_of(persons.groupBy("person_ids").count()) == [(1, 60_000), (30_001, 60_002)]
+    assert len(largest_shares) >= 4 and max(largest_shares) < 0.42
+
+
+def test_a_dominant_manager_is_spread_without_broadcasts_or_adaptive_execution(spark, largest_shares):
     manager = "CASE WHEN id = 1 THEN 0 WHEN id BETWEEN 2 AND 60000 THEN 1 WHEN id > 60000 THEN id - 50000 END"
     roster = spark.range(100_000).selectExpr("string(id) AS employee_id", f"string({manager}) AS manager_id")
     golden = roster.where("employee_id != '1'")
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, PLAIN_SHUFFLES):
         assert rows_of(org.reporting_lines(roster).groupBy("status", "top_id").count()) == [("complete", "0", 100_000)]
         assert org.proposed_managers(golden, roster).where("proposed_manager_id = '0'").count() == 59_999
         assert Checks(golden).foreign_key("manager_id", "employee_id").violations("employee_id").count() == 59_999
