@@ -7,7 +7,7 @@ from staffweave.jobs.exports import Exports, output_folder
 from staffweave.model import GOLDEN_COLUMNS, PERSON_FIELDS
 from staffweave.operators.dedup import merge_by_email
 from staffweave.plans import accounting, golden, rejects
-from staffweave.plans.integration import RunFolders, with_bucketed_pay
+from staffweave.plans.integration import RunFolders, with_id_buckets
 from staffweave.sinks.review import GHOSTS, write_rejects
 from staffweave.storage import materialize
 
@@ -38,7 +38,7 @@ def dedup_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """First pass: one usable row per id, with merged provenance. All rows of duplicated ids are written as CSV."""
     exports = Exports(spark, data_dir)
     folder = output_folder(spark, out_dir, "dedup-by-id")
-    staged = with_bucketed_pay(exports.stored(folder), RunFolders.under(folder))
+    staged = with_id_buckets(exports.stored(folder), RunFolders.under(folder), exports.rules)
     write_rejects(rejects.duplicate_id_rows(staged, exports.rules), folder)
     return golden.id_survivors(staged, exports.rules).select(*_SURVIVOR)
 
@@ -70,7 +70,7 @@ def reject_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write every rejected or duplicated row with all its columns, as one CSV output per reason."""
     exports = Exports(spark, data_dir)
     folder = output_folder(spark, out_dir, "rejects")
-    staged = with_bucketed_pay(exports.stored(folder), RunFolders.under(folder))
+    staged = with_id_buckets(exports.stored(folder), RunFolders.under(folder), exports.rules)
     by_id = materialize(golden.id_survivors(staged, exports.rules))
     rows = materialize(rejects.rejected_rows(staged, by_id, exports.rules))
     write_rejects(rows, folder)

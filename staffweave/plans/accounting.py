@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffweave.functions.ids import company_of_source, id_key, id_order, namespaced_id
+from staffweave.functions.ids import company_of_source, id_order, namespaced_id
 from staffweave.functions.text import email_key, empty_to_null
 from staffweave.model import ACQUIRED, PARENT, PAY_FIELDS, PAYROLL, PERSON_FIELDS
 from staffweave.operators.dedup import conflicts, dedup_by_id, id_method
 from staffweave.operators.pick import first_per_key
 from staffweave.operators.rows import stacked, where_present
 from staffweave.operators.skew import salted_lookup
-from staffweave.plans.golden import first_usable_records, is_usable
+from staffweave.plans.golden import first_usable_records, id_counts, is_usable
 from staffweave.plans.match_counts import count_same_month_matches
 from staffweave.plans.rejects import missing_field
 from staffweave.plans.staging import Staged
@@ -33,27 +33,19 @@ def row_balance(staged: Staged, rules: Rules = DEFAULT_RULES, pairs: DataFrame |
     Unified rows are counted as records times enrollments per id, without joining them. The `pairs` for review are
     counted without listing them, unless they are given.
     """
-    kind = missing_field("no_department", "no_country").otherwise("usable")
-    rows = staged.employees.select(id_key().alias("_id"), kind.alias("kind"))
-    kinds = ("no_department", "no_country", "usable", "enrollments")
-    per_id = (
-        rows.union(staged.benefits.select(id_key(), F.lit("enrollments")))
-        .groupBy("_id")
-        .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}") for name in kinds))
-    )
-    per_id = per_id.join(staged.first_pay().selectExpr("_id", "true AS is_paid"), "_id", "full")
+    per_id = id_counts(staged).join(staged.first_pay().selectExpr("_id", "true AS is_paid"), "_id", "full")
     by_id = per_id.unionByName(staged.payroll.selectExpr("count(*) AS pay_rows"), allowMissingColumns=True).selectExpr(
-        "sum((no_department + no_country + usable) * greatest(enrollments, 1)) AS unified_rows",
-        "sum(no_department * greatest(enrollments, 1)) AS missing_department",
-        "sum(no_country * greatest(enrollments, 1)) AS missing_country",
-        "sum(usable * greatest(enrollments, 1)) - count_if(usable > 0) AS removed_by_id",
+        "sum((_no_department + _no_country + _usable) * greatest(_enrollments, 1)) AS unified_rows",
+        "sum(_no_department * greatest(_enrollments, 1)) AS missing_department",
+        "sum(_no_country * greatest(_enrollments, 1)) AS missing_country",
+        "sum(_usable * greatest(_enrollments, 1)) - count_if(_usable > 0) AS removed_by_id",
         "sum(pay_rows) - count(is_paid) AS payroll_removed",
-        "count_if(is_paid AND coalesce(usable, 0) = 0) AS ghosts",
+        "count_if(is_paid AND coalesce(_usable, 0) = 0) AS ghosts",
     )
 
-    holders = first_usable_records(staged.employees, rules).select(
-        email_key().alias("key"), "employee_id", "first_name", "last_name", "hire_date"
-    )
+    buckets = staged.buckets
+    kept = buckets.records.where(is_usable()) if buckets else first_usable_records(staged.employees, rules)
+    holders = kept.select(email_key().alias("key"), "employee_id", "first_name", "last_name", "hire_date")
     if pairs is None:
         golden = materialize(first_per_key(holders, "key", id_order(), holders=F.count("*")))
         review_pairs = count_same_month_matches(golden, rules)

@@ -16,16 +16,23 @@ from staffweave.model import BENEFITS, EXTRA_FIELDS, FUZZY_NAME, PAYROLL, PERSON
 from staffweave.operators.dedup import dedup_by_email, id_method, source_rank
 from staffweave.operators.pick import first_per_key
 from staffweave.operators.rows import where_present
-from staffweave.operators.skew import TILE_ROWS, hot_keys, lookup, lookup_in_place, salted_lookup, tiled_join
+from staffweave.operators.skew import TILE_ROWS, HotKeys, hot_keys, lookup, lookup_in_place, salted_lookup, tiled_join
 from staffweave.plans.staging import Staged, first_pay_rows, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
 
+# The columns that count an id's personnel records. Every record is counted in exactly one.
+_RECORD_COUNTS = {
+    "_usable": "department IS NOT NULL AND country IS NOT NULL",
+    "_no_department": "department IS NULL",
+    "_no_country": "department IS NOT NULL AND country IS NULL",
+}
+
 
 @reusable
 def is_usable() -> Column:
     """Whether a personnel record can become a golden one."""
-    return F.expr("department IS NOT NULL AND country IS NOT NULL")
+    return F.expr(_RECORD_COUNTS["_usable"])
 
 
 def usable(employees: DataFrame) -> DataFrame:
@@ -44,35 +51,56 @@ def roster(employees: DataFrame, **totals: Column) -> DataFrame:
     return first_per_key(known, "employee_id", ["row_no"], **totals).withColumn("name", display_name())
 
 
+def leading_records(employees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The most trusted record of each `_id`, a usable one if it has any, with the record counts of `id_counts`."""
+    counts = {name: F.count_if(F.expr(test)) for name, test in _RECORD_COUNTS.items()}
+    return first_per_key(employees.withColumn("_id", id_key()), "_id", [~is_usable(), *record_order(rules)], **counts)
+
+
+def id_counts(staged: Staged) -> DataFrame:
+    """Per `_id` with records: how many are `_usable`, have `_no_department` or `_no_country`; its `_enrollments`."""
+    names = [*_RECORD_COUNTS, "_enrollments"]
+    if staged.buckets:
+        return staged.buckets.records.join(staged.buckets.enrollments, "_id", "left").select("_id", *names).fillna(0)
+    kind = F.expr("nvl2(department, nvl2(country, '_usable', '_no_country'), '_no_department')")
+    return (
+        staged.employees.select(id_key().alias("_id"), kind.alias("kind"))
+        .union(staged.benefits.select(id_key(), F.lit("_enrollments")))
+        .groupBy("_id")
+        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in names))
+        .where(F.greatest(*_RECORD_COUNTS) > 0)
+    )
+
+
+def lookup_by_id(staged: Staged, records: DataFrame, per_id: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add to `records` what a table made from the `staged` sources holds for their `_id`. Buckets are not moved."""
+    return (lookup_in_place if staged.buckets else salted_lookup)(records, per_id, "_id", hot=hot)
+
+
 def unified(staged: Staged, rules: Rules = DEFAULT_RULES, records: DataFrame | None = None) -> DataFrame:
-    """Every personnel record with its id's first pay, once per enrollment. `records` restricts it to some of them."""
-    records = (staged.employees if records is None else records).withColumn("_id", id_key())
+    """Every personnel record with its id's first pay, once per enrollment.
+
+    `records` restricts it to some of them. They bring their `_id`, so that a shuffle by it is not repeated.
+    """
+    records = staged.employees.withColumn("_id", id_key()) if records is None else records
     hot = concurrently(
         records.sparkSession,
         lambda: hot_keys(staged.employees, id_key(), TILE_ROWS),
         lambda: hot_keys(staged.benefits, id_key(), TILE_ROWS),
     )
-    attach = salted_lookup if staged.bucketed_pay is None else lookup_in_place
-    paid = attach(records, _pay(staged.first_pay(), records, rules), "_id", hot=hot[0])
-    joined = tiled_join(paid, _enrollments(staged.benefits, paid), "_id", "left", hot=hot)
+    paid = lookup_by_id(staged, records, _pay(staged.first_pay(), records, rules), hot[0])
+    joined = tiled_join(paid, _enrollments(staged.benefits.withColumn("_id", id_key()), paid), "_id", "left", hot=hot)
     return joined.withColumn("source_systems", _provenance(F.col("plan_type").isNotNull())).drop("_id")
 
 
 def id_survivors(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What `dedup_by_id` leaves of the usable `unified` rows, computed without building them."""
-    candidates = usable(staged.employees).withColumn("_id", id_key())
-    records = first_per_key(candidates, "_id", record_order(rules), _records=F.count("*"))
-    paid = records.join(_pay(staged.first_pay(), records, rules), "_id", "left")
-    enrollment = first_per_key(
-        _enrollments(staged.benefits, paid),
-        "_id",
-        ["benefit_row_no"],
-        _enrollments=F.count("*"),
-        _plans=F.count("plan_type"),
-    )
+    records = staged.buckets.records if staged.buckets else leading_records(usable(staged.employees), rules)
+    paid = records.where("_usable > 0").join(_pay(staged.first_pay(), records, rules), "_id", "left")
+    enrolled = paid.join(_enrollments(staged.first_enrollments(), paid), "_id", "left")
     has_plan = F.expr("if(employee_id IS NULL, plan_type IS NOT NULL, _plans > 0)")
-    tags = {"source_systems": _provenance(has_plan), "dedup_method": id_method(F.greatest("_records", "_enrollments"))}
-    return paid.join(enrollment, "_id", "left").withColumns(tags).drop("_id", "_records", "_enrollments", "_plans")
+    tags = {"source_systems": _provenance(has_plan), "dedup_method": id_method(F.greatest("_usable", "_enrollments"))}
+    return enrolled.withColumns(tags).drop("_id", *_RECORD_COUNTS, "_enrollments", "_plans")
 
 
 def email_survivors(by_id: DataFrame) -> DataFrame:
@@ -116,9 +144,8 @@ def _pay(first_pay: DataFrame, target: DataFrame, rules: Rules) -> DataFrame:
     return _payload(with_annual_salary(first_pay, rules).drop("row_no", "source"), target, PAYROLL)
 
 
-def _enrollments(benefits: DataFrame, target: DataFrame) -> DataFrame:
-    keyed = benefits.withColumn("_id", id_key()).withColumnRenamed("row_no", "benefit_row_no")
-    return _payload(keyed, target, BENEFITS)
+def _enrollments(keyed: DataFrame, target: DataFrame) -> DataFrame:
+    return _payload(keyed.withColumnRenamed("row_no", "benefit_row_no"), target, BENEFITS)
 
 
 def _payload(attachment: DataFrame, target: DataFrame, source: str) -> DataFrame:

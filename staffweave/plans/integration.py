@@ -4,8 +4,10 @@ Every step writes its result, later steps read what was written, and each output
 attempt. A run that stopped anywhere can therefore simply be started again on the same folders. If they are `resuming`,
 it skips the steps that an attempt with the same inputs and rules has finished.
 
-Payroll, the largest source, is shuffled once: to its first row per id, which is stored in buckets by id. The survivors,
-rejects, ghosts and audits all join those buckets where they lie.
+Each source is reduced once to one row per id, which is stored in buckets by id. The survivors, rejects, ghosts and
+audits all join those buckets where they lie. Payroll, the largest source, is shuffled no further. Personnel records and
+enrollments are shuffled again only for the reject files, which list them, and in part for matching names, which takes
+longest and so does not wait for the buckets.
 """
 
 from __future__ import annotations
@@ -25,12 +27,19 @@ from staffweave.operators.checks import enforce_gate
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans.accounting import row_balance
 from staffweave.plans.audits import conversions, in_one_list, unmapped_values
-from staffweave.plans.golden import email_survivors, id_survivors, tag_look_alikes, workforce
+from staffweave.plans.golden import email_survivors, id_survivors, leading_records, tag_look_alikes, workforce
 from staffweave.plans.matching import same_month_matches
 from staffweave.plans.quality import golden_checks
 from staffweave.plans.rejects import ghost_report, rejected_rows
 from staffweave.plans.reports import write_chart_data
-from staffweave.plans.staging import Staged, clean_benefits, clean_payroll, clean_personnel, payroll_dead_letters
+from staffweave.plans.staging import (
+    IdBuckets,
+    Staged,
+    clean_benefits,
+    clean_payroll,
+    clean_personnel,
+    payroll_dead_letters,
+)
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
 from staffweave.sinks.golden import GoldenTable, publish_golden
@@ -42,7 +51,9 @@ from staffweave.storage import SUPERSEDED, Folder, scoped_intermediates
 
 logger = logging.getLogger(__name__)
 
+LEADING_RECORDS = "leading_records"
 FIRST_PAY = "first_pay"
+FIRST_ENROLLMENTS = "first_enrollments"
 ONE_PER_ID = "one_per_id"
 EMPLOYEES = "employees"
 AUDITS = "audits"
@@ -157,7 +168,7 @@ def prepare(inputs: Inputs, taxonomy: Taxonomy, folders: RunFolders, rules: Rule
         sources = stage_sources(inputs.aligned, taxonomy, folders, rules)
         logger.info("Deduplicating")
         (staged, by_id), pairs = concurrently(
-            spark, lambda: attach_pay(sources), lambda: stage_review_pairs(sources, folders, rules)
+            spark, lambda: reduce_by_id(sources), lambda: stage_review_pairs(sources, folders, rules)
         )
 
         def write_rejected_rows() -> None:
@@ -171,8 +182,8 @@ def prepare(inputs: Inputs, taxonomy: Taxonomy, folders: RunFolders, rules: Rule
         )
         return Prepared(staged, employees, pairs)
 
-    def attach_pay(sources: Staged) -> tuple[Staged, DataFrame]:
-        staged, output = with_bucketed_pay(sources, folders), folders.output
+    def reduce_by_id(sources: Staged) -> tuple[Staged, DataFrame]:
+        staged, output = with_id_buckets(sources, folders, rules), folders.output
         by_id, _ = concurrently(
             spark,
             lambda: folders.stage(ONE_PER_ID, lambda: id_survivors(staged, rules)),
@@ -243,10 +254,19 @@ def stage_sources(
     )
 
 
-def with_bucketed_pay(staged: Staged, folders: RunFolders) -> Staged:
-    """Store each id's first payroll row, which pays off once two outputs read it."""
-    stored = folders.manifest.bucketed_table(folders.processed, FIRST_PAY, staged.first_pay, "_id")
-    return replace(staged, bucketed_pay=stored)
+def with_id_buckets(staged: Staged, folders: RunFolders, rules: Rules = DEFAULT_RULES) -> Staged:
+    """Store each source's one row per id, which pays off once two outputs read it."""
+
+    def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return folders.manifest.bucketed_table(folders.processed, name, build, "_id")
+
+    tables = concurrently(
+        folders.processed.spark,
+        lambda: store(LEADING_RECORDS, lambda: leading_records(staged.employees, rules)),
+        lambda: store(FIRST_PAY, staged.first_pay),
+        lambda: store(FIRST_ENROLLMENTS, staged.first_enrollments),
+    )
+    return replace(staged, buckets=IdBuckets(*tables))
 
 
 def stage_personnel(

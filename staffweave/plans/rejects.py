@@ -7,8 +7,8 @@ from staffweave.functions.ids import id_key
 from staffweave.functions.names import display_name
 from staffweave.functions.text import email_key
 from staffweave.operators.dedup import duplicated
-from staffweave.operators.skew import lookup, salted_lookup
-from staffweave.plans.golden import first_usable_records, is_usable, record_order, unified, usable
+from staffweave.operators.skew import hot_keys, lookup
+from staffweave.plans.golden import first_usable_records, id_counts, is_usable, lookup_by_id, record_order, unified
 from staffweave.plans.staging import Staged, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.storage import materialize
@@ -82,15 +82,10 @@ def ghost_costs(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def _flagged_records(staged: Staged) -> DataFrame:
     """The personnel records that are incomplete, or whose id has several usable records or several enrollments."""
-    uses = usable(staged.employees).selectExpr("employee_id", "true AS is_record")
-    repeated = (
-        uses.union(staged.benefits.selectExpr("employee_id", "false"))
-        .groupBy("employee_id")
-        .agg(F.expr("greatest(count_if(is_record), count_if(NOT is_record)) > 1 AS _repeated"))
-        .where("_repeated")
-    )
+    records = staged.employees.withColumn("_id", id_key())
+    repeated = id_counts(staged).where("greatest(_usable, _enrollments) > 1").selectExpr("_id", "true AS _repeated")
     reason = missing_field().when(F.col("_repeated"), DUPLICATE_ID)
-    flagged = salted_lookup(staged.employees, repeated, "employee_id").withColumn("flag_reason", reason)
+    flagged = lookup_by_id(staged, records, repeated, hot_keys(records, "_id")).withColumn("flag_reason", reason)
     return flagged.where("flag_reason IS NOT NULL").drop("_repeated")
 
 
@@ -98,5 +93,6 @@ def _ghosts(staged: Staged, about: Column, rules: Rules) -> DataFrame:
     """The first payroll row of each id without a usable record, and as `_about` a value of the id's first record."""
     # All records of a ghost are unusable, so the value of any other record need not be shuffled.
     first_about = F.min_by(F.when(~is_usable(), about), F.struct(*record_order(rules))).alias("_about")
-    people = staged.employees.groupBy(id_key().alias("_id")).agg(F.bool_or(is_usable()).alias("_usable"), first_about)
+    records = staged.buckets.records if staged.buckets else staged.employees.withColumn("_id", id_key())
+    people = records.groupBy("_id").agg(F.bool_or(is_usable()).alias("_usable"), first_about)
     return with_annual_salary(staged.first_pay().join(people, "_id", "left").where("_usable IS NOT TRUE"), rules)

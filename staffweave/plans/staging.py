@@ -1,6 +1,7 @@
 """Clean each aligned source on its own. Cleaning looks at one row at a time, so all of it works on streams."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +18,31 @@ from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.sources.deliveries import MISSING_EMPLOYEE_ID
 
 
+class IdBuckets(NamedTuple):
+    """Each source's one row per id, stored in buckets by `_id` so that the three join without a shuffle."""
+
+    records: DataFrame
+    pay: DataFrame
+    enrollments: DataFrame
+
+
 @dataclass(frozen=True)
 class Staged:
     """The cleaned sources: the personnel records of both companies, payroll and benefits.
 
-    `bucketed_pay` holds the `first_pay_rows` in buckets by id, if they were stored for several outputs to share.
+    `buckets` holds what each source says about each id, if that was stored for several outputs to share.
     """
 
     employees: DataFrame
     payroll: DataFrame
     benefits: DataFrame
-    bucketed_pay: DataFrame | None = None
+    buckets: IdBuckets | None = None
 
     def first_pay(self) -> DataFrame:
-        return first_pay_rows(self.payroll) if self.bucketed_pay is None else self.bucketed_pay
+        return self.buckets.pay if self.buckets else first_pay_rows(self.payroll)
+
+    def first_enrollments(self) -> DataFrame:
+        return self.buckets.enrollments if self.buckets else first_enrollment_rows(self.benefits)
 
 
 def first_pay_rows(payroll: DataFrame) -> DataFrame:
@@ -38,6 +50,12 @@ def first_pay_rows(payroll: DataFrame) -> DataFrame:
     return first_per_key(payroll.withColumn("_id", id_key()), "_id", ["row_no"])
 
 
+def first_enrollment_rows(benefits: DataFrame) -> DataFrame:
+    """The first enrollment of each `_id`, with the number of its `_enrollments` and of those that name `_plans`."""
+    keyed = benefits.withColumn("_id", id_key()).drop("employee_id", "source_system", "source_systems")
+    return first_per_key(keyed, "_id", ["row_no"], _enrollments=F.count("*"), _plans=F.count("plan_type"))
+
+
 def with_types(aligned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Type the dates and amounts among the columns. Text that cannot be read becomes null."""
 

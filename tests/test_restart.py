@@ -1,22 +1,26 @@
-"""A restart skips the steps that are finished, and a run shuffles its payroll once."""
+"""A restart skips the steps that are finished, and a run reduces each source by id once."""
 
 import re
 import shutil
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from staffweave import runner
 from staffweave.jobs.exports import TABLE_OF_SOURCE, Exports
 from staffweave.manifest import Manifest, run_key
 from staffweave.model import GOLDEN_COLUMNS
 from staffweave.operators.skew import lookup_in_place
-from staffweave.plans import integration
+from staffweave.plans import golden, integration, rejects
 from staffweave.plans.accounting import row_balance
 from staffweave.plans.golden import id_survivors
-from staffweave.plans.integration import RunFolders, with_bucketed_pay
+from staffweave.plans.integration import RunFolders, with_id_buckets
 from staffweave.plans.rejects import ghost_report, rejected_rows
+from staffweave.plans.staging import Staged
 from staffweave.rules import Rules
 from staffweave.runner import ExitCode
-from staffweave.session import session_settings
+from staffweave.session import concurrently, session_settings
 from staffweave.storage import SUPERSEDED, Folder, materialize
 from tests.support import assert_agrees_with_sql, executed_plan, intermediate_tables, rows_of, sql_result
 
@@ -79,16 +83,43 @@ def test_a_run_that_crashed_and_then_met_a_closed_gate_does_no_step_twice(spark,
     assert output.read_csv("ghost_payroll").count() == len(sql_result("ghost_payroll_report", odd_dir)[1])
 
 
-def test_no_output_shuffles_payroll_again(spark, tiny_dir, folder):
-    staged = with_bucketed_pay(Exports(spark, tiny_dir).stored(folder), RunFolders.under(folder))
-    by_id = materialize(id_survivors(staged))
+def outputs_by_id(staged: Staged) -> dict[str, DataFrame]:
+    return {
+        "survivors": id_survivors(staged),
+        "ghosts": ghost_report(staged),
+        "rejects": rejected_rows(staged, materialize(id_survivors(staged))),
+        "balance": row_balance(staged, pairs=staged.payroll.sparkSession.range(0)),
+    }
+
+
+def test_no_output_reduces_a_source_by_id_again(spark, tiny_dir, folder):
+    staged = with_id_buckets(Exports(spark, tiny_dir).stored(folder), RunFolders.under(folder))
     with session_settings(spark, {**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "1000"}):
-        outputs = id_survivors(staged), ghost_report(staged), rejected_rows(staged, by_id)
-        plans = [executed_plan(output) for output in (*outputs, row_balance(staged, pairs=spark.range(0)))]
-    assert not any("processed/payroll" in plan for plan in plans[:3])
-    for plan in plans:
+        plans = {name: executed_plan(output) for name, output in outputs_by_id(staged).items()}
+    assert [name for name, plan in plans.items() if "processed/payroll" in plan] == ["balance"]
+    assert [name for name, plan in plans.items() if re.search("processed/(.._hris|benefits)", plan)] == ["rejects"]
+    for plan in plans.values():
         steps = steps_up_to_join(plan.splitlines(), "first_pay")
         assert "Bucketed: true" in steps[0] and not any("Exchange" in step for step in steps)
+    shuffles = {name: plan.count("Exchange hashpartitioning(_id") for name, plan in plans.items()}
+    # The reject files list records and enrollments, so each of the two goes to its bucket once.
+    assert shuffles == {"survivors": 0, "ghosts": 0, "rejects": 2, "balance": 0}
+    assert "Exchange" not in plans["survivors"] + plans["ghosts"]
+
+
+def test_buckets_change_no_row_of_any_output_even_with_hot_ids(spark, odd_dir, folder, monkeypatch):
+    def rows_by_output(staged: Staged) -> list:
+        outputs = outputs_by_id(staged).values()
+        return concurrently(spark, *(lambda output=output: (output.columns, rows_of(output)) for output in outputs))
+
+    stored = Exports(spark, odd_dir).stored(folder)
+    pooled = F.expr("CASE row_no % 30 WHEN 0 THEN 'GT-000900' WHEN 1 THEN NULL ELSE employee_id END")
+    staged = Staged(stored.employees.withColumn("employee_id", pooled), stored.payroll, stored.benefits)
+    expected = rows_by_output(staged)
+    for module in (golden, rejects):
+        monkeypatch.setattr(module, "hot_keys", lambda *_: {"GT-000900": 3000, "": 3000})
+    with session_settings(spark, NO_BROADCASTS):
+        assert rows_by_output(with_id_buckets(staged, RunFolders.under(folder))) == expected
 
 
 def steps_up_to_join(plan: list[str], table: str) -> list[str]:
