@@ -9,6 +9,7 @@ from staffweave.jobs.exports import Exports, output_folder
 from staffweave.learning import departments, linkage, salaries
 from staffweave.model import AC_HRIS, GT_HRIS, PAYROLL
 from staffweave.plans.pay import typed_pay
+from staffweave.storage import releases_intermediates
 
 MODEL_REPORT = "model_report.json"
 
@@ -24,11 +25,13 @@ def learn_matches_without_labels(spark: SparkSession, data_dir: str, out_dir: st
     return _reported(scored, dataclasses.asdict(model), out_dir)
 
 
+@releases_intermediates
 def predict_department(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Suggest a department for the records that would be rejected because theirs is missing or unmapped."""
     return _reported(*departments.suggest_departments(Exports(spark, data_dir).roster()), out_dir)
 
 
+@releases_intermediates
 def estimate_missing_salary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate yearly pay for employees without a usable salary, so that the cost plan covers everyone."""
     exports = Exports(spark, data_dir)

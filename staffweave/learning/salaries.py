@@ -14,7 +14,7 @@ from staffweave.operators.skew import salted_lookup
 from staffweave.plans.pay import pay_periods
 from staffweave.plans.staging import with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
-from staffweave.storage import materialize, materialize_measured
+from staffweave.storage import materialize, materialize_measured, releases_intermediates
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ def estimate_salaries(
     return estimates, quality
 
 
+@releases_intermediates
 def pay_anomalies(pay: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rank every row of `typed_pay` inside the salary band by how wrong it looks.
 
@@ -92,14 +93,20 @@ def pay_anomalies(pay: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_RULE
 
 
 def _with_expected_salary(described: DataFrame, is_training: Column) -> DataFrame:
-    """Fit the model to the training rows and add `expected_salary_usd`, which is null if there are none."""
+    """Fit the model to the training rows and add `expected_salary_usd`, which is null if there are none.
+
+    Of rows with the same facts, least squares needs only their number and their mean. The solver's many passes
+    therefore read one row per profile, and a pooled account with a third of all pay is as cheap as any employee.
+    """
     examples, training = materialize_measured(described, rows=F.count_if(is_training))
     if not training["rows"]:
         return examples.withColumn("expected_salary_usd", F.lit(None).cast("double"))
-    featured = fact_vectorizer(examples.where(is_training)).transform(examples)
-    regression = LinearRegression(solver="l-bfgs", regParam=0.1 / training["rows"], standardization=False)
-    model = regression.fit(featured.where(is_training).withColumn("label", F.log("salary_usd_annual")))
-    return model.transform(featured).withColumn("expected_salary_usd", F.exp("prediction"))
+    summary = F.avg(F.log("salary_usd_annual")).alias("label"), F.count("*").alias("rows")
+    profiles = materialize(examples.where(is_training).groupBy("facts").agg(*summary))
+    vectorizer, penalty = fact_vectorizer(profiles), 0.1 / training["rows"]
+    regression = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, weightCol="rows")
+    model = regression.fit(vectorizer.transform(profiles))
+    return model.transform(vectorizer.transform(examples)).withColumn("expected_salary_usd", F.exp("prediction"))
 
 
 def _in_band(rules: Rules) -> Column:

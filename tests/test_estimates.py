@@ -7,6 +7,7 @@ import statistics
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from staffweave.jobs import learning, matching, profiling
 from staffweave.jobs.exports import Exports
 from staffweave.learning import departments, evidence, linkage, salaries
 from staffweave.model import AC_HRIS, GT_HRIS, SOURCES
-from tests.support import rows_of, similarity_by_table, sql_result
+from tests.support import intermediate_tables, rows_of, similarity_by_table, sql_result, tables_read_by
 
 
 @pytest.fixture(scope="module")
@@ -128,6 +129,30 @@ def test_salary_estimates_beat_the_median(spark, small_dir):
     assert all(15_000 <= estimate <= 2_000_000 for *_, estimate in rows)
 
 
+def test_a_fit_to_profiles_equals_least_squares_over_all_rows(spark):
+    # Made-up pay that no two factors explain, in profiles of very different sizes, so that their weights matter.
+    roster = spark.range(1, 3001, 1, 2).selectExpr(
+        *("5 * id + 1 AS row_no", "string(id) AS employee_id", "timestamp_ntz'2020-01-01' AS hire_date"),
+        *(f"string(NULL) AS {name}" for name in ("department", "employment_type", "company_origin")),
+        *("if(id % 10 = 0, 'chef', 'clerk') AS role", "if(id % 7 = 0, 'Peru', 'Chad') AS country"),
+        "if(id % 70 = 0, 400000D, 40000D) * (1 + id % 3) AS salary_usd_annual",
+    )
+    estimated, _ = salaries.estimate_salaries(roster.drop("salary_usd_annual"), roster)
+    rows = estimated.selectExpr("int(employee_id)", "salary_usd_annual", "estimated_salary_usd").collect()
+    numbers, paid, estimates = np.array(rows).T
+    design = np.column_stack([np.ones(len(numbers)), numbers % 10 == 0, numbers % 7 == 0])
+    assert estimates == pytest.approx(np.exp(design @ np.linalg.lstsq(design, np.log(paid))[0]), rel=0.002)
+
+
+@pytest.mark.parametrize(
+    "job", [learning.predict_department, learning.estimate_missing_salary, learning.payroll_anomaly_scores]
+)
+def test_training_leaves_only_the_table_of_results(spark, tiny_dir, job):
+    before = intermediate_tables(spark)
+    result = job(spark, tiny_dir)
+    assert intermediate_tables(spark) - before == tables_read_by(result) and result.collect()
+
+
 def test_mistyped_salaries_rank_among_the_first_anomalies(exports):
     # Every 200th amount is tripled, which is made up for the test.
     mistyped = exports.dated_pay().withColumn("base_salary", F.expr("base_salary * if(row_no % 200 = 0, 3, 1)"))
