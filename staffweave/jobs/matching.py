@@ -11,9 +11,10 @@ from staffweave.plans.staging import with_namespaced_ids, with_standard_names, w
 from staffweave.session import concurrently
 from staffweave.sinks.review import REVIEW_PAIRS
 from staffweave.sources.tables import LATER
-from staffweave.storage import materialize, scoped_intermediates
+from staffweave.storage import materialize, releases_intermediates, scoped_intermediates
 
 
+@releases_intermediates
 def probable_match_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the review file of golden employees with nearly the same name who were hired in the same month."""
     exports = Exports(spark, data_dir)
@@ -26,6 +27,7 @@ def day_window_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.day_window_matches(exports.roster(), exports.rules)
 
 
+@releases_intermediates
 def incremental_match_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the review file for people whom the change feed added, against the roster and each other."""
     exports = Exports(spark, data_dir)
@@ -52,6 +54,7 @@ def match_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.threshold_curve(_scored_reviews(Exports(spark, data_dir)))
 
 
+@releases_intermediates
 def review_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle the pairs of `probable_match_review` into cases, so that each group of look-alikes is judged once."""
     exports = Exports(spark, data_dir)
@@ -76,6 +79,7 @@ def stable_person_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
     return keys.read()
 
 
+@releases_intermediates
 def merge_confirmed_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table from each id to the one that survives for its person, by HR's decisions."""
     exports = Exports(spark, data_dir)

@@ -12,9 +12,10 @@ from staffweave.plans.staging import Staged, with_namespaced_ids
 from staffweave.plans.worklist import Worklist, run_findings
 from staffweave.rules import Rules
 from staffweave.sinks.quality import write_quality_report
-from staffweave.storage import materialize, scoped_intermediates
+from staffweave.storage import materialize, releases_intermediates, scoped_intermediates
 
 
+@releases_intermediates
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the 15 checks on the golden employees, and write the report as CSV and HTML."""
     exports = Exports(spark, data_dir)

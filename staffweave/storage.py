@@ -194,6 +194,9 @@ class OwnFolders:
         self._claimed[name] = parent / name
         return name
 
+    def paths(self) -> set[str]:
+        return {folder.path for folder in self._claimed.values()}
+
     def delete_all_but(self, *names: str) -> None:
         for name in self._claimed.keys() - names:
             self._claimed.pop(name)._delete()

@@ -1,4 +1,4 @@
-"""Every job that has a SQL statement returns the same rows as it."""
+"""Every job that has a SQL statement returns the same rows as it, and leaves only the tables that its result reads."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,7 +10,8 @@ from staffweave.jobs.sql import stated_jobs
 from staffweave.model import GT_HRIS
 from staffweave.operators.dedup import dedup_by_id
 from staffweave.plans import changes, golden, pay
-from tests.support import assert_agrees_with_sql, sql_result
+from staffweave.storage import scoped_intermediates
+from tests.support import assert_agrees_with_sql, sql_result, tables_read_by
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +19,10 @@ def comparisons(request, spark, odd_dir):
     """Start all selected comparisons side by side, since a job on tiny tables leaves most cores idle."""
 
     def compare(job: str) -> None:
-        assert_agrees_with_sql(all_jobs()[job](spark, odd_dir), job, odd_dir)
+        with scoped_intermediates() as scope:
+            result = all_jobs()[job](spark, odd_dir)
+            assert_agrees_with_sql(result, job, odd_dir)
+            assert scope.paths() == tables_read_by(result)
 
     selected = [item.callspec.params["job"] for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
