@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from staffweave.llm.corpus import box_hash, boxed, unboxed, whole_text
 from staffweave.operators.sequences import numbered
 from staffweave.session import concurrently, ship_with_tasks
-from staffweave.storage import materialize_measured, releases_intermediates
+from staffweave.storage import materialize, releases_intermediates
 
 ship_with_tasks(__name__)
 
@@ -35,6 +35,8 @@ SCALE = 1000
 # Lower-cases A to Z, keeps digits and all bytes beyond ASCII, and turns the rest into spaces.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _BYTES_AT_ONCE = 1 << 18
+# Scores that differ only in these low bits share a band. Logarithms of 64-bit counts fill under 8,000 bands.
+_BAND_BITS = 4
 _WEIGHED = pa.struct(dict.fromkeys(("n_words", "n_features", "weight"), pa.int64()))
 
 
@@ -110,30 +112,45 @@ def with_draw(weighted: DataFrame, percent: int = PERCENT, min_words: int = MIN_
 
     Of the rows with at least `min_words` words, the `percent` with the highest scores are drawn, rounded down. The
     noise follows from the seed and the id, for which a null id is empty text. Ties go to the smaller id and then by a
-    hash of the row, and repeated rows are drawn one by one. All columns are sorted along, so drop `text` unless it is
+    hash of the row, and repeated rows are drawn one by one. All columns are stored along, so drop `text` unless it is
     needed.
     """
-    if not 0 <= percent <= 100:
-        raise ValueError(f"percent must be from 0 to 100, not {percent}")
-    doc_id = F.col("doc_id").cast("long")
-    scored = boxed(
-        weighted,
-        (F.col("n_words") >= min_words).alias("takes_part"),
-        (F.col("weight") + _gumbel_noise(doc_id, seed)).alias("score"),
-        doc_id.alias("doc_id"),
-    )
-    stored, measured = materialize_measured(scored, taking_part=F.count_if("takes_part"))
-    order = F.desc("takes_part"), F.desc("score"), F.asc_nulls_last("doc_id"), box_hash(stored)
-    rank = F.when(F.col("place") < percent * measured["taking_part"] // 100, F.col("place") + 1)
-    return unboxed(numbered(stored, "place", *order), score=F.col("score"), rank=rank)
+    contenders, others = _drawn(weighted, percent, min_words, seed)
+    return contenders.union(others)
 
 
+@releases_intermediates
 def resample(
     docs: DataFrame, target: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS, seed: int = SEED
 ) -> DataFrame:
     """The documents that `with_draw` takes towards `target`, with all their columns."""
-    weighted = with_weights(docs, learn_importance(docs, target))
-    return with_draw(weighted, percent, min_words, seed).where("rank IS NOT NULL")
+    contenders, _ = _drawn(with_weights(docs, learn_importance(docs, target)), percent, min_words, seed)
+    return contenders.where("rank IS NOT NULL")
+
+
+def _drawn(weighted: DataFrame, percent: int, min_words: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of `with_draw` in two parts: those in the bands of scores that the draw reaches, and all others.
+
+    A histogram of the bands tells them apart, so only the first part is shuffled and sorted.
+    """
+    if not 0 <= percent <= 100:
+        raise ValueError(f"percent must be from 0 to 100, not {percent}")
+    doc_id = F.col("doc_id").cast("long")
+    score, takes_part = F.col("weight") + _gumbel_noise(doc_id, seed), F.col("n_words") >= min_words
+    stored = materialize(boxed(weighted, takes_part.alias("takes_part"), score.alias("score"), doc_id.alias("doc_id")))
+
+    band = F.when(F.col("takes_part"), F.shiftright("score", _BAND_BITS))
+    sizes = sorted(stored.where("takes_part").groupBy(band).count().collect(), reverse=True)
+    places = percent * sum(size for _, size in sizes) // 100
+    from_top = zip(sizes, itertools.accumulate(size for _, size in sizes), strict=True)
+    is_contender = (band >= next((value for (value, _), rows in from_top if rows >= places), 0)).eqNullSafe(True)
+
+    order = F.desc("score"), F.asc_nulls_last("doc_id"), box_hash(stored)
+    placed = numbered(stored.where(is_contender), "place", *order)
+    return (
+        unboxed(placed, score=F.col("score"), rank=F.when(F.col("place") < places, F.col("place") + 1)),
+        unboxed(stored.where(~is_contender), score=F.col("score"), rank=F.lit(None).cast("long")),
+    )
 
 
 def _bucket_counts(texts: DataFrame, features: HashedNgrams) -> Counter[int]:

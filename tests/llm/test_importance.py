@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from staffweave.llm import importance, jobs
 from staffweave.llm.importance import HashedNgrams, learn_importance, resample, with_draw, with_weights
+from staffweave.operators.sequences import numbered
 from tests.llm.corpora import bag, documents, id_order, lower_ascii, odd_rows, prose, with_clashing_columns
 from tests.support import table
 
@@ -96,3 +97,18 @@ def test_empty_tables(spark, rng):
     assert resample(nothing, documents(spark, rows)).collect() == []
     weighted = with_weights(documents(spark, rows), learn_importance(documents(spark, rows), nothing))
     assert bag(with_draw(weighted), *RESULT) == plain_draw(rows, [])
+
+
+@pytest.mark.parametrize("percent", [0, 1, 25, 100])
+def test_hardly_more_rows_are_sorted_than_drawn(spark, monkeypatch, percent):
+    def measured(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return numbered(rows, *arguments)
+
+    sorted_rows = []
+    monkeypatch.setattr(importance, "numbered", measured)
+    weighted = spark.range(10_000).selectExpr("id AS doc_id", "id % 100 AS n_words", "id % 7 * 300 - 2000 AS weight")
+    drawn = sorted(with_draw(weighted, percent).collect(), key=lambda row: (row.n_words < 20, -row.score, row.doc_id))
+    places = 80 * percent
+    assert [row.rank for row in drawn] == [*range(1, places + 1), *[None] * (10_000 - places)]
+    assert places <= sum(sorted_rows) < places + 80
