@@ -118,9 +118,10 @@ def test_a_fault_costs_a_record_and_leaves_a_dead_letter(spark, tmp_path):
 def test_a_feed_that_is_cut_off_at_any_byte_is_noticed_and_a_whole_one_never(spark, tmp_path):
     record = "<enrollment><employee_id>1</employee_id><plan_type/></enrollment>"
     feed = f'<?xml version="1.0"?>\n<feed at="a>b">{record}<!-- </x> --><enrollment/>\n<batch>{record}</batch></feed>'
+    prolog = "\N{BYTE ORDER MARK}<!-- by <hr@example.org> -->"
     whole = {
         "plain": feed,
-        "signed": f"\N{BYTE ORDER MARK}<!-- by <hr@example.org> --><h:feed xmlns:h='h'\n>{record}</h:feed >\n<?done?>\n",
+        "signed": f"{prolog}<h:feed xmlns:h='h'\n>{record}</h:feed >\n<?done?>\n",
         "without_records": "<feed />",
         "split": f"<feed>{record * 99}</feed>",
     }
