@@ -5,6 +5,9 @@ records, and turns them into the entries of `Deliveries` without a shuffle and w
 among tasks, and also CSV without quoted line breaks. Any other file streams through one task, so have it delivered in
 parts. Workbooks, single JSON objects and empty files go to the usual decoders.
 
+CSV files with equally many columns share a scan, whatever their order. If their headers differ, each record looks up
+that of its file: in a broadcast table up to `BROADCAST_BYTES`, and beyond that through a shuffle after all.
+
 Sound files give the same records as they do when decoded whole. The differences are:
 
 - A fault costs a record, which becomes a `malformed_page` dead letter, and not its whole file. So does the replacement
@@ -21,7 +24,6 @@ Sound files give the same records as they do when decoded whole. The differences
 - `record_no` rises with a record's place in its file, but has gaps.
 """
 
-import csv
 import functools
 import re
 from collections.abc import Iterator, Mapping
@@ -33,10 +35,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from staffweave.functions.columns import named
 from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS
 from staffweave.operators.sequences import ROW_BITS
+from staffweave.operators.skew import HOT_ROWS, largest_keys, salted_lookup
 from staffweave.sources.align import leaves
 from staffweave.sources.deliveries import JSON_LINES, Deliveries, file_entries, record_entries
 from staffweave.sources.folders import list_files, plain_path
 from staffweave.sources.tables import SCHEMAS
+from staffweave.storage import materialize
+
+BROADCAST_BYTES = 32 << 20
 
 _CORRUPT = "_corrupt_record"
 _OPTIONS = {"recursiveFileLookup": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
@@ -48,6 +54,10 @@ _XML = {**_OPTIONS, "rowTag": "enrollment", "excludeAttribute": "true", "ignoreS
 _NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*-?\d+[.eE]))*+:\s*)([-+.eE\d]++)'
 # What follows the `<` of a tag: its name, after a slash if it is an end tag, and a closing slash if it is empty.
 _TAG = r"^(/?[\p{L}_][\p{L}\p{N}_.:-]*+)(?:\s[^>]*?)?(/?)>"
+# A column name with its quotes, and the comma after it.
+_NEXT_NAME = r'\G((?:"(?:[^"]++|"")*+")?[^,]*+),'
+# A text in an array takes up to this many bytes more than its own.
+_BYTES_AROUND_A_NAME = 16
 _AFTER_ALL_RECORDS = 2**63 - 1
 
 
@@ -71,19 +81,20 @@ def read_exports(spark: SparkSession, paths: Mapping[str, str], quoted_line_brea
 
 
 def csv_entries(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> Iterator[DataFrame]:
-    """The entries of the personnel exports under `path`, read with one schema for each header that they have."""
-    for header, has_it in _headers(spark, path):
-        files = _listing(spark, path).where(has_it)
-        if "hire_date" not in header:
-            yield file_entries(files, GT_HRIS, fault="there is no header with a hire_date column")
-            continue
-        cells = [f"cell_{number}" for number in range(len(header))]
+    """The entries of the personnel exports under `path`, read with one schema for each number of columns."""
+    headers = materialize(_headers(spark, path))
+    files, usable = _listing(spark, path), headers.where("width > 0").selectExpr("file_path AS path")
+    yield file_entries(files.join(usable, "path", "left_anti"), GT_HRIS, "there is no header with a hire_date column")
+    yield file_entries(files.join(usable, "path", "left_semi"), GT_HRIS)
+    for width, has_it in _widths(headers):
+        cells = [f"cell_{number}" for number in range(width)]
         rows = spark.read.load(path, "csv", _texts(cells), multiLine=quoted_line_breaks, **_CSV).where(has_it)
+        rows, names = _with_header(_placed(rows), headers.where(F.col("width") == width))
         # A quote that the last cell never closes leaves the number of cells right, but swallows the records after it.
-        swallowed = F.when(F.col(cells[-1]).rlike(rf"\n([^,\n]*+,){{{len(cells) - 1}}}"), F.col(cells[-1]))
-        fields = {name: F.coalesce(cells[header.index(name)], F.lit("")) for name in header}
-        yield file_entries(files, GT_HRIS)
-        yield record_entries(_placed(rows), GT_HRIS, fields, fault=F.coalesce(_CORRUPT, swallowed))
+        swallowed = F.when(F.col(cells[-1]).rlike(rf"\n([^,\n]*+,){{{width - 1}}}"), F.col(cells[-1]))
+        rows = rows.withColumn("cells", F.array(*(F.coalesce(cell, F.lit("")) for cell in cells)))
+        fields = {name: F.get("cells", F.array_position("header", name).cast("int") - 1) for name in names}
+        yield record_entries(rows, GT_HRIS, fields, fault=F.coalesce(_CORRUPT, swallowed))
 
 
 def json_lines_entries(spark: SparkSession, path: str) -> Iterator[DataFrame]:
@@ -137,18 +148,49 @@ def _unclosed_files(spark: SparkSession, path: str) -> DataFrame:
     return unclosed.select(plain_path(F.col("file_path")), F.lit(_AFTER_ALL_RECORDS)).toDF("file_path", "record_no")
 
 
-def _headers(spark: SparkSession, path: str) -> Iterator[tuple[list[str], Column]]:
-    """Each different first line, and a filter for its files. Only files that depart from the usual one are named."""
-    uri = F.col("_metadata.file_path")
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's `header`, its `width`, and a guess at its number of `rows`. Without hire dates the width is 0."""
     lines = spark.read.load(path, "text", **_OPTIONS).where("_metadata.file_block_start = 0 AND value != ''")
-    placed = lines.select(uri.alias("uri"), F.monotonically_increasing_id().alias("place"), "value")
-    firsts = placed.groupBy("uri").agg(F.make_valid_utf8(F.min_by("value", "place")).alias("line"))
-    groups = firsts.groupBy("line").agg(F.collect_list("uri").alias("uris"))
-    is_usual = F.expr("row_number() OVER (PARTITION BY line IS NULL ORDER BY size(uris) DESC, line) = 1")
-    found = groups.select("line", F.when(~is_usual, F.col("uris"))).collect()
-    unusual = [each for _, uris in found for each in uris or ()]
-    for line, uris in found:
-        yield next(csv.reader([line])), uri.isin(uris) if uris else ~uri.isin(unusual)
+    placed = lines.select("_metadata.file_path", "_metadata.file_size", F.monotonically_increasing_id(), "value")
+    per_file = placed.toDF("uri", "size", "place", "value").groupBy("uri", "size")
+    firsts = per_file.agg(F.make_valid_utf8(F.min_by("value", "place")).alias("line"))
+
+    def unquoted(name: Column) -> Column:
+        return F.when(name.startswith('"'), F.regexp_replace(name, '^"|"("?)', "$1")).otherwise(name)
+
+    names = F.transform(F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_NEXT_NAME)), unquoted)
+    return firsts.withColumn("header", names).select(
+        *("uri", plain_path(F.col("uri")).alias("file_path"), "header"),
+        F.expr("if(array_contains(header, 'hire_date'), size(header), 0) AS width"),
+        F.expr("size div octet_length(line) AS rows"),
+        F.expr(f"octet_length(uri || line) + {_BYTES_AROUND_A_NAME} * size(header) AS bytes"),
+    )
+
+
+def _widths(headers: DataFrame) -> Iterator[tuple[int, Column]]:
+    """Each width of usable files, and a filter under which a scan opens no others.
+
+    Only the files that depart from the commonest width are named.
+    """
+    widths = [width for width, _ in headers.groupBy("width").count().orderBy(F.desc("count"), "width").collect()]
+    unusual = dict(headers.where(F.col("width") != widths[0]).select("uri", "width").collect()) if widths[1:] else {}
+    uri = F.col("_metadata.file_path")
+    for width in filter(None, widths):
+        own = [each for each in unusual if unusual[each] == width]
+        yield width, uri.isin(own) if own else ~uri.isin(list(unusual))
+
+
+def _with_header(rows: DataFrame, headers: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows with the `header` of their file, and every name that stands in one."""
+    first, last, size = headers.agg(F.min("header"), F.max("header"), F.sum("bytes")).first()
+    if first == last:
+        return rows.withColumn("header", F.lit(first)), first
+    names = sorted(name for (name,) in headers.select(F.explode("header")).distinct().collect())
+    per_file = headers.select("file_path", "header")
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(per_file), "file_path", "left"), names
+    large = largest_keys(headers.select("file_path", "rows"), HOT_ROWS)
+    return salted_lookup(rows, per_file.hint("merge"), "file_path", hot=large), names
 
 
 def _placed(rows: DataFrame, **contents: Column) -> DataFrame:

@@ -82,6 +82,36 @@ def test_sound_files_give_the_entries_that_decoding_them_whole_gives(spark, tmp_
     assert by_spark == in_file_order(Deliveries.parse(list_files(spark, paths)))
 
 
+def exports_of_many_offices(count: int) -> dict[str, str]:
+    """Files of five or six columns, each with its own choice and order of them."""
+    chance, contents = random.Random(count), {}
+    optional = ["employee_id", "email", "job_title", "role", "country", "desk", '"a,b"', '"""c"" d"', '""', "", 'e"']
+    for office in range(count):
+        header = ["hire_date", *chance.choices(optional, k=4 + office % 2)]
+        chance.shuffle(header)
+        records = [chance.choices(CELLS, k=len(header)) for _ in range(office % 4 if office else 400)]
+        contents[f"gt_hris/{office}.csv"] = "\n".join(map(",".join, [header, *records]))
+    return contents
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "join"), [(bulk.BROADCAST_BYTES, "BroadcastHash"), (0, "SortMerge")])
+def test_files_share_a_scan_whatever_the_order_of_their_columns(spark, tmp_path, monkeypatch, broadcast_bytes, join):
+    monkeypatch.setattr(bulk, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(bulk, "HOT_ROWS", 100)
+    paths = written(tmp_path, exports_of_many_offices(80))
+    deliveries = bulk.read_exports(spark, paths)
+    plan = executed_plan(deliveries.entries)
+    assert plan.count("FileScan csv") == len(re.findall(f"{join}Join .*LeftOuter", plan)) == 2
+    assert ("_salt" in plan) == (join == "SortMerge")
+    assert in_file_order(deliveries) == in_file_order(Deliveries.parse(list_files(spark, paths)))
+
+
+@pytest.mark.parametrize("others", [{}, {"gt_hris/sound.csv": "employee_id,hire_date\n1,a"}])
+def test_a_file_of_blank_lines_has_no_header(spark, tmp_path, others):
+    paths = written(tmp_path, {"gt_hris/blank.csv": "\n\n", **others})
+    assert outcomes(spark, paths)["blank.csv"] == ["malformed_file"]
+
+
 def test_a_fault_costs_a_record_and_leaves_a_dead_letter(spark, tmp_path):
     def enrolled(*ids) -> str:
         return "".join(f"<enrollment><employee_id>{each}</employee_id></enrollment>" for each in ids)
