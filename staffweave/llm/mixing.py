@@ -6,6 +6,7 @@ with the run of blocks that the seed selects. A run, rather than scattered block
 
 A source of n documents has about sqrt(n) / 2 shards, so that neither a shard nor the list of a source's shards grows
 large. Only the table with one row per source, which is as long as the list of weights, passes through one task.
+A row that is repeated very often is laid out once with its count, and its repeats are numbered by many tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +18,8 @@ from staffweave.functions.columns import mapped
 from staffweave.llm.apportionment import capped_shares, sainte_lague
 from staffweave.llm.corpus import DOC_KEY, box_hash, boxed, doc_key, in_box, unboxed, whole_text
 from staffweave.llm.words import WORD
-from staffweave.operators.skew import lookup, salted_lookup
+from staffweave.operators.sequences import numbered
+from staffweave.operators.skew import HOT_ROWS, hot_keys, largest_keys, lookup, salted_lookup
 from staffweave.storage import materialize
 
 MAX_REPEATS = 3
@@ -28,6 +30,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # Blocks shrink until the smallest target has this many, so that rounding to blocks costs it little.
 _BLOCKS_PER_TARGET = 1000
 _AMOUNT = ("copies", "part_start", "part_size")
+_EQUAL_ROWS = [*DOC_KEY, "source_hash"]
 _BEFORE_EACH_WORD = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
 
@@ -55,13 +58,18 @@ def plan_mix(
     sources = materialize(_source_quotas(sizes, weights, budget, max_repeats, block_words))
 
     draw = F.xxhash64(F.lit(seed), *DOC_KEY)
-    sharded = salted_lookup(sizes, sources, "source").withColumn("shard", F.pmod(draw, "shards"))
-    shards = sharded.groupBy("source", "blocks", "shard").agg(F.sum("size").alias("shard_size"))
+    hot = list(hot_keys(sizes, draw))
+    counted = sizes.where(draw.isin(hot)).groupBy(*sizes.columns).agg(F.count("*").alias("repeats"))
+    counted = counted.union(sizes.where(~draw.isin(hot)).withColumn("repeats", F.lit(1)))
+    sharded = salted_lookup(counted, sources, "source").withColumn("shard", F.pmod(draw, "shards"))
+    words = F.expr("size * repeats")
+    shards = sharded.groupBy("source", "blocks", "shard").agg(F.sum(words).alias("shard_size"))
     quotas = sainte_lague(shards, F.col("shard_size"), F.col("blocks"), F.col("shard"), house=F.col("source"))
 
     in_shard = Window.partitionBy("source", "shard").orderBy(draw, *DOC_KEY).rowsBetween(Window.unboundedPreceding, -1)
-    laid_out = sharded.withColumn("before", F.zeroifnull(F.sum("size").over(in_shard)))
-    selected = _with_selection(lookup(laid_out, quotas.drop("blocks"), ["source", "shard"]), max_repeats, seed)
+    laid_out = sharded.withColumn("before", F.zeroifnull(F.sum(words).over(in_shard)))
+    laid_out = lookup(laid_out, quotas.drop("blocks"), ["source", "shard"])
+    selected = _with_selection(_one_row_per_repeat(laid_out) if hot else laid_out, max_repeats, seed)
     return selected.select(
         *("doc_id", "source", "size", "source_size", "target", "shard", "quota", "block_size"),
         F.expr("copies * size + part_size").alias("taken"),
@@ -74,15 +82,14 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Copies keep their id and all other columns. Rows equal in id, text and source stand in for each other.
     """
-    key, source = [*DOC_KEY, "source_hash"], F.xxhash64(F.col("source").cast("string")).alias("source_hash")
-    rows = boxed(docs, *doc_key(), source)
-    rows = rows.withColumn("repeat", F.row_number().over(Window.partitionBy(*key).orderBy(box_hash(rows))))
+    source = F.xxhash64(F.col("source").cast("string")).alias("source_hash")
     # Equal rows lie side by side in one shard, so however many they are, they have at most four different amounts.
     amounts = plan.groupBy(*DOC_KEY, source, *_AMOUNT).agg(F.count("*").alias("repeats"))
-    last_repeat = F.sum("repeats").over(Window.partitionBy(*key).orderBy(*_AMOUNT))
+    last_repeat = F.sum("repeats").over(Window.partitionBy(*_EQUAL_ROWS).orderBy(*_AMOUNT))
+    amounts = materialize(amounts.withColumn("last_repeat", last_repeat))
     each_use = "concat(array_repeat(true, int(copies)), if(part_size > 0, array(false), array()))"
     uses = (
-        rows.join(amounts.withColumn("last_repeat", last_repeat), key)
+        _with_amounts(boxed(docs, *doc_key(), source), amounts)
         .where("repeat > last_repeat - repeats AND repeat <= last_repeat")
         .withColumn("is_whole", F.explode(F.expr(each_use)))
     )
@@ -91,6 +98,35 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return unboxed(uses, text=F.when(F.col("is_whole"), in_box("text")).otherwise(F.array_join(part, "")))
 
 
+def _one_row_per_repeat(laid_out: DataFrame) -> DataFrame:
+    """Lay the `repeats` of each row end to end. They are dealt to the tasks in runs before they are made."""
+    tasks = int(laid_out.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        laid_out.withColumn("first", F.expr(f"explode(sequence(0L, repeats - 1, {HOT_ROWS}L))"))
+        .repartition(tasks, *DOC_KEY, "first")
+        .withColumn("repeat", F.expr(f"explode(sequence(first, least(first + {HOT_ROWS}, repeats) - 1))"))
+        .withColumn("before", F.expr("before + repeat * size"))
+    )
+
+
+def _with_amounts(rows: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Number each `repeat` of equal rows from 1, and pair it with all their amounts.
+
+    The commonest rows are numbered by a sort in ranges. `largest_keys` bounds how many differ, so their amounts can be
+    broadcast.
+    """
+    key, order = F.xxhash64(*_EQUAL_ROWS), box_hash(rows)
+    hot = list(largest_keys(amounts.select(key, "repeats"), HOT_ROWS))
+    repeat = F.row_number().over(Window.partitionBy(*_EQUAL_ROWS).orderBy(order))
+    usual = rows.where(~key.isin(hot)).withColumn("repeat", repeat).join(amounts.hint("merge"), _EQUAL_ROWS)
+    if not hot:
+        return usual
+    placed = numbered(rows.where(key.isin(hot)), "place", *_EQUAL_ROWS, order)
+    firsts = placed.groupBy(*_EQUAL_ROWS).agg(F.min("place").alias("first"))
+    common = placed.join(F.broadcast(firsts.join(amounts.where(key.isin(hot)), _EQUAL_ROWS)), _EQUAL_ROWS)
+    return usual.unionByName(common.withColumn("repeat", F.expr("place - first + 1")).drop("place", "first"))
+
+
 def _source_quotas(sizes: DataFrame, weights: Weights, budget: float, max_repeats: int, block_words: int) -> DataFrame:
     sources = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*")) / 2).alias("shards")

@@ -5,8 +5,10 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from staffweave.llm import mixing
 from staffweave.llm.apportionment import capped_shares, sainte_lague
 from staffweave.llm.mixing import apply_mix, plan_mix
+from staffweave.session import session_settings
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns, words
 
 
@@ -117,6 +119,33 @@ def test_each_of_very_many_equal_rows_gives_its_planned_amount(spark):
     assert dict(mixed.collect()) == dict(plan.groupBy("source").sum("taken").collect())
 
 
+def test_rows_that_make_up_most_of_the_corpus_are_spread_over_tasks_with_the_same_result(spark, monkeypatch):
+    # Two made-up rows without an id stand 200,000 and 50,000 times among 50,000 others. Their notes differ.
+    docs = spark.range(0, 300_000, 1, 8).selectExpr(
+        "if(id % 6 = 0, id, NULL) AS doc_id",
+        "if(id % 6 < 2, 'one two three', 'four five six seven eight') AS text",
+        "if(id % 12 = 0, 'a', NULL) AS source",
+        "id % 5 AS note",
+    )
+
+    def digest_and_largest_share(frame):
+        rows = frame.select(F.spark_partition_id().alias("task"), F.hash(F.to_json(F.struct("*"))).alias("digest"))
+        _, sizes, digests = zip(*rows.groupBy("task").agg(F.count("*"), F.sum("digest")).collect(), strict=True)
+        return (sum(sizes), sum(digests)), max(sizes) / sum(sizes)
+
+    def outcome():
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+            plan = plan_mix(docs, {"a": 1, None: 3}, budget=0.7)
+            return zip(*map(digest_and_largest_share, (plan, apply_mix(docs, plan))), strict=True)
+
+    digests, shares = outcome()
+    for finder in ("hot_keys", "largest_keys"):
+        monkeypatch.setattr(mixing, finder, lambda *_: {})
+    digests_unspread, shares_unspread = outcome()
+    assert digests == digests_unspread
+    assert max(shares) < 0.35 < min(shares_unspread)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_corpus_without_words(spark, rows):
     plan = plan_mix(documents(spark, rows), (5, 2, 1))
