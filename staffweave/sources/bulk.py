@@ -151,9 +151,11 @@ def _unclosed_files(spark: SparkSession, path: str) -> DataFrame:
 def _headers(spark: SparkSession, path: str) -> DataFrame:
     """Each file's `header`, its `width`, and a guess at its number of `rows`. Without hire dates the width is 0."""
     lines = spark.read.load(path, "text", **_OPTIONS).where("_metadata.file_block_start = 0 AND value != ''")
-    placed = lines.select("_metadata.file_path", "_metadata.file_size", F.monotonically_increasing_id(), "value")
-    per_file = placed.toDF("uri", "size", "place", "value").groupBy("uri", "size")
-    firsts = per_file.agg(F.make_valid_utf8(F.min_by("value", "place")).alias("line"))
+    # Aggregating texts would sort every line. All that cannot be a usable header shrink to one row by hashing first.
+    candidate = F.when(F.col("value").contains("hire_date"), F.make_valid_utf8("value"))
+    placed = lines.select("_metadata.file_path", "_metadata.file_size", candidate, F.monotonically_increasing_id())
+    kinds = placed.toDF("uri", "size", "line", "place").groupBy("uri", "size", "line").agg(F.min("place").alias("at"))
+    firsts = kinds.groupBy("uri", "size").agg(F.min_by("line", "at").alias("line"))
 
     def unquoted(name: Column) -> Column:
         return F.when(name.startswith('"'), F.regexp_replace(name, '^"|"("?)', "$1")).otherwise(name)

@@ -107,9 +107,10 @@ def test_files_share_a_scan_whatever_the_order_of_their_columns(spark, tmp_path,
 
 
 @pytest.mark.parametrize("others", [{}, {"gt_hris/sound.csv": "employee_id,hire_date\n1,a"}])
-def test_a_file_of_blank_lines_has_no_header(spark, tmp_path, others):
-    paths = written(tmp_path, {"gt_hris/blank.csv": "\n\n", **others})
-    assert outcomes(spark, paths)["blank.csv"] == ["malformed_file"]
+def test_a_file_of_blank_lines_or_with_a_title_on_top_has_no_header(spark, tmp_path, others):
+    faulty = {"gt_hris/blank.csv": "\n\n", "gt_hris/titled.csv": "Staff,2025\nemployee_id,hire_date\n1,a"}
+    found = outcomes(spark, written(tmp_path, faulty | others))
+    assert found["blank.csv"] == found["titled.csv"] == ["malformed_file"]
 
 
 def test_a_fault_costs_a_record_and_leaves_a_dead_letter(spark, tmp_path):
