@@ -12,6 +12,7 @@ from staffweave.operators.checks import QualityGateError
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans.integration import Inputs, MissingInputError, RunFolders, integrate
 from staffweave.settings import ZONES, Settings
+from staffweave.sinks.golden import GoldenTable
 from staffweave.sources.bulk import read_exports
 from staffweave.sources.deliveries import Deliveries
 from staffweave.sources.folders import list_files
@@ -53,6 +54,7 @@ def _run(spark: SparkSession, settings: Settings) -> None:
     paths = list(settings.inputs.values())
     if absent := [path for path in paths if not Folder(spark, path).exists()]:
         raise MissingInputError(f"Nothing was found at {', '.join(absent)}")
+    GoldenTable(Folder(spark, settings.output), settings.golden_view).check_names()
     if isinstance(settings.departments, str):
         paths.append(settings.departments)
         aliases = spark.read.schema(SCHEMAS["department_aliases"]).parquet(settings.departments)

@@ -1,9 +1,11 @@
 """Publication of the golden employee table: one folder per company, and a flat copy of the same rows."""
 
+from posixpath import basename
+
 from pyspark.sql import DataFrame
 
 from staffweave.functions.ids import company_of_id
-from staffweave.sinks.serving import point_links, point_views
+from staffweave.sinks.serving import point_links, point_views, require_usable_name
 from staffweave.sinks.versioned import VersionedLayouts
 from staffweave.storage import Folder
 
@@ -22,15 +24,22 @@ class GoldenTable(VersionedLayouts):
     def __init__(self, output: Folder, view: str | None = None):
         super().__init__(output / VERSIONS, {PARTITIONED: ["company_origin"], FLAT: None})
         self._output = output
+        self._served = output / VERSIONS / "served"
         self.views = {PARTITIONED: view, FLAT: f"{view}_flat"} if view else {}
         self.pointer_view = f"{view}_publication" if view else None
 
+    def check_names(self) -> None:
+        """Raise `ValueError` if the views have no schema to go into, or something else has one of their names."""
+        for view in filter(None, (*self.views.values(), self.pointer_view)):
+            require_usable_name(self._output.spark, view)
+
     def publish(self, employees: DataFrame) -> None:
         """Replace both layouts, or neither if anything fails. The table is read twice, so pass a stored one.
 
         `company_origin` is derived from the ids if the table lacks it. What this object published before is deleted
         afterwards. Publications of earlier runs stay, so that their readers can finish, and `superseded` lists them.
         """
+        self.check_names()
         if "company_origin" not in employees.columns:
             employees = employees.withColumn("company_origin", company_of_id())
         super().publish(employees)
@@ -43,6 +52,13 @@ class GoldenTable(VersionedLayouts):
         if self.views:
             point_views(self.pointer_view, {view: version / name for name, view in self.views.items()}, self.schema())
         point_links(self._output / VERSIONS / "current", version, (self._output / name for name in self.layouts))
+        if not (self._served / basename(version.path)).exists():
+            self._served.write_text(basename(version.path), "")
+
+    def superseded(self) -> list[str]:
+        """What is older than the last version served. After a failure to `serve`, the names still show that one."""
+        last_served = max(self._served.children(), default="")
+        return [path for path in super().superseded() if basename(path) < last_served]
 
 
 def publish_golden(employees: DataFrame, output: Folder, view: str | None = None) -> tuple[DataFrame, DataFrame]:

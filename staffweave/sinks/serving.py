@@ -9,6 +9,7 @@ import os
 import uuid
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from staffweave.functions.columns import quoted
@@ -19,6 +20,17 @@ logger = logging.getLogger(__name__)
 _LAYOUT = "`_layout`"
 
 
+def require_usable_name(spark: SparkSession, view: str) -> None:
+    """Raise `ValueError` unless the name is free in a schema that exists, or `point_views` gave it before."""
+    schema = view.rpartition(".")[0]
+    if schema and not spark.catalog.databaseExists(_name(schema)):
+        raise ValueError(f"There is no schema {schema} for the view {view}")
+    if spark.catalog.tableExists(_name(view)):
+        definition = spark.sql(f"SHOW CREATE TABLE {_name(view)}").first()[0]
+        if not (definition.startswith("CREATE VIEW") and _LAYOUT in definition):
+            raise ValueError(f"{view} exists and is not a view of a publication")
+
+
 def point_views(pointer: str, views: Mapping[str, Folder], schema: StructType) -> None:
     """Make each view of the session's catalog show its folder of Parquet files.
 

@@ -94,3 +94,34 @@ def test_a_run_deletes_the_versions_that_it_replaced_only_if_it_wrote_them(spark
 
     GoldenTable(folder, view).serve()
     assert counts_seen(spark, folder, view) == {300}
+
+
+def test_retention_is_never_offered_the_version_that_the_names_still_show(spark, folder, view, monkeypatch):
+    def refuse(*_) -> None:
+        raise OSError("a failure made up for the test")
+
+    GoldenTable(folder, view).publish(employees(spark, 3))
+    shown = GoldenTable(folder).current().path
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="made up"):
+        outage.setattr("staffweave.sinks.golden.point_views", refuse)
+        GoldenTable(folder, view).publish(employees(spark, 5))
+    assert counts_seen(spark, folder, view) == {3} and GoldenTable(folder).superseded() == []
+
+    GoldenTable(folder, view).serve()
+    assert counts_seen(spark, folder, view) == {5} and GoldenTable(folder).superseded() == [shown]
+
+
+@pytest.mark.parametrize(
+    "holder", ["TABLE {} (other int) USING parquet", "VIEW {}_flat AS SELECT 1 n", "VIEW {}_publication AS SELECT 1 n"]
+)
+def test_a_name_that_something_else_has_is_refused_before_anything_is_written(spark, folder, view, holder):
+    spark.sql(f"CREATE {holder.format(view)}")
+    with pytest.raises(ValueError, match="not a view of a publication"):
+        GoldenTable(folder, view).publish(employees(spark, 3))
+    assert folder.children() == []
+
+
+def test_a_missing_schema_is_refused_before_anything_is_written(spark, folder):
+    with pytest.raises(ValueError, match="no schema absent"):
+        GoldenTable(folder, "absent.golden").publish(employees(spark, 3))
+    assert folder.children() == []
