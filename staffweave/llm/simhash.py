@@ -63,7 +63,8 @@ def close_pairs(
     low = _in_cells_around(points, max_distance // 2, segment_bits).toDF("low", "cell")
     high = _in_cells_around(points, max_distance - max_distance // 2, segment_bits).toDF("high", "cell")
     crowded = hot_keys(high, "cell", TILE_ROWS)
-    in_range = tiled_join(low, high, "cell", hot=(crowded, crowded))
+    # Spark's size estimate does not see the explosion into cells, so it must not choose a broadcast.
+    in_range = tiled_join(low.hint("merge"), high, "cell", hot=(crowded, crowded))
     return in_range.where(f"low < high AND bit_count(low ^ high) <= {max_distance}").select("low", "high").distinct()
 
 

@@ -13,7 +13,9 @@ from staffweave.llm.simhash import (
     drop_near_duplicates,
     near_duplicate_groups,
 )
+from staffweave.storage import materialize
 from tests.llm.corpora import bag, documents, id_order, odd_rows, prose, shingles, with_clashing_columns
+from tests.support import executed_plan
 
 
 def signed(value):
@@ -85,3 +87,8 @@ def test_unrelated_fingerprints_share_no_cell(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_the_grid_of_a_small_stored_table_is_not_broadcast(spark):
+    prints = materialize(spark.range(2_000).select(F.xxhash64("id").alias("fingerprint")))
+    assert "BroadcastExchange" not in executed_plan(close_pairs(prints))
