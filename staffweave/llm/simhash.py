@@ -129,7 +129,8 @@ def _as_before_cuts(docs: DataFrame, uncut: DataFrame, shingle_words: int) -> Da
 
 def _with_leaders(rows: DataFrame, max_distance: int) -> DataFrame:
     """Add to stored rows with a `member` key and a `fingerprint` the key of their group's first row, as `leader`."""
-    classes = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("first")))
+    # There is a class for nearly every text, and in memory they take many times the size by which Spark judges them.
+    classes = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("first"))).hint("merge")
 
     linked = connected_components(close_pairs(classes, max_distance)).toDF("fingerprint", "component")
     leaders = linked.join(classes, "fingerprint").groupBy("component").agg(F.min("first").alias("leader"))

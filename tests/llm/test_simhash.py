@@ -13,6 +13,7 @@ from staffweave.llm.simhash import (
     drop_near_duplicates,
     near_duplicate_groups,
 )
+from staffweave.session import session_settings
 from staffweave.storage import materialize
 from tests.llm.corpora import bag, documents, id_order, odd_rows, prose, shingles, with_clashing_columns
 from tests.support import executed_plan
@@ -92,3 +93,9 @@ def test_empty_table(spark):
 def test_the_grid_of_a_small_stored_table_is_not_broadcast(spark):
     prints = materialize(spark.range(2_000).select(F.xxhash64("id").alias("fingerprint")))
     assert "BroadcastExchange" not in executed_plan(close_pairs(prints))
+
+
+def test_the_table_of_all_fingerprints_is_not_broadcast(spark, rows):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = executed_plan(near_duplicate_groups(documents(spark, rows)))
+    assert "SortMergeJoin [fingerprint" in plan and "BroadcastHashJoin [fingerprint" not in plan
