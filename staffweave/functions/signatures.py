@@ -9,6 +9,9 @@ pigeonhole argument of PartEnum (Arasu, Ganti and Kaushik, 2006), applied to cha
 What is left comes from the whole name, so a common first or last name does not make a common signature. A larger
 `kept` gives more signatures per name, but makes it far less likely that strangers share one.
 
+Signatures need not travel. Names that share one also share its leading class, so it is enough to send a name to
+one *cell* per leading class, and to sign it there. A name has `edits + 1` cells per budget while `kept` is at most 3.
+
 An alphabet cannot be dealt into many classes of useful weight, so two long names meet on q-grams instead.
 """
 
@@ -28,6 +31,9 @@ ship_with_tasks(__name__)
 
 # Dealing the characters out in the order of their frequency in names gives classes of similar weight.
 _RANK_BY_FREQUENCY = {ord(char): rank for rank, char in enumerate("aeroin stlkhdumcgbpyfjvwzxq")}
+_ASCII_RANKS = np.array([_RANK_BY_FREQUENCY.get(code, code) for code in range(128)], np.uint32)
+# So many of a signature's classes are told apart only within its cell.
+_CLASSES_WITHIN_CELL = 2
 # A name is long if it may need this many edits.
 _EDITS_OF_LONG_NAMES = 9
 # With this many, what is left of a name is about eight characters, whatever its length.
@@ -66,78 +72,89 @@ def code_points(names: pa.Array) -> np.ndarray:
     return np.frombuffer(joined[0].as_py().encode("utf-32-le"), np.uint32)
 
 
-def signature_count(length: int, kept: int, share: float) -> int:
-    """How many signatures `name_signatures` gives a name of this length."""
-    return sum(math.comb(edits + _affordable(kept, edits), edits) for edits in _edit_budgets(length, share))
-
-
-def name_signatures(name: ColumnOrName, kept: ColumnOrName, threshold: float) -> Column:
-    """The signatures of a name that a short one can match."""
+def name_cells(name: ColumnOrName, kept: ColumnOrName, threshold: float) -> Column:
+    """The cells of a name that a short one can match: `edits`, the place of the `lead` in `class_choices`, a `key`."""
     share = edit_share(threshold)
 
-    def signatures(names: pa.Array, kept_classes: pa.Array) -> pa.Array:
-        shapes = np.column_stack([pc.utf8_length(names), kept_classes])
-        order = np.lexsort(shapes.T)
-        groups = np.split(order, np.flatnonzero(np.diff(shapes[order], axis=0).any(axis=1)) + 1)
-        parts = [_sign_alike(names.take(rows), int(shapes[rows[0], 1]), share) for rows in groups]
-        return pa.concat_arrays(parts).take(np.argsort(order))
+    def cells(names: pa.Array, kept_classes: pa.Array) -> pa.Array:
+        groups = equal_rows(pc.utf8_length(names), kept_classes)
+        parts = [_cells_of_alike(names.take(rows), classes, share) for (_, classes), rows in groups.items()]
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(list(groups.values()))))
 
-    return F.arrow_udf(signatures, "array<bigint>")(name, kept)
+    return F.arrow_udf(cells, "array<struct<edits: int, lead: int, key: bigint>>")(name, kept)
 
 
 def letter_counts(name: ColumnOrName) -> Column:
-    """How often a name holds each letter, in the bits of `low` and `high`.
-
-    One edit changes one of these bits, so names that differ in more bits than they may have edits cannot match.
-    """
+    """The `letter_bits` of a name, as `low` and `high`."""
 
     def count(names: pa.Array) -> pa.Array:
-        slots = code_points(names) % 32 + 32 * np.repeat(np.arange(len(names)), pc.utf8_length(names))
-        nibbles = _JOHNSON_CODE[np.bincount(slots, minlength=32 * len(names)) % 8]
-        halves = (nibbles[0::2] << 4 | nibbles[1::2]).view(np.int64).reshape(-1, 2)
-        return pa.StructArray.from_arrays(list(halves.T), ["low", "high"])
+        return pa.StructArray.from_arrays(list(letter_bits(names).view(np.int64).T), ["low", "high"])
 
     return F.arrow_udf(count, "low bigint, high bigint")(name)
 
 
-def _sign_alike(names: pa.Array, kept: int, share: float) -> pa.ListArray:
-    """Sign names of one length together, as a matrix with one row of code points per name."""
-    codes = code_points(names).reshape(len(names), -1)
-    signatures = _signatures(codes, _edit_budgets(codes.shape[1], share), kept)
-    offsets = np.arange(len(names) + 1, dtype=np.int32) * signatures.shape[1]
-    return pa.ListArray.from_arrays(offsets, signatures.ravel().view(np.int64))
+def letter_bits(names: pa.Array) -> np.ndarray:
+    """How often each name holds each letter, in the bits of two words.
 
+    One edit changes one of these bits, so names that differ in more bits than they may have edits cannot match.
+    """
+    slots = code_points(names) % 32 + 32 * np.repeat(np.arange(len(names)), pc.utf8_length(names))
+    nibbles = _JOHNSON_CODE[np.bincount(slots, minlength=32 * len(names)) % 8]
+    return (nibbles[0::2] << 4 | nibbles[1::2]).view(np.uint64).reshape(-1, 2)
 
-def _affordable(kept: int, edits: int) -> int:
-    """At most `kept` classes, and no more than keep the signatures in proportion to the edits."""
-    limit = _SIGNATURES_PER_EDIT * (edits + 1)
-    return max(classes for classes in range(1, kept + 1) if math.comb(edits + classes, classes) <= limit)
+
+def equal_rows(*columns: pa.Array) -> dict[tuple, np.ndarray]:
+    """The row numbers of each combination of values in some integer columns."""
+    values = np.column_stack(columns)
+    order = np.lexsort(values.T)
+    groups = np.split(order, np.flatnonzero(np.diff(values[order], axis=0).any(axis=1)) + 1)
+    return {tuple(values[rows[0]].tolist()): rows for rows in groups}
 
 
-def _edit_budgets(length: int, share: float) -> range:
+def edit_budgets(length: int, share: float) -> range:
     """The budgets that a name signs for. A pair meets under the largest budget of its shorter name."""
     shortest, longest = partner_lengths(length, share)[0], min(length, shortest_long_name(share) - 1)
     return range(largest_budget(shortest, share), largest_budget(longest, share) + 1)
 
 
-def _signatures(codes: np.ndarray, budgets: range, kept: int) -> np.ndarray:
-    """One row per name and one column per budget and choice of classes: the FNV hash of the characters left."""
-    alphabet = np.flatnonzero(np.bincount(codes.ravel()))
-    ranks = np.array([_RANK_BY_FREQUENCY.get(code, code) for code in alphabet.tolist()])
-    choices = {edits: _kept_characters(ranks, edits, _affordable(kept, edits)) for edits in budgets}
-    seeds = np.concatenate([(edits << 32) + 1 + np.arange(keeps.shape[1]) for edits, keeps in choices.items()])
-    is_kept = np.hstack(list(choices.values()))
+def class_choices(edits: int, kept: int) -> dict[tuple, list[tuple]]:
+    """The choices of classes that make signatures, under the leading classes that make their cells."""
+    kept = _affordable(kept, edits)
+    leading = max(1, kept - _CLASSES_WITHIN_CELL)
+    choices = itertools.combinations(range(edits + kept), kept)
+    return {lead: list(alike) for lead, alike in itertools.groupby(choices, lambda choice: choice[:leading])}
+
+
+def class_hashes(codes: np.ndarray, edits: int, kept: int) -> np.ndarray:
+    """For rows of code points: one row per class, with the FNV hash of each name's characters of that class.
 
-    hashes = seeds.astype(np.uint64) * _GOLDEN_RATIO
-    for characters, letters in zip(codes.T, np.searchsorted(alphabet, codes.T), strict=True):
-        hashes = np.where(is_kept[letters], (hashes ^ characters[:, None]) * _FNV_PRIME, hashes)
-    return hashes
+    A signature is the sum of the hashes of its classes.
+    """
+    classes, names = edits + _affordable(kept, edits), np.arange(len(codes))
+    hashes = np.repeat(((edits << 32) + 1 + np.arange(classes, dtype=np.uint64)) * _GOLDEN_RATIO, len(names))
+    for characters in codes.T:
+        turn = np.where(characters < 128, _ASCII_RANKS[characters % 128], characters) % (2 * classes)
+        dealt_back_and_forth = np.minimum(turn, 2 * classes - 1 - turn).astype(np.int64)
+        places = dealt_back_and_forth * len(names) + names
+        hashes[places] = (hashes[places] ^ characters) * _FNV_PRIME
+    return ((hashes ^ hashes >> 32) * _GOLDEN_RATIO).reshape(classes, -1)
+
+
+def _cells_of_alike(names: pa.Array, kept: int, share: float) -> pa.ListArray:
+    """Place names of one length together, as a matrix with one row of code points per name."""
+    codes, labels, keys = code_points(names).reshape(len(names), -1), [], []
+    for edits in edit_budgets(codes.shape[1], share):
+        hashes = class_hashes(codes, edits, kept)
+        for number, lead in enumerate(class_choices(edits, kept)):
+            labels.append((edits, number))
+            keys.append(hashes[list(lead)].sum(axis=0))
+    budgets, leads = np.tile(np.array(labels, np.int32).reshape(-1, 2).T, len(names))
+    fields = [budgets, leads, np.array(keys, np.uint64).T.ravel().view(np.int64)]
+    offsets = np.arange(len(names) + 1, dtype=np.int32) * len(labels)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["edits", "lead", "key"]))
 
 
-def _kept_characters(ranks: np.ndarray, edits: int, kept: int) -> np.ndarray:
-    """One row per character and one column per choice of classes, true where the choice keeps the character."""
-    classes = edits + kept
-    choices = np.array(list(itertools.combinations(range(classes), kept)))
-    turn = ranks % (2 * classes)
-    dealt_back_and_forth = np.minimum(turn, 2 * classes - 1 - turn)
-    return (dealt_back_and_forth[:, None, None] == choices).any(axis=2)
+def _affordable(kept: int, edits: int) -> int:
+    """At most `kept` classes, and no more than keep the signatures in proportion to the edits."""
+    limit = _SIGNATURES_PER_EDIT * (edits + 1)
+    return max(classes for classes in range(1, kept + 1) if math.comb(edits + classes, classes) <= limit)

@@ -1,15 +1,18 @@
 """An exact similarity join on names.
 
-Names are not compared all with all, not even inside a block. Each different name of a block is stored once under an
-integer id, and the ids are joined on keys that similar names must share: signatures of character classes for short
-names, and their rarest q-grams for long ones. Only numbers go through that join. Ids that meet are filtered by length
-and letter counts inside it, and only the rest get their text back to be scored. Records come in at the very end, so a
-name that many records share is still compared once.
+Names are not compared all with all, not even inside a block, but only where they share a key that similar names must
+share. For short names the keys are signatures of character classes. A name has dozens of them and is smaller than
+any two, so it is the name that is shuffled: once if its block is a small part of the work, else to its few cells.
+It is signed, filtered and scored where it arrives. Long names are joined on their rarest q-grams. Only numbers go
+through that join, and only the ids that pass its filters get their text back to be scored. Records come in at the very
+end, so a name that many records share is still compared once.
 """
 
 import math
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,21 +20,23 @@ from pyspark.sql import functions as F
 from staffweave.functions.signatures import (
     edit_share,
     letter_counts,
-    name_signatures,
+    name_cells,
     partner_lengths,
     shortest_long_name,
-    signature_count,
 )
 from staffweave.functions.similarity import similarity
+from staffweave.operators.cell_search import ALL_CELLS, search_cells
 from staffweave.operators.gram_prefixes import GramPrefixes
+from staffweave.operators.pick import first_per_key
 from staffweave.operators.rows import stacked
 from staffweave.operators.skew import HOT_ROWS, TILE_ROWS, HotKeys, hot_keys, largest_keys, tiled_join
-from staffweave.session import concurrently
 from staffweave.storage import materialize, materialize_measured
 
 _PROBES_PER_TILE = 20
-_SIGNATURES_PER_TASK = 2_000_000
-_USUAL_NAME_LENGTH = 15
+_USUAL_CELLS = 7
+_TASKS_PER_CORE = 2
+# Cells reach their tasks in lots, by a hash that evens out only if there are many for each task.
+_LOTS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -39,25 +44,35 @@ class Tuning:
     """How the work is cut up. No value here changes the result.
 
     Signatures keep one more class in a block of `crowded_block` names, and another each time it grows by the factor
-    `growth_per_class`. At these sizes, shuffling more signatures costs as much as the comparisons it saves.
+    `growth_per_class`. A task searches about `names_per_task` short names, and a larger cell is cut into tiles.
     """
 
     crowded_block: int = 40_000
     growth_per_class: int = 25
     records_per_tile: int = TILE_ROWS
     signatures_per_tile: int = 10_000
+    names_per_task: int = 400_000
 
 
 def similar_names(
-    left: DataFrame, right: DataFrame | None = None, *, threshold: float, tuning: Tuning | None = None
+    left: DataFrame,
+    right: DataFrame | None = None,
+    *,
+    threshold: float,
+    best_only: bool = False,
+    tuning: Tuning | None = None,
 ) -> DataFrame:
     """All pairs of names in the same block whose `similarity` is at least `threshold`.
 
     The inputs have the columns `block` and `name`; null blocks and null or empty names match nothing. The result has
     `block`, `name_1`, `name_2` and `score`. With `right`, `name_1` is from `left` and `name_2` from `right`. Without
     it each unordered pair is listed once, and a name that occurs several times in a block pairs with itself.
+
+    `best_only` keeps for each name of `left` its most similar one of `right`, and of equally similar ones the first.
     """
-    return NameJoin(left, right, threshold, tuning or Tuning()).name_pairs()
+    if best_only and right is None:
+        raise ValueError("The best partners are chosen from a second table")
+    return NameJoin(left, right, threshold, tuning or Tuning()).name_pairs(best_only)
 
 
 def similar_records(
@@ -97,17 +112,18 @@ class NameJoin:
         may_be_large = self.totals["names"] >= large
         self.large_blocks = [hot_keys(names, "block", large) if may_be_large else {} for names in self._of_sides()]
 
-    def name_pairs(self) -> DataFrame:
-        firsts, seconds = (_suffixed(self.names.select("id", "block", "name"), side) for side in "12")
-        # Keys are hashes, so it is only here that two blocks are told apart for certain.
-        named = self.candidates().join(firsts, "id_1").join(seconds, "id_2").where("block_1 = block_2")
-        score = similarity("name_1", "name_2", evaluate_once=True).alias("score")
-        pairs = named.select(F.col("block_1").alias("block"), "name_1", "name_2", score)
-        pairs = pairs.where(F.col("score") >= self.threshold)
+    def name_pairs(self, best_only: bool = False) -> DataFrame:
+        pairs = search_cells(self._in_tasks(), self.threshold, self.is_self_join, best_only)
+        if self.totals["long_names"] > 1:
+            pairs = pairs.union(self._long_pairs())
         if self.is_self_join:
             pairs = pairs.withColumns({"name_1": F.least("name_1", "name_2"), "name_2": F.greatest("name_1", "name_2")})
         has_namesake = F.least(self.counts[0], self.counts[-1]) > int(self.is_self_join)
-        return pairs.union(self.names.where(has_namesake).select("block", "name", "name", F.lit(100.0)))
+        namesakes = self.names.where(has_namesake).select("block", "name", "name", F.lit(100.0))
+        if best_only:
+            return first_per_key(pairs.union(namesakes), ["block", "name_1"], [-F.col("score"), "name_2"])
+        # Spark takes the pairs to be no larger than the names, so it must not choose to broadcast them.
+        return pairs.distinct().union(namesakes).hint("merge")
 
     def record_pairs(self) -> DataFrame:
         tile_rows = self.tuning.records_per_tile
@@ -125,20 +141,23 @@ class NameJoin:
         return found.select("record_1", "record_2", "score")
 
     def candidates(self) -> DataFrame:
-        """The pairs of different names that have to be scored, as `id_1` and `id_2`."""
-        filters = [self._met_by_classes, *([self._met_by_grams] if self.totals["long_names"] > 1 else [])]
-        met = concurrently(self.names.sparkSession, *filters)
+        """The pairs of different long names that have to be scored, as `id_1` and `id_2`."""
         fewest_edits = F.expr("greatest(bit_count(low_1 ^ low_2) + bit_count(high_1 ^ high_2), abs(size_1 - size_2))")
         is_plausible = fewest_edits <= F.expr("size_1 + size_2") * self.share
         is_new = F.expr("id_1 < id_2" if self.is_self_join else "id_1 != id_2")
-        return stacked(pairs.where(is_new & is_plausible).select("id_1", "id_2") for pairs in met).distinct()
+        return self._met_by_grams().where(is_new & is_plausible).select("id_1", "id_2").distinct()
 
     def class_keys(self, names: DataFrame) -> DataFrame:
-        """One row per `signature` of the names that are short or can match a short one."""
+        """One row per cell, with its key as `signature`, of the names that are short or can match a short one."""
         out_of_reach = partner_lengths(shortest_long_name(self.share) - 1, self.share).stop
-        near_short = names.where(F.length("name") < out_of_reach)
-        signed = self._outlines(near_short, name_signatures("name", self._kept(), self.threshold).alias("keys"))
-        return _within_block(signed.withColumn("key", F.explode_outer("keys")).drop("keys"), "key")
+        near_short = names.where(F.length("name") < out_of_reach).withColumn("kept", self._kept())
+        cut_blocks = list(self._cut_blocks())
+        is_cut = F.col("block").isin(cut_blocks) if cut_blocks else F.lit(False)
+        rows = near_short.where(~is_cut).selectExpr("*", f"{ALL_CELLS} AS edits", f"{ALL_CELLS} AS lead", "0L AS key")
+        if cut_blocks:
+            cells = F.inline_outer(name_cells("name", "kept", self.threshold))
+            rows = rows.union(near_short.where(is_cut).select("*", cells).where("key IS NOT NULL"))
+        return rows.withColumn("signature", F.xxhash64("block", "key")).drop("key")
 
     def gram_keys(self) -> DataFrame:
         """One row per q-gram in the prefixes of the long names, with the q-gram as `signature`."""
@@ -146,25 +165,52 @@ class NameJoin:
         prefixes = GramPrefixes(self.threshold).of(long, None if self.totals["long_names"] >= HOT_ROWS else {})
         return _within_block(prefixes.join(self._outlines(long), "id"), "gram")
 
-    def _met_by_classes(self) -> DataFrame:
-        sides = self._of_sides()
-        largest_block = max((rows for side in self.large_blocks for rows in side.values()), default=0)
-        is_crowded = largest_block >= 2 * self.tuning.signatures_per_tile
-        hot = [self._hot_signatures(names, self.class_keys) if is_crowded else {} for names in sides]
-        signatures = sum(
-            rows * signature_count(_USUAL_NAME_LENGTH, self._kept_classes(block), self.share)
-            for side in self.large_blocks
-            for block, rows in side.items()
-        )
-        return self._meetings(list(map(self.class_keys, sides)), hot, signatures // _SIGNATURES_PER_TASK)
+    def _cut_blocks(self) -> Mapping[Any, int]:
+        """The sizes of the blocks that are cut into cells, because they hold more than a task's share of the names."""
+        share = max(self.totals["names"] // self._busy_tasks(), self.tuning.signatures_per_tile)
+        sizes = sum(map(Counter, self.large_blocks), Counter())
+        return {block: size for block, size in sizes.items() if size > min(share, self.tuning.names_per_task)}
+
+    def _busy_tasks(self) -> int:
+        return _TASKS_PER_CORE * self.names.sparkSession.sparkContext.defaultParallelism
+
+    def _in_tasks(self) -> DataFrame:
+        """The `class_keys`, dealt out by cell. A hot cell is cut into bands, and every two bands share a tile."""
+        limit, cut = self.tuning.names_per_task, self._cut_blocks().values()
+        count = self.totals["names"] + (_USUAL_CELLS - 1) * sum(cut)
+        rows, tile = self.class_keys(self.names), []
+        if max(cut, default=0) > limit and (hot := self._hot_signatures(self.names, self.class_keys, limit)):
+            bands = {signature: math.ceil(2 * size / limit) for signature, size in hot.items()}
+            count += sum(size * (bands[signature] - 2) for signature, size in hot.items())
+            grids = self.names.sparkSession.createDataFrame(list(bands.items()), "signature long, bands int")
+            rows = (
+                rows.join(F.broadcast(grids), "signature", "left")
+                .withColumn("band", F.expr("pmod(xxhash64(name), bands)"))
+                .withColumn("other_band", F.expr("explode_outer(array_remove(sequence(0L, bands - 1), band))"))
+            )
+            tile = [F.least("band", "other_band"), F.greatest("band", "other_band")]
+        tasks = max(1, math.ceil(count / limit), min(self._busy_tasks(), count // self.tuning.signatures_per_tile))
+        lot = F.pmod(F.xxhash64("signature", *tile), F.lit(_LOTS_PER_TASK * tasks)).alias("lot")
+        roles = (F.col(self.counts[0]) > 0).alias("is_left"), (F.col(self.counts[-1]) > 0).alias("is_right")
+        return rows.select("block", "kept", "edits", "lead", *roles, lot, "name").repartition(tasks, "lot").drop("lot")
+
+    def _long_pairs(self) -> DataFrame:
+        long = self.names.where(self.is_long).select("id", "block", "name")
+        firsts, seconds = (_suffixed(long, side) for side in "12")
+        # Keys are hashes, so it is only here that two blocks are told apart for certain.
+        named = self.candidates().join(firsts, "id_1").join(seconds, "id_2").where("block_1 = block_2")
+        score = similarity("name_1", "name_2", evaluate_once=True).alias("score")
+        pairs = named.select(F.col("block_1").alias("block"), "name_1", "name_2", score)
+        return pairs.where(F.col("score") >= self.threshold)
 
     def _met_by_grams(self) -> DataFrame:
         is_crowded = self.totals["long_names"] >= 2 * self.tuning.signatures_per_tile
         sides = self._of_sides(materialize(self.gram_keys()) if is_crowded else self.gram_keys())
-        hot = [self._hot_signatures(side, lambda rows: rows) if is_crowded else {} for side in sides]
+        tile_rows = self.tuning.signatures_per_tile
+        hot = [self._hot_signatures(side, lambda rows: rows, tile_rows) if is_crowded else {} for side in sides]
         return self._meetings(sides, hot).where(GramPrefixes(self.threshold).can_be_first_kept())
 
-    def _meetings(self, keys: list[DataFrame], hot: list[HotKeys], min_tasks: int = 0) -> DataFrame:
+    def _meetings(self, keys: list[DataFrame], hot: list[HotKeys]) -> DataFrame:
         firsts, seconds = (
             _suffixed(rows.drop(*self.counts), side).withColumnRenamed(f"signature_{side}", "signature")
             for rows, side in ((keys[0], "1"), (keys[-1], "2"))
@@ -176,17 +222,16 @@ class NameJoin:
             "signature",
             hot=(hot[0], hot[-1]),
             tile_rows=self.tuning.signatures_per_tile,
-            min_tasks=min_tasks,
         )
 
     def _of_sides(self, rows: DataFrame | None = None) -> list[DataFrame]:
         """The `names`, or rows derived from them, that occur on each side."""
         return [(self.names if rows is None else rows).where(F.col(count) > 0) for count in self.counts]
 
-    def _outlines(self, names: DataFrame, *further: Column) -> DataFrame:
+    def _outlines(self, names: DataFrame) -> DataFrame:
         """The numbers that stand for a name inside the join."""
         size, letters = F.length("name").alias("size"), letter_counts("name").alias("letters")
-        outlined = names.select("id", "block", *self.counts, size, letters, *further)
+        outlined = names.select("id", "block", *self.counts, size, letters)
         return outlined.select("*", "letters.*").drop("letters")
 
     def _kept(self) -> Column:
@@ -203,8 +248,7 @@ class NameJoin:
         crowding = 2 * left * right / (left + right) / self.tuning.crowded_block
         return 1 if crowding < 1 else 2 + int(math.log(crowding, self.tuning.growth_per_class))
 
-    def _hot_signatures(self, rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame]) -> HotKeys:
-        tile_rows = self.tuning.signatures_per_tile
+    def _hot_signatures(self, rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame], tile_rows: int) -> HotKeys:
         fraction = min(1.0, _PROBES_PER_TILE / tile_rows)
         found = hot_keys(keys_of(rows.sample(fraction, seed=0)), "signature", math.ceil(tile_rows * fraction))
         return {signature: math.ceil(count / fraction) for signature, count in found.items()}

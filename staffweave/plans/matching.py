@@ -9,7 +9,6 @@ from staffweave.functions.similarity import similarity
 from staffweave.functions.text import empty_to_null
 from staffweave.model import ACQUIRED, PARENT
 from staffweave.operators.name_join import similar_names, similar_records
-from staffweave.operators.pick import first_per_key
 from staffweave.operators.skew import hot_keys, lookup, salted_lookup
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.storage import materialize
@@ -70,8 +69,8 @@ def closest_parent_names(roster: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         )
     )
     offered = names.where("gt_employee_id IS NOT NULL")
-    near = similar_names(names.where("gt_employee_id IS NULL"), offered, threshold=rules.match_threshold)
-    nearest = first_per_key(near, "name_1", [-F.col("score"), "name_2"])
+    unmatched = names.where("gt_employee_id IS NULL")
+    nearest = similar_names(unmatched, offered, threshold=rules.match_threshold, best_only=True)
     best = (
         lookup(nearest, offered.selectExpr("name AS name_2", "gt_employee_id"), "name_2")
         .selectExpr("name_1 AS name", "gt_employee_id", "score")

@@ -64,6 +64,27 @@ def test_join_of_two_tables_equals_brute_force(spark):
     assert_same_rows(found.collect(), matches(itertools.product(left, right), 88))
 
 
+@pytest.mark.parametrize("tuning", [Tuning(), Tuning(2, growth_per_class=5, names_per_task=20)])
+def test_best_partners_equal_brute_force_in_whole_blocks_and_in_tiles(spark, tuning):
+    people = mistyped_people(7) + [(1, f"annabel leeds {n:02d}", 1000 + n) for n in range(40)]
+    left, right = people[::2], people[1::2]
+    by_record, best = {record: (block, name) for block, name, record in people}, {}
+    for one, other, score in matches(itertools.product(left, right), 88):
+        offer = -score, by_record[other][1]
+        best[by_record[one]] = min(best.get(by_record[one], offer), offer)
+    sides = (table(spark, SCHEMA, side) for side in (left, right))
+    found = similar_names(*sides, threshold=88, best_only=True, tuning=tuning)
+    assert_same_rows(found.collect(), [(*key, name, -score) for key, (score, name) in best.items()])
+
+
+def test_a_short_name_is_shuffled_no_more_often_in_a_more_crowded_block(spark):
+    chance = random.Random(8)
+    names = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=15)) for _ in range(200)]
+    joins = [join_of(spark, names, Tuning(crowded, signatures_per_tile=20)) for crowded in (1000, 100, 4)]
+    rows = {join.class_keys(join.names).count() for join in joins}
+    assert len(rows) == 1 and max(rows) < 10 * len(names)
+
+
 def test_names_that_use_up_their_whole_budget_of_edits_are_found(spark):
     chance = random.Random(6)
     names = []
