@@ -9,7 +9,7 @@ from staffweave.jobs.exports import Exports, in_both_runs, output_folder
 from staffweave.model import COLUMN_TYPES, GOLDEN_COLUMNS
 from staffweave.operators.checks import QualityGateError
 from staffweave.plans.comparisons import golden_changes
-from staffweave.plans.golden import extra_fields, id_survivors
+from staffweave.plans.golden import extra_fields
 from staffweave.plans.integration import (
     Inputs,
     MissingInputError,
@@ -18,6 +18,7 @@ from staffweave.plans.integration import (
     read_audits,
     stage_golden,
     stage_review_pairs,
+    stage_survivors,
 )
 from staffweave.plans.rejects import incomplete_rows
 from staffweave.plans.staging import Staged
@@ -97,10 +98,9 @@ def golden_changes_between_runs(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def _golden(staged: Staged, folders: RunFolders, rules: Rules) -> DataFrame:
-    by_id, pairs, _ = concurrently(
+    survivors, _ = concurrently(
         folders.processed.spark,
-        lambda: id_survivors(staged, rules),
-        lambda: stage_review_pairs(staged, folders, rules),
+        lambda: stage_survivors(staged, folders, rules),
         lambda: write_rejects(incomplete_rows(staged.employees), folders.rejected),
     )
-    return stage_golden(by_id, pairs, folders)
+    return stage_golden(survivors, stage_review_pairs(survivors, folders, rules), folders)

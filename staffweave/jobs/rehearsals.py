@@ -12,8 +12,15 @@ from staffweave.jobs.exports import TABLE_OF_SOURCE, Exports, in_both_runs
 from staffweave.model import AC_HRIS, BENEFITS, GT_HRIS, PAYROLL
 from staffweave.operators.checks import failed_checks
 from staffweave.operators.rows import stacked
-from staffweave.plans.golden import id_survivors
-from staffweave.plans.integration import EMPLOYEES, RunFolders, integrate, prepare, stage_golden, stage_review_pairs
+from staffweave.plans.integration import (
+    EMPLOYEES,
+    RunFolders,
+    integrate,
+    prepare,
+    stage_golden,
+    stage_review_pairs,
+    stage_survivors,
+)
 from staffweave.plans.staging import Staged
 from staffweave.rules import OPEN_GATE, Rules
 from staffweave.session import concurrently
@@ -77,7 +84,8 @@ def serve_golden_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse publishing two runs, the second failing once, and sum up what readers of the views see each time."""
 
     def golden(staged: Staged, folders: RunFolders, rules: Rules) -> DataFrame:
-        return stage_golden(id_survivors(staged, rules), stage_review_pairs(staged, folders, rules), folders)
+        survivors = stage_survivors(staged, folders, rules)
+        return stage_golden(survivors, stage_review_pairs(survivors, folders, rules), folders)
 
     root, view = Folder.scratch(spark, "rehearsal"), f"rehearsal_{uuid.uuid4().hex}"
     first, later = in_both_runs(data_dir, root, golden)

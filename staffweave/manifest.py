@@ -25,6 +25,9 @@ logger = logging.getLogger(__name__)
 
 MANIFEST = "_manifest"
 
+# Raised whenever a step is stored in another form, so that no run resumes from steps that it cannot read.
+_STEP_LAYOUT = 2
+
 
 def run_key(spark: SparkSession, input_paths: Iterable[str], rules: Rules, *parameters: Any) -> str:
     """A digest of the library's version, the rules and parameters, and the name, size and age of every input file.
@@ -39,7 +42,7 @@ def run_key(spark: SparkSession, input_paths: Iterable[str], rules: Rules, *para
     )
     state = marks.selectExpr("count(*)", "sum(CAST(mark AS DECIMAL(28)))").first()
     ungated = replace(rules, max_failed_checks=OPEN_GATE)
-    return _digest(repr((staffweave.__version__, paths, tuple(state), ungated, parameters)))
+    return _digest(repr((staffweave.__version__, _STEP_LAYOUT, paths, tuple(state), ungated, parameters)))
 
 
 class Manifest:

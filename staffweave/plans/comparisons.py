@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from staffweave.functions.ids import id_key
 from staffweave.model import COLUMN_TYPES, PERSON_FIELDS
-from staffweave.operators.skew import salted_lookup
+from staffweave.operators.sieve import sieved
+from staffweave.operators.skew import hot_keys, salted_lookup
 from staffweave.plans.staging import Staged
 
 
@@ -13,8 +14,11 @@ def restated(earlier: Staged, later: Staged) -> Staged:
     """The sources after a later export, which holds all personnel but only the pay and benefit accounts it touched."""
 
     def replaced(rows: DataFrame, touched: DataFrame) -> DataFrame:
-        untouched = salted_lookup(rows, touched.select("employee_id").distinct(), "employee_id", "left_anti")
-        return untouched.unionByName(touched)
+        accounts = touched.select("employee_id")
+        doubtful, untouched = sieved(rows, accounts, "employee_id")
+        hot = hot_keys(rows, "employee_id")
+        cleared = salted_lookup(doubtful, accounts.distinct(), "employee_id", "left_anti", hot=hot)
+        return untouched.unionByName(cleared).unionByName(touched)
 
     return Staged(later.employees, replaced(earlier.payroll, later.payroll), replaced(earlier.benefits, later.benefits))
 

@@ -13,10 +13,10 @@ from staffweave.functions.ids import id_key, id_order
 from staffweave.functions.names import display_name
 from staffweave.functions.text import email_key
 from staffweave.model import BENEFITS, EXTRA_FIELDS, FUZZY_NAME, PAYROLL, PERSON_FIELDS, SINGLE_SOURCE, SOURCES
-from staffweave.operators.dedup import dedup_by_email, id_method, source_rank
+from staffweave.operators.dedup import dedup_by_email, duplicated, id_method, source_rank
 from staffweave.operators.pick import first_per_key
 from staffweave.operators.rows import where_present
-from staffweave.operators.skew import TILE_ROWS, HotKeys, hot_keys, lookup, lookup_in_place, salted_lookup, tiled_join
+from staffweave.operators.skew import TILE_ROWS, HotKeys, hot_keys, lookup_in_place, salted_lookup, tiled_join
 from staffweave.plans.staging import Staged, first_pay_rows, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.session import concurrently
@@ -103,15 +103,36 @@ def id_survivors(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return enrolled.withColumns(tags).drop("_id", *_RECORD_COUNTS, "_enrollments", "_plans")
 
 
-def email_survivors(by_id: DataFrame) -> DataFrame:
-    """The second pass, over `id_survivors`: the golden records before look-alikes are tagged."""
-    return dedup_by_email(by_id, SOURCES)
+def address_sharers(by_id: DataFrame) -> DataFrame:
+    """The stored `id_survivors`, with their `_id`, who may share their address or its absence with another.
+
+    Only hashes of the addresses are shuffled. Those can let a record too many through, but never one too few.
+    """
+    sharing = duplicated(by_id.select("_id", "email"), F.xxhash64(email_key()))
+    return by_id.join(_by_bucket(sharing.select("_id")), "_id", "left_semi")
+
+
+def email_survivors(by_id: DataFrame, sharers: DataFrame | None = None) -> DataFrame:
+    """The second pass, over `id_survivors`: the golden records before look-alikes are tagged.
+
+    If the stored `address_sharers` are given, only they are shuffled by address. The pass changes no other record.
+    """
+    if sharers is None:
+        return dedup_by_email(by_id, SOURCES)
+    alone = by_id.join(_by_bucket(sharers.select("_id")), "_id", "left_anti")
+    return alone.unionByName(dedup_by_email(sharers, SOURCES))
 
 
 def tag_look_alikes(survivors: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Mark those who were merged with nobody but are in a pair for review. Look-alikes are never merged."""
-    paired = pairs.select(F.explode(F.array("record_1_id", "record_2_id")).alias("employee_id")).distinct()
-    marked = lookup(survivors, paired.withColumn("_paired", F.lit(True)), "employee_id")
+    """Mark those who were merged with nobody but are in a pair for review. Look-alikes are never merged.
+
+    Records that bring their `_id` are not moved from its buckets.
+    """
+    if "_id" not in survivors.columns:
+        return tag_look_alikes(survivors.withColumn("_id", id_key()), pairs).drop("_id")
+    members = pairs.select(F.explode(F.array("record_1_id", "record_2_id")).alias("employee_id"))
+    paired = members.select(id_key().alias("_id")).distinct().withColumn("_paired", F.lit(True))
+    marked = survivors.join(_by_bucket(paired), "_id", "left")
     method = F.when(F.col("_paired") & (F.col("dedup_method") == SINGLE_SOURCE), FUZZY_NAME)
     return marked.withColumn("dedup_method", F.coalesce(method, "dedup_method")).drop("_paired")
 
@@ -140,6 +161,11 @@ def workforce(employees: DataFrame, payroll: DataFrame | None = None, rules: Rul
     return first_per_key(by_id.withColumn("_key", email_key()), "_key", id_order()).drop("_id", "_key")
 
 
+def _by_bucket(ids: DataFrame) -> DataFrame:
+    """Unique ids as the side of a join that each task hashes its share of, so that whole records need no sort."""
+    return ids.hint("shuffle_hash")
+
+
 def _pay(first_pay: DataFrame, target: DataFrame, rules: Rules) -> DataFrame:
     return _payload(with_annual_salary(first_pay, rules).drop("row_no", "source"), target, PAYROLL)
 

@@ -6,8 +6,8 @@ it skips the steps that an attempt with the same inputs and rules has finished.
 
 Each source is reduced once to one row per id, which is stored in buckets by id. The survivors, rejects, ghosts and
 audits all join those buckets where they lie. Payroll, the largest source, is shuffled no further. Personnel records and
-enrollments are shuffled again only for the reject files, which list them, and in part for matching names, which takes
-longest and so does not wait for the buckets.
+enrollments are shuffled again only for the reject files, which list them. The survivors are stored in the same buckets,
+and only the few who share an e-mail address leave them on the way to the golden table.
 """
 
 from __future__ import annotations
@@ -15,19 +15,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffweave.functions.columns import named
+from staffweave.functions.ids import id_key
 from staffweave.manifest import NO_MANIFEST, Manifest
 from staffweave.model import AC_HRIS, BENEFITS, GOLDEN_COLUMNS, GT_HRIS, PAYROLL, SOURCES
 from staffweave.operators.checks import enforce_gate
 from staffweave.operators.taxonomy import Taxonomy
 from staffweave.plans.accounting import row_balance
 from staffweave.plans.audits import conversions, in_one_list, unmapped_values
-from staffweave.plans.golden import email_survivors, id_survivors, leading_records, tag_look_alikes, workforce
+from staffweave.plans.golden import address_sharers, email_survivors, id_survivors, leading_records, tag_look_alikes
 from staffweave.plans.matching import same_month_matches
 from staffweave.plans.quality import golden_checks
 from staffweave.plans.rejects import ghost_report, rejected_rows
@@ -55,6 +57,7 @@ LEADING_RECORDS = "leading_records"
 FIRST_PAY = "first_pay"
 FIRST_ENROLLMENTS = "first_enrollments"
 ONE_PER_ID = "one_per_id"
+ADDRESS_SHARERS = "address_sharers"
 EMPLOYEES = "employees"
 AUDITS = "audits"
 CHARTS = "charts"
@@ -145,6 +148,13 @@ class RunFolders:
         return replaced + GoldenTable(self.output).superseded()
 
 
+class Survivors(NamedTuple):
+    """The stored `id_survivors`, in buckets by their `_id`, and the `address_sharers` among them."""
+
+    by_id: DataFrame
+    sharers: DataFrame
+
+
 @dataclass(frozen=True)
 class Prepared:
     """The stored results of a run before the quality gate."""
@@ -167,29 +177,35 @@ def prepare(inputs: Inputs, taxonomy: Taxonomy, folders: RunFolders, rules: Rule
         logger.info("Staging the sources")
         sources = stage_sources(inputs.aligned, taxonomy, folders, rules)
         logger.info("Deduplicating")
-        (staged, by_id), pairs = concurrently(
-            spark, lambda: reduce_by_id(sources), lambda: stage_review_pairs(sources, folders, rules)
+        staged, output = with_id_buckets(sources, folders, rules), folders.output
+        prepared, _ = concurrently(
+            spark,
+            lambda: merge_records(staged),
+            lambda: manifest.once(output / GHOSTS, lambda: output.write_csv(GHOSTS, ghost_report(staged, rules))),
         )
+        return prepared
+
+    def merge_records(staged: Staged) -> Prepared:
+        survivors = stage_survivors(staged, folders, rules)
 
         def write_rejected_rows() -> None:
-            write_rejects(rejected_rows(staged, by_id, rules), folders.rejected)
+            write_rejects(rejected_rows(staged, survivors.sharers.drop("_id"), rules), folders.rejected)
 
-        employees, *_ = concurrently(
+        prepared, _ = concurrently(
             spark,
-            lambda: stage_golden(by_id, pairs, folders),
+            lambda: match_names(staged, survivors),
             lambda: manifest.once(folders.rejected / REJECTS, write_rejected_rows),
-            lambda: manifest.table(audits, "dedup", lambda: row_balance(staged, rules, pairs)),
         )
-        return Prepared(staged, employees, pairs)
+        return prepared
 
-    def reduce_by_id(sources: Staged) -> tuple[Staged, DataFrame]:
-        staged, output = with_id_buckets(sources, folders, rules), folders.output
-        by_id, _ = concurrently(
+    def match_names(staged: Staged, survivors: Survivors) -> Prepared:
+        pairs = stage_review_pairs(survivors, folders, rules)
+        employees, _ = concurrently(
             spark,
-            lambda: folders.stage(ONE_PER_ID, lambda: id_survivors(staged, rules)),
-            lambda: manifest.once(output / GHOSTS, lambda: output.write_csv(GHOSTS, ghost_report(staged, rules))),
+            lambda: stage_golden(survivors, pairs, folders),
+            lambda: manifest.table(audits, "dedup", lambda: row_balance(staged, rules, pairs)),
         )
-        return staged, by_id
+        return Prepared(staged, employees, pairs)
 
     def audit_cleaning() -> None:
         folders.rejected.write_csv(DEAD_LETTERS, inputs.dead_letters)
@@ -294,13 +310,28 @@ def stage_personnel(
     return parent.unionByName(acquired, allowMissingColumns=True)
 
 
-def stage_review_pairs(staged: Staged, folders: RunFolders, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stage_survivors(staged: Staged, folders: RunFolders, rules: Rules = DEFAULT_RULES) -> Survivors:
+    """Write the one record of each id, and once more those of them that the pass by e-mail has to look at."""
+    by_id = folders.manifest.bucketed_table(
+        folders.processed, ONE_PER_ID, lambda: id_survivors(staged, rules).withColumn("_id", id_key()), "_id"
+    )
+    return Survivors(by_id, folders.stage(ADDRESS_SHARERS, lambda: address_sharers(by_id)))
+
+
+def stage_review_pairs(survivors: Survivors, folders: RunFolders, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write the look-alikes among the golden employees. Only a few personnel columns are read for this."""
-    return folders.stage(REVIEW_PAIRS, lambda: same_month_matches(workforce(staged.employees, rules=rules), rules))
+    columns = ("_id", "employee_id", "first_name", "last_name", "hire_date", "email", "source_systems", "dedup_method")
+    narrow = [rows.select(*columns) for rows in survivors]
+    return folders.stage(REVIEW_PAIRS, lambda: same_month_matches(email_survivors(*narrow), rules))
+
+
+def stage_golden(survivors: Survivors, pairs: DataFrame, folders: RunFolders) -> DataFrame:
+    """From the survivors and the pairs for review, write the golden employees."""
 
+    def golden() -> DataFrame:
+        # Tagging comes first, while the records lie in their buckets. A match by e-mail overwrites the tag.
+        rows = email_survivors(*(tag_look_alikes(rows.drop("row_no", "benefit_row_no"), pairs) for rows in survivors))
+        extras = [named(name) for name in rows.columns if name not in (*GOLDEN_COLUMNS, "_id")]
+        return rows.select(*GOLDEN_COLUMNS, *extras)
 
-def stage_golden(by_id: DataFrame, pairs: DataFrame, folders: RunFolders) -> DataFrame:
-    """From the `id_survivors` and the pairs for review, write the golden employees."""
-    survivors = email_survivors(by_id.drop("row_no", "benefit_row_no"))
-    extras = [named(name) for name in survivors.columns if name not in GOLDEN_COLUMNS]
-    return folders.stage(EMPLOYEES, lambda: tag_look_alikes(survivors, pairs).select(*GOLDEN_COLUMNS, *extras))
+    return folders.stage(EMPLOYEES, golden)
