@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from staffweave.functions.columns import named
 from staffweave.operators.pick import last_per_key
 from staffweave.session import concurrently
-from staffweave.storage import Folder, OwnFolders
+from staffweave.storage import TABLE_CODEC, Folder, OwnFolders
 
 _FULL = "full"
 _DELTA = "delta"
@@ -111,7 +111,7 @@ class VersionedLayouts(_CommittedLayers):
         self._markers.write_text(name, "")
 
     def write_layout(self, frame: DataFrame, version: Folder, layout: str) -> None:
-        frame.write.parquet((version / layout).path, partitionBy=self.layouts[layout])
+        frame.write.parquet((version / layout).path, partitionBy=self.layouts[layout], compression=TABLE_CODEC)
         if all(name.startswith(("_", ".")) for name in (version / layout).children()):
             # Without rows there are no partitions, and a reader needs one file to learn the columns.
             frame.limit(0).write.parquet((version / layout).path, mode="append")

@@ -20,6 +20,8 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from staffweave.functions.columns import named, quoted
 
 SUPERSEDED = "_superseded"
+# The codec of the Parquet tables that a run leaves behind. Short-lived ones have that of the session.
+TABLE_CODEC = "zstd"
 
 _THIS_PROCESS = uuid.uuid4().hex
 
@@ -78,10 +80,12 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
-    def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+    def write_table(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] | None = None, codec: str | None = TABLE_CODEC
+    ) -> DataFrame:
         """Write `frame` as Parquet and return it as read back, cut off from the work that produced it."""
         with self._replacing(name) as path:
-            frame.write.parquet(path, partitionBy=partition_by)
+            frame.write.parquet(path, partitionBy=partition_by, compression=codec)
         return self.read_table(name, frame.schema)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -91,7 +95,7 @@ class Folder:
         """Write `frame` as Parquet files that `read_buckets` can join on the buckets' key without a shuffle."""
         with self._replacing(name) as path, _passing_table(self.spark) as table:
             writer = frame.write.bucketBy(buckets.count, buckets.key)
-            writer.saveAsTable(table, "parquet", path=replace(self, path=path).uri())
+            writer.saveAsTable(table, "parquet", path=replace(self, path=path).uri(), compression=TABLE_CODEC)
 
     def read_buckets(self, name: str, schema: StructType, buckets: Buckets) -> DataFrame:
         columns = schema.toNullable().toDDL()
@@ -258,7 +262,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] | None = None) ->
     The table lasts as long as the open scope does, and outside any until `discard_intermediates`.
     """
     folder = _intermediates(frame.sparkSession)
-    return folder.write_table(_OPEN_SCOPE.get(Scope()).claim(folder), frame, partition_by)
+    return folder.write_table(_OPEN_SCOPE.get(Scope()).claim(folder), frame, partition_by, codec=None)
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
