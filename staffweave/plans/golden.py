@@ -5,10 +5,12 @@ That table is quadratic in the copies of an id, so only the outputs that list it
 else reduces each source to one row per id first and joins those.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffweave.functions.columns import reusable
+from staffweave.functions.columns import named, reusable
 from staffweave.functions.ids import id_key, id_order
 from staffweave.functions.names import display_name
 from staffweave.functions.text import email_key
@@ -16,6 +18,7 @@ from staffweave.model import BENEFITS, EXTRA_FIELDS, FUZZY_NAME, PAYROLL, PERSON
 from staffweave.operators.dedup import dedup_by_email, duplicated, id_method, source_rank
 from staffweave.operators.pick import first_per_key
 from staffweave.operators.rows import where_present
+from staffweave.operators.sieve import sieved
 from staffweave.operators.skew import TILE_ROWS, HotKeys, hot_keys, lookup_in_place, salted_lookup, tiled_join
 from staffweave.plans.staging import Staged, first_pay_rows, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
@@ -28,6 +31,9 @@ _RECORD_COUNTS = {
     "_no_country": "department IS NOT NULL AND country IS NULL",
 }
 
+# Adds to personnel records what a table with one row per `_id` holds for them.
+Attach = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @reusable
 def is_usable() -> Column:
@@ -77,20 +83,41 @@ def lookup_by_id(staged: Staged, records: DataFrame, per_id: DataFrame, hot: Hot
     return (lookup_in_place if staged.buckets else salted_lookup)(records, per_id, "_id", hot=hot)
 
 
-def unified(staged: Staged, rules: Rules = DEFAULT_RULES, records: DataFrame | None = None) -> DataFrame:
+def unified(
+    staged: Staged, rules: Rules = DEFAULT_RULES, choose: Callable[[DataFrame, Attach], DataFrame] | None = None
+) -> DataFrame:
     """Every personnel record with its id's first pay, once per enrollment.
 
-    `records` restricts it to some of them. They bring their `_id`, so that a shuffle by it is not repeated.
+    `choose` restricts it to some of the records. With buckets, those of ordinary ids are joined there, and only the
+    ids with very many records or enrollments in tiles.
     """
-    records = staged.employees.withColumn("_id", id_key()) if records is None else records
+    records, benefits = (rows.withColumn("_id", id_key()) for rows in (staged.employees, staged.benefits))
     hot = concurrently(
         records.sparkSession,
         lambda: hot_keys(staged.employees, id_key(), TILE_ROWS),
         lambda: hot_keys(staged.benefits, id_key(), TILE_ROWS),
     )
-    paid = lookup_by_id(staged, records, _pay(staged.first_pay(), records, rules), hot[0])
-    joined = tiled_join(paid, _enrollments(staged.benefits.withColumn("_id", id_key()), paid), "_id", "left", hot=hot)
-    return joined.withColumn("source_systems", _provenance(F.col("plan_type").isNotNull())).drop("_id")
+
+    def joined(people: DataFrame, enrollments: DataFrame, sizes: Sequence[HotKeys], attach: Attach) -> DataFrame:
+        chosen = choose(people, attach) if choose else people
+        paid = attach(chosen, _pay(staged.first_pay(), chosen, rules))
+        return tiled_join(paid, _enrollments(enrollments, paid), "_id", "left", hot=sizes)
+
+    def in_place(some: DataFrame, per_id: DataFrame) -> DataFrame:
+        return lookup_by_id(staged, some, per_id, {})
+
+    def by_broadcast(some: DataFrame, per_id: DataFrame) -> DataFrame:
+        return some.join(F.broadcast(per_id.where(is_hot)), "_id", "left")
+
+    is_hot = F.col("_id").isin([*hot[0], *hot[1]]) if any(hot) else F.lit(False)
+    if staged.buckets:
+        ordinary = _in_buckets(records.where(~is_hot), staged.buckets.records.where(~is_hot))
+        rows = joined(ordinary, benefits.where(~is_hot), ({}, {}), in_place)
+        if any(hot):
+            rows = rows.unionByName(joined(records.where(is_hot), benefits.where(is_hot), hot, by_broadcast))
+    else:
+        rows = joined(records, benefits, hot, lambda some, per_id: lookup_by_id(staged, some, per_id, hot[0]))
+    return rows.withColumn("source_systems", _provenance(F.col("plan_type").isNotNull())).drop("_id")
 
 
 def id_survivors(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -161,6 +188,16 @@ def workforce(employees: DataFrame, payroll: DataFrame | None = None, rules: Rul
     return first_per_key(by_id.withColumn("_key", email_key()), "_key", id_order()).drop("_id", "_key")
 
 
+def _in_buckets(records: DataFrame, leading: DataFrame) -> DataFrame:
+    """The `records` in the buckets of their `leading_records`. An id's only record is there already."""
+    has_several = F.expr(" + ".join(_RECORD_COUNTS)) > 1
+    record = F.struct(*(named(name) for name in records.columns if name != "_id"))
+    moving, _ = sieved(records, leading.where(has_several), "_id")
+    met = leading.join(moving.select("_id", record.alias("_record")), "_id", "left")
+    each = F.when(has_several, F.col("_record")).otherwise(record)
+    return met.select("_id", each.alias("_record")).select("_record.*", "_id")
+
+
 def _by_bucket(ids: DataFrame) -> DataFrame:
     """Unique ids as the side of a join that each task hashes its share of, so that whole records need no sort."""
     return ids.hint("shuffle_hash")

@@ -1,5 +1,7 @@
 """The rows that the integration sets aside, each with a `flag_reason`, and the payroll that is left without them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,15 @@ from staffweave.functions.names import display_name
 from staffweave.functions.text import email_key
 from staffweave.operators.dedup import duplicated
 from staffweave.operators.skew import hot_keys, lookup
-from staffweave.plans.golden import first_usable_records, id_counts, is_usable, lookup_by_id, record_order, unified
+from staffweave.plans.golden import (
+    Attach,
+    first_usable_records,
+    id_counts,
+    is_usable,
+    lookup_by_id,
+    record_order,
+    unified,
+)
 from staffweave.plans.staging import Staged, with_annual_salary
 from staffweave.rules import DEFAULT_RULES, Rules
 from staffweave.storage import materialize
@@ -34,7 +44,7 @@ def incomplete_rows(employees: DataFrame) -> DataFrame:
 
 def duplicate_id_rows(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All usable `unified` rows of the ids that have more than one, the kept row too."""
-    return unified(staged, rules, _flagged_records(staged).where(is_usable()))
+    return unified(staged, rules, lambda records, attach: _flagged_records(staged, records.where(is_usable()), attach))
 
 
 def duplicate_email_rows(by_id: DataFrame) -> DataFrame:
@@ -44,13 +54,16 @@ def duplicate_email_rows(by_id: DataFrame) -> DataFrame:
 
 
 def rejected_rows(staged: Staged, by_id: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per `unified` row and reason to flag it. `by_id` holds the `id_survivors`."""
-    return unified(staged, rules, _flagged_records(staged)).unionByName(duplicate_email_rows(by_id))
+    """One row per `unified` row and reason to flag it. `by_id` holds the `id_survivors` or their `address_sharers`."""
+    return unified(staged, rules, partial(_flagged_records, staged)).unionByName(duplicate_email_rows(by_id))
 
 
 def reject_counts(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The `row_count` of `rejected_rows` per `flag_reason` and `employee_id`, without building those rows."""
-    records = _flagged_records(staged).groupBy("flag_reason", "employee_id").agg(F.count("*").alias("records"))
+    keyed = staged.employees.withColumn("_id", id_key())
+    attach = partial(lookup_by_id, staged, hot=hot_keys(keyed, "_id"))
+    records = _flagged_records(staged, keyed, attach)
+    records = records.groupBy("flag_reason", "employee_id").agg(F.count("*").alias("records"))
     enrollments = staged.benefits.groupBy("employee_id").agg(F.count("*").alias("enrollments"))
     flagged = lookup(records, enrollments, "employee_id")
     addresses = materialize(first_usable_records(staged.employees, rules).select("employee_id", "email"))
@@ -80,12 +93,11 @@ def ghost_costs(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def _flagged_records(staged: Staged) -> DataFrame:
+def _flagged_records(staged: Staged, records: DataFrame, attach: Attach) -> DataFrame:
     """The personnel records that are incomplete, or whose id has several usable records or several enrollments."""
-    records = staged.employees.withColumn("_id", id_key())
-    repeated = id_counts(staged).where("greatest(_usable, _enrollments) > 1").selectExpr("_id", "true AS _repeated")
+    repeated = id_counts(staged).where("greatest(_usable, _enrollments) > 1")
     reason = missing_field().when(F.col("_repeated"), DUPLICATE_ID)
-    flagged = lookup_by_id(staged, records, repeated, hot_keys(records, "_id")).withColumn("flag_reason", reason)
+    flagged = attach(records, repeated.selectExpr("_id", "true AS _repeated")).withColumn("flag_reason", reason)
     return flagged.where("flag_reason IS NOT NULL").drop("_repeated")
 
 
