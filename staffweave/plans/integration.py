@@ -189,7 +189,7 @@ def prepare(inputs: Inputs, taxonomy: Taxonomy, folders: RunFolders, rules: Rule
         survivors = stage_survivors(staged, folders, rules)
 
         def write_rejected_rows() -> None:
-            write_rejects(rejected_rows(staged, survivors.sharers.drop("_id"), rules), folders.rejected)
+            write_rejects(rejected_rows(staged, survivors.sharers.drop("_id"), rules), folders.rejected, "gzip")
 
         prepared, _ = concurrently(
             spark,

@@ -11,7 +11,7 @@ REJECTS = "rejects"
 REVIEW_PAIRS = "review_pairs"
 
 
-def write_rejects(rows: DataFrame, folder: Folder) -> None:
+def write_rejects(rows: DataFrame, folder: Folder, codec: str = "none") -> None:
     """Write flagged rows with all their columns, in one subfolder per `flag_reason`."""
     reason = F.regexp_replace(F.lower("flag_reason"), r"\W+", "_")
-    folder.write_csv(REJECTS, rows.withColumn("rejected_for", reason), partition_by=["rejected_for"])
+    folder.write_csv(REJECTS, rows.withColumn("rejected_for", reason), partition_by=["rejected_for"], codec=codec)

@@ -105,12 +105,14 @@ class Folder:
             self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION '{location}'")
             return self.spark.table(table)
 
-    def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] | None = None) -> None:
+    def write_csv(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] | None = None, codec: str = "none"
+    ) -> None:
         """Write `frame` as CSV part files with a header each. Nested values are written as JSON."""
         nested = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
         flat = frame.withColumns({column: F.to_json(named(column)) for column in nested})
         with self._replacing(name) as path:
-            flat.write.save(path, "csv", partitionBy=partition_by, **_CSV_OPTIONS)
+            flat.write.save(path, "csv", partitionBy=partition_by, compression=codec, **_CSV_OPTIONS)
 
     def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         return self.spark.read.load((self / name).path, "csv", schema, multiLine=True, **_CSV_OPTIONS)

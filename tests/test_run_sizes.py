@@ -1,10 +1,13 @@
 """What a whole run leaves on disk is compressed."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from staffweave.plans.integration import RunFolders, prepare
 from staffweave.sinks.golden import publish_golden
+from tests.workforces import made_up_exports
 
 
 def test_staged_tables_and_publications_are_compressed(spark, folder):
@@ -12,3 +15,10 @@ def test_staged_tables_and_publications_are_compressed(spark, folder):
     for table in ("staged", "golden_versions/data"):
         footers = map(pq.read_metadata, Path(folder.path, table).rglob("*.parquet"))
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_the_reject_files_of_a_run_are_compressed(spark, folder, tmp_path):
+    exports = made_up_exports(spark, tmp_path)
+    prepare(exports.inputs(), exports.taxonomy, RunFolders.under(folder))
+    files = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "rejected/rejects").rglob("part-*")]
+    assert sum(len(file.splitlines()) - 1 for file in files) == (folder / "rejected").read_csv("rejects").count() == 13
