@@ -9,7 +9,7 @@ from staffweave.functions.ids import id_key
 from staffweave.functions.names import display_name
 from staffweave.functions.text import email_key
 from staffweave.operators.dedup import duplicated
-from staffweave.operators.skew import hot_keys, lookup
+from staffweave.operators.skew import hot_keys
 from staffweave.plans.golden import (
     Attach,
     first_usable_records,
@@ -62,12 +62,9 @@ def reject_counts(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The `row_count` of `rejected_rows` per `flag_reason` and `employee_id`, without building those rows."""
     keyed = staged.employees.withColumn("_id", id_key())
     attach = partial(lookup_by_id, staged, hot=hot_keys(keyed, "_id"))
-    records = _flagged_records(staged, keyed, attach)
-    records = records.groupBy("flag_reason", "employee_id").agg(F.count("*").alias("records"))
-    enrollments = staged.benefits.groupBy("employee_id").agg(F.count("*").alias("enrollments"))
-    flagged = lookup(records, enrollments, "employee_id")
+    flagged = _flagged_records(staged, keyed, attach, "_enrollments").groupBy("flag_reason", "employee_id")
     addresses = materialize(first_usable_records(staged.employees, rules).select("employee_id", "email"))
-    return flagged.selectExpr("flag_reason", "employee_id", "records * coalesce(enrollments, 1) AS row_count").union(
+    return flagged.agg(F.expr("sum(greatest(_enrollments, 1)) AS row_count")).union(
         duplicate_email_rows(addresses).selectExpr("flag_reason", "employee_id", "1L")
     )
 
@@ -93,11 +90,14 @@ def ghost_costs(staged: Staged, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def _flagged_records(staged: Staged, records: DataFrame, attach: Attach) -> DataFrame:
-    """The personnel records that are incomplete, or whose id has several usable records or several enrollments."""
+def _flagged_records(staged: Staged, records: DataFrame, attach: Attach, *counts: str) -> DataFrame:
+    """The personnel records that are incomplete, or whose id has several usable records or several enrollments.
+
+    The records of such an id also get the named `counts` from `id_counts`.
+    """
     repeated = id_counts(staged).where("greatest(_usable, _enrollments) > 1")
     reason = missing_field().when(F.col("_repeated"), DUPLICATE_ID)
-    flagged = attach(records, repeated.selectExpr("_id", "true AS _repeated")).withColumn("flag_reason", reason)
+    flagged = attach(records, repeated.selectExpr("_id", "true AS _repeated", *counts)).withColumn("flag_reason", reason)
     return flagged.where("flag_reason IS NOT NULL").drop("_repeated")
 
 
