@@ -97,8 +97,8 @@ def _flagged_records(staged: Staged, records: DataFrame, attach: Attach, *counts
     """
     repeated = id_counts(staged).where("greatest(_usable, _enrollments) > 1")
     reason = missing_field().when(F.col("_repeated"), DUPLICATE_ID)
-    flagged = attach(records, repeated.selectExpr("_id", "true AS _repeated", *counts)).withColumn("flag_reason", reason)
-    return flagged.where("flag_reason IS NOT NULL").drop("_repeated")
+    marked = attach(records, repeated.selectExpr("_id", "true AS _repeated", *counts))
+    return marked.withColumn("flag_reason", reason).where("flag_reason IS NOT NULL").drop("_repeated")
 
 
 def _ghosts(staged: Staged, about: Column, rules: Rules) -> DataFrame:
