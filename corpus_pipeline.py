@@ -3,6 +3,9 @@
 Each stage takes the session, what the stage before it kept, and the folder of the tables. All but the last return
 the columns of `documents` and no others, with `n_chars` counted anew where a stage can change the text. Nulls,
 repeated rows and empty tables are handled as the stage's operator says.
+
+The stages that hand texts to Python lower the session's limit on an Arrow batch to `BATCH_BYTES`. Their results are
+computed later, so the limit stays after a stage that is called alone. `run` puts it back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +18,26 @@ from staffweave.llm.line_dedup import remove_repeated_lines
 from staffweave.llm.mixing import apply_mix, plan_mix
 from staffweave.llm.packing import pack
 from staffweave.llm.simhash import drop_near_duplicates
+from staffweave.session import ARROW_BATCH_LIMIT, limit_arrow_batches, session_settings
 from staffweave.storage import Folder, keep_only, materialize, releases_intermediates
 
+# Spark's usual batch is 10,000 whole texts, up to 64 MB. The JVM and the Python workers each copy it several times
+# outside the heap, where nothing spills, and their allocators keep that memory through the later stages.
+BATCH_BYTES = 2 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in none of the corpus's languages. One in several stays.
 
     A row without a label is not learned from, and is judged like any other.
     """
+    limit_arrow_batches(spark, BATCH_BYTES)
     return keep_identified(docs.select(*DOCUMENT_COLUMNS), learn_languages(docs)).select(*DOCUMENT_COLUMNS)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines. Every row stays, also one whose text is null or ends up empty."""
+    limit_arrow_batches(spark, BATCH_BYTES)
     return _recounted(remove_repeated_lines(docs.select(*DOCUMENT_COLUMNS)))
 
 
@@ -36,6 +46,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     The stage before has cut from near copies the lines that they share, so their texts in `documents` count as well.
     """
+    limit_arrow_batches(spark, BATCH_BYTES)
     uncut = read_documents(spark, sf_dir) if Folder(spark, f"{sf_dir}/documents.parquet").exists() else None
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), uncut=uncut)
 
@@ -50,6 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A piece carries its `ids`, so `packing.assemble` needs nothing else to make the sequences.
     """
+    limit_arrow_batches(spark, BATCH_BYTES)
     return pack(checksummed_pieces(docs))
 
 
@@ -66,9 +78,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result lies in shared storage until the next stage has stored its own."""
     docs = read_documents(spark, sf_dir)
-    for _name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        keep_only(docs)
+    with session_settings(spark, {ARROW_BATCH_LIMIT: spark.conf.get(ARROW_BATCH_LIMIT)}):
+        for _name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+            keep_only(docs)
     return docs
 
 

@@ -22,6 +22,7 @@ SESSION_DEFAULTS = {
     # One integration run compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SETTINGS_LOCK = threading.RLock()
 
@@ -46,6 +47,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def limit_arrow_batches(spark: SparkSession, max_bytes: int) -> None:
+    """From now on, end a batch for Python with the row that takes it to `max_bytes`. A lower limit stays as it is."""
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if in_bytes(spark.conf.get(ARROW_BATCH_LIMIT)) > max_bytes:
+        spark.conf.set(ARROW_BATCH_LIMIT, max_bytes)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -114,9 +114,9 @@ def test_conversations_get_their_plain_reports(spark, tables, data_dir):
 
 @pytest.mark.parametrize("job", [jobs.document_fingerprints, jobs.source_mix, jobs.license_findings])
 def test_native_jobs_run_no_python_in_tasks(spark, tables, data_dir, monkeypatch, job):
-    def write_table(self, name, frame, *layout, write=Folder.write_table):
+    def write_table(self, name, frame, *layout, write=Folder.write_table, **options):
         frames.append(frame)
-        return write(self, name, frame, *layout)
+        return write(self, name, frame, *layout, **options)
 
     frames = []
     monkeypatch.setattr(Folder, "write_table", write_table)

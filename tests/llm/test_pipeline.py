@@ -8,10 +8,19 @@ import corpus_pipeline
 from staffweave.llm.corpus import read_documents
 from staffweave.llm.packing import assemble
 from staffweave.llm.tokenizing import load_tokenizer
+from staffweave.session import session_settings
 from staffweave.storage import materialize
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns, words
 from tests.support import intermediate_tables, tables_read_by
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def usual_batch_limit(spark):
+    with session_settings(spark, {BATCH_LIMIT: "64m"}):
+        yield
+
 
 def stage_results(spark, docs, data_dir="unused"):
     results, columns = {}, docs.dtypes
@@ -66,6 +75,34 @@ def test_empty_table(spark):
     assert all(frame.isEmpty() for frame in stage_results(spark, documents(spark, [])).values())
 
 
+@pytest.mark.parametrize("name", ["language_id", "line_dedup", "simhash_near_dedup", "packing"])
+def test_python_gets_a_large_partition_of_texts_in_small_batches(spark, rng, name):
+    def small_batches_only(batches):
+        for batch in batches:
+            if batch.nbytes > 3 << 20:
+                raise ValueError(f"A batch of {batch.nbytes} bytes")
+            yield batch
+
+    text = prose(rng, 2000)
+    rows = [(n, f"{text} {n}", None, "s0") for n in range((8 << 20) // len(text))]
+    docs = materialize(documents(spark, rows)).coalesce(1)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs.mapInArrow(small_batches_only, docs.schema), "unused")
+    assert materialize(result).agg(F.min("doc_id")).first()[0] == 0
+
+
+def test_a_stage_keeps_a_lower_batch_limit(spark):
+    spark.conf.set(BATCH_LIMIT, "512k")
+    corpus_pipeline.pack_sequences(spark, documents(spark, []), "unused")
+    assert spark.conf.get(BATCH_LIMIT) == "512k"
+
+
+def test_run_puts_the_batch_limit_back(spark, rng, tmp_path, monkeypatch):
+    documents(spark, [(1, prose(rng, 50))]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert spark.conf.get(BATCH_LIMIT) == "64m"
+
+
 def test_a_near_copy_goes_although_line_dedup_has_made_it_unlike_its_original(spark, rng, tmp_path):
     lines = [prose(rng, 60) for _ in range(100)]
     edited = [*lines[:50], f"{lines[50]} the", *lines[51:]]
